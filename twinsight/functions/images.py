@@ -17,7 +17,7 @@ from twinsight.arrow import image_udf
 from twinsight.functions import ColumnOrName
 from twinsight.kernels import jpeg, png
 from twinsight.kernels.network import IMAGE_CHANNELS, IMAGE_SIZE, SAMPLE_DIVISOR
-from twinsight.kernels.pixels import resize, to_grey, to_rgba
+from twinsight.kernels.pixels import resize, to_grey, to_rgba, to_tensor
 
 IMAGE_COLUMNS = ("height", "width", "channels", "pixels")
 DECODED_TYPE = (
@@ -63,16 +63,16 @@ def decode(content: ColumnOrName, normalise: bool = False) -> Column:
         image = _normalise(image) if normalise else image
         return file_format, *image.shape, image.tobytes(), image.mean()
 
-    return image_udf(decode_file, DECODED_TYPE)(content)
+    return _once(image_udf(decode_file, DECODED_TYPE))(content)
 
 
-def is_decodable(content: ColumnOrName) -> Column:
-    """Whether the bytes are a complete PNG or JPEG, whatever the file is called."""
+def if_decodable(content: ColumnOrName) -> Column:
+    """The bytes if they are a complete PNG or JPEG, whatever the file is called; else null."""
 
     def try_decoding(data):
-        return _decode(data)[1] is not None
+        return None if _decode(data)[1] is None else data
 
-    return image_udf(try_decoding, "boolean")(content)
+    return _once(image_udf(try_decoding, "binary"))(content)
 
 
 def normalised_png(content: ColumnOrName) -> Column:
@@ -82,7 +82,7 @@ def normalised_png(content: ColumnOrName) -> Column:
         file_format, image = _decode(data)
         return None if image is None else (file_format, png.encode(_normalise(image)))
 
-    return image_udf(convert_file, "struct<file_format: string, content: binary>")(content)
+    return _once(image_udf(convert_file, "struct<file_format: string, content: binary>"))(content)
 
 
 def pixel_digest() -> Column:
@@ -92,34 +92,52 @@ def pixel_digest() -> Column:
 
 def resized_pixels(height: int, width: int) -> Column:
     """Pixels after a bilinear resize that does not keep the aspect ratio."""
-    return _over_images(lambda image: resize(image, height, width).tobytes(), "binary")
+    has_size = F.expr(f"height = {height} AND width = {width}")
+    return _changed_unless(has_size, lambda image: resize(image, height, width))
 
 
 def rgba_pixels() -> Column:
-    return _over_images(lambda image: to_rgba(image).tobytes(), "binary")
+    return _changed_unless(F.expr("channels = 4"), to_rgba)
 
 
 def grey_pixels() -> Column:
-    return _over_images(lambda image: to_grey(image).tobytes(), "binary")
+    return _changed_unless(F.expr("channels = 1"), to_grey)
 
 
 def normalised_pixels() -> Column:
     """Pixels resized for the network, then made RGBA."""
-    return _over_images(lambda image: _normalise(image).tobytes(), "binary")
+    return _changed_unless(has_model_shape(), _normalise)
 
 
-def tensor(divisor: float = SAMPLE_DIVISOR, columns=IMAGE_COLUMNS) -> Column:
+def tensor(divisor: float = SAMPLE_DIVISOR) -> Column:
     """Flat floats by channel, row and column, each sample divided by ``divisor``."""
+    return _over_images(lambda image: to_tensor(image, divisor), "array<float>")
 
-    def channels_first(image):
-        return np.divide(image.transpose(2, 0, 1).ravel(), divisor, dtype=np.float32)
 
-    return _over_images(channels_first, "array<float>", columns)
+def packed_tensor(pixels: ColumnOrName) -> Column:
+    """The ``tensor`` of pixels that fit the network, as little-endian 32-bit floats in one value.
+
+    Parquet writes and reads that as a block, many times faster than an array of 4,096 elements.
+    """
+    columns = (*map(F.lit, (IMAGE_SIZE, IMAGE_SIZE, IMAGE_CHANNELS)), pixels)
+    return _over_images(lambda image: to_tensor(image, SAMPLE_DIVISOR).tobytes(), "binary", columns)
+
+
+def _changed_unless(is_done: Column, change: Callable) -> Column:
+    """Changed pixels. Those that need no change stay in the JVM."""
+    columns = (*IMAGE_COLUMNS[:3], F.when(~is_done, F.col("pixels")))
+    changed = _over_images(lambda image: change(image).tobytes(), "binary", columns)
+    return F.coalesce(changed, "pixels")
+
+
+def _once(udf):
+    """Keep the optimiser from copying a costly function into a filter on its result."""
+    return udf.asNondeterministic()
 
 
 def _over_images(change: Callable, returns: str, columns=IMAGE_COLUMNS) -> Column:
     def change_image(height, width, channels, pixels):
-        return change(np.frombuffer(pixels, np.uint8).reshape(height, width, channels))
+        return pixels and change(np.frombuffer(pixels, np.uint8).reshape(height, width, channels))
 
     return image_udf(change_image, returns)(*columns)
 

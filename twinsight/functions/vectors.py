@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from twinsight.arrow import batch_udf, byte_matrix, vector_array, vector_matrix
+from twinsight.arrow import batch_udf, byte_matrix, vector_array
 from twinsight.functions import ColumnOrName
 from twinsight.kernels.network import ENCODING_SIZE, Network, Weights
 
@@ -29,37 +29,27 @@ def is_usable(column: str = "embedding") -> Column:
     )
 
 
-def absolute_difference(left: ColumnOrName, right: ColumnOrName) -> Column:
+def absolute_difference(left: str, right: str) -> Column:
     """Element by element, in double precision."""
-    return F.zip_with(left, right, lambda a, b: F.abs(a.cast("double") - b))
+    return F.expr(f"array({', '.join(_gaps(left, right))})")
 
 
-def total(values: ColumnOrName) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+def l1_distance(left: str, right: str) -> Column:
+    return F.expr(_sum(_gaps(left, right)))
 
 
-def head_score(difference: ColumnOrName, weights: Column, bias: Column) -> Column:
-    """One sigmoid output of the head."""
-    logit = total(F.zip_with(difference, weights, lambda value, weight: value * weight)) + bias
-    return 1 / (1 + F.exp(-logit))
+def head_score(left: str, right: str, head: Weights, output: int) -> Column:
+    """One sigmoid output of the head, for the absolute difference of two encodings."""
+    weights, bias = head["head_w"][output].tolist(), head["head_b"][output].item()
+    terms = [f"{weight!r}D * {gap}" for weight, gap in zip(weights, _gaps(left, right))]
+    return F.expr(f"1 / (1 + exp(-({_sum(terms)} + {bias!r}D)))")
 
 
-def position_checksum(values: ColumnOrName) -> Column:
-    """The sum of each element times its position from 1, which shows both values and order."""
+def _gaps(left: str, right: str) -> list[str]:
+    """Spelled out term by term, the arithmetic is compiled; array lambdas would be interpreted."""
+    return [f"abs(double(get({left}, {i})) - get({right}, {i}))" for i in range(ENCODING_SIZE)]
 
-    def checksum(tensors: pa.Array) -> pa.Array:
-        matrix = vector_matrix(tensors)
-        return pa.array(matrix @ np.arange(1.0, matrix.shape[1] + 1))
 
-    return batch_udf(checksum, "double")(values)
-
-
-def constant(tensor: np.ndarray) -> Column:
-    """A tensor as a literal of nested double arrays, made with a single call into the JVM."""
-
-    def spell(values):
-        if isinstance(values, list):
-            return f"array({', '.join(map(spell, values))})"
-        return f"{values!r}D"
-
-    return F.expr(spell(np.asarray(tensor, np.float64).tolist()))
+def _sum(terms: list[str]) -> str:
+    half = len(terms) // 2
+    return f"({_sum(terms[:half])} + {_sum(terms[half:])})" if half else terms[0]

@@ -8,9 +8,12 @@ from collections.abc import Iterator
 
 import numpy as np
 
-LEAF_ROWS = 128
+LEAF_ROWS = 256
 BLOCK_VALUES = 2**17
 
+# More than single precision can be off by in a sum over 64 values scaled to [-1, 1].
+FILTER_SLACK = 2e-3
+
 
 def distance(left: np.ndarray, right: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Distances along the last axis."""
@@ -45,34 +48,46 @@ def euclidean_nearest(vectors: np.ndarray, others: np.ndarray, count: int) -> np
 def nearest_in_block(queries, points, count: int, bounds, signs) -> tuple[np.ndarray, ...]:
     """Each query's ``count`` nearest points within its bound; ties go to the earlier point.
 
-    The result is exact, as query index, point index and distance. Most pairs are never measured:
-    ``|q - x| >= s(q - x)`` holds for any sign ``s``, and taking ``s`` from the centre of a small
-    leaf of points turns that into a tight lower bound for the price of one matrix product.
+    The result is exact, as query index, point index and distance.
     """
     if len(points) > count and np.isinf(bounds).any():
         guesses = euclidean_nearest(queries, points, count).T
         reach = np.max([distance(queries, points[guess], signs) for guess in guesses], axis=0)
         bounds = np.minimum(bounds, reach)
-    bounds, rewarded, found = with_slack(bounds), signs < 0, []
-    for leaf in _leaves(points, np.arange(len(points))):
-        centre = points[leaf].mean(axis=0)
-        offsets = points[leaf] - centre
-        offsets[:, rewarded] = np.abs(offsets[:, rewarded])
-        for block in blocks(len(queries), 4 * LEAF_ROWS):
-            slopes = np.sign(queries[block] - centre)
-            slopes[:, rewarded] = 1
-            needed = distance(queries[block], centre, signs) - bounds[block]
-            near = np.flatnonzero(slopes @ offsets.T >= -with_slack(-needed)[:, None])
-            query, point = block.start + near // len(leaf), leaf[near % len(leaf)]
-            measured = distance(queries[query], points[point], signs)
-            within = measured <= bounds[query]
-            found.append((query[within], point[within], measured[within]))
+    bounds, found = with_slack(bounds), []
+    for query, point in _candidates(queries, points, bounds, signs):
+        measured = distance(queries.take(query, axis=0), points.take(point, axis=0), signs)
+        within = measured <= bounds[query]
+        found.append((query[within], point[within], measured[within]))
     query, point, measured = map(np.concatenate, zip(*found))
     order = np.lexsort((point, measured, query))
     best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < count]
     return query[best], point[best], measured[best]
 
 
+def _candidates(queries, points, bounds, signs) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Query and point indexes of the pairs that may lie within the query's bound.
+
+    ``|q - x| >= s(q - x)`` holds for any sign ``s``. Taking ``s`` from the centre of a small leaf
+    of points makes that a tight lower bound, for the price of one single-precision matrix product.
+    """
+    unit = max(np.abs(queries).max(), np.abs(points).max(), 1e-30)
+    queries, points = (np.float32(side / unit) for side in (queries, points))
+    limits, signs = np.float32((bounds / unit).clip(-1e30, 1e30) + FILTER_SLACK), np.float32(signs)
+    rewarded = np.flatnonzero(signs < 0)
+    for leaf in _leaves(points, np.arange(len(points))):
+        centre = points[leaf].mean(axis=0)
+        offsets = np.ascontiguousarray((points[leaf] - centre).T)
+        offsets[rewarded] = np.abs(offsets[rewarded])
+        for block in blocks(len(queries), LEAF_ROWS):
+            gaps = queries[block] - centre
+            slopes = np.float32(gaps > 0) * 2 - 1
+            slopes[:, rewarded] = 1
+            needed = np.abs(gaps, out=gaps) @ signs - limits[block]
+            query, point = np.divmod(np.flatnonzero(slopes @ offsets >= needed[:, None]), len(leaf))
+            yield block.start + query, leaf[point]
+
+
 def _leaves(points: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
     if len(members) <= LEAF_ROWS:
         yield members

@@ -93,6 +93,21 @@ def sparse_loss(scores: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarr
     return float(-np.log((raised / totals)[wanted]).sum()), slopes
 
 
+def has_batch_norm(weights: Weights) -> bool:
+    return "bn1_gamma" in weights
+
+
+def own_loss(weights: Weights):
+    """The loss that a network of this kind is trained on."""
+    return softmax_loss if has_batch_norm(weights) else sparse_loss
+
+
+def loss_and_hits(weights: Weights, scores: np.ndarray, labels: np.ndarray) -> tuple[float, int]:
+    """A network's summed loss on scored pairs, and how many it predicts right."""
+    hits = (scores[:, 1] > scores[:, 0]) == labels
+    return own_loss(weights)(scores, labels)[0], int(hits.sum())
+
+
 def head_gradients(weights: Weights, differences, labels, loss) -> tuple[float, Weights, np.ndarray]:
     """Summed loss, its gradient in the head's tensors, and its slope in the two logits."""
     scores = head_scores(weights, differences)
@@ -107,8 +122,7 @@ class Network:
     def __init__(self, weights: Weights, dtype=np.float64):
         self.dtype = dtype
         self.weights = {name: tensor.astype(dtype) for name, tensor in weights.items()}
-        self.batch_norm = "bn1_gamma" in weights
-        self.loss = softmax_loss if self.batch_norm else sparse_loss
+        self.batch_norm, self.loss = has_batch_norm(weights), own_loss(weights)
         self.convolutions = {
             layer: Convolution(self.weights[f"conv{layer}_w"], size)
             for layer, size in LAYER_INPUT_SIZES.items()

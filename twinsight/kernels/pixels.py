@@ -36,7 +36,13 @@ def to_grey(image: np.ndarray) -> np.ndarray:
     """One luma channel; alpha is ignored."""
     if image.shape[2] == 1:
         return image
-    return ((image[..., :3] @ LUMA_WEIGHTS + 500) // 1000).astype(np.uint8)[..., None]
+    thousandths = (image[..., :3] @ np.float32(LUMA_WEIGHTS)).astype(np.int32)
+    return ((thousandths + 500) // 1000).astype(np.uint8)[..., None]
+
+
+def to_tensor(image: np.ndarray, divisor: float) -> np.ndarray:
+    """Flat 32-bit floats by channel, row and column."""
+    return np.divide(image.transpose(2, 0, 1).ravel(), divisor, dtype=np.float32)
 
 
 @lru_cache(maxsize=128)

@@ -7,25 +7,35 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from twinsight.arrow import Batches, byte_matrix, map_batches
+from twinsight.arrow import Batches, byte_matrix, map_batches, vector_matrix
 from twinsight.functions import scores
 from twinsight.functions.images import fits_model
 from twinsight.functions.vectors import (
     absolute_difference,
-    constant,
     encoding,
     head_score,
     is_usable,
-    total,
+    l1_distance,
 )
-from twinsight.kernels.network import BLOCK_IMAGES, ENCODING_SIZE, Network, Weights
-from twinsight.operators.joins import lookup, named_by_pairs
+from twinsight.kernels.network import (
+    BLOCK_IMAGES,
+    Network,
+    Weights,
+    has_batch_norm,
+    head_scores,
+    loss_and_hits,
+)
+from twinsight.operators.joins import is_small, lookup, named_by_pairs
 from twinsight.session import checkpoint, small_frame
 
-_SCORE_COLUMNS = ("score_0", "score_1", "prediction")
+_EMBEDDINGS = ("left_embedding", "right_embedding")
+_SUMS = pa.schema(
+    {"run": "string", "epoch": "int32", "n_pairs": "int64", "loss": "double", "hits": "int64"}
+)
 
 
 def embed(images: DataFrame, *networks: Weights) -> DataFrame:
@@ -33,40 +43,52 @@ def embed(images: DataFrame, *networks: Weights) -> DataFrame:
     return images.where(fits_model()).withColumn("embedding", encoding("pixels", *networks))
 
 
-def with_difference(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The pairs with two usable vectors, with their element-wise ``abs_diff`` and its sum ``l1``."""
-    joined = lookup(pairs, vectors.where(is_usable()).select("image_id", "embedding"))
-    return joined.select(*pairs.columns, _difference()).withColumn("l1", total("abs_diff"))
+def with_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The pairs that have two usable vectors, with ``left_embedding`` and ``right_embedding``."""
+    usable = vectors.where(is_usable()).select("image_id", "embedding")
+    return lookup(pairs, usable, small=is_small(vectors))
+
+
+def with_difference(pairs: DataFrame) -> DataFrame:
+    """Add the element-wise ``abs_diff`` of both embeddings."""
+    return pairs.withColumn("abs_diff", absolute_difference(*_EMBEDDINGS))
 
 
-def with_scores(differences: DataFrame, head: Weights) -> DataFrame:
-    """Add both scores and the prediction to rows with an ``abs_diff``; null stays null."""
-    return _scored(differences, constant(head["head_w"]), constant(head["head_b"]))
+def with_distance(pairs: DataFrame) -> DataFrame:
+    """Add ``l1``, the sum of absolute differences of both embeddings."""
+    return pairs.withColumn("l1", l1_distance(*_EMBEDDINGS))
+
+
+def with_scores(pairs: DataFrame, head: Weights) -> DataFrame:
+    """Replace both embeddings by both scores and the prediction; a null side gives nulls."""
+    outputs = {f"score_{output}": head_score(*_EMBEDDINGS, head, output) for output in (0, 1)}
+    scored = pairs.withColumns(outputs).drop(*_EMBEDDINGS)
+    return scored.withColumn("prediction", scores.prediction())
 
 
 def verify(pairs: DataFrame, images: DataFrame, weights: Weights) -> DataFrame:
     """Score every pair from pixels. Scores are null where a side is missing or does not fit."""
     vectors = embed(named_by_pairs(images, pairs), weights).select("image_id", "embedding")
-    joined = lookup(pairs, checkpoint(vectors), how="left").select(*pairs.columns, _difference())
-    return with_scores(joined, weights).select(*pairs.columns, *_SCORE_COLUMNS)
+    return with_scores(lookup(pairs, checkpoint(vectors), how="left"), weights)
 
 
 def answer_requests(pairs: DataFrame, vectors: DataFrame, head: Weights) -> DataFrame:
     """Score every pair from stored vectors, with a ``status`` that says why if it cannot be."""
     usable = F.when(is_usable(), F.col("embedding")).alias("embedding")
-    joined = lookup(pairs, vectors.select("image_id", usable, F.lit(1).alias("found")), how="left")
+    sides = vectors.select("image_id", usable, F.lit(True).alias("found"))
     status = """CASE WHEN left_found IS NULL OR right_found IS NULL THEN 'no_vector'
                      WHEN left_embedding IS NULL OR right_embedding IS NULL THEN 'bad_vector'
                      ELSE 'scored' END AS status"""
-    answers = with_scores(joined.select(*pairs.columns, F.expr(status), _difference()), head)
-    return answers.select(*pairs.columns, "status", *_SCORE_COLUMNS)
+    joined = lookup(pairs, sides, how="left", small=is_small(vectors))
+    return with_scores(joined.selectExpr(*pairs.columns, status, *_EMBEDDINGS), head)
 
 
 def run_trials(trials: DataFrame, vectors: DataFrame, head: Weights) -> DataFrame:
     """For each trial's probe, choose the candidate with the highest "same" score."""
     sides = vectors.where(is_usable()).select("image_id", "class_key", "embedding")
-    offers = lookup(trials.distinct(), sides, {"probe_id": "left_", "candidate_id": "right_"})
-    offers = with_scores(offers.select("*", _difference()), head)
+    prefixes = {"probe_id": "left_", "candidate_id": "right_"}
+    offers = lookup(trials.distinct(), sides, prefixes, small=is_small(vectors), keys_like=trials)
+    offers = offers.withColumn("score_1", head_score(*_EMBEDDINGS, head, 1))
     choice = "struct(-score_1 AS cost, candidate_id, left_class_key = right_class_key AS correct)"
     chosen = offers.groupBy("trial_id", "probe_id").agg(
         F.count("*").alias("n_candidates"), F.min(F.expr(choice)).alias("best")
@@ -85,36 +107,26 @@ def evaluate_networks(
     pairs: DataFrame, images: DataFrame, networks: Mapping[tuple[str, int], Weights]
 ) -> DataFrame:
     """Loss and accuracy of several checkpoints on labelled pairs, in one pass over the pixels."""
-    models = small_frame(
-        pairs.sparkSession,
-        [
-            (number, *key, "bn1_gamma" in weights, weights["head_w"].tolist(), weights["head_b"])
-            for number, (key, weights) in enumerate(networks.items())
-        ],
-        "model_no int, run string, epoch int, batch_norm boolean, head_w array<array<double>>,"
-        " head_b array<double>",
-    )
     pairs = pairs.where(scores.has_label()).select("pair_id", "left_id", "right_id", "label")
     vectors = embed(named_by_pairs(images, pairs), *networks.values())
-    joined = lookup(pairs, checkpoint(vectors.select("image_id", "embedding")).hint("merge"))
-    parts = [F.slice("abs_diff", 1 + n * ENCODING_SIZE, ENCODING_SIZE) for n in range(len(networks))]
-    differences = (
-        joined.select("label", _difference())
-        .select("label", F.posexplode(F.array(*parts)).alias("model_no", "abs_diff"))
-        .join(F.broadcast(models), "model_no")
-    )
-    loss = F.when(F.col("batch_norm"), scores.softmax_loss()).otherwise(scores.sparse_loss())
-    results = (
-        _scored(differences, F.col("head_w"), F.col("head_b"))
-        .groupBy("model_no")
-        .agg(
-            F.count("*").alias("n_pairs"),
-            F.avg(loss).alias("loss"),
-            F.avg(scores.hit()).alias("accuracy"),
-        )
-    )
-    return models.join(results, "model_no", "left").selectExpr(
-        "run", "epoch", "coalesce(n_pairs, 0) AS n_pairs", "loss", "accuracy"
+    joined = lookup(pairs, checkpoint(vectors.select("image_id", "embedding")))
+
+    def score_batches(batches: Batches) -> Batches:
+        for batch in batches:
+            left, right = (vector_matrix(batch[side]) for side in _EMBEDDINGS)
+            differences, labels = np.hsplit(abs(left - right), len(networks)), batch["label"]
+            rows = [
+                (*key, len(batch), *loss_and_hits(weights, head_scores(weights, own), labels.to_numpy()))
+                for (key, weights), own in zip(networks.items(), differences)
+            ]
+            yield pa.record_batch(list(zip(*rows)), _SUMS)
+
+    sums = map_batches(joined, score_batches, from_arrow_schema(_SUMS))
+    nothing = small_frame(pairs.sparkSession, [(*key, 0, 0, 0) for key in networks], sums.schema.toDDL())
+    return sums.union(nothing).groupBy("run", "epoch").agg(
+        F.sum("n_pairs").alias("n_pairs"),
+        F.expr("try_divide(sum(loss), sum(n_pairs)) AS loss"),
+        F.expr("try_divide(sum(hits), sum(n_pairs)) AS accuracy"),
     )
 
 
@@ -123,7 +135,7 @@ def recalibrate(images: DataFrame, weights: Weights) -> tuple[Weights, DataFrame
 
     The second layer sees the first one's new statistics, so each layer takes a pass of its own.
     """
-    if "bn1_gamma" not in weights:
+    if not has_batch_norm(weights):
         raise ValueError("this network has no batch normalisation")
     pixels, statistics = images.where(fits_model()).select("pixels"), []
     for layer in (1, 2):
@@ -155,12 +167,3 @@ def _channel_statistics(pixels: DataFrame, weights: Weights, layer: int) -> Data
         F.expr("sum(total) / sum(n) AS mean"),
         F.expr("greatest(sum(squares) / sum(n) - pow(sum(total) / sum(n), 2), 0) AS variance"),
     )
-
-
-def _difference() -> Column:
-    return absolute_difference("left_embedding", "right_embedding").alias("abs_diff")
-
-
-def _scored(differences: DataFrame, head_w: Column, head_b: Column) -> DataFrame:
-    outputs = {f"score_{k}": head_score("abs_diff", head_w[k], head_b[k]) for k in (0, 1)}
-    return differences.withColumns(outputs).withColumn("prediction", scores.prediction())

@@ -5,11 +5,13 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from twinsight.session import parallelism
 
-# Narrow rows (ids, paths, counts) that may be sent to every executor: a few tens of megabytes.
+# Rows that may be sent to every executor, a few tens of megabytes: ids and paths, or vectors.
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_VECTORS = 100_000
 
 # A key is hot once it has more rows than one salt should carry. Whatever is not among the hottest
 # keys holds under 1/MAX_HOT_KEYS of the rows, and is left to adaptive skew handling.
@@ -19,12 +21,15 @@ MAX_HOT_KEYS = 256
 PAIR_SIDES = {"left_id": "left_", "right_id": "right_"}
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast if a count shows them to be few; else they are shuffled.
+def is_small(rows: DataFrame) -> bool:
+    """Whether a count shows ``rows`` to be few enough to broadcast. Pass something stored."""
+    is_wide = any(isinstance(field.dataType, ArrayType) for field in rows.schema)
+    return rows.count() <= (MAX_BROADCAST_VECTORS if is_wide else MAX_BROADCAST_ROWS)
 
-    Counting computes ``rows``, so pass something stored or cheap.
-    """
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark ``rows`` for a broadcast join if they are few, and for a shuffle join if not."""
+    return _hinted(rows, is_small(rows))
 
 
 def lookup(
@@ -33,14 +38,20 @@ def lookup(
     prefixes: Mapping[str, str] = PAIR_SIDES,
     key: str = "image_id",
     how: str = "inner",
+    small: bool = False,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Attach the columns of ``table``, which has one row per ``key``, once per pointing column.
 
     ``prefixes`` maps each pointing column of ``rows`` to the prefix of the columns it brings in.
-    Rows with a hot or null key are scattered over several salts, and the few ``table`` rows that
-    they point to are copied to each salt.
+
+    A table that the caller has found to be ``small`` is broadcast. Otherwise both sides are
+    shuffled: rows with a hot or null key are scattered over several salts, and the few ``table``
+    rows that they point to are copied to each salt. Hot keys are counted in ``rows``, or in
+    ``keys_like`` if that has much the same keys and is cheaper to read.
     """
-    hot, salts = _hot_keys(rows, list(prefixes))
+    hot, salts = ([], 1) if small else _hot_keys(keys_like or rows, list(prefixes))
+    table = _hinted(table, small)
     payload = [name for name in table.columns if name != key]
 
     def salts_of(column: str) -> Column:
@@ -62,7 +73,12 @@ def lookup(
 def named_by_pairs(images: DataFrame, pairs: DataFrame) -> DataFrame:
     """The rows of ``images`` that are a side of some pair."""
     wanted = pairs.select(F.explode(F.array(*PAIR_SIDES)).alias("image_id")).distinct()
-    return images.join(wanted, "image_id", "left_semi")
+    return images.join(_hinted(wanted, is_small(pairs)), "image_id", "left_semi")
+
+
+def _hinted(rows: DataFrame, small: bool) -> DataFrame:
+    """Left alone, Spark goes by compressed file size, which says little about pixels or vectors."""
+    return F.broadcast(rows) if small else rows.hint("merge")
 
 
 def _hot_keys(rows: DataFrame, columns: Sequence[str]) -> tuple[list, int]:

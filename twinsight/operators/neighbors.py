@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsight.arrow import Batches, batch_udf, map_batches, vector_array, vector_matrix
+from twinsight.arrow import Batches, batch_udf, map_batches, vector_matrix
 from twinsight.functions.draws import draw_key
 from twinsight.kernels.distances import (
     blocks,

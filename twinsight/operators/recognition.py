@@ -7,7 +7,7 @@ from twinsight.functions.vectors import is_usable
 from twinsight.kernels.network import Weights
 from twinsight.operators.images import decode_training_tree
 from twinsight.operators.inference import embed
-from twinsight.operators.joins import lookup
+from twinsight.operators.joins import is_small, lookup
 from twinsight.operators.neighbors import nearest
 from twinsight.session import checkpoint
 
@@ -25,8 +25,9 @@ def classify(queries: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy("class_key")
         .agg(F.min("id").alias("id"), F.min_by("vector", "id").alias("vector"))
     )
-    matches = checkpoint(nearest(queries, examples, 1))
-    matches = lookup(matches, examples.drop("vector"), {"neighbor_id": "predicted_"}, key="id")
+    matches, classes = checkpoint(nearest(queries, examples, 1)), examples.drop("vector")
+    prefix = {"neighbor_id": "predicted_"}
+    matches = lookup(matches, classes, prefix, key="id", small=is_small(classes))
     return matches.join(queries.drop("vector"), "id").selectExpr(
         "id AS image_id",
         "neighbor_id AS support_id",

@@ -1,13 +1,16 @@
 """Pairs meet their images: checks before training, and samples with both sides' pixels."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsight.functions.images import fits_model, tensor
+from twinsight.arrow import Batches, byte_matrix, map_batches
+from twinsight.functions.images import fits_model, packed_tensor
 from twinsight.functions.scores import has_label
 from twinsight.kernels.network import IMAGE_CHANNELS, IMAGE_SIZE
 from twinsight.operators.images import decode_training_tree
-from twinsight.operators.joins import broadcast_if_small, lookup
+from twinsight.operators.joins import broadcast_if_small, is_small, lookup
 from twinsight.operators.sampling import PairSampler, Quotas, shuffle
 from twinsight.session import checkpoint, run_together
 from twinsight.sources.pair_store import FILE_PAIRS, PairStore
@@ -31,7 +34,8 @@ def with_verdict(pairs: DataFrame, images: DataFrame) -> DataFrame:
     """Add ``verdict``: the first fault of a pair, or ``ok``."""
     facts = images.select("image_id", "split", "class_key", fits_model().alias("fits"))
     verdict = F.expr(f"CASE {_UNUSABLE} {_BADLY_DRAWN} ELSE 'ok' END")
-    return lookup(pairs, facts, how="left").select(*pairs.columns, verdict.alias("verdict"))
+    joined = lookup(pairs, facts, how="left", small=is_small(images))
+    return joined.select(*pairs.columns, verdict.alias("verdict"))
 
 
 def with_pixels(pairs: DataFrame, images: DataFrame) -> DataFrame:
@@ -39,14 +43,14 @@ def with_pixels(pairs: DataFrame, images: DataFrame) -> DataFrame:
     fits = fits_model()
     sides = images.select("image_id", fits.alias("fits"), F.when(fits, F.col("pixels")).alias("pixels"))
     reason = F.expr(f"CASE {_UNUSABLE} END").alias("reason")
-    joined = lookup(pairs, _never_broadcast(sides), how="left")
+    joined = lookup(pairs, sides, how="left")
     return joined.select(*pairs.columns, "left_pixels", "right_pixels", reason)
 
 
 def usable_samples(pairs: DataFrame, images: DataFrame) -> DataFrame:
     """The pairs that ``with_pixels`` accepts. Other rows are dropped before any shuffle."""
     sides = images.where(fits_model()).select("image_id", "pixels")
-    return lookup(pairs.where(has_label()), _never_broadcast(sides))
+    return lookup(pairs.where(has_label()), sides)
 
 
 def rejected_pairs(samples: DataFrame) -> DataFrame:
@@ -55,20 +59,35 @@ def rejected_pairs(samples: DataFrame) -> DataFrame:
 
 
 def as_tensors(samples: DataFrame, label_base: int = 1) -> DataFrame:
-    """Samples for an outside trainer: two channel-first tensors and labels from ``label_base``."""
+    """Samples for an outside trainer: two packed tensors and labels from ``label_base``."""
     if label_base not in (0, 1):
         raise ValueError("label_base must be 0 or 1")
-    size, channels = F.lit(IMAGE_SIZE), F.lit(IMAGE_CHANNELS)
     return samples.select(
         "pair_id",
         "split",
         (F.col("label") + label_base).alias("sample_label"),
-        F.array(F.lit(2), channels, size, size).alias("shape"),
-        tensor(columns=(size, size, channels, "left_pixels")).alias("left_tensor"),
-        tensor(columns=(size, size, channels, "right_pixels")).alias("right_tensor"),
+        F.lit([2, IMAGE_CHANNELS, IMAGE_SIZE, IMAGE_SIZE]).alias("shape"),
+        packed_tensor("left_pixels").alias("left_tensor"),
+        packed_tensor("right_pixels").alias("right_tensor"),
     )
 
 
+def with_checksums(samples: DataFrame) -> DataFrame:
+    """Replace each tensor by the sum of its elements times their positions, counted from 1."""
+    checks = {"left_tensor": "left_check", "right_tensor": "right_check"}
+
+    def check_batches(batches: Batches) -> Batches:
+        for batch in batches:
+            for tensor, check in checks.items():
+                values = byte_matrix(batch[tensor]).view("<f4")
+                sums = pa.array(values @ np.arange(1.0, values.shape[1] + 1))
+                batch = batch.drop_columns(tensor).append_column(check, sums)
+            yield batch
+
+    checked = samples.drop(*checks).withColumns({name: F.lit(0.0) for name in checks.values()})
+    return map_batches(samples, check_batches, checked.schema)
+
+
 def store_tree_pairs(files: DataFrame, folder: str, quotas: Quotas, seed: int) -> PairStore:
     """Draw shuffled pair sets from class trees, and store them with their pixels.
 
@@ -86,16 +105,8 @@ def store_tree_pairs(files: DataFrame, folder: str, quotas: Quotas, seed: int) -
     )
     paths = drawn.selectExpr("explode(array(left_id, right_id)) AS path")
     images = decode_training_tree(files.join(broadcast_if_small(paths), "path", "left_semi"))
-    pairs = lookup(
-        shuffle(drawn, ["label", "draw_no"], seed),
-        _never_broadcast(images.select("path", "pixels")),
-        key="path",
-    )
+    shuffled = shuffle(drawn, ["label", "draw_no"], seed)
+    pairs = lookup(shuffled, images.select("path", "pixels"), key="path", keys_like=drawn)
     store = PairStore(spark, folder, FILE_PAIRS)
     store.save(pairs.withColumnsRenamed({"left_id": "left_path", "right_id": "right_path"}))
     return store
-
-
-def _never_broadcast(pixels: DataFrame) -> DataFrame:
-    """Spark judges a table by its compressed size, which says little about pixels in memory."""
-    return pixels.hint("merge")

@@ -11,8 +11,8 @@ from twinsight.functions.names import SPLITS
 from twinsight.functions.scores import has_label
 from twinsight.functions.vectors import is_usable
 from twinsight.kernels.network import Weights
-from twinsight.operators.inference import with_difference, with_scores
-from twinsight.operators.joins import lookup
+from twinsight.operators.inference import with_distance, with_scores, with_vectors
+from twinsight.operators.joins import is_small, lookup
 from twinsight.operators.ordering import number_rows
 from twinsight.session import checkpoint
 
@@ -29,7 +29,8 @@ def distance_quantiles(
     pairs: DataFrame, vectors: DataFrame, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Percentiles of the pairs' L1 distances per split and label, from a mergeable sketch."""
-    distances = with_difference(pairs.where(F.col("split").isin(*SPLITS) & has_label()), vectors)
+    labelled = pairs.where(F.col("split").isin(*SPLITS) & has_label())
+    distances = with_distance(with_vectors(labelled, vectors))
     shares = [percentile / 100 for percentile in percentiles]
     groups = distances.groupBy("split", "label").agg(
         F.count("*").alias("n_pairs"),
@@ -52,10 +53,14 @@ def match_rates(
     members = vectors.where(F.col("split").isin(*SPLITS) & F.isnotnull("class_key") & is_usable())
     order = ["split", "class_key", "image_id"]
     places = number_rows(members.select(order), order, "place")
-    drawn = checkpoint(_draw_places(_class_strata(places), n_draws, seed))
-    sides = {"left_place": "left_", "right_place": "right_"}
-    pairs = lookup(drawn, places.selectExpr("place", "image_id AS id"), sides, key="place")
-    scored = with_scores(with_difference(checkpoint(pairs), vectors), head)
+    pairs = lookup(
+        _draw_places(_class_strata(places), n_draws, seed),
+        places.selectExpr("place", "image_id AS id"),
+        {"left_place": "left_", "right_place": "right_"},
+        key="place",
+        small=is_small(vectors),
+    )
+    scored = with_scores(with_vectors(checkpoint(pairs), vectors), head)
     return scored.groupBy("split", "label", "n_pairs").agg(F.avg("prediction").alias("match_rate"))
 
 

@@ -9,14 +9,14 @@ Next to its tree, each job leaves the tables ``quarantine``, ``clashes`` and, la
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsight.functions.images import is_decodable, normalised_png
+from twinsight.functions.images import if_decodable, normalised_png
 from twinsight.functions.names import HELD_OUT_COLLECTION, class_of, png_path, routed_path
 from twinsight.operators.images import decode_files
 from twinsight.operators.joins import broadcast_if_small
 from twinsight.session import checkpoint, run_together
 from twinsight.sources.batches import BatchTable
 from twinsight.sources.folders import read_listed, write_files
-from twinsight.sources.tables import is_written, write_table
+from twinsight.sources.tables import is_written, write_and_read, write_table
 
 NORMALISED_TREE = "normalised"
 CLASS_TREES = "classes"
@@ -85,9 +85,9 @@ def route_files(files: DataFrame, folder: str, held_out: str = HELD_OUT_COLLECTI
 
 def with_route(files: DataFrame, held_out: str = HELD_OUT_COLLECTION) -> DataFrame:
     """Add ``class_key``, and either an ``out_path`` or the ``reason`` why there is none."""
-    reason = F.when(class_of("path").isNull(), "no_class")
-    reason = reason.when(~is_decodable("content"), "undecodable")
-    judged = files.withColumns({"class_key": class_of("path"), "reason": reason})
+    reason = F.when(F.isnull("class_key"), "no_class").when(F.isnull("content"), "undecodable")
+    judged = files.withColumns({"class_key": class_of("path"), "content": if_decodable("content")})
+    judged = judged.withColumn("reason", reason)
     return judged.withColumn("out_path", F.when(F.isnull("reason"), routed_path("path", held_out)))
 
 
@@ -142,4 +142,4 @@ def _account(claims: DataFrame, figures: DataFrame, folder: str) -> DataFrame:
         lambda: write_table(rejected, folder, "quarantine"),
         lambda: write_table(clashes, folder, "clashes"),
     )
-    return write_table(claims.drop("reason").join(figures, "path", "left"), folder, "report")
+    return write_and_read(claims.drop("reason").join(figures, "path", "left"), folder, "report")

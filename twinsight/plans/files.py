@@ -5,16 +5,16 @@ Each reads a file table of ``data_dir`` or, if ``folders`` is given, those real
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsight.functions.images import IMAGE_COLUMNS, pixel_digest
-from twinsight.functions.names import HELD_OUT_COLLECTION, class_of, flat_name
+from twinsight.functions.names import HELD_OUT_COLLECTION, class_of, flat_name, has_depth
 from twinsight.operators import catalog, trees
 from twinsight.operators.images import decode_class_tree, decode_files
 from twinsight.session import job_folder
 from twinsight.sources.folders import list_folders, read_files
-from twinsight.sources.tables import read_table, write_with_quarantine
+from twinsight.sources.tables import read_table, write_and_read, write_table
 
 
 def list_files(spark: SparkSession, data_dir: str, folders: Sequence[str] | None = None) -> DataFrame:
@@ -37,9 +37,9 @@ def read_images(
     An undecodable file is listed in ``quarantine`` and described by its path alone.
     """
     folder = job_folder(spark, out_dir, "read_images")
-    decoded = decode_files(read_files(spark, data_dir, "raw_files", folders))
-    judged = decoded.withColumn("reason", F.when(F.isnull("pixels"), "undecodable"))
-    images, quarantine = write_with_quarantine(judged, folder, "images", ["path"])
+    files = read_files(spark, data_dir, "raw_files", folders)
+    images = write_and_read(decode_files(files).where("pixels IS NOT NULL"), folder, "images")
+    quarantine = write_and_read(_left_out(files, images, F.lit("undecodable")), folder, "quarantine")
     shape, digest = ["height", "width", "channels"], pixel_digest().alias("pixel_md5")
     described = images.select("path", "file_format", *shape, "mean_level", digest)
     return described.unionByName(quarantine.select("path"), allowMissingColumns=True)
@@ -57,8 +57,11 @@ def read_class_tree(
     a real root folder whole, pass it as ``data_dir`` with ``folders=["."]``.
     """
     folder = job_folder(spark, out_dir, "read_class_tree")
-    judged = decode_class_tree(read_files(spark, data_dir, "tree_files", folders))
-    images, _ = write_with_quarantine(judged, folder, "images", ["path"])
+    files = read_files(spark, data_dir, "tree_files", folders)
+    accepted = decode_class_tree(files).where("reason IS NULL").drop("reason")
+    images = write_and_read(accepted, folder, "images")
+    reason = F.when(has_depth("path", 3), "undecodable").otherwise("misplaced")
+    write_table(_left_out(files, images, reason), folder, "quarantine")
     return images.select("path", "split", "class_key", "file_name", *IMAGE_COLUMNS)
 
 
@@ -136,3 +139,8 @@ def reconcile_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct files and classes were announced, per day and to date."""
     return catalog.daily_arrival_counts(read_table(spark, data_dir, "file_arrivals"))
+
+
+def _left_out(files: DataFrame, images: DataFrame, reason: Column) -> DataFrame:
+    """The files that gave no stored image, found on paths alone so that none is decoded twice."""
+    return files.select("path").join(images, "path", "left_anti").withColumn("reason", reason)

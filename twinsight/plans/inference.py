@@ -19,7 +19,7 @@ from twinsight.plans.models import (
 )
 from twinsight.session import checkpoint, job_folder, run_together
 from twinsight.sources.folders import read_files
-from twinsight.sources.tables import read_spread, read_table, write_table
+from twinsight.sources.tables import read_spread, read_table, write_and_read, write_table
 from twinsight.sources.weights import load_networks
 
 
@@ -36,7 +36,7 @@ def embed_images(
     unfit = unfit_for_model(read_table(spark, data_dir, "images"))
     stored, _ = run_together(
         spark,
-        lambda: write_table(encodings.select("image_id", "embedding"), folder, "encodings"),
+        lambda: write_and_read(encodings.select("image_id", "embedding"), folder, "encodings"),
         lambda: write_table(unfit, folder, "quarantine"),
     )
     return stored
@@ -44,8 +44,9 @@ def embed_images(
 
 def pair_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each pair the element-wise absolute difference of its two encodings, and its sum."""
-    differences = inference.with_difference(*_pairs_and_vectors(spark, data_dir))
-    return differences.select("pair_id", "abs_diff", "l1")
+    pairs = inference.with_vectors(*_pairs_and_vectors(spark, data_dir))
+    measured = inference.with_distance(inference.with_difference(pairs))
+    return measured.select("pair_id", "abs_diff", "l1")
 
 
 def score_pairs(spark: SparkSession, data_dir: str, run: str = HEAD_RUN) -> DataFrame:
@@ -65,7 +66,7 @@ def verify_pairs(
     pairs = read_table(spark, data_dir, "image_pairs").select("pair_id", "left_id", "right_id")
     images, weights = read_spread(spark, data_dir, "images"), stored_network(spark, data_dir, run, epoch)
     scores = inference.verify(pairs, images, weights).drop("left_id", "right_id")
-    return write_table(scores, job_folder(spark, out_dir, "verify_pairs"), "scores")
+    return write_and_read(scores, job_folder(spark, out_dir, "verify_pairs"), "scores")
 
 
 def validate_checkpoints(
@@ -162,12 +163,12 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs_and_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "image_pairs"), read_table(spark, data_dir, "image_vectors")
+    return read_spread(spark, data_dir, "image_pairs"), read_table(spark, data_dir, "image_vectors")
 
 
 def _scored_pairs(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    differences = inference.with_difference(*_pairs_and_vectors(spark, data_dir))
-    return inference.with_scores(differences, stored_head(spark, data_dir, run))
+    pairs = inference.with_vectors(*_pairs_and_vectors(spark, data_dir))
+    return inference.with_scores(pairs, stored_head(spark, data_dir, run))
 
 
 def _test_and_train_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsight.functions.names import SPLITS
-from twinsight.functions.vectors import is_usable, position_checksum
+from twinsight.functions.vectors import is_usable
 from twinsight.operators import samples, sampling
-from twinsight.operators.inference import with_difference
+from twinsight.operators.inference import with_distance, with_vectors
 from twinsight.operators.sampling import STANDARD_QUOTAS, PairSampler, Quota, Quotas
 from twinsight.session import checkpoint, job_folder, run_together
 from twinsight.sources.folders import read_files
 from twinsight.sources.pair_store import PairStore
-from twinsight.sources.tables import read_table, write_table
+from twinsight.sources.tables import read_table, write_and_read, write_table
+
+# A sample is 32 KB wide. Short row groups keep the buffers of its writers and readers small.
+_SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": 128}
 
 
 def sample_classes(
@@ -109,7 +112,7 @@ def verification_set_distances(
     members = vectors.where(is_usable()).withColumn("split", F.lit("all"))
     sampler = PairSampler(members, seed, ["all"], class_column="label")
     pairs = checkpoint(sampler.labelled({"all": Quota(positives, negatives)}))
-    distances = with_difference(pairs, vectors)
+    distances = with_distance(with_vectors(pairs, vectors))
     return distances.selectExpr("label AS same_class", "draw_no", "left_id", "right_id", "l1")
 
 
@@ -133,11 +136,10 @@ def build_samples(
     tensors = samples.as_tensors(judged.where("reason IS NULL"), label_base)
     stored, _ = run_together(
         spark,
-        lambda: write_table(tensors, folder, "samples"),
+        lambda: write_and_read(tensors, folder, "samples", **_SHORT_ROW_GROUPS),
         lambda: write_table(samples.rejected_pairs(judged), folder, "rejected_pairs"),
     )
-    checks = [position_checksum(f"{side}_tensor").alias(f"{side}_check") for side in ("left", "right")]
-    return stored.select("pair_id", "split", "sample_label", "shape", *checks)
+    return samples.with_checksums(stored)
 
 
 def pair_store(

@@ -17,7 +17,7 @@ from twinsight.functions.names import HELD_OUT_COLLECTION, SPLITS
 from twinsight.functions.scores import has_label
 from twinsight.kernels.network import HEAD_SHAPES
 from twinsight.operators import trees
-from twinsight.operators.inference import with_difference
+from twinsight.operators.inference import with_difference, with_vectors
 from twinsight.operators.samples import store_tree_pairs, usable_samples
 from twinsight.operators.sampling import STANDARD_QUOTAS, Quotas
 from twinsight.plans.models import BASE_EPOCH, PLAIN_RUN, publish, stored_network
@@ -161,7 +161,7 @@ def fit_head(
     The result has one row per parameter; an output's bias follows its 64 weights.
     """
     vectors = read_table(spark, data_dir, "image_vectors")
-    differences = with_difference(_train_pairs(spark, data_dir), vectors)
+    differences = with_difference(with_vectors(_train_pairs(spark, data_dir), vectors))
     differences = checkpoint(differences.select("pair_id", "split", "label", "abs_diff"))
     head = {name: np.zeros(shape) for name, shape in HEAD_SHAPES.items()}
     with sharded(differences, ["train"]) as (train,):

@@ -24,22 +24,28 @@ from twinsight.storage import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
-# Applied where the session has no value of its own. Image rows are wide and compress well, so Arrow
-# batches are bounded in bytes, and a shuffle that looks small is still worth several tasks.
+# Applied where the session has no value of its own. Image rows are wide and compress well, so scan
+# and Arrow batches are kept short, and a shuffle that looks small is still worth several tasks.
 SESSION_DEFAULTS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
+_OWN_SESSION = {
+    "spark.app.name": "twinsight",
+    "spark.ui.enabled": False,
+    "spark.ui.showConsoleProgress": False,
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
+
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping | None = None) -> SparkSession:
     """A session without the web UI. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("twinsight").config(
-        map={"spark.ui.enabled": False, "spark.ui.showConsoleProgress": False, **(settings or {})}
-    )
+    builder = SparkSession.builder.config(map={**_OWN_SESSION, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_defaults(spark)
     return spark

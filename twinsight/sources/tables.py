@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinsight.session import apply_defaults, checkpoint, run_together
+from twinsight.session import apply_defaults
 from twinsight.storage import Folder
 
 FILE_SCHEMA = "path string, modified_at timestamp, length bigint, content binary"
@@ -32,6 +32,8 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+_MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -50,29 +52,18 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.repartition(cores, table.columns[0]) if has_few_splits else table
 
 
-def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
-    """Write the table ``name`` of a job's folder afresh, and return its rows as stored."""
-    location = f"{folder}/{name}"
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(location, mode="overwrite", partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
-
-
-def write_with_quarantine(
-    judged: DataFrame, folder: str, name: str, identity: Sequence[str]
-) -> list[DataFrame]:
-    """Write rows without a ``reason`` to the table ``name``, and list the rest in ``quarantine``.
-
-    Returns both tables as stored.
-    """
-    judged = checkpoint(judged)
-    accepted = judged.where("reason IS NULL").drop("reason")
-    rejected = judged.where("reason IS NOT NULL").select(*identity, "reason")
-    return run_together(
-        judged.sparkSession,
-        lambda: write_table(accepted, folder, name),
-        lambda: write_table(rejected, folder, "quarantine"),
-    )
+def write_table(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), **options
+) -> None:
+    """Write the table ``name`` of a job's folder afresh."""
+    writer = rows.write.options(**options).option(_MARK_FINISHED, True)
+    writer.parquet(f"{folder}/{name}", mode="overwrite", partitionBy=list(partition_by))
+
+
+def write_and_read(rows: DataFrame, folder: str, name: str, **options) -> DataFrame:
+    """``write_table``, returning the rows as stored."""
+    write_table(rows, folder, name, **options)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
 def is_written(folder: str, name: str) -> bool:

@@ -117,7 +117,9 @@ class Router(StreamJob):
     def _write_newer(self, files: DataFrame, routes: DataFrame) -> DataFrame:
         """Write the files whose arrival is later than all others for their name, now and before."""
         claims = files.where("reason IS NULL").withColumn("is_stored", F.lit(False))
-        claims = claims.unionByName(routes.withColumn("is_stored", F.lit(True)), True)
+        holders = routes.join(broadcast_if_small(claims.select("out_path")), "out_path", "semi")
+        holders = holders.withColumn("is_stored", F.lit(True))
+        claims = claims.unionByName(holders, allowMissingColumns=True)
         winners = newest_per_key(claims, ["out_path"], [*_ARRIVAL_ORDER, "is_stored"])
         written = write_files(winners.where("NOT is_stored"), self.folder, CLASS_TREES)
         return checkpoint(written.withColumn("content_md5", F.md5("content")).drop("content"))

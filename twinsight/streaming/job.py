@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from twinsight.session import SHUFFLE_PARTITIONS_SETTING, parallelism, temporary_defaults
 
+OFFSETS = "offsets"
+
 # State is never dropped, since a late row must still count, so it lives on disk, not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,7 +49,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.process)
-            .option("checkpointLocation", f"{self.folder}/offsets")
+            .option("checkpointLocation", f"{self.folder}/{OFFSETS}")
             .trigger(**trigger)
         )
         defaults = _STATE_DEFAULTS | {SHUFFLE_PARTITIONS_SETTING: parallelism(spark)}
