@@ -5,6 +5,7 @@ import zlib
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import cache
+from math import prod
 from pathlib import Path
 
 import numpy as np
@@ -38,7 +39,8 @@ def write_dataset(folder: Path, like: Dataset, **tables: Iterable[tuple]) -> Dat
     for name in SCHEMAS:
         table = like.table(name)
         if name in tables or name != "model_weights":
-            records = [dict(zip(table.schema.names, row, strict=True)) for row in tables.get(name, ())]
+            rows = tables.get(name, ())
+            records = [dict(zip(table.schema.names, row, strict=True)) for row in rows]
             table = pa.Table.from_pylist(records, table.schema)
         pq.write_table(table, folder / f"{name}.parquet")
     return Dataset(folder)
@@ -73,7 +75,7 @@ def quirky_dataset(folder: Path, like: Dataset) -> Dataset:
         return pick(ids[4], *[pick(None, 999, *ids)] * 3)
 
     def any_score():
-        return pick(0.0, 1.0, 0.5, 0.5, 0.25, rng.random(), rng.random(), pick(None, NAN, 1.5, -0.1))
+        return pick(0.0, 1.0, 0.5, 0.5, 0.25, *rng.random(2), pick(None, NAN, 1.5, -0.1))
 
     def any_label():
         return pick(0, 0, 0, 1, 1, 1, pick(None, 2, -1))
@@ -162,10 +164,10 @@ def make_png(image: np.ndarray, filters: Sequence[int] = (0, 1, 2, 3, 4)) -> byt
 
 
 def is_well_formed(image: dict) -> bool:
-    height, width, channels, pixels = (image[name] for name in ("height", "width", "channels", "pixels"))
-    if None in (height, width, channels, pixels):
+    height, width, channels = shape = image["height"], image["width"], image["channels"]
+    if None in (*shape, image["pixels"]):
         return False
-    return min(height, width) > 0 and channels in (1, 3, 4) and len(pixels) == height * width * channels
+    return min(height, width) > 0 and channels in (1, 3, 4) and len(image["pixels"]) == prod(shape)
 
 
 def fits(image: dict) -> bool:
@@ -187,8 +189,11 @@ def rows_of(result: DataFrame) -> list[dict]:
 
 
 def stored_rows(folder: Path) -> list[dict]:
-    """The rows of a Parquet table that a job wrote, read without Spark."""
-    return pq.read_table(folder).to_pylist() if any(folder.rglob("*.parquet")) else []
+    """The current rows of a Parquet table that a job wrote, read without Spark."""
+    versions = sorted(folder.rglob("version=*"), key=lambda path: int(path.name.split("=")[1]))
+    current = {path.parent: path for path in versions}.values() or [folder]
+    files = [file for path in current for file in sorted(path.glob("*.parquet"))]
+    return [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
 
 
 def files_under(folder: Path) -> dict[str, bytes]:

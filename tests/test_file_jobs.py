@@ -1,6 +1,7 @@
 """Decoding, converting and routing files, checked against the JVM's codecs and plain Python."""
 
 from datetime import UTC, datetime
+from operator import itemgetter
 
 import pytest
 
@@ -23,7 +24,7 @@ def paths_in(rows) -> list[str]:
 
 def assert_describes(row, image, content):
     exact = slow.is_png(content)
-    assert row["mean_level"] == pytest.approx(image.mean(), abs=0 if exact else JPEG_LEVEL_TOLERANCE)
+    assert abs(row["mean_level"] - image.mean()) <= (0 if exact else JPEG_LEVEL_TOLERANCE)
     assert row["pixel_md5"] == (slow.digest(image.tobytes()) if exact else None)
 
 
@@ -137,7 +138,7 @@ def test_stream_files(spark, data, tmp_path):
 
 def test_stream_route(spark, data, java, tmp_path):
     good = {path: content for path, content in decodable(data, java).items() if slow.class_of(path)}
-    arrivals = sorted(data["file_arrivals"], key=lambda row: (row["announced_at"], row["arrival_id"]))
+    arrivals = sorted(data["file_arrivals"], key=itemgetter("announced_at", "arrival_id"))
     latest = {slow.routed_path(row["path"]): row for row in arrivals if row["path"] in good}
     expected = [
         {

@@ -3,7 +3,7 @@
 import pytest
 
 from tests import brute_force as slow
-from tests.tables import assert_same_rows, files_under, rows_of, write_dataset
+from tests.tables import START, assert_same_rows, files_under, rows_of, write_dataset
 from twinsight.plans import files, pairs, streams
 from twinsight.sources.folders import stored_path
 
@@ -15,12 +15,12 @@ AWKWARD_PATHS = ["set-a/._5.png", "set-a/_6.png", "set-a/8 é+[b]%20*.png", "set
 def on_disk(small, tmp_path_factory):
     """The folder ``tables``, and the same files unpacked in ``raw_files`` and ``tree_files``."""
     root = tmp_path_factory.mktemp("with-dash and space")
-    tables = {name: [tuple(row.values()) for row in small[name]] for name in ("raw_files", "tree_files")}
-    _, modified_at, length, content = next(row for row in tables["raw_files"] if slow.is_png(row[3]))
-    tables["raw_files"] += [(path, modified_at, length, content) for path in AWKWARD_PATHS]
-    for name, rows in tables.items():
-        rows[:] = [(path, time, len(content or b""), content or b"") for path, time, _, content in rows]
-        for path, _, _, content in rows:
+    tables = {}
+    for name in ("raw_files", "tree_files"):
+        contents = {row["path"]: row["content"] or b"" for row in small[name]}
+        contents |= dict.fromkeys(AWKWARD_PATHS, next(filter(slow.is_png, contents.values())))
+        tables[name] = [(path, START, len(content), content) for path, content in contents.items()]
+        for path, content in contents.items():
             (root / name / path).parent.mkdir(parents=True, exist_ok=True)
             (root / name / path).write_bytes(content)
     write_dataset(root / "tables", small, **tables)

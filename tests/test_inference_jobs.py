@@ -48,8 +48,9 @@ def test_verify_pairs(spark, data):
     vectors = {n: slow.encode(weights, image) for n, image in slow.fitting_images(data).items()}
     for pair in data["image_pairs"]:
         row = {"pair_id": pair["pair_id"], "score_0": None, "score_1": None, "prediction": None}
-        if pair["left_id"] in vectors and pair["right_id"] in vectors:
-            different, same = slow.score(weights, vectors[pair["left_id"]], vectors[pair["right_id"]])
+        left, right = pair["left_id"], pair["right_id"]
+        if left in vectors and right in vectors:
+            different, same = slow.score(weights, vectors[left], vectors[right])
             row.update(score_0=different, score_1=same, prediction=int(same > different))
         expected.append(row)
     assert_same_rows(inference.verify_pairs(spark, data.dir), expected)
@@ -103,7 +104,8 @@ def test_approx_nearest_images(spark, data):
         assert [row["neighbor_rank"] for row in own] == list(range(1, len(truth) + 1))
         assert len({row["neighbor_id"] for row in own}) == len(truth)
         for row in own:
-            assert row["l1"] == pytest.approx(abs(vectors[image_id] - vectors[row["neighbor_id"]]).sum())
+            gaps = vectors[image_id] - vectors[row["neighbor_id"]]
+            assert row["l1"] == pytest.approx(abs(gaps).sum())
             hits += row["l1"] <= truth[-1][1] + 1e-9
     assert not found
     assert hits >= 0.9 * len(rows)
@@ -112,15 +114,19 @@ def test_approx_nearest_images(spark, data):
 def test_one_shot_classify(spark, data):
     class_of = {row["image_id"]: row["class_key"] for row in data["image_vectors"]}
     train = slow.usable_vectors(data, "train")
-    firsts = [min(ids) for name, ids in slow.grouped(train, class_of.get).items() if name is not None]
-    examples = stacked({image_id: train[image_id] for image_id in firsts})
+    classes = slow.grouped([n for n in train if class_of[n] is not None], class_of.get)
+    examples = stacked({min(ids): train[min(ids)] for ids in classes.values()})
+
+    def is_correct(own, predicted):
+        return None if own is None else own == predicted
+
     expected = [
         {
             "image_id": image_id,
             "support_id": support,
             "predicted_class": class_of[support],
             "l1": l1,
-            "correct": None if class_of[image_id] is None else class_of[image_id] == class_of[support],
+            "correct": is_correct(class_of[image_id], class_of[support]),
         }
         for image_id, vector in slow.usable_vectors(data, "test").items()
         for support, l1 in slow.nearest(vector, *examples, 1)
@@ -143,9 +149,10 @@ def test_identify_files(spark, data, java, tmp_path):
     for row in rows:
         content = contents[row["path"]]
         vector = slow.encode(weights, slow.normalise(java.decode(content)))
-        scores, tolerance = slow.score(weights, vector, examples)[:, 1], 1e-9 if slow.is_png(content) else 0.01
-        assert scores[paths.index(row["support_path"])] == pytest.approx(scores.max(), abs=tolerance)
-        assert row["score_1"] == pytest.approx(scores.max(), abs=tolerance)
+        scores = slow.score(weights, vector, examples)[:, 1]
+        best = pytest.approx(scores.max(), abs=1e-9 if slow.is_png(content) else 0.01)
+        assert scores[paths.index(row["support_path"])] == best
+        assert row["score_1"] == best
         assert row["predicted_class"] == row["support_path"].split("/")[1]
         assert row["n_classes"] == len(paths)
     assert len(stored_rows(tmp_path / "quarantine")) == len(contents) - len(good)
@@ -177,10 +184,12 @@ def test_approx_all_pairs_rates(spark, data):
 
 
 def test_approx_distance_quantiles(spark, data):
-    vectors, rows = slow.usable_vectors(data), rows_of(inference.approx_distance_quantiles(spark, data.dir))
+    vectors = slow.usable_vectors(data)
+    rows = rows_of(inference.approx_distance_quantiles(spark, data.dir))
     found = slow.grouped(sorted(rows, key=itemgetter("l1", "pct")), itemgetter("split", "label"))
     for split in ("train", "test"):
-        for label, samples in slow.grouped(slow.samples_of(data, split, vectors), itemgetter(2)).items():
+        by_label = slow.grouped(slow.samples_of(data, split, vectors), itemgetter(2))
+        for label, samples in by_label.items():
             distances = np.sort([abs(left - right).sum() for left, right, _ in samples])
             own, slack = found.pop((split, label)), 0.005 * len(samples) + 1
             assert [row["pct"] for row in own] == [1, 5, 25, 50, 75, 95, 99]

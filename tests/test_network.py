@@ -27,7 +27,8 @@ def samples(spark, small):
 
 @pytest.fixture
 def many_shards(monkeypatch):
-    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 20)
+    monkeypatch.setattr(shards, "FULL_SHARD_ROWS", 20)
+    monkeypatch.setattr(shards, "BLOCK_ROWS", 7)
     monkeypatch.setattr(shards, "FAN_IN", 2)
 
 
@@ -65,9 +66,9 @@ def test_gradient_does_not_depend_on_sharding(samples, request):
     assert np.allclose(np.append(*again), np.append(loss, gradient), rtol=0, atol=1e-12)
 
 
-@pytest.mark.parametrize("n_rows", [0, 1, 1200, 10**6, 10**10])
-def test_shards_are_bounded(n_rows):
-    assert n_rows / shard_count(n_rows) <= shards.MAX_SHARD_ROWS
+def test_shards_grow_with_the_data():
+    sizes = [0, 1200, 12_000, 10**6, 10**12]
+    assert list(map(shard_count, sizes)) == [1, 2, 8, 123, shards.MAX_SHARDS]
 
 
 @pytest.mark.parametrize("seed", range(4))
@@ -87,9 +88,9 @@ def test_training_ignores_partitioning_and_test_pairs(samples, tmp_path, many_sh
 def test_restart_passes_over_a_half_written_epoch(samples, tmp_path):
     weights, history = fit(samples, tmp_path / "unbroken", 5)
     fit(samples, tmp_path / "broken", 3)
-    progress = tmp_path / "broken/runs/run/progress" / epoch_file(3)
+    progress = tmp_path / "broken/progress" / epoch_file("run", 3)
     progress.write_bytes(progress.read_bytes()[:100])
-    (tmp_path / "broken/runs/run/weights" / epoch_file(4)).write_bytes(b"PAR1")
+    (tmp_path / "broken/epoch_weights" / epoch_file("run", 4)).write_bytes(b"PAR1")
 
     resumed, resumed_history = fit(samples, tmp_path / "broken", 5)
     assert np.array_equal(resumed, weights)

@@ -44,7 +44,9 @@ def stop_once_after(monkeypatch, job_class, stop_at: int) -> list[int]:
         (streams.stream_fine_tune, FineTuner, {}),
     ],
 )
-def test_replay_changes_nothing(spark, small, tmp_path, monkeypatch, job, job_class, unbroken_options):
+def test_replay_changes_nothing(
+    spark, small, tmp_path, monkeypatch, job, job_class, unbroken_options
+):
     unbroken, broken = tmp_path / "unbroken", tmp_path / "broken"
     expected = rows_of(job(spark, small.dir, unbroken, **unbroken_options))
     seen = stop_once_after(monkeypatch, job_class, 1)
@@ -75,16 +77,16 @@ def test_rerun_picks_up_what_arrived_since(spark, tmp_path, n_files):
 
 
 def test_keyed_table_across_snapshots_and_half_written_batches(spark, tmp_path):
-    schema, expected = "key int, version int, value int", {}
-    table = KeyedTable(str(tmp_path), "table", schema, ["key"], ["version"], snapshot_every=2)
-    for batch_no, version in enumerate([3, 1, 3, 5, 4]):
+    schema, expected = "key int, moment int, value int", {}
+    table = KeyedTable(str(tmp_path), "table", schema, ["key"], ["moment"], snapshot_every=2)
+    for batch_no, moment in enumerate([3, 1, 3, 5, 4]):
         before = sorted(expected.values())
-        rows = [(0, version, batch_no), (batch_no + 1, 0, 0)]
+        rows = [(0, moment, batch_no), (batch_no + 1, 0, 0)]
         table.upsert(small_frame(spark, rows, schema), batch_no)
         expected |= {row[0]: max(row, expected.get(row[0], row)) for row in rows}
         assert sorted(table.read(spark, before=batch_no).collect()) == before
-    unfinished = tmp_path / "table/changes/batch_no=5"
-    unfinished.mkdir()
+    unfinished = tmp_path / "table/changes/batch_no=5/version=0"
+    unfinished.mkdir(parents=True)
     (unfinished / "part-0.parquet").write_bytes(b"PAR1")
     assert sorted(table.read(spark).collect()) == sorted(expected.values())
 
@@ -107,5 +109,5 @@ def test_recording_a_run_again_keeps_other_runs(spark, small, tmp_path):
 def test_saving_a_split_replaces_only_that_split(spark, small, tmp_path):
     n_train = pairs.pair_store(spark, small.dir, tmp_path).where("split = 'train'").count()
     store = PairStore(spark, str(tmp_path))
-    store.save_split(store.load("train"), "test")
-    assert (store.load("train").count(), store.load("test").count()) == (n_train, 0)
+    store.save_split(store.load_split("train"), "test")
+    assert (store.load_split("train").count(), store.load_split("test").count()) == (n_train, 0)

@@ -67,7 +67,7 @@ def test_salted_shuffles_give_the_same_result(spark, small, request, name):
 
 def test_running_totals_span_tasks(spark):
     rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, id % 2, NULL) AS kind")
-    totalled = totals_before(rows, ["kind"], ["id"], {"before": F.col("id")})
+    totalled = totals_before(rows, ["kind"], ["id"], {"before": "id"})
     for group in slow.grouped(sorted(totalled.collect()), lambda row: row["kind"]).values():
         expected = accumulate((row["id"] for row in group[:-1]), initial=0)
         assert [row["before"] for row in group] == list(expected)

@@ -1,5 +1,6 @@
 """Training learns, and what it saves reproduces what it reports."""
 
+from math import comb
 from operator import itemgetter
 
 import numpy as np
@@ -18,6 +19,10 @@ def published(folder) -> dict:
     return slow.weights_of(stored_rows(folder / "model_weights.parquet"))
 
 
+def as_image(pixels: bytes) -> np.ndarray:
+    return np.frombuffer(pixels, np.uint8).reshape(32, 32, 4)
+
+
 def assert_epochs(rows, data, folder):
     train, test = slow.samples_of(data, "train"), slow.samples_of(data, "test")
     assert [row["epoch"] for row in rows] == list(range(1, 65))
@@ -74,7 +79,7 @@ def test_sweep_settings(spark, data, tmp_path):
         assert best["test_accuracy"] >= 0.7
         assert len({row["run"] for row in stored_rows(tmp_path / "metrics")}) == 4
 
-    saved = {path: path.stat().st_mtime_ns for path in (tmp_path / "runs").rglob("*")}
+    saved = {path: path.stat().st_mtime_ns for path in (tmp_path / "progress").iterdir()}
     assert_same_rows(training.sweep_settings(spark, data.dir, tmp_path), rows)
     assert {path: path.stat().st_mtime_ns for path in saved} == saved
 
@@ -82,7 +87,7 @@ def test_sweep_settings(spark, data, tmp_path):
 def test_stream_fine_tune(spark, data, tmp_path):
     train, test = slow.samples_of(data, "train"), slow.samples_of(data, "test")
     before, after = rows_of(streams.stream_fine_tune(spark, data.dir, tmp_path))
-    saved = stored_rows(tmp_path / "runs/streamed/weights")
+    saved = stored_rows(tmp_path / "epoch_weights")
     last = slow.weights_of(saved, epoch=max(row["epoch"] for row in saved))
     start = slow.weights_of(data["model_weights"], "plain-base", 1)
     assert (before["stage"], before["pairs_learned"]) == ("before", 0)
@@ -136,13 +141,12 @@ def test_files_to_model(spark, data, java, tmp_path):
     good = [row["path"] for row in data["raw_files"] if java.decode(row["content"]) is not None]
     routed = {slow.routed_path(path) for path in map(slow.png_path, good) if slow.class_of(path)}
     rows = rows_of(training.files_to_model(spark, data.dir, tmp_path))
-    stored, expected = slow.grouped(stored_rows(tmp_path / "pair/pair_sets"), itemgetter("split")), []
+    expected = []
     for split, paths in slow.grouped(routed, lambda path: path.split("/")[0]).items():
         n_classes = len({path.split("/")[1] for path in paths})
         samples = [
-            (*np.frombuffer(row["left_pixels"] + row["right_pixels"], "u1").reshape(2, 32, 32, 4),)
-            + (row["label"],)
-            for row in stored.get(split, [])
+            (as_image(row["left_pixels"]), as_image(row["right_pixels"]), row["label"])
+            for row in stored_rows(tmp_path / f"pair/pair_sets/split={split}")
         ]
         _, loss, accuracy = slow.evaluate(published(tmp_path), samples)
         expected.append(
@@ -151,7 +155,7 @@ def test_files_to_model(spark, data, java, tmp_path):
                 "n_images": len(paths),
                 "n_classes": n_classes,
                 "positives": sum(label for _, _, label in samples),
-                "negatives": min(700 if split == "train" else 223, n_classes * (n_classes - 1) // 2),
+                "negatives": min(700 if split == "train" else 223, comb(n_classes, 2)),
                 "loss": loss,
                 "accuracy": accuracy,
             }
@@ -159,7 +163,7 @@ def test_files_to_model(spark, data, java, tmp_path):
     assert_same_rows(rows, expected, tolerance=1e-6)
     assert len(files_under(tmp_path / "route/classes")) == len(routed)
 
-    stages = [tmp_path / stage for stage in ("convert", "route", "pair", "runs")]
+    stages = [tmp_path / stage for stage in ("convert", "route", "pair", "progress")]
     written = {path: path.stat().st_mtime_ns for stage in stages for path in stage.rglob("*")}
     assert_same_rows(training.files_to_model(spark, data.dir, tmp_path), rows)
     assert {path: path.stat().st_mtime_ns for path in written} == written

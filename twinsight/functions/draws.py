@@ -30,8 +30,8 @@ def random_pair(seed: int, member: str) -> tuple[Column, Column]:
     Every ordered pair of different members is equally likely. Both are plain minima and maxima,
     so they merge across tasks and stream batches however large the group is.
     """
-    place = F.struct(draw_key(seed, "pair", member).alias("key"), F.col(member).alias("member"))
-    return F.min(place)["member"].alias("left_id"), F.max(place)["member"].alias("right_id")
+    key = draw_key(seed, "pair", member)
+    return F.min_by(member, key).alias("left_id"), F.max_by(member, key).alias("right_id")
 
 
 def permuted(index: ColumnOrName, size: int, seed: int, purpose: str) -> Column:

@@ -17,6 +17,9 @@ from twinsight.kernels.pixels import MAX_PIXELS
 
 SIGNATURE = b"\xff\xd8\xff"
 
+# Every 8x8 block takes at least one bit, so a header that claims more than this is damaged.
+MAX_PIXELS_PER_BYTE = 512
+
 # Segment markers.
 FRAMES = (0xC0, 0xC1, 0xC2)
 HUFFMAN, END, SCAN, QUANTISERS, RESTART_INTERVAL, ADOBE = 0xC4, 0xD9, 0xDA, 0xDB, 0xDD, 0xEE
@@ -58,7 +61,7 @@ def decode(content: bytes) -> np.ndarray:
             end = 17 + sum(body[1:17])
             tables[body[0]], body = _code_table(body[1:17], body[17:end]), body[end:]
         if marker in FRAMES:
-            size, planes = _frame(body)
+            size, planes = _frame(body, min(MAX_PIXELS, MAX_PIXELS_PER_BYTE * len(content)))
         elif marker == RESTART_INTERVAL:
             (interval,) = struct.unpack(">H", body)
         elif marker == ADOBE and body.startswith(b"Adobe"):
@@ -79,10 +82,10 @@ def decode(content: bytes) -> np.ndarray:
     return (image + 0.5).astype(np.uint8)
 
 
-def _frame(body: bytes) -> tuple[tuple[int, int], dict[int, _Plane]]:
+def _frame(body: bytes, max_pixels: int) -> tuple[tuple[int, int], dict[int, _Plane]]:
     precision, height, width = struct.unpack_from(">BHH", body)
     factors = [divmod(both, 16) for both in body[7::3]]
-    if precision != 8 or not 0 < height * width <= MAX_PIXELS or min(map(min, factors)) < 1:
+    if precision != 8 or not 0 < height * width <= max_pixels or min(map(min, factors)) < 1:
         raise ValueError("impossible JPEG frame")
     unit_width, unit_height = (8 * max(axis) for axis in zip(*factors))
     planes = {}

@@ -5,13 +5,14 @@ normalisation; a dense sigmoid layer then gives its encoding. The head turns the
 absolute difference of two encodings into two sigmoid scores, "different" and "same".
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
 from twinsight.kernels.convolution import Convolution
 
 Weights = dict[str, np.ndarray]
+Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray]]
 
 # The network's input and numeric constants. Stored models expect samples divided by 225, not 255.
 IMAGE_SIZE = 32
@@ -97,7 +98,7 @@ def has_batch_norm(weights: Weights) -> bool:
     return "bn1_gamma" in weights
 
 
-def own_loss(weights: Weights):
+def own_loss(weights: Weights) -> Loss:
     """The loss that a network of this kind is trained on."""
     return softmax_loss if has_batch_norm(weights) else sparse_loss
 
@@ -108,7 +109,9 @@ def loss_and_hits(weights: Weights, scores: np.ndarray, labels: np.ndarray) -> t
     return own_loss(weights)(scores, labels)[0], int(hits.sum())
 
 
-def head_gradients(weights: Weights, differences, labels, loss) -> tuple[float, Weights, np.ndarray]:
+def head_gradients(
+    weights: Weights, differences: np.ndarray, labels: np.ndarray, loss: Loss
+) -> tuple[float, Weights, np.ndarray]:
     """Summed loss, its gradient in the head's tensors, and its slope in the two logits."""
     scores = head_scores(weights, differences)
     total, slopes = loss(scores, labels)

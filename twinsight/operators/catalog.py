@@ -88,7 +88,7 @@ def member_pages(images: DataFrame, page_size: int = MEMBERS_PER_PAGE) -> DataFr
         raise ValueError("page_size must be at least 1")
     classes = ["split", "class_key"]
     members = images.select(*classes, "image_id").dropna(subset=classes)
-    numbered = totals_before(members, classes, ["image_id"], {"member_no": F.lit(1)})
+    numbered = totals_before(members, classes, ["image_id"], {"member_no": "1"})
     pages = numbered.groupBy(*classes, F.expr(f"member_no div {page_size}").alias("page_no"))
     return pages.agg(F.sort_array(F.collect_list("image_id")).alias("image_ids"))
 

@@ -107,6 +107,8 @@ def evaluate_networks(
     pairs: DataFrame, images: DataFrame, networks: Mapping[tuple[str, int], Weights]
 ) -> DataFrame:
     """Loss and accuracy of several checkpoints on labelled pairs, in one pass over the pixels."""
+    if not networks:
+        raise ValueError("there is no checkpoint to evaluate")
     pairs = pairs.where(scores.has_label()).select("pair_id", "left_id", "right_id", "label")
     vectors = embed(named_by_pairs(images, pairs), *networks.values())
     joined = lookup(pairs, checkpoint(vectors.select("image_id", "embedding")))
@@ -114,19 +116,23 @@ def evaluate_networks(
     def score_batches(batches: Batches) -> Batches:
         for batch in batches:
             left, right = (vector_matrix(batch[side]) for side in _EMBEDDINGS)
-            differences, labels = np.hsplit(abs(left - right), len(networks)), batch["label"]
-            rows = [
-                (*key, len(batch), *loss_and_hits(weights, head_scores(weights, own), labels.to_numpy()))
-                for (key, weights), own in zip(networks.items(), differences)
-            ]
+            differences = np.hsplit(np.abs(left - right), len(networks))
+            labels, rows = batch["label"].to_numpy(), []
+            for (key, weights), own in zip(networks.items(), differences):
+                loss, hits = loss_and_hits(weights, head_scores(weights, own), labels)
+                rows.append((*key, len(batch), loss, hits))
             yield pa.record_batch(list(zip(*rows)), _SUMS)
 
     sums = map_batches(joined, score_batches, from_arrow_schema(_SUMS))
-    nothing = small_frame(pairs.sparkSession, [(*key, 0, 0, 0) for key in networks], sums.schema.toDDL())
-    return sums.union(nothing).groupBy("run", "epoch").agg(
-        F.sum("n_pairs").alias("n_pairs"),
-        F.expr("try_divide(sum(loss), sum(n_pairs)) AS loss"),
-        F.expr("try_divide(sum(hits), sum(n_pairs)) AS accuracy"),
+    zeros = [(*key, 0, 0, 0) for key in networks]
+    return (
+        sums.union(small_frame(pairs.sparkSession, zeros, sums.schema.toDDL()))
+        .groupBy("run", "epoch")
+        .agg(
+            F.sum("n_pairs").alias("n_pairs"),
+            F.expr("try_divide(sum(loss), sum(n_pairs)) AS loss"),
+            F.expr("try_divide(sum(hits), sum(n_pairs)) AS accuracy"),
+        )
     )
 
 

@@ -93,10 +93,12 @@ class _CellIndex:
         # Ties go to the smaller id, so later copies of a vector can never be among the nearest.
         points = first_rows(points, [F.xxhash64("vector"), "vector"], ["id"], k, "copy_no")
         points = checkpoint(points.select("id", "vector"))
-        n_cells = min(ceil(points.count() / cell_points), MAX_CELLS)
-        self.is_empty = n_cells == 0
+        n_points = points.count()
+        self.is_empty = n_points == 0
         if not self.is_empty:
-            self._centres = self._spark.sparkContext.broadcast(self._fit_centres(points, n_cells))
+            n_cells = min(ceil(n_points / cell_points), MAX_CELLS)
+            sample = self._sample(points, n_points, max(MIN_SAMPLE, SAMPLE_PER_CELL * n_cells))
+            self._centres = self._spark.sparkContext.broadcast(_fit_centres(sample, n_cells))
             self._points = checkpoint(self._assign(points))
 
     def search_nearest_cells(self, queries: DataFrame, n_cells: int) -> DataFrame:
@@ -116,7 +118,8 @@ class _CellIndex:
 
     def search_within_bound(self, queries: DataFrame) -> DataFrame:
         """Search every cell that may hold a point within a query's ``bound``."""
-        centres, scale, signs, radii = self._centres, self._scale, self._signs, self._cells["radius"]
+        centres, radii = self._centres, self._cells["radius"]
+        scale, signs = self._scale, self._signs
 
         def reachable_cells(vectors: pa.Array, bounds: pa.Array) -> pa.Array:
             vectors, bounds, cells = vector_matrix(vectors) * scale, bounds.to_numpy(), []
@@ -130,14 +133,16 @@ class _CellIndex:
 
     def cells_for_recall(self, queries: DataFrame, recall: float) -> int:
         """How many closest cells hold that share of the true neighbours of some sample queries."""
-        sample = self._sample(queries, CALIBRATION_QUERIES)
-        if not len(sample):
+        n_queries = queries.count()
+        if not n_queries:
             return 1
+        sample = self._sample(queries, n_queries, CALIBRATION_QUERIES)
+        bounds = np.full(len(sample), np.inf)
         scale, signs, k = self._scale, self._signs, self._k
 
         def scan_points(batches: Batches) -> Batches:
             for batch in batches:
-                points, bounds = vector_matrix(batch["vector"]) * scale, np.full(len(sample), np.inf)
+                points = vector_matrix(batch["vector"]) * scale
                 query, point, measured = nearest_in_block(sample, points, k, bounds, signs)
                 cells = batch["cell"].take(point)
                 yield pa.record_batch({"query": query, "cell": cells, "distance": measured})
@@ -157,19 +162,11 @@ class _CellIndex:
             cells[cell] = size, radius
         return cells
 
-    def _sample(self, rows: DataFrame, size: int) -> np.ndarray:
-        sample = rows.orderBy(draw_key(0, "vector sample", "id")).limit(size).toArrow()
-        return vector_matrix(sample["vector"]) * self._scale if len(sample) else np.empty(0)
-
-    def _fit_centres(self, points: DataFrame, n_cells: int) -> np.ndarray:
-        sample = self._sample(points, max(MIN_SAMPLE, SAMPLE_PER_CELL * n_cells))
-        centres = sample[:n_cells]
-        for _ in range(CENTRE_ITERATIONS):
-            cells, sums = euclidean_nearest(sample, centres, 1)[:, 0], np.zeros_like(centres)
-            np.add.at(sums, cells, sample)
-            sizes = np.bincount(cells, minlength=len(centres))
-            centres = sums[sizes > 0] / sizes[sizes > 0, None]
-        return centres
+    def _sample(self, rows: DataFrame, n_rows: int, size: int) -> np.ndarray:
+        """At most ``size`` scaled vectors. The tasks thin the rows out before any are gathered."""
+        key = draw_key(0, "vector sample", "id")
+        sample = rows.where(F.pmod(key, F.lit(n_rows)) < 2 * size).orderBy(key).limit(size)
+        return vector_matrix(sample.toArrow()["vector"]) * self._scale
 
     def _assign(self, points: DataFrame) -> DataFrame:
         centres, scale = self._centres, self._scale
@@ -221,6 +218,16 @@ class _CellIndex:
         return placed.repartition(parallelism(self._spark), *keys).groupBy(*keys)
 
 
+def _fit_centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
+    centres = sample[:n_cells]
+    for _ in range(CENTRE_ITERATIONS):
+        cells, sums = euclidean_nearest(sample, centres, 1)[:, 0], np.zeros_like(centres)
+        np.add.at(sums, cells, sample)
+        sizes = np.bincount(cells, minlength=len(centres))
+        centres = sums[sizes > 0] / sizes[sizes > 0, None]
+    return centres
+
+
 def _no_neighbors(queries: DataFrame, points: DataFrame) -> DataFrame:
     return queries.limit(0).select(
         "id",

@@ -44,9 +44,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 
 def totals_before(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
 ) -> DataFrame:
-    """Add each of ``totals``: its sum over the group's earlier rows, whatever their spread."""
+    """Add a column per SQL expression in ``totals``: its sum over the group's earlier rows."""
     return _accumulate(checkpoint(_in_ranges(rows, [*groups, *order])), groups, order, totals)
 
 
@@ -55,9 +55,9 @@ def totals_in_random_order(
     groups: Sequence[str],
     key: Column,
     tie_breakers: Sequence[str],
-    totals: Mapping[str, Column],
+    totals: Mapping[str, str],
 ) -> DataFrame:
-    """``totals_before`` in the order of a draw key, whose leading bits make even ranges for free."""
+    """``totals_before`` in the order of a draw key, whose leading bits give even ranges."""
     bits = parallelism(rows.sparkSession).bit_length() + 2
     ranged = rows.withColumns({"_key": key, "_range": F.shiftright(key, 64 - bits)})
     return _accumulate(ranged, groups, ["_key", *tie_breakers], totals).drop("_key")
@@ -67,7 +67,7 @@ def number_randomly(
     rows: DataFrame, groups: Sequence[str], key: Column, tie_breakers: Sequence[str], name: str
 ) -> DataFrame:
     """Number each group's rows from 0 in the order of a draw key."""
-    return totals_in_random_order(rows, groups, key, tie_breakers, {name: F.lit(1)})
+    return totals_in_random_order(rows, groups, key, tie_breakers, {name: "1"})
 
 
 def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -76,23 +76,18 @@ def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return ranged.withColumn("_range", F.spark_partition_id())
 
 
-def _accumulate(ranged, groups, order, totals) -> DataFrame:
+def _accumulate(ranged: DataFrame, groups, order, totals: Mapping[str, str]) -> DataFrame:
+    kept = [name for name in ranged.columns if name != "_range"]
     # As a struct the key also matches where a group column is null.
-    ranged = ranged.withColumn("_part", F.struct(*groups, "_range"))
-    before = (Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy("_part").orderBy(*order).rowsBetween(*before)
-    earlier_ranges = Window.partitionBy(*(f"_part.{name}" for name in groups))
-    earlier_ranges = earlier_ranges.orderBy("_part._range").rowsBetween(*before)
-
-    sums = ranged.groupBy("_part").agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-    starts = F.struct(*(_sum_over(name, earlier_ranges).alias(name) for name in totals))
-    started = ranged.join(sums.select("_part", starts.alias("_start")), "_part")
-    running = {
-        name: F.col("_start")[name] + _sum_over(value, earlier_rows)
-        for name, value in totals.items()
-    }
-    return started.withColumns(running).drop("_part", "_range", "_start")
-
-
-def _sum_over(value: ColumnOrName, frame) -> Column:
-    return F.coalesce(F.sum(value).over(frame), F.lit(0))
+    ranged = ranged.selectExpr(*kept, f"struct({', '.join(groups)}, _range) AS _part")
+    sums = ranged.groupBy("_part").agg(*(F.expr(f"sum({v}) AS {n}") for n, v in totals.items()))
+    in_group = [f"_part.{name}" for name in groups]
+    starts = [f"{_sum_before(name, in_group, ['_part._range'])} AS _{name}" for name in totals]
+    running = [f"_{n} + {_sum_before(v, ['_part'], order)} AS {n}" for n, v in totals.items()]
+    return ranged.join(sums.selectExpr("_part", *starts), "_part").selectExpr(*kept, *running)
+
+
+def _sum_before(value: str, partition: Sequence[str], order: Sequence[str]) -> str:
+    return f"""coalesce(sum({value}) OVER (
+        PARTITION BY {", ".join(partition)} ORDER BY {", ".join(order)}
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"""

@@ -13,8 +13,8 @@ from twinsight.operators.images import decode_training_tree
 from twinsight.operators.joins import broadcast_if_small, is_small, lookup
 from twinsight.operators.sampling import PairSampler, Quotas, shuffle
 from twinsight.session import checkpoint, run_together
+from twinsight.sources.outputs import write_table
 from twinsight.sources.pair_store import FILE_PAIRS, PairStore
-from twinsight.sources.tables import write_table
 
 _UNUSABLE = """
     WHEN (label IN (0, 1)) IS NOT TRUE THEN 'bad_label'
@@ -39,9 +39,9 @@ def with_verdict(pairs: DataFrame, images: DataFrame) -> DataFrame:
 
 
 def with_pixels(pairs: DataFrame, images: DataFrame) -> DataFrame:
-    """Add ``left_pixels`` and ``right_pixels``, and a ``reason`` if the network cannot use a pair."""
-    fits = fits_model()
-    sides = images.select("image_id", fits.alias("fits"), F.when(fits, F.col("pixels")).alias("pixels"))
+    """Add ``left_pixels``, ``right_pixels`` and, if the network cannot use a pair, a ``reason``."""
+    sides = images.select("image_id", "pixels", fits_model().alias("fits"))
+    sides = sides.withColumn("pixels", F.expr("if(fits, pixels, NULL)"))
     reason = F.expr(f"CASE {_UNUSABLE} END").alias("reason")
     joined = lookup(pairs, sides, how="left")
     return joined.select(*pairs.columns, "left_pixels", "right_pixels", reason)
@@ -107,6 +107,7 @@ def store_tree_pairs(files: DataFrame, folder: str, quotas: Quotas, seed: int) -
     images = decode_training_tree(files.join(broadcast_if_small(paths), "path", "left_semi"))
     shuffled = shuffle(drawn, ["label", "draw_no"], seed)
     pairs = lookup(shuffled, images.select("path", "pixels"), key="path", keys_like=drawn)
+    pairs = pairs.withColumnsRenamed({"left_id": "left_path", "right_id": "right_path"})
     store = PairStore(spark, folder, FILE_PAIRS)
-    store.save(pairs.withColumnsRenamed({"left_id": "left_path", "right_id": "right_path"}))
+    store.save(checkpoint(pairs))
     return store

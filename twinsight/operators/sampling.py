@@ -113,7 +113,7 @@ class PairSampler:
             F.count("*").alias("n_images"), *random_pair(self._seed, "member")
         )
         key = draw_key(self._seed, "class", "split", "class_key")
-        numbers = {"class_no": F.lit(1), "pairable_no": F.expr("int(n_images > 1)")}
+        numbers = {"class_no": "1", "pairable_no": "int(n_images > 1)"}
         return checkpoint(totals_in_random_order(classes, ["split"], key, ["class_key"], numbers))
 
     @cached_property

@@ -16,7 +16,7 @@ from twinsight.operators.joins import broadcast_if_small
 from twinsight.session import checkpoint, run_together
 from twinsight.sources.batches import BatchTable
 from twinsight.sources.folders import read_listed, write_files
-from twinsight.sources.tables import is_written, write_and_read, write_table
+from twinsight.sources.outputs import current_version, read_output, write_and_read, write_table
 
 NORMALISED_TREE = "normalised"
 CLASS_TREES = "classes"
@@ -48,12 +48,12 @@ class GrowingTree:
         self.quarantine = BatchTable(folder, "quarantine", "path string, reason string")
 
     def is_new(self) -> bool:
-        return not self.sources.batches()
+        return self.sources.last_batch() < 0
 
     def update(self, files: DataFrame) -> DataFrame:
         """Merge in the files not seen before, and say what that did to each file of the tree."""
         spark = files.sparkSession
-        update_no, known = len(self.sources.batches()), self.sources.read(spark)
+        update_no, known = self.sources.last_batch() + 1, self.sources.read(spark)
         if update_no:
             added = checkpoint(files.select("path").join(known, "path", "left_anti"))
             files = files.join(broadcast_if_small(added), "path", "left_semi")
@@ -93,11 +93,11 @@ def with_route(files: DataFrame, held_out: str = HELD_OUT_COLLECTION) -> DataFra
 
 def is_finished(folder: str) -> bool:
     """Whether ``convert_files`` or ``route_files`` has run to its end in this folder."""
-    return is_written(folder, "report")
+    return current_version(folder, "report") is not None
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/report")
+    return read_output(spark, folder, "report")
 
 
 def read_tree(spark: SparkSession, folder: str, tree: str) -> DataFrame:
@@ -121,7 +121,8 @@ def _converted(files: DataFrame) -> DataFrame:
 
 def _settle(claims: DataFrame) -> DataFrame:
     """Add ``status``: the greatest path that claims a name is written, the others overwritten."""
-    winners = claims.where("out_path IS NOT NULL").groupBy("out_path").agg(F.max("path").alias("path"))
+    names = claims.where("out_path IS NOT NULL").groupBy("out_path")
+    winners = names.agg(F.max("path").alias("path"))
     marked = claims.join(winners.selectExpr("path", "'written' AS status"), "path", "left")
     status = F.coalesce("reason", "status", F.lit("overwritten"))
     return checkpoint(marked.withColumn("status", status))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from twinsight.operators import evaluation
 from twinsight.session import job_folder, run_together
 from twinsight.sources.metrics import MetricsTable
-from twinsight.sources.tables import read_table, write_table
+from twinsight.sources.outputs import write_table
+from twinsight.sources.tables import read_table
 
 
 def pair_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def pair_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Record each run's loss and accuracy curves in ``metrics``, and return that table.
+    """Record each run's loss and accuracy curves in ``run_metrics``, and return that table.
 
     A run that is recorded again replaces its rows. Invalid records go to ``invalid_records``.
     """
@@ -30,7 +31,7 @@ def training_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = N
     metrics = MetricsTable(folder)
     run_together(
         spark,
-        lambda: metrics.record_runs(evaluation.epoch_curves(log, _runs(spark, data_dir))),
+        lambda: metrics.record(evaluation.epoch_curves(log, _runs(spark, data_dir))),
         lambda: write_table(evaluation.invalid_records(log), folder, "invalid_records"),
     )
     return metrics.read(spark)

@@ -14,10 +14,13 @@ from twinsight.operators import catalog, trees
 from twinsight.operators.images import decode_class_tree, decode_files
 from twinsight.session import job_folder
 from twinsight.sources.folders import list_folders, read_files
-from twinsight.sources.tables import read_table, write_and_read, write_table
+from twinsight.sources.outputs import write_and_read, write_table
+from twinsight.sources.tables import read_table
 
 
-def list_files(spark: SparkSession, data_dir: str, folders: Sequence[str] | None = None) -> DataFrame:
+def list_files(
+    spark: SparkSession, data_dir: str, folders: Sequence[str] | None = None
+) -> DataFrame:
     """List the files that lie directly in the source folders, whatever their name or content."""
     if folders is None:
         files = read_table(spark, data_dir, "raw_files").where("size(split(path, '/')) = 2")
@@ -39,7 +42,8 @@ def read_images(
     folder = job_folder(spark, out_dir, "read_images")
     files = read_files(spark, data_dir, "raw_files", folders)
     images = write_and_read(decode_files(files).where("pixels IS NOT NULL"), folder, "images")
-    quarantine = write_and_read(_left_out(files, images, F.lit("undecodable")), folder, "quarantine")
+    undecodable = _left_out(files, images, F.lit("undecodable"))
+    quarantine = write_and_read(undecodable, folder, "quarantine")
     shape, digest = ["height", "width", "channels"], pixel_digest().alias("pixel_md5")
     described = images.select("path", "file_format", *shape, "mean_level", digest)
     return described.unionByName(quarantine.select("path"), allowMissingColumns=True)

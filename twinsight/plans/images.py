@@ -7,7 +7,8 @@ from twinsight.kernels.network import IMAGE_SIZE, SAMPLE_DIVISOR
 from twinsight.operators import catalog
 from twinsight.operators.images import malformed, resize, with_grey, with_rgba, with_tensor
 from twinsight.session import job_folder
-from twinsight.sources.tables import read_spread, read_table, write_table
+from twinsight.sources.outputs import write_table
+from twinsight.sources.tables import read_spread, read_table
 
 
 def group_by_class(spark: SparkSession, data_dir: str) -> DataFrame:

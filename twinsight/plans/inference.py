@@ -19,7 +19,8 @@ from twinsight.plans.models import (
 )
 from twinsight.session import checkpoint, job_folder, run_together
 from twinsight.sources.folders import read_files
-from twinsight.sources.tables import read_spread, read_table, write_and_read, write_table
+from twinsight.sources.outputs import write_and_read, write_table
+from twinsight.sources.tables import read_spread, read_table
 from twinsight.sources.weights import load_networks
 
 
@@ -31,7 +32,8 @@ def embed_images(
     epoch: int = BASE_EPOCH,
 ) -> DataFrame:
     """Encode every image to 64 numbers in ``encodings``; those that do not fit are quarantined."""
-    folder, weights = job_folder(spark, out_dir, "embed_images"), stored_network(spark, data_dir, run, epoch)
+    folder = job_folder(spark, out_dir, "embed_images")
+    weights = stored_network(spark, data_dir, run, epoch)
     encodings = inference.embed(read_spread(spark, data_dir, "images"), weights)
     unfit = unfit_for_model(read_table(spark, data_dir, "images"))
     stored, _ = run_together(
@@ -64,7 +66,8 @@ def verify_pairs(
 ) -> DataFrame:
     """Answer from pixels whether each pair shows one class, and write the table ``scores``."""
     pairs = read_table(spark, data_dir, "image_pairs").select("pair_id", "left_id", "right_id")
-    images, weights = read_spread(spark, data_dir, "images"), stored_network(spark, data_dir, run, epoch)
+    images = read_spread(spark, data_dir, "images")
+    weights = stored_network(spark, data_dir, run, epoch)
     scores = inference.verify(pairs, images, weights).drop("left_id", "right_id")
     return write_and_read(scores, job_folder(spark, out_dir, "verify_pairs"), "scores")
 
@@ -110,13 +113,19 @@ def identify_files(
     data_dir: str,
     out_dir: str | None = None,
     folders: Sequence[str] | None = None,
+    tree_dir: str | None = None,
     run: str = REGULARIZED_RUN,
     epoch: int = BASE_EPOCH,
 ) -> DataFrame:
-    """Recognise source files by their pixels alone, against one picture per train class folder."""
-    folder, weights = job_folder(spark, out_dir, "identify_files"), stored_network(spark, data_dir, run, epoch)
+    """Recognise source files by their pixels alone, against one picture per train class folder.
+
+    Real ``folders`` stand in for ``raw_files``, and a real ``tree_dir`` for ``tree_files``.
+    """
+    folder = job_folder(spark, out_dir, "identify_files")
+    weights = stored_network(spark, data_dir, run, epoch)
     files = read_files(spark, data_dir, "raw_files", folders).select("path", "content")
-    tree_files = read_files(spark, data_dir, "tree_files")
+    tree_folders = ["train"] if tree_dir else None
+    tree_files = read_files(spark, tree_dir or data_dir, "tree_files", tree_folders)
     images, examples = run_together(
         spark,
         lambda: checkpoint(decode_files(files, normalise=True)),

@@ -15,8 +15,9 @@ from twinsight.operators.inference import with_distance, with_vectors
 from twinsight.operators.sampling import STANDARD_QUOTAS, PairSampler, Quota, Quotas
 from twinsight.session import checkpoint, job_folder, run_together
 from twinsight.sources.folders import read_files
+from twinsight.sources.outputs import write_and_read, write_table
 from twinsight.sources.pair_store import PairStore
-from twinsight.sources.tables import read_table, write_and_read, write_table
+from twinsight.sources.tables import read_table
 
 # A sample is 32 KB wide. Short row groups keep the buffers of its writers and readers small.
 _SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": 128}
@@ -71,7 +72,7 @@ def pairs_for_all_classes(
     drawn = checkpoint(sampler.labelled(sampler.covering_quotas()))
     pair_id = "4 * draw_no + 2 * label + int(split = 'test') AS pair_id"
     pairs = drawn.selectExpr(pair_id, "split", "left_id", "right_id", "label")
-    write_table(pairs, job_folder(spark, out_dir, "pairs_for_all_classes"), "image_pairs.parquet")
+    write_table(pairs, job_folder(spark, out_dir, "pairs_for_all_classes"), "image_pairs")
     return drawn
 
 
@@ -99,7 +100,9 @@ def shuffle_pairs(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
     return sampling.shuffle(read_table(spark, data_dir, "image_pairs"), ["pair_id"], seed)
 
 
-def pair_capacity(spark: SparkSession, data_dir: str, quotas: Quotas = STANDARD_QUOTAS) -> DataFrame:
+def pair_capacity(
+    spark: SparkSession, data_dir: str, quotas: Quotas = STANDARD_QUOTAS
+) -> DataFrame:
     """Tell how many pairs each split can supply, and how many of its classes the other one has."""
     return sampling.capacity(read_table(spark, data_dir, "images"), quotas)
 

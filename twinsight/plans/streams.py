@@ -35,8 +35,9 @@ def stream_files(
     """Replay the source files exactly once each, in batches of about ``1 / (n_bucket + 1)``."""
     job = FileDeliveries(job_folder(spark, out_dir, "stream_files"))
     if folders is None:
-        return job.drain(_in_buckets(read_table(spark, data_dir, "raw_files"), job.folder, n_bucket))
-    listing = _in_buckets(list_folders(spark, data_dir, folders), job.folder, n_bucket)
+        files = read_table(spark, data_dir, "raw_files")
+        return job.drain(_in_buckets(files, job.folder, n_bucket, key="path"))
+    listing = _in_buckets(list_folders(spark, data_dir, folders), job.folder, n_bucket, key="path")
     return job.drain(with_content(listing, data_dir))
 
 
@@ -154,11 +155,12 @@ def stream_fine_tune(
     n_batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Improve a stored model from labelled pairs as they arrive, and compare before with after."""
-    images, weights = read_table(spark, data_dir, "images"), stored_network(spark, data_dir, run, epoch)
+    images = read_table(spark, data_dir, "images")
+    weights = stored_network(spark, data_dir, run, epoch)
     folder = job_folder(spark, out_dir, "stream_fine_tune")
     job = FineTuner(folder, images, weights, replace(PLAIN, seed=seed))
     return job.drain(table_stream(spark, data_dir, "image_pairs", folder, n_batches))
 
 
-def _in_buckets(rows: DataFrame, folder: str, n_bucket: int) -> DataFrame:
-    return replay(rows, folder, bucket_length(rows.count(), n_bucket))
+def _in_buckets(rows: DataFrame, folder: str, n_bucket: int, key: str | None = None) -> DataFrame:
+    return replay(rows, folder, bucket_length(rows.count(), n_bucket), key)

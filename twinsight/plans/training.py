@@ -23,7 +23,7 @@ from twinsight.operators.sampling import STANDARD_QUOTAS, Quotas
 from twinsight.plans.models import BASE_EPOCH, PLAIN_RUN, publish, stored_network
 from twinsight.session import checkpoint, job_folder, run_together, small_frame
 from twinsight.sources.folders import read_files
-from twinsight.sources.pair_store import FILE_PAIRS, PairStore
+from twinsight.sources.pair_store import FILE_PAIRS, PairStore, stored_samples
 from twinsight.sources.tables import read_table
 from twinsight.training.passes import evaluate, head_gradient, network_gradient
 from twinsight.training.shards import checked_samples, sharded
@@ -35,6 +35,7 @@ def train_regularized(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    pair_sets: str | None = None,
     epochs: int = REGULARIZED.epochs,
     batch_size: int = REGULARIZED.batch_size,
     learning_rate: float = REGULARIZED.learning_rate,
@@ -42,23 +43,30 @@ def train_regularized(
     dropout_rate: float = REGULARIZED.dropout_rate,
     seed: int = 0,
 ) -> DataFrame:
-    """Train with L2, batch normalisation and dropout, validating after every epoch."""
+    """Train with L2, batch normalisation and dropout, validating after every epoch.
+
+    The pairs are those of ``image_pairs``, or the stored sets in the job folder ``pair_sets``.
+    """
     settings = Settings(True, epochs, batch_size, learning_rate, penalty_rate, dropout_rate, seed)
-    return _train(spark, data_dir, out_dir, "regularized", settings)
+    return _train(spark, data_dir, out_dir, pair_sets, "regularized", settings)
 
 
 def train_plain(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    pair_sets: str | None = None,
     epochs: int = PLAIN.epochs,
     batch_size: int = PLAIN.batch_size,
     learning_rate: float = PLAIN.learning_rate,
     seed: int = 0,
 ) -> DataFrame:
-    """Train without regularisation on the sparse loss, validating after every epoch."""
+    """Train without regularisation on the sparse loss, validating after every epoch.
+
+    The pairs are those of ``image_pairs``, or the stored sets in the job folder ``pair_sets``.
+    """
     settings = Settings(False, epochs, batch_size, learning_rate, seed=seed)
-    return _train(spark, data_dir, out_dir, "plain", settings)
+    return _train(spark, data_dir, out_dir, pair_sets, "plain", settings)
 
 
 def resume_training(
@@ -187,7 +195,7 @@ def files_to_model(
     """Go from source files to a validated model: normalise, route, pair and learn.
 
     Each stage reads what the one before it wrote to ``out_dir``, and is not done again once it has
-    finished. The result describes each split's tree, its pairs and how the final model does on them.
+    finished. The result describes each split's tree and pairs, and the final model's fit.
     """
     folder = job_folder(spark, out_dir, "files_to_model")
     converting, routing, pairing = (f"{folder}/{stage}" for stage in ("convert", "route", "pair"))
@@ -201,7 +209,7 @@ def files_to_model(
         store_tree_pairs(trees.read_tree(spark, routing, trees.CLASS_TREES), pairing, quotas, seed)
 
     settings = replace(REGULARIZED, epochs=epochs, seed=seed)
-    with sharded(store.load().withColumnRenamed("seq_no", "pair_id")) as shards:
+    with sharded(stored_samples(spark, pairing)) as shards:
         weights = Trainer(*shards, folder, "regularized", settings).fit().weights
         fits = [(split, *evaluate(pairs, weights)) for split, pairs in zip(SPLITS, shards)]
     publish(weights, folder, "regularized", epochs)
@@ -209,13 +217,14 @@ def files_to_model(
     return _describe_splits(trees.read_report(spark, routing), store.load(), fits)
 
 
-def _train(spark, data_dir: str, out_dir: str | None, run: str, settings: Settings) -> DataFrame:
+def _train(spark, data_dir, out_dir, pair_sets, run: str, settings: Settings) -> DataFrame:
     folder = job_folder(spark, out_dir, f"train_{run}")
-    with sharded(_samples(spark, data_dir, folder)) as (train, test):
+    samples = stored_samples(spark, pair_sets) if pair_sets else _samples(spark, data_dir, folder)
+    with sharded(samples) as (train, test):
         trainer = Trainer(train, test, folder, run, settings)
         publish(trainer.fit().weights, folder, run, settings.epochs)
-    train_pairs = F.lit(train.n_rows).cast("long").alias("train_pairs")
-    return trainer.history().select("epoch", train_pairs, "test_pairs", "train_loss", "test_accuracy")
+    epochs = trainer.history().withColumn("train_pairs", F.lit(train.n_rows).cast("long"))
+    return epochs.select("epoch", "train_pairs", "test_pairs", "train_loss", "test_accuracy")
 
 
 def _samples(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Parquet tables that are filled one numbered batch at a time and survive a replay."""
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,7 @@ from pyspark.sql.types import StructType
 
 from twinsight.functions import ColumnOrName
 from twinsight.session import small_frame
-from twinsight.sources.tables import is_written, write_table
-from twinsight.storage import Folder
-
-_PARTITION = "batch_no="
+from twinsight.sources.outputs import current_version, partition_numbers, write_table
 
 
 class BatchTable:
@@ -21,25 +19,25 @@ class BatchTable:
         self.columns = StructType.fromDDL(schema).names
         self._location, self._schema = f"{folder}/{name}", f"{schema}, batch_no bigint"
 
-    def batches(self) -> list[int]:
-        """The finished batches, in order."""
-        names = [entry.base_name for entry in Folder(self._location).entries()]
-        return sorted(
-            int(name.removeprefix(_PARTITION))
-            for name in names
-            if name.startswith(_PARTITION) and is_written(self._location, name)
-        )
-
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        write_table(rows.select(self.columns), self._location, f"{_PARTITION}{batch_no}")
-
-    def read(self, spark: SparkSession, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all finished ones, with their ``batch_no``."""
-        batches = self.batches() if batches is None else batches
-        if not batches:
+        write_table(rows.selectExpr(*self.columns), self._location, f"batch_no={batch_no}")
+
+    def last_batch(self, before: float = inf) -> int:
+        """The number of the last finished batch, or -1 if there is none."""
+        numbers = reversed(partition_numbers(self._location, "batch_no"))
+        return next((number for number in numbers if number < before and self._path(number)), -1)
+
+    def read(self, spark: SparkSession, first: int = 0, before: float = inf) -> DataFrame:
+        """The rows of all finished batches, or of a range of them, with their ``batch_no``."""
+        numbers = partition_numbers(self._location, "batch_no")
+        paths = [path for n in numbers if first <= n < before and (path := self._path(n))]
+        if not paths:
             return small_frame(spark, [], self._schema)
-        paths = [f"{self._location}/{_PARTITION}{batch_no}" for batch_no in batches]
-        return spark.read.schema(self._schema).option("basePath", self._location).parquet(*paths)
+        reader = spark.read.schema(self._schema).option("basePath", self._location)
+        return reader.parquet(*paths).selectExpr(*self.columns, "batch_no")
+
+    def _path(self, batch_no: int) -> str | None:
+        return current_version(self._location, f"batch_no={batch_no}")
 
 
 class KeyedTable:
@@ -62,29 +60,26 @@ class KeyedTable:
     ):
         self._changes = BatchTable(folder, f"{name}/changes", schema)
         self._snapshots = BatchTable(folder, f"{name}/snapshots", schema)
-        self.columns = self._changes.columns
         self._keys, self._newest_by, self._snapshot_every = keys, newest_by, snapshot_every
+        self.columns = self._changes.columns
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         self._changes.write(rows, batch_no)
-        if (batch_no + 1) % self._snapshot_every == 0 and batch_no not in self._snapshots.batches():
+        if batch_no - self._snapshots.last_batch() >= self._snapshot_every:
             self._snapshots.write(self.read(rows.sparkSession, before=batch_no + 1), batch_no)
 
     def read(
-        self,
-        spark: SparkSession,
-        values: Sequence[ColumnOrName] | None = None,
-        before: float = float("inf"),
+        self, spark: SparkSession, values: Sequence[ColumnOrName] = (), before: float = inf
     ) -> DataFrame:
         """The table as it is, or as it was before a batch.
 
         ``values`` chooses the columns next to the keys. They are computed ahead of the merge, so
         wide columns that are not asked for are never shuffled.
         """
-        snapshot = [number for number in self._snapshots.batches() if number < before][-1:]
-        merged_to = max(snapshot, default=-1)
-        changes = [number for number in self._changes.batches() if merged_to < number < before]
-        rows = self._snapshots.read(spark, snapshot).union(self._changes.read(spark, changes))
+        snapshot = self._snapshots.last_batch(before)
+        rows = self._changes.read(spark, snapshot + 1, before)
+        if snapshot >= 0:
+            rows = rows.union(self._snapshots.read(spark, snapshot, snapshot + 1))
         values = values or [name for name in self.columns if name not in self._keys]
         return newest_per_key(rows, self._keys, [*self._newest_by, "batch_no"], values)
 
@@ -93,9 +88,9 @@ def newest_per_key(
     rows: DataFrame,
     keys: Sequence[str],
     newest_by: Sequence[str],
-    values: Sequence[ColumnOrName] | None = None,
+    values: Sequence[ColumnOrName] = (),
 ) -> DataFrame:
     """Each key's row with the greatest ``newest_by``, reduced in every task before the shuffle."""
     values = values or [name for name in rows.columns if name not in keys]
     newest = F.max_by(F.struct(*values), F.struct(*newest_by)).alias("newest")
-    return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+    return rows.groupBy(*keys).agg(newest).selectExpr(*keys, "newest.*")

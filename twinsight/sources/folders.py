@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyarrow.fs import FileType
+from pyarrow.fs import FileInfo, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsight.arrow import Batches, batch_udf, map_batches
@@ -46,7 +46,8 @@ def list_folders(
         tree = Folder(root)
         for batch in batches:
             for parent in batch["path"].to_pylist():
-                yield from _entries(tree, parent).to_batches(LISTING_BATCH_ROWS)
+                for page in tree.pages(parent, LISTING_BATCH_ROWS):
+                    yield _entry_rows(f"{parent}/" if parent else "", page)
 
     starts = {"" if folder == "." else folder.strip("/") for folder in folders}
     if recursive:
@@ -125,9 +126,8 @@ def _read_if_present(tree: Folder, path: str) -> bytes | None:
         return None
 
 
-def _entries(tree: Folder, parent: str) -> pa.Table:
-    entries, prefix = tree.entries(parent, missing_ok=False), f"{parent}/" if parent else ""
-    return pa.table(
+def _entry_rows(prefix: str, entries: list[FileInfo]) -> pa.RecordBatch:
+    return pa.record_batch(
         {
             "path": pa.array([prefix + entry.base_name for entry in entries], pa.string()),
             "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),

@@ -1,11 +1,8 @@
-"""The Parquet tables of a data folder, and tables that jobs write."""
-
-from collections.abc import Sequence
+"""The Parquet tables of a data folder, read with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsight.session import apply_defaults
-from twinsight.storage import Folder
 
 FILE_SCHEMA = "path string, modified_at timestamp, length bigint, content binary"
 
@@ -32,8 +29,6 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
-_MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -46,26 +41,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` for heavy work per row: only a table with few splits is shuffled over the cores."""
+    """``read_table`` for heavy work per row. Only a table with few splits is shuffled."""
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     has_few_splits = 2 * table.rdd.getNumPartitions() <= cores
     return table.repartition(cores, table.columns[0]) if has_few_splits else table
-
-
-def write_table(
-    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), **options
-) -> None:
-    """Write the table ``name`` of a job's folder afresh."""
-    writer = rows.write.options(**options).option(_MARK_FINISHED, True)
-    writer.parquet(f"{folder}/{name}", mode="overwrite", partitionBy=list(partition_by))
-
-
-def write_and_read(rows: DataFrame, folder: str, name: str, **options) -> DataFrame:
-    """``write_table``, returning the rows as stored."""
-    write_table(rows, folder, name, **options)
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-
-def is_written(folder: str, name: str) -> bool:
-    """Whether ``write_table`` has finished that table."""
-    return Folder(folder).exists(f"{name}/_SUCCESS")

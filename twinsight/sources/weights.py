@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from math import prod
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -55,17 +56,17 @@ def network_from_rows(rows: list[dict], label: str) -> Weights:
 
 
 def save_weights(weights: Weights, table_folder: str, run: str, epoch: int) -> None:
-    """Add a checkpoint to a run's weights table, or replace the one of the same epoch."""
+    """Add a checkpoint to a weights table, in place of any with the same run and epoch."""
     rows = [
         {"run": run, "epoch": epoch, "name": name, "shape": tensor.shape, "data": tensor.ravel()}
         for name, tensor in weights.items()
     ]
-    Folder(table_folder).write_table(epoch_file(epoch), pa.Table.from_pylist(rows, _LAYOUT))
+    Folder(table_folder).write_table(epoch_file(run, epoch), pa.Table.from_pylist(rows, _LAYOUT))
 
 
-def epoch_file(epoch: int) -> str:
-    """The file of one epoch in a table that grows by the epoch; names sort in epoch order."""
-    return f"epoch-{epoch:09d}.parquet"
+def epoch_file(run: str, epoch: int) -> str:
+    """One epoch's file in a table that grows by the epoch. A run's names sort in epoch order."""
+    return f"run-{quote(run, safe='')}@{epoch:09d}.parquet"
 
 
 def _tensor_rows(table: DataFrame) -> list[dict]:

@@ -1,6 +1,9 @@
 """Single files on storage that every machine shares, addressed by path or URI."""
 
+import os
 import uuid
+from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -26,10 +29,20 @@ class Folder:
         found = self.filesystem.get_file_info(f"{self.root}/{name}")
         return found.type != pyarrow.fs.FileType.NotFound
 
-    def entries(self, subfolder: str = "", missing_ok: bool = True) -> list[pyarrow.fs.FileInfo]:
-        """What lies directly in the folder, or in one of its subfolders."""
-        selector = pyarrow.fs.FileSelector(f"{self.root}/{subfolder}", allow_not_found=missing_ok)
-        return self.filesystem.get_file_info(selector)
+    def names(self) -> list[str]:
+        """What lies directly in the folder; nothing if it does not exist."""
+        selector = pyarrow.fs.FileSelector(self.root, allow_not_found=True)
+        return [entry.base_name for entry in self.filesystem.get_file_info(selector)]
+
+    def pages(self, subfolder: str, size: int) -> Iterator[list[pyarrow.fs.FileInfo]]:
+        """What lies directly in a subfolder. A mounted folder is never held in memory whole."""
+        path = f"{self.root}/{subfolder}"
+        if isinstance(self.filesystem, pyarrow.fs.LocalFileSystem):
+            entries = (self.filesystem.get_file_info(entry.path) for entry in os.scandir(path))
+        else:
+            entries = iter(self.filesystem.get_file_info(pyarrow.fs.FileSelector(path)))
+        while page := list(islice(entries, size)):
+            yield page
 
     def read(self, name: str) -> bytes:
         with self.filesystem.open_input_stream(f"{self.root}/{name}", compression=None) as stream:
@@ -56,7 +69,7 @@ class Folder:
 def _resolve(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Split a location as Hadoop does: what follows the authority is a literal path."""
     scheme, authority, *_ = urlsplit(location)
-    path = location.removeprefix(f"{scheme}:").removeprefix(f"//{authority}") if scheme else location
+    path = location[len(scheme) + 1 :].removeprefix(f"//{authority}") if scheme else location
     if scheme in ("", "file"):
         return pyarrow.fs.LocalFileSystem(), path.rstrip("/")
     uri = f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}"

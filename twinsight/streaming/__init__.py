@@ -1 +1 @@
-"""Structured Streaming jobs whose results do not depend on batch cuts, delivery order or restarts."""
+"""Structured Streaming jobs that can be stopped and restarted without losing or doubling a row."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from twinsight.functions.images import pixel_digest
 from twinsight.functions.names import HELD_OUT_COLLECTION, class_of, split_of
 from twinsight.operators.images import decode_files
-from twinsight.operators.joins import broadcast_if_small
+from twinsight.operators.joins import broadcast_if_small, is_small, lookup
 from twinsight.operators.trees import CLASS_TREES, with_route
 from twinsight.session import checkpoint, run_together
 from twinsight.sources.batches import BatchTable, KeyedTable, newest_per_key
@@ -17,13 +17,22 @@ from twinsight.streaming.job import StreamJob
 
 _ARRIVAL_ORDER = ["announced_at", "arrival_id"]
 
+_ARRIVAL = "path string, arrival_id bigint, announced_at timestamp"
+_DELIVERY = "path string, length bigint, content_md5 string"
+_REPORTED_ARRIVAL = f"class_key string, {_ARRIVAL}, n_deliveries bigint"
+_ROUTE = f"out_path string, class_key string, {_ARRIVAL}, content_md5 string"
+_IMAGE = (
+    "path string, modified_at timestamp, split string, class_key string, file_format string,"
+    " height int, width int, channels int, pixels binary, mean_level double"
+)
+
 
 class FileDeliveries(StreamJob):
     """Records which batch delivered each file, with a digest of the bytes delivered."""
 
     def __init__(self, folder: str):
         super().__init__(folder)
-        self.deliveries = BatchTable(folder, "deliveries", "path string, length long, content_md5 string")
+        self.deliveries = BatchTable(folder, "deliveries", _DELIVERY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("path", "length", F.md5("content").alias("content_md5"))
@@ -40,11 +49,7 @@ class ArrivalReport(StreamJob):
 
     def __init__(self, folder: str):
         super().__init__(folder)
-        self.reports = BatchTable(
-            folder,
-            "reports",
-            "class_key string, path string, arrival_id long, announced_at timestamp, n_deliveries long",
-        )
+        self.reports = BatchTable(folder, "reports", _REPORTED_ARRIVAL)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         arrivals = batch.groupBy("path", *_ARRIVAL_ORDER).agg(F.count("*").alias("n_deliveries"))
@@ -79,19 +84,13 @@ class Router(StreamJob):
     ):
         super().__init__(folder)
         self._fetch, self._held_out = fetch, held_out
-        self.routes = KeyedTable(
-            folder,
-            "routes",
-            "out_path string, class_key string, path string, arrival_id long,"
-            " announced_at timestamp, content_md5 string",
-            keys=["out_path"],
-        )
-        self.reports = BatchTable(folder, "reports", "class_key string, out_path string, path string")
-        self.quarantine = BatchTable(folder, "quarantine", "arrival_id long, path string, reason string")
+        self.routes = KeyedTable(folder, "routes", _ROUTE, keys=["out_path"])
+        self.reports = BatchTable(folder, "reports", "class_key string, out_path string")
+        self.quarantine = BatchTable(folder, "quarantine", f"{_ARRIVAL}, reason string")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        spark = batch.sparkSession
-        latest = checkpoint(newest_per_key(batch.where("path IS NOT NULL"), ["path"], _ARRIVAL_ORDER))
+        spark, named = batch.sparkSession, batch.where("path IS NOT NULL")
+        latest = checkpoint(newest_per_key(named, ["path"], _ARRIVAL_ORDER))
         files = checkpoint(with_route(self._fetch(latest), self._held_out))
         written, _ = run_together(
             spark,
@@ -127,7 +126,7 @@ class Router(StreamJob):
     @staticmethod
     def _unroutable(arrivals: DataFrame, files: DataFrame) -> DataFrame:
         verdicts = files.selectExpr("path", "coalesce(reason, 'routed') AS reason")
-        judged = arrivals.join(broadcast_if_small(verdicts), "path", "left")
+        judged = lookup(arrivals, verdicts, {"path": ""}, "path", "left", small=is_small(files))
         return judged.fillna("no_file", "reason").where("reason != 'routed'").distinct()
 
 
@@ -137,14 +136,7 @@ class ImageIngest(StreamJob):
     def __init__(self, folder: str, held_out: str = HELD_OUT_COLLECTION):
         super().__init__(folder)
         self._held_out = held_out
-        self.images = KeyedTable(
-            folder,
-            "images",
-            "path string, modified_at timestamp, split string, class_key string, file_format string,"
-            " height int, width int, channels int, pixels binary, mean_level double",
-            keys=["path"],
-            newest_by=["modified_at"],
-        )
+        self.images = KeyedTable(folder, "images", _IMAGE, keys=["path"], newest_by=["modified_at"])
         self.quarantine = BatchTable(folder, "quarantine", "path string, reason string")
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -13,6 +13,10 @@ from twinsight.session import run_together
 from twinsight.sources.batches import BatchTable, KeyedTable
 from twinsight.streaming.job import StreamJob
 
+_PAIR = "split string, class_key string, n_images bigint, left_id bigint, right_id bigint"
+_ENCODING = "image_id bigint, split string, class_key string, embedding array<double>"
+_MALFORMED = "image_id bigint, height int, width int, channels int, reason string"
+
 
 class PositivePairs(StreamJob):
     """Keeps one uniformly random same-class pair per class, in constant state per class."""
@@ -22,12 +26,7 @@ class PositivePairs(StreamJob):
     def __init__(self, folder: str, seed: int = 0):
         super().__init__(folder)
         self._seed = seed
-        self.pairs = KeyedTable(
-            folder,
-            "pairs",
-            "split string, class_key string, n_images long, left_id long, right_id long",
-            keys=["split", "class_key"],
-        )
+        self.pairs = KeyedTable(folder, "pairs", _PAIR, keys=["split", "class_key"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -49,15 +48,8 @@ class Embedder(StreamJob):
     def __init__(self, folder: str, weights: Weights):
         super().__init__(folder)
         self._weights = weights
-        self.encodings = KeyedTable(
-            folder,
-            "encodings",
-            "image_id long, split string, class_key string, embedding array<double>",
-            keys=["image_id"],
-        )
-        self.quarantine = BatchTable(
-            folder, "quarantine", "image_id long, height int, width int, channels int, reason string"
-        )
+        self.encodings = KeyedTable(folder, "encodings", _ENCODING, keys=["image_id"])
+        self.quarantine = BatchTable(folder, "quarantine", _MALFORMED)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         embedding = encoding(normalised_pixels(), self._weights)

@@ -15,6 +15,18 @@ from twinsight.streaming.job import StreamJob
 _PAIR_OF_RUN = ["run", "left_id", "right_id"]
 _RECORD_ORDER = ["epoch", "logged_at", "score_id"]
 
+_SCORES = "score_0 double, score_1 double, prediction int"
+_ANSWER = f"pair_id bigint, status string, {_SCORES}"
+_HOUR = (
+    "run string, split string, hour_start timestamp, n_records bigint, n_invalid bigint,"
+    " accuracy double, last_step bigint"
+)
+_VERDICT = (
+    "run string, left_id bigint, right_id bigint, score_id bigint, epoch int, logged_at timestamp,"
+    f" {_SCORES}"
+)
+_UNUSABLE = f"{SCHEMAS['pair_scores']}, reason string"
+
 
 class PairScorer(StreamJob):
     """Appends an answer to every pair request, from vectors that stand still."""
@@ -22,11 +34,7 @@ class PairScorer(StreamJob):
     def __init__(self, folder: str, vectors: DataFrame, head: Weights):
         super().__init__(folder)
         self._vectors, self._head = vectors, head
-        self.answers = BatchTable(
-            folder,
-            "answers",
-            "pair_id long, status string, score_0 double, score_1 double, prediction int",
-        )
+        self.answers = BatchTable(folder, "answers", _ANSWER)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         self.answers.write(answer_requests(batch, self._vectors, self._head), batch_no)
@@ -45,13 +53,7 @@ class HourlyMetrics(StreamJob):
 
     def __init__(self, folder: str):
         super().__init__(folder)
-        self.hours = KeyedTable(
-            folder,
-            "hourly_metrics",
-            "run string, split string, hour_start timestamp, n_records long, n_invalid long,"
-            " accuracy double, last_step long",
-            keys=["run", "split", "hour_start"],
-        )
+        self.hours = KeyedTable(folder, "hourly_metrics", _HOUR, ["run", "split", "hour_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         hour, valid_hit = utc_hour("logged_at").alias("hour_start"), F.when(is_valid(), hit())
@@ -75,19 +77,12 @@ class HourlyMetrics(StreamJob):
 
 
 class LatestScores(StreamJob):
-    """Keeps each run's newest record for every pair; an older one that comes late changes nothing."""
+    """Keeps each run's newest record for every pair, however late older ones come."""
 
     def __init__(self, folder: str):
         super().__init__(folder)
-        self.verdicts = KeyedTable(
-            folder,
-            "latest_scores",
-            "run string, left_id long, right_id long, score_id long, epoch int, logged_at timestamp,"
-            " score_0 double, score_1 double, prediction int",
-            keys=_PAIR_OF_RUN,
-            newest_by=_RECORD_ORDER,
-        )
-        self.quarantine = BatchTable(folder, "quarantine", f"{SCHEMAS['pair_scores']}, reason string")
+        self.verdicts = KeyedTable(folder, "latest_scores", _VERDICT, _PAIR_OF_RUN, _RECORD_ORDER)
+        self.quarantine = BatchTable(folder, "quarantine", _UNUSABLE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         reason = F.when(F.expr("left_id IS NULL OR right_id IS NULL"), "missing_id")

@@ -1,7 +1,8 @@
-"""Training pairs cached in bounded shards, and sums of per-shard results."""
+"""Training pairs cached in shards, and sums of per-shard results."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, closing, contextmanager
+from itertools import chain, islice
 from math import ceil, log2
 
 import numpy as np
@@ -15,15 +16,21 @@ from twinsight.arrow import Batches, map_batches
 from twinsight.functions.names import SPLITS
 from twinsight.operators.samples import rejected_pairs, with_pixels
 from twinsight.session import checkpoint
-from twinsight.sources.tables import write_table
+from twinsight.sources.outputs import write_table
 
-# A task holds one shard in memory: about 64 MB of pixels at the most.
-MAX_SHARD_ROWS = 8192
+# Shards hold between these numbers of rows, until there would be more shards than MAX_SHARDS.
 MIN_SHARD_ROWS = 256
+FULL_SHARD_ROWS = 8192
+MAX_SHARDS = 32_768
+
+# A task holds one block of its shard in memory at a time: 16 MB of pixels.
+BLOCK_ROWS = 2048
 
 # Per-shard results that are added up in one place.
 FAN_IN = 128
 
+Blocks = Iterator[pa.Table]
+
 _PARTIAL_SUM = StructType().add("shard", LongType()).add("total", BinaryType())
 
 
@@ -34,27 +41,35 @@ def shard_count(n_rows: int) -> int:
     keep enough consecutive updates per shard to learn well, and large ones use every core.
     """
     balanced = 2 ** round(log2(max(n_rows / MIN_SHARD_ROWS, 1)) / 2)
-    return max(balanced, ceil(n_rows / MAX_SHARD_ROWS))
+    return min(max(balanced, ceil(n_rows / FULL_SHARD_ROWS)), MAX_SHARDS)
 
 
 class Shards:
-    """``n_rows`` rows, hashed and sorted by their unique ``pair_id``, cached until ``close``.
+    """``n_rows`` rows, dealt out and mixed by their unique ``pair_id``, cached until ``close``.
 
     A shard that is lost with its executor is rebuilt with the same rows in the same order.
     """
 
     def __init__(self, rows: DataFrame, n_rows: int):
         self.spark, self.n_rows, self._n_shards = rows.sparkSession, n_rows, shard_count(n_rows)
-        placed = rows.repartition(self._n_shards, "pair_id").sortWithinPartitions("pair_id")
-        self._rows = placed.persist()
+        dealt = rows.repartition(self._n_shards, "pair_id")
+        self._rows = dealt.sortWithinPartitions(F.xxhash64("pair_id"), "pair_id").persist()
+
+    def sum_blocks(self, work: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
+        """The sum of ``work(block)`` over all blocks of all shards."""
+        return self.sum_shards(lambda _, blocks: sum(map(work, blocks)))
 
-    def total(self, work: Callable[[int, pa.Table], np.ndarray]) -> np.ndarray:
-        """The sum of ``work(shard number, rows)`` over all shards, added up as a tree."""
+    def sum_shards(self, work: Callable[[int, Blocks], np.ndarray], unit: int = 1) -> np.ndarray:
+        """The sum of ``work(shard number, blocks)`` over all shards, added up as a tree.
+
+        Every block but a shard's last holds a multiple of ``unit`` rows.
+        """
+        block_rows = ceil(BLOCK_ROWS / unit) * unit
 
         def run_shard(batches: Batches) -> Batches:
-            if batches := list(batches):
-                shard = TaskContext.get().partitionId()
-                yield _partial_sum(work(shard, pa.Table.from_batches(batches)))
+            blocks = _blocks(batches, block_rows)
+            for first in islice(blocks, 1):
+                yield _partial_sum(work(TaskContext.get().partitionId(), chain([first], blocks)))
 
         partials, count = map_batches(self._rows, run_shard, _PARTIAL_SUM), self._n_shards
         while count > FAN_IN:
@@ -86,6 +101,20 @@ def sharded(samples: DataFrame, splits: Sequence[str] = SPLITS) -> Iterator[list
         yield [stack.enter_context(closing(split)) for split in shards]
 
 
+def _blocks(batches: Batches, size: int) -> Blocks:
+    """Cut rows at fixed positions, so that nothing depends on how Spark happens to batch them."""
+    pending, n_rows = [], 0
+    for batch in batches:
+        pending.append(batch)
+        n_rows += len(batch)
+        while n_rows >= size:
+            table = pa.Table.from_batches(pending)
+            yield table[:size]
+            pending, n_rows = table[size:].to_batches(), n_rows - size
+    if n_rows:
+        yield pa.Table.from_batches(pending)
+
+
 def _add_up(batches: Batches) -> Batches:
     rows = sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist())
     if rows:
