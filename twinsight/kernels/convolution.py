@@ -1,66 +1,66 @@
-"""Convolution without padding, computed in the frequency domain.
+"""Convolution without padding: a Fourier transform down the rows, a sliding window across them.
 
-Feature maps are laid out as ``[row, column, channel, image]``. In that layout both Fourier
-transforms and the channel mixing are plain matrix products over contiguous memory, so no patch
-matrix is built. For 9x9 filters this is several times faster than the direct sum.
+Feature maps are laid out as ``[row, column, channel, image]``. In that layout the transform and
+every window are plain matrix products over contiguous memory, so no patch matrix is built. For 9x9
+filters this is several times faster than the direct sum.
 """
 
 from functools import cache
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 
 class Convolution:
     """One bank of ``[output, input, row, column]`` filters for square maps of a given size."""
 
     def __init__(self, filters: np.ndarray, size: int):
-        self.size = size
-        self.outputs, self.inputs, self.window, _ = filters.shape
-        real, imaginary = np.split(self.spectrum(filters.transpose(2, 3, 0, 1)), 2, axis=2)
-        self.mixing = np.block([[real, imaginary], [-imaginary, real]])
+        self._filters, self._size = filters, size
+        self._outputs, self._inputs, self._window, _ = filters.shape
+        real, imaginary = self._transform(filters.transpose(2, 0, 3, 1)).swapaxes(0, 1)
+        conjugate = np.array([[real, imaginary], [-imaginary, real]]).transpose(2, 0, 3, 4, 1, 5)
+        self._mixing = conjugate.reshape(len(real), 2, 1, self._outputs, -1)
 
-    def spectrum(self, maps: np.ndarray) -> np.ndarray:
-        """Transform maps; the channel axis of the result holds real parts, then imaginary ones."""
-        extent, _, channels, count = maps.shape
-        down, across, _ = _fourier_matrices(self.size, extent, maps.dtype)
-        columns = (down @ maps.reshape(extent, -1)).reshape(-1, 2 * extent, channels * count)
-        return (across @ columns).reshape(-1, self.size, 2 * channels, count)
+    def windows(self, maps: np.ndarray) -> np.ndarray:
+        """What each output column sees of the maps: ``[frequency, 1, column, value, image]``."""
+        spectrum = self._transform(maps).swapaxes(1, 2)
+        values, step = spectrum.reshape(len(spectrum), 1, -1, maps.shape[3]), 2 * self._inputs
+        return sliding_window_view(values, self._window * step, axis=2)[:, :, ::step].swapaxes(3, 4)
 
-    def apply(self, inputs: np.ndarray) -> np.ndarray:
-        """Output maps, from the spectrum of the input maps."""
-        return self._maps(self.mixing @ inputs, self.size - self.window + 1)
+    def apply(self, windows: np.ndarray) -> np.ndarray:
+        """The output maps."""
+        return self._restore(self._mixing @ windows, self._size - self._window + 1)
+
+    def filter_gradient(self, windows: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+        """The gradient of the filters, given that of the output maps."""
+        sums = (windows @ self._transform(slopes).swapaxes(3, 4)).sum(axis=2)
+        parts = sums.reshape(-1, 2, self._window, 2, self._inputs, self._outputs)
+        real = parts[:, 0, :, 0] + parts[:, 1, :, 1]
+        imaginary = parts[:, 0, :, 1] - parts[:, 1, :, 0]
+        return self._restore(np.stack([real, imaginary], 1), self._window).transpose(3, 2, 0, 1)
 
     def input_gradient(self, slopes: np.ndarray) -> np.ndarray:
-        """Gradient of the input maps, from the spectrum of the output gradient."""
-        return self._maps(self.mixing.swapaxes(2, 3) @ slopes, self.size)
+        """The gradient of the input maps: the padded slopes, convolved with mirrored filters."""
+        margin = self._window - 1
+        mirrored = Convolution(self._filters[..., ::-1, ::-1].swapaxes(0, 1), self._size + margin)
+        padded = np.pad(slopes, [(margin, margin), (margin, margin), (0, 0), (0, 0)])
+        return mirrored.apply(mirrored.windows(padded))
 
-    def filter_gradient(self, inputs: np.ndarray, slopes: np.ndarray) -> np.ndarray:
-        """Gradient of the filters, from the spectra of the input and of the output gradient."""
-        products, o, i = slopes @ inputs.swapaxes(2, 3), self.outputs, self.inputs
-        real = products[..., :o, :i] + products[..., o:, i:]
-        imaginary = products[..., :o, i:] - products[..., o:, :i]
-        spectrum = np.concatenate([real, imaginary], axis=2)
-        return self._maps(spectrum, self.window).transpose(2, 3, 0, 1)
+    def _transform(self, maps: np.ndarray) -> np.ndarray:
+        """Replace the first axis by two: frequency, and real or imaginary part."""
+        forward, _ = _fourier_matrices(self._size, len(maps), maps.dtype)
+        return (forward @ maps.reshape(len(maps), -1)).reshape(-1, 2, *maps.shape[1:])
 
-    def _maps(self, spectrum: np.ndarray, extent: int) -> np.ndarray:
-        frequencies, _, _, count = spectrum.shape
-        _, across, up = _fourier_matrices(self.size, extent, spectrum.dtype)
-        columns = across.T @ spectrum.reshape(frequencies, 2 * self.size, -1)
-        return (up @ columns.reshape(2 * frequencies, -1)).reshape(extent, extent, -1, count)
+    def _restore(self, spectrum: np.ndarray, n_rows: int) -> np.ndarray:
+        _, inverse = _fourier_matrices(self._size, n_rows, spectrum.dtype)
+        return (inverse @ spectrum.reshape(2 * len(spectrum), -1)).reshape(-1, *spectrum.shape[2:])
 
 
 @cache
-def _fourier_matrices(size: int, extent: int, dtype: np.dtype) -> tuple[np.ndarray, ...]:
-    """Real matrices for a ``size``-point transform of the first ``extent`` rows and columns.
-
-    They are the half transform down the rows, the full one across the columns, and the scaled
-    inverse of the first.
-    """
-    angles = -2 * np.pi / size * np.outer(np.arange(size), np.arange(extent))
-    cos, sin = np.cos(angles), np.sin(angles)
-    half = np.arange(size // 2 + 1)
-    down = np.stack([cos[half], sin[half]], axis=1).reshape(-1, extent)
-    across = np.hstack([cos, -sin, sin, cos]).reshape(2 * size, 2 * extent)
-    mirrored = np.where(2 * half % size == 0, 1, 2).repeat(2)
-    up = down.T * mirrored / size**2
-    return tuple(np.ascontiguousarray(matrix, dtype) for matrix in (down, across, up))
+def _fourier_matrices(size: int, n_rows: int, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The real ``size``-point transform of the first ``n_rows`` rows, and its inverse."""
+    frequencies = np.arange(size // 2 + 1)
+    angles = -2 * np.pi / size * np.outer(frequencies, np.arange(n_rows))
+    forward = np.stack([np.cos(angles), np.sin(angles)], axis=1).reshape(-1, n_rows)
+    inverse = forward.T * np.where(2 * frequencies % size == 0, 1, 2).repeat(2) / size
+    return forward.astype(dtype), np.ascontiguousarray(inverse, dtype)

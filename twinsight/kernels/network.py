@@ -41,7 +41,7 @@ NORM_SHAPES = {
 LAYER_INPUT_SIZES = {1: 32, 2: 12}
 
 # Images encoded at a time, so that the feature maps stay in the processor's cache.
-BLOCK_IMAGES = 16
+BLOCK_IMAGES = 32
 
 
 def random_weights(rng: np.random.Generator, batch_norm: bool) -> Weights:
@@ -152,13 +152,13 @@ class Network:
         """Summed loss of a mini-batch, its gradient, and the batch's normalisation statistics."""
         maps, saved, statistics = self._scale(np.concatenate([left, right])), {}, {}
         for layer in (1, 2):
-            spectrum, active = self._activate(layer, maps)
+            windows, active = self._activate(layer, maps)
             pooled = _pool(active)
             if self.batch_norm:
                 mean = _channel_mean(pooled)
                 statistics[f"bn{layer}_mean"] = mean[:, 0]
                 statistics[f"bn{layer}_var"] = _channel_mean(np.square(pooled - mean))[:, 0]
-            saved[layer] = spectrum, active > 0, pooled
+            saved[layer] = windows, active > 0, pooled
             maps = self._normalise(layer, pooled, statistics)
         features, encodings = self._dense(maps)
         gaps = np.subtract(*np.split(encodings * dropout_mask, 2))
@@ -170,13 +170,12 @@ class Network:
         slopes = (slopes @ self.weights["dense_w"]).T.reshape(maps.transpose(2, 0, 1, 3).shape)
         slopes = slopes.transpose(1, 2, 0, 3)
         for layer in (2, 1):
-            convolution, (spectrum, is_active, pooled) = self.convolutions[layer], saved[layer]
+            convolution, (windows, is_active, pooled) = self.convolutions[layer], saved[layer]
             if self.batch_norm:
                 slopes = self._normalisation_slopes(layer, slopes, pooled, statistics, gradients)
             slopes = _unpool(slopes, is_active)
             gradients[f"conv{layer}_b"] = _channel_sum(slopes)
-            slopes = convolution.spectrum(slopes)
-            gradients[f"conv{layer}_w"] = convolution.filter_gradient(spectrum, slopes)
+            gradients[f"conv{layer}_w"] = convolution.filter_gradient(windows, slopes)
             if layer > 1:
                 slopes = convolution.input_gradient(slopes)
         return total, gradients, statistics
@@ -186,10 +185,10 @@ class Network:
         return maps.reshape(IMAGE_SIZE, IMAGE_SIZE, IMAGE_CHANNELS, -1)
 
     def _activate(self, layer, maps):
-        spectrum = self.convolutions[layer].spectrum(maps)
-        outputs = self.convolutions[layer].apply(spectrum)
+        windows = self.convolutions[layer].windows(maps)
+        outputs = self.convolutions[layer].apply(windows)
         outputs += self.weights[f"conv{layer}_b"][:, None].repeat(maps.shape[3], axis=1)
-        return spectrum, np.maximum(outputs, 0, out=outputs)
+        return windows, np.maximum(outputs, 0, out=outputs)
 
     def _normalise(self, layer, maps, statistics=None):
         if not self.batch_norm:

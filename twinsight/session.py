@@ -24,12 +24,15 @@ from twinsight.storage import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
-# Applied where the session has no value of its own. Image rows are wide and compress well, so scan
-# and Arrow batches are kept short, and a shuffle that looks small is still worth several tasks.
+# Applied where the session has no value of its own.
 SESSION_DEFAULTS = {
+    # Image rows are wide, so scan and Arrow batches are kept short.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    # They also compress well, so a shuffle that looks small is still worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # HotSpot compiles no longer method; vector arithmetic is ten times faster when split to fit.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 _OWN_SESSION = {

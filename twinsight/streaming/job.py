@@ -17,6 +17,14 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
 }
 
+# A plain rename is atomic on a mounted folder, and much cheaper than what Spark does by default.
+_MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class StreamJob(ABC):
     """A stream that writes to one folder and keeps its offsets there.
@@ -53,6 +61,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         defaults = _STATE_DEFAULTS | {SHUFFLE_PARTITIONS_SETTING: parallelism(spark)}
+        if self.folder.startswith("file:"):
+            defaults |= _MOUNTED_FOLDER_DEFAULTS
         with temporary_defaults(spark, defaults):
             return writer.start()
 
