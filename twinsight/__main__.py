@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -14,6 +15,8 @@ from twinsight.session import build_session
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("twinsight").setLevel(logging.INFO)
     job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
     result = job(build_session(options.pop("master")), **options)
     if result_dir:
@@ -45,6 +48,8 @@ def _reading(annotation) -> dict:
     """How argparse is to read a parameter of the given type."""
     if isinstance(annotation, UnionType):
         (annotation,) = set(get_args(annotation)) - {NoneType}
+    if annotation is bool:
+        return {"action": "store_true"}
     if get_origin(annotation) is Sequence:
         return {"type": get_args(annotation)[0], "nargs": "*"}
     return {"type": _quotas if annotation == Quotas else annotation}

@@ -10,8 +10,11 @@ from twinsight.operators.ordering import number_rows, totals_before
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 SKETCH_BITS = 14
+
 MEMBERS_PER_PAGE = 100_000
 
+_CLASS = ["split", "class_key"]
+
 
 def with_folder_and_name(files: DataFrame) -> DataFrame:
     """``path``, ``folder``, ``file_name`` and ``length``; content is never read."""
@@ -71,6 +74,7 @@ def daily_arrival_counts(arrivals: DataFrame) -> DataFrame:
             sketch(class_of("path")).alias("classes"),
         )
     )
+    # The window sees one row per day.
     to_date = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, 0)
     return days.select(
         "arrival_day",
@@ -86,26 +90,20 @@ def member_pages(images: DataFrame, page_size: int = MEMBERS_PER_PAGE) -> DataFr
     """Each class's ascending image ids, in pages numbered from 0 that hold ``page_size`` each."""
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
-    classes = ["split", "class_key"]
-    members = images.select(*classes, "image_id").dropna(subset=classes)
-    numbered = totals_before(members, classes, ["image_id"], {"member_no": "1"})
-    pages = numbered.groupBy(*classes, F.expr(f"member_no div {page_size}").alias("page_no"))
-    return pages.agg(F.sort_array(F.collect_list("image_id")).alias("image_ids"))
+    numbered = totals_before(_members(images), _CLASS, ["image_id"], {"member_no": "1"})
+    return _paged(numbered, f"member_no div {page_size}")
 
 
 def member_lists(images: DataFrame) -> DataFrame:
     """Each class's ascending image ids in a single row.
 
-    Collecting and sorting happen page by page on many tasks; only the packed pages meet. One row
-    ends at about 250 million ids, so read ``member_pages`` where a class may be larger.
+    Ids are collected and sorted in ranges of 65,536 on many tasks, and only the packed ranges meet.
+    One row ends at about 250 million ids, so read ``member_pages`` where a class may be larger.
     """
-    pages = F.sort_array(F.collect_list(F.struct("page_no", "image_ids")))
-    lists = (
-        member_pages(images)
-        .groupBy("split", "class_key")
-        .agg(F.flatten(pages["image_ids"]).alias("image_ids"))
-    )
-    return lists.selectExpr("split", "class_key", "bigint(size(image_ids)) n_images", "image_ids")
+    ranges = _paged(_members(images), "shiftright(image_id, 16)")
+    in_order = F.sort_array(F.collect_list(F.struct("page_no", "image_ids")))
+    lists = ranges.groupBy(_CLASS).agg(F.flatten(in_order["image_ids"]).alias("image_ids"))
+    return lists.selectExpr(*_CLASS, "bigint(size(image_ids)) AS n_images", "image_ids")
 
 
 def count_shapes(images: DataFrame) -> DataFrame:
@@ -115,3 +113,12 @@ def count_shapes(images: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_images"), F.count_if(is_well_formed()).alias("n_well_formed"))
         .withColumn("fits_model", has_model_shape())
     )
+
+
+def _members(images: DataFrame) -> DataFrame:
+    return images.select(*_CLASS, "image_id").where("split IS NOT NULL AND class_key IS NOT NULL")
+
+
+def _paged(members: DataFrame, page_no: str) -> DataFrame:
+    pages = members.groupBy(*_CLASS, F.expr(page_no).alias("page_no"))
+    return pages.agg(F.sort_array(F.collect_list("image_id")).alias("image_ids"))

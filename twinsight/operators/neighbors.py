@@ -195,7 +195,8 @@ class _CellIndex:
         scale, signs, k = self._scale, self._signs, self._k
 
         def meet(visiting: pa.Table, resident: pa.Table) -> pa.Table:
-            resident, query, point, measured = resident.sort_by("id"), *[np.empty(0, int)] * 3
+            resident = resident.sort_by("id")
+            query = point = measured = np.empty(0, int)
             if len(visiting) and len(resident):
                 vectors = (vector_matrix(side["vector"]) * scale for side in (visiting, resident))
                 bounds = visiting["bound"].to_numpy()

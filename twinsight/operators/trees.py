@@ -78,7 +78,8 @@ def route_files(files: DataFrame, folder: str, held_out: str = HELD_OUT_COLLECTI
     """Copy ``files`` unchanged to ``split/class/name``, and return one report row per source."""
     routes = with_route(files, held_out).select("path", "class_key", "out_path", "reason")
     claims = _settle(checkpoint(routes))
-    written = _write_winners(files, claims, folder, CLASS_TREES)
+    addressed = files.withColumn("out_path", routed_path("path", held_out))
+    written = _write_winners(addressed, claims, folder, CLASS_TREES)
     figures = written.select("path", "length", F.md5("content").alias("content_md5"))
     return _account(claims, figures, folder)
 
@@ -129,8 +130,8 @@ def _settle(claims: DataFrame) -> DataFrame:
 
 
 def _write_winners(files: DataFrame, claims: DataFrame, folder: str, tree: str) -> DataFrame:
-    winners = claims.where("status = 'written'").select("path", "out_path")
-    chosen = files.drop("out_path").join(broadcast_if_small(winners), "path")
+    winners = claims.where("status = 'written'").select("path")
+    chosen = files.join(broadcast_if_small(winners), "path", "left_semi")
     return write_files(chosen, folder, tree).withColumn("length", F.length("content").cast("long"))
 
 

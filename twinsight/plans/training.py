@@ -35,7 +35,7 @@ def train_regularized(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    pair_sets: str | None = None,
+    stored_sets: bool = False,
     epochs: int = REGULARIZED.epochs,
     batch_size: int = REGULARIZED.batch_size,
     learning_rate: float = REGULARIZED.learning_rate,
@@ -45,17 +45,17 @@ def train_regularized(
 ) -> DataFrame:
     """Train with L2, batch normalisation and dropout, validating after every epoch.
 
-    The pairs are those of ``image_pairs``, or the stored sets in the job folder ``pair_sets``.
+    With ``stored_sets``, ``data_dir`` is the folder of a job that stored pair sets.
     """
     settings = Settings(True, epochs, batch_size, learning_rate, penalty_rate, dropout_rate, seed)
-    return _train(spark, data_dir, out_dir, pair_sets, "regularized", settings)
+    return _train(spark, data_dir, out_dir, stored_sets, "regularized", settings)
 
 
 def train_plain(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    pair_sets: str | None = None,
+    stored_sets: bool = False,
     epochs: int = PLAIN.epochs,
     batch_size: int = PLAIN.batch_size,
     learning_rate: float = PLAIN.learning_rate,
@@ -63,10 +63,10 @@ def train_plain(
 ) -> DataFrame:
     """Train without regularisation on the sparse loss, validating after every epoch.
 
-    The pairs are those of ``image_pairs``, or the stored sets in the job folder ``pair_sets``.
+    With ``stored_sets``, ``data_dir`` is the folder of a job that stored pair sets.
     """
     settings = Settings(False, epochs, batch_size, learning_rate, seed=seed)
-    return _train(spark, data_dir, out_dir, pair_sets, "plain", settings)
+    return _train(spark, data_dir, out_dir, stored_sets, "plain", settings)
 
 
 def resume_training(
@@ -217,9 +217,9 @@ def files_to_model(
     return _describe_splits(trees.read_report(spark, routing), store.load(), fits)
 
 
-def _train(spark, data_dir, out_dir, pair_sets, run: str, settings: Settings) -> DataFrame:
+def _train(spark, data_dir, out_dir, stored_sets, run: str, settings: Settings) -> DataFrame:
     folder = job_folder(spark, out_dir, f"train_{run}")
-    samples = stored_samples(spark, pair_sets) if pair_sets else _samples(spark, data_dir, folder)
+    samples = stored_samples(spark, data_dir) if stored_sets else _samples(spark, data_dir, folder)
     with sharded(samples) as (train, test):
         trainer = Trainer(train, test, folder, run, settings)
         publish(trainer.fit().weights, folder, run, settings.epochs)

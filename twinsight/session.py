@@ -1,6 +1,7 @@
 """Session set-up, the cluster's shared folder, and helpers around Spark actions."""
 
 import io
+import logging
 import os
 import tempfile
 import threading
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 
 from twinsight.storage import Folder
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -39,6 +42,7 @@ _OWN_SESSION = {
     "spark.app.name": "twinsight",
     "spark.ui.enabled": False,
     "spark.ui.showConsoleProgress": False,
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
     "spark.python.sql.dataFrameDebugging.enabled": False,
 }
 
@@ -104,9 +108,9 @@ def qualified(spark: SparkSession, location: str | os.PathLike) -> str:
 
 def job_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """Where a job writes: ``out_dir``, or a new folder in the shared one."""
-    if out_dir is None:
-        return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
-    return qualified(spark, out_dir)
+    folder = qualified(spark, out_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}")
+    log.info("%s writes to %s", job, folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
