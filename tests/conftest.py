@@ -32,7 +32,8 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    # Two attempts per task, so that tests can lose the first one.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -85,6 +85,7 @@ def quirky_dataset(folder: Path, like: Dataset) -> Dataset:
 
     raw_files = _quirky_files(rng, _RAW_PATHS, any_size=True)
     arrivals = [(n, pick(None, "", "gone/1.png", *_RAW_PATHS), any_time(2)) for n in range(90)]
+    arrivals.append((90, "a day without classes", START - timedelta(days=3)))
     scores = [
         (n, pick("a", "a", "A", "", "x/y=1", "unlisted"), pick(1, 2, 3), int(rng.integers(-3, 30)))
         + (pick("train", "train", "test", "test", "spare"), any_id(), any_id(), any_label())

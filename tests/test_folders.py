@@ -4,7 +4,7 @@ import pytest
 
 from tests import brute_force as slow
 from tests.tables import START, assert_same_rows, files_under, rows_of, write_dataset
-from twinsight.plans import files, pairs, streams
+from twinsight.plans import files, inference, pairs, streams, training
 from twinsight.sources.folders import stored_path
 
 # Names that Spark's own file sources would skip or trip over.
@@ -70,3 +70,16 @@ def test_paths_from_data_cannot_leave_the_tree(tmp_path, path):
     assert len(target.relative_to(tmp_path).parts) == len(path.split("/"))
     target.parent.mkdir(parents=True)
     target.touch()
+
+
+def test_from_class_folders_to_recognised_files(spark, on_disk, tmp_path):
+    source, tree = str(on_disk / "raw_files"), str(on_disk / "tree_files")
+    sets, model = str(tmp_path / "sets"), str(tmp_path / "model")
+    n_train = pairs.build_pair_sets(spark, tree, sets, ["."]).where("split = 'train'").count()
+    (epoch,) = training.train_plain(spark, sets, model, stored_sets=True, epochs=1).collect()
+    assert epoch["train_pairs"] == n_train
+
+    trained = {"model_dir": model, "run": "plain", "epoch": 1}
+    expected = rows_of(inference.identify_files(spark, str(on_disk / "tables"), **trained))
+    found = inference.identify_files(spark, source, folders=["."], tree_dir=tree, **trained)
+    assert_same_rows(found, expected)

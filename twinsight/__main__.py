@@ -18,7 +18,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("twinsight").setLevel(logging.INFO)
     job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
-    result = job(build_session(options.pop("master")), **options)
+    spark = build_session(options.pop("master"), dict(options.pop("conf")))
+    result = job(spark, **options)
     if result_dir:
         result.write.parquet(result_dir)
     else:
@@ -32,13 +33,16 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder with the input tables or source folders")
-        command.add_argument("--master", help="Spark master; leave it out under spark-submit")
+        command.add_argument("--master", help="Spark master, such as local[8] or yarn")
+        command.add_argument(
+            "--conf", type=_setting, action="append", default=[], help="Spark setting: NAME=VALUE"
+        )
         command.add_argument("--result-dir", help="new folder for the result; else it is shown")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 default=parameter.default,
-                help="default: %(default)s",
+                help=f"default: {json.dumps(parameter.default)}",
                 **_reading(parameter.annotation),
             )
     return parser
@@ -56,7 +60,17 @@ def _reading(annotation) -> dict:
 
 
 def _quotas(text: str) -> Quotas:
-    return {split: Quota(*counts) for split, counts in json.loads(text).items()}
+    try:
+        return {split: Quota(*map(int, counts)) for split, counts in json.loads(text).items()}
+    except (AttributeError, TypeError, ValueError):
+        raise argparse.ArgumentTypeError('expected {"split": [positives, negatives]}') from None
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
 
 
 if __name__ == "__main__":

@@ -72,6 +72,11 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-values))
 
 
+def fires(activations: np.ndarray) -> np.ndarray:
+    """Where ReLU is on. The convolution's transform blurs an exact 0, which has to count as off."""
+    return activations > 256 * np.finfo(activations.dtype).eps
+
+
 def head_scores(weights: Weights, differences: np.ndarray) -> np.ndarray:
     """``[pair, 2]`` scores from ``[pair, 64]`` absolute differences."""
     return sigmoid(differences @ weights["head_w"].T + weights["head_b"])
@@ -158,7 +163,7 @@ class Network:
                 mean = _channel_mean(pooled)
                 statistics[f"bn{layer}_mean"] = mean[:, 0]
                 statistics[f"bn{layer}_var"] = _channel_mean(np.square(pooled - mean))[:, 0]
-            saved[layer] = windows, active > 0, pooled
+            saved[layer] = windows, fires(active), pooled
             maps = self._normalise(layer, pooled, statistics)
         features, encodings = self._dense(maps)
         gaps = np.subtract(*np.split(encodings * dropout_mask, 2))

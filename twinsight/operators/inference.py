@@ -29,7 +29,7 @@ from twinsight.kernels.network import (
     head_scores,
     loss_and_hits,
 )
-from twinsight.operators.joins import is_small, lookup, named_by_pairs
+from twinsight.operators.joins import is_small, lookup, narrowed_to_pairs
 from twinsight.session import checkpoint, small_frame
 
 _EMBEDDINGS = ("left_embedding", "right_embedding")
@@ -68,18 +68,20 @@ def with_scores(pairs: DataFrame, head: Weights) -> DataFrame:
 
 def verify(pairs: DataFrame, images: DataFrame, weights: Weights) -> DataFrame:
     """Score every pair from pixels. Scores are null where a side is missing or does not fit."""
-    vectors = embed(named_by_pairs(images, pairs), weights).select("image_id", "embedding")
+    vectors = embed(narrowed_to_pairs(images, pairs), weights).select("image_id", "embedding")
     return with_scores(lookup(pairs, checkpoint(vectors), how="left"), weights)
 
 
 def answer_requests(pairs: DataFrame, vectors: DataFrame, head: Weights) -> DataFrame:
     """Score every pair from stored vectors, with a ``status`` that says why if it cannot be."""
+    small = is_small(vectors)
+    vectors = vectors if small else narrowed_to_pairs(vectors, pairs)
     usable = F.when(is_usable(), F.col("embedding")).alias("embedding")
     sides = vectors.select("image_id", usable, F.lit(True).alias("found"))
     status = """CASE WHEN left_found IS NULL OR right_found IS NULL THEN 'no_vector'
                      WHEN left_embedding IS NULL OR right_embedding IS NULL THEN 'bad_vector'
                      ELSE 'scored' END AS status"""
-    joined = lookup(pairs, sides, how="left", small=is_small(vectors))
+    joined = lookup(pairs, sides, how="left", small=small)
     return with_scores(joined.selectExpr(*pairs.columns, status, *_EMBEDDINGS), head)
 
 
@@ -110,7 +112,7 @@ def evaluate_networks(
     if not networks:
         raise ValueError("there is no checkpoint to evaluate")
     pairs = pairs.where(scores.has_label()).select("pair_id", "left_id", "right_id", "label")
-    vectors = embed(named_by_pairs(images, pairs), *networks.values())
+    vectors = embed(narrowed_to_pairs(images, pairs, may_shuffle=True), *networks.values())
     joined = lookup(pairs, checkpoint(vectors.select("image_id", "embedding")))
 
     def score_batches(batches: Batches) -> Batches:

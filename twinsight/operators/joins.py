@@ -70,10 +70,18 @@ def lookup(
     return rows
 
 
-def named_by_pairs(images: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The rows of ``images`` that are a side of some pair."""
-    wanted = pairs.select(F.explode(F.array(*PAIR_SIDES)).alias("image_id")).distinct()
-    return images.join(_hinted(wanted, is_small(pairs)), "image_id", "left_semi")
+def narrowed_to_pairs(images: DataFrame, pairs: DataFrame, may_shuffle: bool = False) -> DataFrame:
+    """Drop the rows of ``images`` that no pair names, if that is worth its cost.
+
+    It is not where there are enough pairs to name most images. Nor is it where their ids are too
+    many to broadcast, unless the work that follows is costly enough to justify a shuffle.
+    """
+    n_pairs = pairs.count()
+    small = 2 * n_pairs <= MAX_BROADCAST_ROWS
+    if not (small or may_shuffle) or n_pairs >= images.count():
+        return images
+    wanted = pairs.select(F.explode(F.array(*PAIR_SIDES)).alias("image_id"))
+    return images.join(_hinted(wanted if small else wanted.distinct(), small), "image_id", "semi")
 
 
 def _hinted(rows: DataFrame, small: bool) -> DataFrame:

@@ -39,7 +39,7 @@ BLOCK_POINTS = 8192
 LANE_QUERIES = 4096
 
 # Points per cell. An exact search reaches many cells, so it does better with fewer and larger ones.
-EXACT_CELL_POINTS = 2048
+EXACT_CELL_POINTS = 4096
 APPROXIMATE_CELL_POINTS = 512
 
 CALIBRATION_QUERIES = 256

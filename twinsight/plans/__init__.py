@@ -2,4 +2,5 @@
 
 A data folder holds Parquet tables called ``<name>.parquet``; see ``sources.tables.SCHEMAS``. A job
 that stores something writes to ``out_dir``, or else to a new folder under ``spark.checkpoint.dir``.
+A job that needs a model takes it from ``model_weights`` in ``model_dir``, or in the data folder.
 """

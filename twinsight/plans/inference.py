@@ -28,12 +28,13 @@ def embed_images(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    model_dir: str | None = None,
     run: str = REGULARIZED_RUN,
     epoch: int = BASE_EPOCH,
 ) -> DataFrame:
     """Encode every image to 64 numbers in ``encodings``; those that do not fit are quarantined."""
     folder = job_folder(spark, out_dir, "embed_images")
-    weights = stored_network(spark, data_dir, run, epoch)
+    weights = stored_network(spark, model_dir or data_dir, run, epoch)
     encodings = inference.embed(read_spread(spark, data_dir, "images"), weights)
     unfit = unfit_for_model(read_table(spark, data_dir, "images"))
     stored, _ = run_together(
@@ -51,9 +52,11 @@ def pair_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.select("pair_id", "abs_diff", "l1")
 
 
-def score_pairs(spark: SparkSession, data_dir: str, run: str = HEAD_RUN) -> DataFrame:
+def score_pairs(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, run: str = HEAD_RUN
+) -> DataFrame:
     """Score pairs from stored encodings, and predict whether each shows one class."""
-    scored = _scored_pairs(spark, data_dir, run)
+    scored = _scored_pairs(spark, data_dir, model_dir, run)
     return scored.select("pair_id", "label", "score_0", "score_1", "prediction")
 
 
@@ -61,22 +64,26 @@ def verify_pairs(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    model_dir: str | None = None,
     run: str = REGULARIZED_RUN,
     epoch: int = BASE_EPOCH,
 ) -> DataFrame:
     """Answer from pixels whether each pair shows one class, and write the table ``scores``."""
     pairs = read_table(spark, data_dir, "image_pairs").select("pair_id", "left_id", "right_id")
     images = read_spread(spark, data_dir, "images")
-    weights = stored_network(spark, data_dir, run, epoch)
+    weights = stored_network(spark, model_dir or data_dir, run, epoch)
     scores = inference.verify(pairs, images, weights).drop("left_id", "right_id")
     return write_and_read(scores, job_folder(spark, out_dir, "verify_pairs"), "scores")
 
 
 def validate_checkpoints(
-    spark: SparkSession, data_dir: str, runs: Sequence[str] = (REGULARIZED_RUN, PLAIN_RUN)
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    runs: Sequence[str] = (REGULARIZED_RUN, PLAIN_RUN),
 ) -> DataFrame:
     """Evaluate every stored checkpoint of the given runs on the test pairs."""
-    networks = load_networks(read_table(spark, data_dir, "model_weights"), runs)
+    networks = load_networks(read_table(spark, model_dir or data_dir, "model_weights"), runs)
     pairs = read_table(spark, data_dir, "image_pairs").where("split = 'test'")
     return inference.evaluate_networks(pairs, read_spread(spark, data_dir, "images"), networks)
 
@@ -85,22 +92,26 @@ def batch_norm_statistics(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    model_dir: str | None = None,
     run: str = REGULARIZED_RUN,
     epoch: int = BASE_EPOCH,
 ) -> DataFrame:
     """Recompute a checkpoint's normalisation statistics over all train images, and save it anew."""
     images = read_spread(spark, data_dir, "images").where("split = 'train'")
-    weights, statistics = inference.recalibrate(images, stored_network(spark, data_dir, run, epoch))
+    stored = stored_network(spark, model_dir or data_dir, run, epoch)
+    weights, statistics = inference.recalibrate(images, stored)
     folder = job_folder(spark, out_dir, "batch_norm_statistics")
     publish(weights, folder, f"{run}-recalibrated", epoch)
     return statistics
 
 
-def one_shot_recognition(spark: SparkSession, data_dir: str, run: str = HEAD_RUN) -> DataFrame:
+def one_shot_recognition(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, run: str = HEAD_RUN
+) -> DataFrame:
     """Run N-way one-shot trials: for each probe, choose the candidate most likely to match."""
     trials = read_table(spark, data_dir, "oneshot_trials")
     vectors = read_table(spark, data_dir, "image_vectors")
-    return inference.run_trials(trials, vectors, stored_head(spark, data_dir, run))
+    return inference.run_trials(trials, vectors, stored_head(spark, model_dir or data_dir, run))
 
 
 def one_shot_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +125,7 @@ def identify_files(
     out_dir: str | None = None,
     folders: Sequence[str] | None = None,
     tree_dir: str | None = None,
+    model_dir: str | None = None,
     run: str = REGULARIZED_RUN,
     epoch: int = BASE_EPOCH,
 ) -> DataFrame:
@@ -122,7 +134,7 @@ def identify_files(
     Real ``folders`` stand in for ``raw_files``, and a real ``tree_dir`` for ``tree_files``.
     """
     folder = job_folder(spark, out_dir, "identify_files")
-    weights = stored_network(spark, data_dir, run, epoch)
+    weights = stored_network(spark, model_dir or data_dir, run, epoch)
     files = read_files(spark, data_dir, "raw_files", folders).select("path", "content")
     tree_folders = ["train"] if tree_dir else None
     tree_files = read_files(spark, tree_dir or data_dir, "tree_files", tree_folders)
@@ -152,18 +164,27 @@ def approx_nearest_images(
     return _neighbor_rows(neighbors.approximately_nearest(queries, points, k, recall))
 
 
-def match_groups(spark: SparkSession, data_dir: str, run: str = HEAD_RUN) -> DataFrame:
+def match_groups(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, run: str = HEAD_RUN
+) -> DataFrame:
     """Group images into likely classes by chaining the pairs that the head judges to match."""
     images = read_table(spark, data_dir, "image_vectors").where(is_usable()).select("image_id")
-    return connected_groups(images, _scored_pairs(spark, data_dir, run).where("prediction = 1"))
+    matches = _scored_pairs(spark, data_dir, model_dir, run).where("prediction = 1")
+    return connected_groups(images, matches)
 
 
 def approx_all_pairs_rates(
-    spark: SparkSession, data_dir: str, run: str = HEAD_RUN, tolerance: float = 0.01, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    run: str = HEAD_RUN,
+    tolerance: float = 0.01,
+    seed: int = 0,
 ) -> DataFrame:
     """Estimate true and false match rates over all possible pairs, not only the drawn sets."""
     vectors = read_table(spark, data_dir, "image_vectors")
-    return separation.match_rates(vectors, stored_head(spark, data_dir, run), tolerance, seed)
+    head = stored_head(spark, model_dir or data_dir, run)
+    return separation.match_rates(vectors, head, tolerance, seed)
 
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,9 +196,9 @@ def _pairs_and_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return read_spread(spark, data_dir, "image_pairs"), read_table(spark, data_dir, "image_vectors")
 
 
-def _scored_pairs(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+def _scored_pairs(spark: SparkSession, data_dir: str, model_dir: str | None, run: str) -> DataFrame:
     pairs = inference.with_vectors(*_pairs_and_vectors(spark, data_dir))
-    return inference.with_scores(pairs, stored_head(spark, data_dir, run))
+    return inference.with_scores(pairs, stored_head(spark, model_dir or data_dir, run))
 
 
 def _test_and_train_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from twinsight.functions.names import HELD_OUT_COLLECTION
 from twinsight.operators.catalog import bucket_length
 from twinsight.operators.joins import broadcast_if_small
-from twinsight.plans.models import BASE_EPOCH, HEAD_RUN, PLAIN_RUN, stored_head, stored_network
+from twinsight.plans.models import (
+    BASE_EPOCH,
+    HEAD_RUN,
+    PLAIN_RUN,
+    publish,
+    stored_head,
+    stored_network,
+)
 from twinsight.session import job_folder
 from twinsight.sources.folders import list_folders, read_files, with_content
 from twinsight.sources.tables import read_table
@@ -106,12 +113,13 @@ def stream_embed_images(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    model_dir: str | None = None,
     run: str = PLAIN_RUN,
     epoch: int = BASE_EPOCH,
     n_batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Normalise and encode images of any size as they arrive, and keep a table of encodings."""
-    weights = stored_network(spark, data_dir, run, epoch)
+    weights = stored_network(spark, model_dir or data_dir, run, epoch)
     job = Embedder(job_folder(spark, out_dir, "stream_embed_images"), weights)
     return job.drain(table_stream(spark, data_dir, "images", job.folder, n_batches))
 
@@ -120,11 +128,13 @@ def stream_score_pairs(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    model_dir: str | None = None,
     run: str = HEAD_RUN,
     n_batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Answer a stream of pair requests from stored encodings, saying why a pair has no score."""
-    vectors, head = read_table(spark, data_dir, "image_vectors"), stored_head(spark, data_dir, run)
+    vectors = read_table(spark, data_dir, "image_vectors")
+    head = stored_head(spark, model_dir or data_dir, run)
     job = PairScorer(job_folder(spark, out_dir, "stream_score_pairs"), vectors, head)
     return job.drain(table_stream(spark, data_dir, "image_pairs", job.folder, n_batches))
 
@@ -149,6 +159,7 @@ def stream_fine_tune(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    model_dir: str | None = None,
     run: str = PLAIN_RUN,
     epoch: int = 1,
     seed: int = 0,
@@ -156,10 +167,13 @@ def stream_fine_tune(
 ) -> DataFrame:
     """Improve a stored model from labelled pairs as they arrive, and compare before with after."""
     images = read_table(spark, data_dir, "images")
-    weights = stored_network(spark, data_dir, run, epoch)
+    weights = stored_network(spark, model_dir or data_dir, run, epoch)
     folder = job_folder(spark, out_dir, "stream_fine_tune")
     job = FineTuner(folder, images, weights, replace(PLAIN, seed=seed))
-    return job.drain(table_stream(spark, data_dir, "image_pairs", folder, n_batches))
+    stages = job.drain(table_stream(spark, data_dir, "image_pairs", folder, n_batches))
+    final = job.store.latest()
+    publish(final.weights, folder, job.store.name, final.epoch)
+    return stages
 
 
 def _in_buckets(rows: DataFrame, folder: str, n_bucket: int, key: str | None = None) -> DataFrame:

@@ -73,6 +73,7 @@ def resume_training(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    model_dir: str | None = None,
     run: str = PLAIN_RUN,
     epoch: int = BASE_EPOCH,
     stops: Sequence[int] = (6, 8),
@@ -85,7 +86,7 @@ def resume_training(
     if min(stops) < epoch:
         raise ValueError("stops must not lie before the checkpoint's epoch")
     folder, name = job_folder(spark, out_dir, "resume_training"), f"{run}-resumed"
-    weights = stored_network(spark, data_dir, run, epoch)
+    weights = stored_network(spark, model_dir or data_dir, run, epoch)
     with sharded(_samples(spark, data_dir, folder)) as (train, test):
         for stop in sorted(stops):
             trainer = Trainer(train, test, folder, name, replace(PLAIN, epochs=stop, seed=seed))
@@ -134,6 +135,7 @@ def fine_tune_full_batch(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    model_dir: str | None = None,
     run: str = PLAIN_RUN,
     epoch: int = 1,
     steps: int = 5,
@@ -143,7 +145,7 @@ def fine_tune_full_batch(
 
     The result is the loss after each number of steps, and is the same on any cluster.
     """
-    weights, losses = stored_network(spark, data_dir, run, epoch), []
+    weights, losses = stored_network(spark, model_dir or data_dir, run, epoch), []
     samples = usable_samples(_train_pairs(spark, data_dir), read_table(spark, data_dir, "images"))
     with sharded(checkpoint(samples), ["train"]) as (train,):
         if train.n_rows:

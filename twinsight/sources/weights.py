@@ -78,6 +78,8 @@ def _tensor_rows(table: DataFrame) -> list[dict]:
 
 def _checked(rows: list[dict], shapes: Mapping[str, tuple], label: str) -> Weights:
     names = sorted(row["name"] for row in rows)
+    if not names:
+        raise ValueError(f"there is no checkpoint {label}")
     if names != sorted(shapes):
         raise ValueError(f"checkpoint {label} has tensors {names}, expected {sorted(shapes)}")
     by_name, weights = {row["name"]: row for row in rows}, {}
