@@ -1,5 +1,7 @@
 """PNG and JPEG decoding on made-up pictures, including deliberately damaged files."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -9,7 +11,7 @@ from hypothesis.extra.numpy import arrays
 from tests import brute_force as slow
 from tests.tables import make_png
 from twinsight.functions.images import decode
-from twinsight.kernels import jpeg, pixels, png
+from twinsight.kernels import decoding, jpeg, pixels, png
 from twinsight.session import small_frame
 
 SIZES = st.integers(1, 40)
@@ -74,6 +76,32 @@ def test_jpeg_restart_markers(java):
     assert np.array_equal(jpeg.decode(content), np.hstack([jpeg.decode(block)] * 2))
 
 
+def test_pillow_is_only_a_shortcut(monkeypatch):
+    image, opened = landscape(4, 5, 3), []
+
+    def stand_in(file):
+        opened.append(file.read())
+        if len(opened) == 1:
+            return SimpleNamespace(mode="RGB", height=4, width=5, tobytes=image.tobytes)
+        raise OSError("refused on purpose")
+
+    pillow = SimpleNamespace(open=stand_in, DecompressionBombError=MemoryError)
+    monkeypatch.setattr(decoding, "Image", pillow)
+    for _ in range(2):
+        assert np.array_equal(decoding.decode_image(make_png(image))[1], image)
+    assert decoding.decode_image(make_png(image)[:-12]) == (None, None)
+    assert len(opened) == 2
+
+
+@pytest.mark.parametrize("channels", [1, 3])
+def test_pillow_agrees_where_it_is_installed(java, channels):
+    pytest.importorskip("PIL")
+    source = make_png(landscape(40, 50, channels))
+    photo = java.recode(source, "jpeg", progressive=False)
+    assert np.array_equal(decoding.decode_image(source)[1], png.decode(source))
+    assert np.abs(decoding.decode_image(photo)[1].astype(int) - jpeg.decode(photo)).mean() < 1.5
+
+
 def test_damage_never_fails_a_job(spark, java):
     rng, source = np.random.default_rng(0), make_png(landscape(12, 20, 3))
     whole = [source, java.recode(source, "jpeg", False), java.recode(source, "jpeg", True)]

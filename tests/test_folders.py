@@ -1,9 +1,11 @@
 """Jobs give the same results on real folders as on the file tables."""
 
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
 from tests import brute_force as slow
 from tests.tables import START, assert_same_rows, files_under, rows_of, write_dataset
+from twinsight import storage
 from twinsight.plans import files, inference, pairs, streams, training
 from twinsight.sources.folders import stored_path
 
@@ -83,3 +85,13 @@ def test_from_class_folders_to_recognised_files(spark, on_disk, tmp_path):
     expected = rows_of(inference.identify_files(spark, str(on_disk / "tables"), **trained))
     found = inference.identify_files(spark, source, folders=["."], tree_dir=tree, **trained)
     assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("location", ["s3a://bucket/a b", "hdfs://bucket/a b/"])
+def test_remote_locations(tmp_path, monkeypatch, location):
+    remote = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    monkeypatch.setattr(storage, "_connect", lambda _, authority: (remote, authority))
+    folder = storage.Folder(location)
+    folder.write("7/x.gz", b"content")
+    assert files_under(tmp_path) == {"bucket/a b/7/x.gz": b"content"}
+    assert [entry.base_name for page in folder.pages("7", 10) for entry in page] == ["x.gz"]

@@ -49,6 +49,13 @@ def test_command_line(spark, small, tmp_path):
     assert len(stored_rows(tmp_path / "result")) == 5
 
 
+@pytest.mark.parametrize("option", [["--quotas", "[1]"], ["--conf", "no value"]])
+def test_command_line_explains_a_bad_option(capsys, option):
+    with pytest.raises(SystemExit):
+        main(["sample_classes", "tables", *option])
+    assert f"{option[0]}: expected" in capsys.readouterr().err
+
+
 def plan_of(spark, small, capsys, name) -> str:
     JOBS[name](spark, small.dir).explain("formatted")
     return capsys.readouterr().out

@@ -5,8 +5,6 @@ and channel (grey, RGB or RGBA). Functions without a column argument read those
 those that touch pixels expect well-formed rows.
 """
 
-import struct
-import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -15,7 +13,8 @@ from pyspark.sql import functions as F
 
 from twinsight.arrow import image_udf
 from twinsight.functions import ColumnOrName
-from twinsight.kernels import jpeg, png
+from twinsight.kernels import png
+from twinsight.kernels.decoding import decode_image
 from twinsight.kernels.network import IMAGE_CHANNELS, IMAGE_SIZE, SAMPLE_DIVISOR
 from twinsight.kernels.pixels import resize, to_grey, to_rgba, to_tensor
 
@@ -25,9 +24,6 @@ DECODED_TYPE = (
     " mean_level: double>"
 )
 
-_CODECS = {"png": png, "jpeg": jpeg}
-_DAMAGE = (ValueError, LookupError, OverflowError, struct.error, zlib.error)
-
 
 def is_well_formed() -> Column:
     """Positive sizes, 1, 3 or 4 channels and exactly that many bytes. Never null."""
@@ -57,7 +53,7 @@ def decode(content: ColumnOrName, normalise: bool = False) -> Column:
     """
 
     def decode_file(data):
-        file_format, image = _decode(data)
+        file_format, image = decode_image(data)
         if image is None:
             return None
         image = _normalise(image) if normalise else image
@@ -70,7 +66,7 @@ def if_decodable(content: ColumnOrName) -> Column:
     """The bytes if they are a complete PNG or JPEG, whatever the file is called; else null."""
 
     def try_decoding(data):
-        return None if _decode(data)[1] is None else data
+        return None if decode_image(data)[1] is None else data
 
     return _once(image_udf(try_decoding, "binary"))(content)
 
@@ -79,7 +75,7 @@ def normalised_png(content: ColumnOrName) -> Column:
     """The source's ``file_format`` and its ``content`` as a network-sized RGBA PNG, or null."""
 
     def convert_file(data):
-        file_format, image = _decode(data)
+        file_format, image = decode_image(data)
         return None if image is None else (file_format, png.encode(_normalise(image)))
 
     return _once(image_udf(convert_file, "struct<file_format: string, content: binary>"))(content)
@@ -142,15 +138,5 @@ def _over_images(change: Callable, returns: str, columns=IMAGE_COLUMNS) -> Colum
     return image_udf(change_image, returns)(*columns)
 
 
-def _decode(content: bytes | None) -> tuple[str | None, np.ndarray | None]:
-    for file_format, codec in _CODECS.items():
-        if content and content.startswith(codec.SIGNATURE):
-            try:
-                return file_format, codec.decode(content)
-            except _DAMAGE:
-                break
-    return None, None
-
-
 def _normalise(image: np.ndarray) -> np.ndarray:
     return to_rgba(resize(image, IMAGE_SIZE, IMAGE_SIZE))

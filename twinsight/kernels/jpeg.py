@@ -16,6 +16,7 @@ import numpy as np
 from twinsight.kernels.pixels import MAX_PIXELS
 
 SIGNATURE = b"\xff\xd8\xff"
+ENDING = b"\xff\xd9"
 
 # Every 8x8 block takes at least one bit, so a header that claims more than this is damaged.
 MAX_PIXELS_PER_BYTE = 512
@@ -157,8 +158,9 @@ class _Bits:
         return value if 2 * value >> count else value + 1 - (1 << count)
 
     def symbol(self, table: list) -> tuple[int, int]:
-        length, symbol = table[self.take(16)]
-        self.position += length - 16
+        start = self.position
+        length, symbol = table[self.words[start >> 3] >> (16 - start % 8) & 0xFFFF]
+        self.position = start + length
         return symbol
 
     def read_band(self, table, values, at: int, last: int, unit: int) -> None:

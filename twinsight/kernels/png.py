@@ -9,6 +9,7 @@ import numpy as np
 from twinsight.kernels.pixels import MAX_PIXELS
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
+ENDING = b"IEND\xae\x42\x60\x82"
 
 # Colour types, with the samples that each stores per pixel, and scan line filter types.
 GREY, RGB, PALETTE, GREY_ALPHA, RGBA = 0, 2, 3, 4, 6

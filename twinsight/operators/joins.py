@@ -71,10 +71,10 @@ def lookup(
 
 
 def narrowed_to_pairs(images: DataFrame, pairs: DataFrame, may_shuffle: bool = False) -> DataFrame:
-    """Drop the rows of ``images`` that no pair names, if that is worth its cost.
+    """``images`` without the rows that no pair names, where dropping them is likely to pay.
 
-    It is not where there are enough pairs to name most images. Nor is it where their ids are too
-    many to broadcast, unless the work that follows is costly enough to justify a shuffle.
+    That takes fewer pairs than images, and ids that can be broadcast. With ``may_shuffle`` the
+    caller says that the work which follows is worth a shuffle as well.
     """
     n_pairs = pairs.count()
     small = 2 * n_pairs <= MAX_BROADCAST_ROWS

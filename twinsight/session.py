@@ -34,7 +34,7 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # They also compress well, so a shuffle that looks small is still worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # HotSpot compiles no longer method; vector arithmetic is ten times faster when split to fit.
+    # The JVM only interprets longer methods, which makes vector arithmetic ten times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
@@ -87,7 +87,7 @@ def shared_folder(spark: SparkSession) -> str:
     if named and (current is None or f"{os.path.normpath(urlsplit(named).path)}/" not in current):
         context.setCheckpointDir(named)
     elif current is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="twinsight-"))
     return context.getCheckpointDir()
@@ -120,9 +120,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """Tasks to aim for in a stage: the chosen shuffle width, or else one per core."""
-    chosen = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) or 0)
-    return max(chosen, spark.sparkContext.defaultParallelism)
+    """Tasks to aim for in a stage: the shuffle width, and at least one per core.
+
+    A local session that has not chosen a width gets just the one per core, not Spark's 200.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark) and _unset(spark, [SHUFFLE_PARTITIONS_SETTING]):
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -163,5 +168,9 @@ def _source_files(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
             yield f"{prefix}/{entry.name}", entry.read_bytes()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _unset(spark: SparkSession, names: Iterable[str]) -> list[str]:
     return [name for name in names if spark.conf.get(name, None) is None]

@@ -3,6 +3,7 @@
 import os
 import uuid
 from collections.abc import Iterator
+from functools import cache, lru_cache
 from itertools import islice
 from urllib.parse import urlsplit
 
@@ -13,6 +14,9 @@ import pyarrow.parquet as pq
 # Hadoop URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# File systems on which an upload is atomic by itself, and a move is a copy.
+OBJECT_STORES = ("s3", "gcs")
+
 
 class Folder:
     """A folder whose files appear whole or not at all.
@@ -24,6 +28,7 @@ class Folder:
     def __init__(self, location: str, staging: str | None = None):
         self.filesystem, self.root = _resolve(location)
         self._staging = _resolve(staging)[1] if staging else f"{self.root}/_staging"
+        self._make_folder = lru_cache(maxsize=4096)(self.filesystem.create_dir)
 
     def exists(self, name: str) -> bool:
         found = self.filesystem.get_file_info(f"{self.root}/{name}")
@@ -49,11 +54,14 @@ class Folder:
             return stream.read()
 
     def write(self, name: str, content: bytes) -> None:
-        draft, target = f"{self._staging}/{uuid.uuid4().hex}", f"{self.root}/{name}"
-        for path in (draft, target):
-            self.filesystem.create_dir(path.rpartition("/")[0])
-        with self.filesystem.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
+        target = f"{self.root}/{name}"
+        if self.filesystem.type_name in OBJECT_STORES:
+            self._put(target, content)
+            return
+        draft = f"{self._staging}/{uuid.uuid4().hex}"
+        self._make_folder(self._staging)
+        self._make_folder(target.rpartition("/")[0])
+        self._put(draft, content)
         self.filesystem.move(draft, target)
 
     def read_table(self, name: str) -> pa.Table:
@@ -65,6 +73,10 @@ class Folder:
         pq.write_table(table, buffer)
         self.write(name, buffer.getvalue())
 
+    def _put(self, path: str, content: bytes) -> None:
+        with self.filesystem.open_output_stream(path, compression=None) as stream:
+            stream.write(content)
+
 
 def _resolve(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Split a location as Hadoop does: what follows the authority is a literal path."""
@@ -72,6 +84,10 @@ def _resolve(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     path = location[len(scheme) + 1 :].removeprefix(f"//{authority}") if scheme else location
     if scheme in ("", "file"):
         return pyarrow.fs.LocalFileSystem(), path.rstrip("/")
-    uri = f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}"
-    filesystem, base = pyarrow.fs.FileSystem.from_uri(uri)
+    filesystem, base = _connect(ARROW_SCHEMES.get(scheme, scheme), authority or "default")
     return filesystem, (base.rstrip("/") + path).rstrip("/")
+
+
+@cache
+def _connect(scheme: str, authority: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    return pyarrow.fs.FileSystem.from_uri(f"{scheme}://{authority}/")
