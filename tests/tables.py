@@ -119,7 +119,7 @@ _RAW_PATHS = [
     *("plain/9-over.png", "plain/x.png", "plain/１２.png", "plain/._4.png", "plain/.5", "plain/_6"),
     *("set-a/8 é+[b]%20:*.png", "set-a/8\U0001f600.png", "set-a/8￮.png", "set-a/8\n.png"),
     *("set-a/deep/er/4.png", "12.png", "/13.png", "a//14.png", "../15.png", "plain/16-", "b/17-.."),
-    *("set-a/18" + "x" * 300 + ".png", "set-a/19.gz", "set-a/", ""),
+    *("set-a/18" + "x" * 300 + ".png", "set-a/19.gz", "set-a/19.png/2.png", "set-a/", ""),
     *(f"set-b/{n}.png" for n in range(20, 24)),
     "set-a/3.z",
 ]

@@ -10,7 +10,7 @@ from twinsight.plans import files, inference, pairs, streams, training
 from twinsight.sources.folders import stored_path
 
 # Names that Spark's own file sources would skip or trip over.
-AWKWARD_PATHS = ["set-a/._5.png", "set-a/_6.png", "set-a/8 é+[b]%20*.png", "set-a/deep/er/9.gz"]
+AWKWARD_PATHS = ["set-a/._5.png", "set-a/_6.png", "set-a/8 é+[b]%20*.png", "set-a/x.png/y/9.gz"]
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +53,7 @@ def test_listing_is_flat_and_complete(spark, on_disk):
 
 
 def test_routing_folders_as_a_stream_equals_the_batch(spark, on_disk, tmp_path):
-    source, folders = str(on_disk / "raw_files"), ["set-a", "set-a/deep", "set-c-cards"]
+    source, folders = str(on_disk / "raw_files"), ["set-a", "set-a/x.png", "set-c-cards"]
     streams.stream_route(spark, source, tmp_path / "stream", folders)
     files.write_class_tree(spark, source, tmp_path / "batch", folders)
     assert files_under(tmp_path / "stream/classes") == files_under(tmp_path / "batch/classes") != {}

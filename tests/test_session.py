@@ -37,6 +37,11 @@ def test_a_cluster_never_gets_a_local_folder():
         shared_folder(stub_session(StubContext("yarn"), {}))
 
 
+def test_a_local_session_gets_a_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    assert shared_folder(stub_session(StubContext("local[2]"), {})).startswith(str(tmp_path))
+
+
 def test_locations_are_made_absolute(spark, tmp_path, monkeypatch):
     monkeypatch.chdir(tmp_path)
     assert qualified(spark, "out") == f"file:{tmp_path}/out"

@@ -1,6 +1,7 @@
 """The paths that only large or skewed data takes, forced here by lowering the size limits."""
 
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -115,10 +116,14 @@ def test_approximate_search_adapts_to_vectors_without_structure(spark, monkeypat
 
 
 @pytest.mark.parametrize("shuffled", [False, True])
-def test_long_chains_and_hubs_are_connected(spark, partitions_stay_apart, shuffled):
+def test_long_chains_and_hubs_are_connected(spark, monkeypatch, partitions_stay_apart, shuffled):
     chain = (np.random.default_rng(5).permutation(2000) if shuffled else np.arange(2000)).tolist()
     links = [*zip(chain, chain[1:]), *((2999, leaf) for leaf in range(2100, 2990)), (2050, 2050)]
-    groups = components.connected_groups(
-        spark.range(3000).toDF("image_id"), small_frame(spark, links, "left_id long, right_id long")
-    )
+    large_star = Mock(wraps=components._large_star)
+    monkeypatch.setattr(components, "_large_star", large_star)
+    monkeypatch.setattr(components, "CHUNK_LINKS", 10)
+    with temporary_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}):
+        table = small_frame(spark, links, "left_id long, right_id long")
+        groups = components.connected_groups(spark.range(3000).toDF("image_id"), table)
     assert_same_rows(groups, slow.components(range(3000), links))
+    assert 0 < large_star.call_count <= 2 * np.log2(len(chain))

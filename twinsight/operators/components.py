@@ -5,6 +5,8 @@ the two steps of Kiveris et al. (2014). The number of links never grows, and the
 iterations grows with the logarithm of a chain's length.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,9 +50,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Merge each child's parents. The first pass leaves even a hub with one edge per chunk."""
-    schema = "child bigint, parent bigint"
-    by_child = map_batches(edges, _contract_chunks, schema).repartition("child")
-    return checkpoint(map_batches(by_child, _contract_chunks, schema))
+    contract, schema = partial(_contract_chunks, size=CHUNK_LINKS), "child bigint, parent bigint"
+    by_child = map_batches(edges, contract, schema).repartition("child")
+    return checkpoint(map_batches(by_child.sortWithinPartitions("child"), contract, schema))
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -59,20 +61,22 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where("unsettled").isEmpty()
 
 
-def _contract_chunks(batches: Batches) -> Batches:
+def _contract_chunks(batches: Batches, size: int) -> Batches:
     chunk, n_links = [], 0
     for batch in batches:
         chunk.append(np.stack([batch["child"], batch["parent"]]))
         n_links += len(batch)
-        if n_links >= CHUNK_LINKS:
-            yield _contract(np.hstack(chunk))
-            chunk, n_links = [], 0
+        if n_links >= size:
+            # The greatest child may have more edges to come, so its edge joins the next chunk.
+            stars = _contract(np.hstack(chunk))
+            chunk, n_links = [stars[:, -1:]], 0
+            yield pa.record_batch(list(stars[:, :-1]), names=["child", "parent"])
     if chunk:
-        yield _contract(np.hstack(chunk))
+        yield pa.record_batch(list(_contract(np.hstack(chunk))), names=["child", "parent"])
 
 
-def _contract(edges: np.ndarray) -> pa.RecordBatch:
-    """Replace ``[2, link]`` edges by stars that connect the same nodes."""
+def _contract(edges: np.ndarray) -> np.ndarray:
+    """Replace ``[2, link]`` edges by stars that connect the same nodes, in order of child."""
     nodes, ends = np.unique(edges, return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while ends.size:
@@ -81,5 +85,4 @@ def _contract(edges: np.ndarray) -> pa.RecordBatch:
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    is_child = nodes[root] != nodes
-    return pa.record_batch({"child": nodes[is_child], "parent": nodes[root][is_child]})
+    return np.stack([nodes, nodes[root]])[:, nodes[root] != nodes]

@@ -43,6 +43,12 @@ def decode_training_tree(files: DataFrame) -> DataFrame:
     return decode_class_tree(files).withColumn("reason", reason)
 
 
+def left_out(files: DataFrame, decoded: DataFrame) -> DataFrame:
+    """The files that stored rows lack, as undecodable. Paths suffice, so none is decoded twice."""
+    missing = files.select("path").join(decoded, "path", "left_anti")
+    return missing.withColumn("reason", F.lit("undecodable"))
+
+
 def malformed(images: DataFrame) -> DataFrame:
     """Id, declared shape and reason of every image that is not well-formed."""
     return _with_reason(images.where(~is_well_formed()))

@@ -104,7 +104,8 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
 def read_tree(spark: SparkSession, folder: str, tree: str) -> DataFrame:
     """The files of a finished tree, found through its report rather than by listing folders."""
     written = read_report(spark, folder).where("status = 'written'")
-    return read_listed(written.selectExpr("out_path AS path", "length"), f"{folder}/{tree}")
+    listing = written.selectExpr("out_path AS path", "length")
+    return read_listed(listing, f"{folder}/{tree}", written=True)
 
 
 def _converted(files: DataFrame) -> DataFrame:

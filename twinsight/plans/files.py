@@ -5,13 +5,13 @@ Each reads a file table of ``data_dir`` or, if ``folders`` is given, those real
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsight.functions.images import IMAGE_COLUMNS, pixel_digest
 from twinsight.functions.names import HELD_OUT_COLLECTION, class_of, flat_name, has_depth
 from twinsight.operators import catalog, trees
-from twinsight.operators.images import decode_class_tree, decode_files
+from twinsight.operators.images import decode_class_tree, decode_files, left_out
 from twinsight.session import job_folder
 from twinsight.sources.folders import list_folders, read_files
 from twinsight.sources.outputs import write_and_read, write_table
@@ -42,8 +42,7 @@ def read_images(
     folder = job_folder(spark, out_dir, "read_images")
     files = read_files(spark, data_dir, "raw_files", folders)
     images = write_and_read(decode_files(files).where("pixels IS NOT NULL"), folder, "images")
-    undecodable = _left_out(files, images, F.lit("undecodable"))
-    quarantine = write_and_read(undecodable, folder, "quarantine")
+    quarantine = write_and_read(left_out(files, images), folder, "quarantine")
     shape, digest = ["height", "width", "channels"], pixel_digest().alias("pixel_md5")
     described = images.select("path", "file_format", *shape, "mean_level", digest)
     return described.unionByName(quarantine.select("path"), allowMissingColumns=True)
@@ -65,7 +64,7 @@ def read_class_tree(
     accepted = decode_class_tree(files).where("reason IS NULL").drop("reason")
     images = write_and_read(accepted, folder, "images")
     reason = F.when(has_depth("path", 3), "undecodable").otherwise("misplaced")
-    write_table(_left_out(files, images, reason), folder, "quarantine")
+    write_table(left_out(files, images).withColumn("reason", reason), folder, "quarantine")
     return images.select("path", "split", "class_key", "file_name", *IMAGE_COLUMNS)
 
 
@@ -143,8 +142,3 @@ def reconcile_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct files and classes were announced, per day and to date."""
     return catalog.daily_arrival_counts(read_table(spark, data_dir, "file_arrivals"))
-
-
-def _left_out(files: DataFrame, images: DataFrame, reason: Column) -> DataFrame:
-    """The files that gave no stored image, found on paths alone so that none is decoded twice."""
-    return files.select("path").join(images, "path", "left_anti").withColumn("reason", reason)

@@ -1,13 +1,14 @@
 """Jobs that apply a stored model or stored encodings: embed, verify, recognise, search, group."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsight.functions.vectors import is_usable
 from twinsight.operators import inference, neighbors, recognition, separation
 from twinsight.operators.components import connected_groups
-from twinsight.operators.images import decode_files, unfit_for_model
+from twinsight.operators.images import decode_files, left_out, unfit_for_model
 from twinsight.plans.models import (
     BASE_EPOCH,
     HEAD_RUN,
@@ -138,16 +139,14 @@ def identify_files(
     files = read_files(spark, data_dir, "raw_files", folders).select("path", "content")
     tree_folders = ["train"] if tree_dir else None
     tree_files = read_files(spark, tree_dir or data_dir, "tree_files", tree_folders)
-    images, examples = run_together(
+    encoded = inference.embed(decode_files(files, normalise=True), weights)
+    encoded, examples = run_together(
         spark,
-        lambda: checkpoint(decode_files(files, normalise=True)),
-        lambda: recognition.encode_class_examples(tree_files, weights),
-    )
-    queries = inference.embed(images, weights).selectExpr("path AS id", "embedding AS vector")
-    undecodable = images.where("pixels IS NULL").selectExpr("path", "'undecodable' AS reason")
-    queries, _ = run_together(
-        spark, lambda: checkpoint(queries), lambda: write_table(undecodable, folder, "quarantine")
+        partial(checkpoint, encoded.select("path", "embedding")),
+        partial(recognition.encode_class_examples, tree_files, weights),
     )
+    write_table(left_out(files, encoded), folder, "quarantine")
+    queries = encoded.selectExpr("path AS id", "embedding AS vector")
     return recognition.identify(queries, examples, weights)
 
 

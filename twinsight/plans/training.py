@@ -47,7 +47,15 @@ def train_regularized(
 
     With ``stored_sets``, ``data_dir`` is the folder of a job that stored pair sets.
     """
-    settings = Settings(True, epochs, batch_size, learning_rate, penalty_rate, dropout_rate, seed)
+    settings = Settings(
+        batch_norm=True,
+        epochs=epochs,
+        batch_size=batch_size,
+        learning_rate=learning_rate,
+        penalty_rate=penalty_rate,
+        dropout_rate=dropout_rate,
+        seed=seed,
+    )
     return _train(spark, data_dir, out_dir, stored_sets, "regularized", settings)
 
 
@@ -65,7 +73,9 @@ def train_plain(
 
     With ``stored_sets``, ``data_dir`` is the folder of a job that stored pair sets.
     """
-    settings = Settings(False, epochs, batch_size, learning_rate, seed=seed)
+    settings = Settings(
+        epochs=epochs, batch_size=batch_size, learning_rate=learning_rate, seed=seed
+    )
     return _train(spark, data_dir, out_dir, stored_sets, "plain", settings)
 
 

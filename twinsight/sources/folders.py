@@ -17,7 +17,7 @@ from twinsight.session import checkpoint, parallelism, qualified, small_frame
 from twinsight.sources.tables import read_spread
 from twinsight.storage import Folder
 
-MAX_NAME_BYTES = 255
+NAME_BYTES = 255
 LISTING_BATCH_ROWS = 10_000
 TASK_BYTES = 64 * 2**20
 
@@ -60,23 +60,24 @@ def list_folders(
     return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
 
 
-def read_listed(listing: DataFrame, root: str) -> DataFrame:
+def read_listed(listing: DataFrame, root: str, written: bool = False) -> DataFrame:
     """``with_content`` for rows that also have a ``length``, in tasks of about ``TASK_BYTES``."""
     (size,) = listing.selectExpr("coalesce(sum(length), 0)").first()
     tasks = max(parallelism(listing.sparkSession), size // TASK_BYTES + 1)
-    return with_content(listing.repartition(tasks, "path"), root)
+    return with_content(listing.repartition(tasks, "path"), root, written)
 
 
-def with_content(paths: DataFrame, root: str) -> DataFrame:
+def with_content(paths: DataFrame, root: str, written: bool = False) -> DataFrame:
     """Add the ``content`` of each ``path`` under ``root``, or null if there is no such file.
 
-    Filters and semi-joins on the result are applied before any file is opened.
+    ``written`` says that ``write_files`` made the tree. Filters and semi-joins on the result are
+    applied before any file is opened.
     """
-    root = qualified(paths.sparkSession, root)
+    root, locate = qualified(paths.sparkSession, root), stored_path if written else _confined
 
     def read_content(names: pa.Array) -> pa.Array:
-        tree = Folder(root)
-        return pa.array([_read_if_present(tree, path) for path in names.to_pylist()], pa.binary())
+        tree, places = Folder(root), map(locate, names.to_pylist())
+        return pa.array([_read_if_present(tree, place) for place in places], pa.binary())
 
     return paths.withColumn("content", batch_udf(read_content, "binary")("path"))
 
@@ -101,18 +102,25 @@ def write_files(files: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def stored_path(path: str) -> str:
-    """Where a tree keeps ``path``: the path itself, unless no file system could hold it.
+    """Where a written tree keeps ``path``: the path itself, unless that could go wrong.
 
-    Paths come from data. A segment that is empty, too long or would lead out of the tree is
-    replaced by its digest.
+    Paths come from data. A segment is replaced by its digest if no file system could hold it, if it
+    would lead out of the tree, or if it is a folder whose name a converted file might need.
     """
-    return "/".join(map(_stored_name, path.split("/")))
+    *folders, name = path.split("/")
+    folders = [_digest(folder) if folder.endswith(".png") else folder for folder in folders]
+    return _confined("/".join([*folders, name]))
+
+
+def _confined(path: str) -> str:
+    def is_possible(name: str) -> bool:
+        return name not in ("", ".", "..") and "\0" not in name and len(name.encode()) <= NAME_BYTES
+
+    return "/".join(name if is_possible(name) else _digest(name) for name in path.split("/"))
 
 
-def _stored_name(name: str) -> str:
-    if name in ("", ".", "..") or "\0" in name or len(name.encode()) > MAX_NAME_BYTES:
-        return "%" + hashlib.sha256(name.encode()).hexdigest()
-    return name
+def _digest(name: str) -> str:
+    return "%" + hashlib.sha256(name.encode()).hexdigest()
 
 
 def _lies_in(folder: str, other: str) -> bool:
@@ -121,7 +129,7 @@ def _lies_in(folder: str, other: str) -> bool:
 
 def _read_if_present(tree: Folder, path: str) -> bytes | None:
     try:
-        return tree.read(stored_path(path))
+        return tree.read(path)
     except FileNotFoundError:
         return None
 
