@@ -1,6 +1,7 @@
 """The network's arithmetic, its checkpoints, and training over shards."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -15,8 +16,8 @@ from twinsight.sources.tables import read_table
 from twinsight.sources.weights import epoch_file, load_network
 from twinsight.training import passes, shards
 from twinsight.training.shards import shard_count, sharded
-from twinsight.training.state import PLAIN, REGULARIZED, Settings
-from twinsight.training.trainer import Trainer
+from twinsight.training.state import PLAIN, REGULARIZED, Settings, State
+from twinsight.training.trainer import Trainer, descend
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +86,17 @@ def test_training_ignores_partitioning_and_test_pairs(samples, tmp_path, many_sh
     assert np.allclose(fit(others, tmp_path / "second", 2)[0], weights, rtol=0, atol=1e-9)
 
 
+def test_one_shard_takes_ordinary_adam_steps(samples):
+    start = random_weights(np.random.default_rng(2), batch_norm=False)
+    with sharded(samples, ["train"], train_shards=1) as (train,):
+        expected, losses = descend(partial(passes.network_gradient, train), start, 3, 0.001)
+        state = State.starting_from(start)
+        for loss in losses:
+            state = passes.train_epoch(train, state, replace(PLAIN, batch_size=train.n_rows))
+            assert state.train_loss == pytest.approx(loss, abs=1e-5)
+    assert np.allclose(state.weights["head_w"], expected["head_w"], rtol=0, atol=1e-5)
+
+
 def test_restart_passes_over_a_half_written_epoch(samples, tmp_path):
     weights, history = fit(samples, tmp_path / "unbroken", 5)
     fit(samples, tmp_path / "broken", 3)

@@ -72,6 +72,12 @@ def test_only_the_seed_decides(spark, monkeypatch):
     assert draw(images.orderBy(F.desc("image_id")).repartition(3), 0) == first
 
 
+def test_a_larger_quota_continues_the_same_draw(spark):
+    sampler = PairSampler(collection(spark, 4000, "id div 2"))
+    few, many = (sorted(sampler.positives({"train": Quota(n, 0)}).collect()) for n in (30, 1500))
+    assert (len(many), many[:30]) == (1500, few)
+
+
 def test_shuffle_is_unrelated_to_ids(spark):
     rows = shuffle(collection(spark, 5000, "0"), ["image_id"]).collect()
     assert_uniform((row["image_id"] // 500 * 10 + row["seq_no"] // 500 for row in rows), range(100))

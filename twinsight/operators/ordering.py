@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from twinsight.functions import ColumnOrName
 from twinsight.session import checkpoint, parallelism
 
+# Up to this rank, Spark applies a window's limit in every task before the shuffle.
+MAX_FIRST_ROWS = 1000
+
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
 
@@ -25,7 +28,7 @@ def first_rows(
 ) -> DataFrame:
     """Each group's first ``count`` rows, ranked from 1.
 
-    Spark applies the limit in every task before the shuffle, so a large group does no harm.
+    While ``count`` is at most ``MAX_FIRST_ROWS``, a large group does no harm.
     """
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
     return ranked.where(F.col(rank) <= count)

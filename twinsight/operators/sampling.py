@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from twinsight.functions.draws import draw_key, permuted, random_pair
 from twinsight.functions.names import SPLITS
 from twinsight.operators.joins import MAX_BROADCAST_ROWS
-from twinsight.operators.ordering import number_randomly, totals_in_random_order
+from twinsight.operators.ordering import (
+    MAX_FIRST_ROWS,
+    first_rows,
+    number_randomly,
+    totals_in_random_order,
+)
 from twinsight.session import checkpoint
 
 DRAWS_PER_TASK = 250_000
@@ -94,8 +99,8 @@ class PairSampler:
 
     def labelled(self, quotas: Quotas) -> DataFrame:
         """Positives with label 1 and negatives with label 0, each numbered from 0 per split."""
-        positives = self._picked(quotas).where("n_images > 1")
-        positives = positives.selectExpr(
+        picked = self._shuffled_classes.where(F.col("class_no") < _classes_wanted(quotas))
+        positives = picked.where("n_images > 1").selectExpr(
             "split",
             "1 AS label",
             "pairable_no AS draw_no",
@@ -107,14 +112,19 @@ class PairSampler:
         return positives.unionByName(self.negatives(quotas).withColumn("label", F.lit(0)))
 
     @cached_property
-    def _shuffled_classes(self) -> DataFrame:
-        """One row per class, numbered in random order, with its size and its same-class pair."""
+    def _all_classes(self) -> DataFrame:
+        """One row per class, with its size, its same-class pair and its ``place`` in the draw."""
         classes = self._members.groupBy("split", "class_key").agg(
             F.count("*").alias("n_images"), *random_pair(self._seed, "member")
         )
-        key = draw_key(self._seed, "class", "split", "class_key")
+        return classes.withColumn("place", draw_key(self._seed, "class", "split", "class_key"))
+
+    @cached_property
+    def _shuffled_classes(self) -> DataFrame:
+        """All classes numbered by place: among all of a split, and among those that give a pair."""
+        classes, place = checkpoint(self._all_classes), F.col("place")
         numbers = {"class_no": "1", "pairable_no": "int(n_images > 1)"}
-        return checkpoint(totals_in_random_order(classes, ["split"], key, ["class_key"], numbers))
+        return checkpoint(totals_in_random_order(classes, ["split"], place, ["class_key"], numbers))
 
     @cached_property
     def _class_counts(self) -> dict[str, int]:
@@ -122,8 +132,14 @@ class PairSampler:
         return {split: counts.get(split, 0) for split in self._splits}
 
     def _picked(self, quotas: Quotas) -> DataFrame:
-        limits = [F.when(F.col("split") == name, quota.positives) for name, quota in quotas.items()]
-        return self._shuffled_classes.where(F.col("class_no") < F.coalesce(*limits))
+        """The first classes of the draw. A few are found without numbering all the others."""
+        most = max(quota.positives for quota in quotas.values())
+        if most <= MAX_FIRST_ROWS:
+            first = first_rows(self._all_classes, ["split"], ["place", "class_key"], most, "rank")
+            classes = first.selectExpr("*", "rank - 1L AS class_no")
+        else:
+            classes = self._shuffled_classes
+        return classes.where(F.col("class_no") < _classes_wanted(quotas))
 
     def _sides(self, quotas: Quotas) -> DataFrame:
         """Two rows for each drawn class pair, one per side."""
@@ -170,12 +186,16 @@ def capacity(images: DataFrame, quotas: Quotas = STANDARD_QUOTAS) -> DataFrame:
         _pairs_among(F.count("*")).cast("long").alias("class_pairs"),
         F.sum(_pairs_among(F.col("size"))).cast("long").alias("same_class_pairs"),
     )
-    limits = [F.when(F.col("split") == name, quota.positives) for name, quota in quotas.items()]
-    picks = F.least(F.coalesce(*limits), "n_classes")
+    picks = F.least(_classes_wanted(quotas), "n_classes")
     expected = picks * F.col("pairable_classes") / F.col("n_classes")
     return splits.withColumn("expected_positives", expected)
 
 
+def _classes_wanted(quotas: Quotas) -> Column:
+    limits = [F.when(F.col("split") == split, quota.positives) for split, quota in quotas.items()]
+    return F.coalesce(*limits)
+
+
 def _pairs_among(count: Column) -> Column:
     return count.cast("decimal(19, 0)") * (count - 1) / 2
 

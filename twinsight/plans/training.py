@@ -42,10 +42,12 @@ def train_regularized(
     penalty_rate: float = REGULARIZED.penalty_rate,
     dropout_rate: float = REGULARIZED.dropout_rate,
     seed: int = 0,
+    shards: int | None = None,
 ) -> DataFrame:
     """Train with L2, batch normalisation and dropout, validating after every epoch.
 
-    With ``stored_sets``, ``data_dir`` is the folder of a job that stored pair sets.
+    With ``stored_sets``, ``data_dir`` is the folder of a job that stored pair sets. ``shards``
+    is how many models learn side by side between two averagings; by default it grows with the data.
     """
     settings = Settings(
         batch_norm=True,
@@ -56,7 +58,7 @@ def train_regularized(
         dropout_rate=dropout_rate,
         seed=seed,
     )
-    return _train(spark, data_dir, out_dir, stored_sets, "regularized", settings)
+    return _train(spark, data_dir, out_dir, stored_sets, "regularized", settings, shards)
 
 
 def train_plain(
@@ -68,15 +70,17 @@ def train_plain(
     batch_size: int = PLAIN.batch_size,
     learning_rate: float = PLAIN.learning_rate,
     seed: int = 0,
+    shards: int | None = None,
 ) -> DataFrame:
     """Train without regularisation on the sparse loss, validating after every epoch.
 
-    With ``stored_sets``, ``data_dir`` is the folder of a job that stored pair sets.
+    With ``stored_sets``, ``data_dir`` is the folder of a job that stored pair sets. ``shards``
+    is how many models learn side by side between two averagings; by default it grows with the data.
     """
     settings = Settings(
         epochs=epochs, batch_size=batch_size, learning_rate=learning_rate, seed=seed
     )
-    return _train(spark, data_dir, out_dir, stored_sets, "plain", settings)
+    return _train(spark, data_dir, out_dir, stored_sets, "plain", settings, shards)
 
 
 def resume_training(
@@ -229,10 +233,10 @@ def files_to_model(
     return _describe_splits(trees.read_report(spark, routing), store.load(), fits)
 
 
-def _train(spark, data_dir, out_dir, stored_sets, run: str, settings: Settings) -> DataFrame:
+def _train(spark, data_dir, out_dir, stored_sets, run, settings: Settings, shards) -> DataFrame:
     folder = job_folder(spark, out_dir, f"train_{run}")
     samples = stored_samples(spark, data_dir) if stored_sets else _samples(spark, data_dir, folder)
-    with sharded(samples) as (train, test):
+    with sharded(samples, train_shards=shards) as (train, test):
         trainer = Trainer(train, test, folder, run, settings)
         publish(trainer.fit().weights, folder, run, settings.epochs)
     epochs = trainer.history().withColumn("train_pairs", F.lit(train.n_rows).cast("long"))

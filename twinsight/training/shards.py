@@ -50,9 +50,10 @@ class Shards:
     A shard that is lost with its executor is rebuilt with the same rows in the same order.
     """
 
-    def __init__(self, rows: DataFrame, n_rows: int):
-        self.spark, self.n_rows, self._n_shards = rows.sparkSession, n_rows, shard_count(n_rows)
-        dealt = rows.repartition(self._n_shards, "pair_id")
+    def __init__(self, rows: DataFrame, n_rows: int, n_shards: int | None = None):
+        self.spark, self.n_rows = rows.sparkSession, n_rows
+        self.n_shards = n_shards or shard_count(n_rows)
+        dealt = rows.repartition(self.n_shards, "pair_id")
         self._rows = dealt.sortWithinPartitions(F.xxhash64("pair_id"), "pair_id").persist()
 
     def sum_blocks(self, work: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
@@ -71,7 +72,7 @@ class Shards:
             for first in islice(blocks, 1):
                 yield _partial_sum(work(TaskContext.get().partitionId(), chain([first], blocks)))
 
-        partials, count = map_batches(self._rows, run_shard, _PARTIAL_SUM), self._n_shards
+        partials, count = map_batches(self._rows, run_shard, _PARTIAL_SUM), self.n_shards
         while count > FAN_IN:
             count = ceil(count / FAN_IN)
             partials = map_batches(partials.repartition(count, "shard"), _add_up, _PARTIAL_SUM)
@@ -89,16 +90,18 @@ def checked_samples(pairs: DataFrame, images: DataFrame, folder: str) -> DataFra
 
 
 @contextmanager
-def sharded(samples: DataFrame, splits: Sequence[str] = SPLITS) -> Iterator[list[Shards]]:
+def sharded(
+    samples: DataFrame, splits: Sequence[str] = SPLITS, train_shards: int | None = None
+) -> Iterator[list[Shards]]:
     """The shards of each split of stored ``samples``, for the length of a ``with`` block."""
-    wanted = samples.where(F.col("split").isin(*splits))
-    counts = dict(wanted.groupBy("split").count().collect())
+    counts = dict(samples.where(F.col("split").isin(*splits)).groupBy("split").count().collect())
+
+    def shards_of(split: str) -> Shards:
+        rows = samples.where(F.col("split") == split).drop("split")
+        return Shards(rows, counts.get(split, 0), train_shards if split == "train" else None)
+
     with ExitStack() as stack:
-        shards = [
-            Shards(samples.where(F.col("split") == split).drop("split"), counts.get(split, 0))
-            for split in splits
-        ]
-        yield [stack.enter_context(closing(split)) for split in shards]
+        yield [stack.enter_context(closing(shards_of(split))) for split in splits]
 
 
 def _blocks(batches: Batches, size: int) -> Blocks:
