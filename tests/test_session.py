@@ -5,10 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.tables import stored_rows
+from tests.tables import assert_same_rows, rows_of, stored_rows
 from twinsight.__main__ import main
 from twinsight.plans.registry import JOBS
-from twinsight.session import CHECKPOINT_SETTING, qualified, shared_folder
+from twinsight.session import CHECKPOINT_SETTING, qualified, shared_folder, temporary_defaults
 
 
 class StubContext:
@@ -48,6 +48,12 @@ def test_locations_are_made_absolute(spark, tmp_path, monkeypatch):
     assert qualified(spark, "hdfs://a/out") == "hdfs://a/out"
 
 
+def test_large_arrow_types_change_nothing(spark, small):
+    expected = rows_of(JOBS["identify_files"](spark, small.dir))
+    with temporary_defaults(spark, {"spark.sql.execution.arrow.useLargeVarTypes": True}):
+        assert_same_rows(JOBS["identify_files"](spark, small.dir), expected)
+
+
 def test_command_line(spark, small, tmp_path):
     options = ["--quotas", '{"train": [3, 0], "test": [2, 0]}', "--seed", "4"]
     main(["sample_classes", small.dir, *options, "--result-dir", str(tmp_path / "result")])

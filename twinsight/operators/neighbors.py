@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from twinsight.arrow import Batches, batch_udf, map_batches, vector_matrix
 from twinsight.functions.draws import draw_key
@@ -82,7 +83,7 @@ def approximately_nearest(
 
 
 class _CellIndex:
-    """Points stored with their cell, and each occupied cell's centre, size and radius."""
+    """Points stored with their cell, and each cell's centre, size and radius."""
 
     def __init__(self, points: DataFrame, k: int, cell_points: int, weights=None):
         if k < 1:
@@ -192,6 +193,7 @@ class _CellIndex:
         one_row_per_cell = small_frame(self._spark, layout, "cell int, blocks int, lanes int")
         visitors = self._grouped(visits, one_row_per_cell, own="lane", every="block")
         residents = self._grouped(self._points, one_row_per_cell, own="block", every="lane")
+        schema = _no_neighbors(queries, self._points).drop("neighbor_rank").schema
         scale, signs, k = self._scale, self._signs, self._k
 
         def meet(visiting: pa.Table, resident: pa.Table) -> pa.Table:
@@ -202,9 +204,8 @@ class _CellIndex:
                 bounds = visiting["bound"].to_numpy()
                 query, point, measured = nearest_in_block(*vectors, k, bounds, signs)
             ids = {"id": visiting["id"].take(query), "neighbor_id": resident["id"].take(point)}
-            return pa.table({**ids, "distance": measured.astype(float)})
+            return pa.table({**ids, "distance": measured}).cast(to_arrow_schema(schema))
 
-        schema = _no_neighbors(queries, self._points).drop("neighbor_rank").schema
         found = visitors.cogroup(residents).applyInArrow(meet, schema)
         return first_rows(found, ["id"], ["distance", "neighbor_id"], k, "neighbor_rank")
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from importlib import resources
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyspark import SparkContext, inheritable_thread_target
@@ -156,7 +156,7 @@ def ship_package() -> None:
                 archive.writestr(name, source)
         folder, name = shared_folder(SparkSession.active()), f"twinsight-{uuid.uuid4().hex}.zip"
         Folder(folder).write(name, buffer.getvalue())
-        context.addPyFile(f"{folder}/{name}")
+        context.addPyFile(quote(f"{folder}/{name}", safe="/:@"))
         _shipped_to.add(context)
 
 
