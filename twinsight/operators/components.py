@@ -28,11 +28,7 @@ def connected_groups(images: DataFrame, links: DataFrame) -> DataFrame:
 
     ``links`` holds ``left_id`` and ``right_id``; an image without links is a group of one.
     """
-    edges = links.where("left_id != right_id").selectExpr("left_id AS child", "right_id AS parent")
-    with temporary_defaults(links.sparkSession, _FULL_PARTITIONS):
-        edges = _small_star(edges)
-        while not _are_stars(edges):
-            edges = _small_star(_large_star(edges))
+    edges = component_stars(links)
     sizes = edges.groupBy("parent").agg((F.count("*") + 1).alias("size"))
     members = lookup(edges, sizes, {"parent": ""}, key="parent").select("child", "parent", "size")
     members = members.union(sizes.select("parent", "parent", "size"))
@@ -41,6 +37,16 @@ def connected_groups(images: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def component_stars(links: DataFrame) -> DataFrame:
+    """Each linked id as ``child``, with its component's smallest id, if another, as ``parent``."""
+    edges = links.where("left_id != right_id").selectExpr("left_id AS child", "right_id AS parent")
+    with temporary_defaults(links.sparkSession, _FULL_PARTITIONS):
+        edges = _small_star(edges)
+        while not _are_stars(edges):
+            edges = _small_star(_large_star(edges))
+    return edges
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every child past its parent, at that parent's smallest parent."""
     smallest = edges.groupBy("child").agg(F.min("parent").alias("above"))
@@ -68,14 +74,14 @@ def _contract_chunks(batches: Batches, size: int) -> Batches:
         n_links += len(batch)
         if n_links >= size:
             # The greatest child may have more edges to come, so its edge joins the next chunk.
-            stars = _contract(np.hstack(chunk))
+            stars = contract(np.hstack(chunk))
             chunk, n_links = [stars[:, -1:]], 0
             yield pa.record_batch(list(stars[:, :-1]), names=["child", "parent"])
     if chunk:
-        yield pa.record_batch(list(_contract(np.hstack(chunk))), names=["child", "parent"])
+        yield pa.record_batch(list(contract(np.hstack(chunk))), names=["child", "parent"])
 
 
-def _contract(edges: np.ndarray) -> np.ndarray:
+def contract(edges: np.ndarray) -> np.ndarray:
     """Replace ``[2, link]`` edges by stars that connect the same nodes, in order of child."""
     nodes, ends = np.unique(edges, return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))

@@ -82,7 +82,7 @@ def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def _accumulate(ranged: DataFrame, groups, order, totals: Mapping[str, str]) -> DataFrame:
     kept = [name for name in ranged.columns if name != "_range"]
     # As a struct the key also matches where a group column is null.
-    ranged = ranged.selectExpr(*kept, f"struct({', '.join(groups)}, _range) AS _part")
+    ranged = ranged.selectExpr(*kept, f"struct({', '.join([*groups, '_range'])}) AS _part")
     sums = ranged.groupBy("_part").agg(*(F.expr(f"sum({v}) AS {n}") for n, v in totals.items()))
     in_group = [f"_part.{name}" for name in groups]
     starts = [f"{_sum_before(name, in_group, ['_part._range'])} AS _{name}" for name in totals]
@@ -91,6 +91,7 @@ def _accumulate(ranged: DataFrame, groups, order, totals: Mapping[str, str]) ->
 
 
 def _sum_before(value: str, partition: Sequence[str], order: Sequence[str]) -> str:
+    partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
     return f"""coalesce(sum({value}) OVER (
-        PARTITION BY {", ".join(partition)} ORDER BY {", ".join(order)}
+        {partition_by} ORDER BY {", ".join(order)}
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"""

@@ -41,7 +41,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` for heavy work per row. Only a table with few splits is shuffled."""
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    """``read_table`` for heavy work per row."""
+    return spread(read_table(spark, data_dir, name))
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Give every core a share of a stored table. Only a table with few splits is shuffled."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
     has_few_splits = 2 * table.rdd.getNumPartitions() <= cores
     return table.repartition(cores, table.columns[0]) if has_few_splits else table
