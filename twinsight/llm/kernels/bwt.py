@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from twinsight.llm.kernels.arrays import changes, offsets_of, run_starts
+from twinsight.llm.kernels.arrays import changes, expand, offsets_of
 from twinsight.llm.kernels.suffix_array import suffix_array
 
 # Closes every string and matches nothing, not even itself. A byte's symbol is its value plus 1.
@@ -40,57 +40,86 @@ def merge(shards: Sequence[Transform], depth: int) -> tuple[Transform, np.ndarra
 
     A row's length is that of its common prefix with the row before it, up to ``depth``.
 
-    After pass h, the interleave has one block for each prefix of h symbols. Prefixing the symbol
-    before each row carries the order of one pass into the next, and a boundary that first appears
-    in pass h + 1 marks a common prefix of exactly h. Only a block that has just been divided can
-    divide another, so a pass reads those blocks alone.
+    After pass h, the interleave has one block for each prefix of h symbols. Putting each row's
+    symbol before it carries the order of one pass into the next, and a boundary that first appears
+    in pass h + 1 marks a common prefix of exactly h. Only rows that have just left their block can
+    divide another, so a pass reads those rows alone.
     """
     before, starts = map(np.concatenate, zip(*shards, strict=True))
-    n = len(before)
 
     # ``longer`` maps a row to the row of its own shard whose suffix starts one symbol earlier.
-    longer = np.empty(n, np.int64)
+    longer = np.empty(len(before), np.int64)
     for shard, base in zip(shards, offsets_of([len(s.before) for s in shards]), strict=False):
         by_symbol = np.argsort(shard.before, kind="stable")
         longer[base + by_symbol] = np.arange(base, base + len(by_symbol))
 
-    # ``block`` holds, for each row, the place in the interleave where its block begins.
-    by_symbol = np.argsort(before, kind="stable")
-    rows, first_symbols = longer[by_symbol], before[by_symbol]
-    opens = changes(first_symbols) | (first_symbols == END)
-    blocks, block = run_starts(opens), np.empty(n, np.int64)
-    block[rows] = blocks
-    common = np.where(opens, 0, depth)
-
-    for length in range(1, depth):
+    interleave, by_symbol = _Interleave(len(before), depth), np.argsort(before, kind="stable")
+    rows, symbols = longer[by_symbol], before[by_symbol]
+    opens, source = changes(symbols) | (symbols == END), np.zeros(len(rows), np.int64)
+    for length in range(depth):
+        rows, source = interleave.divide(rows, opens, source, length)
         symbols = before[rows]
-        by_symbol = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == END) :]
+        by_symbol = symbols.argsort(kind="stable")[np.count_nonzero(symbols == END) :]
         if not len(by_symbol):
             break
-        rows = longer[rows[by_symbol]]
-        former = block[rows]
-        was_first = changes(former)
-        divides = changes(blocks[by_symbol]) & ~was_first
-
-        first = run_starts(was_first)
-        is_divided = np.zeros(len(rows), bool)
-        is_divided[first[np.flatnonzero(divides)]] = True
-        moved = np.flatnonzero(is_divided[first])
-        rows, divides = rows[moved], divides[moved]
-        places = (former - first)[moved] + moved
-        blocks = np.maximum.accumulate(places * (divides | was_first[moved]))
-        block[rows] = blocks
-        common[places[np.flatnonzero(divides)]] = length
-
-    interleave = _lay_out(block, np.flatnonzero(common == depth))
-    return Transform(before[interleave], starts[interleave]), common
-
-
-def _lay_out(block: np.ndarray, inner_places: np.ndarray) -> np.ndarray:
-    """The row at each place: one row opens every block, and the others fill its inner places."""
-    rows = np.arange(len(block))
-    interleave = np.empty_like(rows)
-    interleave[block] = rows
-    others = np.flatnonzero(interleave[block] != rows)
-    interleave[inner_places] = others[np.argsort(block[others], kind="stable")]
-    return interleave
+        rows, source = longer[rows[by_symbol]], source[by_symbol]
+        opens = changes(source)
+
+    order = interleave.rows_in_order()
+    return Transform(before[order], starts[order]), interleave.common[:-1]
+
+
+class _Interleave:
+    """The merged order as far as it is known: blocks of rows, each over a range of places."""
+
+    def __init__(self, n_rows: int, depth: int):
+        self._block_of, self._n_blocks, self._depth = np.zeros(n_rows, np.int64), 1, depth
+        self._start, self._size = np.zeros(n_rows, np.int64), np.full(n_rows, n_rows)
+        # Whether a block lies after the one that it left, rather than before it.
+        self._left_upwards = np.zeros(n_rows, bool)
+        self.common = np.full(n_rows + 1, depth, np.int32)
+        self.common[[0, n_rows]] = 0
+
+    def divide(
+        self, rows: np.ndarray, opens: np.ndarray, source: np.ndarray, length: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Move each run of ``rows`` out of its block, to the side that its ``source`` block took.
+
+        The rows that stay keep the block, or else its largest run does. Returns the rows of the
+        new blocks in order, with their blocks.
+        """
+        former = self._block_of[rows]
+        (heads,) = (opens | changes(former)).nonzero()
+        sizes = np.concatenate([heads[1:], [len(rows)]]) - heads
+        upwards, former = self._left_upwards[source[heads]], former[heads]
+        is_first = changes(former)
+        (firsts,), family = is_first.nonzero(), is_first.cumsum() - 1
+        blocks = former[firsts]
+        base, staying = self._start[blocks], self._size[blocks] - np.add.reduceat(sizes, firsts)
+
+        starts = (base - heads[firsts])[family] + heads + staying[family] * upwards
+        below = sizes * ~upwards
+        self.common[starts + below] = np.minimum(self.common[starts + below], length)
+
+        largest = np.maximum.reduceat(sizes << 32 | np.arange(len(sizes)), firsts) & 0xFFFFFFFF
+        kept = np.where(staying, base + np.add.reduceat(below, firsts), starts[largest])
+        self._start[blocks], self._size[blocks] = kept, np.where(staying, staying, sizes[largest])
+
+        away = starts - kept[family]
+        (leaving,) = away.nonzero()
+        new = slice(self._n_blocks, self._n_blocks + len(leaving))
+        self._start[new], self._size[new] = starts[leaving], sizes[leaving]
+        self._left_upwards[new], self._n_blocks = away[leaving] > 0, new.stop
+        run, members = expand(heads[leaving], self._size[new])
+        rows, blocks = rows[members], new.start + run
+        self._block_of[rows] = blocks
+        return rows, blocks
+
+    def rows_in_order(self) -> np.ndarray:
+        """The row at each place: one row opens every block, and the others fill it up."""
+        rows, start = np.arange(len(self._block_of)), self._start[self._block_of]
+        order = np.empty_like(rows)
+        order[start] = rows
+        others = np.flatnonzero(order[start] != rows)
+        order[self.common[:-1] == self._depth] = others[np.argsort(start[others])]
+        return order

@@ -28,8 +28,9 @@ from twinsight.llm.rows import attach, key_field, look_up, row_key, spare_name,
 from twinsight.operators.ordering import first_rows
 from twinsight.session import parallelism
 
+# Bytes that a task cuts into segments, merges, and transforms as one shard, at a time.
 SCAN_BYTES = 2 << 20
-MERGE_BYTES = 256 << 10
+MERGE_BYTES = 512 << 10
 SHARD_BYTES = 16 << 10
 
 
@@ -128,7 +129,7 @@ def _cut_out(data: Column, spans: Column) -> Column:
 
 def _cut_batches(batches: Batches, window: int) -> Batches:
     for batch in by_size(batches, "data", SCAN_BYTES):
-        blocks = list(minimizers.cut(*flat_bytes(batch["data"]), window, max(1, window // 3)))
+        blocks = list(minimizers.cut(*flat_bytes(batch["data"]), window, max(1, window // 4)))
         if blocks:
             found = minimizers.Segments(*map(np.concatenate, zip(*blocks, strict=True)))
             yield pa.record_batch(
