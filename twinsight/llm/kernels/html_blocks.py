@@ -53,6 +53,7 @@ _ZONE_OF = {word: PATH_BITS[zone] for zone, words in ZONE_WORDS.items() for word
 _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop", "aria-label"})
 _NOT_A_ZONE = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -82,7 +83,7 @@ class Block:
 def leaf_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     reader.close()
     reader.end_block()
     return reader.blocks
@@ -147,6 +148,10 @@ class _BlockReader(HTMLParser):
             if inner.path & PATH_BITS["a"]:
                 self._linked += len(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read ``<![`` as the start of a comment, where the base class may raise."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         if not self._pieces:
             return

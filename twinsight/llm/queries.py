@@ -1,5 +1,7 @@
 """Each operator applied to a whole table of a data folder, as a report with one row per input row."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ from twinsight.llm.simhash import near_duplicate_groups
 from twinsight.llm.substring_dedup import remove_repeated_passages
 from twinsight.llm.tables import read_corpus, read_text_table
 
+# DuckDB statements of the reports that SQL can state in full, over the data folder's tables.
+LINE_DEDUP_SQL = resources.files(__package__).joinpath("sql/line_dedup.sql").read_text()
+BENCHMARK_OVERLAP_SQL = resources.files(__package__).joinpath("sql/benchmark_overlap.sql").read_text()
+
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are boilerplate of its source."""
