@@ -5,6 +5,7 @@ import pytest
 
 from tests.brute_force import JavaCodec
 from tests.tables import Dataset, empty_dataset, quirky_dataset
+from twinsight.operators import joins
 from twinsight.session import build_session
 
 BUILT_DATASETS = {"quirky": quirky_dataset, "empty": empty_dataset}
@@ -58,3 +59,11 @@ def data(request, data_root, small, tmp_path_factory) -> Dataset:
 @pytest.fixture(scope="session")
 def java(spark) -> JavaCodec:
     return JavaCodec(spark)
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch):
+    """Forces the joins that only large or skewed tables take."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_VECTORS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)

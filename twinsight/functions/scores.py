@@ -7,19 +7,24 @@ from twinsight.kernels.network import SCORE_FLOOR
 
 
 def has_label() -> Column:
-    """Whether ``label`` is 0 or 1. Never null."""
-    return F.expr("(label IN (0, 1)) IS TRUE")
+    """Whether ``label`` is 0 or 1."""
+    return F.expr("label IN (0, 1)")
 
 
 def has_scores() -> Column:
-    """Whether both scores lie in [0, 1], which rules out null and NaN. Never null."""
-    return F.expr("(score_0 BETWEEN 0 AND 1 AND score_1 BETWEEN 0 AND 1) IS TRUE")
+    """Whether both scores lie in [0, 1], which rules out NaN."""
+    return F.expr("score_0 >= 0 AND score_0 <= 1 AND score_1 >= 0 AND score_1 <= 1")
 
 
 def is_valid() -> Column:
     return has_label() & has_scores()
 
 
+def fails(condition: Column) -> Column:
+    """The opposite of a condition above. They are null for nulls, so that scans can apply them."""
+    return ~condition.eqNullSafe(True)
+
+
 def prediction() -> Column:
     """1 if "same" scores higher than "different"; a tie gives 0."""
     return F.expr("int(score_1 > score_0)")

@@ -1,13 +1,15 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and that keep wide
+rows out of shuffles where few of them match."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from twinsight.session import parallelism
+from twinsight.session import checkpoint, parallelism
 
 # Rows that may be sent to every executor, a few tens of megabytes: ids and paths, or vectors.
 MAX_BROADCAST_ROWS = 500_000
@@ -18,6 +20,10 @@ MAX_BROADCAST_VECTORS = 100_000
 ROWS_PER_SALT = 10_000
 MAX_HOT_KEYS = 256
 
+# A Bloom filter has a 64-bit word for every few keys, up to a fixed size of 32 MB.
+KEYS_PER_WORD = 4
+MAX_FILTER_WORDS = 2**21
+
 PAIR_SIDES = {"left_id": "left_", "right_id": "right_"}
 
 
@@ -50,12 +56,17 @@ def lookup(
     rows that they point to are copied to each salt. Hot keys are counted in ``rows``, or in
     ``keys_like`` if that has much the same keys and is cheaper to read.
     """
-    hot, salts = ([], 1) if small else _hot_keys(keys_like or rows, list(prefixes))
+    key_type = table.schema[key].dataType.simpleString()
+
+    def hashed(column: str) -> Column:
+        return F.xxhash64(F.col(column).cast(key_type))
+
+    hot, salts = ([], 1) if small else _hot_keys(keys_like or rows, list(map(hashed, prefixes)))
     table = _hinted(table, small)
     payload = [name for name in table.columns if name != key]
 
     def salts_of(column: str) -> Column:
-        return F.when(F.col(column).isNull() | F.col(column).isin(hot), salts).otherwise(1)
+        return F.when(F.col(column).isNull() | hashed(column).isin(hot), salts).otherwise(1)
 
     if salts > 1:
         scatter = F.xxhash64(*rows.columns)
@@ -70,18 +81,41 @@ def lookup(
     return rows
 
 
-def narrowed_to_pairs(images: DataFrame, pairs: DataFrame, may_shuffle: bool = False) -> DataFrame:
-    """``images`` without the rows that no pair names, where dropping them is likely to pay.
+def sparse_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner, semi or left join of wide ``rows`` with a stored ``table`` that few of them match.
 
-    That takes fewer pairs than images, and ids that can be broadcast. With ``may_shuffle`` the
-    caller says that the work which follows is worth a shuffle as well.
+    A small table is broadcast. Of any other, a Bloom filter of bounded size is, and only the rows
+    that pass it are shuffled. A left join then reads ``rows`` twice.
     """
-    n_pairs = pairs.count()
-    small = 2 * n_pairs <= MAX_BROADCAST_ROWS
-    if not (small or may_shuffle) or n_pairs >= images.count():
-        return images
-    wanted = pairs.select(F.explode(F.array(*PAIR_SIDES)).alias("image_id"))
-    return images.join(_hinted(wanted if small else wanted.distinct(), small), "image_id", "semi")
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    hashed, n_words = F.xxhash64(key), min(ceil(table.count() / KEYS_PER_WORD), MAX_FILTER_WORDS)
+    word = F.pmod(F.shiftright(hashed, 24), n_words)
+    bits = (F.expr(f"shiftleft(1L, int(xxhash64({key}) >> {6 * n} & 63))") for n in range(4))
+    mask = reduce(Column.bitwiseOR, bits)
+    words = F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    joined = rows.join(words, passes, "semi").join(table.hint("merge"), key, how)
+    if how != "left":
+        return joined
+    return joined.unionByName(rows.join(words, passes, "anti"), allowMissingColumns=True)
+
+
+def narrowed_to_pairs(
+    table: DataFrame, pairs: DataFrame, key: str = "image_id", sides: Sequence[str] = (*PAIR_SIDES,)
+) -> DataFrame:
+    """``table`` without the rows that no pair names, if there are fewer pairs than rows."""
+    if pairs.count() >= table.count():
+        return table
+    return named_by_pairs(table, pairs, key, sides)
+
+
+def named_by_pairs(
+    table: DataFrame, pairs: DataFrame, key: str = "image_id", sides: Sequence[str] = (*PAIR_SIDES,)
+) -> DataFrame:
+    """The rows of ``table`` that some pair names. The others pass through no shuffle."""
+    wanted = checkpoint(pairs.select(F.explode(F.array(*sides)).alias(key)).distinct())
+    return sparse_join(table, wanted, key, "semi")
 
 
 def _hinted(rows: DataFrame, small: bool) -> DataFrame:
@@ -89,11 +123,11 @@ def _hinted(rows: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(rows) if small else rows.hint("merge")
 
 
-def _hot_keys(rows: DataFrame, columns: Sequence[str]) -> tuple[list, int]:
-    """The non-null hot keys, and how many salts the hottest key, null included, calls for."""
-    counts = rows.select(F.explode(F.array(*columns)).alias("key")).groupBy("key").count()
+def _hot_keys(rows: DataFrame, hashes: Sequence[Column]) -> tuple[list[int], int]:
+    """The hashes of the hot keys, and how many salts the hottest key calls for."""
+    counts = rows.select(F.explode(F.array(*hashes)).alias("key")).groupBy("key").count()
     hottest = counts.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not hottest:
         return [], 1
     salts = min(ceil(hottest[0]["count"] / ROWS_PER_SALT), parallelism(rows.sparkSession)) * 4
-    return [row["key"] for row in hottest if row["key"] is not None], salts
+    return [row["key"] for row in hottest], salts

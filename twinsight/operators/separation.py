@@ -12,7 +12,7 @@ from twinsight.functions.scores import has_label
 from twinsight.functions.vectors import is_usable
 from twinsight.kernels.network import Weights
 from twinsight.operators.inference import with_distance, with_scores, with_vectors
-from twinsight.operators.joins import is_small, lookup
+from twinsight.operators.joins import is_small, lookup, narrowed_to_pairs
 from twinsight.operators.ordering import number_rows
 from twinsight.session import checkpoint
 
@@ -53,13 +53,11 @@ def match_rates(
     members = vectors.where(F.col("split").isin(*SPLITS) & F.isnotnull("class_key") & is_usable())
     order = ["split", "class_key", "image_id"]
     places = number_rows(members.select(order), order, "place")
-    pairs = lookup(
-        _draw_places(_class_strata(places), n_draws, seed),
-        places.selectExpr("place", "image_id AS id"),
-        {"left_place": "left_", "right_place": "right_"},
-        key="place",
-        small=is_small(vectors),
-    )
+    drawn = checkpoint(_draw_places(_class_strata(places), n_draws, seed))
+    sides, small = {"left_place": "left_", "right_place": "right_"}, is_small(vectors)
+    ids = places.selectExpr("place", "image_id AS id")
+    ids = ids if small else narrowed_to_pairs(ids, drawn, "place", list(sides))
+    pairs = lookup(drawn, ids, sides, key="place", small=small)
     scored = with_scores(with_vectors(checkpoint(pairs), vectors), head)
     return scored.groupBy("split", "label", "n_pairs").agg(F.avg("prediction").alias("match_rate"))
 

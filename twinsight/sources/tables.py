@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, read with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinsight.session import apply_defaults
 
@@ -16,6 +17,10 @@ SCHEMAS = {
     ),
     "image_vectors": "image_id bigint, split string, class_key string, embedding array<float>",
     "image_pairs": "pair_id bigint, split string, left_id bigint, right_id bigint, label int",
+    "pair_sets": (
+        "record_id bigint, split string, label int, height int, width int, channels int,"
+        " left_pixels binary, right_pixels binary"
+    ),
     "oneshot_trials": "trial_id bigint, probe_id bigint, candidate_id bigint",
     "pair_scores": (
         "score_id bigint, run string, epoch int, step bigint, split string, left_id bigint,"
@@ -25,7 +30,10 @@ SCHEMAS = {
         "run string, preset string, num_epoch int, batch_size int, learning_rate double,"
         " penalty_rate double, dropout_rate double, started_at timestamp"
     ),
-    "model_weights": "run string, epoch int, name string, shape array<int>, data array<double>",
+    "model_weights": (
+        "run string, epoch int, name string, shape array<int>, data array<double>,"
+        " architecture string"
+    ),
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
@@ -48,5 +56,6 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(table: DataFrame) -> DataFrame:
     """Give every core a share of a stored table. Only a table with few splits is shuffled."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    has_few_splits = 2 * table.rdd.getNumPartitions() <= cores
+    filled_splits = table.select(F.spark_partition_id()).distinct()
+    has_few_splits = 2 * len(table.inputFiles()) <= cores and 2 * filled_splits.count() <= cores
     return table.repartition(cores, table.columns[0]) if has_few_splits else table
