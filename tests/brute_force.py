@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 from functools import cache
-from hashlib import md5
+from hashlib import md5, sha256
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -81,6 +81,15 @@ def png_path(path: str) -> str:
     return f"{folder}{slash}{name.partition('.')[0]}.png"
 
 
+def storable(path: str) -> str:
+    """The path, with a digest for each segment that no file system could hold."""
+    names = path.split("/")
+    for place, name in enumerate(names):
+        if name in ("", ".", "..") or "\0" in name or len(name.encode()) > 255:
+            names[place] = "%" + sha256(name.encode()).hexdigest()
+    return "/".join(names)
+
+
 def grouped(rows, key) -> dict:
     groups = defaultdict(list)
     for row in rows:
@@ -119,12 +128,13 @@ def sigmoid(values):
     return np.exp(-np.logaddexp(0, -values))
 
 
-def pooled(weights: dict, layer: int, maps: np.ndarray) -> np.ndarray:
-    """One image's ``[channel, row, column]`` maps after convolution, ReLU and the 2x2 mean."""
+def pooled(weights: dict, layer: int, maps: np.ndarray, pool=2, stride=2) -> np.ndarray:
+    """One image's ``[channel, row, column]`` maps after convolution, ReLU and mean pooling."""
     filters, bias = weights[f"conv{layer}_w"], weights[f"conv{layer}_b"]
     windows = sliding_window_view(maps, filters.shape[2:], axis=(1, 2))
     active = (np.tensordot(filters, windows, ([1, 2, 3], [0, 3, 4])) + bias[:, None, None]).clip(0)
-    return active.reshape(len(active), -1, 2, active.shape[2] // 2, 2).mean(axis=(2, 4))
+    patches = sliding_window_view(active, (pool, pool), axis=(1, 2))
+    return patches[:, ::stride, ::stride].mean(axis=(3, 4))
 
 
 def normalised(weights: dict, layer: int, maps: np.ndarray) -> np.ndarray:
@@ -135,10 +145,10 @@ def normalised(weights: dict, layer: int, maps: np.ndarray) -> np.ndarray:
     return gamma * (maps - mean) / np.sqrt(variance + 0.001) + beta
 
 
-def encode(weights: dict, image: np.ndarray) -> np.ndarray:
+def encode(weights: dict, image: np.ndarray, pooling=((2, 2), (2, 2))) -> np.ndarray:
     maps = image.transpose(2, 0, 1) / 225
-    for layer in (1, 2):
-        maps = normalised(weights, layer, pooled(weights, layer, maps))
+    for layer, window in enumerate(pooling, 1):
+        maps = normalised(weights, layer, pooled(weights, layer, maps, *window))
     return sigmoid(weights["dense_w"] @ maps.ravel() + weights["dense_b"])
 
 
@@ -152,13 +162,13 @@ def pair_loss(weights: dict, scores: np.ndarray, label: int) -> float:
     return -np.log(scores.clip(1e-7)[label] / scores.clip(1e-7).sum())
 
 
-def evaluate(weights: dict, samples: list[tuple]) -> tuple[int, float | None, float | None]:
+def evaluate(weights: dict, samples: list[tuple], **sizes) -> tuple:
     """Count, mean loss and accuracy of (left image, right image, label) samples."""
     if not samples:
         return 0, None, None
     results = []
     for left, right, label in samples:
-        scores = score(weights, encode(weights, left), encode(weights, right))
+        scores = score(weights, encode(weights, left, **sizes), encode(weights, right, **sizes))
         results.append((pair_loss(weights, scores, label), (scores[1] > scores[0]) == label))
     return len(samples), *np.mean(results, axis=0).tolist()
 

@@ -1,5 +1,7 @@
 """PNG and JPEG decoding on made-up pictures, including deliberately damaged files."""
 
+import struct
+import zlib
 from types import SimpleNamespace
 
 import numpy as np
@@ -9,9 +11,10 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tests import brute_force as slow
-from tests.tables import make_png
-from twinsight.functions.images import decode
+from tests.tables import START, make_png, stored_rows, write_dataset
+from twinsight.functions.images import DECODER_SETTING, decode, verdict
 from twinsight.kernels import decoding, jpeg, pixels, png
+from twinsight.plans import files
 from twinsight.session import small_frame
 
 SIZES = st.integers(1, 40)
@@ -86,20 +89,47 @@ def test_pillow_is_only_a_shortcut(monkeypatch):
         raise OSError("refused on purpose")
 
     pillow = SimpleNamespace(open=stand_in, DecompressionBombError=MemoryError)
-    monkeypatch.setattr(decoding, "Image", pillow)
-    for _ in range(2):
-        assert np.array_equal(decoding.decode_image(make_png(image))[1], image)
-    assert decoding.decode_image(make_png(image)[:-12]) == (None, None)
+    monkeypatch.setattr(decoding, "import_module", lambda _: pillow)
+    contents = [make_png(image), make_png(image), make_png(image)[:-12]]
+    (_, quick), (_, fallback), cut = decoding.decode_images(contents, "pillow")
+    assert np.array_equal(quick, image) and np.array_equal(fallback, image)
+    assert cut == (decoding.Verdict(fault="undecodable"), None)
+    list(decoding.decode_images(contents))
     assert len(opened) == 2
 
 
+def test_the_decoder_is_a_checked_setting(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getConf", lambda: {DECODER_SETTING: "fastest"})
+    with pytest.raises(ValueError):
+        decode("content")
+
+
+@settings(deadline=None, max_examples=30)
+@given(st.lists(IMAGES, max_size=8))
+def test_a_batch_of_different_sizes_is_unfiltered_together(images):
+    decoded = decoding.decode_images(map(make_png, images))
+    assert [image.tolist() for _, image in decoded] == [image.tolist() for image in images]
+
+
+def test_an_oversized_image_has_its_own_reason(spark, small, tmp_path):
+    # A made-up file that claims 30,000 by 30,000 pixels.
+    header = b"IHDR" + struct.pack(">IIBBBBB", 30_000, 30_000, 8, 0, 0, 0, 0)
+    content = make_png(landscape(1, 1, 1))
+    content = content[:12] + header + struct.pack(">I", zlib.crc32(header)) + content[33:]
+    rows = [("1.png", START, 1, content), ("2.png", START, 1, content[:-5])]
+    files.read_images(spark, write_dataset(tmp_path / "data", small, raw_files=rows).dir, tmp_path)
+    reasons = {row["path"]: row["reason"] for row in stored_rows(tmp_path / "quarantine")}
+    assert reasons == {"1.png": "too_large", "2.png": "undecodable"}
+
+
 @pytest.mark.parametrize("channels", [1, 3])
 def test_pillow_agrees_where_it_is_installed(java, channels):
     pytest.importorskip("PIL")
     source = make_png(landscape(40, 50, channels))
     photo = java.recode(source, "jpeg", progressive=False)
-    assert np.array_equal(decoding.decode_image(source)[1], png.decode(source))
-    assert np.abs(decoding.decode_image(photo)[1].astype(int) - jpeg.decode(photo)).mean() < 1.5
+    (_, lossless), (_, lossy) = decoding.decode_images([source, photo], "pillow")
+    assert np.array_equal(lossless, png.decode(source))
+    assert np.abs(lossy.astype(int) - jpeg.decode(photo)).mean() < 1.5
 
 
 def test_damage_never_fails_a_job(spark, java):
@@ -110,9 +140,18 @@ def test_damage_never_fails_a_job(spark, java):
         rows += [("cut", content[:length]) for length in range(len(content))]
         for at in list(range(len(content))) * 3:
             rows.append(("garbled", content[:at] + rng.bytes(1) + content[at + 1 :]))
-    files = small_frame(spark, rows, "kind string, content binary")
-    decoded = files.where(decode("content").isNotNull() & (files.kind != "garbled"))
-    assert [row["kind"] for row in decoded.collect()] == ["whole"] * 3
+    table = small_frame(spark, rows, "kind string, content binary")
+    results = table.select("kind", decode("content"), verdict("content")).collect()
+    accepted = [kind for kind, image, _ in results if image["pixels"] and kind != "garbled"]
+    assert accepted == ["whole"] * 3
+    assert all(image[: len(judged)] == tuple(judged) for _, image, judged in results)
+
+
+def test_judging_rebuilds_no_pixel(java, monkeypatch):
+    source = make_png(landscape(12, 20, 3))
+    for codec, content in ((png, source), (jpeg, java.recode(source, "jpeg", False))):
+        monkeypatch.delattr(codec, "rebuild")
+        assert decoding.judge(content)[1:] == (12, 20, 3, None)
 
 
 @settings(deadline=None)

@@ -1,14 +1,23 @@
 """Decoding, converting and routing files, checked against the JVM's codecs and plain Python."""
 
+import re
 from datetime import UTC, datetime
 from operator import itemgetter
 
+import numpy as np
 import pytest
 
 from tests import brute_force as slow
-from tests.tables import as_array, assert_same_rows, files_under, rows_of, stored_rows
+from tests.tables import (
+    as_array,
+    assert_same_rows,
+    files_under,
+    make_png,
+    rows_of,
+    stored_rows,
+    write_dataset,
+)
 from twinsight.plans import files, streams
-from twinsight.sources.folders import stored_path
 
 JPEG_LEVEL_TOLERANCE = 0.5
 
@@ -60,11 +69,14 @@ def test_convert_images(spark, data, java, tmp_path):
     tree = files_under(tmp_path / "normalised")
     assert paths_in(rows) == paths_in(data["raw_files"])
     assert len(tree) == len(winners)
+    places = {row["path"]: row["stored_path"] for row in stored_rows(tmp_path / "report")}
+    moved = {path for path in winners if places[path] != slow.storable(slow.png_path(path))}
+    assert moved < {"set-a/19.gz", "set-a/19.png/2.png"}
     for row in rows:
         path = row["path"]
         assert row["out_path"] == (slow.png_path(path) if path in good else None)
         if path in winners:
-            written = java.decode(tree[stored_path(row["out_path"])])
+            written = java.decode(tree[places[path]])
             assert (row["status"], written.shape) == ("written", (32, 32, 4))
             assert_describes(row, written, good[path])
             assert_describes(row, slow.normalise(java.decode(good[path])), good[path])
@@ -98,6 +110,30 @@ def test_convert_new_files(spark, data, java, tmp_path):
     assert len(stored_rows(grown / "quarantine")) == len(data["raw_files"]) - len(good)
 
 
+def dated_files(folder, like, days: dict[str, int]):
+    """A data folder with one made-up picture per path, changed on the given day of March 2024."""
+    picture = make_png(np.zeros((2, 2, 3), np.uint8))
+    rows = [(path, datetime(2024, 3, day, tzinfo=UTC), 1, picture) for path, day in days.items()]
+    return write_dataset(folder, like, raw_files=rows)
+
+
+@pytest.mark.parametrize("job", [files.convert_images, files.convert_new_files])
+def test_a_name_changes_only_where_a_file_and_a_folder_need_it(spark, small, tmp_path, job):
+    days = {"set-a/x.png/12.png": 1, "b/1.jpg": 1, "b/1.png/2.png": 20, "c/3": 20, "c/3.png/4": 1}
+    job(spark, dated_files(tmp_path / "data", small, days).dir, tmp_path)
+    assert slow.is_png((tmp_path / "normalised/set-a/x.png/12.png").read_bytes())
+    names = {re.sub("%[0-9a-f]{64}", "%", name) for name in files_under(tmp_path / "normalised")}
+    assert names == {"set-a/x.png/12.png", "b/1.png", "b/%/2.png", "c/%", "c/3.png/4.png"}
+
+
+def test_files_of_earlier_runs_are_listed_as_leftovers(spark, small, tmp_path):
+    for name, leftovers in [("1", []), ("2", ["1"]), ("3", ["1", "2"]), ("1", ["2", "3"])]:
+        data = dated_files(tmp_path / "data", small, {name: 1})
+        files.write_class_tree(spark, data.dir, tmp_path)
+        listed = sorted(row["stored_path"] for row in stored_rows(tmp_path / "leftovers"))
+        assert listed == [f"train/{left}/{left}" for left in leftovers]
+
+
 def test_write_class_tree(spark, data, java, tmp_path):
     good = {path: content for path, content in decodable(data, java).items() if slow.class_of(path)}
     winners = {max(paths) for paths in slow.grouped(good, slow.routed_path).values()}
@@ -117,7 +153,7 @@ def test_write_class_tree(spark, data, java, tmp_path):
         }
         for path in paths_in(data["raw_files"])
     ]
-    tree = {stored_path(slow.routed_path(path)): good[path] for path in winners}
+    tree = {slow.storable(slow.routed_path(path)): good[path] for path in winners}
     for _ in range(2):
         assert_same_rows(files.write_class_tree(spark, data.dir, tmp_path), expected)
         assert files_under(tmp_path / "classes") == tree
@@ -152,7 +188,7 @@ def test_stream_route(spark, data, java, tmp_path):
         for name, row in latest.items()
     ]
     assert_same_rows(streams.stream_route(spark, data.dir, tmp_path), expected)
-    tree = {stored_path(name): good[row["path"]] for name, row in latest.items()}
+    tree = {slow.storable(name): good[row["path"]] for name, row in latest.items()}
     assert files_under(tmp_path / "classes") == tree
     assert {row["out_path"] for row in stored_rows(tmp_path / "reports")} == set(latest)
     quarantined = {row["arrival_id"] for row in stored_rows(tmp_path / "quarantine")}

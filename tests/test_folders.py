@@ -2,15 +2,17 @@
 
 import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
+from pyspark.sql import functions as F
 
 from tests import brute_force as slow
-from tests.tables import START, assert_same_rows, files_under, rows_of, write_dataset
+from tests.tables import START, assert_same_rows, files_under, rows_of, stored_rows, write_dataset
 from twinsight import storage
+from twinsight.functions.names import storable
 from twinsight.plans import files, inference, pairs, streams, training
-from twinsight.sources.folders import stored_path
 
 # Names that Spark's own file sources would skip or trip over.
 AWKWARD_PATHS = ["set-a/._5.png", "set-a/_6.png", "set-a/8 é+[b]%20*.png", "set-a/x.png/y/9.gz"]
+AWKWARD_PATHS += ["set-a/_8.png", "set-a/.9.png", "set-a/_sub/11.png"]
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +23,7 @@ def on_disk(small, tmp_path_factory):
     for name in ("raw_files", "tree_files"):
         contents = {row["path"]: row["content"] or b"" for row in small[name]}
         contents |= dict.fromkeys(AWKWARD_PATHS, next(filter(slow.is_png, contents.values())))
+        contents["set-a/10-empty.png"] = b""
         tables[name] = [(path, START, len(content), content) for path, content in contents.items()]
         for path, content in contents.items():
             (root / name / path).parent.mkdir(parents=True, exist_ok=True)
@@ -59,16 +62,20 @@ def test_routing_folders_as_a_stream_equals_the_batch(spark, on_disk, tmp_path):
     assert files_under(tmp_path / "stream/classes") == files_under(tmp_path / "batch/classes") != {}
 
 
-def test_watched_folders_give_relative_paths(spark, on_disk):
-    from_table = streams.stream_normalize_route(spark, str(on_disk / "tables"))
-    visible = from_table.where("path LIKE 'set-a/%' AND path NOT RLIKE '/[._]'")
-    watched = streams.stream_normalize_route(spark, str(on_disk / "raw_files"), folders=["set-a"])
-    assert_same_rows(watched, rows_of(visible))
+def test_streamed_folders_lose_no_file(spark, on_disk, tmp_path):
+    table, folders = tmp_path / "table", tmp_path / "folders"
+    expected = rows_of(streams.stream_normalize_route(spark, str(on_disk / "tables"), table))
+    found = streams.stream_normalize_route(spark, str(on_disk / "raw_files"), folders, ["."])
+    assert_same_rows(found, expected)
+    assert set(AWKWARD_PATHS) <= {row["path"] for row in expected}
+    quarantined = stored_rows(folders / "quarantine")
+    assert_same_rows(quarantined, stored_rows(table / "quarantine"))
+    assert {"path": "set-a/10-empty.png", "reason": "undecodable"} in quarantined
 
 
 @pytest.mark.parametrize("path", ["../x", "/etc/x", "a/../../x", "a/", "a/\0", "a/" + "é" * 200])
-def test_paths_from_data_cannot_leave_the_tree(tmp_path, path):
-    target = (tmp_path / stored_path(path)).resolve()
+def test_paths_from_data_cannot_leave_the_tree(spark, tmp_path, path):
+    target = (tmp_path / spark.range(1).select(storable(F.lit(path))).first()[0]).resolve()
     assert len(target.relative_to(tmp_path).parts) == len(path.split("/"))
     target.parent.mkdir(parents=True)
     target.touch()

@@ -3,11 +3,12 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.tables import START, assert_same_rows, files_under, rows_of, write_dataset
+from tests.tables import START, assert_same_rows, files_under, rows_of, stored_rows, write_dataset
 from twinsight.plans import evaluation, pairs, streams
 from twinsight.session import small_frame
 from twinsight.sources.batches import KeyedTable
 from twinsight.sources.pair_store import PairStore
+from twinsight.streaming import replay
 from twinsight.streaming.files import ArrivalReport, FileDeliveries, ImageIngest, Router
 from twinsight.streaming.images import Embedder, PositivePairs
 from twinsight.streaming.learning import FineTuner
@@ -65,6 +66,30 @@ def test_files_are_delivered_once_across_a_stop(spark, small, tmp_path, monkeypa
     assert sorted(row["path"] for row in rows) == sorted(row["path"] for row in small["raw_files"])
 
 
+def test_restart_on_a_wider_cluster_keeps_the_batch_bound(spark, small, tmp_path, monkeypatch):
+    rows = [(str(n), START, 0, b"") for n in range(62)]
+    data = write_dataset(tmp_path / "data", small, raw_files=rows)
+    monkeypatch.setattr(replay, "MIN_FILE_ROWS", 1)
+    monkeypatch.setattr(replay, "parallelism", lambda _: 4)
+    stop_once_after(monkeypatch, FileDeliveries, 0)
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        streams.stream_files(spark, data.dir, tmp_path, n_bucket=3)
+    monkeypatch.setattr(replay, "parallelism", lambda _: 8)
+    delivered = streams.stream_files(spark, data.dir, tmp_path, n_bucket=3)
+    batches = delivered.groupBy("batch_no").count()
+    assert sorted(row["count"] for row in batches.collect()) == [14, 16, 16, 16]
+
+
+def test_batches_are_bounded_in_bytes(spark, tmp_path, monkeypatch):
+    columns = ["id AS arrival_id", "'a/7.png' AS path", "timestamp_seconds(id) AS announced_at"]
+    spark.range(0, 6, 1, 6).selectExpr(*columns).write.parquet(f"{tmp_path}/file_arrivals.parquet")
+    largest = max(file.stat().st_size for file in tmp_path.glob("*/*.parquet"))
+    monkeypatch.setattr(replay, "MAX_BATCH_BYTES", 2 * largest)
+    streams.stream_report(spark, str(tmp_path), tmp_path / "out", n_batches=1)
+    sizes = [len(stored_rows(batch)) for batch in tmp_path.glob("out/reports/batch_no=*")]
+    assert sum(sizes) == 6 and max(sizes) <= 2
+
+
 @pytest.mark.parametrize("n_files", [1, 4])
 def test_rerun_picks_up_what_arrived_since(spark, tmp_path, n_files):
     columns = ["id AS arrival_id", "'a/7.png' AS path", "timestamp_seconds(id) AS announced_at"]
@@ -111,3 +136,12 @@ def test_saving_a_split_replaces_only_that_split(spark, small, tmp_path):
     store = PairStore(spark, str(tmp_path))
     store.save_split(store.load_split("train"), "test")
     assert (store.load_split("train").count(), store.load_split("test").count()) == (n_train, 0)
+
+
+def test_a_rerun_on_new_input_stores_both_splits(spark, small, tmp_path):
+    tables = {n: [tuple(row.values()) for row in small[n]] for n in ("images", "image_pairs")}
+    tables["image_pairs"] = tables["image_pairs"][::2]
+    fewer = write_dataset(tmp_path / "fewer", small, **tables)
+    pairs.pair_store(spark, fewer.dir, tmp_path / "out")
+    again = pairs.pair_store(spark, small.dir, tmp_path / "out")
+    assert_same_rows(again, rows_of(pairs.pair_store(spark, small.dir)))

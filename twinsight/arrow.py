@@ -1,13 +1,13 @@
 """The bridge between DataFrames and the NumPy code that runs in tasks."""
 
 from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from twinsight.session import ship_package
 
@@ -26,15 +26,16 @@ def batch_udf(function: Callable[..., pa.Array], returns: str) -> Callable[...,
     return F.arrow_udf(function, returns)
 
 
-def image_udf(function: Callable, returns: str) -> Callable[..., Column]:
-    """A column function for images of any size: batched over Arrow, vectorised within an image."""
-    result_type = to_arrow_type(DataType.fromDDL(returns))
+def by_key(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
+    """Each value of the integer ``key`` that the rows are sorted by, with a stream of its rows."""
 
-    def over_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *(c.to_pylist() for c in columns))), result_type)
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            keys = batch[key].to_numpy()
+            for first, end in pairwise([0, *np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]):
+                yield int(keys[first]), batch[first:end]
 
-    over_batch.__name__ = function.__name__
-    return batch_udf(over_batch, returns)
+    return ((value, map(itemgetter(1), own)) for value, own in groupby(pieces(), itemgetter(0)))
 
 
 def byte_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -47,6 +48,14 @@ def byte_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(data, np.uint8)[start:end].reshape(len(column), -1)
 
 
+def byte_array(stack: np.ndarray) -> pa.Array:
+    """The bytes of each entry along the first axis, as an Arrow binary array."""
+    stack = np.ascontiguousarray(stack)
+    offsets = np.arange(len(stack) + 1) * stack[0].nbytes
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(stack.ravel())]
+    return pa.Array.from_buffers(pa.large_binary(), len(stack), buffers)
+
+
 def vector_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Non-null lists of one length as a ``[row, element]`` matrix of doubles."""
     if isinstance(column, pa.ChunkedArray):

@@ -8,21 +8,30 @@ those that touch pixels expect well-formed rows.
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from twinsight.arrow import image_udf
+from twinsight.arrow import batch_udf, byte_array, byte_matrix, vector_array
 from twinsight.functions import ColumnOrName
 from twinsight.kernels import png
-from twinsight.kernels.decoding import decode_image
-from twinsight.kernels.network import IMAGE_CHANNELS, IMAGE_SIZE, SAMPLE_DIVISOR
+from twinsight.kernels.architecture import STANDARD
+from twinsight.kernels.decoding import DECODERS, decode_images, judge
+from twinsight.kernels.network import SAMPLE_DIVISOR
 from twinsight.kernels.pixels import resize, to_grey, to_rgba, to_tensor
 
+Shape = tuple[int, int, int]
+
+MODEL_SHAPE = STANDARD.input_shape
 IMAGE_COLUMNS = ("height", "width", "channels", "pixels")
-DECODED_TYPE = (
-    "struct<file_format: string, height: int, width: int, channels: int, pixels: binary,"
-    " mean_level: double>"
-)
+
+# Names one of ``DECODERS`` for the whole application, so that all executors decode alike.
+DECODER_SETTING = "spark.twinsight.decoder"
+
+_VERDICT = "file_format: string, height: int, width: int, channels: int, fault: string"
 
 
 def is_well_formed() -> Column:
@@ -33,52 +42,61 @@ def is_well_formed() -> Column:
     )
 
 
-def has_model_shape() -> Column:
+def has_model_shape(shape: Shape = MODEL_SHAPE) -> Column:
     """Whether the declared shape is the network's. Never null."""
-    return F.expr(
-        f"height <=> {IMAGE_SIZE} AND width <=> {IMAGE_SIZE} AND channels <=> {IMAGE_CHANNELS}"
-    )
+    return F.expr("height <=> {} AND width <=> {} AND channels <=> {}".format(*shape))
 
 
-def fits_model() -> Column:
+def fits_model(shape: Shape = MODEL_SHAPE) -> Column:
     """Whether the network can take the image as it is. Never null."""
-    return has_model_shape() & is_well_formed()
+    return has_model_shape(shape) & is_well_formed()
+
+
+def verdict(content: ColumnOrName) -> Column:
+    """A struct of the ``file_format`` and shape of a complete PNG or JPEG, or else the ``fault``.
+
+    The fault is ``undecodable``, or ``too_large`` for an image that no row could hold. No pixel is
+    rebuilt, and the bytes do not come back from the task.
+    """
+
+    def judge_files(files: list) -> list:
+        return [tuple(judge(data)) for data in files]
+
+    return _over_files(judge_files, _VERDICT)(content)
 
 
 def decode(content: ColumnOrName, normalise: bool = False) -> Column:
-    """A ``DECODED_TYPE`` struct, or null unless the bytes are a complete PNG or JPEG.
+    """The fields of ``verdict``, with ``pixels`` and their ``mean_level``.
 
     With ``normalise`` the image is resized for the network and made RGBA in the same step, so
     full-size pixels never leave the task.
     """
+    decoder = _decoder()
 
-    def decode_file(data):
-        file_format, image = decode_image(data)
-        if image is None:
-            return None
+    def describe(found, image) -> tuple:
+        if found.fault:
+            return *found, None, None
         image = _normalise(image) if normalise else image
-        return file_format, *image.shape, image.tobytes(), image.mean()
-
-    return _once(image_udf(decode_file, DECODED_TYPE))(content)
-
+        return found.file_format, *image.shape, None, image.tobytes(), image.mean()
 
-def if_decodable(content: ColumnOrName) -> Column:
-    """The bytes if they are a complete PNG or JPEG, whatever the file is called; else null."""
+    def decode_files(files: list) -> list:
+        return [describe(*decoded) for decoded in decode_images(files, decoder)]
 
-    def try_decoding(data):
-        return None if decode_image(data)[1] is None else data
-
-    return _once(image_udf(try_decoding, "binary"))(content)
+    return _over_files(decode_files, f"{_VERDICT}, pixels: binary, mean_level: double")(content)
 
 
 def normalised_png(content: ColumnOrName) -> Column:
-    """The source's ``file_format`` and its ``content`` as a network-sized RGBA PNG, or null."""
+    """The source's ``file_format`` and ``content`` as a network-sized RGBA PNG, or ``fault``."""
+    decoder = _decoder()
 
-    def convert_file(data):
-        file_format, image = decode_image(data)
-        return None if image is None else (file_format, png.encode(_normalise(image)))
+    def convert_files(files: list) -> list:
+        return [
+            (found.file_format, None if found.fault else png.encode(_normalise(image)), found.fault)
+            for found, image in decode_images(files, decoder)
+        ]
 
-    return _once(image_udf(convert_file, "struct<file_format: string, content: binary>"))(content)
+    fields = "file_format: string, content: binary, fault: string"
+    return _over_files(convert_files, fields)(content)
 
 
 def pixel_digest() -> Column:
@@ -89,7 +107,7 @@ def pixel_digest() -> Column:
 def resized_pixels(height: int, width: int) -> Column:
     """Pixels after a bilinear resize that does not keep the aspect ratio."""
     has_size = F.expr(f"height = {height} AND width = {width}")
-    return _changed_unless(has_size, lambda image: resize(image, height, width))
+    return _changed_unless(has_size, lambda images: resize(images, height, width))
 
 
 def rgba_pixels() -> Column:
@@ -107,7 +125,7 @@ def normalised_pixels() -> Column:
 
 def tensor(divisor: float = SAMPLE_DIVISOR) -> Column:
     """Flat floats by channel, row and column, each sample divided by ``divisor``."""
-    return _over_images(lambda image: to_tensor(image, divisor), "array<float>")
+    return _over_stacks(lambda images: vector_array(to_tensor(images, divisor)), "array<float>")
 
 
 def packed_tensor(pixels: ColumnOrName) -> Column:
@@ -115,28 +133,55 @@ def packed_tensor(pixels: ColumnOrName) -> Column:
 
     Parquet writes and reads that as a block, many times faster than an array of 4,096 elements.
     """
-    columns = (*map(F.lit, (IMAGE_SIZE, IMAGE_SIZE, IMAGE_CHANNELS)), pixels)
-    return _over_images(lambda image: to_tensor(image, SAMPLE_DIVISOR).tobytes(), "binary", columns)
+    columns = (*map(F.lit, MODEL_SHAPE), pixels)
+    return _over_stacks(lambda x: byte_array(to_tensor(x, SAMPLE_DIVISOR)), "binary", columns)
+
+
+def _decoder() -> str:
+    decoder = SparkContext.getOrCreate().getConf().get(DECODER_SETTING, DECODERS[0])
+    if decoder not in DECODERS:
+        raise ValueError(f"{DECODER_SETTING} must be one of {DECODERS}")
+    return decoder
 
 
 def _changed_unless(is_done: Column, change: Callable) -> Column:
     """Changed pixels. Those that need no change stay in the JVM."""
     columns = (*IMAGE_COLUMNS[:3], F.when(~is_done, F.col("pixels")))
-    changed = _over_images(lambda image: change(image).tobytes(), "binary", columns)
+    changed = _over_stacks(lambda images: byte_array(change(images)), "binary", columns)
     return F.coalesce(changed, "pixels")
 
 
-def _once(udf):
-    """Keep the optimiser from copying a costly function into a filter on its result."""
-    return udf.asNondeterministic()
+def _over_files(describe: Callable[[list], list], fields: str) -> Callable[..., Column]:
+    result_type = to_arrow_type(DataType.fromDDL(f"struct<{fields}>"))
+
+    def over_batch(contents: pa.Array) -> pa.Array:
+        return pa.array(describe(contents.to_pylist()), result_type)
+
+    over_batch.__name__ = describe.__name__
+    # Marked so, a costly function is not copied into a filter on its result.
+    return batch_udf(over_batch, f"struct<{fields}>").asNondeterministic()
+
 
+def _over_stacks(change: Callable[[np.ndarray], pa.Array], returns: str, columns=IMAGE_COLUMNS):
+    """Apply ``change`` once to all of a batch's images of one shape. Null pixels give null."""
+    result_type = to_arrow_type(DataType.fromDDL(returns))
 
-def _over_images(change: Callable, returns: str, columns=IMAGE_COLUMNS) -> Column:
-    def change_image(height, width, channels, pixels):
-        return pixels and change(np.frombuffer(pixels, np.uint8).reshape(height, width, channels))
+    def change_stacks(*image_columns: pa.Array) -> pa.Array:
+        *sizes, pixels = image_columns
+        present = np.flatnonzero(pixels.is_valid())
+        declared = np.column_stack([size.take(present) for size in sizes])
+        shapes, kinds = np.unique(declared, axis=0, return_inverse=True)
+        changed = [
+            change(byte_matrix(pixels.take(present[kinds == kind])).reshape(-1, *shape))
+            for kind, shape in enumerate(shapes)
+        ]
+        places = np.full(len(pixels), len(present))
+        places[present[np.argsort(kinds, kind="stable")]] = np.arange(len(present))
+        stacks = [stack.cast(result_type) for stack in changed]
+        return pa.concat_arrays([*stacks, pa.nulls(1, result_type)]).take(places)
 
-    return image_udf(change_image, returns)(*columns)
+    return batch_udf(change_stacks, returns)(*columns)
 
 
-def _normalise(image: np.ndarray) -> np.ndarray:
-    return to_rgba(resize(image, IMAGE_SIZE, IMAGE_SIZE))
+def _normalise(images: np.ndarray) -> np.ndarray:
+    return to_rgba(resize(images, *MODEL_SHAPE[:2]))

@@ -10,6 +10,9 @@ SPLITS = ("train", "test")
 # The source collection whose files form the test split, unless a job is told another.
 HELD_OUT_COLLECTION = "set-c-cards"
 
+# The longest name that common file systems can hold.
+NAME_BYTES = 255
+
 
 def base_name(path: ColumnOrName) -> Column:
     """The text after the last ``/``."""
@@ -47,3 +50,20 @@ def png_path(path: ColumnOrName) -> Column:
 def has_depth(path: ColumnOrName, segments: int) -> Column:
     """Whether the path consists of exactly that many non-empty segments."""
     return F.rlike(path, F.lit(r"\A" + "/".join(["[^/]+"] * segments) + r"\z"))
+
+
+def storable(path: ColumnOrName, displaced: Column | None = None) -> Column:
+    """Where a tree keeps ``path``: at the path itself, unless that cannot be.
+
+    Paths come from data. A segment is replaced by ``%`` and its digest if no file system could hold
+    it, if it would lead out of the tree, or if its number from 0 is in the array ``displaced``.
+    """
+
+    def place(name: Column, number: Column) -> Column:
+        impossible = name.isin("", ".", "..") | name.contains("\0")
+        impossible |= F.octet_length(name) > NAME_BYTES
+        if displaced is not None:
+            impossible |= F.array_contains(displaced, number)
+        return F.when(impossible, F.concat(F.lit("%"), F.sha2(name, 256))).otherwise(name)
+
+    return F.array_join(F.transform(F.split(path, "/"), place), "/")

@@ -1,38 +1,88 @@
-"""Choosing a decoder by a file's first bytes."""
+"""Judging and decoding a batch of files, with the decoder chosen by each file's first bytes."""
 
 import io
 import struct
 import zlib
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from importlib import import_module
+from typing import NamedTuple
 
 import numpy as np
 
 from twinsight.kernels import jpeg, png
+from twinsight.kernels.pixels import TooLarge
 
-try:
-    from PIL import Image
-except ImportError:
-    Image = None
+DECODERS = ("builtin", "pillow")
+
+# Samples of PNG files that are gathered before their filters are undone together.
+GATHERED_SAMPLES = 8 << 20
 
 _CODECS = {"png": png, "jpeg": jpeg}
 _DAMAGE = (ValueError, LookupError, OverflowError, struct.error, zlib.error)
 
 
-def decode_image(content: bytes | None) -> tuple[str | None, np.ndarray | None]:
-    """Format and ``[row, column, channel]`` samples, or two Nones unless the file is complete."""
+class Verdict(NamedTuple):
+    """A file's format and the shape of its image, or the ``fault`` that leaves it without one."""
+
+    file_format: str | None = None
+    height: int | None = None
+    width: int | None = None
+    channels: int | None = None
+    fault: str | None = None
+
+
+def judge(content: bytes | None) -> Verdict:
+    """What ``decode_images`` would say of a file, without rebuilding any pixel."""
+    return _parse(content)[0]
+
+
+def decode_images(
+    contents: Iterable[bytes | None], decoder: str = "builtin"
+) -> Iterator[tuple[Verdict, np.ndarray | None]]:
+    """Each file's verdict and, unless it has a fault, its ``[row, column, channel]`` samples."""
+    gathered, size = [], 0
+    for content in contents:
+        gathered.append((decoder == "pillow" and _with_pillow(content)) or _parse(content))
+        verdict = gathered[-1][0]
+        size += 0 if verdict.fault else verdict.height * verdict.width * verdict.channels
+        if size >= GATHERED_SAMPLES:
+            yield from _rebuild(gathered)
+            gathered, size = [], 0
+    yield from _rebuild(gathered)
+
+
+def _parse(content: bytes | None) -> tuple[Verdict, png.Parsed | jpeg.Parsed | None]:
     for file_format, codec in _CODECS.items():
         if content and content.startswith(codec.SIGNATURE):
-            image = _with_pillow(content) if Image and content.endswith(codec.ENDING) else None
-            with suppress(*_DAMAGE):
-                return file_format, codec.decode(content) if image is None else image
-    return None, None
+            try:
+                parsed = codec.parse(content)
+                return Verdict(file_format, *parsed.shape), parsed
+            except TooLarge:
+                return Verdict(fault="too_large"), None
+            except _DAMAGE:
+                break
+    return Verdict(fault="undecodable"), None
+
 
+def _rebuild(files: list[tuple]) -> Iterator[tuple[Verdict, np.ndarray | None]]:
+    pngs = iter(png.rebuild([found for _, found in files if isinstance(found, png.Parsed)]))
+    for verdict, found in files:
+        if isinstance(found, png.Parsed):
+            yield verdict, next(pngs)
+        else:
+            yield verdict, jpeg.rebuild(found) if isinstance(found, jpeg.Parsed) else found
 
-def _with_pillow(content: bytes) -> np.ndarray | None:
+
+def _with_pillow(content: bytes | None) -> tuple[Verdict, np.ndarray] | None:
     """A native shortcut for plain grey, RGB and RGBA files. Any other file gives None."""
-    with suppress(OSError, SyntaxError, Image.DecompressionBombError, *_DAMAGE):
-        picture = Image.open(io.BytesIO(content))
-        if picture.mode in ("L", "RGB", "RGBA"):
-            samples = np.frombuffer(picture.tobytes(), np.uint8)
-            return samples.reshape(picture.height, picture.width, -1)
+    pillow = import_module("PIL.Image")
+    for file_format, codec in _CODECS.items():
+        if content and content.startswith(codec.SIGNATURE) and content.endswith(codec.ENDING):
+            with suppress(OSError, SyntaxError, pillow.DecompressionBombError, *_DAMAGE):
+                picture = pillow.open(io.BytesIO(content))
+                if picture.mode in ("L", "RGB", "RGBA"):
+                    samples = np.frombuffer(picture.tobytes(), np.uint8)
+                    image = samples.reshape(picture.height, picture.width, -1)
+                    return Verdict(file_format, *image.shape), image
     return None

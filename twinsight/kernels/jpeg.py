@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from functools import lru_cache
 from itertools import product
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 
-from twinsight.kernels.pixels import MAX_PIXELS
+from twinsight.kernels.pixels import MAX_PIXELS, TooLarge
 
 SIGNATURE = b"\xff\xd8\xff"
 ENDING = b"\xff\xd9"
@@ -48,8 +49,21 @@ class _Plane:
     values: array
 
 
+class Parsed(NamedTuple):
+    """A complete file as its planes of coefficients, with the quantiser steps of each."""
+
+    shape: tuple[int, int, int]
+    planes: list[tuple[_Plane, np.ndarray]]
+    is_ycc: bool
+
+
 def decode(content: bytes) -> np.ndarray:
     """Grey or RGB samples of a complete file; anything else raises."""
+    return rebuild(parse(content))
+
+
+def parse(content: bytes) -> Parsed:
+    """Check all that can be wrong with a file. What passes can be rebuilt; anything else raises."""
     quantisers, tables, planes, scanned = {}, {}, {}, set()
     size, interval, transform, position = None, 0, None, 2
     while (found := _MARKER.search(content, position)) and (marker := found[1][0]) != END:
@@ -62,7 +76,7 @@ def decode(content: bytes) -> np.ndarray:
             end = 17 + sum(body[1:17])
             tables[body[0]], body = _code_table(body[1:17], body[17:end]), body[end:]
         if marker in FRAMES:
-            size, planes = _frame(body, min(MAX_PIXELS, MAX_PIXELS_PER_BYTE * len(content)))
+            size, planes = _frame(body, content)
         elif marker == RESTART_INTERVAL:
             (interval,) = struct.unpack(">H", body)
         elif marker == ADOBE and body.startswith(b"Adobe"):
@@ -72,23 +86,32 @@ def decode(content: bytes) -> np.ndarray:
             scanned.update(body[1:-3:2])
     if not found or len(planes) not in (1, 3, 4) or scanned != set(planes):
         raise ValueError("incomplete JPEG")
-
-    image = np.dstack([_samples(plane, quantisers, size) for plane in planes.values()])
     if transform is None:
         transform = len(planes) == 3 and bytes(planes) != b"RGB"
-    if transform and len(planes) > 1:
+    with_steps = [(plane, quantisers[plane.quantiser]) for plane in planes.values()]
+    return Parsed((*size, min(len(planes), 3)), with_steps, bool(transform))
+
+
+def rebuild(file: Parsed) -> np.ndarray:
+    image = np.dstack([_samples(plane, steps, file.shape[:2]) for plane, steps in file.planes])
+    if file.is_ycc and len(file.planes) > 1:
         image[..., :3] = ((image[..., :3] - (0, 128, 128)) @ YCC_TO_RGB).clip(0, 255)
-    if len(planes) == 4:
-        image = (255 - image[..., :3] if transform else image[..., :3]) * image[..., 3:] / 255
+    if len(file.planes) == 4:
+        image = (255 - image[..., :3] if file.is_ycc else image[..., :3]) * image[..., 3:] / 255
     return (image + 0.5).astype(np.uint8)
 
 
-def _frame(body: bytes, max_pixels: int) -> tuple[tuple[int, int], dict[int, _Plane]]:
+def _frame(body: bytes, content: bytes) -> tuple[tuple[int, int], dict[int, _Plane]]:
     precision, height, width = struct.unpack_from(">BHH", body)
     factors = [divmod(both, 16) for both in body[7::3]]
-    if precision != 8 or not 0 < height * width <= max_pixels or min(map(min, factors)) < 1:
+    is_plausible = 0 < height * width <= MAX_PIXELS_PER_BYTE * len(content)
+    if precision != 8 or not is_plausible or min(map(min, factors)) < 1:
         raise ValueError("impossible JPEG frame")
+    if height * width > MAX_PIXELS:
+        raise TooLarge if content.endswith(ENDING) else ValueError("incomplete JPEG")
     unit_width, unit_height = (8 * max(axis) for axis in zip(*factors))
+    if any(unit_width % across or unit_height % down for across, down in factors):
+        raise ValueError("impossible JPEG sampling")
     planes = {}
     for name, (across, down), quantiser in zip(body[6::3], factors, body[8::3]):
         rows, columns = ceil(height / unit_height) * down, ceil(width / unit_width) * across
@@ -124,8 +147,8 @@ def _scan(header, data, size, planes, tables, interval) -> None:
                     read_band(table, plane.values, at + max(first, 1), at + last, 1 << shift)
 
 
-def _samples(plane: _Plane, quantisers: dict, size: tuple[int, int]) -> np.ndarray:
-    blocks = np.asarray(plane.values).reshape(-1, 64) * quantisers[plane.quantiser] @ _BASIS
+def _samples(plane: _Plane, steps: np.ndarray, size: tuple[int, int]) -> np.ndarray:
+    blocks = np.asarray(plane.values).reshape(-1, 64) * steps @ _BASIS
     samples = blocks.reshape(-1, plane.columns, 8, 8).swapaxes(1, 2).reshape(-1, 8 * plane.columns)
     nearest = [np.arange(extent) * 8 // block for extent, block in zip(size, plane.block_size)]
     return np.floor(samples + 128.5).clip(0, 255)[np.ix_(*nearest)]
@@ -164,14 +187,22 @@ class _Bits:
         return symbol
 
     def read_band(self, table, values, at: int, last: int, unit: int) -> None:
-        while at <= last and not self.empty_bands:
-            zeros, count = self.symbol(table)
+        """Most of a file's bits pass through here, so ``symbol`` and ``signed`` are spelled out."""
+        words, position, end = self.words, self.position, -1 if self.empty_bands else last
+        while at <= end:
+            length, (zeros, count) = table[words[position >> 3] >> (16 - (position & 7)) & 0xFFFF]
+            position += length
             if count:
-                values[at + zeros] = self.signed(count) * unit
+                span = (1 << count) - 1
+                value = words[position >> 3] >> (32 - count - (position & 7)) & span
+                values[at + zeros] = (value if 2 * value > span else value - span) * unit
+                position += count
             elif zeros < 15:
-                self.empty_bands = (1 << zeros) + self.take(zeros)
+                self.position = position
+                self.empty_bands = (1 << zeros) + self.take(zeros) - 1
+                return
             at += zeros + 1
-        self.empty_bands = max(0, self.empty_bands - 1)
+        self.position, self.empty_bands = position, max(0, self.empty_bands - 1)
 
     def refine_band(self, table, values, at: int, last: int, unit: int) -> None:
         zeros, new_value = -1, 0

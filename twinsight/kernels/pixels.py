@@ -1,4 +1,4 @@
-"""Exact integer arithmetic on one ``[row, column, channel]`` image of bytes."""
+"""Exact integer arithmetic on a ``[row, column, channel]`` image of bytes, or a stack of them."""
 
 from functools import lru_cache
 
@@ -11,12 +11,17 @@ LUMA_WEIGHTS = (299, 587, 114)
 MAX_PIXELS = 500_000_000
 
 
+class TooLarge(Exception):
+    """A file is complete, but has more than ``MAX_PIXELS``."""
+
+
 def resize(image: np.ndarray, height: int, width: int) -> np.ndarray:
     """Bilinear resize with a triangle filter that widens when shrinking; halves go up."""
-    if image.shape[:2] == (height, width):
+    *stack, old_height, old_width, channels = image.shape
+    if (old_height, old_width) == (height, width):
         return image
-    down, across = _triangle(image.shape[0], height), _triangle(image.shape[1], width)
-    rows = (down @ image.reshape(len(image), -1)).reshape(height, *image.shape[1:])
+    down, across = _triangle(old_height, height), _triangle(old_width, width)
+    rows = (down @ image.reshape(*stack, old_height, -1)).reshape(*stack, -1, old_width, channels)
     totals = np.outer(down.sum(axis=1).astype(np.int64), across.sum(axis=1).astype(np.int64))
     exact = np.float64 if 255 * int(totals.max()) < 2**53 else np.int64
     sums = (across.astype(exact, copy=False) @ rows.astype(exact, copy=False)).astype(np.int64)
@@ -25,24 +30,25 @@ def resize(image: np.ndarray, height: int, width: int) -> np.ndarray:
 
 def to_rgba(image: np.ndarray) -> np.ndarray:
     """Grey fills red, green and blue; a missing alpha is opaque."""
-    if image.shape[2] == 4:
+    if image.shape[-1] == 4:
         return image
-    rgba = np.full((*image.shape[:2], 4), 255, np.uint8)
+    rgba = np.full((*image.shape[:-1], 4), 255, np.uint8)
     rgba[..., :3] = image
     return rgba
 
 
 def to_grey(image: np.ndarray) -> np.ndarray:
     """One luma channel; alpha is ignored."""
-    if image.shape[2] == 1:
+    if image.shape[-1] == 1:
         return image
-    thousandths = (image[..., :3] @ np.float32(LUMA_WEIGHTS)).astype(np.int32)
+    thousandths = sum(image[..., c] * np.uint32(weight) for c, weight in enumerate(LUMA_WEIGHTS))
     return ((thousandths + 500) // 1000).astype(np.uint8)[..., None]
 
 
 def to_tensor(image: np.ndarray, divisor: float) -> np.ndarray:
     """Flat 32-bit floats by channel, row and column."""
-    return np.divide(image.transpose(2, 0, 1).ravel(), divisor, dtype=np.float32)
+    by_channel = np.moveaxis(image, -1, -3).reshape(*image.shape[:-3], -1)
+    return np.divide(by_channel, divisor, dtype=np.float32)
 
 
 @lru_cache(maxsize=128)

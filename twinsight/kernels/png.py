@@ -3,10 +3,12 @@
 import struct
 import zlib
 from collections import defaultdict
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
-from twinsight.kernels.pixels import MAX_PIXELS
+from twinsight.kernels.pixels import MAX_PIXELS, TooLarge
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 ENDING = b"IEND\xae\x42\x60\x82"
@@ -31,6 +33,23 @@ PASSES = {
 }
 
 
+class Lines(NamedTuple):
+    """One pass over an image: each line's filter type, and its ``[line, pixel, byte]`` values."""
+
+    kinds: np.ndarray
+    values: np.ndarray
+
+
+class Parsed(NamedTuple):
+    """A complete file, inflated but still filtered. ``passes`` are keyed as in ``PASSES``."""
+
+    shape: tuple[int, int, int]
+    depth: int
+    colour: int
+    palette: np.ndarray | None
+    passes: dict[tuple, Lines]
+
+
 def encode(rgba: np.ndarray) -> bytes:
     """An 8-bit RGBA file."""
     height, width, _ = rgba.shape
@@ -44,31 +63,47 @@ def encode(rgba: np.ndarray) -> bytes:
 
 def decode(content: bytes) -> np.ndarray:
     """Grey, RGB or RGBA samples of a complete file; anything else raises."""
+    return rebuild([parse(content)])[0]
+
+
+def parse(content: bytes) -> Parsed:
+    """Check all that can be wrong with a file. What passes can be rebuilt; anything else raises."""
     chunks = _chunks(content)
     width, height, depth, colour, _, _, interlace = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    if not 0 < width * height <= MAX_PIXELS or depth not in (1, 2, 4, 8, 16):
+    if not width * height or depth not in (1, 2, 4, 8, 16):
         raise ValueError("impossible PNG header")
-    image = np.empty((height, width, SAMPLES_PER_PIXEL[colour]), np.uint8)
-    pixel_bits = depth * image.shape[2]
+    if width * height > MAX_PIXELS:
+        raise TooLarge
+    pixel_bits, passes = depth * SAMPLES_PER_PIXEL[colour], {}
     inflater, pending = zlib.decompressobj(), chunks[b"IDAT"]
-    for row, column, row_step, column_step in PASSES[interlace]:
-        part = image[row::row_step, column::column_step]
-        if part.size:
-            shape = len(part), 1 + (part.shape[1] * pixel_bits + 7) // 8
-            lines = np.frombuffer(inflater.decompress(pending, shape[0] * shape[1]), np.uint8)
+    for grid in PASSES[interlace]:
+        rows, columns = len(range(grid[0], height, grid[2])), len(range(grid[1], width, grid[3]))
+        if rows and columns:
+            size = 1 + (columns * pixel_bits + 7) // 8
+            inflated = bytearray(inflater.decompress(pending, rows * size))
+            lines = np.frombuffer(inflated, np.uint8).reshape(rows, size)
+            if lines[:, 0].max() > PAETH:
+                raise ValueError("unknown PNG filter")
+            passes[grid] = Lines(lines[:, 0], lines[:, 1:].reshape(rows, -1, pixel_bits // 8 or 1))
             pending = inflater.unconsumed_tail
-            rows = _unfilter(lines.reshape(shape), max(1, pixel_bits // 8))
-            part[:] = _unpack(rows, depth)[:, : part[0].size].reshape(part.shape)
 
+    palette, channels = None, 4 if colour == GREY_ALPHA else SAMPLES_PER_PIXEL[colour]
     if colour == PALETTE:
-        palette = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)
-        if b"tRNS" in chunks:
-            alpha = np.frombuffer(chunks[b"tRNS"].ljust(256, b"\xff"), np.uint8)
-            palette = np.column_stack([palette, alpha[: len(palette)]])
-        return palette[image[..., 0]]
-    if colour == GREY_ALPHA:
-        return image[..., [0, 0, 0, 1]]
-    return image * (255 // (2**depth - 1)) if depth < 8 else image
+        palette = _palette(chunks)
+        channels = palette.shape[1]
+    return Parsed((height, width, channels), depth, colour, palette, passes)
+
+
+def rebuild(files: Sequence[Parsed]) -> list[np.ndarray]:
+    """The samples of each file. Filters are undone in place, at once for all of similar size."""
+    alike = defaultdict(list)
+    for lines in (lines for file in files for lines in file.passes.values() if lines.kinds.any()):
+        rows, columns, pixel_bytes = lines.values.shape
+        size_class = [max(size - 1, 31).bit_length() for size in (rows, columns)]
+        alike[*size_class, pixel_bytes].append(lines)
+    for group in alike.values():
+        _unfilter(group)
+    return list(map(_samples, files))
 
 
 def _chunks(content: bytes) -> dict[bytes, bytearray]:
@@ -83,38 +118,56 @@ def _chunks(content: bytes) -> dict[bytes, bytearray]:
     return chunks
 
 
-def _unfilter(lines: np.ndarray, step: int) -> np.ndarray:
-    kinds, rows = lines[:, 0], lines[:, 1:].copy()
-    if kinds.max() > PAETH:
-        raise ValueError("unknown PNG filter")
-    by_pixel = rows.reshape(len(rows), -1, step)
-    by_pixel[kinds == SUB] = by_pixel[kinds == SUB].cumsum(axis=1, dtype=np.uint8)
-    for y in np.flatnonzero(kinds >= UP).tolist():
-        above = rows[y - 1] if y else np.zeros_like(rows[0])
-        if kinds[y] == UP:
-            rows[y] += above
-        else:
-            rows[y] = _predict(rows[y].tobytes(), above.tobytes(), step, bool(kinds[y] == AVERAGE))
-    return rows
-
-
-def _predict(row: bytes, above: bytes, step: int, average: bool) -> bytearray:
-    """Undo the two filters in which every byte depends on the one restored before it."""
-    restored = bytearray(step)
-    for value, left, up, corner in zip(row, restored, above, bytes(step) + above):
-        if average:
-            guess = (left + up) >> 1
-        elif up == corner:
-            guess = left
-        else:
-            to_left, to_up = abs(up - corner), abs(left - corner)
-            to_corner = abs(left + up - 2 * corner)
-            if to_left <= to_up and to_left <= to_corner:
-                guess = left
-            else:
-                guess = up if to_up <= to_corner else corner
-        restored.append((value + guess) & 255)
-    return restored[step:]
+def _palette(chunks: dict[bytes, bytearray]) -> np.ndarray:
+    """All 256 colours; as in other decoders, those that the file leaves out are black."""
+    if not chunks[b"PLTE"] or len(chunks[b"PLTE"]) % 3:
+        raise ValueError("damaged PNG palette")
+    colours = np.frombuffer(chunks[b"PLTE"].ljust(768, b"\0"), np.uint8, 768).reshape(-1, 3)
+    if b"tRNS" not in chunks:
+        return colours
+    alpha = np.frombuffer(chunks[b"tRNS"].ljust(256, b"\xff"), np.uint8, 256)
+    return np.column_stack([colours, alpha])
+
+
+def _unfilter(group: Sequence[Lines]) -> None:
+    """A pixel depends on those to its left and above, so a diagonal of all images goes at once."""
+    height, width, pixel_bytes = np.max([lines.values.shape for lines in group], axis=0).tolist()
+    canvas = np.zeros((height + 1, width + 1, len(group), pixel_bytes), np.int16)
+    kinds = np.zeros((height + 1, len(group), pixel_bytes), np.uint8)
+    regions = [np.s_[1 : 1 + len(lines.kinds), 1 : 1 + lines.values.shape[1]] for lines in group]
+    for number, (lines, (rows, columns)) in enumerate(zip(group, regions)):
+        canvas[rows, columns, number], kinds[rows, number] = lines.values, lines.kinds[:, None]
+
+    pixels = canvas.reshape((height + 1) * (width + 1), -1)
+    uses = np.int16(kinds.reshape(height + 1, -1) == np.c_[[SUB, UP, AVERAGE, PAETH]][..., None])
+    for diagonal in range(2, height + width + 1):
+        top, bottom = max(1, diagonal - width), min(height, diagonal - 1)
+        start, stop = top * width + diagonal, bottom * width + diagonal + 1
+        neighbours = (pixels[start - n : stop - n : width] for n in (1, width + 1, width + 2))
+        left, up, corner = map(np.ascontiguousarray, neighbours)
+        to_left, to_up = abs(up - corner), abs(left - corner)
+        to_corner = abs(left + up - 2 * corner)
+        nearest = corner + (up - corner) * (to_up <= to_corner)
+        nearest += (left - nearest) * (to_left <= np.minimum(to_up, to_corner))
+        by_left, by_up, by_average, by_nearest = uses[:, top : bottom + 1]
+        guess = left * by_left + up * by_up + (left + up >> 1) * by_average + nearest * by_nearest
+        pixels[start:stop:width] = guess + pixels[start:stop:width] & 255
+
+    for number, (lines, (rows, columns)) in enumerate(zip(group, regions)):
+        lines.values[...] = canvas[rows, columns, number]
+
+
+def _samples(file: Parsed) -> np.ndarray:
+    image = np.empty((*file.shape[:2], SAMPLES_PER_PIXEL[file.colour]), np.uint8)
+    for (row, column, row_step, column_step), lines in file.passes.items():
+        part = image[row::row_step, column::column_step]
+        samples = _unpack(lines.values.reshape(len(part), -1), file.depth)
+        part[:] = samples[:, : part[0].size].reshape(part.shape)
+    if file.colour == PALETTE:
+        return file.palette[image[..., 0]]
+    if file.colour == GREY_ALPHA:
+        return image[..., [0, 0, 0, 1]]
+    return image * (255 // (2**file.depth - 1)) if file.depth < 8 else image
 
 
 def _unpack(rows: np.ndarray, depth: int) -> np.ndarray:

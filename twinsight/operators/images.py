@@ -1,52 +1,58 @@
 """Files to image rows, and image rows to other sizes, channels and tensors.
 
-Every step here is a narrow map, so it shuffles nothing and accepts a stream as well.
+Every change here is a narrow map, so it shuffles nothing and accepts a stream as well.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsight.functions import images as pixels
-from twinsight.functions.images import decode, fits_model, is_well_formed
+from twinsight.functions.images import MODEL_SHAPE, Shape, fits_model, is_well_formed
 from twinsight.functions.names import SPLITS, has_depth
 from twinsight.kernels.network import IMAGE_CHANNELS, IMAGE_SIZE, SAMPLE_DIVISOR
+from twinsight.operators.joins import sparse_join
+from twinsight.session import checkpoint
 
 
 def decode_files(files: DataFrame, normalise: bool = False) -> DataFrame:
-    """Replace ``content`` by format, shape, pixels and mean level; all null if undecodable."""
-    others = [name for name in files.columns if name != "content"]
-    decoded = files.select(*others, decode("content", normalise).alias("image"))
-    return decoded.select(*others, "image.*")
+    """Replace ``content`` by format, shape, pixels and mean level, or else by the ``fault``."""
+    return _in_place_of_content(files, pixels.decode("content", normalise))
+
+
+def judge_files(files: DataFrame) -> DataFrame:
+    """``decode_files`` without pixels and mean level, and so without most of the work."""
+    return _in_place_of_content(files, pixels.verdict("content"))
 
 
 def decode_class_tree(files: DataFrame) -> DataFrame:
-    """Decode ``split/class/name`` files. ``reason`` says why a file gives no labelled image."""
-    placed, segments = has_depth("path", 3), F.split("path", "/")
-    labelled = files.select(
-        "path",
-        F.get(segments, 0).alias("split"),
-        F.get(segments, 1).alias("class_key"),
-        F.get(segments, 2).alias("file_name"),
-        F.when(placed, F.col("content")).alias("content"),
-    )
-    reason = F.when(~placed, "misplaced").when(F.col("pixels").isNull(), "undecodable")
-    return decode_files(labelled).withColumn("reason", reason)
+    """The ``split/class/name`` files that are complete images, decoded and labelled."""
+    return decode_files(_labelled(files)).where("fault IS NULL").drop("fault")
 
 
-def decode_training_tree(files: DataFrame) -> DataFrame:
-    """``decode_class_tree``, also rejecting other roots and shapes that the network cannot take."""
+def judge_training_tree(files: DataFrame) -> DataFrame:
+    """``path``, ``split``, ``class_key`` and, if the network cannot use a file, the ``reason``."""
     reason = F.coalesce(
-        F.when(~F.col("split").isin(*SPLITS), "misplaced"),
-        "reason",
-        F.when(~fits_model(), "bad_shape"),
+        F.when(~(has_depth("path", 3) & F.col("split").isin(*SPLITS)), "misplaced"),
+        "fault",
+        F.when(~pixels.has_model_shape(), "bad_shape"),
     )
-    return decode_class_tree(files).withColumn("reason", reason)
+    judged = judge_files(_labelled(files))
+    return judged.select("path", "split", "class_key", reason.alias("reason"))
 
 
 def left_out(files: DataFrame, decoded: DataFrame) -> DataFrame:
-    """The files that stored rows lack, as undecodable. Paths suffice, so none is decoded twice."""
-    missing = files.select("path").join(decoded, "path", "left_anti")
-    return missing.withColumn("reason", F.lit("undecodable"))
+    """The files that stored rows lack, with their fault as ``reason``. Only they are judged."""
+    missing = checkpoint(files.select("path").join(decoded, "path", "left_anti"))
+    judged = judge_files(sparse_join(files, missing, "path", "semi"))
+    return judged.selectExpr("path", "fault AS reason")
+
+
+def common_shape(images: DataFrame) -> Shape | None:
+    """The height, width and channels that all images must share; None if there is no image."""
+    shapes = list(map(tuple, images.select("height", "width", "channels").distinct().take(2)))
+    if len(shapes) > 1:
+        raise ValueError(f"the images differ in shape, such as {shapes[0]} and {shapes[1]}")
+    return shapes[0] if shapes else None
 
 
 def malformed(images: DataFrame) -> DataFrame:
@@ -54,9 +60,9 @@ def malformed(images: DataFrame) -> DataFrame:
     return _with_reason(images.where(~is_well_formed()))
 
 
-def unfit_for_model(images: DataFrame) -> DataFrame:
+def unfit_for_model(images: DataFrame, shape: Shape = MODEL_SHAPE) -> DataFrame:
     """Id, declared shape and reason of every image that the network cannot take as it is."""
-    return _with_reason(images.where(~fits_model()))
+    return _with_reason(images.where(~fits_model(shape)))
 
 
 def resize(images: DataFrame, height: int = IMAGE_SIZE, width: int = IMAGE_SIZE) -> DataFrame:
@@ -88,6 +94,22 @@ def with_tensor(images: DataFrame, divisor: float = SAMPLE_DIVISOR) -> DataFrame
     return images.where(is_well_formed()).withColumns(columns)
 
 
+def _in_place_of_content(files: DataFrame, fields: Column) -> DataFrame:
+    others = [name for name in files.columns if name != "content"]
+    return files.select(*others, fields.alias("image")).select(*others, "image.*")
+
+
+def _labelled(files: DataFrame) -> DataFrame:
+    segments = F.split("path", "/")
+    return files.select(
+        "path",
+        F.get(segments, 0).alias("split"),
+        F.get(segments, 1).alias("class_key"),
+        F.get(segments, 2).alias("file_name"),
+        F.when(has_depth("path", 3), F.col("content")).alias("content"),
+    )
+
+
 def _changed(images: DataFrame, new_pixels, **shape: int) -> DataFrame:
     columns = {name: F.lit(size) for name, size in shape.items()}
     return images.where(is_well_formed()).withColumns({**columns, "pixels": new_pixels})

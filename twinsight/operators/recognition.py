@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from twinsight.functions.vectors import is_usable
 from twinsight.kernels.network import Weights
-from twinsight.operators.images import decode_training_tree
+from twinsight.operators.images import decode_files, judge_training_tree
 from twinsight.operators.inference import embed
-from twinsight.operators.joins import is_small, lookup
+from twinsight.operators.joins import is_small, lookup, sparse_join
 from twinsight.operators.neighbors import nearest
 from twinsight.session import checkpoint
 
@@ -39,10 +39,10 @@ def classify(queries: DataFrame, known: DataFrame) -> DataFrame:
 
 def encode_class_examples(tree_files: DataFrame, weights: Weights) -> DataFrame:
     """``id`` (the path) and ``vector`` of the first usable picture in each train class folder."""
-    pictures = decode_training_tree(tree_files.where(F.col("path").startswith("train/")))
-    first = F.min_by(F.struct("path", "height", "width", "channels", "pixels"), "path")
-    examples = pictures.where("reason IS NULL").groupBy("class_key").agg(first.alias("example"))
-    encoded = embed(examples.select("example.*"), weights)
+    files = tree_files.where(F.col("path").startswith("train/"))
+    classes = judge_training_tree(files).where("reason IS NULL").groupBy("class_key")
+    firsts = checkpoint(classes.agg(F.min("path").alias("path")).select("path"))
+    encoded = embed(decode_files(sparse_join(files, firsts, "path", "semi")), weights)
     return checkpoint(encoded.selectExpr("path AS id", "embedding AS vector"))
 
 

@@ -1,18 +1,23 @@
 """Writing files into folder trees: normalised copies, and one folder per class.
 
 Several sources can claim one name. The claims are settled on paths alone, and only the winners'
-bytes are written, so the outcome never depends on which task finishes last.
+bytes are written, so the outcome never depends on which task finishes last. A file that nothing
+contests is written by the task that reads it.
 
-Next to its tree, each job leaves the tables ``quarantine``, ``clashes`` and, last, ``report``.
+A file lies at its ``out_path``, unless no file can: the name may be impossible, or be needed for a
+folder as well. The report's ``stored_path`` says where each file really is.
+
+Next to its tree, each job leaves the tables ``quarantine``, ``clashes``, ``leftovers`` (files of
+earlier runs that no source accounts for any more) and, last, ``report``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsight.functions.images import if_decodable, normalised_png
-from twinsight.functions.names import HELD_OUT_COLLECTION, class_of, png_path, routed_path
+from twinsight.functions.images import normalised_png, verdict
+from twinsight.functions.names import HELD_OUT_COLLECTION, class_of, png_path, routed_path, storable
 from twinsight.operators.images import decode_files
-from twinsight.operators.joins import broadcast_if_small
+from twinsight.operators.joins import sparse_join
 from twinsight.session import checkpoint, run_together
 from twinsight.sources.batches import BatchTable
 from twinsight.sources.folders import read_listed, write_files
@@ -21,6 +26,8 @@ from twinsight.sources.outputs import current_version, read_output, write_and_re
 NORMALISED_TREE = "normalised"
 CLASS_TREES = "classes"
 
+_CLAIM = ("path", "out_path", "reason")
+
 
 def convert_files(files: DataFrame, folder: str) -> DataFrame:
     """Mirror ``files`` as network-sized RGBA PNGs, and return one report row per source.
@@ -28,7 +35,7 @@ def convert_files(files: DataFrame, folder: str) -> DataFrame:
     The pixel figures in the report are taken from the files as read back.
     """
     converted = _converted(files)
-    claims = _settle(converted.select("path", "out_path", "reason"))
+    claims = _make_way(_settle(converted.select(*_CLAIM, F.col("modified_at").alias("age"))))
     written = decode_files(_write_winners(converted, claims, folder, NORMALISED_TREE))
     digest = F.when(F.col("source_format") == "png", F.md5("pixels"))
     figures = written.select("path", "length", "mean_level", digest.alias("pixel_md5"))
@@ -44,7 +51,8 @@ class GrowingTree:
 
     def __init__(self, folder: str):
         self._folder = folder
-        self.sources = BatchTable(folder, "sources", "path string, out_path string")
+        source = "path string, out_path string, modified_at timestamp"
+        self.sources = BatchTable(folder, "sources", source)
         self.quarantine = BatchTable(folder, "quarantine", "path string, reason string")
 
     def is_new(self) -> bool:
@@ -56,11 +64,13 @@ class GrowingTree:
         update_no, known = self.sources.last_batch() + 1, self.sources.read(spark)
         if update_no:
             added = checkpoint(files.select("path").join(known, "path", "left_anti"))
-            files = files.join(broadcast_if_small(added), "path", "left_semi")
+            files = sparse_join(files, added, "path", "semi")
         converted = _converted(files)
         if not converted.isEmpty():
-            earlier = known.selectExpr("path", "out_path", "NULL AS reason")
-            claims = _settle(converted.select("path", "out_path", "reason").union(earlier))
+            new = converted.withColumn("batch_no", F.lit(update_no))
+            sources = new.unionByName(known, allowMissingColumns=True)
+            claims = sources.select(*_CLAIM, F.struct("batch_no", "modified_at").alias("age"))
+            claims = _make_way(_settle(claims))
             written = _write_winners(converted, claims, self._folder, NORMALISED_TREE)
             rejected = converted.where("reason IS NOT NULL")
             run_together(spark, written.count, lambda: self.quarantine.write(rejected, update_no))
@@ -77,7 +87,7 @@ class GrowingTree:
 def route_files(files: DataFrame, folder: str, held_out: str = HELD_OUT_COLLECTION) -> DataFrame:
     """Copy ``files`` unchanged to ``split/class/name``, and return one report row per source."""
     routes = with_route(files, held_out).select("path", "class_key", "out_path", "reason")
-    claims = _settle(checkpoint(routes))
+    claims = _settle(checkpoint(routes)).withColumn("stored_path", storable("out_path"))
     addressed = files.withColumn("out_path", routed_path("path", held_out))
     written = _write_winners(addressed, claims, folder, CLASS_TREES)
     figures = written.select("path", "length", F.md5("content").alias("content_md5"))
@@ -85,10 +95,11 @@ def route_files(files: DataFrame, folder: str, held_out: str = HELD_OUT_COLLECTI
 
 
 def with_route(files: DataFrame, held_out: str = HELD_OUT_COLLECTION) -> DataFrame:
-    """Add ``class_key``, and either an ``out_path`` or the ``reason`` why there is none."""
-    reason = F.when(F.isnull("class_key"), "no_class").when(F.isnull("content"), "undecodable")
-    judged = files.withColumns({"class_key": class_of("path"), "content": if_decodable("content")})
-    judged = judged.withColumn("reason", reason)
+    """Replace ``content`` by ``class_key``, and an ``out_path`` or the ``reason`` for none."""
+    fault = verdict(F.when(F.isnotnull("class_key"), F.col("content")))["fault"]
+    reason = F.when(F.isnull("class_key"), "no_class").otherwise(fault)
+    judged = files.withColumn("class_key", class_of("path")).withColumn("reason", reason)
+    judged = judged.drop("content")
     return judged.withColumn("out_path", F.when(F.isnull("reason"), routed_path("path", held_out)))
 
 
@@ -104,17 +115,18 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
 def read_tree(spark: SparkSession, folder: str, tree: str) -> DataFrame:
     """The files of a finished tree, found through its report rather than by listing folders."""
     written = read_report(spark, folder).where("status = 'written'")
-    listing = written.selectExpr("out_path AS path", "length")
-    return read_listed(listing, f"{folder}/{tree}", written=True)
+    listing = written.selectExpr("out_path AS path", "stored_path", "length")
+    return read_listed(listing, f"{folder}/{tree}", "stored_path").drop("stored_path")
 
 
 def _converted(files: DataFrame) -> DataFrame:
-    converted = files.select("path", normalised_png("content").alias("png"))
+    converted = files.select("path", "modified_at", normalised_png("content").alias("png"))
     return checkpoint(
         converted.select(
             "path",
-            F.when(F.isnotnull("png"), png_path("path")).alias("out_path"),
-            F.when(F.isnull("png"), "undecodable").alias("reason"),
+            "modified_at",
+            F.when(F.isnull("png.fault"), png_path("path")).alias("out_path"),
+            F.col("png.fault").alias("reason"),
             F.col("png.file_format").alias("source_format"),
             "png.content",
         )
@@ -130,10 +142,48 @@ def _settle(claims: DataFrame) -> DataFrame:
     return checkpoint(marked.withColumn("status", status))
 
 
+def _make_way(claims: DataFrame) -> DataFrame:
+    """Add ``stored_path``. Of a file and a folder of one name, the older by ``age`` keeps it.
+
+    So a tree that grows file by file ends up as the one that is written at once.
+    """
+    files = claims.where("out_path IS NOT NULL")
+    ancestors = (
+        files.where(F.col("out_path").contains(".png/"))
+        .selectExpr("out_path", "age", "explode(sequence(1, size(split(out_path, '/')) - 1)) AS n")
+        .withColumn("name", F.expr("substring_index(out_path, '/', n)"))
+    )
+    folders = checkpoint(ancestors.groupBy("name", "n").agg(F.min("age").alias("folder_age")))
+    if folders.isEmpty():
+        return claims.withColumn("stored_path", storable("out_path"))
+    clashes = sparse_join(files.selectExpr("out_path AS name", "age"), folders, "name")
+    clashes = clashes.groupBy("name", "n").agg(F.expr("bool_or(age < folder_age) AS file_stays"))
+    moved_files = clashes.where("NOT file_stays").selectExpr("name AS out_path", "n")
+    moved_folders = ancestors.join(clashes.where("file_stays"), "name", "semi")
+    moves = moved_files.union(moved_folders.select("out_path", "n")).groupBy("out_path")
+    moves = checkpoint(moves.agg(F.expr("collect_set(n - 1) AS displaced")))
+    moved = sparse_join(claims, moves, "out_path", "left")
+    place = storable("out_path", F.col("displaced"))
+    return moved.select(*claims.columns, place.alias("stored_path"))
+
+
 def _write_winners(files: DataFrame, claims: DataFrame, folder: str, tree: str) -> DataFrame:
-    winners = claims.where("status = 'written'").select("path")
-    chosen = files.join(broadcast_if_small(winners), "path", "left_semi")
-    return write_files(chosen, folder, tree).withColumn("length", F.length("content").cast("long"))
+    """The tasks are told only of the exceptions: the files to skip, and those that go elsewhere."""
+    exceptions = claims.where("status != 'written' OR stored_path != out_path")
+    exceptions = checkpoint(exceptions.select("path", "status", "stored_path"))
+    marked = sparse_join(files, exceptions, "path", "left")
+    chosen = marked.where("status IS NULL OR status = 'written'")
+    placed = chosen.withColumn("stored_path", F.coalesce("stored_path", "out_path"))
+    return write_files(placed, folder, tree).withColumn("length", F.length("content").cast("long"))
+
+
+def _leftovers(claims: DataFrame, folder: str) -> DataFrame:
+    in_use = claims.where("status = 'written'").select("stored_path")
+    if not is_finished(folder):
+        return in_use.limit(0)
+    spark = claims.sparkSession
+    earlier = read_report(spark, folder).where("status = 'written'").select("stored_path")
+    return earlier.union(read_output(spark, folder, "leftovers")).subtract(in_use)
 
 
 def _account(claims: DataFrame, figures: DataFrame, folder: str) -> DataFrame:
@@ -144,5 +194,7 @@ def _account(claims: DataFrame, figures: DataFrame, folder: str) -> DataFrame:
         lambda: checkpoint(figures),
         lambda: write_table(rejected, folder, "quarantine"),
         lambda: write_table(clashes, folder, "clashes"),
+        lambda: write_table(_leftovers(claims, folder), folder, "leftovers"),
     )
-    return write_and_read(claims.drop("reason").join(figures, "path", "left"), folder, "report")
+    report = claims.drop("reason", "age").join(figures, "path", "left")
+    return write_and_read(report, folder, "report")

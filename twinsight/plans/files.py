@@ -41,7 +41,8 @@ def read_images(
     """
     folder = job_folder(spark, out_dir, "read_images")
     files = read_files(spark, data_dir, "raw_files", folders)
-    images = write_and_read(decode_files(files).where("pixels IS NOT NULL"), folder, "images")
+    decoded = decode_files(files).where("fault IS NULL").drop("fault")
+    images = write_and_read(decoded, folder, "images")
     quarantine = write_and_read(left_out(files, images), folder, "quarantine")
     shape, digest = ["height", "width", "channels"], pixel_digest().alias("pixel_md5")
     described = images.select("path", "file_format", *shape, "mean_level", digest)
@@ -61,9 +62,8 @@ def read_class_tree(
     """
     folder = job_folder(spark, out_dir, "read_class_tree")
     files = read_files(spark, data_dir, "tree_files", folders)
-    accepted = decode_class_tree(files).where("reason IS NULL").drop("reason")
-    images = write_and_read(accepted, folder, "images")
-    reason = F.when(has_depth("path", 3), "undecodable").otherwise("misplaced")
+    images = write_and_read(decode_class_tree(files), folder, "images")
+    reason = F.when(has_depth("path", 3), F.col("reason")).otherwise("misplaced")
     write_table(left_out(files, images).withColumn("reason", reason), folder, "quarantine")
     return images.select("path", "split", "class_key", "file_name", *IMAGE_COLUMNS)
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from twinsight.functions.names import HELD_OUT_COLLECTION
 from twinsight.operators.catalog import bucket_length
-from twinsight.operators.joins import broadcast_if_small
 from twinsight.plans.models import (
     BASE_EPOCH,
     HEAD_RUN,
@@ -22,13 +21,14 @@ from twinsight.plans.models import (
     stored_network,
 )
 from twinsight.session import job_folder
-from twinsight.sources.folders import list_folders, read_files, with_content
+from twinsight.sources.folders import UnpackedTable, list_folders, read_files, with_content
 from twinsight.sources.tables import read_table
 from twinsight.streaming.files import ArrivalReport, FileDeliveries, ImageIngest, Router
 from twinsight.streaming.images import Embedder, PositivePairs
 from twinsight.streaming.learning import FineTuner
-from twinsight.streaming.replay import DEFAULT_BATCHES, replay, table_stream, watch_folders
+from twinsight.streaming.replay import DEFAULT_BATCHES, folder_stream, replay, table_stream
 from twinsight.streaming.scores import HourlyMetrics, LatestScores, PairScorer
+from twinsight.training.shards import LOCAL_PAIRS
 from twinsight.training.state import PLAIN
 
 
@@ -58,13 +58,14 @@ def stream_route(
 ) -> DataFrame:
     """Route a stream of file paths into train and test trees with one folder per class.
 
-    The paths come from ``file_arrivals``. With ``folders``, each file in them is announced once, at
-    the time of its last change.
+    The paths come from ``file_arrivals``; ``raw_files`` is unpacked once, so a batch reads only
+    its own files. With ``folders``, each file in them is announced once, at its last change.
     """
     folder = job_folder(spark, out_dir, "stream_route")
     if folders is None:
-        files = read_files(spark, data_dir, "raw_files").select("path", "content")
-        job = Router(folder, lambda paths: files.join(broadcast_if_small(paths), "path"), held_out)
+        files = UnpackedTable(folder)
+        files.update(read_files(spark, data_dir, "raw_files"))
+        job = Router(folder, files.fetch, held_out)
         return job.drain(table_stream(spark, data_dir, "file_arrivals", folder, n_batches))
     arrivals = list_folders(spark, data_dir, folders).select(
         F.xxhash64("path").alias("arrival_id"), "path", F.col("modified_at").alias("announced_at")
@@ -93,7 +94,7 @@ def stream_normalize_route(
     job = ImageIngest(job_folder(spark, out_dir, "stream_normalize_route"), held_out)
     if folders is None:
         return job.drain(table_stream(spark, data_dir, "raw_files", job.folder, n_batches))
-    return job.drain(watch_folders(spark, data_dir, folders))
+    return job.drain(folder_stream(spark, data_dir, folders, job.folder, n_batches))
 
 
 def stream_positive_pairs(
@@ -164,12 +165,16 @@ def stream_fine_tune(
     epoch: int = 1,
     seed: int = 0,
     n_batches: int = DEFAULT_BATCHES,
+    local_pairs: int = LOCAL_PAIRS,
 ) -> DataFrame:
-    """Improve a stored model from labelled pairs as they arrive, and compare before with after."""
+    """Improve a stored model from labelled pairs as they arrive, and compare before with after.
+
+    Each batch is learnt like an epoch of the other trainers, by local models of ``local_pairs``.
+    """
     images = read_table(spark, data_dir, "images")
     weights = stored_network(spark, model_dir or data_dir, run, epoch)
     folder = job_folder(spark, out_dir, "stream_fine_tune")
-    job = FineTuner(folder, images, weights, replace(PLAIN, seed=seed))
+    job = FineTuner(folder, images, weights, replace(PLAIN, seed=seed), local_pairs)
     stages = job.drain(table_stream(spark, data_dir, "image_pairs", folder, n_batches))
     final = job.store.latest()
     publish(final.weights, folder, job.store.name, final.epoch)

@@ -4,20 +4,23 @@ Spark's own file sources pass over empty files and names that start with ``.`` o
 the whole listing in one process. Here every file counts, and the listing is itself a DataFrame.
 """
 
-import hashlib
 from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinsight.arrow import Batches, batch_udf, map_batches
+from twinsight.functions import ColumnOrName
+from twinsight.functions.names import NAME_BYTES
+from twinsight.operators.joins import sparse_join
 from twinsight.session import checkpoint, parallelism, qualified, small_frame
+from twinsight.sources.batches import BatchTable
 from twinsight.sources.tables import read_spread
 from twinsight.storage import Folder
 
-NAME_BYTES = 255
 LISTING_BATCH_ROWS = 10_000
 TASK_BYTES = 64 * 2**20
 
@@ -38,7 +41,8 @@ def list_folders(
 ) -> DataFrame:
     """``path`` (relative to ``root``), ``modified_at`` and ``length`` of the files in ``folders``.
 
-    Each level of the tree is one Spark job that lists its folders in parallel.
+    Each level of the tree is one Spark job that lists its folders in parallel. On a mounted disk it
+    reads only their names, and all tasks then share the work of asking for each file's details.
     """
     root = qualified(spark, root)
 
@@ -47,7 +51,13 @@ def list_folders(
         for batch in batches:
             for parent in batch["path"].to_pylist():
                 for page in tree.pages(parent, LISTING_BATCH_ROWS):
-                    yield _entry_rows(f"{parent}/" if parent else "", page)
+                    prefix = f"{parent}/" if parent else ""
+                    yield _entry_rows([prefix + entry.base_name for entry in page], page)
+
+    def add_details(batches: Batches) -> Batches:
+        for batch in batches:
+            paths = batch["path"].to_pylist()
+            yield _entry_rows(paths, Folder(root).details(paths))
 
     starts = {"" if folder == "." else folder.strip("/") for folder in folders}
     if recursive:
@@ -57,33 +67,37 @@ def list_folders(
         parents = parents.repartition(parallelism(spark), "path")
         levels.append(checkpoint(map_batches(parents, list_level, _ENTRY_SCHEMA)))
         parents = levels[-1].where("is_folder").select("path")
-    return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+    files = reduce(DataFrame.union, levels).where("NOT is_folder")
+    if Folder(root).is_mounted:
+        names = files.select("path").repartition(parallelism(spark), "path")
+        files = checkpoint(map_batches(names, add_details, _ENTRY_SCHEMA))
+    return files.drop("is_folder")
 
 
-def read_listed(listing: DataFrame, root: str, written: bool = False) -> DataFrame:
+def read_listed(listing: DataFrame, root: str, place: ColumnOrName = "path") -> DataFrame:
     """``with_content`` for rows that also have a ``length``, in tasks of about ``TASK_BYTES``."""
     (size,) = listing.selectExpr("coalesce(sum(length), 0)").first()
     tasks = max(parallelism(listing.sparkSession), size // TASK_BYTES + 1)
-    return with_content(listing.repartition(tasks, "path"), root, written)
+    return with_content(listing.repartition(tasks, "path"), root, place)
 
 
-def with_content(paths: DataFrame, root: str, written: bool = False) -> DataFrame:
+def with_content(paths: DataFrame, root: str, place: ColumnOrName = "path") -> DataFrame:
     """Add the ``content`` of each ``path`` under ``root``, or null if there is no such file.
 
-    ``written`` says that ``write_files`` made the tree. Filters and semi-joins on the result are
-    applied before any file is opened.
+    ``place`` says where the files lie, if not at their paths. Filters and semi-joins on the result
+    are applied before any file is opened.
     """
-    root, locate = qualified(paths.sparkSession, root), stored_path if written else _confined
+    root = qualified(paths.sparkSession, root)
 
     def read_content(names: pa.Array) -> pa.Array:
-        tree, places = Folder(root), map(locate, names.to_pylist())
-        return pa.array([_read_if_present(tree, place) for place in places], pa.binary())
+        tree = Folder(root)
+        return pa.array([_read_if_present(tree, name) for name in names.to_pylist()], pa.binary())
 
-    return paths.withColumn("content", batch_udf(read_content, "binary")("path"))
+    return paths.withColumn("content", batch_udf(read_content, "binary")(place))
 
 
 def write_files(files: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write each row's ``content`` to ``out_path`` in the tree ``name`` of a job's folder.
+    """Write each row's ``content`` to its ``stored_path`` in the tree ``name`` of a job's folder.
 
     Writing happens when the result is computed, and is safe to repeat. The result holds the same
     rows, with ``content`` as read back from the tree.
@@ -92,7 +106,7 @@ def write_files(files: DataFrame, folder: str, name: str) -> DataFrame:
     def write_batches(batches: Batches) -> Batches:
         tree = Folder(f"{folder}/{name}", staging=f"{folder}/_staging")
         for batch in batches:
-            paths = [stored_path(path) for path in batch["out_path"].to_pylist()]
+            paths = batch["stored_path"].to_pylist()
             for path, content in zip(paths, batch["content"].to_pylist()):
                 tree.write(path, content)
             written = pa.array([tree.read(path) for path in paths], batch["content"].type)
@@ -101,26 +115,32 @@ def write_files(files: DataFrame, folder: str, name: str) -> DataFrame:
     return map_batches(files, write_batches, files.schema)
 
 
-def stored_path(path: str) -> str:
-    """Where a written tree keeps ``path``: the path itself, unless that could go wrong.
+class UnpackedTable:
+    """A file table laid out by path in a job's folder, so that any file can be fetched alone.
 
-    Paths come from data. A segment is replaced by its digest if no file system could hold it, if it
-    would lead out of the tree, or if it is a folder whose name a converted file might need.
+    Announced paths come in no order, so every batch of them would otherwise read the whole table.
     """
-    *folders, name = path.split("/")
-    folders = [_digest(folder) if folder.endswith(".png") else folder for folder in folders]
-    return _confined("/".join([*folders, name]))
 
+    def __init__(self, folder: str):
+        self._folder = folder
+        self._unpacked = BatchTable(folder, "unpacked", "path string, modified_at timestamp")
 
-def _confined(path: str) -> str:
-    def is_possible(name: str) -> bool:
-        return name not in ("", ".", "..") and "\0" not in name and len(name.encode()) <= NAME_BYTES
+    def update(self, files: DataFrame) -> None:
+        """Unpack the files that are new or have changed since the last call."""
+        update_no = self._unpacked.last_batch() + 1
+        if update_no:
+            version, known = ["path", "modified_at"], self._unpacked.read(files.sparkSession)
+            changed = files.select(version).join(known, version, "anti").select("path")
+            files = sparse_join(files, checkpoint(changed), "path", "semi")
+        placed = files.where("content IS NOT NULL").withColumn("stored_path", self._place())
+        self._unpacked.write(write_files(placed, self._folder, "sources"), update_no)
 
-    return "/".join(name if is_possible(name) else _digest(name) for name in path.split("/"))
+    def fetch(self, paths: DataFrame) -> DataFrame:
+        return with_content(paths, f"{self._folder}/sources", self._place())
 
-
-def _digest(name: str) -> str:
-    return "%" + hashlib.sha256(name.encode()).hexdigest()
+    @staticmethod
+    def _place() -> Column:
+        return F.overlay(F.sha2("path", 256), F.lit("/"), 3, 0)
 
 
 def _lies_in(folder: str, other: str) -> bool:
@@ -128,16 +148,20 @@ def _lies_in(folder: str, other: str) -> bool:
 
 
 def _read_if_present(tree: Folder, path: str) -> bytes | None:
+    """Paths may come from data, and none is allowed to lead out of the tree."""
+    names = path.encode().split(b"/")
+    if "\0" in path or {b"", b".", b".."} & set(names) or max(map(len, names)) > NAME_BYTES:
+        return None
     try:
         return tree.read(path)
     except FileNotFoundError:
         return None
 
 
-def _entry_rows(prefix: str, entries: list[FileInfo]) -> pa.RecordBatch:
+def _entry_rows(paths: list[str], entries: list[FileInfo]) -> pa.RecordBatch:
     return pa.record_batch(
         {
-            "path": pa.array([prefix + entry.base_name for entry in entries], pa.string()),
+            "path": pa.array(paths, pa.string()),
             "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),
             "length": pa.array([entry.size for entry in entries], pa.int64()),
             "is_folder": pa.array([entry.type == FileType.Directory for entry in entries], "bool"),

@@ -27,6 +27,7 @@ class Folder:
 
     def __init__(self, location: str, staging: str | None = None):
         self.filesystem, self.root = _resolve(location)
+        self.is_mounted = isinstance(self.filesystem, pyarrow.fs.LocalFileSystem)
         self._staging = _resolve(staging)[1] if staging else f"{self.root}/_staging"
         self._make_folder = lru_cache(maxsize=4096)(self.filesystem.create_dir)
 
@@ -40,15 +41,23 @@ class Folder:
         return [entry.base_name for entry in self.filesystem.get_file_info(selector)]
 
     def pages(self, subfolder: str, size: int) -> Iterator[list[pyarrow.fs.FileInfo]]:
-        """What lies directly in a subfolder. A mounted folder is never held in memory whole."""
+        """What lies directly in a subfolder.
+
+        A mounted folder is never held in memory whole, and its entries come without ``details``.
+        """
         path = f"{self.root}/{subfolder}"
-        if isinstance(self.filesystem, pyarrow.fs.LocalFileSystem):
-            entries = (self.filesystem.get_file_info(entry.path) for entry in os.scandir(path))
+        if self.is_mounted:
+            kinds = pyarrow.fs.FileType.File, pyarrow.fs.FileType.Directory
+            entries = (pyarrow.fs.FileInfo(e.path, kinds[e.is_dir()]) for e in os.scandir(path))
         else:
             entries = iter(self.filesystem.get_file_info(pyarrow.fs.FileSelector(path)))
         while page := list(islice(entries, size)):
             yield page
 
+    def details(self, names: list[str]) -> list[pyarrow.fs.FileInfo]:
+        """The size and time of each file."""
+        return self.filesystem.get_file_info([f"{self.root}/{name}" for name in names])
+
     def read(self, name: str) -> bytes:
         with self.filesystem.open_input_stream(f"{self.root}/{name}", compression=None) as stream:
             return stream.read()

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsight.functions.images import pixel_digest
-from twinsight.functions.names import HELD_OUT_COLLECTION, class_of, split_of
+from twinsight.functions.names import HELD_OUT_COLLECTION, class_of, split_of, storable
 from twinsight.operators.images import decode_files
-from twinsight.operators.joins import broadcast_if_small, is_small, lookup
+from twinsight.operators.joins import is_small, lookup, sparse_join
 from twinsight.operators.trees import CLASS_TREES, with_route
-from twinsight.session import checkpoint, run_together
+from twinsight.session import checkpoint, parallelism, run_together
 from twinsight.sources.batches import BatchTable, KeyedTable, newest_per_key
 from twinsight.sources.folders import write_files
 from twinsight.streaming.job import StreamJob
@@ -20,7 +20,7 @@ _ARRIVAL_ORDER = ["announced_at", "arrival_id"]
 _ARRIVAL = "path string, arrival_id bigint, announced_at timestamp"
 _DELIVERY = "path string, length bigint, content_md5 string"
 _REPORTED_ARRIVAL = f"class_key string, {_ARRIVAL}, n_deliveries bigint"
-_ROUTE = f"out_path string, class_key string, {_ARRIVAL}, content_md5 string"
+_ROUTE = f"out_path string, stored_path string, class_key string, {_ARRIVAL}, content_md5 string"
 _IMAGE = (
     "path string, modified_at timestamp, split string, class_key string, file_format string,"
     " height int, width int, channels int, pixels binary, mean_level double"
@@ -71,8 +71,10 @@ class ArrivalReport(StreamJob):
 class Router(StreamJob):
     """Copies announced files into class folders; the latest announcement for a name wins.
 
-    ``fetch`` adds ``content`` to rows with distinct paths, and may drop those without a file. The
-    table ``routes`` says which arrival each tree file holds. A batch is compared with that table
+    ``fetch`` adds ``content`` to rows with a ``path``, without a shuffle. Files are fetched to be
+    judged and, if they win, again to be written, so only paths are ever shuffled or stored.
+
+    The table ``routes`` says which arrival each tree file holds. A batch is compared with the table
     as it stood before the batch, and enters it last, so a replay writes the same files again.
     """
 
@@ -90,8 +92,9 @@ class Router(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         spark, named = batch.sparkSession, batch.where("path IS NOT NULL")
-        latest = checkpoint(newest_per_key(named, ["path"], _ARRIVAL_ORDER))
-        files = checkpoint(with_route(self._fetch(latest), self._held_out))
+        fetched = self._fetch_evenly(newest_per_key(named, ["path"], _ARRIVAL_ORDER))
+        fetched = fetched.withColumn("is_missing", F.isnull("content"))
+        files = checkpoint(with_route(fetched, self._held_out))
         written, _ = run_together(
             spark,
             lambda: self._write_newer(files, self.routes.read(spark, before=batch_no)),
@@ -113,19 +116,25 @@ class Router(StreamJob):
             "content_md5",
         )
 
+    def _fetch_evenly(self, paths: DataFrame) -> DataFrame:
+        """Paths are so short that Spark would leave them, and so all the reading, to few tasks."""
+        return self._fetch(paths.repartition(parallelism(paths.sparkSession), "path"))
+
     def _write_newer(self, files: DataFrame, routes: DataFrame) -> DataFrame:
         """Write the files whose arrival is later than all others for their name, now and before."""
         claims = files.where("reason IS NULL").withColumn("is_stored", F.lit(False))
-        holders = routes.join(broadcast_if_small(claims.select("out_path")), "out_path", "semi")
+        holders = sparse_join(routes, claims.select("out_path"), "out_path", "semi")
         holders = holders.withColumn("is_stored", F.lit(True))
         claims = claims.unionByName(holders, allowMissingColumns=True)
         winners = newest_per_key(claims, ["out_path"], [*_ARRIVAL_ORDER, "is_stored"])
-        written = write_files(winners.where("NOT is_stored"), self.folder, CLASS_TREES)
+        placed = winners.where("NOT is_stored").withColumn("stored_path", storable("out_path"))
+        written = write_files(self._fetch_evenly(placed), self.folder, CLASS_TREES)
         return checkpoint(written.withColumn("content_md5", F.md5("content")).drop("content"))
 
     @staticmethod
     def _unroutable(arrivals: DataFrame, files: DataFrame) -> DataFrame:
-        verdicts = files.selectExpr("path", "coalesce(reason, 'routed') AS reason")
+        found = files.where("NOT is_missing")
+        verdicts = found.selectExpr("path", "coalesce(reason, 'routed') AS reason")
         judged = lookup(arrivals, verdicts, {"path": ""}, "path", "left", small=is_small(files))
         return judged.fillna("no_file", "reason").where("reason != 'routed'").distinct()
 
@@ -147,7 +156,7 @@ class ImageIngest(StreamJob):
             class_of("path").alias("class_key"),
             F.when(class_of("path").isNotNull(), F.col("content")).alias("content"),
         )
-        reason = F.when(F.isnull("class_key"), "no_class").when(F.isnull("pixels"), "undecodable")
+        reason = F.when(F.isnull("class_key"), "no_class").otherwise(F.col("fault"))
         return decode_files(labelled, normalise=True).withColumn("reason", reason)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:

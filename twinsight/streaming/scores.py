@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsight.functions.scores import has_scores, hit, is_valid, prediction
+from twinsight.functions.scores import fails, has_scores, hit, is_valid, prediction
 from twinsight.functions.times import utc_hour
 from twinsight.kernels.network import Weights
 from twinsight.operators.inference import answer_requests
+from twinsight.operators.joins import is_small
 from twinsight.session import run_together
 from twinsight.sources.batches import BatchTable, KeyedTable, newest_per_key
 from twinsight.sources.tables import SCHEMAS
@@ -33,11 +34,11 @@ class PairScorer(StreamJob):
 
     def __init__(self, folder: str, vectors: DataFrame, head: Weights):
         super().__init__(folder)
-        self._vectors, self._head = vectors, head
+        self._vectors, self._head, self._small = vectors, head, is_small(vectors)
         self.answers = BatchTable(folder, "answers", _ANSWER)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        self.answers.write(answer_requests(batch, self._vectors, self._head), batch_no)
+        self.answers.write(answer_requests(batch, self._vectors, self._head, self._small), batch_no)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.answers.read(spark).drop("batch_no")
@@ -86,7 +87,7 @@ class LatestScores(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         reason = F.when(F.expr("left_id IS NULL OR right_id IS NULL"), "missing_id")
-        reason = reason.when(~has_scores(), "bad_score")
+        reason = reason.when(fails(has_scores()), "bad_score")
         return stream.withColumns({"reason": reason, "prediction": prediction()})
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
