@@ -16,13 +16,6 @@ from twinsight.plans.registry import JOBS
 from twinsight.session import small_frame, temporary_defaults
 
 
-@pytest.fixture
-def nothing_is_small(monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_VECTORS", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
-
-
 @pytest.fixture
 def partitions_stay_apart(spark):
     with temporary_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
@@ -57,7 +50,9 @@ def test_lookup_spreads_a_hot_key(spark, nothing_is_small, partitions_stay_apart
         "stream_score_pairs",
         "unseen_class_accuracy",
         "validate_pair_sets",
+        "verification_set_distances",
         "verify_pairs",
+        "write_class_tree",
     ],
 )
 def test_salted_shuffles_give_the_same_result(spark, small, request, name):
@@ -88,6 +83,7 @@ def vector_table(spark, vectors):
 def test_exact_search_over_many_cells(spark, monkeypatch, weighted):
     for name, size in (("EXACT_CELL_POINTS", 8), ("BLOCK_POINTS", 6), ("LANE_QUERIES", 40)):
         monkeypatch.setattr(neighbors, name, size)
+    monkeypatch.setattr(neighbors, "CELL_POINTS_PER_ROOT", 0)
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 32, (12, 64))
     vectors = (centres[rng.integers(0, 12, 450)] + rng.integers(0, 3, (450, 64))) / 32
@@ -107,6 +103,7 @@ def test_exact_search_over_many_cells(spark, monkeypatch, weighted):
 
 def test_approximate_search_adapts_to_vectors_without_structure(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "APPROXIMATE_CELL_POINTS", 40)
+    monkeypatch.setattr(neighbors, "CELL_POINTS_PER_ROOT", 0)
     queries, points = np.split(np.random.default_rng(4).random((2600, 64)), [600])
     tables = vector_table(spark, queries), vector_table(spark, points)
     rows = neighbors.approximately_nearest(*tables, 5).collect()

@@ -4,15 +4,18 @@ The points are partitioned into cells around k-means centres (Lu et al., 2012).
 to some cells, where it meets the cell's points in a cogroup and leaves with at most k of them, so
 pairs of rows are never formed. Large cells are cut into blocks and popular ones into lanes of
 queries, which bounds every group whatever the data looks like.
+
+The index has two levels, both fitted on the executors: the cells, whose number grows with the root
+of the number of points, and the small leaves into which a task splits each block.
 """
 
 from collections.abc import Callable
-from functools import cached_property
-from math import ceil
+from functools import cached_property, partial
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -29,21 +32,23 @@ from twinsight.kernels.network import ENCODING_SIZE
 from twinsight.operators.ordering import first_rows
 from twinsight.session import checkpoint, parallelism, small_frame
 
-# The centres go to every executor (at most 16 MB) and are fitted on a sample (at most 128 MB).
-MAX_CELLS = 32_768
-SAMPLE_PER_CELL = 8
-MIN_SAMPLE = 1024
-CENTRE_ITERATIONS = 5
-
-# Points and queries that meet in one group.
-BLOCK_POINTS = 8192
-LANE_QUERIES = 4096
+# Cells hold this many times the root of the number of points, so ten billion points need 25,000
+# centres, which come to 13 MB on every executor.
+CELL_POINTS_PER_ROOT = 4
+SAMPLE_PER_CELL = 64
+CENTRE_ITERATIONS = 3
 
-# Points per cell. An exact search reaches many cells, so it does better with fewer and larger ones.
-EXACT_CELL_POINTS = 4096
+# The least points per cell. An exact search reaches most cells, so it does better with large ones.
+EXACT_CELL_POINTS = 16_384
 APPROXIMATE_CELL_POINTS = 512
 
-CALIBRATION_QUERIES = 256
+# Points and queries that meet in one group. While cores would be idle, lanes may be narrower.
+BLOCK_POINTS = 32_768
+LANE_QUERIES = 16_384
+NARROW_LANE_QUERIES = 256
+
+# Calibration takes so many queries that it can expect to see this many misses at every rank.
+CALIBRATION_MISSES = 8
 
 
 def nearest(
@@ -55,15 +60,20 @@ def nearest(
     differences, each times its entry in ``weights``, which may have either sign. The result has
     ``id``, ``neighbor_id``, ``distance`` and ``neighbor_rank`` from 1.
 
-    A look at a query's own cell bounds its k-th distance; it then visits every cell that the
-    triangle inequality cannot rule out.
+    A look at a query's own cell bounds its k-th distance; it then visits every other cell that
+    the triangle inequality cannot rule out.
     """
     index = _CellIndex(points, k, EXACT_CELL_POINTS, weights)
     if index.is_empty:
         return _no_neighbors(queries, points)
-    bounds = index.search_nearest_cells(queries, 1).where(F.col("neighbor_rank") == k)
-    bounded = queries.join(bounds.selectExpr("id", "distance AS bound"), "id", "left")
-    return index.search_within_bound(bounded.fillna(float("inf"), "bound"))
+    at_home = index.search_nearest_cells(queries, 1)
+    if index.n_cells == 1:
+        return at_home
+    at_home = checkpoint(at_home)
+    bounds = at_home.where(F.col("neighbor_rank") == k).selectExpr("id", "distance AS bound")
+    found = at_home.union(index.search_within_bound(queries.join(bounds, "id")))
+    once = found.repartition("id").dropDuplicates(["id", "neighbor_id"])
+    return first_rows(once, ["id"], ["distance", "neighbor_id"], k, "neighbor_rank")
 
 
 def approximately_nearest(
@@ -72,10 +82,13 @@ def approximately_nearest(
     """``nearest`` by L1 distance, looking only into the few cells closest to each query.
 
     How many is measured, not guessed: enough to reach ``recall`` on a sample of the queries. Every
-    query still gets ``k`` neighbours, with their true distances.
+    query still gets ``k`` neighbours, with their true distances. A recall so close to 1 that
+    measuring it would take more than a lane of queries is met by the exact search.
     """
     if not 0 < recall <= 1:
         raise ValueError("recall must lie in (0, 1]")
+    if (1 - recall) * LANE_QUERIES < CALIBRATION_MISSES:
+        return nearest(queries, points, k)
     index = _CellIndex(points, k, APPROXIMATE_CELL_POINTS)
     if index.is_empty:
         return _no_neighbors(queries, points)
@@ -97,9 +110,9 @@ class _CellIndex:
         n_points = points.count()
         self.is_empty = n_points == 0
         if not self.is_empty:
-            n_cells = min(ceil(n_points / cell_points), MAX_CELLS)
-            sample = self._sample(points, n_points, max(MIN_SAMPLE, SAMPLE_PER_CELL * n_cells))
-            self._centres = self._spark.sparkContext.broadcast(_fit_centres(sample, n_cells))
+            cell_points = max(cell_points, CELL_POINTS_PER_ROOT * isqrt(n_points))
+            centres = self._fit_centres(points, n_points, ceil(n_points / cell_points))
+            self.n_cells, self._centres = len(centres), self._spark.sparkContext.broadcast(centres)
             self._points = checkpoint(self._assign(points))
 
     def search_nearest_cells(self, queries: DataFrame, n_cells: int) -> DataFrame:
@@ -118,7 +131,7 @@ class _CellIndex:
         return self._search(queries.withColumn("bound", F.lit(float("inf"))), closest_cells)
 
     def search_within_bound(self, queries: DataFrame) -> DataFrame:
-        """Search every cell that may hold a point within a query's ``bound``."""
+        """Search every cell but a query's closest that may hold a point within its ``bound``."""
         centres, radii = self._centres, self._cells["radius"]
         scale, signs = self._scale, self._signs
 
@@ -127,6 +140,10 @@ class _CellIndex:
             for block in blocks(len(vectors), centres.value.size):
                 away = distance(vectors[block, None], centres.value, signs)
                 reachable = away <= with_slack(bounds[block, None] + radii)
+                # Where two centres are equally close, either may have been searched.
+                spans = np.square(vectors[block, None] - centres.value).sum(axis=2)
+                closest = spans <= with_slack(spans.min(axis=1, keepdims=True))
+                reachable &= ~closest | (closest.sum(axis=1, keepdims=True) > 1)
                 cells += [np.flatnonzero(row).astype(np.int32) for row in reachable]
             return pa.array(cells, pa.list_(pa.int32()))
 
@@ -137,7 +154,7 @@ class _CellIndex:
         n_queries = queries.count()
         if not n_queries:
             return 1
-        sample = self._sample(queries, n_queries, CALIBRATION_QUERIES)
+        sample = self._sample(queries, n_queries, ceil(CALIBRATION_MISSES / (1 - recall)))
         bounds = np.full(len(sample), np.inf)
         scale, signs, k = self._scale, self._signs, self._k
 
@@ -165,10 +182,20 @@ class _CellIndex:
 
     def _sample(self, rows: DataFrame, n_rows: int, size: int) -> np.ndarray:
         """At most ``size`` scaled vectors. The tasks thin the rows out before any are gathered."""
-        key = draw_key(0, "vector sample", "id")
-        sample = rows.where(F.pmod(key, F.lit(n_rows)) < 2 * size).orderBy(key).limit(size)
+        sample = _thinned(rows, n_rows, 2 * size + 32).orderBy(_draw()).limit(size)
         return vector_matrix(sample.toArrow()["vector"]) * self._scale
 
+    def _fit_centres(self, points: DataFrame, n_points: int, n_cells: int) -> np.ndarray:
+        """Lloyd's iterations over a sample that stays on the executors; only sums come back."""
+        centres = self._sample(points, n_points, n_cells)
+        sample = _thinned(points, n_points, SAMPLE_PER_CELL * n_cells)
+        for _ in range(CENTRE_ITERATIONS if n_cells > 1 else 0):
+            add_up = partial(_cell_sums, centres=centres, scale=self._scale)
+            sums = map_batches(sample, add_up, "place long, total double, size long")
+            means = sums.groupBy("place").agg(F.expr("sum(total) / sum(size) AS mean")).toArrow()
+            centres = means.sort_by("place")["mean"].to_numpy().reshape(-1, centres.shape[1])
+        return centres
+
     def _assign(self, points: DataFrame) -> DataFrame:
         centres, scale = self._centres, self._scale
 
@@ -185,12 +212,17 @@ class _CellIndex:
         cells = batch_udf(choose_cells, "array<int>")("vector", "bound")
         planned = checkpoint(queries.select("id", "vector", "bound", cells.alias("cells")))
         visits = planned.select("id", "vector", "bound", F.explode("cells").alias("cell"))
-        layout = [
-            (cell, ceil(self._cells["size"][cell] / BLOCK_POINTS), ceil(n_visits / LANE_QUERIES))
-            for cell, n_visits in visits.groupBy("cell").count().collect()
-            if self._cells["size"][cell]
-        ]
-        one_row_per_cell = small_frame(self._spark, layout, "cell int, blocks int, lanes int")
+        demand = dict(visits.groupBy("cell").count().collect())
+        even_lane = ceil(sum(demand.values()) / parallelism(self._spark))
+        lane = min(LANE_QUERIES, max(NARROW_LANE_QUERIES, even_lane))
+        layout, n_groups = [], 0
+        for cell, n_visits in sorted(demand.items()):
+            n_blocks = ceil(self._cells["size"][cell] / BLOCK_POINTS)
+            n_lanes = ceil(n_visits / lane)
+            layout += [(cell, n_blocks, n_lanes, n_groups)] if n_blocks else []
+            n_groups += n_blocks * n_lanes
+        fields = "cell int, blocks long, lanes long, first_group long"
+        one_row_per_cell = small_frame(self._spark, layout, fields)
         visitors = self._grouped(visits, one_row_per_cell, own="lane", every="block")
         residents = self._grouped(self._points, one_row_per_cell, own="block", every="lane")
         schema = _no_neighbors(queries, self._points).drop("neighbor_rank").schema
@@ -211,23 +243,36 @@ class _CellIndex:
 
     def _grouped(self, rows: DataFrame, layout: DataFrame, own: str, every: str):
         """Hash each row to its ``own`` part of the cell, and copy it to ``every`` opposite part."""
-        keys = ["cell", "block", "lane"]
+        n_tasks = parallelism(self._spark)
         placed = rows.join(F.broadcast(layout), "cell").selectExpr(
-            *rows.columns,
-            f"int(pmod(xxhash64(id), {own}s)) AS {own}",
+            "*",
+            f"pmod(xxhash64(id), {own}s) AS {own}",
             f"explode(sequence(0, {every}s - 1)) AS {every}",
         )
-        return placed.repartition(parallelism(self._spark), *keys).groupBy(*keys)
+        group = F.expr("first_group + block * lanes + lane AS group_no")
+        numbered = placed.select(*rows.columns, group)
+        dealt = numbered.withColumn("task", (F.col("group_no") % n_tasks).cast("int"))
+        return dealt.repartitionById(n_tasks, "task").groupBy("task", "group_no")
+
+
+def _draw() -> Column:
+    return draw_key(0, "vector sample", "id")
+
+
+def _thinned(rows: DataFrame, n_rows: int, size: int) -> DataFrame:
+    return rows.where(F.pmod(_draw(), F.lit(n_rows)) < size)
 
 
-def _fit_centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
-    centres = sample[:n_cells]
-    for _ in range(CENTRE_ITERATIONS):
-        cells, sums = euclidean_nearest(sample, centres, 1)[:, 0], np.zeros_like(centres)
-        np.add.at(sums, cells, sample)
-        sizes = np.bincount(cells, minlength=len(centres))
-        centres = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centres
+def _cell_sums(batches: Batches, centres: np.ndarray, scale: np.ndarray) -> Batches:
+    """Per coordinate of each centre: the sum and the number of the points nearest to it."""
+    sums, sizes = np.zeros(centres.shape), np.zeros(centres.shape, np.int64)
+    for batch in batches:
+        vectors = vector_matrix(batch["vector"]) * scale
+        cells = euclidean_nearest(vectors, centres, 1)[:, 0]
+        np.add.at(sums, cells, vectors)
+        np.add.at(sizes, cells, 1)
+    places = np.flatnonzero(sizes)
+    yield pa.record_batch({"place": places, "total": sums.flat[places], "size": sizes.flat[places]})
 
 
 def _no_neighbors(queries: DataFrame, points: DataFrame) -> DataFrame:
