@@ -110,6 +110,11 @@ def quirky_dataset(folder: Path, like: Dataset) -> Dataset:
         oneshot_trials=[(pick(1, 2, 3), any_id(), any_id()) for _ in range(400)],
         pair_scores=scores + scores[::9],
         training_runs=[(run, preset, *[None] * 5, START) for run, preset in presets.items()],
+        pair_sets=[
+            (n, pick("train", "train", "test", pick("Test", None)), any_label(), *pick(*images))
+            + pick(*images)[3:]
+            for n in range(120)
+        ],
     )
 
 

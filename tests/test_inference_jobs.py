@@ -8,6 +8,7 @@ import pytest
 from tests import brute_force as slow
 from tests.tables import as_array, assert_same_rows, fits, is_well_formed, rows_of, stored_rows
 from twinsight.plans import inference, streams
+from twinsight.plans.models import publish
 
 
 def model(data, run="reg-base", epoch=4) -> dict:
@@ -198,3 +199,12 @@ def test_approx_distance_quantiles(spark, data):
                 assert row["n_pairs"] == len(samples) and below < through
                 assert below + 1 - slack <= len(samples) * row["pct"] / 100 <= through + slack
     assert not found
+
+
+def test_any_number_of_checkpoints_is_validated(spark, small, tmp_path):
+    networks, test = [model(small, epoch=n) for n in (1, 2, 3)], slow.samples_of(small, "test")
+    for epoch in range(200):
+        publish(networks[epoch % 3], str(tmp_path), "long", epoch)
+    figures = [slow.evaluate(weights, test) for weights in networks]
+    rows = sorted(inference.validate_checkpoints(spark, small.dir, tmp_path, ["long"]).collect())
+    assert [row[1:] for row in rows] == [pytest.approx((n, *figures[n % 3])) for n in range(200)]

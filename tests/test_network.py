@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as slow
 from tests.tables import assert_same_rows, rows_of, stored_rows
+from twinsight.kernels.architecture import STANDARD, Architecture, Layer
 from twinsight.kernels.network import Network, flatten, random_weights
 from twinsight.operators.samples import usable_samples
 from twinsight.session import checkpoint
 from twinsight.sources.tables import read_table
-from twinsight.sources.weights import epoch_file, load_network
+from twinsight.sources.weights import epoch_file, load_model
 from twinsight.training import passes, shards
-from twinsight.training.shards import shard_count, sharded
+from twinsight.training.shards import LOCAL_PAIRS, shard_count, sharded, task_count
 from twinsight.training.state import PLAIN, REGULARIZED, Settings, State
 from twinsight.training.trainer import Trainer, descend
 
+OBLONG = Architecture(23, 30, 1, (Layer(3, 4, 3, 2), Layer(2, 2, 2, 3), Layer(4, 2, 1, 1)), 7)
+
 
 @pytest.fixture(scope="module")
 def samples(spark, small):
@@ -27,33 +30,33 @@ def samples(spark, small):
 
 
 @pytest.fixture
-def many_shards(monkeypatch):
-    monkeypatch.setattr(shards, "FULL_SHARD_ROWS", 20)
+def small_blocks(monkeypatch):
     monkeypatch.setattr(shards, "BLOCK_ROWS", 7)
     monkeypatch.setattr(shards, "FAN_IN", 2)
 
 
-def fit(samples, folder, epochs, **changes):
+def fit(samples, folder, epochs, local_pairs=LOCAL_PAIRS, **changes):
     settings = replace(REGULARIZED, epochs=epochs, **changes)
-    with sharded(samples) as (train, test):
+    with sharded(samples, local_pairs=local_pairs) as (train, test):
         trainer = Trainer(train, test, str(folder), "run", settings)
         weights = trainer.fit().weights
     return flatten(weights, weights), rows_of(trainer.history())
 
 
 @pytest.mark.parametrize("batch_norm", [False, True])
-def test_gradients_match_finite_differences(batch_norm):
-    rng = np.random.default_rng(1)
-    start = random_weights(rng, batch_norm)
+@pytest.mark.parametrize("sizes", [STANDARD, OBLONG])
+def test_gradients_match_finite_differences(batch_norm, sizes):
+    rng, network = np.random.default_rng(1), partial(Network, architecture=sizes)
+    start = random_weights(rng, batch_norm, sizes)
     weights = {name: w + (w.ndim == 1) * rng.uniform(0, 0.2, w.shape) for name, w in start.items()}
-    left, right = rng.integers(0, 256, (2, 5, 4096), np.uint8)
-    batch = left, right, np.array([0, 1, 1, 0, 1]), 2.0 * rng.integers(0, 2, (10, 64))
-    _, gradients, statistics = Network(weights).gradients(*batch)
+    left, right = rng.integers(0, 256, (2, 5, np.prod(sizes.input_shape)), np.uint8)
+    batch = left, right, np.array([0, 1, 1, 0, 1]), 2.0 * rng.integers(0, 2, (10, sizes.encoding))
+    _, gradients, statistics, _ = network(weights).gradients(*batch)
     assert gradients.keys() | statistics.keys() == weights.keys()
     for name, gradient in gradients.items():
         nudge = 1e-6 * rng.normal(size=gradient.shape)
         up, down = (weights | {name: weights[name] + step} for step in (nudge, -nudge))
-        change = Network(up).gradients(*batch)[0] - Network(down).gradients(*batch)[0]
+        change = network(up).gradients(*batch)[0] - network(down).gradients(*batch)[0]
         assert change / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-3, abs=1e-14), name
 
 
@@ -61,15 +64,50 @@ def test_gradient_does_not_depend_on_sharding(samples, request):
     weights = random_weights(np.random.default_rng(2), batch_norm=False)
     with sharded(samples, ["train"]) as (train,):
         loss, gradient = passes.network_gradient(train, weights)
-    request.getfixturevalue("many_shards")
-    with sharded(samples, ["train"]) as (train,):
+    request.getfixturevalue("small_blocks")
+    with sharded(samples, ["train"], local_pairs=10) as (train,):
         again = passes.network_gradient(train, weights)
     assert np.allclose(np.append(*again), np.append(loss, gradient), rtol=0, atol=1e-12)
 
 
-def test_shards_grow_with_the_data():
-    sizes = [0, 1200, 12_000, 10**6, 10**12]
-    assert list(map(shard_count, sizes)) == [1, 2, 8, 123, shards.MAX_SHARDS]
+def test_shards_and_tasks_grow_in_step_with_the_pairs():
+    sizes = [0, 1200, 12_000, 10**6, 10**9, 10**12]
+    counts = list(map(shard_count, sizes))
+    assert counts == [1, 2, 16, 1303, 1_302_084, 1_302_083_334]
+    tasks = [task_count(n_rows, n_shards, cores=8) for n_rows, n_shards in zip(sizes, counts)]
+    assert tasks == [1, 2, 8, 62, 61_036, 61_035_157]
+    assert task_count(115_000, shard_count(115_000), cores=1000) == 150
+
+
+def test_updates_per_epoch_do_not_depend_on_the_number_of_pairs(spark):
+    tiny = Architecture(2, 2, 1, (Layer(1, 1),), 2)
+    start = State.starting_from(random_weights(np.random.default_rng(0), False, tiny))
+    sides = [f"X'01020304' AS {side}_pixels" for side in ("left", "right")]
+    for n_pairs in (2047, 2048, 20_000):
+        pairs = spark.range(n_pairs).selectExpr("id AS pair_id", "'train' split", "1 label", *sides)
+        with sharded(pairs, ["train"]) as (train,):
+            state = passes.train_epoch(train, start, replace(PLAIN, architecture=tiny))
+        assert 22 <= state.adam.steps <= 24
+
+
+def test_dead_starts_are_refused_unless_any_image_wakes_them(samples, monkeypatch, caplog):
+    monkeypatch.setattr(passes, "MAX_START_PASSES", 2)
+    black = F.lit(bytes(4096))
+    last = samples.where("split = 'train'").agg(F.max("pair_id")).first()[0]
+    one_left = F.when(F.col("pair_id") == last, F.col("left_pixels")).otherwise(black)
+    dark = samples.withColumns({"left_pixels": one_left, "right_pixels": black})
+    with sharded(dark, ["train"]) as (train,):
+        passes.draw_start(train, PLAIN)
+    assert "fires on only" in caplog.text
+    with sharded(dark.withColumn("left_pixels", black), ["train"]) as (train,):
+        with pytest.raises(ValueError, match="no random start"):
+            passes.draw_start(train, PLAIN)
+
+
+@pytest.mark.parametrize("sizes", [{"height": 19}, {"layers": (Layer(0, 3),)}, {"layers": ()}])
+def test_layers_that_do_not_fit_are_refused(sizes):
+    with pytest.raises(ValueError):
+        Architecture(**sizes)
 
 
 @pytest.mark.parametrize("seed", range(4))
@@ -80,15 +118,17 @@ def test_random_start_has_live_filters(samples, small, seed):
     assert (Network(weights).pooled(2, images) > 1e-5).mean(axis=(0, 1, 3)).min() > 0.25
 
 
-def test_training_ignores_partitioning_and_test_pairs(samples, tmp_path, many_shards):
-    weights, _ = fit(samples, tmp_path / "first", 2)
+def test_training_ignores_the_cluster_and_test_pairs(samples, tmp_path, small_blocks, monkeypatch):
+    weights, _ = fit(samples, tmp_path / "first", 2, local_pairs=20)
     others = samples.where("split != 'test'").repartition(5, "right_id")
-    assert np.allclose(fit(others, tmp_path / "second", 2)[0], weights, rtol=0, atol=1e-9)
+    monkeypatch.setattr(shards, "parallelism", lambda _: 2)
+    again, _ = fit(others, tmp_path / "second", 2, local_pairs=20)
+    assert np.allclose(again, weights, rtol=0, atol=1e-9)
 
 
 def test_one_shard_takes_ordinary_adam_steps(samples):
     start = random_weights(np.random.default_rng(2), batch_norm=False)
-    with sharded(samples, ["train"], train_shards=1) as (train,):
+    with sharded(samples, ["train"], local_pairs=10**6) as (train,):
         expected, losses = descend(partial(passes.network_gradient, train), start, 3, 0.001)
         state = State.starting_from(start)
         for loss in losses:
@@ -135,4 +175,4 @@ def test_impossible_settings_are_refused(setting):
 def test_faulty_checkpoint_is_refused(spark, small, column, spoiled):
     table = read_table(spark, small.dir, "model_weights").withColumn(column, F.expr(spoiled))
     with pytest.raises(ValueError, match="checkpoint"):
-        load_network(table, "reg-base", 4)
+        load_model(table, "reg-base", 4)

@@ -1,5 +1,7 @@
 """Training learns, and what it saves reproduces what it reports."""
 
+from collections import Counter
+from itertools import product
 from math import comb
 from operator import itemgetter
 
@@ -7,20 +9,31 @@ import numpy as np
 import pytest
 
 from tests import brute_force as slow
-from tests.tables import assert_same_rows, files_under, rows_of, stored_rows
+from tests.tables import (
+    as_array,
+    assert_same_rows,
+    files_under,
+    fits,
+    is_well_formed,
+    rows_of,
+    stored_rows,
+    write_dataset,
+)
 from twinsight.kernels.network import Network, flatten, unflatten
-from twinsight.plans import streams, training
+from twinsight.plans import evaluation, inference, streams, training
 
 ENOUGH_TO_LEARN = 1000
 TEST_FIGURES = itemgetter("test_pairs", "test_loss", "test_accuracy")
+SCORES = itemgetter("score_0", "score_1")
 
 
 def published(folder) -> dict:
     return slow.weights_of(stored_rows(folder / "model_weights.parquet"))
 
 
-def as_image(pixels: bytes) -> np.ndarray:
-    return np.frombuffer(pixels, np.uint8).reshape(32, 32, 4)
+def as_sample(row: dict) -> tuple:
+    sides = (np.frombuffer(row[side], np.uint8) for side in ("left_pixels", "right_pixels"))
+    return *(side.reshape(32, 32, 4) for side in sides), row["label"]
 
 
 def assert_epochs(rows, data, folder):
@@ -54,6 +67,109 @@ def test_train_regularized(spark, data, tmp_path):
         assert rows[-1]["train_loss"] < min(0.68, rows[0]["train_loss"])
 
 
+def test_train_from_pair_sets(spark, data, tmp_path):
+    def is_sample(row):
+        sides_fit = all(fits(row | {"pixels": row[f"{side}_pixels"]}) for side in ("left", "right"))
+        return row["split"] in ("train", "test") and row["label"] in (0, 1) and sides_fit
+
+    usable = slow.grouped(filter(is_sample, data["pair_sets"]), itemgetter("split"))
+    n_train, test = len(usable.get("train", [])), list(map(as_sample, usable.get("test", [])))
+    result = rows_of(training.train_from_pair_sets(spark, data.dir, tmp_path))
+    runs = slow.grouped(result, itemgetter("preset"))
+    assert set(runs) == ({"plain", "regularized"} if n_train else set())
+    for preset, rows in runs.items():
+        sizes = list(map(itemgetter("epoch", "train_pairs", "test_pairs"), rows))
+        assert sizes == [(epoch, n_train, len(test)) for epoch in range(1, 65)]
+        weights = slow.weights_of(stored_rows(tmp_path / "model_weights.parquet"), preset)
+        assert rows[-1]["test_accuracy"] == slow.evaluate(weights, test)[2]
+        if n_train >= ENOUGH_TO_LEARN:
+            assert rows[-1]["train_loss"] < min(0.68, rows[0]["train_loss"])
+    if n_train >= ENOUGH_TO_LEARN / 2:
+        assert runs["plain"][-1]["test_accuracy"] >= 0.7
+    rejected = sorted(row["pair_id"] for row in stored_rows(tmp_path / "rejected_pairs"))
+    assert rejected == sorted(row["record_id"] for row in data["pair_sets"] if not is_sample(row))
+
+
+def grey_images(data, height, width) -> dict:
+    def grey(image):
+        luma = (slow.rgba(image)[..., :3] @ [299, 587, 114] + 500) // 1000
+        return luma[..., None].astype(np.uint8)
+
+    well_formed = filter(is_well_formed, data["images"])
+    return {row["image_id"]: grey(slow.resize(as_array(row), height, width)) for row in well_formed}
+
+
+def test_train_custom_network(spark, data):
+    train, test = (slow.samples_of(data, s, grey_images(data, 40, 40)) for s in ("train", "test"))
+    rows = rows_of(training.train_custom_network(spark, data.dir))
+    assert bool(rows) == bool(train)
+    if train:
+        weights = {row["name"]: np.reshape(row["data"], row["shape"]) for row in rows}
+        shapes = [weights[f"{part}_w"].shape for part in ("conv1", "conv2", "dense", "head")]
+        assert (len(rows), shapes) == (8, [(6, 1, 5, 5), (4, 6, 4, 4), (48, 64), (2, 48)])
+        expected = slow.evaluate(weights, test, pooling=((3, 3), (3, 2)))
+        assert rows[0]["train_pairs"] == len(train)
+        assert TEST_FIGURES(rows[0]) == pytest.approx(expected)
+    if len(train) >= ENOUGH_TO_LEARN:
+        assert rows[0]["test_accuracy"] >= 0.72
+
+
+def test_a_model_takes_its_shape_from_the_images_and_verifies_them(spark, small, tmp_path):
+    images, pairs = grey_images(small, 20, 26), [tuple(p.values()) for p in small["image_pairs"]]
+    rows = [(key, None, None, *image.shape, image.tobytes()) for key, image in images.items()]
+    data = write_dataset(tmp_path / "data", small, images=rows, image_pairs=pairs)
+    sizes = {"size": [], "kernels": [3, 3], "pools": [2, 2], "strides": [2, 2], "encoding": 10}
+    options = {"preset": "regularized", "epochs": 2, **sizes}
+    training.train_custom_network(spark, data.dir, tmp_path, **options)
+
+    scored = inference.verify_pairs(spark, data.dir, model_dir=tmp_path, run="custom", epoch=2)
+    scores, weights = {row[0]: row[1:3] for row in scored.collect()}, published(tmp_path)
+    for pair in (pair for pair in data["image_pairs"] if slow.is_sample(pair, images)):
+        sides = (slow.encode(weights, images[pair[side]]) for side in ("left_id", "right_id"))
+        assert scores[pair["pair_id"]] == pytest.approx(slow.score(weights, *sides))
+    with pytest.raises(ValueError, match="do not fit"):
+        training.train_custom_network(spark, data.dir, size=[12, 12])
+
+
+def test_train_with_score_log(spark, data, tmp_path):
+    images = slow.fitting_images(data)
+    pairs = [p for p in data["image_pairs"] if p["split"] in ("train", "test")]
+    pairs = {pair["pair_id"]: pair for pair in pairs if slow.is_sample(pair, images)}
+    rows = rows_of(training.train_with_score_log(spark, data.dir, tmp_path))
+    assert sorted(map(itemgetter("epoch", "pair_id"), rows)) == sorted(product(range(1, 65), pairs))
+    assert len({row["score_id"] for row in rows}) == len(rows)
+    assert all(row.items() >= pairs[row["pair_id"]].items() for row in rows)
+    if not rows:
+        return
+
+    passes, weights, done = slow.grouped(rows, itemgetter("split", "epoch")), published(tmp_path), 0
+    for epoch in range(1, 65):
+        batches = Counter(row["step"] for row in passes["train", epoch])
+        assert sorted(batches) == list(range(done + 1, done + len(batches) + 1))
+        done += len(batches)
+        assert max(batches.values()) <= 32 and {r["step"] for r in passes["test", epoch]} == {done}
+    for row in passes["test", 64]:
+        sides = (slow.encode(weights, images[row[side]]) for side in ("left_id", "right_id"))
+        assert SCORES(row) == pytest.approx(slow.score(weights, *sides), abs=1e-9)
+    if len(passes["train", 1]) >= ENOUGH_TO_LEARN:
+        losses = evaluation.pair_loss(spark, tmp_path).where("split = 'train'").orderBy("epoch")
+        first, *_, last = (row["sparse_loss"] for row in losses.collect())
+        accuracy = {r["epoch"]: r["accuracy"] for r in stored_rows(tmp_path / "pair_accuracy")}
+        assert last < first and accuracy[64] >= 0.72
+
+
+def test_logged_runs_feed_the_reports_and_replace_only_themselves(spark, small, tmp_path):
+    for run, preset, epochs in [("a", "plain", 3), ("b", "regularized", 1), ("a", "plain", 2)]:
+        training.train_with_score_log(spark, small.dir, tmp_path, run, preset, epochs)
+    accuracy = rows_of(evaluation.pair_accuracy(spark, tmp_path))
+    assert sorted(map(itemgetter("run", "epoch"), accuracy)) == [("a", 1), ("a", 2), ("b", 1)]
+    steps = rows_of(evaluation.step_loss_curve(spark, tmp_path))
+    assert sum(row["n_pairs"] for row in steps) == 3 * len(slow.samples_of(small, "train"))
+    assert_same_rows(stored_rows(tmp_path / "step_loss_curve"), steps)
+    ids = [row["score_id"] for row in stored_rows(tmp_path / "pair_scores")]
+    assert len(ids) == len(set(ids))
+
+
 def test_resume_training(spark, data, tmp_path):
     train, test = slow.samples_of(data, "train"), slow.samples_of(data, "test")
     rows = rows_of(training.resume_training(spark, data.dir, tmp_path))
@@ -107,7 +223,7 @@ def test_fine_tune_full_batch(spark, data, tmp_path):
         for first in range(0, len(samples), 25):
             left, right, labels = map(np.array, zip(*samples[first : first + 25]))
             sides = left.reshape(-1, 4096), right.reshape(-1, 4096)
-            loss, gradients, _ = network.gradients(*sides, labels)
+            loss, gradients, *_ = network.gradients(*sides, labels)
             total += np.append(loss, flatten(gradients, start)) / len(samples)
         losses.append(total[0])
         return total[1:]
@@ -144,10 +260,7 @@ def test_files_to_model(spark, data, java, tmp_path):
     expected = []
     for split, paths in slow.grouped(routed, lambda path: path.split("/")[0]).items():
         n_classes = len({path.split("/")[1] for path in paths})
-        samples = [
-            (as_image(row["left_pixels"]), as_image(row["right_pixels"]), row["label"])
-            for row in stored_rows(tmp_path / f"pair/pair_sets/split={split}")
-        ]
+        samples = list(map(as_sample, stored_rows(tmp_path / f"pair/pair_sets/split={split}")))
         _, loss, accuracy = slow.evaluate(published(tmp_path), samples)
         expected.append(
             {

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from twinsight.arrow import batch_udf, byte_matrix, vector_array
 from twinsight.functions import ColumnOrName
+from twinsight.kernels.architecture import STANDARD, Architecture
 from twinsight.kernels.network import ENCODING_SIZE, Network, Weights
 
 
-def encoding(pixels: ColumnOrName, *networks: Weights) -> Column:
-    """The 64 activations of an image that fits, under each set of weights in turn."""
+def encoding(pixels: ColumnOrName, *networks: Weights, sizes: Architecture = STANDARD) -> Column:
+    """The activations of an image that fits, under each set of weights in turn."""
 
     def encode(images: pa.Array) -> pa.Array:
-        block = byte_matrix(images)
-        return vector_array(np.hstack([Network(weights).encode(block) for weights in networks]))
+        block, network = byte_matrix(images), Network(networks[0], architecture=sizes)
+        return vector_array(np.hstack([network.load(own).encode(block) for own in networks]))
 
     return batch_udf(encode, "array<double>")(pixels)
 
@@ -41,13 +42,13 @@ def l1_distance(left: str, right: str) -> Column:
 def head_score(left: str, right: str, head: Weights, output: int) -> Column:
     """One sigmoid output of the head, for the absolute difference of two encodings."""
     weights, bias = head["head_w"][output].tolist(), head["head_b"][output].item()
-    terms = [f"{weight!r}D * {gap}" for weight, gap in zip(weights, _gaps(left, right))]
+    terms = [f"{w!r}D * {gap}" for w, gap in zip(weights, _gaps(left, right, len(weights)))]
     return F.expr(f"1 / (1 + exp(-({_sum(terms)} + {bias!r}D)))")
 
 
-def _gaps(left: str, right: str) -> list[str]:
+def _gaps(left: str, right: str, size: int = ENCODING_SIZE) -> list[str]:
     """Spelled out term by term, the arithmetic is compiled; array lambdas would be interpreted."""
-    return [f"abs(double(get({left}, {i})) - get({right}, {i}))" for i in range(ENCODING_SIZE)]
+    return [f"abs(double(get({left}, {i})) - get({right}, {i}))" for i in range(size)]
 
 
 def _sum(terms: list[str]) -> str:

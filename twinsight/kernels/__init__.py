@@ -1,7 +1 @@
-"""NumPy helpers that run inside Spark tasks, on one image or one bounded block of rows."""
-
-import numpy as np
-
-# Freeing one large block raises glibc's trim threshold, so a worker keeps the memory of its
-# temporaries instead of faulting it in again for every mini-batch. That halves a training step.
-np.empty(30_000_000, np.uint8)
+"""NumPy helpers that run inside Spark tasks, on one bounded block of rows."""

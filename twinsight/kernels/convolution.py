@@ -6,16 +6,42 @@ filters this is several times faster than the direct sum.
 """
 
 from functools import cache
+from math import prod
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 
+class Buffers:
+    """Named work arrays that are used again for every block, each valid until its next use.
+
+    Fresh megabytes for each mini-batch would cost as much in page faults as the arithmetic does.
+    """
+
+    def __init__(self):
+        self._memory = {}
+
+    def empty(self, name: str, shape: tuple, dtype) -> np.ndarray:
+        if len(self._memory.get((name, dtype), ())) <= prod(shape):
+            self._memory[name, dtype] = np.empty(prod(shape) + 1, dtype)
+        return self._memory[name, dtype][: prod(shape)].reshape(shape)
+
+    def copy(self, name: str, values: np.ndarray) -> np.ndarray:
+        target = self.empty(name, values.shape, values.dtype)
+        target[...] = values
+        return target
+
+    def matmul(self, name: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        stack = np.broadcast_shapes(left.shape[:-2], right.shape[:-2])
+        shape = *stack, left.shape[-2], right.shape[-1]
+        return np.matmul(left, right, out=self.empty(name, shape, right.dtype))
+
+
 class Convolution:
-    """One bank of ``[output, input, row, column]`` filters for square maps of a given size."""
+    """One bank of ``[output, input, row, column]`` filters for maps of ``size`` rows."""
 
-    def __init__(self, filters: np.ndarray, size: int):
-        self._filters, self._size = filters, size
+    def __init__(self, filters: np.ndarray, size: int, buffers: Buffers):
+        self._filters, self._size, self._buffers = filters, size, buffers
         self._outputs, self._inputs, self._window, _ = filters.shape
         real, imaginary = self._transform(filters.transpose(2, 0, 3, 1)).swapaxes(0, 1)
         conjugate = np.array([[real, imaginary], [-imaginary, real]]).transpose(2, 0, 3, 4, 1, 5)
@@ -23,37 +49,44 @@ class Convolution:
 
     def windows(self, maps: np.ndarray) -> np.ndarray:
         """What each output column sees of the maps: ``[frequency, 1, column, value, image]``."""
-        spectrum = self._transform(maps).swapaxes(1, 2)
+        spectrum = self._buffers.copy("windows", self._transform(maps).swapaxes(1, 2))
         values, step = spectrum.reshape(len(spectrum), 1, -1, maps.shape[3]), 2 * self._inputs
         return sliding_window_view(values, self._window * step, axis=2)[:, :, ::step].swapaxes(3, 4)
 
     def apply(self, windows: np.ndarray) -> np.ndarray:
         """The output maps."""
-        return self._restore(self._mixing @ windows, self._size - self._window + 1)
+        spectrum = self._buffers.matmul("products", self._mixing, windows)
+        return self._restore("outputs", spectrum, self._size - self._window + 1)
 
     def filter_gradient(self, windows: np.ndarray, slopes: np.ndarray) -> np.ndarray:
         """The gradient of the filters, given that of the output maps."""
-        sums = (windows @ self._transform(slopes).swapaxes(3, 4)).sum(axis=2)
-        parts = sums.reshape(-1, 2, self._window, 2, self._inputs, self._outputs)
+        products = self._buffers.matmul("products", windows, self._transform(slopes).swapaxes(3, 4))
+        parts = products.sum(axis=2).reshape(-1, 2, self._window, 2, self._inputs, self._outputs)
         real = parts[:, 0, :, 0] + parts[:, 1, :, 1]
         imaginary = parts[:, 0, :, 1] - parts[:, 1, :, 0]
-        return self._restore(np.stack([real, imaginary], 1), self._window).transpose(3, 2, 0, 1)
+        gradient = self._restore("gradient", np.stack([real, imaginary], 1), self._window)
+        return gradient.transpose(3, 2, 0, 1).copy()
 
     def input_gradient(self, slopes: np.ndarray) -> np.ndarray:
-        """The gradient of the input maps: the padded slopes, convolved with mirrored filters."""
-        margin = self._window - 1
-        mirrored = Convolution(self._filters[..., ::-1, ::-1].swapaxes(0, 1), self._size + margin)
+        """The gradient of the input maps: the padded slopes, convolved with mirrored filters.
+
+        This takes over the buffers of ``windows`` and ``apply``, so it has to come last.
+        """
+        margin, filters = self._window - 1, self._filters[..., ::-1, ::-1].swapaxes(0, 1)
+        mirrored = Convolution(filters, self._size + margin, self._buffers)
         padded = np.pad(slopes, [(margin, margin), (margin, margin), (0, 0), (0, 0)])
         return mirrored.apply(mirrored.windows(padded))
 
     def _transform(self, maps: np.ndarray) -> np.ndarray:
         """Replace the first axis by two: frequency, and real or imaginary part."""
         forward, _ = _fourier_matrices(self._size, len(maps), maps.dtype)
-        return (forward @ maps.reshape(len(maps), -1)).reshape(-1, 2, *maps.shape[1:])
+        spectrum = self._buffers.matmul("spectrum", forward, maps.reshape(len(maps), -1))
+        return spectrum.reshape(-1, 2, *maps.shape[1:])
 
-    def _restore(self, spectrum: np.ndarray, n_rows: int) -> np.ndarray:
+    def _restore(self, name: str, spectrum: np.ndarray, n_rows: int) -> np.ndarray:
         _, inverse = _fourier_matrices(self._size, n_rows, spectrum.dtype)
-        return (inverse @ spectrum.reshape(2 * len(spectrum), -1)).reshape(-1, *spectrum.shape[2:])
+        maps = self._buffers.matmul(name, inverse, spectrum.reshape(2 * len(spectrum), -1))
+        return maps.reshape(-1, *spectrum.shape[2:])
 
 
 @cache

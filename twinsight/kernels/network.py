@@ -1,53 +1,48 @@
 """The twin network on one block of images: encodings, scores, losses and gradients.
 
-Each side passes twice through convolution, ReLU, a 2x2 mean and, if the weights include it, batch
-normalisation; a dense sigmoid layer then gives its encoding. The head turns the element-wise
+Each side passes through layers of convolution, ReLU, mean pooling and, if the weights include it,
+batch normalisation; a dense sigmoid layer then gives its encoding. The head turns the element-wise
 absolute difference of two encodings into two sigmoid scores, "different" and "same".
 """
 
 from collections.abc import Callable, Iterable
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 
-from twinsight.kernels.convolution import Convolution
+from twinsight.kernels.architecture import STANDARD, Architecture, Layer
+from twinsight.kernels.convolution import Buffers, Convolution
 
 Weights = dict[str, np.ndarray]
 Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray]]
 
-# The network's input and numeric constants. Stored models expect samples divided by 225, not 255.
-IMAGE_SIZE = 32
-IMAGE_CHANNELS = 4
+IMAGE_SIZE, IMAGE_CHANNELS, ENCODING_SIZE = STANDARD.height, STANDARD.channels, STANDARD.encoding
+
+# The network's numeric constants. Stored models expect samples divided by 225, not 255.
 SAMPLE_DIVISOR = 225.0
-ENCODING_SIZE = 64
 NORM_EPSILON = 1e-3
 SCORE_FLOOR = 1e-7
 
-# Tensor names and shapes of the head, the plain network and its batch normalisation.
-HEAD_SHAPES = {"head_w": (2, 64), "head_b": (2,)}
-PLAIN_SHAPES = {
-    "conv1_w": (8, 4, 9, 9),
-    "conv1_b": (8,),
-    "conv2_w": (2, 8, 5, 5),
-    "conv2_b": (2,),
-    "dense_w": (64, 32),
-    "dense_b": (64,),
-    **HEAD_SHAPES,
-}
-NORM_SHAPES = {
-    f"bn{layer}_{part}": PLAIN_SHAPES[f"conv{layer}_b"]
-    for layer in (1, 2)
-    for part in ("gamma", "beta", "mean", "var")
-}
-LAYER_INPUT_SIZES = {1: 32, 2: 12}
-
 # Images encoded at a time, so that the feature maps stay in the processor's cache.
 BLOCK_IMAGES = 32
 
 
-def random_weights(rng: np.random.Generator, batch_norm: bool) -> Weights:
+class Step(NamedTuple):
+    """A mini-batch's summed loss and its gradient, normalisation statistics and scores."""
+
+    loss: float
+    gradients: Weights
+    statistics: Weights
+    scores: np.ndarray
+
+
+def random_weights(
+    rng: np.random.Generator, batch_norm: bool, architecture: Architecture = STANDARD
+) -> Weights:
     """Glorot-uniform weights, zero biases and neutral normalisation."""
     weights = {}
-    for name, shape in (PLAIN_SHAPES | NORM_SHAPES if batch_norm else PLAIN_SHAPES).items():
+    for name, shape in architecture.shapes(batch_norm).items():
         if name.endswith("_w"):
             limit = np.sqrt(6 / ((shape[0] + shape[1]) * np.prod(shape[2:])))
             weights[name] = rng.uniform(-limit, limit, shape)
@@ -78,7 +73,7 @@ def fires(activations: np.ndarray) -> np.ndarray:
 
 
 def head_scores(weights: Weights, differences: np.ndarray) -> np.ndarray:
-    """``[pair, 2]`` scores from ``[pair, 64]`` absolute differences."""
+    """``[pair, 2]`` scores from ``[pair, value]`` absolute differences."""
     return sigmoid(differences @ weights["head_w"].T + weights["head_b"])
 
 
@@ -125,23 +120,30 @@ def head_gradients(
 
 
 class Network:
-    """A set of weights made ready for ``[image, 4096]`` blocks of RGBA bytes."""
+    """A set of weights made ready for ``[image, sample]`` blocks of bytes."""
+
+    def __init__(self, weights: Weights, dtype=np.float64, architecture: Architecture = STANDARD):
+        self.dtype, self.architecture = dtype, architecture
+        self.layers = dict(enumerate(architecture.layers, 1))
+        self._buffers = {layer: Buffers() for layer in self.layers}
+        self.load(weights)
 
-    def __init__(self, weights: Weights, dtype=np.float64):
-        self.dtype = dtype
-        self.weights = {name: tensor.astype(dtype) for name, tensor in weights.items()}
+    def load(self, weights: Weights) -> "Network":
+        """Take other weights of the same shapes, and keep the work arrays."""
+        self.weights = {name: tensor.astype(self.dtype) for name, tensor in weights.items()}
         self.batch_norm, self.loss = has_batch_norm(weights), own_loss(weights)
         self.convolutions = {
-            layer: Convolution(self.weights[f"conv{layer}_w"], size)
-            for layer, size in LAYER_INPUT_SIZES.items()
+            layer: Convolution(self.weights[f"conv{layer}_w"], rows, self._buffers[layer])
+            for layer, (rows, _) in zip(self.layers, self.architecture.map_sizes())
         }
+        return self
 
     def encode(self, pixels: np.ndarray) -> np.ndarray:
-        """``[image, 64]`` encodings, with the stored normalisation statistics and no dropout."""
-        encodings = np.empty((len(pixels), ENCODING_SIZE))
+        """``[image, value]`` encodings, with the stored normalisation statistics and no dropout."""
+        encodings, last = np.empty((len(pixels), self.architecture.encoding)), len(self.layers)
         for start in range(0, len(pixels), BLOCK_IMAGES):
-            block = slice(start, start + BLOCK_IMAGES)
-            encodings[block] = self._dense(self._normalise(2, self.pooled(2, pixels[block])))[1]
+            maps = self._normalise(last, self.pooled(last, pixels[start : start + BLOCK_IMAGES]))
+            encodings[start : start + BLOCK_IMAGES] = self._dense(maps)[1]
         return encodings
 
     def score(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -150,15 +152,18 @@ class Network:
 
     def pooled(self, layer: int, pixels: np.ndarray) -> np.ndarray:
         """A layer's ``[row, column, channel, image]`` maps just before its normalisation."""
-        maps = self._scale(pixels) if layer == 1 else self._normalise(1, self.pooled(1, pixels))
-        return _pool(self._activate(layer, maps)[1])
+        if layer == 1:
+            maps = self._scale(pixels)
+        else:
+            maps = self._normalise(layer - 1, self.pooled(layer - 1, pixels))
+        return self._pool(layer, self._activate(layer, maps)[1])
 
-    def gradients(self, left, right, labels, dropout_mask=1.0) -> tuple[float, Weights, Weights]:
-        """Summed loss of a mini-batch, its gradient, and the batch's normalisation statistics."""
+    def gradients(self, left, right, labels, dropout_mask=1.0) -> Step:
+        """Take a mini-batch forwards and backwards through the network."""
         maps, saved, statistics = self._scale(np.concatenate([left, right])), {}, {}
-        for layer in (1, 2):
+        for layer in self.layers:
             windows, active = self._activate(layer, maps)
-            pooled = _pool(active)
+            pooled = self._pool(layer, active)
             if self.batch_norm:
                 mean = _channel_mean(pooled)
                 statistics[f"bn{layer}_mean"] = mean[:, 0]
@@ -174,20 +179,21 @@ class Network:
         gradients.update(dense_w=slopes.T @ features, dense_b=slopes.sum(axis=0))
         slopes = (slopes @ self.weights["dense_w"]).T.reshape(maps.transpose(2, 0, 1, 3).shape)
         slopes = slopes.transpose(1, 2, 0, 3)
-        for layer in (2, 1):
+        for layer in reversed(self.layers):
             convolution, (windows, is_active, pooled) = self.convolutions[layer], saved[layer]
             if self.batch_norm:
                 slopes = self._normalisation_slopes(layer, slopes, pooled, statistics, gradients)
-            slopes = _unpool(slopes, is_active)
+            slopes = self._unpool(layer, slopes, is_active)
             gradients[f"conv{layer}_b"] = _channel_sum(slopes)
             gradients[f"conv{layer}_w"] = convolution.filter_gradient(windows, slopes)
             if layer > 1:
                 slopes = convolution.input_gradient(slopes)
-        return total, gradients, statistics
+        return Step(total, gradients, statistics, head_scores(self.weights, np.abs(gaps)))
 
     def _scale(self, pixels):
-        maps = np.divide(np.ascontiguousarray(pixels.T), SAMPLE_DIVISOR, dtype=self.dtype)
-        return maps.reshape(IMAGE_SIZE, IMAGE_SIZE, IMAGE_CHANNELS, -1)
+        maps = self._buffers[1].empty("input", pixels.T.shape, self.dtype)
+        np.divide(self._buffers[1].copy("bytes", pixels.T), SAMPLE_DIVISOR, maps, dtype=self.dtype)
+        return maps.reshape(*self.architecture.input_shape, -1)
 
     def _activate(self, layer, maps):
         windows = self.convolutions[layer].windows(maps)
@@ -195,6 +201,21 @@ class Network:
         outputs += self.weights[f"conv{layer}_b"][:, None].repeat(maps.shape[3], axis=1)
         return windows, np.maximum(outputs, 0, out=outputs)
 
+    def _pool(self, layer, maps):
+        down, across = (_means(self.layers[layer], size, maps.dtype) for size in maps.shape[:2])
+        return self._resample(layer, down, across, maps).copy()
+
+    def _unpool(self, layer, slopes, is_active):
+        down, across = (_means(self.layers[layer], n, slopes.dtype).T for n in is_active.shape[:2])
+        spread = self._resample(layer, down, across, slopes)
+        return np.multiply(spread, is_active, out=spread)
+
+    def _resample(self, layer, down, across, maps):
+        buffers = self._buffers[layer]
+        rows = buffers.matmul("rows", down, maps.reshape(len(maps), -1))
+        both = buffers.matmul("resampled", across, rows.reshape(len(down), maps.shape[1], -1))
+        return both.reshape(len(down), len(across), *maps.shape[2:])
+
     def _normalise(self, layer, maps, statistics=None):
         if not self.batch_norm:
             return maps
@@ -217,15 +238,11 @@ class Network:
         return features, sigmoid(features @ self.weights["dense_w"].T + self.weights["dense_b"])
 
 
-def _pool(maps):
-    rows = maps[0::2] + maps[1::2]
-    return (rows[:, 0::2] + rows[:, 1::2]) * 0.25
-
-
-def _unpool(slopes, is_active):
-    size = len(slopes)
-    blocks = is_active.reshape(size, 2, size, 2, -1) * (slopes * 0.25).reshape(size, 1, size, 1, -1)
-    return blocks.reshape(is_active.shape)
+@cache
+def _means(layer: Layer, size: int, dtype: np.dtype) -> np.ndarray:
+    """Pooling along one axis, as an ``[output, input]`` matrix."""
+    offsets = np.arange(size) - np.arange(0, size - layer.pool + 1, layer.stride)[:, None]
+    return (((offsets >= 0) & (offsets < layer.pool)) / layer.pool).astype(dtype)
 
 
 def _channel_sum(maps):

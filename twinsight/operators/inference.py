@@ -3,7 +3,8 @@
 An image is encoded once, however many pairs it is in; pairs then join 64 numbers, not pixels.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from twinsight.functions.vectors import (
     is_usable,
     l1_distance,
 )
+from twinsight.kernels.architecture import STANDARD, Architecture
 from twinsight.kernels.network import (
     BLOCK_IMAGES,
     Network,
@@ -29,7 +31,7 @@ from twinsight.kernels.network import (
     head_scores,
     loss_and_hits,
 )
-from twinsight.operators.joins import is_small, lookup, narrowed_to_pairs
+from twinsight.operators.joins import is_small, lookup, named_by_pairs, narrowed_to_pairs
 from twinsight.session import checkpoint, small_frame
 
 _EMBEDDINGS = ("left_embedding", "right_embedding")
@@ -38,15 +40,17 @@ _SUMS = pa.schema(
 )
 
 
-def embed(images: DataFrame, *networks: Weights) -> DataFrame:
+def embed(images: DataFrame, *networks: Weights, sizes: Architecture = STANDARD) -> DataFrame:
     """Add ``embedding`` to the images that fit: one network's encoding, or several end to end."""
-    return images.where(fits_model()).withColumn("embedding", encoding("pixels", *networks))
+    fitting = images.where(fits_model(sizes.input_shape))
+    return fitting.withColumn("embedding", encoding("pixels", *networks, sizes=sizes))
 
 
 def with_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """The pairs that have two usable vectors, with ``left_embedding`` and ``right_embedding``."""
-    usable = vectors.where(is_usable()).select("image_id", "embedding")
-    return lookup(pairs, usable, small=is_small(vectors))
+    small = is_small(vectors)
+    vectors = vectors if small else narrowed_to_pairs(vectors, pairs)
+    return lookup(pairs, vectors.where(is_usable()).select("image_id", "embedding"), small=small)
 
 
 def with_difference(pairs: DataFrame) -> DataFrame:
@@ -66,16 +70,21 @@ def with_scores(pairs: DataFrame, head: Weights) -> DataFrame:
     return scored.withColumn("prediction", scores.prediction())
 
 
-def verify(pairs: DataFrame, images: DataFrame, weights: Weights) -> DataFrame:
+def verify(
+    pairs: DataFrame, images: DataFrame, weights: Weights, sizes: Architecture = STANDARD
+) -> DataFrame:
     """Score every pair from pixels. Scores are null where a side is missing or does not fit."""
-    vectors = embed(narrowed_to_pairs(images, pairs), weights).select("image_id", "embedding")
+    encoded = embed(narrowed_to_pairs(images, pairs), weights, sizes=sizes)
+    vectors = encoded.select("image_id", "embedding")
     return with_scores(lookup(pairs, checkpoint(vectors), how="left"), weights)
 
 
-def answer_requests(pairs: DataFrame, vectors: DataFrame, head: Weights) -> DataFrame:
-    """Score every pair from stored vectors, with a ``status`` that says why if it cannot be."""
-    small = is_small(vectors)
-    vectors = vectors if small else narrowed_to_pairs(vectors, pairs)
+def answer_requests(pairs: DataFrame, vectors: DataFrame, head: Weights, small: bool) -> DataFrame:
+    """Score every pair from stored vectors, with a ``status`` that says why if it cannot be.
+
+    ``small`` is what ``is_small`` says of the vectors; a stream finds that out once.
+    """
+    vectors = vectors if small else named_by_pairs(vectors, pairs)
     usable = F.when(is_usable(), F.col("embedding")).alias("embedding")
     sides = vectors.select("image_id", usable, F.lit(True).alias("found"))
     status = """CASE WHEN left_found IS NULL OR right_found IS NULL THEN 'no_vector'
@@ -106,13 +115,21 @@ def run_trials(trials: DataFrame, vectors: DataFrame, head: Weights) -> DataFram
 
 
 def evaluate_networks(
-    pairs: DataFrame, images: DataFrame, networks: Mapping[tuple[str, int], Weights]
+    pairs: DataFrame, images: DataFrame, groups: Iterable[Mapping[tuple[str, int], Weights]]
 ) -> DataFrame:
-    """Loss and accuracy of several checkpoints on labelled pairs, in one pass over the pixels."""
-    if not networks:
-        raise ValueError("there is no checkpoint to evaluate")
+    """Loss and accuracy of checkpoints on labelled pairs, in one pass over the pixels per group."""
     pairs = pairs.where(scores.has_label()).select("pair_id", "left_id", "right_id", "label")
-    vectors = embed(narrowed_to_pairs(images, pairs, may_shuffle=True), *networks.values())
+    images = narrowed_to_pairs(images, pairs)
+    results = [checkpoint(_evaluate_group(pairs, images, networks)) for networks in groups]
+    if not results:
+        raise ValueError("there is no checkpoint to evaluate")
+    return reduce(DataFrame.union, results)
+
+
+def _evaluate_group(
+    pairs: DataFrame, images: DataFrame, networks: Mapping[tuple[str, int], Weights]
+) -> DataFrame:
+    vectors = embed(images, *networks.values())
     joined = lookup(pairs, checkpoint(vectors.select("image_id", "embedding")))
 
     def score_batches(batches: Batches) -> Batches:

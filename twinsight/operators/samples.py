@@ -1,16 +1,26 @@
 """Pairs meet their images: checks before training, and samples with both sides' pixels."""
 
+from functools import reduce
+from math import prod
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsight.arrow import Batches, byte_matrix, map_batches
-from twinsight.functions.images import fits_model, packed_tensor
+from twinsight.functions.images import (
+    MODEL_SHAPE,
+    Shape,
+    fits_model,
+    has_model_shape,
+    packed_tensor,
+)
+from twinsight.functions.names import SPLITS
 from twinsight.functions.scores import has_label
 from twinsight.kernels.network import IMAGE_CHANNELS, IMAGE_SIZE
-from twinsight.operators.images import decode_training_tree
-from twinsight.operators.joins import broadcast_if_small, is_small, lookup
+from twinsight.operators.images import decode_files, judge_training_tree
+from twinsight.operators.joins import is_small, lookup, narrowed_to_pairs, sparse_join
 from twinsight.operators.sampling import PairSampler, Quotas, shuffle
 from twinsight.session import checkpoint, run_together
 from twinsight.sources.outputs import write_table
@@ -38,24 +48,48 @@ def with_verdict(pairs: DataFrame, images: DataFrame) -> DataFrame:
     return joined.select(*pairs.columns, verdict.alias("verdict"))
 
 
-def with_pixels(pairs: DataFrame, images: DataFrame) -> DataFrame:
-    """Add ``left_pixels``, ``right_pixels`` and, if the network cannot use a pair, a ``reason``."""
-    sides = images.select("image_id", "pixels", fits_model().alias("fits"))
-    sides = sides.withColumn("pixels", F.expr("if(fits, pixels, NULL)"))
-    reason = F.expr(f"CASE {_UNUSABLE} END").alias("reason")
-    joined = lookup(pairs, sides, how="left")
-    return joined.select(*pairs.columns, "left_pixels", "right_pixels", reason)
-
+def usable_samples(pairs: DataFrame, images: DataFrame, shape: Shape = MODEL_SHAPE) -> DataFrame:
+    """The labelled pairs of two well-formed images of that shape, with both sides' pixels.
 
-def usable_samples(pairs: DataFrame, images: DataFrame) -> DataFrame:
-    """The pairs that ``with_pixels`` accepts. Other rows are dropped before any shuffle."""
-    sides = images.where(fits_model()).select("image_id", "pixels")
+    Other pairs and images are dropped before any shuffle.
+    """
+    sides = images.where(fits_model(shape)).select("image_id", "pixels")
     return lookup(pairs.where(has_label()), sides)
 
 
-def rejected_pairs(samples: DataFrame) -> DataFrame:
-    """The rows of ``with_pixels`` that have a reason, without their pixels."""
-    return samples.where("reason IS NOT NULL").drop("left_pixels", "right_pixels")
+def checked_samples(
+    pairs: DataFrame, images: DataFrame, folder: str, shape: Shape = MODEL_SHAPE
+) -> DataFrame:
+    """``usable_samples``, after listing all other pairs with a reason in ``rejected_pairs``.
+
+    Pairs are judged on ids, and the images that no usable pair names stay out of the join.
+    """
+    facts = checkpoint(images.select("image_id", fits_model(shape).alias("fits")))
+    judged = lookup(pairs, facts, how="left", small=is_small(facts))
+    judged = checkpoint(judged.selectExpr(*pairs.columns, f"CASE {_UNUSABLE} END AS reason"))
+    write_table(judged.where("reason IS NOT NULL"), folder, "rejected_pairs")
+    usable = judged.where("reason IS NULL").drop("reason")
+    return lookup(usable, narrowed_to_pairs(images.select("image_id", "pixels"), usable))
+
+
+def checked_pair_sets(records: DataFrame, folder: str) -> DataFrame:
+    """The usable rows of pair sets that carry their own shape and pixels.
+
+    All other rows are listed with a reason in ``rejected_pairs``.
+    """
+    size = prod(MODEL_SHAPE)
+    demands = {
+        "bad_split": F.col("split").isin(*SPLITS),
+        "bad_label": has_label(),
+        "bad_shape": has_model_shape(),
+        "bad_pixels": (F.length("left_pixels") == size) & (F.length("right_pixels") == size),
+    }
+    faults = (F.when(~met.eqNullSafe(True), fault) for fault, met in demands.items())
+    judged = records.withColumn("reason", F.coalesce(*faults))
+    rejected = judged.where("reason IS NOT NULL").drop("left_pixels", "right_pixels")
+    write_table(rejected, folder, "rejected_pairs")
+    usable = reduce(DataFrame.where, demands.values(), records)
+    return usable.select("pair_id", "split", "label", "left_pixels", "right_pixels")
 
 
 def as_tensors(samples: DataFrame, label_base: int = 1) -> DataFrame:
@@ -91,11 +125,11 @@ def with_checksums(samples: DataFrame) -> DataFrame:
 def store_tree_pairs(files: DataFrame, folder: str, quotas: Quotas, seed: int) -> PairStore:
     """Draw shuffled pair sets from class trees, and store them with their pixels.
 
-    Every file is decoded to judge it, but no pixels are kept; the few files that were drawn are
-    decoded again. Files that cannot take part are listed in ``quarantine``.
+    Files are judged without rebuilding their pixels, and only the few that were drawn are decoded.
+    Files that cannot take part are listed in ``quarantine``.
     """
     spark = files.sparkSession
-    judged = checkpoint(decode_training_tree(files).select("path", "split", "class_key", "reason"))
+    judged = checkpoint(judge_training_tree(files))
     sampler = PairSampler(judged.where("reason IS NULL"), seed, list(quotas), id_column="path")
     rejected = judged.where("reason IS NOT NULL").select("path", "reason")
     drawn, _ = run_together(
@@ -104,7 +138,7 @@ def store_tree_pairs(files: DataFrame, folder: str, quotas: Quotas, seed: int) -
         lambda: write_table(rejected, folder, "quarantine"),
     )
     paths = drawn.selectExpr("explode(array(left_id, right_id)) AS path")
-    images = decode_training_tree(files.join(broadcast_if_small(paths), "path", "left_semi"))
+    images = decode_files(sparse_join(files, paths, "path", "semi"))
     shuffled = shuffle(drawn, ["label", "draw_no"], seed)
     pairs = lookup(shuffled, images.select("path", "pixels"), key="path", keys_like=drawn)
     pairs = pairs.withColumnsRenamed({"left_id": "left_path", "right_id": "right_path"})

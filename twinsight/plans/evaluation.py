@@ -1,6 +1,7 @@
 """Reports on training runs, from their log of scored pairs.
 
-A record counts once, and only if its label is 0 or 1 and both scores lie in [0, 1].
+A record counts once, and only if its label is 0 or 1 and both scores lie in [0, 1]. The
+``out_dir`` of ``train_with_score_log`` serves as a data folder too.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from twinsight.operators import evaluation
 from twinsight.session import job_folder, run_together
 from twinsight.sources.metrics import MetricsTable
 from twinsight.sources.outputs import write_table
+from twinsight.sources.run_log import read_run_table
 from twinsight.sources.tables import read_table
 
 
@@ -57,16 +59,18 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.tune_thresholds(_log(spark, data_dir))
 
 
-def accuracy_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy_by_class(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Find the classes that models get wrong, over every run's last epoch."""
     images = read_table(spark, data_dir, "images")
-    return evaluation.errors_by_class(_log(spark, data_dir), images)
+    return evaluation.errors_by_class(_log(spark, log_dir or data_dir), images)
 
 
-def unseen_class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def unseen_class_accuracy(
+    spark: SparkSession, data_dir: str, log_dir: str | None = None
+) -> DataFrame:
     """Show whether test accuracy holds for classes that have no image in the train split."""
     images = read_table(spark, data_dir, "images")
-    return evaluation.accuracy_by_novelty(_log(spark, data_dir), images)
+    return evaluation.accuracy_by_novelty(_log(spark, log_dir or data_dir), images)
 
 
 def worst_pairs(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
@@ -75,8 +79,8 @@ def worst_pairs(spark: SparkSession, data_dir: str, count: int = 20) -> DataFram
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "pair_scores")
+    return read_run_table(spark, data_dir, "pair_scores")
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "training_runs")
+    return read_run_table(spark, data_dir, "training_runs")

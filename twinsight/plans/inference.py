@@ -16,13 +16,14 @@ from twinsight.plans.models import (
     REGULARIZED_RUN,
     publish,
     stored_head,
+    stored_model,
     stored_network,
 )
 from twinsight.session import checkpoint, job_folder, run_together
 from twinsight.sources.folders import read_files
 from twinsight.sources.outputs import write_and_read, write_table
 from twinsight.sources.tables import read_spread, read_table
-from twinsight.sources.weights import load_networks
+from twinsight.sources.weights import network_groups
 
 
 def embed_images(
@@ -35,9 +36,9 @@ def embed_images(
 ) -> DataFrame:
     """Encode every image to 64 numbers in ``encodings``; those that do not fit are quarantined."""
     folder = job_folder(spark, out_dir, "embed_images")
-    weights = stored_network(spark, model_dir or data_dir, run, epoch)
-    encodings = inference.embed(read_spread(spark, data_dir, "images"), weights)
-    unfit = unfit_for_model(read_table(spark, data_dir, "images"))
+    weights, sizes = stored_model(spark, model_dir or data_dir, run, epoch)
+    encodings = inference.embed(read_spread(spark, data_dir, "images"), weights, sizes=sizes)
+    unfit = unfit_for_model(read_table(spark, data_dir, "images"), sizes.input_shape)
     stored, _ = run_together(
         spark,
         lambda: write_and_read(encodings.select("image_id", "embedding"), folder, "encodings"),
@@ -72,8 +73,8 @@ def verify_pairs(
     """Answer from pixels whether each pair shows one class, and write the table ``scores``."""
     pairs = read_table(spark, data_dir, "image_pairs").select("pair_id", "left_id", "right_id")
     images = read_spread(spark, data_dir, "images")
-    weights = stored_network(spark, model_dir or data_dir, run, epoch)
-    scores = inference.verify(pairs, images, weights).drop("left_id", "right_id")
+    model = stored_model(spark, model_dir or data_dir, run, epoch)
+    scores = inference.verify(pairs, images, *model).drop("left_id", "right_id")
     return write_and_read(scores, job_folder(spark, out_dir, "verify_pairs"), "scores")
 
 
@@ -84,7 +85,7 @@ def validate_checkpoints(
     runs: Sequence[str] = (REGULARIZED_RUN, PLAIN_RUN),
 ) -> DataFrame:
     """Evaluate every stored checkpoint of the given runs on the test pairs."""
-    networks = load_networks(read_table(spark, model_dir or data_dir, "model_weights"), runs)
+    networks = network_groups(read_table(spark, model_dir or data_dir, "model_weights"), runs)
     pairs = read_table(spark, data_dir, "image_pairs").where("split = 'test'")
     return inference.evaluate_networks(pairs, read_spread(spark, data_dir, "images"), networks)
 

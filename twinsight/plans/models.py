@@ -2,9 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+from twinsight.kernels.architecture import STANDARD, Architecture
 from twinsight.kernels.network import Weights
 from twinsight.sources.tables import read_table, table_path
-from twinsight.sources.weights import load_head, load_network, save_weights
+from twinsight.sources.weights import Model, load_head, load_model, save_weights
 
 REGULARIZED_RUN = "reg-base"
 PLAIN_RUN = "plain-base"
@@ -12,14 +13,20 @@ HEAD_RUN = "vector-head"
 BASE_EPOCH = 4
 
 
+def stored_model(spark: SparkSession, data_dir: str, run: str, epoch: int) -> Model:
+    return load_model(read_table(spark, data_dir, "model_weights"), run, epoch)
+
+
 def stored_network(spark: SparkSession, data_dir: str, run: str, epoch: int) -> Weights:
-    return load_network(read_table(spark, data_dir, "model_weights"), run, epoch)
+    return stored_model(spark, data_dir, run, epoch).standard_weights()
 
 
 def stored_head(spark: SparkSession, data_dir: str, run: str) -> Weights:
     return load_head(read_table(spark, data_dir, "model_weights"), run)
 
 
-def publish(weights: Weights, folder: str, run: str, epoch: int) -> None:
+def publish(
+    weights: Weights, folder: str, run: str, epoch: int, architecture: Architecture = STANDARD
+) -> None:
     """Save a job's final weights as the ``model_weights`` table of its folder."""
-    save_weights(weights, table_path(folder, "model_weights"), run, epoch)
+    save_weights(weights, table_path(folder, "model_weights"), run, epoch, architecture)

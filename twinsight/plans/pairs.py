@@ -13,7 +13,7 @@ from twinsight.functions.vectors import is_usable
 from twinsight.operators import samples, sampling
 from twinsight.operators.inference import with_distance, with_vectors
 from twinsight.operators.sampling import STANDARD_QUOTAS, PairSampler, Quota, Quotas
-from twinsight.session import checkpoint, job_folder, run_together
+from twinsight.session import checkpoint, job_folder
 from twinsight.sources.folders import read_files
 from twinsight.sources.outputs import write_and_read, write_table
 from twinsight.sources.pair_store import PairStore
@@ -135,32 +135,26 @@ def build_samples(
     Pairs that give no sample are listed in ``rejected_pairs``.
     """
     folder = job_folder(spark, out_dir, "build_samples")
-    judged = checkpoint(samples.with_pixels(*_pairs_and_images(spark, data_dir)))
-    tensors = samples.as_tensors(judged.where("reason IS NULL"), label_base)
-    stored, _ = run_together(
-        spark,
-        lambda: write_and_read(tensors, folder, "samples", **_SHORT_ROW_GROUPS),
-        lambda: write_table(samples.rejected_pairs(judged), folder, "rejected_pairs"),
-    )
-    return samples.with_checksums(stored)
+    usable = samples.checked_samples(*_pairs_and_images(spark, data_dir), folder)
+    tensors = samples.as_tensors(usable, label_base)
+    return samples.with_checksums(write_and_read(tensors, folder, "samples", **_SHORT_ROW_GROUPS))
 
 
 def pair_store(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    refresh: Sequence[str] = ("test",),
+    saves: Sequence[str] = ("train", "test", "test"),
 ) -> DataFrame:
     """Keep the train and test pairs with their pixels, and describe them as loaded back.
 
-    A new store is filled with both sets; after that the sets in ``refresh`` are saved again.
+    The sets named in ``saves`` are saved in turn, each in place of its earlier version: by default
+    both, and then the test set once more. Name just one to leave the other as it is.
     """
     pairs, images = _pairs_and_images(spark, data_dir)
     usable = checkpoint(samples.usable_samples(pairs.where(F.col("split").isin(*SPLITS)), images))
     store = PairStore(spark, job_folder(spark, out_dir, "pair_store"))
-    if not store.is_complete():
-        store.save(usable)
-    for split in refresh:
+    for split in saves:
         store.save_split(usable, split)
     digests = ["md5(left_pixels) AS left_md5", "md5(right_pixels) AS right_md5"]
     return store.load().selectExpr("pair_id", "split", "left_id", "right_id", "label", *digests)

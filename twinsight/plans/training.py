@@ -2,34 +2,54 @@
 
 Given the same ``out_dir`` again, a job that trains by the epoch goes on from its last finished
 one. Each leaves its final weights in ``model_weights.parquet``. Test pairs never affect weights.
+
+All of those jobs share one rule, at any size of data or cluster. The train pairs are dealt evenly
+to local models of up to about ``local_pairs`` pairs, which learn side by side and are averaged
+after each epoch. Larger values give more updates per epoch, and smaller ones more parallel work.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
+from datetime import UTC, datetime
+from functools import partial, reduce
 from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsight.functions.images import MODEL_SHAPE
 from twinsight.functions.names import HELD_OUT_COLLECTION, SPLITS
 from twinsight.functions.scores import has_label
-from twinsight.kernels.network import HEAD_SHAPES
-from twinsight.operators import trees
+from twinsight.kernels.architecture import STANDARD, Architecture, Layer
+from twinsight.operators import evaluation, images, trees
 from twinsight.operators.inference import with_difference, with_vectors
-from twinsight.operators.samples import store_tree_pairs, usable_samples
+from twinsight.operators.samples import (
+    checked_pair_sets,
+    checked_samples,
+    store_tree_pairs,
+    usable_samples,
+)
 from twinsight.operators.sampling import STANDARD_QUOTAS, Quotas
-from twinsight.plans.models import BASE_EPOCH, PLAIN_RUN, publish, stored_network
+from twinsight.plans.models import BASE_EPOCH, PLAIN_RUN, publish, stored_model, stored_network
 from twinsight.session import checkpoint, job_folder, run_together, small_frame
 from twinsight.sources.folders import read_files
+from twinsight.sources.outputs import write_table
 from twinsight.sources.pair_store import FILE_PAIRS, PairStore, stored_samples
-from twinsight.sources.tables import read_table
+from twinsight.sources.run_log import RunLog
+from twinsight.sources.tables import SCHEMAS, read_spread, read_table
 from twinsight.training.passes import evaluate, head_gradient, network_gradient
-from twinsight.training.shards import checked_samples, sharded
-from twinsight.training.state import PLAIN, REGULARIZED, Settings
+from twinsight.training.score_log import logged_scores
+from twinsight.training.shards import LOCAL_PAIRS, Shards, sharded
+from twinsight.training.state import PLAIN, PRESETS, REGULARIZED, Settings, preset_with
 from twinsight.training.trainer import Trainer, descend
 
+_TENSOR_ROW = (
+    "name string, shape array<int>, data array<double>, train_pairs bigint, test_pairs bigint,"
+    " test_loss double, test_accuracy double"
+)
+
 
 def train_regularized(
     spark: SparkSession,
@@ -42,12 +62,11 @@ def train_regularized(
     penalty_rate: float = REGULARIZED.penalty_rate,
     dropout_rate: float = REGULARIZED.dropout_rate,
     seed: int = 0,
-    shards: int | None = None,
+    local_pairs: int = LOCAL_PAIRS,
 ) -> DataFrame:
     """Train with L2, batch normalisation and dropout, validating after every epoch.
 
-    With ``stored_sets``, ``data_dir`` is the folder of a job that stored pair sets. ``shards``
-    is how many models learn side by side between two averagings; by default it grows with the data.
+    With ``stored_sets``, ``data_dir`` is the folder of a job that stored pair sets.
     """
     settings = Settings(
         batch_norm=True,
@@ -58,7 +77,7 @@ def train_regularized(
         dropout_rate=dropout_rate,
         seed=seed,
     )
-    return _train(spark, data_dir, out_dir, stored_sets, "regularized", settings, shards)
+    return _train(spark, data_dir, out_dir, stored_sets, "regularized", settings, local_pairs)
 
 
 def train_plain(
@@ -70,17 +89,144 @@ def train_plain(
     batch_size: int = PLAIN.batch_size,
     learning_rate: float = PLAIN.learning_rate,
     seed: int = 0,
-    shards: int | None = None,
+    local_pairs: int = LOCAL_PAIRS,
 ) -> DataFrame:
     """Train without regularisation on the sparse loss, validating after every epoch.
 
-    With ``stored_sets``, ``data_dir`` is the folder of a job that stored pair sets. ``shards``
-    is how many models learn side by side between two averagings; by default it grows with the data.
+    With ``stored_sets``, ``data_dir`` is the folder of a job that stored pair sets.
     """
     settings = Settings(
         epochs=epochs, batch_size=batch_size, learning_rate=learning_rate, seed=seed
     )
-    return _train(spark, data_dir, out_dir, stored_sets, "plain", settings, shards)
+    return _train(spark, data_dir, out_dir, stored_sets, "plain", settings, local_pairs)
+
+
+def train_from_pair_sets(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stored_sets: bool = False,
+    presets: Sequence[str] = tuple(PRESETS),
+    epochs: int | None = None,
+    batch_size: int | None = None,
+    learning_rate: float | None = None,
+    penalty_rate: float | None = None,
+    dropout_rate: float | None = None,
+    seed: int = 0,
+    local_pairs: int = LOCAL_PAIRS,
+) -> DataFrame:
+    """Train and validate each preset from pair sets alone, without any image table.
+
+    The sets are the table ``pair_sets`` or, with ``stored_sets``, those that a job stored in
+    ``data_dir``. A setting that is not given is the preset's own. Without train pairs there is no
+    result.
+    """
+    rates = {"learning_rate": learning_rate, "penalty_rate": penalty_rate}
+    changes = rates | {"dropout_rate": dropout_rate, "epochs": epochs, "batch_size": batch_size}
+    runs = {preset: preset_with(preset, seed=seed, **changes) for preset in presets}
+    folder = job_folder(spark, out_dir, "train_from_pair_sets")
+    if stored_sets:
+        shape = dict(zip(("height", "width", "channels"), map(F.lit, MODEL_SHAPE)))
+        records = stored_samples(spark, data_dir).withColumns(shape)
+    else:
+        records = read_table(spark, data_dir, "pair_sets").withColumnRenamed("record_id", "pair_id")
+
+    def learn(preset: str) -> DataFrame:
+        curve = _fit(train, test, folder, preset, runs[preset], skip=not train.n_rows)
+        return curve.select(F.lit(preset).alias("preset"), "*")
+
+    with sharded(checked_pair_sets(records, folder), SPLITS, local_pairs) as (train, test):
+        return reduce(DataFrame.union, run_together(spark, *(partial(learn, run) for run in runs)))
+
+
+def train_custom_network(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    size: Sequence[int] = (40, 40),
+    colour: bool = False,
+    filters: Sequence[int] = (6, 4),
+    kernels: Sequence[int] = (5, 4),
+    pools: Sequence[int] = (3, 3),
+    strides: Sequence[int] = (3, 2),
+    encoding: int = 48,
+    preset: str = "plain",
+    epochs: int | None = None,
+    seed: int = 0,
+    local_pairs: int = LOCAL_PAIRS,
+) -> DataFrame:
+    """Train a network of chosen layer sizes as the run ``custom``, then reload and validate it.
+
+    Images become grey, or RGBA with ``colour``, at the height and width in ``size``; if that is
+    empty they keep their own, which must be the same for all. The network takes its input shape
+    from them. The result has a row per tensor of the reloaded model, and none without train pairs.
+    """
+    folder = job_folder(spark, out_dir, "train_custom_network")
+    prepared = read_spread(spark, data_dir, "images").drop("split", "class_key")
+    prepared = images.resize(prepared, *size) if size else prepared
+    prepared = checkpoint(images.with_rgba(prepared) if colour else images.with_grey(prepared))
+    shape = images.common_shape(prepared)
+    pairs = read_table(spark, data_dir, "image_pairs")
+    samples = checked_samples(pairs, prepared, folder, shape or MODEL_SHAPE)
+    with sharded(samples, SPLITS, local_pairs) as (train, test):
+        if not train.n_rows:
+            return small_frame(spark, [], _TENSOR_ROW)
+        layers = tuple(Layer(*own) for own in zip(filters, kernels, pools, strides, strict=True))
+        architecture = Architecture(*shape, layers, encoding)
+        settings = preset_with(preset, epochs=epochs, seed=seed, architecture=architecture)
+        _fit(train, test, folder, "custom", settings)
+        model = stored_model(spark, folder, "custom", settings.epochs)
+        figures = train.n_rows, *evaluate(test, *model)
+    rows = [(name, data.shape, data.ravel(), *figures) for name, data in model.weights.items()]
+    return small_frame(spark, rows, _TENSOR_ROW)
+
+
+def train_with_score_log(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run: str = "logged",
+    preset: str = "plain",
+    epochs: int | None = None,
+    batch_size: int | None = None,
+    learning_rate: float | None = None,
+    penalty_rate: float | None = None,
+    dropout_rate: float | None = None,
+    seed: int = 0,
+    local_pairs: int = LOCAL_PAIRS,
+) -> DataFrame:
+    """Train a preset, and record its settings and every pair's scores for the run reports.
+
+    A setting that is not given is the preset's own. The run always starts afresh, and replaces any
+    run of its name in ``out_dir``. The tables ``training_metrics``, ``step_loss_curve`` and
+    ``pair_accuracy`` then report on all runs there. The result is this run's log as written.
+    """
+    rates = {"learning_rate": learning_rate, "penalty_rate": penalty_rate}
+    changes = rates | {"dropout_rate": dropout_rate, "epochs": epochs, "batch_size": batch_size}
+    settings = preset_with(preset, seed=seed, **changes)
+    folder = job_folder(spark, out_dir, "train_with_score_log")
+    log, description = RunLog(spark, folder), _run_row(spark, run, preset, settings)
+    samples = _samples(spark, data_dir, folder).where(F.col("split").isin(*SPLITS))
+    with sharded(samples, SPLITS, local_pairs) as (train, test):
+        scores = log.read("pair_scores").limit(0)
+        if train.n_rows:
+            attempt = f"{folder}/attempts/{uuid.uuid4().hex}"
+            sheets = f"{attempt}/scores"
+            weights = Trainer(train, test, attempt, run, settings, sheets).fit().weights
+            publish(weights, folder, run, settings.epochs)
+            pairs = samples.drop("left_pixels", "right_pixels")
+            scores = logged_scores(sheets, pairs, train, settings.batch_size, log.next_score_id())
+        log.record(description, scores.withColumn("run", F.lit(run)))
+
+    scores, runs = log.read("pair_scores"), log.read("training_runs")
+    run_together(
+        spark,
+        lambda: write_table(evaluation.epoch_curves(scores, runs), folder, "training_metrics"),
+        lambda: write_table(evaluation.step_curves(scores, runs), folder, "step_loss_curve"),
+        lambda: write_table(evaluation.confusion(scores), folder, "pair_accuracy"),
+    )
+    pair = ["split", "left_id", "right_id", "label", "score_0", "score_1"]
+    return scores.where(F.col("run") == run).select("epoch", "pair_id", "score_id", "step", *pair)
 
 
 def resume_training(
@@ -92,6 +238,7 @@ def resume_training(
     epoch: int = BASE_EPOCH,
     stops: Sequence[int] = (6, 8),
     seed: int = 0,
+    local_pairs: int = LOCAL_PAIRS,
 ) -> DataFrame:
     """Continue a stored plain checkpoint with a fresh optimiser, up to each of ``stops`` in turn.
 
@@ -101,7 +248,7 @@ def resume_training(
         raise ValueError("stops must not lie before the checkpoint's epoch")
     folder, name = job_folder(spark, out_dir, "resume_training"), f"{run}-resumed"
     weights = stored_network(spark, model_dir or data_dir, run, epoch)
-    with sharded(_samples(spark, data_dir, folder)) as (train, test):
+    with sharded(_samples(spark, data_dir, folder), SPLITS, local_pairs) as (train, test):
         for stop in sorted(stops):
             trainer = Trainer(train, test, folder, name, replace(PLAIN, epochs=stop, seed=seed))
             trainer.start_from(weights, epoch)
@@ -118,6 +265,7 @@ def sweep_settings(
     dropout_rates: Sequence[float] = (0.0, 0.75),
     epochs: int = 8,
     seed: int = 0,
+    local_pairs: int = LOCAL_PAIRS,
 ) -> DataFrame:
     """Train the regularised network under every pair of rates, and keep the most accurate model.
 
@@ -129,7 +277,7 @@ def sweep_settings(
         f"rate-{rate}-dropout-{dropout}": replace(base, learning_rate=rate, dropout_rate=dropout)
         for rate, dropout in sorted(product(learning_rates, dropout_rates))
     }
-    with sharded(_samples(spark, data_dir, folder)) as (train, test):
+    with sharded(_samples(spark, data_dir, folder), SPLITS, local_pairs) as (train, test):
         trainers = [Trainer(train, test, folder, run, settings) for run, settings in grid.items()]
         states = dict(zip(grid, run_together(spark, *(trainer.fit for trainer in trainers))))
     best = max(grid, key=lambda run: states[run].test.accuracy or 0)
@@ -161,7 +309,7 @@ def fine_tune_full_batch(
     """
     weights, losses = stored_network(spark, model_dir or data_dir, run, epoch), []
     samples = usable_samples(_train_pairs(spark, data_dir), read_table(spark, data_dir, "images"))
-    with sharded(checkpoint(samples), ["train"]) as (train,):
+    with sharded(samples, ["train"]) as (train,):
         if train.n_rows:
             gradient_of = partial(network_gradient, train)
             weights, losses = descend(gradient_of, weights, steps, learning_rate)
@@ -186,8 +334,8 @@ def fit_head(
     """
     vectors = read_table(spark, data_dir, "image_vectors")
     differences = with_difference(with_vectors(_train_pairs(spark, data_dir), vectors))
-    differences = checkpoint(differences.select("pair_id", "split", "label", "abs_diff"))
-    head = {name: np.zeros(shape) for name, shape in HEAD_SHAPES.items()}
+    differences = differences.select("pair_id", "split", "label", "abs_diff")
+    head = {name: np.zeros(shape) for name, shape in STANDARD.head_shapes().items()}
     with sharded(differences, ["train"]) as (train,):
         if train.n_rows:
             gradient_of = partial(head_gradient, train)
@@ -207,6 +355,7 @@ def files_to_model(
     quotas: Quotas = STANDARD_QUOTAS,
     epochs: int = REGULARIZED.epochs,
     seed: int = 0,
+    local_pairs: int = LOCAL_PAIRS,
 ) -> DataFrame:
     """Go from source files to a validated model: normalise, route, pair and learn.
 
@@ -225,7 +374,7 @@ def files_to_model(
         store_tree_pairs(trees.read_tree(spark, routing, trees.CLASS_TREES), pairing, quotas, seed)
 
     settings = replace(REGULARIZED, epochs=epochs, seed=seed)
-    with sharded(stored_samples(spark, pairing)) as shards:
+    with sharded(stored_samples(spark, pairing), SPLITS, local_pairs) as shards:
         weights = Trainer(*shards, folder, "regularized", settings).fit().weights
         fits = [(split, *evaluate(pairs, weights)) for split, pairs in zip(SPLITS, shards)]
     publish(weights, folder, "regularized", epochs)
@@ -233,16 +382,30 @@ def files_to_model(
     return _describe_splits(trees.read_report(spark, routing), store.load(), fits)
 
 
-def _train(spark, data_dir, out_dir, stored_sets, run, settings: Settings, shards) -> DataFrame:
+def _train(spark, data_dir, out_dir, stored_sets, run, settings, local_pairs) -> DataFrame:
     folder = job_folder(spark, out_dir, f"train_{run}")
     samples = stored_samples(spark, data_dir) if stored_sets else _samples(spark, data_dir, folder)
-    with sharded(samples, train_shards=shards) as (train, test):
-        trainer = Trainer(train, test, folder, run, settings)
-        publish(trainer.fit().weights, folder, run, settings.epochs)
+    with sharded(samples, SPLITS, local_pairs) as (train, test):
+        return _fit(train, test, folder, run, settings)
+
+
+def _fit(
+    train: Shards, test: Shards, folder: str, run: str, settings: Settings, skip: bool = False
+) -> DataFrame:
+    """Train and publish a run, unless told to ``skip`` it, and describe its finished epochs."""
+    trainer = Trainer(train, test, folder, run, settings)
+    if not skip:
+        publish(trainer.fit().weights, folder, run, settings.epochs, settings.architecture)
     epochs = trainer.history().withColumn("train_pairs", F.lit(train.n_rows).cast("long"))
     return epochs.select("epoch", "train_pairs", "test_pairs", "train_loss", "test_accuracy")
 
 
+def _run_row(spark: SparkSession, run: str, preset: str, settings: Settings) -> DataFrame:
+    rates = settings.learning_rate, settings.penalty_rate, settings.dropout_rate
+    row = run, preset, settings.epochs, settings.batch_size, *rates, datetime.now(UTC)
+    return small_frame(spark, [row], SCHEMAS["training_runs"])
+
+
 def _samples(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     pairs = read_table(spark, data_dir, "image_pairs")
     return checked_samples(pairs, read_table(spark, data_dir, "images"), folder)

@@ -1,8 +1,12 @@
-"""Model checkpoints in the ``model_weights`` layout: one row per tensor."""
+"""Model checkpoints in the ``model_weights`` layout: one row per tensor.
+
+A network of other than the standard sizes carries them in a further column, ``architecture``.
+"""
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from math import prod
+from typing import NamedTuple
 from urllib.parse import quote
 
 import numpy as np
@@ -10,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsight.kernels.network import HEAD_SHAPES, NORM_SHAPES, PLAIN_SHAPES, Weights
+from twinsight.kernels.architecture import STANDARD, Architecture
+from twinsight.kernels.network import Weights
 from twinsight.storage import Folder
 
-# Checkpoints are sent to every task; this many rows of tensors come to about 10 MB.
-MAX_TENSORS = 2048
+# Checkpoints that are loaded, and sent to the tasks, at a time.
+GROUP_CHECKPOINTS = 32
 
 LAST_EPOCH = 999_999_999
 
@@ -29,39 +34,63 @@ _LAYOUT = pa.schema(
 )
 
 
-def load_network(table: DataFrame, run: str, epoch: int) -> Weights:
+class Model(NamedTuple):
+    weights: Weights
+    architecture: Architecture
+
+    def standard_weights(self) -> Weights:
+        """The weights, for a job that works on standard images and encodings."""
+        if self.architecture != STANDARD:
+            raise ValueError(f"this job cannot use a checkpoint of {self.architecture}")
+        return self.weights
+
+
+def load_model(table: DataFrame, run: str, epoch: int) -> Model:
     """A whole network, with or without batch normalisation, after checking its tensors."""
     rows = _tensor_rows(table.where((F.col("run") == run) & (F.col("epoch") == epoch)))
-    return network_from_rows(rows, f"{run!r} epoch {epoch}")
+    return model_from_rows(rows, f"{run!r} epoch {epoch}")
 
 
-def load_networks(table: DataFrame, runs: Iterable[str]) -> dict[tuple[str, int], Weights]:
-    """Every checkpoint of the given runs, by run and epoch."""
-    grouped = defaultdict(list)
-    for row in _tensor_rows(table.where(F.col("run").isin(*runs))):
-        grouped[row["run"], row["epoch"]].append(row)
-    return {key: network_from_rows(grouped[key], str(key)) for key in sorted(grouped)}
+def network_groups(table: DataFrame, runs: Iterable[str]) -> Iterator[dict[tuple, Weights]]:
+    """Every checkpoint of the given runs, by run and epoch, ``GROUP_CHECKPOINTS`` at a time."""
+    key = F.struct("run", "epoch")
+    chosen = table.where(F.col("run").isin(*runs))
+    keys = chosen.select("run", "epoch").distinct().orderBy("run", "epoch").collect()
+    for start in range(0, len(keys), GROUP_CHECKPOINTS):
+        group, rows = keys[start : start + GROUP_CHECKPOINTS], defaultdict(list)
+        first, last = (F.struct(*map(F.lit, edge)) for edge in (group[0], group[-1]))
+        for row in _tensor_rows(chosen.where((key >= first) & (key <= last))):
+            rows[row["run"], row["epoch"]].append(row)
+        yield {own: model_from_rows(rows[own], str(own)).standard_weights() for own in sorted(rows)}
 
 
 def load_head(table: DataFrame, run: str) -> Weights:
     """The head of a run's latest checkpoint."""
-    rows = _tensor_rows(table.where((F.col("run") == run) & F.col("name").isin(*HEAD_SHAPES)))
-    latest = max((row["epoch"] for row in rows), default=None)
-    return _checked([row for row in rows if row["epoch"] == latest], HEAD_SHAPES, repr(run))
+    shapes = STANDARD.head_shapes()
+    heads = table.where((F.col("run") == run) & F.col("name").isin(*shapes))
+    rows = _tensor_rows(heads.orderBy(F.desc("epoch")).limit(len(shapes) + 1))
+    return _checked([row for row in rows if row["epoch"] == rows[0]["epoch"]], shapes, repr(run))
 
 
-def network_from_rows(rows: list[dict], label: str) -> Weights:
-    batch_norm = any(row["name"] in NORM_SHAPES for row in rows)
-    return _checked(rows, PLAIN_SHAPES | NORM_SHAPES if batch_norm else PLAIN_SHAPES, label)
+def model_from_rows(rows: list[dict], label: str) -> Model:
+    sizes = rows[0].get("architecture") if rows else None
+    architecture = Architecture.from_json(sizes) if sizes else STANDARD
+    batch_norm = any(row["name"].startswith("bn") for row in rows)
+    return Model(_checked(rows, architecture.shapes(batch_norm), label), architecture)
 
 
-def save_weights(weights: Weights, table_folder: str, run: str, epoch: int) -> None:
+def save_weights(
+    weights: Weights, table_folder: str, run: str, epoch: int, architecture: Architecture = STANDARD
+) -> None:
     """Add a checkpoint to a weights table, in place of any with the same run and epoch."""
     rows = [
         {"run": run, "epoch": epoch, "name": name, "shape": tensor.shape, "data": tensor.ravel()}
         for name, tensor in weights.items()
     ]
-    Folder(table_folder).write_table(epoch_file(run, epoch), pa.Table.from_pylist(rows, _LAYOUT))
+    table = pa.Table.from_pylist(rows, _LAYOUT)
+    if architecture != STANDARD:
+        table = table.append_column("architecture", pa.repeat(architecture.to_json(), len(rows)))
+    Folder(table_folder).write_table(epoch_file(run, epoch), table)
 
 
 def epoch_file(run: str, epoch: int) -> str:
@@ -70,10 +99,7 @@ def epoch_file(run: str, epoch: int) -> str:
 
 
 def _tensor_rows(table: DataFrame) -> list[dict]:
-    rows = table.take(MAX_TENSORS + 1)
-    if len(rows) > MAX_TENSORS:
-        raise ValueError(f"more than {MAX_TENSORS} tensors asked for; load fewer checkpoints")
-    return [row.asDict() for row in rows]
+    return [row.asDict() for row in table.collect()]
 
 
 def _checked(rows: list[dict], shapes: Mapping[str, tuple], label: str) -> Weights:

@@ -1,9 +1,9 @@
-"""Training pairs cached in shards, and sums of per-shard results."""
+"""Training pairs cached in shards of a fixed size, and sums of per-shard results."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, closing, contextmanager
-from itertools import chain, islice
-from math import ceil, log2
+from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -12,96 +12,113 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from twinsight.arrow import Batches, map_batches
+from twinsight.arrow import Batches, by_key, map_batches
 from twinsight.functions.names import SPLITS
-from twinsight.operators.samples import rejected_pairs, with_pixels
-from twinsight.session import checkpoint
-from twinsight.sources.outputs import write_table
+from twinsight.session import checkpoint, parallelism, run_together
 
-# Shards hold between these numbers of rows, until there would be more shards than MAX_SHARDS.
-MIN_SHARD_ROWS = 256
-FULL_SHARD_ROWS = 8192
-MAX_SHARDS = 32_768
+# Pairs that one local model learns from between two averagings: 24 updates of 32 pairs.
+LOCAL_PAIRS = 768
 
-# A task holds one block of its shard in memory at a time: 16 MB of pixels.
+# Once every core has a task, a task takes on several shards, up to about this many rows.
+TASK_ROWS = 16_384
+
+# A task holds one block of a shard in memory at a time: 16 MB of standard pixels.
 BLOCK_ROWS = 2048
 
-# Per-shard results that are added up in one place.
+# Per-task results that are added up in one place.
 FAN_IN = 128
 
 Blocks = Iterator[pa.Table]
 
-_PARTIAL_SUM = StructType().add("shard", LongType()).add("total", BinaryType())
+_PARTIAL_SUM = StructType().add("task", LongType()).add("total", BinaryType())
 
 
-def shard_count(n_rows: int) -> int:
-    """Shards for a set of pairs. It ignores the cluster, so that results do too.
+def shard_count(n_rows: int, local_pairs: int = LOCAL_PAIRS) -> int:
+    """One rule for any number of pairs. It ignores the cluster, so that results do too."""
+    if local_pairs < 1:
+        raise ValueError("local_pairs must be at least 1")
+    return max(1, ceil(n_rows / local_pairs))
 
-    Number and size both grow with the square root of the rows until shards are full: small sets
-    keep enough consecutive updates per shard to learn well, and large ones use every core.
-    """
-    balanced = 2 ** round(log2(max(n_rows / MIN_SHARD_ROWS, 1)) / 2)
-    return min(max(balanced, ceil(n_rows / FULL_SHARD_ROWS)), MAX_SHARDS)
+
+def task_count(n_rows: int, n_shards: int, cores: int) -> int:
+    """How shards are packed into tasks affects the time taken, not what is learnt."""
+    return min(n_shards, max(cores, ceil(n_rows / TASK_ROWS)))
 
 
 class Shards:
     """``n_rows`` rows, dealt out and mixed by their unique ``pair_id``, cached until ``close``.
 
-    A shard that is lost with its executor is rebuilt with the same rows in the same order.
+    They are stored once, in shard order, so a cache that is lost with its executor is read back
+    without a shuffle.
     """
 
-    def __init__(self, rows: DataFrame, n_rows: int, n_shards: int | None = None):
+    def __init__(self, rows: DataFrame, n_rows: int, local_pairs: int = LOCAL_PAIRS):
         self.spark, self.n_rows = rows.sparkSession, n_rows
-        self.n_shards = n_shards or shard_count(n_rows)
-        dealt = rows.repartition(self.n_shards, "pair_id")
-        self._rows = dealt.sortWithinPartitions(F.xxhash64("pair_id"), "pair_id").persist()
-
-    def sum_blocks(self, work: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
+        self.n_shards = shard_count(n_rows, local_pairs)
+        self.n_tasks = task_count(n_rows, self.n_shards, parallelism(self.spark))
+        rows = rows.withColumn("shard", F.pmod(F.xxhash64("pair_id"), self.n_shards))
+        dealt = rows.repartitionById(self.n_tasks, (F.col("shard") % self.n_tasks).cast("int"))
+        ordered = dealt.sortWithinPartitions("shard", F.xxhash64("pair_id"), "pair_id")
+        self._rows = checkpoint(ordered).persist()
+
+    def sizes(self) -> DataFrame:
+        """The ``count`` of rows in each ``shard``."""
+        return self._rows.groupBy("shard").count()
+
+    def sum_blocks(
+        self, work: Callable[[pa.Table], np.ndarray], finish: Callable[[], None] | None = None
+    ) -> np.ndarray:
         """The sum of ``work(block)`` over all blocks of all shards."""
-        return self.sum_shards(lambda _, blocks: sum(map(work, blocks)))
-
-    def sum_shards(self, work: Callable[[int, Blocks], np.ndarray], unit: int = 1) -> np.ndarray:
+        return self.sum_shards(lambda _, blocks: sum(map(work, blocks)), finish=finish)
+
+    def sum_shards(
+        self,
+        work: Callable[[int, Blocks], np.ndarray],
+        unit: int = 1,
+        finish: Callable[[], None] | None = None,
+    ) -> np.ndarray:
         """The sum of ``work(shard number, blocks)`` over all shards, added up as a tree.
 
-        Every block but a shard's last holds a multiple of ``unit`` rows.
+        Every block but a shard's last holds a multiple of ``unit`` rows. A task calls ``finish``
+        after its last shard.
         """
         block_rows = ceil(BLOCK_ROWS / unit) * unit
 
-        def run_shard(batches: Batches) -> Batches:
-            blocks = _blocks(batches, block_rows)
-            for first in islice(blocks, 1):
-                yield _partial_sum(work(TaskContext.get().partitionId(), chain([first], blocks)))
+        def run_shards(batches: Batches) -> Batches:
+            shards = by_key(batches, "shard")
+            total = sum(work(shard, _blocks(rows, block_rows)) for shard, rows in shards)
+            if finish:
+                finish()
+            if np.ndim(total):
+                yield _partial_sum(total)
 
-        partials, count = map_batches(self._rows, run_shard, _PARTIAL_SUM), self.n_shards
+        partials, count = map_batches(self._rows, run_shards, _PARTIAL_SUM), self.n_tasks
         while count > FAN_IN:
             count = ceil(count / FAN_IN)
-            partials = map_batches(partials.repartition(count, "shard"), _add_up, _PARTIAL_SUM)
+            partials = map_batches(partials.repartition(count, "task"), _add_up, _PARTIAL_SUM)
         return sum(np.frombuffer(row["total"]) for row in partials.collect())
 
     def close(self) -> None:
         self._rows.unpersist()
 
 
-def checked_samples(pairs: DataFrame, images: DataFrame, folder: str) -> DataFrame:
-    """The usable pairs with their pixels. The others go to the table ``rejected_pairs``."""
-    samples = checkpoint(with_pixels(pairs, images))
-    write_table(rejected_pairs(samples), folder, "rejected_pairs")
-    return samples.where("reason IS NULL")
-
-
 @contextmanager
 def sharded(
-    samples: DataFrame, splits: Sequence[str] = SPLITS, train_shards: int | None = None
+    samples: DataFrame, splits: Sequence[str] = SPLITS, local_pairs: int = LOCAL_PAIRS
 ) -> Iterator[list[Shards]]:
-    """The shards of each split of stored ``samples``, for the length of a ``with`` block."""
+    """The shards of each split of ``samples``, for the length of a ``with`` block.
+
+    The rows are counted first, which moves no pixels through any join that ``samples`` has.
+    """
     counts = dict(samples.where(F.col("split").isin(*splits)).groupBy("split").count().collect())
 
     def shards_of(split: str) -> Shards:
-        rows = samples.where(F.col("split") == split).drop("split")
-        return Shards(rows, counts.get(split, 0), train_shards if split == "train" else None)
+        rows = samples.where(F.col("split") == split).drop("split", "left_id", "right_id")
+        return Shards(rows, counts.get(split, 0), local_pairs)
 
+    dealt = run_together(samples.sparkSession, *(partial(shards_of, split) for split in splits))
     with ExitStack() as stack:
-        yield [stack.enter_context(closing(shards_of(split))) for split in splits]
+        yield [stack.enter_context(closing(shards)) for shards in dealt]
 
 
 def _blocks(batches: Batches, size: int) -> Blocks:
@@ -126,4 +143,4 @@ def _add_up(batches: Batches) -> Batches:
 
 def _partial_sum(values: np.ndarray) -> pa.RecordBatch:
     total = np.asarray(values, np.float64).tobytes()
-    return pa.record_batch({"shard": [TaskContext.get().partitionId()], "total": [total]})
+    return pa.record_batch({"task": [TaskContext.get().partitionId()], "total": [total]})
