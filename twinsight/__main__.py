@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
@@ -13,11 +13,11 @@ from twinsight.plans.registry import JOBS
 from twinsight.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("twinsight").setLevel(logging.INFO)
-    job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
+    job, result_dir = jobs[options.pop("job")], options.pop("result_dir")
     spark = build_session(options.pop("master"), dict(options.pop("conf")))
     result = job(spark, **options)
     if result_dir:
@@ -26,10 +26,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("twinsight", description="Image-pair analytics on Spark.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("twinsight", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder with the input tables or source folders")
