@@ -8,6 +8,7 @@ and empty texts, repeated rows and empty tables are treated as each operator des
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsight.__main__ import main
 from twinsight.llm.decontamination import decontaminate
 from twinsight.llm.line_dedup import strip_boilerplate
 from twinsight.llm.recipe import MIN_QUALITY, quality_model, source_mix
@@ -61,3 +62,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = write_and_read(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

@@ -11,8 +11,8 @@ from twinsight.session import small_frame
 DOCUMENTS = "doc_id bigint, text string, source string"
 
 # Names that the operators give to results or use along the way, and one that needs quoting.
-CLASHING = """key result _result score count n_words words line site spans dropped repeats kept taken
-    size epoch queue matches more_matches fingerprint quality a.b""".split()
+CLASHING = """key result _result score count n_words words line site spans dropped repeats kept
+    taken size epoch queue matches more_matches fingerprint quality a.b""".split()
 
 AWKWARD_TEXTS = [
     None,

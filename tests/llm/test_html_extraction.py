@@ -27,7 +27,7 @@ PAGES = [
     <aside><p>About us and all that we do.</aside><footer>&copy; Daily</footer>""",
     """<div class=topbar>{menu}</div><div class="content has-sidebar"><div class=post-body>
     <h2>{0}</h2><div>{1}</div><div>{2}</div><div>{3}</div></div><form><p>Sign up today.</form>
-    <div class=comment-list><div><p>{1}</div></div></div><div class=site-footer>Contact us.</div>""",
+    <div class=comment-list><div><p>{1}</div></div></div><div class=site-footer>Contact us.""",
     """<div>{menu}</div><table><tr><td>{menu}<td><h1>{0}</h1><p>{1}<p>{2}<p>{3}</table>
     <div>Daily Ltd, 1 Quay Street</div>""",
 ]

@@ -6,7 +6,6 @@ import pytest
 
 from tests.llm import corpora
 from twinsight.llm.line_dedup import drop_boilerplate_lines, host_of
-from twinsight.operators import joins
 from twinsight.session import small_frame
 
 
@@ -24,10 +23,9 @@ def expected_rows(rows, max_ratio, min_pages):
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
-def test_equals_counting_by_hand(spark, monkeypatch, broadcast):
+def test_equals_counting_by_hand(spark, request, broadcast):
     if not broadcast:
-        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-        monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+        request.getfixturevalue("nothing_is_small")
     big = [f"Home\n\nstory {n}\n" + "quoted\n" * (n < 4) + "tie" * (n < 10) for n in range(40)]
     small = [f" quoted\r\nnote {n}\nquoted" for n in range(3)] + ["quoted", "Home"]
     rows = corpora.numbered(big, ["big"]) + [(50 + n, text, None) for n, text in enumerate(small)]

@@ -42,7 +42,8 @@ def test_scores_follow_from_the_class_covariances(spark):
         covariance += np.diag(0.1 * known.var(axis=0) + MIN_VARIANCE)
         gaps = points - members.mean(axis=0)
         distances = (gaps * np.linalg.solve(covariance, gaps.T).T).sum(axis=1)
-        densities.append(np.log(len(members) + 1) - (np.linalg.slogdet(covariance)[1] + distances) / 2)
+        volume = np.linalg.slogdet(covariance)[1]
+        densities.append(np.log(len(members) + 1) - (volume + distances) / 2)
     log_odds = model.good.log_density(points) - model.bad.log_density(points) + model.prior_log_odds
     assert log_odds == pytest.approx(densities[1] - densities[0])
     assert scores == pytest.approx(np.exp(densities[1] - np.logaddexp(*densities)))
@@ -66,5 +67,6 @@ def test_held_out_labels_are_not_learnt(spark):
 def test_report_is_accurate_on_held_out_documents(spark, corpus_dir):
     report = {row["doc_id"]: row for row in queries.quality_scores(spark, corpus_dir).collect()}
     assert all(row["predicted"] == (0.3 <= row["score"] <= 1) for row in report.values())
-    unseen = [row for row in corpora.table(corpus_dir, "labels") if report[row["doc_id"]]["held_out"]]
+    labels = corpora.table(corpus_dir, "labels")
+    unseen = [row for row in labels if report[row["doc_id"]]["held_out"]]
     assert np.mean([report[row["doc_id"]]["predicted"] == row["quality"] for row in unseen]) > 0.97

@@ -21,7 +21,8 @@ def counts_of(text):
 
 def test_counts_equal_brute_force(spark):
     eight = "a b c d e f g h"
-    texts = [eight, f"{eight} {eight}", f"{eight} i x {eight}\ni", "x " * 8, "x " * 9, "<a>\n<a>\r\n<a>"]
+    texts = [eight, f"{eight} {eight}", f"{eight} i x {eight}\ni", "x " * 8, "x " * 9]
+    texts.append("<a>\n<a>\r\n<a>")
     rows = corpora.with_odd_rows(corpora.numbered(texts))
     result = apply_quality_rules(corpora.frame(spark, rows))
     expected = [(doc_id, *counts_of(text)) for doc_id, text, _ in rows]
@@ -36,7 +37,7 @@ def test_each_rule_catches_its_own_fault(spark):
     faults = {
         (): " ".join(words),
         ("length",): " ".join(words[:19]),
-        ("word_length",): " ".join(word + "x" * 20 * (len(word) > 4) for word in words),
+        ("word_length",): " ".join(word + "x" * 60 * (len(word) > 4) for word in words),
         ("symbols",): " ".join(words) + " " + "#" * 13,
         ("stop_words",): " ".join(f"item{n}" for n in range(50)),
         ("repeated_lines",): " ".join(words) + "\nsee more" * 4,

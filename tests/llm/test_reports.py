@@ -1,6 +1,5 @@
 """What holds for all reports: their SQL, empty tables, and plans without Python where promised."""
 
-import inspect
 import re
 
 import duckdb
@@ -12,12 +11,12 @@ from twinsight import arrow
 from twinsight.llm import queries
 
 TABLES = ("documents", "pages", "labels", "benchmark")
-REPORTS = [
-    report
-    for report in vars(queries).values()
-    if inspect.isfunction(report) and report.__module__ == queries.__name__
+IN_THE_JVM = [
+    queries.line_dedup,
+    queries.license_scan,
+    queries.quality_rules,
+    queries.source_mixing,
 ]
-IN_THE_JVM = [queries.line_dedup, queries.license_scan, queries.quality_rules, queries.source_mixing]
 
 
 @pytest.mark.parametrize(
@@ -37,7 +36,7 @@ def test_report_matches_its_sql(spark, corpus_dir, report, statement):
         assert corpora.in_any_order(result.collect()) == corpora.in_any_order(expected.fetchall())
 
 
-@pytest.mark.parametrize("report", REPORTS)
+@pytest.mark.parametrize("report", queries.REPORTS)
 def test_empty_tables_and_plans(spark, corpus_dir, tmp_path, monkeypatch, capsys, report):
     for table in TABLES:
         empty = pq.read_schema(f"{corpus_dir}/{table}.parquet").empty_table()

@@ -23,17 +23,21 @@ def links_of(prints, radius) -> np.ndarray:
     return np.bitwise_count(prints[:, None] ^ prints) <= radius
 
 
-def groups_of(rows) -> list[tuple]:
+def groups_of(rows) -> tuple[list[tuple], list[tuple]]:
+    """Id, fingerprint and component id of every row; and the id of every component."""
     prints = [fingerprint_of(text) for _, text, *_ in rows]
     linked, label = links_of(prints, 3), np.arange(len(rows))
     while (label != (label := np.where(linked, label, len(rows)).min(axis=1))).any():
         pass
     ids = np.array([np.inf if row[0] is None else row[0] for row in rows])
-    least = [ids[label == group].min() for group in label]
-    return [(r[0], p, None if n == np.inf else int(n)) for r, p, n in zip(rows, prints, least)]
+    least = {group: ids[label == group].min() for group in label}
+    names = {group: None if n == np.inf else int(n) for group, n in least.items()}
+    return [(r[0], p, names[g]) for r, p, g in zip(rows, prints, label)], list(zip(names.values()))
 
 
-@pytest.mark.parametrize(("shard_size", "sample", "radius"), [(10**6, 0, 3), (40, 9999, 3), (40, 3, 5)])
+@pytest.mark.parametrize(
+    ("shard_size", "sample", "radius"), [(10**6, 0, 3), (40, 9999, 3), (40, 3, 5)]
+)
 def test_search_finds_each_close_pair_once(spark, monkeypatch, shard_size, sample, radius):
     monkeypatch.setattr(simhash, "MAX_SAMPLE", sample)
     rng = np.random.default_rng(0)
@@ -60,7 +64,7 @@ def test_groups_and_survivors_on_odd_rows(spark):
     edits = [" ".join(long[:n] + ["edit"] + long[n + 1 :]) for n in range(0, 1500, 100)]
     texts = [*edits, " ".join(long).upper(), *["a copy of a copy"] * 30]
     rows = corpora.with_odd_rows(corpora.numbered(texts)) + [(None, texts[0], "a")]
-    docs, expected = corpora.frame(spark, rows), groups_of(rows)
+    docs, (expected, components) = corpora.frame(spark, rows), groups_of(rows)
     found = [(i, p % 2**64, group) for i, p, group in simhash.near_duplicate_groups(docs).collect()]
     assert corpora.in_any_order(found) == corpora.in_any_order(expected)
     assert len({(p, group) for _, p, group in expected if group == 0}) > 1
@@ -68,10 +72,10 @@ def test_groups_and_survivors_on_odd_rows(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     survivors = corpora.in_any_order(kept.select("doc_id").collect())
-    assert survivors == corpora.in_any_order({(group,) for _, _, group in expected})
+    assert survivors == corpora.in_any_order(components)
 
 
 def test_report(spark, corpus_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in corpora.table(corpus_dir, "documents")]
-    expected = [(doc_id, f"{value:016x}", group) for doc_id, value, group in groups_of(rows)]
+    expected = [(doc_id, f"{value:016x}", group) for doc_id, value, group in groups_of(rows)[0]]
     assert sorted(queries.simhash_groups(spark, corpus_dir).collect()) == sorted(expected)

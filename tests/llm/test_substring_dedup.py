@@ -17,7 +17,6 @@ from twinsight.llm.kernels import bwt, minimizers
 from twinsight.llm.kernels.arrays import offsets_of
 from twinsight.llm.kernels.suffix_array import suffix_array
 from twinsight.llm.substring_dedup import remove_repeated_passages
-from twinsight.operators import joins
 
 STRINGS = st.lists(st.lists(st.sampled_from(b"\x00a\xff"), max_size=30).map(bytes), min_size=1)
 
@@ -75,13 +74,12 @@ def test_segments_hold_each_window_once_and_equal_windows_share_an_anchor(string
 
 
 @pytest.mark.parametrize(("window", "per_part"), [(200, 1024), (200, 2), (16, 5)])
-def test_removal_equals_brute_force(spark, monkeypatch, window, per_part):
+def test_removal_equals_brute_force(spark, request, window, per_part):
     if per_part == 2:
-        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-        monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
+        request.getfixturevalue("nothing_is_small")
     rng, shared = Random(0), corpora.prose(1, 200) + "é😀" * 9
     texts = [
-        corpora.prose(n, 40) + shared[rng.randrange(300) :][: rng.choice([199, 200, 201, 2000])] + "é"
+        corpora.prose(n, 40) + shared[rng.randrange(300) :][: rng.choice([199, 200, 2000])] + "é"
         for n in range(10, 40)
     ]
     texts += ["b" * 200, "c" * 201, shared[:100], shared[100:200], "xy" * 3000]

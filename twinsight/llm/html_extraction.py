@@ -33,7 +33,7 @@ HIDDEN_UNITS = 16
 # Bytes of HTML that a task labels in one step.
 BLOCK_BYTES = 1 << 20
 
-_AROUND_THE_ARTICLE = sum(PATH_BITS[z] for z in ZONE_WORDS if z not in ("article", "main", "header"))
+_AROUND_THE_ARTICLE = sum(map(PATH_BITS.get, ZONE_WORDS.keys() - {"article", "main", "header"}))
 
 
 def fit_block_labeller(
@@ -89,7 +89,7 @@ def extract_main_text(pages: DataFrame, labeller: Labeller) -> DataFrame:
 
     def main_text(html: pa.Array) -> pa.Array:
         blocks = (html[rows].to_pylist() for rows in portions(byte_lengths(html), BLOCK_BYTES))
-        return pa.array([text for some in blocks for text in main_texts(some, labeller)], pa.string())
+        return pa.array([text for some in blocks for text in main_texts(some, labeller)], "string")
 
     readable = F.make_valid_utf8(text_or_empty("html"))
     return pages.withColumn("text", batch_udf(main_text, "string")(readable))

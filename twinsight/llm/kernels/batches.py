@@ -1,13 +1,12 @@
 """Cutting and joining the Arrow batches that a task receives."""
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from twinsight.llm.kernels.arrays import changes, portions
+from twinsight.llm.kernels.arrays import portions
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -39,14 +38,6 @@ def by_size(batches: Batches, column: str, limit: int) -> Batches:
         yield pa.concat_batches(held)
 
 
-def by_key(batches: Batches, key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Rows sorted by an integer ``key``, in batches that each have one value of it."""
-    for batch in batches:
-        keys = batch[key].to_numpy()
-        for first, end in pairwise([*np.flatnonzero(changes(keys)).tolist(), len(keys)]):
-            yield int(keys[first]), batch[first:end]
-
-
 def whole_groups(batches: Batches, key: str) -> Batches:
     """Move the edges between sorted batches so that no value of ``key`` lies across one."""
     held = []

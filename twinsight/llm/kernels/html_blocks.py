@@ -12,7 +12,7 @@ BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
     pre section summary table tbody td tfoot th thead tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNREAD_TAGS = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object option script select
     style svg template textarea title video""".split()

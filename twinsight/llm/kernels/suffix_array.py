@@ -38,7 +38,11 @@ def suffix_array(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
 
 
 def find_ranges(
-    symbols: np.ndarray, order: np.ndarray, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    symbols: np.ndarray,
+    order: np.ndarray,
+    query: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each ``query[start : start + length]``, the rows of ``order`` that begin with it.
 

@@ -36,7 +36,7 @@ class SuffixTree:
     levels: list[Level] = field(default_factory=list)
 
     def gains(self, symbols: np.ndarray) -> np.ndarray:
-        """Per symbol, log10 of its probability in its longest suffix state over that at the root."""
+        """Per symbol, log10 of its probability in its longest suffix state over the root's."""
         total, shorter = np.zeros(len(symbols)), symbols
         for level, runs in zip(self.levels, self._runs(symbols), strict=True):
             contexts = _contexts(shorter, symbols)

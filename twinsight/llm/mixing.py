@@ -72,7 +72,7 @@ def cyclic_weights(pattern: Sequence[float]) -> Weighting:
 def plan_mix(
     docs: DataFrame, weighting: Weighting, budget: float = 1.0, max_epochs: int = 1, seed: int = 0
 ) -> Mix:
-    """Take ``budget`` times the words of ``docs``, reading no source more than ``max_epochs`` times.
+    """Take ``budget`` times the words of ``docs``, reading no source over ``max_epochs`` times.
 
     Documents are taken whole, so a source misses its target by up to about one document; the last
     one is taken if most of it fits. The order depends on the rows and ``seed`` alone, with ties in

@@ -11,7 +11,7 @@ from random import Random
 from twinsight.llm.kernels.html_blocks import ZONE_WORDS, Block, leaf_blocks
 
 # A private-use character that marks the article's blocks until the page has been read.
-_MARK = ""
+_MARK = "\ue000"
 
 _ZONE_TAGS = {
     "article": "article",
@@ -96,7 +96,7 @@ class _Layout:
         return f"{text}<br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
 
     def masthead(self) -> str:
-        name = self.rng.choice(["<h1>{}</h1>", "<div>{}</div>", "<a>{}</a>"]).format(self.text(1, 5))
+        name = "<{0}>{1}</{0}>".format(self.rng.choice(["h1", "div", "a"]), self.text(1, 5))
         return self.zone("header", name + self.some(0.5, self.remark, self.menu))
 
     def menu(self) -> str:

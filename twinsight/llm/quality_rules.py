@@ -101,7 +101,8 @@ def _repeated_words(words: Column, window: int) -> Column:
         return F.when(has_repeat, bind(starts, lambda s: _covered(s, window))).otherwise(0)
 
     firsts = positions(F.size(words) - window + 1)
-    return bind(F.transform(firsts, lambda i: F.concat_ws(" ", F.slice(words, i + 1, window))), count)
+    runs = F.transform(firsts, lambda i: F.concat_ws(" ", F.slice(words, i + 1, window)))
+    return bind(runs, count)
 
 
 def _starts_of_equal_neighbours(runs: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a data folder, as a report with one row per input row."""
+"""Each operator applied to a whole table of a data folder, as a report on every input row."""
 
 from importlib import resources
 
@@ -19,8 +19,8 @@ from twinsight.llm.substring_dedup import remove_repeated_passages
 from twinsight.llm.tables import read_corpus, read_text_table
 
 # DuckDB statements of the reports that SQL can state in full, over the data folder's tables.
-LINE_DEDUP_SQL = resources.files(__package__).joinpath("sql/line_dedup.sql").read_text()
-BENCHMARK_OVERLAP_SQL = resources.files(__package__).joinpath("sql/benchmark_overlap.sql").read_text()
+LINE_DEDUP_SQL = (resources.files(__package__) / "sql/line_dedup.sql").read_text()
+BENCHMARK_OVERLAP_SQL = (resources.files(__package__) / "sql/benchmark_overlap.sql").read_text()
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, and whether its label was kept from the model."""
     docs = read_corpus(spark, data_dir)
     model = quality_model(docs, read_text_table(spark, data_dir, "labels"))
-    scored = docs.select("doc_id", is_quality_test().alias("held_out"), model.score().alias("score"))
+    held_out = is_quality_test().alias("held_out")
+    scored = docs.select("doc_id", held_out, model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 
@@ -128,4 +129,18 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, by a block labeller trained on a sample of the pages."""
     pages = read_corpus(spark, data_dir, "pages")
     extracted = extract_main_text(pages, fit_block_labeller(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+REPORTS = (
+    main_text,
+    quality_rules,
+    quality_scores,
+    language_model_scores,
+    license_scan,
+    line_dedup,
+    simhash_groups,
+    repeated_passages,
+    benchmark_overlap,
+    source_mixing,
+)

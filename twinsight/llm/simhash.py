@@ -8,20 +8,17 @@ that can hold a neighbour. The sample decides only how even the shards are; no l
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
 from math import ceil
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsight.arrow import Batches, map_batches
+from twinsight.arrow import Batches, by_key, map_batches
 from twinsight.llm.columns import ascii_lower, bind, positions, spaced_words, text_or_empty
 from twinsight.llm.kernels import vantage_tree
 from twinsight.llm.kernels.arrays import expand, offsets_of
-from twinsight.llm.kernels.batches import by_key
 from twinsight.llm.rows import key_field, look_up, one_row_per_key, row_key, spare_name, stored
 from twinsight.operators.components import component_stars, contract
 from twinsight.session import parallelism
@@ -199,8 +196,8 @@ def _search(batches: Batches, bands: Sequence[np.uint64], radius: int, as_forest
 def _pairs_by_slot(batches: Batches, bands: Sequence[np.uint64], radius: int) -> Iterator:
     """Only a part's residents are held in memory; its visitors stream past them."""
     tree = tree_slot = None
-    for slot, pieces in groupby(by_key(batches, "slot"), itemgetter(0)):
-        queries, at_home = map(itemgetter(1), pieces), slot % 2 == 0
+    for slot, queries in by_key(batches, "slot"):
+        at_home = slot % 2 == 0
         if at_home:
             queries = [pa.concat_batches(list(queries))]
             tree = vantage_tree.Subtree(_unsigned(queries[0]["fingerprint"]), bands)

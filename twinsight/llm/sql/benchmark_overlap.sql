@@ -1,4 +1,4 @@
--- The words of each document that lie in 13 consecutive words of an item, or in a whole shorter one.
+-- The words of each document that lie in 13 consecutive words of an item, or a whole shorter one.
 WITH texts AS (
     SELECT side, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),

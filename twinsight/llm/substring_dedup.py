@@ -40,7 +40,7 @@ def remove_repeated_passages(
     """``docs`` with the ``spans`` removed, ``n_bytes``, ``n_removed`` and the ``kept_bytes``.
 
     A UTF-8 byte goes if it lies in a string of ``window`` bytes that also starts anywhere else, in
-    the same document or another. All copies go, and all are judged on the input. ``spans`` holds the
+    the same document or another. All copies go, and all are judged on the input. ``spans`` has the
     maximal removed runs as byte offsets ``start`` and ``end``. A cut may split a character, so
     ``kept_bytes`` is binary; ``make_valid_utf8`` turns it into text again.
 
