@@ -31,6 +31,15 @@ def published(folder) -> dict:
     return slow.weights_of(stored_rows(folder / "model_weights.parquet"))
 
 
+def run_length(data) -> dict:
+    """A few epochs for folders with too few pairs to learn from, and otherwise the default."""
+    return {"epochs": 3} if len(data["image_pairs"]) < ENOUGH_TO_LEARN else {}
+
+
+def epochs_of(data) -> range:
+    return range(1, run_length(data).get("epochs", 64) + 1)
+
+
 def as_sample(row: dict) -> tuple:
     sides = (np.frombuffer(row[side], np.uint8) for side in ("left_pixels", "right_pixels"))
     return *(side.reshape(32, 32, 4) for side in sides), row["label"]
@@ -74,12 +83,12 @@ def test_train_from_pair_sets(spark, data, tmp_path):
 
     usable = slow.grouped(filter(is_sample, data["pair_sets"]), itemgetter("split"))
     n_train, test = len(usable.get("train", [])), list(map(as_sample, usable.get("test", [])))
-    result = rows_of(training.train_from_pair_sets(spark, data.dir, tmp_path))
+    result = rows_of(training.train_from_pair_sets(spark, data.dir, tmp_path, **run_length(data)))
     runs = slow.grouped(result, itemgetter("preset"))
     assert set(runs) == ({"plain", "regularized"} if n_train else set())
     for preset, rows in runs.items():
         sizes = list(map(itemgetter("epoch", "train_pairs", "test_pairs"), rows))
-        assert sizes == [(epoch, n_train, len(test)) for epoch in range(1, 65)]
+        assert sizes == [(epoch, n_train, len(test)) for epoch in epochs_of(data)]
         weights = slow.weights_of(stored_rows(tmp_path / "model_weights.parquet"), preset)
         assert rows[-1]["test_accuracy"] == slow.evaluate(weights, test)[2]
         if n_train >= ENOUGH_TO_LEARN:
@@ -101,7 +110,7 @@ def grey_images(data, height, width) -> dict:
 
 def test_train_custom_network(spark, data):
     train, test = (slow.samples_of(data, s, grey_images(data, 40, 40)) for s in ("train", "test"))
-    rows = rows_of(training.train_custom_network(spark, data.dir))
+    rows = rows_of(training.train_custom_network(spark, data.dir, **run_length(data)))
     assert bool(rows) == bool(train)
     if train:
         weights = {row["name"]: np.reshape(row["data"], row["shape"]) for row in rows}
@@ -135,20 +144,21 @@ def test_train_with_score_log(spark, data, tmp_path):
     images = slow.fitting_images(data)
     pairs = [p for p in data["image_pairs"] if p["split"] in ("train", "test")]
     pairs = {pair["pair_id"]: pair for pair in pairs if slow.is_sample(pair, images)}
-    rows = rows_of(training.train_with_score_log(spark, data.dir, tmp_path))
-    assert sorted(map(itemgetter("epoch", "pair_id"), rows)) == sorted(product(range(1, 65), pairs))
+    rows = rows_of(training.train_with_score_log(spark, data.dir, tmp_path, **run_length(data)))
+    epochs = epochs_of(data)
+    assert sorted(map(itemgetter("epoch", "pair_id"), rows)) == sorted(product(epochs, pairs))
     assert len({row["score_id"] for row in rows}) == len(rows)
     assert all(row.items() >= pairs[row["pair_id"]].items() for row in rows)
     if not rows:
         return
 
     passes, weights, done = slow.grouped(rows, itemgetter("split", "epoch")), published(tmp_path), 0
-    for epoch in range(1, 65):
+    for epoch in epochs:
         batches = Counter(row["step"] for row in passes["train", epoch])
         assert sorted(batches) == list(range(done + 1, done + len(batches) + 1))
         done += len(batches)
         assert max(batches.values()) <= 32 and {r["step"] for r in passes["test", epoch]} == {done}
-    for row in passes["test", 64]:
+    for row in passes["test", epochs[-1]]:
         sides = (slow.encode(weights, images[row[side]]) for side in ("left_id", "right_id"))
         assert SCORES(row) == pytest.approx(slow.score(weights, *sides), abs=1e-9)
     if len(passes["train", 1]) >= ENOUGH_TO_LEARN:
