@@ -46,6 +46,7 @@ def lookup(
     how: str = "inner",
     small: bool = False,
     keys_like: DataFrame | None = None,
+    counted: str | None = None,
 ) -> DataFrame:
     """Attach the columns of ``table``, which has one row per ``key``, once per pointing column.
 
@@ -54,14 +55,20 @@ def lookup(
     A table that the caller has found to be ``small`` is broadcast. Otherwise both sides are
     shuffled: rows with a hot or null key are scattered over several salts, and the few ``table``
     rows that they point to are copied to each salt. Hot keys are counted in ``rows``, or in
-    ``keys_like`` if that has much the same keys and is cheaper to read.
+    ``keys_like`` if that has much the same keys and is cheaper to read. If ``table`` already says
+    how many rows point to each key, ``counted`` names that column.
     """
     key_type = table.schema[key].dataType.simpleString()
 
     def hashed(column: str) -> Column:
         return F.xxhash64(F.col(column).cast(key_type))
 
-    hot, salts = ([], 1) if small else _hot_keys(keys_like or rows, list(map(hashed, prefixes)))
+    if counted:
+        counts = table.select(hashed(key).alias("key"), F.col(counted).alias("count"))
+    else:
+        pointers = F.explode(F.array(*map(hashed, prefixes))).alias("key")
+        counts = (keys_like or rows).select(pointers).groupBy("key").count()
+    hot, salts = ([], 1) if small else _hot_keys(counts)
     table = _hinted(table, small)
     payload = [name for name in table.columns if name != key]
 
@@ -123,11 +130,10 @@ def _hinted(rows: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(rows) if small else rows.hint("merge")
 
 
-def _hot_keys(rows: DataFrame, hashes: Sequence[Column]) -> tuple[list[int], int]:
+def _hot_keys(counts: DataFrame) -> tuple[list[int], int]:
     """The hashes of the hot keys, and how many salts the hottest key calls for."""
-    counts = rows.select(F.explode(F.array(*hashes)).alias("key")).groupBy("key").count()
     hottest = counts.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not hottest:
         return [], 1
-    salts = min(ceil(hottest[0]["count"] / ROWS_PER_SALT), parallelism(rows.sparkSession)) * 4
+    salts = min(ceil(hottest[0]["count"] / ROWS_PER_SALT), parallelism(counts.sparkSession)) * 4
     return [row["key"] for row in hottest], salts
