@@ -46,19 +46,21 @@ def test_suffix_array(symbols):
 
 
 @settings(deadline=None)
-@given(st.lists(STRINGS, min_size=1, max_size=4), st.integers(1, 40))
-def test_merge_orders_suffixes_and_measures_common_prefixes(shards, depth):
+@given(st.lists(STRINGS, min_size=1, max_size=4), st.integers(1, 8), st.integers(1, 20))
+def test_merge_orders_suffixes_and_measures_common_prefixes(shards, stride, passes):
+    depth = stride * passes
     transforms, suffixes, before = [], [], []
     for strings in shards:
         transforms.append(bwt.transform(bwt.terminated(*laid_out(strings)), len(suffixes)))
         suffixes += [string[i : i + depth] for string in strings for i in range(len(string) + 1)]
         before += [symbol for string in strings for symbol in [bwt.END, *(b + 1 for b in string)]]
-    merged, common = bwt.merge(transforms, depth)
+    merged, common = bwt.merge(transforms, depth, stride)
     ordered = [suffixes[start] for start in merged.starts]
     assert sorted(merged.starts) == list(range(len(suffixes)))
     assert ordered == sorted(suffixes)
     assert merged.before.tolist() == [before[start] for start in merged.starts]
-    assert common.tolist() == [len(os.path.commonprefix(p)) for p in zip([b"", *ordered], ordered)]
+    lengths = [len(os.path.commonprefix(pair)) for pair in zip([b"", *ordered], ordered)]
+    assert common.tolist() == [length - length % stride for length in lengths]
 
 
 @settings(deadline=None)

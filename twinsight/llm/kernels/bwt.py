@@ -31,44 +31,68 @@ def terminated(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def transform(symbols: np.ndarray, origin: int = 0) -> Transform:
     """The BWT of one shard of ``terminated`` strings, whose places count from ``origin``."""
-    order = suffix_array(symbols)
+    # Numbered densely, more symbols fit into each key of the sort.
+    order = suffix_array(np.cumsum(np.bincount(symbols) > 0)[symbols])
     return Transform(symbols[order - 1], order + origin)
 
 
-def merge(shards: Sequence[Transform], depth: int) -> tuple[Transform, np.ndarray]:
+def merge(
+    shards: Sequence[Transform], depth: int, max_stride: int = 8
+) -> tuple[Transform, np.ndarray]:
     """All rows in the order of their first ``depth`` symbols, and the common prefix lengths.
 
-    A row's length is that of its common prefix with the row before it, up to ``depth``.
+    The interleave has one block for each prefix of h symbols. Stepping every row back by a stride
+    of symbols, within its own shard, carries that order on to prefixes one stride longer, and a
+    boundary that first appears then marks a common prefix of h. Only rows that have just left their
+    block can divide another, so a pass reads those rows alone.
 
-    After pass h, the interleave has one block for each prefix of h symbols. Putting each row's
-    symbol before it carries the order of one pass into the next, and a boundary that first appears
-    in pass h + 1 marks a common prefix of exactly h. Only rows that have just left their block can
-    divide another, so a pass reads those rows alone.
+    A row's length is that of its common prefix with the row before it, up to ``depth`` and in whole
+    strides. The stride divides ``depth``, and is as long as ``max_stride`` and a 64-bit word allow.
     """
     before, starts = map(np.concatenate, zip(*shards, strict=True))
+    codes = (np.cumsum(np.bincount(before) > 0) - 1).astype(np.uint64)
+    bits = max(int(codes[-1]).bit_length(), 1)
+    stride = max(n for n in range(1, min(max_stride, 64 // bits) + 1) if depth % n == 0)
+    last_symbol = (1 << bits) - 1
 
-    # ``longer`` maps a row to the row of its own shard whose suffix starts one symbol earlier.
-    longer = np.empty(len(before), np.int64)
+    # Each shard spells out the first stride of its own rows, and finds the row one stride earlier.
+    heads, earlier = np.empty(len(before), np.uint64), np.full(len(before), -1)
     for shard, base in zip(shards, offsets_of([len(s.before) for s in shards]), strict=False):
-        by_symbol = np.argsort(shard.before, kind="stable")
-        longer[base + by_symbol] = np.arange(base, base + len(by_symbol))
-
-    interleave, by_symbol = _Interleave(len(before), depth), np.argsort(before, kind="stable")
-    rows, symbols = longer[by_symbol], before[by_symbol]
-    opens, source = changes(symbols) | (symbols == END), np.zeros(len(rows), np.int64)
-    for length in range(depth):
+        own_heads, later = _first_symbols(shard.before, codes, bits, stride)
+        (whole,) = (own_heads & last_symbol).nonzero()
+        heads[base : base + len(later)], earlier[base + later[whole]] = own_heads, base + whole
+
+    # The shards are sorted runs already, which a stable sort only has to interleave.
+    rows = heads.argsort(kind="stable")
+    heads = heads[rows]
+    opens, source = changes(heads) | (heads & last_symbol == END), np.zeros(len(rows), np.int64)
+    interleave = _Interleave(len(rows), depth)
+    for length in range(0, depth, stride):
         rows, source = interleave.divide(rows, opens, source, length)
-        symbols = before[rows]
-        by_symbol = symbols.argsort(kind="stable")[np.count_nonzero(symbols == END) :]
-        if not len(by_symbol):
+        rows = earlier[rows]
+        undecided = interleave.by_block(rows)
+        if not len(undecided):
             break
-        rows, source = longer[rows[by_symbol]], source[by_symbol]
+        rows, source = rows[undecided], source[undecided]
         opens = changes(source)
 
     order = interleave.rows_in_order()
     return Transform(before[order], starts[order]), interleave.common[:-1]
 
 
+def _first_symbols(
+    before: np.ndarray, codes: np.ndarray, bits: int, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's first ``count`` symbols packed into a word, and the row that follows them."""
+    following = before.argsort(kind="stable")
+    first, n_ends = codes[before[following]], np.count_nonzero(before == END)
+    following[:n_ends] = np.arange(n_ends)
+    packed, rows = first, following
+    for _ in range(count - 1):
+        packed, rows = packed << np.uint64(bits) | first[rows], following[rows]
+    return packed, rows
+
+
 class _Interleave:
     """The merged order as far as it is known: blocks of rows, each over a range of places."""
 
@@ -80,6 +104,12 @@ class _Interleave:
         self.common = np.full(n_rows + 1, depth, np.int32)
         self.common[[0, n_rows]] = 0
 
+    def by_block(self, rows: np.ndarray) -> np.ndarray:
+        """The indexes of those ``rows`` that share their block, block by block; -1 is no row."""
+        blocks = self._block_of[rows]
+        (indexes,) = ((rows >= 0) & (self._size[blocks] > 1)).nonzero()
+        return np.sort(blocks[indexes] << 32 | indexes) & 0xFFFFFFFF
+
     def divide(
         self, rows: np.ndarray, opens: np.ndarray, source: np.ndarray, length: int
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -58,7 +58,8 @@ def cut(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int) -> Iter
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes at every place, put together from ever longer halves."""
-    hashes, covered = data.astype(np.uint64), 1
+    covered = 8 if length >= 8 else 1
+    hashes = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=1).astype(np.uint64)
     while covered < length:
         step = min(covered, length - covered)
         left = hashes[:-step] * _SPREAD

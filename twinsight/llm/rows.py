@@ -26,9 +26,9 @@ def stored(rows: DataFrame) -> DataFrame:
         return checkpoint(rows.select("*"))
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", **hints) -> DataFrame:
     """Join a stored ``table`` with one row per ``key``: broadcast if few, else with salted keys."""
-    return lookup(rows, table, {key: ""}, key=key, how=how, small=is_small(table))
+    return lookup(rows, table, {key: ""}, key=key, how=how, small=is_small(table), **hints)
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

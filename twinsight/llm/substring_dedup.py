@@ -5,9 +5,11 @@ a shuffle for each symbol of depth, so the work is first divided in a way that l
 
 1. Texts are cut into segments, such that equal windows lie in segments with the same anchor. A
    segment whose anchor stands nowhere else can hold no repeat, and is never fetched.
-2. The others are dealt out by anchor. A task cuts what it gets into shards, transforms each, and
-   merges the transforms. Rows with a whole window in common form the repeated intervals.
-3. An anchor with too many segments for one merge is dealt over several parts. Each reports a
+2. The others go to the part that their anchor's first occurrence names. The segments of a copied
+   passage thus stay together, and travel as one piece.
+3. A task cuts its pieces into shards, transforms each, and merges the transforms. Rows with a whole
+   window in common form the repeated intervals.
+4. An anchor with too many segments for one merge is divided over several parts. Each reports a
    digest per interval, so that a window with one copy in each of two parts is found as well.
 """
 
@@ -30,9 +32,12 @@ from twinsight.session import parallelism
 
 # Bytes that a task cuts into segments, merges, and transforms as one shard, at a time.
 SCAN_BYTES = 2 << 20
-MERGE_BYTES = 512 << 10
+MERGE_BYTES = 256 << 10
 SHARD_BYTES = 16 << 10
 
+# A part is laid out for about 2^16 windows: the more copies a passage has, the less of it.
+PART_BITS = 16
+
 
 def remove_repeated_passages(
     docs: DataFrame, window: int = 200, segments_per_part: int = 1024
@@ -61,7 +66,7 @@ def remove_repeated_passages(
 
 def _repeated_spans(texts: DataFrame, window: int, segments_per_part: int) -> DataFrame:
     """``key``, ``start`` and ``end`` of repeated stretches, which may overlap."""
-    candidates = _candidate_segments(texts, window, segments_per_part)
+    candidates = _candidate_pieces(texts, window, segments_per_part)
     dealt = candidates.repartition(parallelism(texts.sparkSession), "part")
     merge = partial(_merge_batches, window=window)
     schema = f"{key_field(texts)}, start int, end int, digest binary"
@@ -72,36 +77,52 @@ def _repeated_spans(texts: DataFrame, window: int, segments_per_part: int) -> Da
     return merged.where("digest IS NULL").union(across_parts.drop("n")).drop("digest")
 
 
-def _candidate_segments(texts: DataFrame, window: int, segments_per_part: int) -> DataFrame:
+def _candidate_pieces(texts: DataFrame, window: int, segments_per_part: int) -> DataFrame:
     """The bytes of the segments whose anchor recurs, with the ``part`` that is to merge them."""
-    schema = f"{key_field(texts)}, start int, length int, anchor long, echoes boolean"
+    schema = f"{key_field(texts)}, start int, windows int, anchor long, echoes boolean"
     segments = stored(map_batches(texts, partial(_cut_batches, window=window), schema))
+    place = F.expr("shiftleft(bigint(hash(key)), 31) + start")
     shared = (
         segments.groupBy("anchor")
-        .agg(F.count("*").alias("n"), F.bool_or("echoes").alias("echoes"))
+        .agg(F.count("*").alias("n"), F.min(place).alias("origin"), F.expr("any(echoes) AS echoes"))
         .where("n > 1 OR echoes")
-        .select("anchor", F.ceil(F.col("n") / segments_per_part).alias("parts"))
+        .drop("echoes")
+    )
+    wanted = look_up(segments.drop("echoes"), stored(shared), "anchor", counted="n").selectExpr(
+        "*",
+        f"n > {segments_per_part} AS divided",
+        f"greatest({PART_BITS} - 3 * int(ceil(log(8, n + 0.5))), 0) AS reach",
+        f"""if(divided, xxhash64(anchor, pmod(xxhash64(key, start), ceil(n / {segments_per_part}))),
+            xxhash64(reach, origin >> reach)) AS part""",
     )
-    wanted = look_up(segments.drop("echoes"), stored(shared), "anchor")
-    listed = F.collect_set(F.struct("start", "length", "anchor", "parts")).alias("segments")
+    listed = F.sort_array(F.collect_set(F.struct("start", "windows", "origin", "part", "divided")))
     # Repeated rows are fetched once, with their number: each has a segment that starts at 0.
     copies = F.greatest(F.count_if(F.col("start") == 0), F.lit(1)).alias("copies")
-    by_text = stored(wanted.groupBy("key").agg(listed, copies))
+    by_text = stored(wanted.groupBy("key").agg(bind(listed, _stitched).alias("pieces"), copies))
     return (
         first_rows(texts, ["key"], ["key"], 1, "copy")
         .join(by_text.hint("merge"), "key")
-        .select("key", "data", "copies", F.inline("segments"))
-        .selectExpr(
-            "xxhash64(anchor, pmod(xxhash64(key, start), parts)) AS part",
-            "parts > 1 AS divided",
-            "key",
-            "start",
-            "copies",
-            "substring(data, start + 1, length) AS data",
-        )
+        .select("key", "data", "copies", F.inline("pieces"))
+        .withColumn("data", F.expr(f"substring(data, start + 1, windows + {window - 1})"))
     )
 
 
+def _stitched(segments: Column) -> Column:
+    """Join the segments of one part that follow each other, both here and at their origin."""
+
+    def breaks(before: Column, after: Column) -> Column:
+        follows = before["start"] + before["windows"] == after["start"]
+        follows &= (before["part"] == after["part"]) & (before["origin"] < after["origin"])
+        return ~follows.eqNullSafe(True)
+
+    def piece(first: Column, last: Column) -> Column:
+        return first.withField("windows", last["start"] + last["windows"] - first["start"])
+
+    firsts = F.filter(segments, lambda this, i: breaks(F.get(segments, i - 1), this))
+    lasts = F.filter(segments, lambda this, i: breaks(this, F.get(segments, i + 1)))
+    return F.zip_with(firsts, lasts, piece)
+
+
 def _maximal_runs(spans: Column) -> Column:
     """Join overlapping spans. A run begins where all the spans before it have ended."""
 
@@ -136,7 +157,7 @@ def _cut_batches(batches: Batches, window: int) -> Batches:
                 {
                     "key": batch["key"].take(found.text),
                     "start": found.start.astype(np.int32),
-                    "length": (found.windows + window - 1).astype(np.int32),
+                    "windows": found.windows.astype(np.int32),
                     "anchor": found.anchor,
                     "echoes": found.echoes,
                 }
@@ -144,18 +165,18 @@ def _cut_batches(batches: Batches, window: int) -> Batches:
 
 
 def _merge_batches(batches: Batches, window: int) -> Batches:
-    for segments in whole_groups(by_size(batches, "data", MERGE_BYTES), "part"):
-        yield from _merge_segments(segments, window)
+    for pieces in whole_groups(by_size(batches, "data", MERGE_BYTES), "part"):
+        yield from _merge_pieces(pieces, window)
 
 
-def _merge_segments(segments: pa.RecordBatch, window: int) -> Batches:
-    """The repeated stretches of the segments, then one window per interval of divided anchors."""
-    # Equal segments enter the transforms once, weighted by their number.
-    encoded = segments["data"].dictionary_encode()
+def _merge_pieces(pieces: pa.RecordBatch, window: int) -> Batches:
+    """The repeated stretches of the pieces, then one window per interval of divided anchors."""
+    # Equal pieces enter the transforms once, weighted by their number.
+    encoded = pieces["data"].dictionary_encode()
     # Shuffled, similar strings fall into different shards, which keeps those quick to sort.
     shuffle = np.random.default_rng(0).permutation(len(encoded.dictionary))
     string_of = np.argsort(shuffle)[encoded.indices.to_numpy()]
-    weights = np.bincount(string_of, segments["copies"].to_numpy())
+    weights = np.bincount(string_of, pieces["copies"].to_numpy())
     data, offsets = flat_bytes(encoded.dictionary.take(shuffle))
     symbols, sizes = bwt.terminated(data, offsets), np.diff(offsets) + 1
     bounds, string_at = offsets_of(sizes), owners(sizes)
@@ -173,10 +194,10 @@ def _merge_segments(segments: pa.RecordBatch, window: int) -> Batches:
     repeated[merged.starts] = (occurrences > 1)[interval]
 
     def spans(rows: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, digests: pa.Array):
-        shift = segments["start"].to_numpy()[rows] - bounds[string_of[rows]]
+        shift = pieces["start"].to_numpy()[rows] - bounds[string_of[rows]]
         return pa.record_batch(
             {
-                "key": segments["key"].take(rows),
+                "key": pieces["key"].take(rows),
                 "start": (firsts + shift).astype(np.int32),
                 "end": (lasts + shift + window).astype(np.int32),
                 "digest": digests,
@@ -191,7 +212,7 @@ def _merge_segments(segments: pa.RecordBatch, window: int) -> Batches:
 
     row_of = np.empty(len(sizes), np.int64)
     row_of[string_of] = np.arange(len(string_of))
-    is_divided = segments["divided"].to_numpy(zero_copy_only=False)[row_of]
+    is_divided = pieces["divided"].to_numpy(zero_copy_only=False)[row_of]
     if is_divided.any():
         places = merged.starts[opens]
         places = np.sort(places[is_window[places] & is_divided[string_at[places]]])
