@@ -64,14 +64,14 @@ def test_merge_orders_suffixes_and_measures_common_prefixes(shards, stride, pass
 
 
 @settings(deadline=None)
-@given(STRINGS, st.integers(1, 9))
+@given(STRINGS, st.integers(1, 24))
 def test_segments_hold_each_window_once_and_equal_windows_share_an_anchor(strings, window):
     found, anchor_of = [], {}
-    for block in minimizers.cut(*laid_out(strings), window, (window + 1) // 2):
-        for text, start, n_windows, anchor, _ in zip(*block):
-            for place in range(start, start + n_windows):
-                found.append((text, place))
-                assert anchor_of.setdefault(strings[text][place : place + window], anchor) == anchor
+    segments = minimizers.cut(*laid_out(strings), window, (window + 1) // 2)
+    for text, start, n_windows, anchor, _ in zip(*segments):
+        for place in range(start, start + n_windows):
+            found.append((text, place))
+            assert anchor_of.setdefault(strings[text][place : place + window], anchor) == anchor
     assert found == [(n, i) for n, s in enumerate(strings) for i in range(len(s) - window + 1)]
 
 
@@ -97,6 +97,16 @@ def test_removal_equals_brute_force(spark, request, window, per_part):
     corpora.assert_passes_through(result, ["spans"])
 
 
+def test_copies_meet_across_the_parts_of_a_crowded_anchor(spark):
+    # Every window holds the common passage, and only two texts have the same words around it.
+    common = corpora.prose(1, 60)[:170]
+    around = [hashlib.sha256(bytes(n // 2)).hexdigest()[:20] for n in range(120)]
+    texts = [f"{n}{words}{common}{words}{n}" for n, words in enumerate(around)]
+    docs = corpora.frame(spark, corpora.numbered(texts))
+    found = remove_repeated_passages(docs, segments_per_part=4).orderBy("doc_id").collect()
+    assert [row["kept_bytes"] for row in found] == [kept for _, _, kept in removal(texts, 200)]
+
+
 def test_report(spark, corpus_dir):
     docs = corpora.table(corpus_dir, "documents")
     expected = [

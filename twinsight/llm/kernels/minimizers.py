@@ -4,7 +4,6 @@ A window's anchor is the substring of a fixed length inside it that hashes lowes
 2004). It depends on the window's own bytes alone, and neighbouring windows mostly share it.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,28 +31,32 @@ class Segments(NamedTuple):
     echoes: np.ndarray
 
 
-def cut(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int) -> Iterator[Segments]:
+def cut(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int) -> Segments:
     """Segments that between them hold every window of every text exactly once."""
+    blocks = [Segments(*[np.empty(0, np.int64)] * 4, np.empty(0, bool))]
     for base in range(0, len(data) - window + 1, BLOCK_WINDOWS):
         hashes = _substring_hashes(data[base : base + BLOCK_WINDOWS + window - 1], anchor)
-        lowest = _sliding_minimum(
-            hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64), window - anchor + 1
-        )
-        marks = changes(lowest)
-        edges = np.concatenate([offsets, offsets - window + 1]) - base
-        marks[edges[(edges >= 0) & (edges < len(marks))]] = True
-
-        firsts = np.flatnonzero(marks)
-        text = np.searchsorted(offsets, base + firsts, side="right") - 1
-        start = base + firsts - offsets[text]
-        anchors = hashes[lowest[firsts] & _PLACE_BITS].view(np.int64)
-        fits = base + firsts + window <= offsets[text + 1]
-        is_new = changes(anchors) | changes(text) | changes(fits)
-        heads = np.flatnonzero(is_new | changes(start // MAX_SEGMENT_WINDOWS))
-        windows = np.diff(firsts[heads], append=len(marks))
-        echoes = np.diff(heads, append=len(firsts)) > 1
-        found = text[heads], start[heads], windows, anchors[heads], echoes
-        yield Segments(*(column[fits[heads]] for column in found))
+        blocks.append(_cut_block(hashes, offsets - base, window, anchor))
+    return Segments(*map(np.concatenate, zip(*blocks, strict=True)))
+
+
+def _cut_block(hashes: np.ndarray, offsets: np.ndarray, window: int, anchor: int) -> Segments:
+    placed = hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
+    lowest = _sliding_minimum(placed, window - anchor + 1)
+    marks = changes(lowest)
+    edges = np.concatenate([offsets, offsets - window + 1])
+    marks[edges[(edges >= 0) & (edges < len(marks))]] = True
+
+    firsts = np.flatnonzero(marks)
+    text = np.searchsorted(offsets, firsts, side="right") - 1
+    start, fits = firsts - offsets[text], firsts + window <= offsets[text + 1]
+    anchors = hashes[lowest[firsts] & _PLACE_BITS].view(np.int64)
+    is_new = changes(anchors) | changes(text) | changes(fits)
+    heads = np.flatnonzero(is_new | changes(start // MAX_SEGMENT_WINDOWS))
+    windows = np.diff(firsts[heads], append=len(marks))
+    echoes = np.diff(heads, append=len(firsts)) > 1
+    found = text[heads], start[heads], windows, anchors[heads], echoes
+    return Segments(*(column[fits[heads]] for column in found))
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:

@@ -9,11 +9,11 @@ a shuffle for each symbol of depth, so the work is first divided in a way that l
    passage thus stay together, and travel as one piece.
 3. A task cuts its pieces into shards, transforms each, and merges the transforms. Rows with a whole
    window in common form the repeated intervals.
-4. An anchor with too many segments for one merge is divided over several parts. Each reports a
-   digest per interval, so that a window with one copy in each of two parts is found as well.
+4. An anchor with too many segments for one merge is divided over several parts. A window may then
+   have one copy in each of two parts, so their intervals are compared as well: first by a much
+   longer anchor, the core, which rules out nearly all, and then by digest.
 """
 
-import hashlib
 from functools import partial
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from twinsight.arrow import Batches, map_batches
 from twinsight.llm.columns import bind, sum_over, text_or_empty
 from twinsight.llm.kernels import bwt, minimizers
-from twinsight.llm.kernels.arrays import expand, offsets_of, owners, portions
+from twinsight.llm.kernels.arrays import distinct, expand, offsets_of, owners, portions
 from twinsight.llm.kernels.batches import by_size, flat_bytes, whole_groups
 from twinsight.llm.rows import attach, key_field, look_up, row_key, spare_name, stored, with_fields
 from twinsight.operators.ordering import first_rows
@@ -38,9 +38,13 @@ SHARD_BYTES = 16 << 10
 # A part is laid out for about 2^16 windows: the more copies a passage has, the less of it.
 PART_BITS = 16
 
+# A few windows around one core, and the places of those that stand for an interval. A part's first
+# strip with that core says how many it has, and the others say 0.
+_STRIP = "struct<data: binary, places: array<int>, core: long, n_strips: long>"
+
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 200, segments_per_part: int = 1024
+    docs: DataFrame, window: int = 200, segments_per_part: int = 256
 ) -> DataFrame:
     """``docs`` with the ``spans`` removed, ``n_bytes``, ``n_removed`` and the ``kept_bytes``.
 
@@ -69,12 +73,28 @@ def _repeated_spans(texts: DataFrame, window: int, segments_per_part: int) -> Da
     candidates = _candidate_pieces(texts, window, segments_per_part)
     dealt = candidates.repartition(parallelism(texts.sparkSession), "part")
     merge = partial(_merge_batches, window=window)
-    schema = f"{key_field(texts)}, start int, end int, digest binary"
+    schema = f"{key_field(texts)}, start int, end int, strip {_STRIP}"
     merged = stored(map_batches(dealt.sortWithinPartitions("part"), merge, schema))
-
+    strips = merged.where("strip IS NOT NULL").select("key", "start", "strip.*")
+    return merged.where("strip IS NULL").drop("strip").union(_across_parts(strips, window))
+
+
+def _across_parts(strips: DataFrame, window: int) -> DataFrame:
+    """The windows that stand for an interval in two parts. No group has two rows of one part."""
+    n_strips = F.sum("n_strips").over(Window.partitionBy("core"))
+    counted = strips.where("n_strips > 0").withColumn("n_strips", n_strips).where("n_strips > 1")
+    windows = (
+        counted.union(strips.where("n_strips = 0"))
+        .select("key", "start", "data", F.explode("places").alias("place"))
+        .selectExpr(
+            "key",
+            "start + place AS start",
+            f"unhex(md5(substring(data, place + 1, {window}))) AS digest",
+        )
+    )
     n_parts = F.count("*").over(Window.partitionBy("digest"))
-    across_parts = merged.where("digest IS NOT NULL").withColumn("n", n_parts).where("n > 1")
-    return merged.where("digest IS NULL").union(across_parts.drop("n")).drop("digest")
+    repeated = windows.withColumn("n_parts", n_parts).where("n_parts > 1")
+    return repeated.selectExpr("key", "start", f"start + {window} AS end")
 
 
 def _candidate_pieces(texts: DataFrame, window: int, segments_per_part: int) -> DataFrame:
@@ -150,9 +170,8 @@ def _cut_out(data: Column, spans: Column) -> Column:
 
 def _cut_batches(batches: Batches, window: int) -> Batches:
     for batch in by_size(batches, "data", SCAN_BYTES):
-        blocks = list(minimizers.cut(*flat_bytes(batch["data"]), window, max(1, window // 4)))
-        if blocks:
-            found = minimizers.Segments(*map(np.concatenate, zip(*blocks, strict=True)))
+        found = minimizers.cut(*flat_bytes(batch["data"]), window, max(1, window // 4))
+        if len(found.text):
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(found.text),
@@ -166,24 +185,25 @@ def _cut_batches(batches: Batches, window: int) -> Batches:
 
 def _merge_batches(batches: Batches, window: int) -> Batches:
     for pieces in whole_groups(by_size(batches, "data", MERGE_BYTES), "part"):
-        yield from _merge_pieces(pieces, window)
+        yield from filter(len, _merge_pieces(pieces, window))
 
 
 def _merge_pieces(pieces: pa.RecordBatch, window: int) -> Batches:
-    """The repeated stretches of the pieces, then one window per interval of divided anchors."""
+    """The repeated stretches of the pieces, then the strips of those with divided anchors."""
     # Equal pieces enter the transforms once, weighted by their number.
     encoded = pieces["data"].dictionary_encode()
     # Shuffled, similar strings fall into different shards, which keeps those quick to sort.
     shuffle = np.random.default_rng(0).permutation(len(encoded.dictionary))
     string_of = np.argsort(shuffle)[encoded.indices.to_numpy()]
     weights = np.bincount(string_of, pieces["copies"].to_numpy())
-    data, offsets = flat_bytes(encoded.dictionary.take(shuffle))
+    strings = encoded.dictionary.take(shuffle)
+    data, offsets = flat_bytes(strings)
     symbols, sizes = bwt.terminated(data, offsets), np.diff(offsets) + 1
     bounds, string_at = offsets_of(sizes), owners(sizes)
 
     shards = [
-        bwt.transform(symbols[bounds[strings.start] : bounds[strings.stop]], bounds[strings.start])
-        for strings in portions(sizes, SHARD_BYTES)
+        bwt.transform(symbols[bounds[shard.start] : bounds[shard.stop]], bounds[shard.start])
+        for shard in portions(sizes, SHARD_BYTES)
     ]
     merged, common = bwt.merge(shards, window)
     opens = common < window
@@ -193,29 +213,52 @@ def _merge_pieces(pieces: pa.RecordBatch, window: int) -> Batches:
     repeated = np.empty(len(symbols), bool)
     repeated[merged.starts] = (occurrences > 1)[interval]
 
-    def spans(rows: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, digests: pa.Array):
+    def spans(rows: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, strips: pa.Array):
         shift = pieces["start"].to_numpy()[rows] - bounds[string_of[rows]]
         return pa.record_batch(
             {
                 "key": pieces["key"].take(rows),
                 "start": (firsts + shift).astype(np.int32),
                 "end": (lasts + shift + window).astype(np.int32),
-                "digest": digests,
+                "strip": strips,
             }
         )
 
+    row_of = np.empty(len(sizes), np.int64)
+    row_of[string_of] = np.arange(len(string_of))
+    divided = np.flatnonzero(pieces["divided"].take(row_of))
+    stands_for_interval = np.zeros(len(symbols), bool)
+    stands_for_interval[np.minimum.reduceat(merged.starts, np.flatnonzero(opens))] = True
+    found, strips = _strips(strings.take(divided), bounds[divided], stands_for_interval, window)
+    firsts = bounds[divided[found.text]] + found.start
+    yield spans(row_of[divided[found.text]], firsts, firsts + found.windows - 1, strips)
+
     edges = np.flatnonzero(np.diff(repeated & is_window, prepend=False))
     firsts, lasts = edges[::2], edges[1::2] - 1
     runs_before = np.searchsorted(firsts, bounds)
     rows, runs = expand(runs_before[string_of], np.diff(runs_before)[string_of])
-    yield spans(rows, firsts[runs], lasts[runs], pa.nulls(len(rows), pa.binary()))
-
-    row_of = np.empty(len(sizes), np.int64)
-    row_of[string_of] = np.arange(len(string_of))
-    is_divided = pieces["divided"].to_numpy(zero_copy_only=False)[row_of]
-    if is_divided.any():
-        places = merged.starts[opens]
-        places = np.sort(places[is_window[places] & is_divided[string_at[places]]])
-        raw, begins = data.tobytes(), (places - string_at[places]).tolist()
-        digests = [hashlib.blake2b(raw[at : at + window], digest_size=16).digest() for at in begins]
-        yield spans(row_of[string_at[places]], places, places, pa.array(digests, pa.binary()))
+    yield spans(rows, firsts[runs], lasts[runs], pa.nulls(len(rows), strips.type))
+
+
+def _strips(
+    strings: pa.Array, origins: np.ndarray, is_wanted: np.ndarray, window: int
+) -> tuple[minimizers.Segments, pa.StructArray]:
+    """The strips that hold the wanted windows of ``strings``, which begin at ``origins``."""
+    data, offsets = flat_bytes(strings)
+    found = minimizers.cut(data, offsets, window, window - window // 8)
+    strip, places = expand(np.zeros_like(found.start), found.windows)
+    wanted = is_wanted[(origins[found.text] + found.start)[strip] + places]
+    kept, n_places = distinct(strip[wanted])
+    found = minimizers.Segments(*(column[kept] for column in found))
+
+    _, firsts, counts = np.unique(found.anchor, return_index=True, return_counts=True)
+    n_strips = np.zeros(len(kept), np.int64)
+    n_strips[firsts] = counts
+    begins, sizes = offsets[found.text] + found.start, found.windows + window - 1
+    fields = {
+        "data": pa.array([data[at : at + n].tobytes() for at, n in zip(begins, sizes)], "binary"),
+        "places": pa.ListArray.from_arrays(offsets_of(n_places), places[wanted].astype(np.int32)),
+        "core": found.anchor,
+        "n_strips": n_strips,
+    }
+    return found, pa.StructArray.from_arrays(list(fields.values()), list(fields))
