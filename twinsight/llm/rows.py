@@ -12,7 +12,9 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def row_key(*content: Column | str) -> Column:
     """Tells documents apart even where ids are null or repeated, by their text and ``content``."""
-    return F.struct("doc_id", F.xxhash64(text_or_empty(), *content).alias("digest"))
+    # Stored keys come back nullable. Were this one not, a join would cast it and shuffle again.
+    nullable_digest = F.try_add(F.xxhash64(text_or_empty(), *content), F.lit(0))
+    return F.struct("doc_id", nullable_digest.alias("digest"))
 
 
 def key_field(rows: DataFrame) -> str:
