@@ -56,9 +56,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Merge each child's parents. The first pass leaves even a hub with one edge per chunk."""
-    contract, schema = partial(_contract_chunks, size=CHUNK_LINKS), "child bigint, parent bigint"
-    by_child = map_batches(edges, contract, schema).repartition("child")
-    return checkpoint(map_batches(by_child.sortWithinPartitions("child"), contract, schema))
+    shrink, schema = partial(_contract_chunks, size=CHUNK_LINKS), "child bigint, parent bigint"
+    by_child = map_batches(edges, shrink, schema).repartition("child")
+    return checkpoint(map_batches(by_child.sortWithinPartitions("child"), shrink, schema))
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -74,14 +74,14 @@ def _contract_chunks(batches: Batches, size: int) -> Batches:
         n_links += len(batch)
         if n_links >= size:
             # The greatest child may have more edges to come, so its edge joins the next chunk.
-            stars = contract(np.hstack(chunk))
+            stars = as_stars(np.hstack(chunk))
             chunk, n_links = [stars[:, -1:]], 0
             yield pa.record_batch(list(stars[:, :-1]), names=["child", "parent"])
     if chunk:
-        yield pa.record_batch(list(contract(np.hstack(chunk))), names=["child", "parent"])
+        yield pa.record_batch(list(as_stars(np.hstack(chunk))), names=["child", "parent"])
 
 
-def contract(edges: np.ndarray) -> np.ndarray:
+def as_stars(edges: np.ndarray) -> np.ndarray:
     """Replace ``[2, link]`` edges by stars that connect the same nodes, in order of child."""
     nodes, ends = np.unique(edges, return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))

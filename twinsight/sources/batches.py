@@ -1,6 +1,7 @@
 """Parquet tables that are filled one numbered batch at a time and survive a replay."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from twinsight.functions import ColumnOrName
 from twinsight.session import small_frame
 from twinsight.sources.outputs import current_version, partition_numbers, write_table
 
+# Each batch folder takes a few requests to a remote store, which are made side by side.
+PROBING_THREADS = 32
+
 
 class BatchTable:
     """One partition per batch. A batch is visible once it is whole, and a replay replaces it."""
@@ -29,8 +33,9 @@ class BatchTable:
 
     def read(self, spark: SparkSession, first: int = 0, before: float = inf) -> DataFrame:
         """The rows of all finished batches, or of a range of them, with their ``batch_no``."""
-        numbers = partition_numbers(self._location, "batch_no")
-        paths = [path for n in numbers if first <= n < before and (path := self._path(n))]
+        numbers = [n for n in partition_numbers(self._location, "batch_no") if first <= n < before]
+        with ThreadPoolExecutor(PROBING_THREADS) as pool:
+            paths = list(filter(None, pool.map(self._path, numbers)))
         if not paths:
             return small_frame(spark, [], self._schema)
         reader = spark.read.schema(self._schema).option("basePath", self._location)

@@ -132,7 +132,8 @@ class UnpackedTable:
             version, known = ["path", "modified_at"], self._unpacked.read(files.sparkSession)
             changed = files.select(version).join(known, version, "anti").select("path")
             files = sparse_join(files, checkpoint(changed), "path", "semi")
-        placed = files.where("content IS NOT NULL").withColumn("stored_path", self._place())
+        content = F.coalesce("content", F.lit(b""))
+        placed = files.withColumns({"content": content, "stored_path": self._place()})
         self._unpacked.write(write_files(placed, self._folder, "sources"), update_no)
 
     def fetch(self, paths: DataFrame) -> DataFrame:
