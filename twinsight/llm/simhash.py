@@ -20,7 +20,7 @@ from twinsight.llm.columns import ascii_lower, bind, positions, spaced_words, te
 from twinsight.llm.kernels import vantage_tree
 from twinsight.llm.kernels.arrays import expand, offsets_of
 from twinsight.llm.rows import key_field, look_up, one_row_per_key, row_key, spare_name, stored
-from twinsight.operators.components import component_stars, contract
+from twinsight.operators.components import as_stars, component_stars
 from twinsight.session import parallelism
 
 LEAF_SIZE = 16
@@ -212,5 +212,5 @@ def _pairs_by_slot(batches: Batches, bands: Sequence[np.uint64], radius: int) ->
 
 
 def _links(pairs: np.ndarray, as_forest: bool) -> pa.RecordBatch:
-    left, right = contract(pairs)[::-1] if as_forest else pairs
+    left, right = as_stars(pairs)[::-1] if as_forest else pairs
     return pa.record_batch({"left_id": left, "right_id": right})
