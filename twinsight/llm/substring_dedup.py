@@ -26,7 +26,8 @@ from twinsight.llm.columns import bind, sum_over, text_or_empty
 from twinsight.llm.kernels import bwt, minimizers
 from twinsight.llm.kernels.arrays import distinct, expand, offsets_of, owners, portions
 from twinsight.llm.kernels.batches import by_size, flat_bytes, whole_groups
-from twinsight.llm.rows import attach, key_field, look_up, row_key, spare_name, stored, with_fields
+from twinsight.llm.rows import attach, key_field, row_key, spare_name, stored, with_fields
+from twinsight.operators.joins import lookup
 from twinsight.operators.ordering import first_rows
 from twinsight.session import parallelism
 
@@ -39,8 +40,9 @@ SHARD_BYTES = 16 << 10
 PART_BITS = 16
 
 # A few windows around one core, and the places of those that stand for an interval. A part's first
-# strip with that core says how many it has, and the others say 0.
-_STRIP = "struct<data: binary, places: array<int>, core: long, n_strips: long>"
+# strip with that core says how many it has, and the others say 0. A strip is settled if its own
+# part has shown all those windows to repeat; it then serves only as evidence for other parts.
+_STRIP = "struct<data: binary, places: array<int>, core: long, n_strips: long, settled: boolean>"
 
 
 def remove_repeated_passages(
@@ -85,6 +87,8 @@ def _across_parts(strips: DataFrame, window: int) -> DataFrame:
     counted = strips.where("n_strips > 0").withColumn("n_strips", n_strips).where("n_strips > 1")
     windows = (
         counted.union(strips.where("n_strips = 0"))
+        .where("NOT settled")
+        .union(strips.where("settled").dropDuplicates(["data", "places"]))
         .select("key", "start", "data", F.explode("places").alias("place"))
         .selectExpr(
             "key",
@@ -108,7 +112,8 @@ def _candidate_pieces(texts: DataFrame, window: int, segments_per_part: int) ->
         .where("n > 1 OR echoes")
         .drop("echoes")
     )
-    wanted = look_up(segments.drop("echoes"), stored(shared), "anchor", counted="n").selectExpr(
+    wanted = lookup(segments.drop("echoes"), stored(shared), {"anchor": ""}, "anchor", counted="n")
+    wanted = wanted.selectExpr(
         "*",
         f"n > {segments_per_part} AS divided",
         f"greatest({PART_BITS} - 3 * int(ceil(log(8, n + 0.5))), 0) AS reach",
@@ -229,7 +234,9 @@ def _merge_pieces(pieces: pa.RecordBatch, window: int) -> Batches:
     divided = np.flatnonzero(pieces["divided"].take(row_of))
     stands_for_interval = np.zeros(len(symbols), bool)
     stands_for_interval[np.minimum.reduceat(merged.starts, np.flatnonzero(opens))] = True
-    found, strips = _strips(strings.take(divided), bounds[divided], stands_for_interval, window)
+    found, strips = _strips(
+        strings.take(divided), bounds[divided], stands_for_interval, repeated, window
+    )
     firsts = bounds[divided[found.text]] + found.start
     yield spans(row_of[divided[found.text]], firsts, firsts + found.windows - 1, strips)
 
@@ -241,13 +248,14 @@ def _merge_pieces(pieces: pa.RecordBatch, window: int) -> Batches:
 
 
 def _strips(
-    strings: pa.Array, origins: np.ndarray, is_wanted: np.ndarray, window: int
+    strings: pa.Array, origins: np.ndarray, is_wanted: np.ndarray, repeats: np.ndarray, window: int
 ) -> tuple[minimizers.Segments, pa.StructArray]:
     """The strips that hold the wanted windows of ``strings``, which begin at ``origins``."""
     data, offsets = flat_bytes(strings)
-    found = minimizers.cut(data, offsets, window, window - window // 8)
+    found = minimizers.cut(data, offsets, window, window - window // 16)
     strip, places = expand(np.zeros_like(found.start), found.windows)
-    wanted = is_wanted[(origins[found.text] + found.start)[strip] + places]
+    windows = (origins[found.text] + found.start)[strip] + places
+    wanted = is_wanted[windows]
     kept, n_places = distinct(strip[wanted])
     found = minimizers.Segments(*(column[kept] for column in found))
 
@@ -260,5 +268,6 @@ def _strips(
         "places": pa.ListArray.from_arrays(offsets_of(n_places), places[wanted].astype(np.int32)),
         "core": found.anchor,
         "n_strips": n_strips,
+        "settled": ~np.isin(kept, strip[wanted & ~repeats[windows]]),
     }
     return found, pa.StructArray.from_arrays(list(fields.values()), list(fields))
