@@ -23,27 +23,21 @@ from pyspark.sql import functions as F
 
 from twinsight.arrow import Batches, map_batches
 from twinsight.llm.columns import bind, sum_over, text_or_empty
-from twinsight.llm.kernels import bwt, minimizers
-from twinsight.llm.kernels.arrays import distinct, expand, offsets_of, owners, portions
+from twinsight.llm.kernels import minimizers
 from twinsight.llm.kernels.batches import by_size, flat_bytes, whole_groups
+from twinsight.llm.kernels.repeats import STRIP, merge_pieces
 from twinsight.llm.rows import attach, key_field, row_key, spare_name, stored, with_fields
 from twinsight.operators.joins import lookup
 from twinsight.operators.ordering import first_rows
 from twinsight.session import parallelism
 
-# Bytes that a task cuts into segments, merges, and transforms as one shard, at a time.
+# Bytes that a task cuts into segments, and that it merges, at a time.
 SCAN_BYTES = 2 << 20
 MERGE_BYTES = 256 << 10
-SHARD_BYTES = 16 << 10
 
 # A part is laid out for about 2^16 windows: the more copies a passage has, the less of it.
 PART_BITS = 16
 
-# A few windows around one core, and the places of those that stand for an interval. A part's first
-# strip with that core says how many it has, and the others say 0. A strip is settled if its own
-# part has shown all those windows to repeat; it then serves only as evidence for other parts.
-_STRIP = "struct<data: binary, places: array<int>, core: long, n_strips: long, settled: boolean>"
-
 
 def remove_repeated_passages(
     docs: DataFrame, window: int = 200, segments_per_part: int = 256
@@ -75,7 +69,7 @@ def _repeated_spans(texts: DataFrame, window: int, segments_per_part: int) -> Da
     candidates = _candidate_pieces(texts, window, segments_per_part)
     dealt = candidates.repartition(parallelism(texts.sparkSession), "part")
     merge = partial(_merge_batches, window=window)
-    schema = f"{key_field(texts)}, start int, end int, strip {_STRIP}"
+    schema = f"{key_field(texts)}, start int, end int, strip {STRIP}"
     merged = stored(map_batches(dealt.sortWithinPartitions("part"), merge, schema))
     strips = merged.where("strip IS NOT NULL").select("key", "start", "strip.*")
     return merged.where("strip IS NULL").drop("strip").union(_across_parts(strips, window))
@@ -190,84 +184,4 @@ def _cut_batches(batches: Batches, window: int) -> Batches:
 
 def _merge_batches(batches: Batches, window: int) -> Batches:
     for pieces in whole_groups(by_size(batches, "data", MERGE_BYTES), "part"):
-        yield from filter(len, _merge_pieces(pieces, window))
-
-
-def _merge_pieces(pieces: pa.RecordBatch, window: int) -> Batches:
-    """The repeated stretches of the pieces, then the strips of those with divided anchors."""
-    # Equal pieces enter the transforms once, weighted by their number.
-    encoded = pieces["data"].dictionary_encode()
-    # Shuffled, similar strings fall into different shards, which keeps those quick to sort.
-    shuffle = np.random.default_rng(0).permutation(len(encoded.dictionary))
-    string_of = np.argsort(shuffle)[encoded.indices.to_numpy()]
-    weights = np.bincount(string_of, pieces["copies"].to_numpy())
-    strings = encoded.dictionary.take(shuffle)
-    data, offsets = flat_bytes(strings)
-    symbols, sizes = bwt.terminated(data, offsets), np.diff(offsets) + 1
-    bounds, string_at = offsets_of(sizes), owners(sizes)
-
-    shards = [
-        bwt.transform(symbols[bounds[shard.start] : bounds[shard.stop]], bounds[shard.start])
-        for shard in portions(sizes, SHARD_BYTES)
-    ]
-    merged, common = bwt.merge(shards, window)
-    opens = common < window
-    interval = np.cumsum(opens) - 1
-    occurrences = np.bincount(interval, weights[string_at[merged.starts]])
-    is_window = (bounds[1:] - window)[string_at] > np.arange(len(symbols))
-    repeated = np.empty(len(symbols), bool)
-    repeated[merged.starts] = (occurrences > 1)[interval]
-
-    def spans(rows: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, strips: pa.Array):
-        shift = pieces["start"].to_numpy()[rows] - bounds[string_of[rows]]
-        return pa.record_batch(
-            {
-                "key": pieces["key"].take(rows),
-                "start": (firsts + shift).astype(np.int32),
-                "end": (lasts + shift + window).astype(np.int32),
-                "strip": strips,
-            }
-        )
-
-    row_of = np.empty(len(sizes), np.int64)
-    row_of[string_of] = np.arange(len(string_of))
-    divided = np.flatnonzero(pieces["divided"].take(row_of))
-    stands_for_interval = np.zeros(len(symbols), bool)
-    stands_for_interval[np.minimum.reduceat(merged.starts, np.flatnonzero(opens))] = True
-    found, strips = _strips(
-        strings.take(divided), bounds[divided], stands_for_interval, repeated, window
-    )
-    firsts = bounds[divided[found.text]] + found.start
-    yield spans(row_of[divided[found.text]], firsts, firsts + found.windows - 1, strips)
-
-    edges = np.flatnonzero(np.diff(repeated & is_window, prepend=False))
-    firsts, lasts = edges[::2], edges[1::2] - 1
-    runs_before = np.searchsorted(firsts, bounds)
-    rows, runs = expand(runs_before[string_of], np.diff(runs_before)[string_of])
-    yield spans(rows, firsts[runs], lasts[runs], pa.nulls(len(rows), strips.type))
-
-
-def _strips(
-    strings: pa.Array, origins: np.ndarray, is_wanted: np.ndarray, repeats: np.ndarray, window: int
-) -> tuple[minimizers.Segments, pa.StructArray]:
-    """The strips that hold the wanted windows of ``strings``, which begin at ``origins``."""
-    data, offsets = flat_bytes(strings)
-    found = minimizers.cut(data, offsets, window, window - window // 16)
-    strip, places = expand(np.zeros_like(found.start), found.windows)
-    windows = (origins[found.text] + found.start)[strip] + places
-    wanted = is_wanted[windows]
-    kept, n_places = distinct(strip[wanted])
-    found = minimizers.Segments(*(column[kept] for column in found))
-
-    _, firsts, counts = np.unique(found.anchor, return_index=True, return_counts=True)
-    n_strips = np.zeros(len(kept), np.int64)
-    n_strips[firsts] = counts
-    begins, sizes = offsets[found.text] + found.start, found.windows + window - 1
-    fields = {
-        "data": pa.array([data[at : at + n].tobytes() for at, n in zip(begins, sizes)], "binary"),
-        "places": pa.ListArray.from_arrays(offsets_of(n_places), places[wanted].astype(np.int32)),
-        "core": found.anchor,
-        "n_strips": n_strips,
-        "settled": ~np.isin(kept, strip[wanted & ~repeats[windows]]),
-    }
-    return found, pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        yield from filter(len, merge_pieces(pieces, window))
