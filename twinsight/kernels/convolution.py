@@ -5,6 +5,7 @@ every window are plain matrix products over contiguous memory, so no patch matri
 filters this is several times faster than the direct sum.
 """
 
+import threading
 from functools import cache
 from math import prod
 
@@ -12,10 +13,11 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 
-class Buffers:
+class Buffers(threading.local):
     """Named work arrays that are used again for every block, each valid until its next use.
 
     Fresh megabytes for each mini-batch would cost as much in page faults as the arithmetic does.
+    Every thread has arrays of its own.
     """
 
     def __init__(self):

@@ -6,7 +6,7 @@ absolute difference of two encodings into two sigmoid scores, "different" and "s
 """
 
 from collections.abc import Callable, Iterable
-from functools import cache
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -125,11 +125,11 @@ class Network:
     def __init__(self, weights: Weights, dtype=np.float64, architecture: Architecture = STANDARD):
         self.dtype, self.architecture = dtype, architecture
         self.layers = dict(enumerate(architecture.layers, 1))
-        self._buffers = {layer: Buffers() for layer in self.layers}
+        self._buffers = {layer: _buffers_of(layer) for layer in self.layers}
         self.load(weights)
 
     def load(self, weights: Weights) -> "Network":
-        """Take other weights of the same shapes, and keep the work arrays."""
+        """Take other weights of the same shapes."""
         self.weights = {name: tensor.astype(self.dtype) for name, tensor in weights.items()}
         self.batch_norm, self.loss = has_batch_norm(weights), own_loss(weights)
         self.convolutions = {
@@ -202,19 +202,23 @@ class Network:
         return windows, np.maximum(outputs, 0, out=outputs)
 
     def _pool(self, layer, maps):
-        down, across = (_means(self.layers[layer], size, maps.dtype) for size in maps.shape[:2])
-        return self._resample(layer, down, across, maps).copy()
+        sizes = self.layers[layer]
+        for axis in (0, 1):
+            span = maps.shape[axis] - sizes.pool + 1
+            cuts = (slice(start, start + span, sizes.stride) for start in range(sizes.pool))
+            first, *others = (maps[:, cut] if axis else maps[cut] for cut in cuts)
+            sums = self._buffers[layer].empty(f"sums {axis}", first.shape, first.dtype)
+            maps = reduce(partial(np.add, out=sums), others, first)
+        return maps * sizes.pool**-2
 
     def _unpool(self, layer, slopes, is_active):
         down, across = (_means(self.layers[layer], n, slopes.dtype).T for n in is_active.shape[:2])
-        spread = self._resample(layer, down, across, slopes)
-        return np.multiply(spread, is_active, out=spread)
-
-    def _resample(self, layer, down, across, maps):
+        # On the way back, the forward pass has no more use for these two buffers.
         buffers = self._buffers[layer]
-        rows = buffers.matmul("rows", down, maps.reshape(len(maps), -1))
-        both = buffers.matmul("resampled", across, rows.reshape(len(down), maps.shape[1], -1))
-        return both.reshape(len(down), len(across), *maps.shape[2:])
+        wide = buffers.matmul("sums 0", across, slopes.reshape(*slopes.shape[:2], -1))
+        spread = buffers.matmul("outputs", down, wide.reshape(len(wide), -1))
+        spread = spread.reshape(is_active.shape)
+        return np.multiply(spread, is_active, out=spread)
 
     def _normalise(self, layer, maps, statistics=None):
         if not self.batch_norm:
@@ -238,6 +242,12 @@ class Network:
         return features, sigmoid(features @ self.weights["dense_w"].T + self.weights["dense_b"])
 
 
+@cache
+def _buffers_of(layer: int) -> Buffers:
+    """A layer's work arrays outlast the task, since nothing that a network returns lies in them."""
+    return Buffers()
+
+
 @cache
 def _means(layer: Layer, size: int, dtype: np.dtype) -> np.ndarray:
     """Pooling along one axis, as an ``[output, input]`` matrix."""
