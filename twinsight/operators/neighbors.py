@@ -42,10 +42,11 @@ CENTRE_ITERATIONS = 3
 EXACT_CELL_POINTS = 16_384
 APPROXIMATE_CELL_POINTS = 512
 
-# Points and queries that meet in one group. While cores would be idle, lanes may be narrower.
+# Points and queries that meet in one group. Every lane takes a copy of the points, so lanes are
+# narrower only while cores would be idle.
 BLOCK_POINTS = 32_768
 LANE_QUERIES = 16_384
-NARROW_LANE_QUERIES = 256
+NARROW_LANE_QUERIES = 2048
 
 # Calibration takes so many queries that it can expect to see this many misses at every rank.
 CALIBRATION_MISSES = 8
@@ -218,7 +219,7 @@ class _CellIndex:
         layout, n_groups = [], 0
         for cell, n_visits in sorted(demand.items()):
             n_blocks = ceil(self._cells["size"][cell] / BLOCK_POINTS)
-            n_lanes = ceil(n_visits / lane)
+            n_lanes = max(round(n_visits / lane), 1)
             layout += [(cell, n_blocks, n_lanes, n_groups)] if n_blocks else []
             n_groups += n_blocks * n_lanes
         fields = "cell int, blocks long, lanes long, first_group long"
