@@ -1,6 +1,10 @@
 """The counts behind the quality rules, and the compiled thresholds."""
 
 from collections import Counter
+from random import Random
+
+import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import corpora
 from twinsight.llm import queries
@@ -9,12 +13,12 @@ from twinsight.llm.quality_rules import Rule, apply_quality_rules
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def counts_of(text):
+def counts_of(text, window=8):
     words = corpora.spaced(text)
     lines = [line for line in (text or "").split("\n") if corpora.spaced(line)]
-    runs = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+    runs = [tuple(words[i : i + window]) for i in range(len(words) - window + 1)]
     seen = Counter(runs)
-    covered = {i + step for i, run in enumerate(runs) if seen[run] > 1 for step in range(8)}
+    covered = {i + step for i, run in enumerate(runs) if seen[run] > 1 for step in range(window)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -31,6 +35,23 @@ def test_counts_equal_brute_force(spark):
     corpora.assert_passes_through(result, ["n_words", "kept"])
 
 
+@pytest.mark.parametrize(("window", "colliding"), [(1, False), (3, False), (7, False), (8, True)])
+def test_repeats_are_exact_for_any_window_and_hash(spark, monkeypatch, window, colliding):
+    if colliding:
+        monkeypatch.setattr(F, "xxhash64", lambda word: -F.length(word).cast("long"))
+    rng = Random(window)
+    texts = [" ".join(rng.choices(["a", "b", "ab"], [6, 3, 1], k=n)) for n in range(90)]
+    result = apply_quality_rules(corpora.frame(spark, corpora.numbered(texts)), window=window)
+    found = [row["n_repeat_words"] for row in result.orderBy("doc_id").collect()]
+    assert found == [counts_of(text, window)[-1] for text in texts]
+
+
+def test_an_ellipsis_counts_only_at_the_end_of_a_line(spark):
+    texts = ["so...", "so… \t\r\nand...\f", "so... on", "so..", "...\n\n…", "so. . ."]
+    result = apply_quality_rules(corpora.frame(spark, corpora.numbered(texts))).orderBy("doc_id")
+    assert [row["n_ellipsis_lines"] for row in result.collect()] == [1, 2, 0, 0, 2, 0]
+
+
 def test_each_rule_catches_its_own_fault(spark):
     words = corpora.prose(1, 120).split()
     lines = [" ".join(words[i : i + 6]) for i in range(0, 120, 6)]

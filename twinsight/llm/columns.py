@@ -6,6 +6,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ASCII white space within a line.
+BLANKS = " \t\v\f\r"
+
 # A run of anything but ASCII white space.
 SPACED_WORD = r"\S+"
 
@@ -48,6 +51,31 @@ def positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(none)
 
 
+def phrase_at(words: Column, start: Column, width: int) -> Column:
+    """The ``width`` words from ``start`` on, joined by spaces. All of them must exist."""
+    spaced = [part for step in range(1, width) for part in (F.lit(" "), words[start + step])]
+    return F.concat(words[start], *spaced)
+
+
+def sliding(values: Column, width: int, join: Callable[[Column, Column, int], Column]) -> Column:
+    """One value for each run of ``width`` consecutive ``values``, which should be bound.
+
+    ``join(left, right, n)`` makes a run's value from those of its first ``n`` members and the rest.
+    Runs double in length at each step, which is far cheaper than slicing the array at every place.
+    """
+    if width == 1:
+        return values
+
+    def paired(left: Column, right: Column, n: int) -> Column:
+        count = F.greatest(F.size(values) - width + 1, F.lit(0))
+        sides = F.slice(left, 1, count), F.slice(right, n + 1, count)
+        return F.zip_with(*sides, lambda first, second: join(first, second, n))
+
+    if width % 2:
+        return paired(sliding(values, width - 1, join), values, width - 1)
+    return bind(sliding(values, width // 2, join), lambda half: paired(half, half, width // 2))
+
+
 def sum_over(values: Column, term: Callable[[Column], Column], kind: str = "bigint") -> Column:
     return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + term(value))
 

@@ -7,11 +7,9 @@ a few pages of a huge site quote is not. So frequency is taken per site, relativ
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsight.llm.columns import bind, positions, text_or_empty
+from twinsight.llm.columns import BLANKS, bind, positions, text_or_empty
 from twinsight.llm.rows import attach, look_up, row_key, spare_name, stored, with_fields
 
-_BLANKS = " \t\v\f\r"
-
 
 def host_of(url: Column | str) -> Column:
     """The site of a URL: its lower-cased host without ``www.``, or null if it has none."""
@@ -84,7 +82,7 @@ def _clean(
 
 def _line_hashes() -> Column:
     """One hash per line of the text; null for a blank line."""
-    trimmed = F.transform(F.split(text_or_empty(), "\n"), lambda x: F.btrim(x, F.lit(_BLANKS)))
+    trimmed = F.transform(F.split(text_or_empty(), "\n"), lambda x: F.btrim(x, F.lit(BLANKS)))
     return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
 
 

@@ -5,18 +5,32 @@ expression. There is no shuffle and no Python in the tasks, so it also applies t
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsight.llm.columns import bind, positions, share, spaced_words, sum_over, text_or_empty
+from twinsight.llm.columns import (
+    BLANKS,
+    bind,
+    phrase_at,
+    share,
+    sliding,
+    spaced_words,
+    sum_over,
+    text_or_empty,
+)
 from twinsight.llm.rows import with_fields
 from twinsight.llm.stop_words import STOP_WORDS
 
 SYMBOL = "[#*$%&|<>]"
 BULLET_LINE = r"^\s*[-*•‣◦▪]\s"
-ELLIPSIS_LINE = r"(\.\.\.|…)\s*$"
+ELLIPSES = ("...", "…")
+
+# The low bits of a run's sort key hold its start, and the others its hash.
+_START_BITS = 31
 
 
 class Rule(NamedTuple):
@@ -76,7 +90,7 @@ def _counts(
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(BULLET_LINE))),
-        "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(ELLIPSIS_LINE))),
+        "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
         "n_repeat_words": _repeated_words(words, window),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
@@ -91,18 +105,41 @@ def _with_verdict(counts: Column, rules: Sequence[Rule]) -> Column:
     return counts.withField("failed_rules", failed).withField("kept", F.size(failed) == 0)
 
 
+def _trails_off(line: Column) -> Column:
+    trimmed = F.rtrim(line, F.lit(BLANKS))
+    return reduce(or_, map(trimmed.endswith, ELLIPSES))
+
+
 def _repeated_words(words: Column, window: int) -> Column:
-    """Most texts repeat no run, which a hash set shows; only the others have their runs sorted."""
+    """Runs are told apart by a rolling hash; only those that share one are compared as text."""
+
+    def spelled(start: Column) -> Column:
+        return F.struct(phrase_at(words, start, window).alias("run"), start.alias("start"))
+
+    def roll(hashes: Column) -> Column:
+        return sliding(hashes, window, lambda a, b, n: a.bitwiseXOR(F.shiftleft(b, n)))
+
+    hashes = bind(F.transform(words, lambda word: F.xxhash64(word)), roll)
+    runs = F.sort_array(F.transform(_starts_of_shared_hashes(hashes), spelled))
+    return bind(bind(runs, _starts_of_equal_neighbours), lambda starts: _covered(starts, window))
+
+
+def _starts_of_shared_hashes(hashes: Column) -> Column:
+    """The places of all hashes that occur twice, and rarely of one that is only much alike."""
+
+    def beside_their_like(keys: Column) -> Column:
+        def pair(before: Column, after: Column, _: int) -> Column:
+            alike = F.shiftright(before.bitwiseXOR(after), _START_BITS) == 0
+            return F.when(alike, F.array(before, after))
+
+        return F.array_distinct(F.flatten(F.array_compact(sliding(keys, 2, pair))))
 
-    def count(runs: Column) -> Column:
-        placed = F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("start")))
-        starts = bind(F.sort_array(placed), _starts_of_equal_neighbours)
-        has_repeat = F.size(F.array_distinct(runs)) < F.size(runs)
-        return F.when(has_repeat, bind(starts, lambda s: _covered(s, window))).otherwise(0)
+    def shared(hashes: Column) -> Column:
+        keys = F.transform(hashes, lambda value, i: F.shiftleft(value, _START_BITS).bitwiseOR(i))
+        has_twins = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(has_twins, bind(F.sort_array(keys), beside_their_like)).otherwise(F.array())
 
-    firsts = positions(F.size(words) - window + 1)
-    runs = F.transform(firsts, lambda i: F.concat_ws(" ", F.slice(words, i + 1, window)))
-    return bind(runs, count)
+    return F.transform(bind(hashes, shared), lambda key: F.pmod(key, 2**_START_BITS).cast("int"))
 
 
 def _starts_of_equal_neighbours(runs: Column) -> Column:
