@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from twinsight.llm.kernels.arrays import changes, run_starts
+from twinsight.llm.kernels.arrays import changes, offsets_of, run_starts
 
 
 def suffix_array(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
@@ -46,11 +46,16 @@ def find_ranges(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each ``query[start : start + length]``, the rows of ``order`` that begin with it.
 
-    All are searched at once, one symbol at a time. ``symbols`` must end in one that no query has.
+    All are searched at once, one symbol at a time, each from the bucket of its first symbol. One
+    with a negative symbol has no rows. ``symbols`` must end in one that no query has.
     """
-    low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(order))
-    for depth in range(lengths.max(initial=0)):
-        alive = np.flatnonzero((low < high) & (depth < lengths))
+    buckets, first = offsets_of(np.bincount(symbols)), query[starts]
+    low, high = buckets.take(first, mode="clip"), buckets.take(first + 1, mode="clip")
+    negatives = offsets_of(query < 0)
+    high = np.where(negatives[starts + lengths] > negatives[starts], low, high)
+    alive = np.arange(len(starts))
+    for depth in range(1, lengths.max(initial=0)):
+        alive = alive[(low[alive] < high[alive]) & (depth < lengths[alive])]
         wanted, column = query[starts[alive] + depth], symbols[depth:]
         low[alive] = _bisect(column, order, wanted, low[alive], high[alive])
         high[alive] = _bisect(column, order, wanted + 1, low[alive], high[alive])
