@@ -65,5 +65,4 @@ def java(spark) -> JavaCodec:
 def nothing_is_small(monkeypatch):
     """Forces the joins that only large or skewed tables take."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_VECTORS", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)

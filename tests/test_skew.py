@@ -34,6 +34,22 @@ def test_lookup_spreads_a_hot_key(spark, nothing_is_small, partitions_stay_apart
     assert np.bincount([row["task"] for row in found]).max() < 2000
 
 
+def test_a_wide_cluster_salts_every_hot_key_by_its_own_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "parallelism", lambda _: 1000)
+    counts = spark.range(700).selectExpr("id AS key", f"id * {joins.ROWS_PER_SALT} AS count")
+    assert dict(joins._hot_keys(counts).collect()) == {key: 4 * key for key in range(2, 700)}
+
+
+@pytest.mark.parametrize(
+    "value",
+    ["repeat('é', 40)", "binary(space(80))", "array_repeat(id, 10)", "struct(id, space(80) AS s)"],
+)
+def test_few_rows_can_be_too_heavy_to_broadcast(spark, monkeypatch, value):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 800)
+    tables = (spark.range(n).selectExpr(f"{value} AS `a.b`", "string(NULL) c") for n in (0, 10, 11))
+    assert list(map(joins.is_small, tables)) == [True, True, False]
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -1,24 +1,25 @@
 """Joins that stay balanced when one key holds a large share of the rows, and that keep wide
 rows out of shuffles where few of them match."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from twinsight.session import checkpoint, parallelism
+from twinsight.session import checkpoint, parallelism, small_frame
 
-# Rows that may be sent to every executor, a few tens of megabytes: ids and paths, or vectors.
+# What may be sent to every executor: so many rows, with so many bytes of text, pixels and vectors.
 MAX_BROADCAST_ROWS = 500_000
-MAX_BROADCAST_VECTORS = 100_000
+MAX_BROADCAST_BYTES = 48 * 2**20
+BYTES_PER_ELEMENT = 8
 
-# A key is hot once it has more rows than one salt should carry. Whatever is not among the hottest
-# keys holds under 1/MAX_HOT_KEYS of the rows, and is left to adaptive skew handling.
+# A key is hot once it has more rows than one salt should carry. With the hottest SHARES_PER_TASK
+# keys per task salted, any other holds under a quarter of a task's rows, on a cluster of any size.
 ROWS_PER_SALT = 10_000
-MAX_HOT_KEYS = 256
+SHARES_PER_TASK = 4
 
 # A Bloom filter has a 64-bit word for every few keys, up to a fixed size of 32 MB.
 KEYS_PER_WORD = 4
@@ -28,9 +29,15 @@ PAIR_SIDES = {"left_id": "left_", "right_id": "right_"}
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a count shows ``rows`` to be few enough to broadcast. Pass something stored."""
-    is_wide = any(isinstance(field.dataType, ArrayType) for field in rows.schema)
-    return rows.count() <= (MAX_BROADCAST_VECTORS if is_wide else MAX_BROADCAST_ROWS)
+    """Whether ``rows`` are few and light enough to broadcast. Pass something stored.
+
+    Only a table of few rows is weighed, so a large one costs no more than its count.
+    """
+    if rows.count() > MAX_BROADCAST_ROWS:
+        return False
+    sizes = _variable_bytes(F.struct("*"), rows.schema)
+    totals = rows.agg(*map(F.sum, sizes)).first() if sizes else ()
+    return sum(filter(None, totals)) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -53,10 +60,10 @@ def lookup(
     ``prefixes`` maps each pointing column of ``rows`` to the prefix of the columns it brings in.
 
     A table that the caller has found to be ``small`` is broadcast. Otherwise both sides are
-    shuffled: rows with a hot or null key are scattered over several salts, and the few ``table``
-    rows that they point to are copied to each salt. Hot keys are counted in ``rows``, or in
-    ``keys_like`` if that has much the same keys and is cheaper to read. If ``table`` already says
-    how many rows point to each key, ``counted`` names that column.
+    shuffled: the rows of a hot key, which may be null, are scattered over as many salts as their
+    number calls for, and the ``table`` row that they point to is copied to each. Hot keys are
+    counted in ``rows``, or in ``keys_like`` if that has much the same keys and is cheaper to read.
+    If ``table`` already says how many rows point to each key, ``counted`` names that column.
     """
     key_type = table.schema[key].dataType.simpleString()
 
@@ -68,23 +75,20 @@ def lookup(
     else:
         pointers = F.explode(F.array(*map(hashed, prefixes))).alias("key")
         counts = (keys_like or rows).select(pointers).groupBy("key").count()
-    hot, salts = ([], 1) if small else _hot_keys(counts)
-    table = _hinted(table, small)
-    payload = [name for name in table.columns if name != key]
+    hot = None if small else _hot_keys(counts)
+    payload, scatter = [name for name in table.columns if name != key], F.xxhash64(*rows.columns)
 
-    def salts_of(column: str) -> Column:
-        return F.when(F.col(column).isNull() | hashed(column).isin(hot), salts).otherwise(1)
+    def salted(side: DataFrame, column: str, salt: Callable[[Column], Column]) -> DataFrame:
+        if hot is None:
+            return side
+        side = side.join(F.broadcast(hot), hashed(column) == F.col("_hot"), "left")
+        return side.withColumn("_salt", salt(F.coalesce("_salts", F.lit(1)))).drop(*hot.columns)
 
-    if salts > 1:
-        scatter = F.xxhash64(*rows.columns)
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of(key) - 1)))
+    table = _hinted(salted(table, key, lambda n: F.explode(F.sequence(F.lit(0), n - 1))), small)
     for column, prefix in prefixes.items():
         side = table.withColumnsRenamed({key: column} | {name: prefix + name for name in payload})
-        if salts > 1:
-            rows = rows.withColumn("_salt", F.pmod(scatter, salts_of(column)).cast("int"))
-            rows = rows.join(side, [column, "_salt"], how).drop("_salt")
-        else:
-            rows = rows.join(side, column, how)
+        rows = salted(rows, column, lambda n: F.pmod(scatter, n).cast("int"))
+        rows = rows.join(side, column if hot is None else [column, "_salt"], how).drop("_salt")
     return rows
 
 
@@ -130,10 +134,23 @@ def _hinted(rows: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(rows) if small else rows.hint("merge")
 
 
-def _hot_keys(counts: DataFrame) -> tuple[list[int], int]:
-    """The hashes of the hot keys, and how many salts the hottest key calls for."""
-    hottest = counts.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not hottest:
-        return [], 1
-    salts = min(ceil(hottest[0]["count"] / ROWS_PER_SALT), parallelism(counts.sparkSession)) * 4
-    return [row["key"] for row in hottest], salts
+def _variable_bytes(value: Column, kind: DataType) -> list[Column]:
+    """The sizes of the parts of ``value`` that have no fixed width."""
+    if isinstance(kind, StringType | BinaryType):
+        return [F.octet_length(value).cast("long")]
+    if isinstance(kind, ArrayType):
+        return [F.array_size(value).cast("long") * BYTES_PER_ELEMENT]
+    if isinstance(kind, StructType):
+        return [size for part in kind for size in _variable_bytes(value[part.name], part.dataType)]
+    return []
+
+
+def _hot_keys(counts: DataFrame) -> DataFrame | None:
+    """The hash ``_hot`` of each hot key and its number of ``_salts``; None if no key is hot."""
+    tasks = parallelism(counts.sparkSession)
+    hot = counts.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count"), "key")
+    salts = [
+        (key, min(ceil(count / ROWS_PER_SALT), tasks) * SHARES_PER_TASK)
+        for key, count in hot.take(tasks * SHARES_PER_TASK)
+    ]
+    return small_frame(counts.sparkSession, salts, "_hot long, _salts int") if salts else None

@@ -44,7 +44,7 @@ def with_verdict(pairs: DataFrame, images: DataFrame) -> DataFrame:
     """Add ``verdict``: the first fault of a pair, or ``ok``."""
     facts = images.select("image_id", "split", "class_key", fits_model().alias("fits"))
     verdict = F.expr(f"CASE {_UNUSABLE} {_BADLY_DRAWN} ELSE 'ok' END")
-    joined = lookup(pairs, facts, how="left", small=is_small(images))
+    joined = lookup(pairs, facts, how="left", small=is_small(facts))
     return joined.select(*pairs.columns, verdict.alias("verdict"))
 
 

@@ -135,7 +135,7 @@ class Router(StreamJob):
     def _unroutable(arrivals: DataFrame, files: DataFrame) -> DataFrame:
         found = files.where("NOT is_missing")
         verdicts = found.selectExpr("path", "coalesce(reason, 'routed') AS reason")
-        judged = lookup(arrivals, verdicts, {"path": ""}, "path", "left", small=is_small(files))
+        judged = lookup(arrivals, verdicts, {"path": ""}, "path", "left", small=is_small(verdicts))
         return judged.fillna("no_file", "reason").where("reason != 'routed'").distinct()
 
 
