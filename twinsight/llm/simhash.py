@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsight.arrow import Batches, by_key, map_batches
-from twinsight.llm.columns import ascii_lower, bind, positions, spaced_words, text_or_empty
+from twinsight.llm.columns import (
+    ascii_lower,
+    bind,
+    phrase_at,
+    positions,
+    spaced_words,
+    text_or_empty,
+)
 from twinsight.llm.kernels import vantage_tree
 from twinsight.llm.kernels.arrays import expand, offsets_of
 from twinsight.llm.rows import key_field, look_up, one_row_per_key, row_key, spare_name, stored
@@ -41,10 +48,10 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """
 
     def hashes(words: Column) -> Column:
-        count = F.greatest(F.size(words) - shingle + 1, F.least(F.size(words), F.lit(1)))
-        return F.transform(
-            positions(count), lambda i: F.xxhash64(F.concat_ws(" ", F.slice(words, i + 1, shingle)))
-        )
+        starts = positions(F.size(words) - shingle + 1)
+        shingles = F.transform(starts, lambda start: F.xxhash64(phrase_at(words, start, shingle)))
+        whole = F.array(F.xxhash64(F.array_join(words, " ")))
+        return F.when(F.size(words).between(1, shingle - 1), whole).otherwise(shingles)
 
     words = spaced_words(ascii_lower(text_or_empty()))
     hashed = docs.select(row_key().alias("key"), bind(words, hashes).alias("hashes"))
