@@ -2,10 +2,12 @@
 
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tests.llm import corpora
 from twinsight.llm.decontamination import decontaminate, find_contamination
+from twinsight.llm.kernels.suffix_array import find_ranges, suffix_array
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -69,3 +71,16 @@ def test_exactly_a_twentieth_is_too_much(spark):
     assert kept.dtypes == docs.dtypes
     assert sorted(row["doc_id"] for row in kept.collect()) == [1, 2]
     assert decontaminate(docs, corpora.frame(spark, [], BENCHMARK)).count() == 3
+
+
+@pytest.mark.parametrize("n_symbols", [0, 1, 300])
+def test_ranges_hold_exactly_the_occurrences(n_symbols):
+    rng = np.random.default_rng(n_symbols)
+    symbols = np.append(rng.choice([1, 2, 4], n_symbols), 0)
+    query = rng.choice([-1, 1, 2, 3, 4, 5, 9], 400, p=[0.03, 0.3, 0.3, 0.03, 0.28, 0.03, 0.03])
+    starts, lengths, order = np.arange(395), rng.integers(1, 6, 395), suffix_array(symbols, 5)
+    ranges = find_ranges(symbols, order, query, starts, lengths)
+    for start, length, low, high in zip(starts, lengths, *ranges, strict=True):
+        wanted = query[start : start + length].tolist()
+        places = [at for at in range(n_symbols) if symbols[at : at + length].tolist() == wanted]
+        assert sorted(order[low:high]) == places
