@@ -40,33 +40,41 @@ class Buffers(threading.local):
 
 
 class Convolution:
-    """One bank of ``[output, input, row, column]`` filters for maps of ``size`` rows."""
+    """One bank of ``[output, input, row, column]`` filters for maps of ``size`` rows.
+
+    A spectrum is laid out as ``[column, frequency, value, image]``, where the values are the real
+    parts of all channels and then the imaginary ones. One product thus yields both parts.
+    """
 
     def __init__(self, filters: np.ndarray, size: int, buffers: Buffers):
         self._filters, self._size, self._buffers = filters, size, buffers
         self._outputs, self._inputs, self._window, _ = filters.shape
-        real, imaginary = self._transform(filters.transpose(2, 0, 3, 1)).swapaxes(0, 1)
-        conjugate = np.array([[real, imaginary], [-imaginary, real]]).transpose(2, 0, 3, 4, 1, 5)
-        self._mixing = conjugate.reshape(len(real), 2, 1, self._outputs, -1)
+        real, imaginary = np.split(self._transform(filters.transpose(2, 3, 1, 0)), 2, axis=2)
+        conjugate = np.array([[real, imaginary], [-imaginary, real]]).transpose(3, 0, 5, 2, 1, 4)
+        self._mixing = conjugate.reshape(len(conjugate), 1, 2 * self._outputs, -1)
 
     def windows(self, maps: np.ndarray) -> np.ndarray:
-        """What each output column sees of the maps: ``[frequency, 1, column, value, image]``."""
-        spectrum = self._buffers.copy("windows", self._transform(maps).swapaxes(1, 2))
-        values, step = spectrum.reshape(len(spectrum), 1, -1, maps.shape[3]), 2 * self._inputs
-        return sliding_window_view(values, self._window * step, axis=2)[:, :, ::step].swapaxes(3, 4)
+        """What each output column sees of the maps: ``[frequency, column, value, image]``."""
+        spectrum = self._buffers.copy("windows", self._transform(maps).swapaxes(0, 1))
+        values, step = spectrum.reshape(len(spectrum), -1, maps.shape[3]), 2 * self._inputs
+        return sliding_window_view(values, self._window * step, axis=1)[:, ::step].swapaxes(2, 3)
 
     def apply(self, windows: np.ndarray) -> np.ndarray:
         """The output maps."""
-        spectrum = self._buffers.matmul("products", self._mixing, windows)
+        frequencies, columns, _, images = windows.shape
+        shape = columns, frequencies, 2 * self._outputs, images
+        spectrum = self._buffers.empty("spectrum", shape, windows.dtype)
+        np.matmul(self._mixing, windows, out=spectrum.swapaxes(0, 1))
         return self._restore("outputs", spectrum, self._size - self._window + 1)
 
     def filter_gradient(self, windows: np.ndarray, slopes: np.ndarray) -> np.ndarray:
         """The gradient of the filters, given that of the output maps."""
-        products = self._buffers.matmul("products", windows, self._transform(slopes).swapaxes(3, 4))
-        parts = products.sum(axis=2).reshape(-1, 2, self._window, 2, self._inputs, self._outputs)
-        real = parts[:, 0, :, 0] + parts[:, 1, :, 1]
-        imaginary = parts[:, 0, :, 1] - parts[:, 1, :, 0]
-        gradient = self._restore("gradient", np.stack([real, imaginary], 1), self._window)
+        spectrum = self._transform(slopes).transpose(1, 0, 3, 2)
+        sums = self._buffers.matmul("products", windows, spectrum).sum(axis=1)
+        parts = sums.reshape(-1, self._window, 2, self._inputs, 2, self._outputs).swapaxes(0, 1)
+        real = parts[:, :, 0, :, 0] + parts[:, :, 1, :, 1]
+        imaginary = parts[:, :, 1, :, 0] - parts[:, :, 0, :, 1]
+        gradient = self._restore("gradient", np.concatenate([real, imaginary], 2), self._window)
         return gradient.transpose(3, 2, 0, 1).copy()
 
     def input_gradient(self, slopes: np.ndarray) -> np.ndarray:
@@ -80,15 +88,19 @@ class Convolution:
         return mirrored.apply(mirrored.windows(padded))
 
     def _transform(self, maps: np.ndarray) -> np.ndarray:
-        """Replace the first axis by two: frequency, and real or imaginary part."""
-        forward, _ = _fourier_matrices(self._size, len(maps), maps.dtype)
-        spectrum = self._buffers.matmul("spectrum", forward, maps.reshape(len(maps), -1))
-        return spectrum.reshape(-1, 2, *maps.shape[1:])
+        n_rows, columns, channels, images = maps.shape
+        forward, _ = _fourier_matrices(self._size, n_rows, maps.dtype)
+        by_column = maps.reshape(n_rows, columns, -1).swapaxes(0, 1)
+        spectrum = self._buffers.matmul("spectrum", forward, by_column)
+        return spectrum.reshape(columns, -1, 2 * channels, images)
 
     def _restore(self, name: str, spectrum: np.ndarray, n_rows: int) -> np.ndarray:
+        columns, frequencies, values, images = spectrum.shape
         _, inverse = _fourier_matrices(self._size, n_rows, spectrum.dtype)
-        maps = self._buffers.matmul(name, inverse, spectrum.reshape(2 * len(spectrum), -1))
-        return maps.reshape(-1, *spectrum.shape[2:])
+        maps = self._buffers.empty(name, (n_rows, columns, values // 2, images), spectrum.dtype)
+        by_column = maps.reshape(n_rows, columns, -1).swapaxes(0, 1)
+        np.matmul(inverse, spectrum.reshape(columns, 2 * frequencies, -1), out=by_column)
+        return maps
 
 
 @cache
