@@ -54,6 +54,7 @@ def lookup(
     small: bool = False,
     keys_like: DataFrame | None = None,
     counted: str | None = None,
+    scatter_by: Sequence[str] = (),
 ) -> DataFrame:
     """Attach the columns of ``table``, which has one row per ``key``, once per pointing column.
 
@@ -64,6 +65,7 @@ def lookup(
     number calls for, and the ``table`` row that they point to is copied to each. Hot keys are
     counted in ``rows``, or in ``keys_like`` if that has much the same keys and is cheaper to read.
     If ``table`` already says how many rows point to each key, ``counted`` names that column.
+    A row's salt comes from the columns in ``scatter_by``, or from all of them.
     """
     key_type = table.schema[key].dataType.simpleString()
 
@@ -76,7 +78,8 @@ def lookup(
         pointers = F.explode(F.array(*map(hashed, prefixes))).alias("key")
         counts = (keys_like or rows).select(pointers).groupBy("key").count()
     hot = None if small else _hot_keys(counts)
-    payload, scatter = [name for name in table.columns if name != key], F.xxhash64(*rows.columns)
+    payload = [name for name in table.columns if name != key]
+    scatter = F.xxhash64(*(scatter_by or rows.columns))
 
     def salted(side: DataFrame, column: str, salt: Callable[[Column], Column]) -> DataFrame:
         if hot is None:
