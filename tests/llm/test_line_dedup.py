@@ -3,10 +3,11 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import corpora
-from twinsight.llm.line_dedup import drop_boilerplate_lines, host_of
-from twinsight.session import small_frame
+from twinsight.llm.line_dedup import drop_boilerplate_lines, host_of, strip_boilerplate
+from twinsight.session import small_frame, temporary_defaults
 
 
 def expected_rows(rows, max_ratio, min_pages):
@@ -44,3 +45,30 @@ def test_sites_can_be_hosts(spark):
     pages = small_frame(spark, rows, "doc_id long, text string, url string")
     cleaned = drop_boilerplate_lines(pages, host_of("url")).orderBy("doc_id").collect()
     assert [row["n_dropped"] for row in cleaned] == [1, 1, 1, 0, 0]
+
+
+def test_lists_of_any_length_are_searched_whole(spark):
+    rows = [
+        (3 * size + copy, "\n".join(f"menu {n}\nown {copy} {n}" for n in range(size)), str(size))
+        for size in (*range(1, 18), 20_000)
+        for copy in range(3)
+    ]
+    for row in drop_boilerplate_lines(corpora.frame(spark, rows, clashing=False)).collect():
+        size, copy = divmod(row["doc_id"], 3)
+        assert row["text"] == "\n".join(f"own {copy} {n}" for n in range(size))
+
+
+def test_a_hot_site_is_cleaned_by_many_tasks(spark, nothing_is_small):
+    rows = corpora.numbered([f"Menu\npage {n}" for n in range(400)], ["hot"])
+    pages = corpora.frame(spark, rows).withColumn("tags", F.expr("map('id', doc_id)"))
+    with temporary_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        cleaned = strip_boilerplate(pages)
+        found = cleaned.select("doc_id", "text", "tags", F.spark_partition_id()).collect()
+    assert cleaned.dtypes == pages.dtypes
+    assert sorted(row[:3] for row in found) == [(n, f"page {n}", {"id": n}) for n in range(400)]
+    assert max(Counter(row[3] for row in found).values()) < 200
+
+
+def test_the_ratio_must_bound_the_boilerplate(spark):
+    with pytest.raises(ValueError, match="max_ratio"):
+        drop_boilerplate_lines(corpora.frame(spark, []), max_ratio=0)

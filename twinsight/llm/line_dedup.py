@@ -2,13 +2,18 @@
 
 A menu or a cookie notice is frequent on its site however small that site is, while a sentence that
 a few pages of a huge site quote is not. So frequency is taken per site, relative to its size.
+
+That also bounds a site's boilerplate. Each such line is on more than ``max_ratio`` of the pages, so
+there are fewer of them than ``1 / max_ratio`` average pages have lines, however large the site is.
+Their hashes thus fit into one row per site, and a page is cleaned without being taken apart.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsight.llm.columns import BLANKS, bind, positions, text_or_empty
-from twinsight.llm.rows import attach, look_up, row_key, spare_name, stored, with_fields
+from twinsight.llm.columns import BLANKS, bind, text_or_empty
+from twinsight.llm.rows import look_up, row_key, spare_name, stored, with_fields
+from twinsight.operators.joins import is_small, lookup
 
 
 def host_of(url: Column | str) -> Column:
@@ -45,21 +50,21 @@ def strip_boilerplate(
 def boilerplate_lines(
     pages: DataFrame, site: Column | str, max_ratio: float, min_pages: int
 ) -> DataFrame:
-    """The hashes of site and text as ``line``, with ``n_pages`` and their ``ratio`` to the site's.
+    """The hashed ``site`` and ``hash`` of each such line, its ``n_pages`` and their ``ratio``.
 
     Only hashes are shuffled, and every task counts its own first, so no site or line is too hot.
     """
     totals = pages.groupBy(F.xxhash64(site).alias("site")).agg(F.count("*").alias("site_pages"))
+    hashes = F.array_distinct(F.array_compact(F.transform(_lines(), _hash_of)))
     frequent = (
-        pages.select(F.xxhash64(site).alias("site"), _line_hashes().alias("hashes"))
-        .select("site", F.explode(F.array_distinct(F.array_compact("hashes"))).alias("hash"))
+        pages.select(F.xxhash64(site).alias("site"), F.explode(hashes).alias("hash"))
         .groupBy("site", "hash")
         .agg(F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= min_pages)
     )
     return (
         look_up(stored(frequent), stored(totals), "site")
-        .selectExpr("struct(site, hash) AS line", "n_pages", "n_pages / site_pages AS ratio")
+        .selectExpr("site", "hash", "n_pages", "n_pages / site_pages AS ratio")
         .where(F.col("ratio") > max_ratio)
     )
 
@@ -68,36 +73,50 @@ def _clean(
     pages: DataFrame, site: Column | str, max_ratio: float, min_pages: int
 ) -> tuple[DataFrame, Column, str]:
     """``pages`` with a scratch column, the result as a struct, and that column's name."""
-    key = row_key(site)
-    lines = pages.select(key.alias("key"), F.posexplode(_line_keys(site)).alias("place", "line"))
-    boilerplate = stored(boilerplate_lines(pages, site, max_ratio, min_pages).select("line"))
-    dropped = look_up(lines.where("line IS NOT NULL"), boilerplate, "line")
-    by_page = dropped.groupBy("key").agg(F.collect_set("place").alias("places"))
-
+    if max_ratio <= 0:
+        raise ValueError("max_ratio must be positive, since it bounds a site's boilerplate")
+    boilerplate = boilerplate_lines(pages, site, max_ratio, min_pages).groupBy("site")
+    by_site = stored(boilerplate.agg(F.sort_array(F.collect_list("hash")).alias("hashes")))
+
+    keys = F.xxhash64(site).alias("site"), row_key().alias("key")
+    packed, small = pages.select(F.struct("*").alias("page"), *keys), is_small(by_site)
+    joined = lookup(packed, by_site, {"site": ""}, "site", "left", small, scatter_by=["key"])
     scratch = spare_name(pages, "dropped")
-    places = F.coalesce(F.col(scratch)["places"], F.array())
-    cleaned = bind(F.split(text_or_empty(), "\n"), lambda lines: _without(lines, places))
-    return attach(pages, key, by_page.hint("merge"), scratch, "left"), cleaned, scratch
+    cleaned = bind(_lines(), lambda lines: _without(lines, F.col(scratch)))
+    return joined.select("page.*", F.col("hashes").alias(scratch)), cleaned, scratch
 
 
-def _line_hashes() -> Column:
-    """One hash per line of the text; null for a blank line."""
-    trimmed = F.transform(F.split(text_or_empty(), "\n"), lambda x: F.btrim(x, F.lit(BLANKS)))
-    return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
+def _lines() -> Column:
+    return F.split(text_or_empty(), "\n")
 
 
-def _line_keys(site: Column | str) -> Column:
-    def key(line: Column) -> Column:
-        both = F.struct(F.xxhash64(site).alias("site"), line.alias("hash"))
-        return F.when(line.isNotNull(), both)
+def _hash_of(line: Column) -> Column:
+    """The hash of a line without the white space around it; null for a blank line."""
+    trimmed = F.btrim(line, F.lit(BLANKS))
+    return F.when(trimmed != "", F.xxhash64(trimmed))
 
-    return F.transform(_line_hashes(), key)
 
+def _without(lines: Column, hashes: Column) -> Column:
+    """The result for one page, given its site's sorted ``hashes`` or null."""
 
-def _without(lines: Column, places: Column) -> Column:
-    kept = F.transform(F.array_except(positions(F.size(lines)), places), lambda i: lines[i])
-    return F.struct(
-        F.when(F.size(places) > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"),
-        F.when(text_or_empty() != "", F.size(lines)).otherwise(0).cast("long").alias("n_lines"),
-        F.size(places).cast("long").alias("n_dropped"),
-    )
+    def stays(line: Column) -> Column:
+        return ~bind(_hash_of(line), lambda wanted: _is_among(wanted, hashes))
+
+    def result(kept: Column) -> Column:
+        n_dropped = (F.size(lines) - F.size(kept)).cast("long")
+        text = F.when(n_dropped > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
+        n_lines = F.when(text_or_empty() != "", F.size(lines)).otherwise(0).cast("long")
+        return F.struct(text.alias("text"), n_lines.alias("n_lines"), n_dropped.alias("n_dropped"))
+
+    return bind(F.when(hashes.isNull(), lines).otherwise(F.filter(lines, stays)), result)
+
+
+def _is_among(wanted: Column, ascending: Column) -> Column:
+    """``array_contains`` by bisection, so that long pages with much boilerplate stay cheap."""
+
+    def advance(place: Column, bit: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further) <= wanted, further).otherwise(place)
+
+    bits = F.sequence(F.log2(F.size(ascending)).cast("int"), F.lit(0), F.lit(-1))
+    return ascending[F.aggregate(bits, F.lit(0), advance)].eqNullSafe(wanted)
