@@ -16,6 +16,7 @@ from twinsight.session import checkpoint
 from twinsight.sources.tables import read_table
 from twinsight.sources.weights import epoch_file, load_model
 from twinsight.training import passes, shards
+from twinsight.training.runs import RunStore
 from twinsight.training.shards import LOCAL_PAIRS, shard_count, sharded, task_count
 from twinsight.training.state import PLAIN, REGULARIZED, Settings, State
 from twinsight.training.trainer import Trainer, descend
@@ -150,6 +151,21 @@ def test_restart_passes_over_a_half_written_epoch(samples, tmp_path):
     assert_same_rows(*(stored_rows(tmp_path / run / "metrics") for run in ("broken", "unbroken")))
 
 
+def test_no_epoch_is_saved_after_one_that_failed(samples, tmp_path, monkeypatch):
+    save = RunStore.save
+
+    def failing(store, state):
+        if state.epoch == 2:
+            raise OSError("stopped on purpose")
+        save(store, state)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(RunStore, "save", failing)
+        fit(samples, tmp_path, 4)
+    assert {row["epoch"] for row in stored_rows(tmp_path / "metrics")} == {1}
+    assert [row["epoch"] for row in fit(samples, tmp_path, 4)[1]] == [1, 2, 3, 4]
+
+
 def test_restart_with_other_settings_is_refused(samples, tmp_path):
     fit(samples, tmp_path, 1)
     with pytest.raises(ValueError, match="began as"):

@@ -108,13 +108,14 @@ def sharded(
 ) -> Iterator[list[Shards]]:
     """The shards of each split of ``samples``, for the length of a ``with`` block.
 
-    The rows are counted first, which moves no pixels through any join that ``samples`` has.
+    The rows are counted first, which moves no pixels through any join that ``samples`` has. Test
+    pairs feed no local model, so their shards are whole blocks, in which more images recur.
     """
     counts = dict(samples.where(F.col("split").isin(*splits)).groupBy("split").count().collect())
 
     def shards_of(split: str) -> Shards:
         rows = samples.where(F.col("split") == split).drop("split", "left_id", "right_id")
-        return Shards(rows, counts.get(split, 0), local_pairs)
+        return Shards(rows, counts.get(split, 0), BLOCK_ROWS if split == "test" else local_pairs)
 
     dealt = run_together(samples.sparkSession, *(partial(shards_of, split) for split in splits))
     with ExitStack() as stack:
