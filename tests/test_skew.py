@@ -140,3 +140,15 @@ def test_long_chains_and_hubs_are_connected(spark, monkeypatch, partitions_stay_
         groups = components.connected_groups(spark.range(3000).toDF("image_id"), table)
     assert_same_rows(groups, slow.components(range(3000), links))
     assert 0 < large_star.call_count <= 2 * np.log2(len(chain))
+
+
+@pytest.mark.parametrize(
+    "nested",
+    ["array(text, null)", "array(struct(id, array(text)))", "map(id, text)", "map(text, id)"],
+)
+def test_nested_values_are_weighed_whole(spark, monkeypatch, nested):
+    texts = spark.range(10).selectExpr("id", "repeat('x', 1000) AS text")
+    rows = texts.selectExpr(f"if(id > 0, {nested}, null) AS value")
+    for limit, fits in ((9000, False), (10_000, True)):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+        assert joins.is_small(rows) == fits

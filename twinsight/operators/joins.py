@@ -7,14 +7,14 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from twinsight.session import checkpoint, parallelism, small_frame
 
 # What may be sent to every executor: so many rows, with so many bytes of text, pixels and vectors.
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 48 * 2**20
-BYTES_PER_ELEMENT = 8
+BYTES_PER_SLOT = 8
 
 # A key is hot once it has more rows than one salt should carry. With the hottest SHARES_PER_TASK
 # keys per task salted, any other holds under a quarter of a task's rows, on a cluster of any size.
@@ -108,7 +108,7 @@ def sparse_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     bits = (F.expr(f"shiftleft(1L, int(xxhash64({key}) >> {6 * n} & 63))") for n in range(4))
     mask = reduce(Column.bitwiseOR, bits)
     words = F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    passes = (word == words["_word"]) & (words["_bits"].bitwiseAND(mask) == mask)
     joined = rows.join(words, passes, "semi").join(table.hint("merge"), key, how)
     if how != "left":
         return joined
@@ -142,12 +142,29 @@ def _variable_bytes(value: Column, kind: DataType) -> list[Column]:
     if isinstance(kind, StringType | BinaryType):
         return [F.octet_length(value).cast("long")]
     if isinstance(kind, ArrayType):
-        return [F.array_size(value).cast("long") * BYTES_PER_ELEMENT]
+        return [_array_bytes(value, kind.elementType)]
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return [_array_bytes(F.map_entries(value), entry)]
     if isinstance(kind, StructType):
         return [size for part in kind for size in _variable_bytes(value[part.name], part.dataType)]
     return []
 
 
+def _array_bytes(values: Column, element: DataType) -> Column:
+    def add(total: Column, value: Column) -> Column:
+        return sum((F.coalesce(size, F.lit(0)) for size in _variable_bytes(value, element)), total)
+
+    slots = F.array_size(values).cast("long") * _slots(element) * BYTES_PER_SLOT
+    return F.aggregate(values, slots, add) if _variable_bytes(values[0], element) else slots
+
+
+def _slots(kind: DataType) -> int:
+    """A value takes one slot of fixed width, and a struct also those of its fields."""
+    fields = kind.fields if isinstance(kind, StructType) else ()
+    return 1 + sum(_slots(field.dataType) for field in fields)
+
+
 def _hot_keys(counts: DataFrame) -> DataFrame | None:
     """The hash ``_hot`` of each hot key and its number of ``_salts``; None if no key is hot."""
     tasks = parallelism(counts.sparkSession)
