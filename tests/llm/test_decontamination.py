@@ -1,13 +1,15 @@
 """The suffix-array search finds the same matches as comparing word by word."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import corpora
 from twinsight.llm.decontamination import decontaminate, find_contamination
 from twinsight.llm.kernels.suffix_array import find_ranges, suffix_array
+from twinsight.session import temporary_defaults
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -28,8 +30,10 @@ def matches_of(text, items):
                     yield start, length, None if item_id is None else str(item_id), offset
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 400])
-def test_matches_equal_brute_force(spark, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "broadcast"), [(1 << 20, True), (120, True), (120, False)])
+def test_matches_equal_brute_force(spark, request, block_bytes, broadcast):
+    if not broadcast:
+        request.getfixturevalue("nothing_is_small")
     # Made-up benchmark items.
     question = corpora.prose(77, 40).split()
     items = [
@@ -73,6 +77,17 @@ def test_exactly_a_twentieth_is_too_much(spark):
     assert decontaminate(docs, corpora.frame(spark, [], BENCHMARK)).count() == 3
 
 
+def test_clean_documents_stay_in_the_task_that_read_them(spark, nothing_is_small):
+    text = "concat(if(id % 20 = 0, 'leak ', 'clean '), id) AS text"
+    docs = spark.range(400, numPartitions=1).selectExpr("id AS doc_id", text, "0 AS _word")
+    benchmark = corpora.frame(spark, [(n, f"leak {n}") for n in range(0, 400, 20)], BENCHMARK)
+    with temporary_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        judged = find_contamination(docs, benchmark, block_bytes=60)
+        found = judged.select("doc_id", "contaminated", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == [(n, n % 20 == 0) for n in range(400)]
+    assert max(Counter(row[2] for row in found).values()) > 360
+
+
 @pytest.mark.parametrize("n_symbols", [0, 1, 300])
 def test_ranges_hold_exactly_the_occurrences(n_symbols):
     rng = np.random.default_rng(n_symbols)

@@ -5,7 +5,8 @@ every benchmark item is then binary-searched in it, which gives all the places w
 first words occur. Occurrences that continue each other are the longest verbatim matches.
 
 The corpus is never shuffled for the search. The benchmark goes to the tasks in blocks of bounded
-size, one pass over the corpus for each.
+size, one pass over the corpus for each. Only documents that seem to have matches in a later block
+pass through a shuffle to meet them.
 """
 
 from collections.abc import Callable
@@ -97,8 +98,8 @@ def _search(
             for block in range(1, n_blocks)
         )
         others = reduce(DataFrame.union, passes).groupBy("key")
-        others = others.agg(F.collect_set("col").alias("matches"))
-        docs = attach(docs, row_key(), others.hint("merge"), scratch, "left")
+        others = stored(others.agg(F.collect_set("col").alias("matches")))
+        docs = attach(docs, row_key(), others, scratch, "left", sparse=True)
     more = F.coalesce(F.col(scratch)["matches"], F.array()) if n_blocks > 1 else F.array()
 
     def judge(first: Column) -> Column:

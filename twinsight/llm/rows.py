@@ -1,10 +1,12 @@
 """Putting results beside documents, whatever their other columns are called."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinsight.llm.columns import text_or_empty
-from twinsight.operators.joins import is_small, lookup
+from twinsight.operators.joins import is_small, lookup, sparse_join
 from twinsight.session import checkpoint, temporary_defaults
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
@@ -49,11 +51,18 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def attach(rows: DataFrame, key: Column, table: DataFrame, name: str, how: str) -> DataFrame:
-    """Join on ``table.key``, and add the matching row of ``table`` as the struct ``name``."""
+def attach(
+    rows: DataFrame, key: Column, table: DataFrame, name: str, how: str, sparse: bool = False
+) -> DataFrame:
+    """Join on ``table.key``, and add the matching row of ``table`` as the struct ``name``.
+
+    ``sparse`` is for a stored table that few rows match, and keeps the others out of the shuffle.
+    """
     key_name = spare_name(rows, f"{name}_key")
     packed = table.select(F.col("key").alias(key_name), F.struct("*").alias(name))
-    return rows.withColumn(key_name, key).join(packed, key_name, how).drop(key_name)
+    keyed = rows.withColumn(key_name, key)
+    join = partial(sparse_join, keyed) if sparse else keyed.join
+    return join(packed, key_name, how).drop(key_name)
 
 
 def one_row_per_key(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
