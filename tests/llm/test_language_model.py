@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 from functools import cache
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from tests.llm import corpora
-from twinsight.llm import queries
+from twinsight.llm import language_model, queries
+from twinsight.llm.kernels.suffix_tree import token_keys
 from twinsight.llm.language_model import END, fit_language_model
 
 
@@ -77,6 +79,42 @@ def test_scores_equal_those_of_a_tree_of_dictionaries(spark):
     assert found == [pytest.approx(row) for row in expected]
 
 
+def test_a_rare_phrase_is_learnt_however_large_the_corpus(spark):
+    filler, copies, phrase = "a b " * 500, 12_000, "w x y z"
+    docs = spark.range(copies + 5).selectExpr(f"if(id < 5, '{phrase}', '{filler}') AS text")
+    model, slow = fit_language_model(docs), DictionaryTree([phrase] * 5)
+    for context, after in DictionaryTree([filler]).after.items():
+        slow.after[context].update({token: n * copies for token, n in after.items()})
+    slow.n_tokens = slow.after[()].total()
+    assert model.n_tokens == slow.n_tokens and slow.state(("w",))
+
+    texts = [phrase, "a b w x y", "x y a", "z"]
+    rows = model.score(corpora.frame(spark, corpora.numbered(texts))).orderBy("doc_id").collect()
+    assert [row["score"] for row in rows] == pytest.approx([slow.score(text, 3) for text in texts])
+
+
+@pytest.mark.parametrize("frequency, filter_words", [(1e-3, 2**21), (2.0, 1)])
+def test_joined_runs_and_full_filters_change_no_score(
+    spark, corpus_dir, monkeypatch, frequency, filter_words
+):
+    monkeypatch.setattr(language_model, "MAX_FILTER_WORDS", filter_words)
+    texts = [doc["text"] for doc in corpora.table(corpus_dir, "documents")]
+    rows = corpora.with_odd_rows(corpora.numbered(texts))
+    model = fit_language_model(corpora.frame(spark, rows[100:]), broadcast_frequency=frequency)
+    assert len(model.frequent) <= 4 / frequency
+    slow = DictionaryTree([text for _, text, _ in rows[100:]])
+    found = model.score(corpora.frame(spark, rows)).select("doc_id", "n_tokens", "score").collect()
+    expected = ((doc_id, len(tokens_of(text)), slow.score(text, 3)) for doc_id, text, _ in rows)
+    assert corpora.in_any_order(found) == list(map(pytest.approx, corpora.in_any_order(expected)))
+
+
+def test_a_key_depends_on_all_of_its_token_and_nothing_else():
+    tokens = [END, *("a" * length + last for length in range(40) for last in "ab\0é")]
+    keys = token_keys(pa.array(tokens)).tolist()
+    assert len(set(keys)) == len(tokens)
+    assert keys == [token_keys(pa.array([token]))[0] for token in tokens]
+
+
 def test_an_empty_corpus_knows_nothing(spark):
     model = fit_language_model(corpora.frame(spark, []))
     assert model.score(corpora.frame(spark, [(1, "a b", None)])).collect() == [(1, 3, 0, 0, 0)]

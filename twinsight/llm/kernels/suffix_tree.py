@@ -1,113 +1,100 @@
-"""A probabilistic suffix tree (Ron, Singer and Tishby, 1996) over frequent words, as flat arrays.
+"""The runs of a probabilistic suffix tree (Ron, Singer and Tishby, 1996), as 64-bit hashes.
 
-Texts are one stream of symbols with ``EDGE`` before, between and after them. As a next symbol it
-ends a text, and as a context it stands for the beginning. Words outside the alphabet are ``RARE``.
+Texts are one stream of tokens with ``END`` before, between and after them. As a next token it ends
+a text, and as a context it stands for the beginning.
 
-Level n lists the frequent runs of n + 1 symbols. A run is a context with the symbol that follows
-it, and is itself a context of level n + 1; it is keyed by its context's number and its last symbol.
+Level n has the runs of n + 1 tokens. A run is keyed by two runs of the level below: its context,
+which lacks the last token, and its suffix, which lacks the first.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
-EDGE, RARE = 0, -1
-
-
-@dataclass
-class Level:
-    """How the contexts of one length change the distributions of their suffixes.
-
-    ``run_gain`` is the log10 factor on a listed next symbol, and ``rest_gain``, per context, that
-    on all others. Both are 0 for a context that was not retained, and end in a 0 for "none".
-    """
-
-    keys: pd.Index
-    run_gain: np.ndarray
-    rest_gain: np.ndarray
-    retained: np.ndarray
-
-
-@dataclass
-class SuffixTree:
-    n_symbols: int
-    levels: list[Level] = field(default_factory=list)
-
-    def gains(self, symbols: np.ndarray) -> np.ndarray:
-        """Per symbol, log10 of its probability in its longest suffix state over the root's."""
-        total, shorter = np.zeros(len(symbols)), symbols
-        for level, runs in zip(self.levels, self._runs(symbols), strict=True):
-            contexts = _contexts(shorter, symbols)
-            total += np.where(runs >= 0, level.run_gain[runs], level.rest_gain[contexts])
-            shorter = runs
-        return total
-
-    def candidates(self, symbols: np.ndarray) -> np.ndarray:
-        """The key of every run that could be frequent on the next level."""
-        *_, longest = symbols, *self._runs(symbols)
-        return self._extensions(longest, symbols)[1]
-
-    def _runs(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
-        """For each level, the number of the run that ends at each symbol, or -1."""
-        runs = symbols
-        for level in self.levels:
-            places, keys = self._extensions(runs, symbols)
-            runs = np.full(len(symbols), -1)
-            runs[places] = level.keys.get_indexer(keys)
-            yield runs
-
-    def _extensions(self, runs: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A run is frequent only if it still is without its first symbol, and without its last."""
-        contexts = _contexts(runs, symbols)
-        places = np.flatnonzero((contexts >= 0) & (runs >= 0))
-        return places, contexts[places] * self.n_symbols + symbols[places]
-
-
-class TreeBuilder:
-    """Grows a tree level by level from the counts of the runs that are frequent in the corpus."""
-
-    def __init__(self, counts: np.ndarray, root: np.ndarray, smoothing: float, penalty: float):
-        self.tree = SuffixTree(len(counts))
-        self._smoothing, self._penalty = smoothing, penalty
-        # Per run of the last level: its count, its last symbol's probability, and its suffix.
-        self._counts, self._probabilities, self._suffixes = counts, root, None
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Retain the contexts whose next symbols diverge enough from those of their suffix.
-
-        The test is the Kullback-Leibler divergence times the context's count, against ``penalty``
-        for each listed next symbol. A distribution is smoothed by ``smoothing`` imaginary counts
-        from that of the suffix, which also shares out the mass of the symbols not listed.
+from twinsight.llm.kernels.arrays import changes, expand, offsets_of
+from twinsight.llm.kernels.batches import flat_bytes
+from twinsight.llm.kernels.words import split_words
+
+# No word is empty, so the empty token is free to stand for the end of a text.
+END = ""
+
+# Where a key holds the number of its word in a ``KeyFilter``, and those of its bits in that word.
+WORD_SHIFT, BIT_SHIFTS = 24, (0, 6, 12, 18)
+
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64).view(np.int64)
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """A Bloom filter. It passes all of its keys, and more of the others the fuller it is."""
+
+    words: np.ndarray
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        words, found = self.words[(keys >> WORD_SHIFT) % len(self.words)], 1
+        for shift in BIT_SHIFTS:
+            found = found & (words >> (keys >> shift & 63))
+        return found.astype(bool)
+
+
+class Stream:
+    """Per token of some texts: its key, its ``text`` and its ``place`` there, counted from 1."""
+
+    def __init__(self, texts: pa.Array):
+        words, n_words = split_words(texts)
+        (end,) = token_keys(pa.array([END]))
+        self.keys = np.insert(token_keys(words), offsets_of(n_words)[1:], end)
+        self.n_tokens = n_words + 1
+        self.text, self.place = expand(np.ones_like(n_words), self.n_tokens)
+
+    def runs(self, depth: int) -> Iterator[np.ndarray]:
+        """For levels 0 to ``depth``, the key of the run that ends at each token.
+
+        Where ``place`` is less than the level, the run reaches into another text and is void.
         """
-        context, symbol = np.divmod(keys, self.tree.n_symbols)
-        suffixes = symbol
-        if self.tree.levels:
-            shorter = self._suffixes[context] * self.tree.n_symbols + symbol
-            suffixes = self.tree.levels[-1].keys.get_indexer(shorter)
-
-        def per_context(values: np.ndarray) -> np.ndarray:
-            return np.bincount(context, values, len(self._counts))
-
-        total, expected = np.maximum(self._counts, 1), self._probabilities[suffixes]
-        rest = self._counts - per_context(counts)
-        rest_expected = np.maximum(1 - per_context(expected), np.finfo(float).eps)
-        divergence = per_context(counts * np.log(counts / (total[context] * expected)))
-        divergence += rest * np.log(np.maximum(rest, 1) / (total * rest_expected))
-        n_listed = np.bincount(context, minlength=len(total))
-        retained = (n_listed > 0) & (divergence > self._penalty * n_listed)
-
-        mass = total + self._smoothing
-        run_factor = (counts / expected + self._smoothing) / mass[context]
-        run_factor = np.where(retained[context], run_factor, 1)
-        rest_factor = np.where(retained, (rest / rest_expected + self._smoothing) / mass, 1)
-        gains = (np.log10(np.append(factor, 1)) for factor in (run_factor, rest_factor))
-        self.tree.levels.append(Level(pd.Index(keys), *gains, retained))
-        self._counts, self._probabilities, self._suffixes = counts, expected * run_factor, suffixes
-
-
-def _contexts(runs: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """The run that ends just before each symbol, unless that reaches into the text before."""
-    usable = runs if runs is symbols else np.where(symbols == EDGE, -1, runs)
-    return np.concatenate([[-1], usable[:-1]])
+        yield (keys := self.keys)
+        for _ in range(depth):
+            yield (keys := run_keys(preceding(keys), keys))
+
+
+def preceding(values: np.ndarray) -> np.ndarray:
+    """The value at the token before each. The last text's end serves as the first's beginning."""
+    return np.roll(values, 1)
+
+
+def token_keys(tokens: pa.Array) -> np.ndarray:
+    """Tokens of up to 16 bytes are mixed from their length and two halves; others take SipHash."""
+    data, offsets = flat_bytes(tokens)
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    eight_bytes, keys = np.ndarray(len(data) + 9, "<i8", np.pad(data, (0, 16)), 0, 1), lengths + 1
+    for at in (0, 8):
+        keys = run_keys(keys, eight_bytes[starts + at] & _FIRST_BYTES[(lengths - at).clip(0, 8)])
+    longer = np.flatnonzero(lengths > 16)
+    values = tokens.take(longer).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    keys[longer] = pd.util.hash_array(values, categorize=False).view(np.int64)
+    return keys
+
+
+def run_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The two keys combined in order, then mixed as in SplitMix64."""
+    keys = contexts.view(np.uint64) * 0x9E3779B97F4A7C15 + suffixes.view(np.uint64)
+    keys = (keys ^ keys >> 30) * 0xBF58476D1CE4E5B9
+    keys = (keys ^ keys >> 27) * 0x94D049BB133111EB
+    return (keys ^ keys >> 31).view(np.int64)
+
+
+def parts_of(keys: np.ndarray, n_parts: int) -> np.ndarray:
+    """Which of ``n_parts`` equal ranges each key lies in."""
+    return ((keys >> 32) + 2**31) * n_parts >> 32
+
+
+def sum_runs(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The key, context, suffix and total count of each distinct run, sorted by key."""
+    keys = run_keys(contexts, suffixes)
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(changes(keys[order]))
+    one = order[firsts]
+    return [keys[one], contexts[one], suffixes[one], np.add.reduceat(counts[order], firsts)]

@@ -5,61 +5,69 @@ of the tree is the add-one distribution over all training tokens. A longer conte
 own only where a divergence test shows that it changes what comes next, and each token is scored in
 the state of its longest retained suffix.
 
-All counts are exact and cover the whole training corpus, one pass per context length. The
-vocabulary stays a table and is joined. What goes to the tasks is the part that reaches the tree's
-minimum frequency, which bounds it by ``1 / min_frequency`` entries per level at any corpus size.
-That part also holds every hot word, so the join has none.
+Counts cover the whole training corpus, one pass per context length, and the tree stays a table
+that grows with it. A state multiplies the probabilities of its suffix, so a text's log probability
+is a sum over its runs of tokens, each looked up by its 64-bit hash. The frequent runs go to the
+tasks and all others are joined, so the join has none that is hot in the corpus. Bloom filters of
+bounded size spare the shuffles runs that cannot matter; a full one costs time, never a run.
 """
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsight.arrow import Batches, map_batches
+from twinsight.arrow import Batches, by_key, map_batches
 from twinsight.llm.columns import text_or_empty
-from twinsight.llm.kernels.arrays import distinct, offsets_of
-from twinsight.llm.kernels.batches import by_size
-from twinsight.llm.kernels.suffix_tree import EDGE, RARE, SuffixTree, TreeBuilder
+from twinsight.llm.kernels.arrays import distinct, offsets_of, owners
+from twinsight.llm.kernels.batches import by_size, flat_bytes
+from twinsight.llm.kernels.suffix_tree import (
+    BIT_SHIFTS,
+    END,
+    WORD_SHIFT,
+    KeyFilter,
+    Stream,
+    parts_of,
+    preceding,
+    sum_runs,
+    token_keys,
+)
 from twinsight.llm.kernels.words import split_words
 from twinsight.llm.rows import key_field, row_key, stored
+from twinsight.operators.joins import KEYS_PER_WORD, MAX_FILTER_WORDS
 from twinsight.session import apply_defaults
 
 BLOCK_BYTES = 4 << 20
 
-# No word is empty, so the empty token is free to stand for the end of a text.
-END = ""
+# What one task holds: it sums the runs of so many tokens, or looks up in so many of the tree's.
+TOKENS_PER_PART = 2_000_000
+RUNS_PER_PART = 500_000
 
-
-@dataclass(frozen=True)
-class Alphabet:
-    """The frequent tokens, with ``END`` first, and their counts. A token's place is its symbol."""
-
-    tokens: pa.Array
-    counts: np.ndarray
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """The texts as a stream of symbols, the words of each, and the rare words in order."""
-        words, n_words = split_words(texts)
-        known = pc.index_in(words, value_set=self.tokens)
-        symbols = known.fill_null(RARE).to_numpy().astype(np.int64)
-        return np.insert(symbols, offsets_of(n_words), EDGE), n_words, words.filter(known.is_null())
+_PACKED = ("context", "suffix", "count")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has every training ``token`` with its ``count``; ``n_tokens`` is their sum."""
+    """``vocabulary`` has every training ``token`` with its ``count``; ``n_tokens`` is their sum.
+
+    ``tree`` has every ``run`` that bears on a score: its ``count``, the same as ``root_count`` if
+    it is a single token, and the ``gain`` in log10 probability for each time that it occurs.
+    ``frequent`` is the part of it that the tasks hold, and ``in_tree`` a filter of all of it.
+    """
 
     vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
-    alphabet: Alphabet
-    tree: SuffixTree
+    max_context: int
+    tree: DataFrame
+    frequent: pa.Table
+    in_tree: KeyFilter
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known``, ``root_score`` and ``score`` for every row.
@@ -68,20 +76,29 @@ class LanguageModel:
         context. A null or empty text is a lone end. Repeated rows get the same result.
         """
         apply_defaults(docs.sparkSession)
+        n_parts = _n_parts(docs, self.tree.count() / RUNS_PER_PART)
         texts = docs.select(row_key().alias("key"), text_or_empty().alias("text"))
         schema = f"""{key_field(texts)}, n_tokens long, n_known long, log_counts double,
-            gain double, rare array<string>"""
-        walk = partial(_walk_tree, alphabet=self.alphabet, tree=self.tree)
+            gain double, rare array<struct<part: int, runs: array<long>>>"""
+        walk = partial(
+            _walk_tree,
+            depth=self.max_context,
+            frequent=self.frequent,
+            in_tree=self.in_tree,
+            n_parts=n_parts,
+        )
         walked = stored(map_batches(texts, walk, schema))
 
+        # A text's rare runs meet each part of the tree in one row, not in a row for each run.
+        part = F.expr(f"int(shiftright((shiftright(run, 32) + {2**31}) * {n_parts}, 32))")
+        held = self.tree.drop("count").withColumns({"part": part, "side": F.lit(0)})
+        asked = walked.select("key", F.inline("rare"), F.lit(1).alias("side"))
+        met = held.unionByName(asked, allowMissingColumns=True).repartitionById(n_parts, "part")
+        schema = f"{key_field(texts)}, log_count double, known double, rare_gain double"
+        rare = map_batches(met.sortWithinPartitions("side").drop("part"), _look_up_part, schema)
+
         # Means are joined back, not sums, because repeated rows share a key.
-        rare = (
-            walked.select("key", F.explode("rare").alias("token"))
-            .join(self.vocabulary.hint("shuffle_hash"), "token", "left")
-            .fillna({"count": 0})
-            .groupBy("key")
-            .agg(F.expr("avg(log10(count + 1)) AS log_count"), F.expr("avg(sign(count)) AS known"))
-        )
+        rare = rare.groupBy("key").agg(*(F.avg(name).alias(name) for name in rare.columns[1:]))
         scored = walked.withColumn("rare", F.size("rare")).join(rare, "key", "left")
         log_counts = F.expr("log_counts + coalesce(rare * log_count, 0)")
         root = log_counts - F.col("n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)
@@ -90,50 +107,120 @@ class LanguageModel:
             "n_tokens",
             F.expr("n_known + bigint(round(coalesce(rare * known, 0))) AS n_known"),
             root.alias("root_score"),
-            (root + F.col("gain")).alias("score"),
+            (root + F.expr("gain + coalesce(rare * rare_gain, 0)")).alias("score"),
         )
 
 
 def fit_language_model(
     docs: DataFrame,
     max_context: int = 3,
-    min_frequency: float = 5e-7,
+    broadcast_frequency: float = 5e-7,
     min_count: int = 5,
     smoothing: float = 10.0,
 ) -> LanguageModel:
     """Learn from the ``text`` of all rows, repeated ones each time; a null text is empty.
 
     A context of up to ``max_context`` tokens lists a next token if the two together occur
-    ``min_count`` times, and at ``min_frequency`` of all places. It is retained if that saves more
-    than the logarithm of the corpus size for each token listed. ``smoothing`` is the number of
-    imaginary counts that it takes from its suffix. Without rows, every text scores 0.
+    ``min_count`` times. It is retained if that saves more than the logarithm of the corpus size for
+    each token listed. ``smoothing`` is the number of imaginary counts that it takes from its
+    suffix. Without rows, every text scores 0.
+
+    Runs that occur at ``broadcast_frequency`` of all places are sent to the tasks instead of being
+    joined: at most its inverse per level. It changes no score.
     """
     apply_defaults(docs.sparkSession)
     texts = docs.select(text_or_empty().alias("text"))
-    vocabulary = stored(_summed(map_batches(texts, _count_tokens, "token string, count long")))
-    n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    is_frequent = F.col("count") >= max(min_count, min_frequency * n_tokens)
-
-    listed = vocabulary.where(is_frequent | (F.col("token") == END)).toArrow().sort_by("token")
-    if not n_tokens:
-        listed = pa.table({"token": [END], "count": [0]})
-    tokens = listed["token"].combine_chunks().cast(pa.large_string())
-    alphabet = Alphabet(tokens, listed["count"].to_numpy())
-    root = (alphabet.counts + 1) / (n_tokens + n_distinct + 1)
-
-    builder = TreeBuilder(alphabet.counts, root, smoothing, penalty=math.log(n_tokens + 1))
-    for _ in range(max_context):
-        count_runs = partial(_count_runs, alphabet=alphabet, tree=builder.tree)
-        runs = _summed(map_batches(texts, count_runs, "run long, count long")).where(is_frequent)
-        runs = stored(runs).toArrow().sort_by("run")
-        if not len(runs):
+    tokens = map_batches(texts, _count_tokens, "token string, count long")
+    tokens = tokens.groupBy("token").agg(F.sum("count").alias("count"))
+    tokens = stored(map_batches(tokens, _key_tokens, "token string, count long, run long"))
+    n_tokens, n_distinct = tokens.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    n_parts = _n_parts(docs, n_tokens / TOKENS_PER_PART)
+
+    root = (F.col("count") + 1) / (n_tokens + n_distinct + 1)
+    shorter = tokens.where(F.col("count") >= min_count).withColumn("probability", root)
+    terms = [tokens.selectExpr("run", "count", "count AS root_count", "0D AS gain")]
+    for level in range(1, max_context + 1):
+        runs = _listed_runs(texts, shorter, level, min_count, n_parts)
+        if runs.isEmpty():
             break
-        builder.add_level(runs["run"].to_numpy(), runs["count"].to_numpy())
-    return LanguageModel(vocabulary, n_tokens, n_distinct, alphabet, builder.tree)
+        states = _retained_contexts(runs, shorter, smoothing, penalty=math.log(n_tokens + 1))
+        smoothed = (F.col("count") + smoothing * F.col("expected")) / (F.col("total") + smoothing)
+        runs = runs.join(states.hint("shuffle_hash"), "context", "left")
+        shorter = stored(
+            runs.select(
+                "run",
+                "count",
+                F.coalesce(smoothed, "expected").alias("probability"),
+                (F.log10(smoothed / F.col("expected")) - F.col("rest_gain")).alias("gain"),
+            )
+        )
+        # A context adds its ``rest_gain`` whatever follows; a listed run's gain makes up for that.
+        terms.append(states.selectExpr("context", "total", "0L", "rest_gain"))
+        terms.append(shorter.where("gain IS NOT NULL").selectExpr("run", "count", "0L", "gain"))
+
+    totals = ("max(count) AS count", "max(root_count) AS root_count", "sum(gain) AS gain")
+    tree = stored(reduce(DataFrame.union, terms).groupBy("run").agg(*map(F.expr, totals)))
+    frequent = tree.where(F.col("count") >= broadcast_frequency * n_tokens).drop("count").toArrow()
+    return LanguageModel(
+        tokens.drop("run"), n_tokens, n_distinct, max_context, tree, frequent, _filter_of(tree)
+    )
+
+
+def _n_parts(docs: DataFrame, needed: float) -> int:
+    return max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(needed))
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(counts.columns[0]).agg(F.sum("count").alias("count"))
+def _listed_runs(
+    texts: DataFrame, shorter: DataFrame, level: int, min_count: int, n_parts: int
+) -> DataFrame:
+    """Each ``run`` of ``min_count``, with what its suffix ``expected`` of its last token."""
+    count_runs = partial(_count_runs, level=level, shorter=_filter_of(shorter), n_parts=n_parts)
+    packed = map_batches(texts, count_runs, "part int, context binary, suffix binary, count binary")
+    runs = map_batches(
+        packed.repartitionById(n_parts, "part"),
+        partial(_sum_part, min_count=min_count),
+        "run long, context long, suffix long, count long",
+    )
+    suffixes = shorter.selectExpr("run AS suffix", "probability AS expected")
+    return stored(runs.join(suffixes.hint("shuffle_hash"), "suffix").drop("suffix"))
+
+
+def _retained_contexts(
+    runs: DataFrame, shorter: DataFrame, smoothing: float, penalty: float
+) -> DataFrame:
+    """Each ``context`` whose next tokens diverge enough from those of its suffix.
+
+    The test is the Kullback-Leibler divergence times the context's ``total`` count, against
+    ``penalty`` for each listed next token. ``rest_gain`` is the log10 factor on those not listed.
+    """
+    sums = runs.groupBy("context").agg(
+        F.expr("count(*) AS n_listed"),
+        F.expr("sum(count) AS listed"),
+        F.expr("sum(count * ln(count / expected)) AS surprise"),
+        F.greatest(1 - F.sum("expected"), F.lit(math.ulp(1))).alias("rest_expected"),
+    )
+    totals = shorter.selectExpr("run AS context", "count AS total")
+    divergence = F.expr(
+        "surprise - listed * ln(total) + rest * ln(greatest(rest, 1) / (total * rest_expected))"
+    )
+    # Without smoothing the factor can be 0, which has no logarithm to make up for.
+    factor = (F.expr("rest / rest_expected") + smoothing) / (F.col("total") + smoothing)
+    rest_gain = F.log10(F.greatest(factor, F.lit(math.ulp(0))))
+    return stored(
+        sums.join(totals.hint("shuffle_hash"), "context")
+        .withColumn("rest", F.expr("total - listed"))
+        .where(divergence > penalty * F.col("n_listed"))
+        .select("context", "total", rest_gain.alias("rest_gain"))
+    )
+
+
+def _filter_of(runs: DataFrame) -> KeyFilter:
+    words = np.zeros(min(runs.count() // KEYS_PER_WORD + 1, MAX_FILTER_WORDS), np.int64)
+    word = F.pmod(F.shiftright("run", WORD_SHIFT), len(words)).alias("word")
+    mask = " | ".join(f"shiftleft(1L, int(shiftright(run, {shift}) & 63))" for shift in BIT_SHIFTS)
+    filled = stored(runs.groupBy(word).agg(F.expr(f"bit_or({mask}) AS bits"))).toArrow()
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return KeyFilter(words)
 
 
 def _count_tokens(batches: Batches) -> Batches:
@@ -143,29 +230,86 @@ def _count_tokens(batches: Batches) -> Batches:
         yield pa.record_batch({"token": [END], "count": [len(batch)]})
 
 
-def _count_runs(batches: Batches, alphabet: Alphabet, tree: SuffixTree) -> Batches:
+def _key_tokens(batches: Batches) -> Batches:
+    for batch in batches:
+        yield batch.append_column("run", pa.array(token_keys(batch["token"])))
+
+
+def _count_runs(batches: Batches, level: int, shorter: KeyFilter, n_parts: int) -> Batches:
+    """A block's run counts, packed into one row per range of keys, since most runs occur once."""
     for batch in by_size(batches, "text", BLOCK_BYTES):
-        runs, counts = distinct(tree.candidates(alphabet.encode(batch["text"])[0]))
-        yield pa.record_batch({"run": runs, "count": counts})
+        stream = Stream(batch["text"])
+        *_, suffixes = stream.runs(level - 1)
+        # A run is listed only if it still is without its first token, and without its last.
+        listed = shorter.passes(suffixes)
+        places = np.flatnonzero(listed & preceding(listed) & (stream.place >= level))
+        keys, *runs = sum_runs(preceding(suffixes)[places], suffixes[places], np.ones_like(places))
+        parts, sizes = distinct(parts_of(keys, n_parts))
+        offsets = pa.py_buffer((offsets_of(sizes) * keys.itemsize).astype(np.int32))
+        packed = [
+            pa.Array.from_buffers(pa.binary(), len(parts), [None, offsets, pa.py_buffer(values)])
+            for values in runs
+        ]
+        yield pa.record_batch([pa.array(parts, pa.int32()), *packed], ["part", *_PACKED])
+
 
+def _sum_part(batches: Batches, min_count: int) -> Batches:
+    if batches := list(batches):
+        packed = (np.concatenate([flat_bytes(b[name])[0] for b in batches]) for name in _PACKED)
+        runs = sum_runs(*(values.view(np.int64) for values in packed))
+        yield pa.record_batch(runs, ["run", *_PACKED]).filter(runs[-1] >= min_count)
 
-def _walk_tree(batches: Batches, alphabet: Alphabet, tree: SuffixTree) -> Batches:
-    """Everything about a text's score but the root counts of its rare words."""
-    counts = np.append(alphabet.counts, 0)
-    log_counts = np.log10(counts + 1)
+
+def _walk_tree(
+    batches: Batches, depth: int, frequent: pa.Table, in_tree: KeyFilter, n_parts: int
+) -> Batches:
+    """What the frequent runs add to a text's score, and the rare ones that may add more."""
+    index, gains = pd.Index(frequent["run"].to_numpy()), frequent["gain"].to_numpy()
+    log_counts = np.log10(frequent["root_count"].to_numpy() + 1)
     for batch in by_size(batches, "text", BLOCK_BYTES):
-        symbols, n_words, rare = alphabet.encode(batch["text"])
-        per_text = partial(np.add.reduceat, indices=offsets_of(n_words + 1)[:-1] + 1)
-        n_rare = per_text(symbols == RARE, dtype=np.int64)
+        stream, n_texts = Stream(batch["text"]), len(batch)
+        levels = list(stream.runs(depth))
+        wanted = [in_tree.passes(keys) & (stream.place >= n) for n, keys in enumerate(levels)]
+        places = np.flatnonzero(np.column_stack(wanted))
+        keys, text = np.column_stack(levels).ravel()[places], stream.text[places // len(levels)]
+        rows = index.get_indexer(keys)
+        is_rare = rows < 0
+        rows, per_text = rows[~is_rare], partial(np.bincount, text[~is_rare], minlength=n_texts)
         yield pa.record_batch(
             {
                 "key": batch["key"],
-                "n_tokens": n_words + 1,
-                "n_known": per_text(counts[symbols] > 0, dtype=np.int64),
-                "log_counts": per_text(log_counts[symbols]),
-                "gain": per_text(tree.gains(symbols)),
-                "rare": pa.ListArray.from_arrays(
-                    offsets_of(n_rare).astype(np.int32), rare.cast(pa.string())
-                ),
+                "n_tokens": stream.n_tokens,
+                "n_known": per_text(log_counts[rows] > 0).astype(np.int64),
+                "log_counts": per_text(log_counts[rows]).astype(float),
+                "gain": per_text(gains[rows]).astype(float),
+                "rare": _by_part(keys[is_rare], text[is_rare], n_texts, n_parts),
             }
         )
+
+
+def _by_part(keys: np.ndarray, text: np.ndarray, n_texts: int, n_parts: int) -> pa.Array:
+    """For each text, every ``part`` that it has keys in, with those keys as ``runs``."""
+    groups = text * n_parts + parts_of(keys, n_parts)
+    keys, (groups, sizes) = keys[np.argsort(groups)], distinct(groups)
+    runs = pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), keys)
+    parts = pa.StructArray.from_arrays([np.int32(groups % n_parts), runs], ["part", "runs"])
+    n_groups = np.bincount(groups // n_parts, minlength=n_texts)
+    return pa.ListArray.from_arrays(offsets_of(n_groups).astype(np.int32), parts)
+
+
+def _look_up_part(batches: Batches) -> Batches:
+    """What each row's ``runs`` add to its text. The part of the tree comes first, as ``side`` 0."""
+    index = None
+    for side, rows in by_key(batches, "side"):
+        if side == 0:
+            tree = pa.Table.from_batches(row.select(["run", "root_count", "gain"]) for row in rows)
+            runs, counts, gains = (column.to_numpy() for column in tree.columns)
+            # The last entry is for runs that passed the filter without being in the tree.
+            index, counts, gains = pd.Index(runs), np.append(counts, 0), np.append(gains, 0)
+            terms = {"log_count": np.log10(counts + 1), "known": counts > 0, "rare_gain": gains}
+        elif index is not None:
+            for batch in rows:
+                found = index.get_indexer(batch["runs"].flatten().to_numpy())
+                row = owners(batch["runs"].value_lengths().to_numpy())
+                sums = {name: np.bincount(row, values[found]) for name, values in terms.items()}
+                yield pa.record_batch({"key": batch["key"], **sums})
