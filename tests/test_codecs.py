@@ -12,7 +12,7 @@ from hypothesis.extra.numpy import arrays
 
 from tests import brute_force as slow
 from tests.tables import START, make_png, stored_rows, write_dataset
-from twinsight.functions.images import DECODER_SETTING, decode, verdict
+from twinsight.functions.images import DECODER_SETTING, _over_files, decode, verdict
 from twinsight.kernels import decoding, jpeg, pixels, png
 from twinsight.plans import files
 from twinsight.session import small_frame
@@ -147,6 +147,24 @@ def test_damage_never_fails_a_job(spark, java):
     assert all(image[: len(judged)] == tuple(judged) for _, image, judged in results)
 
 
+def test_only_possible_images_leave_the_jvm(spark, java):
+    def arrived(contents):
+        return [(content is not None,) for content in contents]
+
+    # Made-up files: whole, padded, without signature or end, and with impossible headers.
+    source = make_png(landscape(4, 5, 3))
+    photo = java.recode(source, "jpeg", False)
+    good = [source, photo, source + b"padding", photo + b"padding"]
+    bad = [None, b"", b"text", source[1:], photo[1:], source[:-12], photo[:-2]]
+    for at, value in {19: 0, 23: 0, 24: 3, 25: 5, 28: 2}.items():
+        bad.append(source[:at] + bytes([value]) + source[at + 1 :])
+    table = small_frame(spark, enumerate(good + bad), "id int, content binary")
+    sent = _over_files(arrived, "sent: boolean")("content")["sent"]
+    rows = sorted(table.select("id", sent, decode("content")["fault"]).collect())
+    expected = [(True, None)] * len(good) + [(False, "undecodable")] * len(bad)
+    assert [row[1:] for row in rows] == expected
+
+
 def test_judging_rebuilds_no_pixel(java, monkeypatch):
     source = make_png(landscape(12, 20, 3))
     for codec, content in ((png, source), (jpeg, java.recode(source, "jpeg", False))):

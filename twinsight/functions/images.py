@@ -5,7 +5,7 @@ and channel (grey, RGB or RGBA). Functions without a column argument read those
 those that touch pixels expect well-formed rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType
 
 from twinsight.arrow import batch_udf, byte_array, byte_matrix, vector_array
 from twinsight.functions import ColumnOrName
-from twinsight.kernels import png
+from twinsight.kernels import jpeg, png
 from twinsight.kernels.architecture import STANDARD
 from twinsight.kernels.decoding import DECODERS, decode_images, judge
 from twinsight.kernels.network import SAMPLE_DIVISOR
@@ -52,6 +52,28 @@ def fits_model(shape: Shape = MODEL_SHAPE) -> Column:
     return has_model_shape(shape) & is_well_formed()
 
 
+def may_be_image(content: ColumnOrName) -> Column:
+    """Whether a file has the signature and end marker of a JPEG, or of a PNG with a sound header.
+
+    The marker may lie anywhere, since other bytes can follow a complete image.
+    """
+
+    def field(start: int, length: int = 1) -> Column:
+        return F.substring(content, start + 1, length)
+
+    def is_among(start: int, values: Iterable[int]) -> Column:
+        return field(start).isin([bytes([value]) for value in values])
+
+    def is_framed(signature: bytes, marker: bytes) -> Column:
+        return F.startswith(content, F.lit(signature)) & F.contains(content, F.lit(marker))
+
+    has_size = (field(16, 4) != bytes(4)) & (field(20, 4) != bytes(4))
+    has_samples = is_among(24, (1, 2, 4, 8, 16)) & is_among(25, png.SAMPLES_PER_PIXEL)
+    # A header that is not the first chunk is left for the decoder to find.
+    is_sound = (field(12, 4) != b"IHDR") | (has_size & has_samples & is_among(28, png.PASSES))
+    return (is_framed(png.SIGNATURE, b"IEND") & is_sound) | is_framed(jpeg.SIGNATURE, jpeg.ENDING)
+
+
 def verdict(content: ColumnOrName) -> Column:
     """A struct of the ``file_format`` and shape of a complete PNG or JPEG, or else the ``fault``.
 
@@ -152,6 +174,7 @@ def _changed_unless(is_done: Column, change: Callable) -> Column:
 
 
 def _over_files(describe: Callable[[list], list], fields: str) -> Callable[..., Column]:
+    """Apply ``describe`` to batches of files. What cannot be an image reaches it as None."""
     result_type = to_arrow_type(DataType.fromDDL(f"struct<{fields}>"))
 
     def over_batch(contents: pa.Array) -> pa.Array:
@@ -159,7 +182,13 @@ def _over_files(describe: Callable[[list], list], fields: str) -> Callable[...,
 
     over_batch.__name__ = describe.__name__
     # Marked so, a costly function is not copied into a filter on its result.
-    return batch_udf(over_batch, f"struct<{fields}>").asNondeterministic()
+    described = batch_udf(over_batch, f"struct<{fields}>").asNondeterministic()
+
+    def screened(content: ColumnOrName) -> Column:
+        content = F.col(content) if isinstance(content, str) else content
+        return described(F.when(may_be_image(content), content))
+
+    return screened
 
 
 def _over_stacks(change: Callable[[np.ndarray], pa.Array], returns: str, columns=IMAGE_COLUMNS):
