@@ -53,6 +53,17 @@ def totals_before(
     return _accumulate(checkpoint(_in_ranges(rows, [*groups, *order])), groups, order, totals)
 
 
+def totals_by_ranges(
+    rows: DataFrame,
+    groups: Sequence[str],
+    ranges: Column,
+    order: Sequence[str],
+    totals: Mapping[str, str],
+) -> DataFrame:
+    """``totals_before`` where ``ranges`` already cuts the order, so nothing has to be stored."""
+    return _accumulate(rows.withColumn("_range", ranges), groups, order, totals)
+
+
 def totals_in_random_order(
     rows: DataFrame,
     groups: Sequence[str],
