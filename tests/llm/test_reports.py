@@ -10,7 +10,7 @@ from tests.llm import corpora
 from twinsight import arrow
 from twinsight.llm import queries
 
-TABLES = ("documents", "pages", "labels", "benchmark")
+TABLES = ("documents", "pages", "labels", "benchmark", "conversations")
 IN_THE_JVM = [
     queries.line_dedup,
     queries.license_scan,
@@ -24,8 +24,9 @@ IN_THE_JVM = [
     [
         (queries.line_dedup, queries.LINE_DEDUP_SQL),
         (queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL),
+        (queries.phrase_collocations, queries.PHRASE_COLLOCATIONS_SQL),
     ],
-    ids=["line_dedup", "benchmark_overlap"],
+    ids=["line_dedup", "benchmark_overlap", "phrase_collocations"],
 )
 def test_report_matches_its_sql(spark, corpus_dir, report, statement):
     with duckdb.connect() as database:

@@ -1,26 +1,31 @@
-"""Each operator applied to a whole table of a data folder, as a report on every input row."""
+"""Each operator applied to a whole table of a data folder, as a report on all of its rows."""
 
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsight.llm.collocations import frequent_phrases, rank_collocations
 from twinsight.llm.columns import in_fold
 from twinsight.llm.decontamination import find_contamination
+from twinsight.llm.digests import id_list_digests
 from twinsight.llm.html_extraction import extract_main_text, fit_block_labeller
 from twinsight.llm.language_model import fit_language_model
 from twinsight.llm.license_templates import REFERENCES, TEMPLATES
 from twinsight.llm.licenses import scan_licenses
 from twinsight.llm.line_dedup import drop_boilerplate_lines
+from twinsight.llm.prefix_trie import PrefixTrie, prefix_trie
 from twinsight.llm.quality_rules import apply_quality_rules
 from twinsight.llm.recipe import MIN_QUALITY, is_quality_test, quality_model, source_mix
 from twinsight.llm.simhash import near_duplicate_groups
 from twinsight.llm.substring_dedup import remove_repeated_passages
 from twinsight.llm.tables import read_corpus, read_text_table
+from twinsight.llm.token_counts import count_tokens, read_tokenizer
 
 # DuckDB statements of the reports that SQL can state in full, over the data folder's tables.
 LINE_DEDUP_SQL = (resources.files(__package__) / "sql/line_dedup.sql").read_text()
 BENCHMARK_OVERLAP_SQL = (resources.files(__package__) / "sql/benchmark_overlap.sql").read_text()
+PHRASE_COLLOCATIONS_SQL = (resources.files(__package__) / "sql/phrase_collocations.sql").read_text()
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +137,45 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
+def token_counts(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer: str = "piece_bpe_32k.model",
+    tokenizer_dir: str | None = None,
+    limit: int = 4096,
+) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for a context of ``limit``."""
+    vocabulary = read_tokenizer(spark, tokenizer, tokenizer_dir)
+    counted = count_tokens(read_corpus(spark, data_dir), vocabulary)
+    over_limit = (F.col("n_tokens") > limit).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sequence of turns that some conversation begins with, and what sharing it saves."""
+    return describe_trie(prefix_trie(read_text_table(spark, data_dir, "conversations")))
+
+
+def describe_trie(trie: PrefixTrie) -> DataFrame:
+    """Each node with a digest of the conversations that end there. A token is a code point."""
+    node = ["conv_id", "depth"]
+    ends = id_list_digests(trie.ends, node, "member")
+    return trie.nodes.join(ends.hint("merge"), node, "left").select(
+        *node,
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words."""
+    return rank_collocations(frequent_phrases(read_corpus(spark, data_dir)))
+
+
 REPORTS = (
     main_text,
     quality_rules,
@@ -143,4 +187,7 @@ REPORTS = (
     repeated_passages,
     benchmark_overlap,
     source_mixing,
+    token_counts,
+    conversation_prefixes,
+    phrase_collocations,
 )

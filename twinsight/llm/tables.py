@@ -7,7 +7,7 @@ from twinsight.sources.tables import spread, table_path
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``pages``, ``labels`` or ``benchmark``, from ``<name>.parquet``."""
+    """``documents``, ``pages``, ``labels``, ``benchmark`` or ``conversations`` of a data folder."""
     apply_defaults(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
