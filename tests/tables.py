@@ -46,6 +46,12 @@ def write_dataset(folder: Path, like: Dataset, **tables: Iterable[tuple]) -> Dat
     return Dataset(folder)
 
 
+def changed_dataset(folder: Path, like: Dataset, **tables: list[dict]) -> Dataset:
+    """A copy of ``like`` in which the given tables have other rows."""
+    rows = {name: tables.get(name, like[name]) for name in SCHEMAS}
+    return write_dataset(folder, like, **{n: [tuple(r.values()) for r in rows[n]] for n in rows})
+
+
 def empty_dataset(folder: Path, like: Dataset) -> Dataset:
     return write_dataset(folder, like)
 

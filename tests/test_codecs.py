@@ -11,10 +11,10 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tests import brute_force as slow
-from tests.tables import START, make_png, stored_rows, write_dataset
+from tests.tables import START, files_under, make_png, stored_rows, write_dataset
 from twinsight.functions.images import DECODER_SETTING, _over_files, decode, verdict
 from twinsight.kernels import decoding, jpeg, pixels, png
-from twinsight.plans import files
+from twinsight.plans import files, streams
 from twinsight.session import small_frame
 
 SIZES = st.integers(1, 40)
@@ -111,15 +111,20 @@ def test_a_batch_of_different_sizes_is_unfiltered_together(images):
     assert [image.tolist() for _, image in decoded] == [image.tolist() for image in images]
 
 
-def test_an_oversized_image_has_its_own_reason(spark, small, tmp_path):
+def test_an_oversized_image_is_not_decoded_but_routed(spark, small, tmp_path):
     # A made-up file that claims 30,000 by 30,000 pixels.
     header = b"IHDR" + struct.pack(">IIBBBBB", 30_000, 30_000, 8, 0, 0, 0, 0)
     content = make_png(landscape(1, 1, 1))
     content = content[:12] + header + struct.pack(">I", zlib.crc32(header)) + content[33:]
     rows = [("1.png", START, 1, content), ("2.png", START, 1, content[:-5])]
-    files.read_images(spark, write_dataset(tmp_path / "data", small, raw_files=rows).dir, tmp_path)
+    arrivals = [(1, "1.png", START), (2, "2.png", START)]
+    data = write_dataset(tmp_path / "data", small, raw_files=rows, file_arrivals=arrivals)
+    files.read_images(spark, data.dir, tmp_path)
     reasons = {row["path"]: row["reason"] for row in stored_rows(tmp_path / "quarantine")}
     assert reasons == {"1.png": "too_large", "2.png": "undecodable"}
+    for route in (files.write_class_tree, streams.stream_route):
+        route(spark, data.dir, tmp_path / route.__name__)
+        assert files_under(tmp_path / route.__name__ / "classes") == {"train/1/1.png": content}
 
 
 @pytest.mark.parametrize("channels", [1, 3])

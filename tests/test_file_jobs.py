@@ -126,12 +126,11 @@ def test_a_name_changes_only_where_a_file_and_a_folder_need_it(spark, small, tmp
     assert names == {"set-a/x.png/12.png", "b/1.png", "b/%/2.png", "c/%", "c/3.png/4.png"}
 
 
-def test_files_of_earlier_runs_are_listed_as_leftovers(spark, small, tmp_path):
-    for name, leftovers in [("1", []), ("2", ["1"]), ("3", ["1", "2"]), ("1", ["2", "3"])]:
+def test_no_file_of_an_earlier_run_stays_in_the_tree(spark, small, tmp_path):
+    for name in "1231":
         data = dated_files(tmp_path / "data", small, {name: 1})
         files.write_class_tree(spark, data.dir, tmp_path)
-        listed = sorted(row["stored_path"] for row in stored_rows(tmp_path / "leftovers"))
-        assert listed == [f"train/{left}/{left}" for left in leftovers]
+        assert list(files_under(tmp_path / "classes")) == [f"train/{name}/{name}"]
 
 
 def test_write_class_tree(spark, data, java, tmp_path):

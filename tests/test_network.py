@@ -4,20 +4,23 @@ from dataclasses import replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force as slow
 from tests.tables import assert_same_rows, rows_of, stored_rows
+from twinsight.kernels.adam import Adam
 from twinsight.kernels.architecture import STANDARD, Architecture, Layer
-from twinsight.kernels.network import Network, flatten, random_weights
+from twinsight.kernels.network import Network, flatten, random_weights, unflatten
 from twinsight.operators.samples import usable_samples
 from twinsight.session import checkpoint
 from twinsight.sources.tables import read_table
 from twinsight.sources.weights import epoch_file, load_model
-from twinsight.training import passes, shards
+from twinsight.training import passes, shards, sums
+from twinsight.training.learner import Learner
 from twinsight.training.runs import RunStore
-from twinsight.training.shards import LOCAL_PAIRS, shard_count, sharded, task_count
+from twinsight.training.shards import LOCAL_PAIRS, round_count, shard_count, sharded, task_count
 from twinsight.training.state import PLAIN, REGULARIZED, Settings, State
 from twinsight.training.trainer import Trainer, descend
 
@@ -33,12 +36,12 @@ def samples(spark, small):
 @pytest.fixture
 def small_blocks(monkeypatch):
     monkeypatch.setattr(shards, "BLOCK_ROWS", 7)
-    monkeypatch.setattr(shards, "FAN_IN", 2)
+    monkeypatch.setattr(sums, "FAN_IN", 2)
 
 
-def fit(samples, folder, epochs, local_pairs=LOCAL_PAIRS, **changes):
+def fit(samples, folder, epochs, local_pairs=LOCAL_PAIRS, exchanges=None, **changes):
     settings = replace(REGULARIZED, epochs=epochs, **changes)
-    with sharded(samples, local_pairs=local_pairs) as (train, test):
+    with sharded(samples, local_pairs=local_pairs, exchanges=exchanges) as (train, test):
         trainer = Trainer(train, test, str(folder), "run", settings)
         weights = trainer.fit().weights
     return flatten(weights, weights), rows_of(trainer.history())
@@ -80,15 +83,72 @@ def test_shards_and_tasks_grow_in_step_with_the_pairs():
     assert task_count(115_000, shard_count(115_000), cores=1000) == 150
 
 
-def test_updates_per_epoch_do_not_depend_on_the_number_of_pairs(spark):
+def updates_per_epoch(spark, n_pairs: int, exchanges: int | None = None) -> tuple[int, int]:
+    """The updates that the model gets in an epoch, and the tasks that work side by side."""
     tiny = Architecture(2, 2, 1, (Layer(1, 1),), 2)
     start = State.starting_from(random_weights(np.random.default_rng(0), False, tiny))
     sides = [f"X'01020304' AS {side}_pixels" for side in ("left", "right")]
+    pairs = spark.range(n_pairs).selectExpr("id AS pair_id", "'train' split", "1 label", *sides)
+    with sharded(pairs, ["train"], exchanges=exchanges) as (train,):
+        state = passes.train_epoch(train, start, replace(PLAIN, architecture=tiny))
+    return state.adam.steps, train.n_tasks
+
+
+def test_updates_per_round_do_not_depend_on_the_number_of_pairs(spark):
     for n_pairs in (2047, 2048, 20_000):
-        pairs = spark.range(n_pairs).selectExpr("id AS pair_id", "'train' split", "1 label", *sides)
-        with sharded(pairs, ["train"]) as (train,):
-            state = passes.train_epoch(train, start, replace(PLAIN, architecture=tiny))
-        assert 22 <= state.adam.steps <= 24
+        assert 22 <= updates_per_epoch(spark, n_pairs)[0] <= 24
+
+
+@pytest.mark.parametrize(("n_pairs", "exchanges", "rounds"), [(30_000, 5, 5), (120_000, None, 3)])
+def test_updates_grow_with_the_exchanges_on_all_cores(spark, n_pairs, exchanges, rounds):
+    updates, tasks = updates_per_epoch(spark, n_pairs, exchanges)
+    assert 23 * rounds <= updates <= 25 * rounds and tasks >= 8
+
+
+def test_rounds_and_their_width_both_grow_with_the_pairs():
+    counts = [shard_count(10**power) for power in (4, 6, 8, 10)]
+    assert list(map(round_count, counts)) == [1, 9, 90, 902]
+    with pytest.raises(ValueError, match="exchanges"):
+        round_count(100, 0)
+
+
+def test_each_round_starts_from_the_average_of_the_last(samples):
+    start = State.starting_from(random_weights(np.random.default_rng(2), batch_norm=False))
+    settings, expected = replace(PLAIN, batch_size=1000), start
+    dealt = samples.where("split = 'train'").withColumn("shard", F.pmod(F.xxhash64("pair_id"), 6))
+    by_shard, total_loss = slow.grouped(rows_of(dealt), lambda row: row["shard"]), 0
+    for members in ([0, 1], [2, 3], [4, 5]):
+        local, sizes = [], [len(by_shard[shard]) for shard in members]
+        for shard, size in zip(members, sizes):
+            batch = passes.sample_arrays(pa.Table.from_pylist(by_shard[shard]))
+            loss, gradients, *_ = Network(expected.weights, np.float32).gradients(*batch)
+            adam = expected.adam.after(flatten(gradients, start.weights) / size)
+            moved = flatten(expected.weights, start.weights) - 0.001 * adam.direction()
+            local, total_loss = [*local, [moved, adam.first, adam.second]], total_loss + loss
+        vector, *moments = np.average(local, axis=0, weights=sizes)
+        expected = State(0, unflatten(vector, start.weights), Adam(*moments, adam.steps))
+    with sharded(samples, ["train"], local_pairs=20, exchanges=3) as (train,):
+        state = passes.train_epoch(train, start, settings)
+    assert (train.n_shards, state.adam.steps) == (6, 3)
+    assert state.train_loss == pytest.approx(total_loss / train.n_rows, abs=1e-5)
+    assert np.allclose(state.weights["head_w"], expected.weights["head_w"], rtol=0, atol=1e-5)
+
+
+def test_rounds_without_pairs_are_passed_over(samples, tmp_path):
+    few = checkpoint(samples.where("split = 'train'").limit(2))
+    assert fit(few, tmp_path, 1, exchanges=4)[1][0]["pairs_seen"] == 2
+
+
+def test_averaging_pools_the_normalisation_statistics():
+    rng = np.random.default_rng(0)
+    start = State.starting_from(random_weights(rng, batch_norm=True))
+    values = [rng.normal(0, 1, (10, 2)), rng.normal(5, 2, (30, 2))]
+    learnt = [start.weights | {"bn2_mean": own.mean(0), "bn2_var": own.var(0)} for own in values]
+    learners = [Learner(weights, start.adam, REGULARIZED) for weights in learnt]
+    average = np.average([learner.packed() for learner in learners], axis=0, weights=[10, 30])
+    pooled = learners[0].unpacked(average).weights
+    assert np.allclose(pooled["bn2_mean"], np.vstack(values).mean(0))
+    assert np.allclose(pooled["bn2_var"], np.vstack(values).var(0))
 
 
 def test_dead_starts_are_refused_unless_any_image_wakes_them(samples, monkeypatch, caplog):
@@ -119,11 +179,14 @@ def test_random_start_has_live_filters(samples, small, seed):
     assert (Network(weights).pooled(2, images) > 1e-5).mean(axis=(0, 1, 3)).min() > 0.25
 
 
-def test_training_ignores_the_cluster_and_test_pairs(samples, tmp_path, small_blocks, monkeypatch):
-    weights, _ = fit(samples, tmp_path / "first", 2, local_pairs=20)
+@pytest.mark.parametrize("exchanges", [None, 3])
+def test_training_ignores_the_cluster_and_test_pairs(
+    samples, tmp_path, small_blocks, monkeypatch, exchanges
+):
+    weights, _ = fit(samples, tmp_path / "first", 2, 20, exchanges)
     others = samples.where("split != 'test'").repartition(5, "right_id")
     monkeypatch.setattr(shards, "parallelism", lambda _: 2)
-    again, _ = fit(others, tmp_path / "second", 2, local_pairs=20)
+    again, _ = fit(others, tmp_path / "second", 2, 20, exchanges)
     assert np.allclose(again, weights, rtol=0, atol=1e-9)
 
 

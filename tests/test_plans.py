@@ -10,22 +10,29 @@ from twinsight.plans import evaluation, files, pairs, streams
 from twinsight.streaming import files as file_streams
 
 
-def shuffled_rows(result, column: str) -> int:
-    """Run ``result``, and count the rows that a shuffle carried together with ``column``."""
+def executed_nodes(result, wanted: str) -> list:
+    """The operators of one class in the plan by which ``result`` was run."""
 
-    def count(node) -> int:
+    def search(node) -> list:
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
-            return count(node.executedPlan())
+            return search(node.executedPlan())
         if kind.endswith("QueryStageExec"):
-            return count(node.plan())
-        below = sum(count(node.children().apply(n)) for n in range(node.children().size()))
-        if kind == "ShuffleExchangeExec" and column in list(node.schema().names()):
-            return below + node.metrics().apply("shuffleRecordsWritten").value()
-        return below
+            return search(node.plan())
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        return [node] * (kind == wanted) + [found for child in children for found in search(child)]
+
+    return search(result._jdf.queryExecution().executedPlan())
 
+
+def shuffled_rows(result, column: str) -> int:
+    """Run ``result``, and count the rows that a shuffle carried together with ``column``."""
     result.collect()
-    return count(result._jdf.queryExecution().executedPlan())
+    return sum(
+        node.metrics().apply("shuffleRecordsWritten").value()
+        for node in executed_nodes(result, "ShuffleExchangeExec")
+        if column in list(node.schema().names())
+    )
 
 
 @pytest.fixture

@@ -1,9 +1,19 @@
 """Streams give the same result after a stop and with other batch cuts; stores replace cleanly."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.tables import START, assert_same_rows, files_under, rows_of, stored_rows, write_dataset
+from tests.tables import (
+    START,
+    assert_same_rows,
+    changed_dataset,
+    files_under,
+    rows_of,
+    stored_rows,
+    write_dataset,
+)
 from twinsight.plans import evaluation, pairs, streams
 from twinsight.session import small_frame
 from twinsight.sources.batches import KeyedTable
@@ -42,7 +52,7 @@ def stop_once_after(monkeypatch, job_class, stop_at: int) -> list[int]:
         (streams.stream_score_pairs, PairScorer, OTHER_CUTS),
         (streams.stream_training_metrics, HourlyMetrics, OTHER_CUTS),
         (streams.stream_latest_scores, LatestScores, OTHER_CUTS),
-        (streams.stream_fine_tune, FineTuner, {}),
+        (partial(streams.stream_fine_tune, batch_pairs=60), FineTuner, {}),
     ],
 )
 def test_replay_changes_nothing(
@@ -80,6 +90,24 @@ def test_restart_on_a_wider_cluster_keeps_the_batch_bound(spark, small, tmp_path
     assert sorted(row["count"] for row in batches.collect()) == [14, 16, 16, 16]
 
 
+def test_what_a_stream_learns_depends_on_its_batch_size_alone(spark, small, tmp_path, monkeypatch):
+    process, batches = FineTuner.process, []
+
+    def recording(job, batch, batch_no):
+        batches.append(sorted(row["pair_id"] for row in batch.collect()))
+        process(job, batch, batch_no)
+
+    monkeypatch.setattr(FineTuner, "process", recording)
+    expected = rows_of(streams.stream_fine_tune(spark, small.dir, batch_pairs=70))
+    other = changed_dataset(tmp_path / "data", small, image_pairs=small["image_pairs"][::-1])
+    wider = spark.newSession()
+    wider.conf.set("spark.sql.shuffle.partitions", 19)
+    monkeypatch.setattr(replay, "MAX_BATCH_BYTES", 100)
+    assert_same_rows(streams.stream_fine_tune(wider, other.dir, batch_pairs=70), expected)
+    ids = sorted(row["pair_id"] for row in small["image_pairs"])
+    assert batches == [ids[:70], ids[70:140], ids[140:]] * 2
+
+
 def test_batches_are_bounded_in_bytes(spark, tmp_path, monkeypatch):
     columns = ["id AS arrival_id", "'a/7.png' AS path", "timestamp_seconds(id) AS announced_at"]
     spark.range(0, 6, 1, 6).selectExpr(*columns).write.parquet(f"{tmp_path}/file_arrivals.parquet")

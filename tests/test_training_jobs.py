@@ -170,7 +170,7 @@ def test_train_with_score_log(spark, data, tmp_path):
 
 def test_logged_runs_feed_the_reports_and_replace_only_themselves(spark, small, tmp_path):
     for run, preset, epochs in [("a", "plain", 3), ("b", "regularized", 1), ("a", "plain", 2)]:
-        training.train_with_score_log(spark, small.dir, tmp_path, run, preset, epochs)
+        training.train_with_score_log(spark, small.dir, tmp_path, run, preset, epochs, exchanges=2)
     accuracy = rows_of(evaluation.pair_accuracy(spark, tmp_path))
     assert sorted(map(itemgetter("run", "epoch"), accuracy)) == [("a", 1), ("a", 2), ("b", 1)]
     steps = rows_of(evaluation.step_loss_curve(spark, tmp_path))
@@ -263,7 +263,7 @@ def test_fit_head(spark, data, tmp_path):
     assert np.allclose(published(tmp_path)["head_w"], head[:, :64])
 
 
-def test_files_to_model(spark, data, java, tmp_path):
+def test_files_to_model(spark, data, small, java, tmp_path):
     good = [row["path"] for row in data["raw_files"] if java.decode(row["content"]) is not None]
     routed = {slow.routed_path(path) for path in map(slow.png_path, good) if slow.class_of(path)}
     rows = rows_of(training.files_to_model(spark, data.dir, tmp_path))
@@ -290,3 +290,5 @@ def test_files_to_model(spark, data, java, tmp_path):
     written = {path: path.stat().st_mtime_ns for stage in stages for path in stage.rglob("*")}
     assert_same_rows(training.files_to_model(spark, data.dir, tmp_path), rows)
     assert {path: path.stat().st_mtime_ns for path in written} == written
+    with pytest.raises(ValueError, match="began as"):
+        training.files_to_model(spark, small.dir, tmp_path)

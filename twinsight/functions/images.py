@@ -6,6 +6,7 @@ those that touch pixels expect well-formed rows.
 """
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from twinsight.kernels import jpeg, png
 from twinsight.kernels.architecture import STANDARD
 from twinsight.kernels.decoding import DECODERS, decode_images, judge
 from twinsight.kernels.network import SAMPLE_DIVISOR
-from twinsight.kernels.pixels import resize, to_grey, to_rgba, to_tensor
+from twinsight.kernels.pixels import resize, to_grey, to_rgba, to_shape, to_tensor
 
 Shape = tuple[int, int, int]
 
@@ -87,18 +88,18 @@ def verdict(content: ColumnOrName) -> Column:
     return _over_files(judge_files, _VERDICT)(content)
 
 
-def decode(content: ColumnOrName, normalise: bool = False) -> Column:
+def decode(content: ColumnOrName, shape: Shape | None = None) -> Column:
     """The fields of ``verdict``, with ``pixels`` and their ``mean_level``.
 
-    With ``normalise`` the image is resized for the network and made RGBA in the same step, so
-    full-size pixels never leave the task.
+    The image is brought to ``shape``, if one is given, in the same step, so full-size pixels never
+    leave the task.
     """
-    decoder = _decoder()
+    decoder, normalise = _decoder(), shape and _normaliser(shape)
 
     def describe(found, image) -> tuple:
         if found.fault:
             return *found, None, None
-        image = _normalise(image) if normalise else image
+        image = normalise(image) if normalise else image
         return found.file_format, *image.shape, None, image.tobytes(), image.mean()
 
     def decode_files(files: list) -> list:
@@ -109,11 +110,11 @@ def decode(content: ColumnOrName, normalise: bool = False) -> Column:
 
 def normalised_png(content: ColumnOrName) -> Column:
     """The source's ``file_format`` and ``content`` as a network-sized RGBA PNG, or ``fault``."""
-    decoder = _decoder()
+    decoder, normalise = _decoder(), _normaliser(MODEL_SHAPE)
 
     def convert_files(files: list) -> list:
         return [
-            (found.file_format, None if found.fault else png.encode(_normalise(image)), found.fault)
+            (found.file_format, None if found.fault else png.encode(normalise(image)), found.fault)
             for found, image in decode_images(files, decoder)
         ]
 
@@ -140,9 +141,9 @@ def grey_pixels() -> Column:
     return _changed_unless(F.expr("channels = 1"), to_grey)
 
 
-def normalised_pixels() -> Column:
-    """Pixels resized for the network, then made RGBA."""
-    return _changed_unless(has_model_shape(), _normalise)
+def normalised_pixels(shape: Shape = MODEL_SHAPE) -> Column:
+    """Pixels resized for a network, then made grey, RGB or RGBA as it needs."""
+    return _changed_unless(has_model_shape(shape), _normaliser(shape))
 
 
 def tensor(divisor: float = SAMPLE_DIVISOR) -> Column:
@@ -212,5 +213,7 @@ def _over_stacks(change: Callable[[np.ndarray], pa.Array], returns: str, columns
     return batch_udf(change_stacks, returns)(*columns)
 
 
-def _normalise(images: np.ndarray) -> np.ndarray:
-    return to_rgba(resize(images, *MODEL_SHAPE[:2]))
+def _normaliser(shape: Shape) -> Callable[[np.ndarray], np.ndarray]:
+    if shape[2] not in (1, 3, 4):
+        raise ValueError(f"no image fits a model of {shape[2]} channels")
+    return partial(to_shape, shape=shape)

@@ -158,13 +158,25 @@ class Network:
             maps = self._normalise(layer - 1, self.pooled(layer - 1, pixels))
         return self._pool(layer, self._activate(layer, maps)[1])
 
-    def gradients(self, left, right, labels, dropout_mask=1.0) -> Step:
-        """Take a mini-batch forwards and backwards through the network."""
-        maps, saved, statistics = self._scale(np.concatenate([left, right])), {}, {}
+    def moments(self, layer: int, pixels: np.ndarray) -> np.ndarray:
+        """Per channel, the count, sum and sum of squares of what a layer normalises."""
+        sums = 0
+        for start in range(0, len(pixels), BLOCK_IMAGES):
+            maps = self.pooled(layer, pixels[start : start + BLOCK_IMAGES])
+            sums += np.array([(maps**power).sum(axis=(0, 1, 3)) for power in range(3)])
+        return sums
+
+    def gradients(self, left, right, labels, dropout_mask=1.0, whole=None) -> Step:
+        """Take a mini-batch forwards and backwards through the network.
+
+        If the pairs are only part of a batch, ``whole`` says what normalisation needs to know of
+        all of it: each mean and variance, and the gradients of gamma and beta per value.
+        """
+        maps, saved, statistics = self._scale(np.concatenate([left, right])), {}, dict(whole or {})
         for layer in self.layers:
             windows, active = self._activate(layer, maps)
             pooled = self._pool(layer, active)
-            if self.batch_norm:
+            if self.batch_norm and not whole:
                 mean = _channel_mean(pooled)
                 statistics[f"bn{layer}_mean"] = mean[:, 0]
                 statistics[f"bn{layer}_var"] = _channel_mean(np.square(pooled - mean))[:, 0]
@@ -234,7 +246,9 @@ class Network:
         gamma = gradients[f"bn{layer}_gamma"] = _channel_sum(slopes * standard)
         beta = gradients[f"bn{layer}_beta"] = _channel_sum(slopes)
         count = slopes.size // len(beta)
-        centred = slopes - beta[:, None] / count - standard * (gamma[:, None] / count)
+        gamma = statistics.get(f"bn{layer}_gamma", gamma / count)
+        beta = statistics.get(f"bn{layer}_beta", beta / count)
+        centred = slopes - beta[:, None] - standard * gamma[:, None]
         return centred * (self.weights[f"bn{layer}_gamma"][:, None] / deviation)
 
     def _dense(self, maps):

@@ -45,6 +45,12 @@ def to_grey(image: np.ndarray) -> np.ndarray:
     return ((thousandths + 500) // 1000).astype(np.uint8)[..., None]
 
 
+def to_shape(image: np.ndarray, shape: tuple[int, int, int]) -> np.ndarray:
+    """Resize, and then make grey, RGB or RGBA."""
+    image, channels = resize(image, *shape[:2]), shape[2]
+    return to_grey(image) if channels == 1 else to_rgba(image)[..., :channels]
+
+
 def to_tensor(image: np.ndarray, divisor: float) -> np.ndarray:
     """Flat 32-bit floats by channel, row and column."""
     by_channel = np.moveaxis(image, -1, -3).reshape(*image.shape[:-3], -1)

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from twinsight.functions import images as pixels
 from twinsight.functions.images import MODEL_SHAPE, Shape, fits_model, is_well_formed
 from twinsight.functions.names import SPLITS, has_depth
-from twinsight.kernels.network import IMAGE_CHANNELS, IMAGE_SIZE, SAMPLE_DIVISOR
+from twinsight.kernels.architecture import STANDARD, Architecture
+from twinsight.kernels.network import IMAGE_SIZE, SAMPLE_DIVISOR
 from twinsight.operators.joins import sparse_join
 from twinsight.session import checkpoint
 
 
-def decode_files(files: DataFrame, normalise: bool = False) -> DataFrame:
+def decode_files(files: DataFrame, shape: Shape | None = None) -> DataFrame:
     """Replace ``content`` by format, shape, pixels and mean level, or else by the ``fault``."""
-    return _in_place_of_content(files, pixels.decode("content", normalise))
+    return _in_place_of_content(files, pixels.decode("content", shape))
 
 
 def judge_files(files: DataFrame) -> DataFrame:
@@ -60,9 +61,11 @@ def malformed(images: DataFrame) -> DataFrame:
     return _with_reason(images.where(~is_well_formed()))
 
 
-def unfit_for_model(images: DataFrame, shape: Shape = MODEL_SHAPE) -> DataFrame:
-    """Id, declared shape and reason of every image that the network cannot take as it is."""
-    return _with_reason(images.where(~fits_model(shape)))
+def unfit_for_model(images: DataFrame, architecture: Architecture = STANDARD) -> DataFrame:
+    """Id, declared shape and reason of every image that ``for_model`` does not make fit."""
+    if architecture != STANDARD:
+        return malformed(images)
+    return _with_reason(images.where(~fits_model()))
 
 
 def resize(images: DataFrame, height: int = IMAGE_SIZE, width: int = IMAGE_SIZE) -> DataFrame:
@@ -82,10 +85,19 @@ def with_grey(images: DataFrame) -> DataFrame:
     return _changed(images, pixels.grey_pixels(), channels=1)
 
 
-def normalise(images: DataFrame) -> DataFrame:
-    """The well-formed images in the network's shape: ``resize`` and ``with_rgba`` in one pass."""
-    shape = {"height": IMAGE_SIZE, "width": IMAGE_SIZE, "channels": IMAGE_CHANNELS}
-    return _changed(images, pixels.normalised_pixels(), **shape)
+def normalise(images: DataFrame, shape: Shape = MODEL_SHAPE) -> DataFrame:
+    """The well-formed images in a network's shape: resized and given its channels in one pass."""
+    sizes = dict(zip(("height", "width", "channels"), shape))
+    return _changed(images, pixels.normalised_pixels(shape), **sizes)
+
+
+def for_model(images: DataFrame, architecture: Architecture) -> DataFrame:
+    """An image table as a model is to see it.
+
+    Such tables are prepared for the standard network, so it takes them as they are, and an image of
+    another shape is a fault. Any other network has all well-formed images brought to its shape.
+    """
+    return images if architecture == STANDARD else normalise(images, architecture.input_shape)
 
 
 def with_tensor(images: DataFrame, divisor: float = SAMPLE_DIVISOR) -> DataFrame:

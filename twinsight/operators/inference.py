@@ -23,16 +23,11 @@ from twinsight.functions.vectors import (
     l1_distance,
 )
 from twinsight.kernels.architecture import STANDARD, Architecture
-from twinsight.kernels.network import (
-    BLOCK_IMAGES,
-    Network,
-    Weights,
-    has_batch_norm,
-    head_scores,
-    loss_and_hits,
-)
-from twinsight.operators.joins import is_small, lookup, named_by_pairs, narrowed_to_pairs
+from twinsight.kernels.network import Network, Weights, has_batch_norm, head_scores, loss_and_hits
+from twinsight.operators.images import for_model
+from twinsight.operators.joins import is_small, lookup, narrowed_to_pairs
 from twinsight.session import checkpoint, small_frame
+from twinsight.sources.weights import Model
 
 _EMBEDDINGS = ("left_embedding", "right_embedding")
 _SUMS = pa.schema(
@@ -42,7 +37,7 @@ _SUMS = pa.schema(
 
 def embed(images: DataFrame, *networks: Weights, sizes: Architecture = STANDARD) -> DataFrame:
     """Add ``embedding`` to the images that fit: one network's encoding, or several end to end."""
-    fitting = images.where(fits_model(sizes.input_shape))
+    fitting = _fitting(images, sizes)
     return fitting.withColumn("embedding", encoding("pixels", *networks, sizes=sizes))
 
 
@@ -84,7 +79,6 @@ def answer_requests(pairs: DataFrame, vectors: DataFrame, head: Weights, small:
 
     ``small`` is what ``is_small`` says of the vectors; a stream finds that out once.
     """
-    vectors = vectors if small else named_by_pairs(vectors, pairs)
     usable = F.when(is_usable(), F.col("embedding")).alias("embedding")
     sides = vectors.select("image_id", usable, F.lit(True).alias("found"))
     status = """CASE WHEN left_found IS NULL OR right_found IS NULL THEN 'no_vector'
@@ -115,21 +109,23 @@ def run_trials(trials: DataFrame, vectors: DataFrame, head: Weights) -> DataFram
 
 
 def evaluate_networks(
-    pairs: DataFrame, images: DataFrame, groups: Iterable[Mapping[tuple[str, int], Weights]]
+    pairs: DataFrame, images: DataFrame, groups: Iterable[Mapping[tuple[str, int], Model]]
 ) -> DataFrame:
     """Loss and accuracy of checkpoints on labelled pairs, in one pass over the pixels per group."""
     pairs = pairs.where(scores.has_label()).select("pair_id", "left_id", "right_id", "label")
     images = narrowed_to_pairs(images, pairs)
-    results = [checkpoint(_evaluate_group(pairs, images, networks)) for networks in groups]
+    results = [checkpoint(_evaluate_group(pairs, images, models)) for models in groups]
     if not results:
         raise ValueError("there is no checkpoint to evaluate")
     return reduce(DataFrame.union, results)
 
 
 def _evaluate_group(
-    pairs: DataFrame, images: DataFrame, networks: Mapping[tuple[str, int], Weights]
+    pairs: DataFrame, images: DataFrame, models: Mapping[tuple[str, int], Model]
 ) -> DataFrame:
-    vectors = embed(images, *networks.values())
+    networks = {key: model.weights for key, model in models.items()}
+    (sizes,) = {model.architecture for model in models.values()}
+    vectors = embed(images, *networks.values(), sizes=sizes)
     joined = lookup(pairs, checkpoint(vectors.select("image_id", "embedding")))
 
     def score_batches(batches: Batches) -> Batches:
@@ -155,16 +151,18 @@ def _evaluate_group(
     )
 
 
-def recalibrate(images: DataFrame, weights: Weights) -> tuple[Weights, DataFrame]:
+def recalibrate(
+    images: DataFrame, weights: Weights, sizes: Architecture = STANDARD
+) -> tuple[Weights, DataFrame]:
     """Weights whose normalisation statistics are those of ``images``, and the statistics as rows.
 
     The second layer sees the first one's new statistics, so each layer takes a pass of its own.
     """
     if not has_batch_norm(weights):
         raise ValueError("this network has no batch normalisation")
-    pixels, statistics = images.where(fits_model()).select("pixels"), []
-    for layer in (1, 2):
-        channels = sorted(_channel_statistics(pixels, weights, layer).collect())
+    pixels, statistics = _fitting(images, sizes).select("pixels"), []
+    for layer in range(1, len(sizes.layers) + 1):
+        channels = sorted(_channel_statistics(pixels, Model(weights, sizes), layer).collect())
         if channels:
             weights = weights | {
                 f"bn{layer}_mean": np.array([row["mean"] for row in channels]),
@@ -175,14 +173,15 @@ def recalibrate(images: DataFrame, weights: Weights) -> tuple[Weights, DataFrame
     return weights, small_frame(images.sparkSession, statistics, schema)
 
 
-def _channel_statistics(pixels: DataFrame, weights: Weights, layer: int) -> DataFrame:
+def _fitting(images: DataFrame, sizes: Architecture) -> DataFrame:
+    return for_model(images.where(fits_model()) if sizes == STANDARD else images, sizes)
+
+
+def _channel_statistics(pixels: DataFrame, model: Model, layer: int) -> DataFrame:
     def sum_batches(batches: Batches) -> Batches:
-        network = Network(weights)
+        network = Network(model.weights, architecture=model.architecture)
         for batch in batches:
-            images, sums = byte_matrix(batch["pixels"]), 0
-            for start in range(0, len(images), BLOCK_IMAGES):
-                maps = network.pooled(layer, images[start : start + BLOCK_IMAGES])
-                sums += np.array([(maps**power).sum(axis=(0, 1, 3)) for power in range(3)])
+            sums = network.moments(layer, byte_matrix(batch["pixels"]))
             channels = np.arange(sums.shape[1], dtype=np.int32)
             yield pa.record_batch([channels, *sums], names=["channel", "n", "total", "squares"])
 

@@ -10,6 +10,7 @@ from twinsight.operators.inference import embed
 from twinsight.operators.joins import is_small, lookup, sparse_join
 from twinsight.operators.neighbors import nearest
 from twinsight.session import checkpoint
+from twinsight.sources.weights import Model
 
 
 def vectors_of(vectors: DataFrame, split: str) -> DataFrame:
@@ -37,12 +38,13 @@ def classify(queries: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def encode_class_examples(tree_files: DataFrame, weights: Weights) -> DataFrame:
+def encode_class_examples(tree_files: DataFrame, model: Model) -> DataFrame:
     """``id`` (the path) and ``vector`` of the first usable picture in each train class folder."""
     files = tree_files.where(F.col("path").startswith("train/"))
     classes = judge_training_tree(files).where("reason IS NULL").groupBy("class_key")
     firsts = checkpoint(classes.agg(F.min("path").alias("path")).select("path"))
-    encoded = embed(decode_files(sparse_join(files, firsts, "path", "semi")), weights)
+    pictures = decode_files(sparse_join(files, firsts, "path", "semi"))
+    encoded = embed(pictures, model.weights, sizes=model.architecture)
     return checkpoint(encoded.selectExpr("path AS id", "embedding AS vector"))
 
 

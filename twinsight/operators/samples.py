@@ -72,16 +72,16 @@ def checked_samples(
     return lookup(usable, narrowed_to_pairs(images.select("image_id", "pixels"), usable))
 
 
-def checked_pair_sets(records: DataFrame, folder: str) -> DataFrame:
+def checked_pair_sets(records: DataFrame, folder: str, shape: Shape = MODEL_SHAPE) -> DataFrame:
     """The usable rows of pair sets that carry their own shape and pixels.
 
     All other rows are listed with a reason in ``rejected_pairs``.
     """
-    size = prod(MODEL_SHAPE)
+    size = prod(shape)
     demands = {
         "bad_split": F.col("split").isin(*SPLITS),
         "bad_label": has_label(),
-        "bad_shape": has_model_shape(),
+        "bad_shape": has_model_shape(shape),
         "bad_pixels": (F.length("left_pixels") == size) & (F.length("right_pixels") == size),
     }
     faults = (F.when(~met.eqNullSafe(True), fault) for fault, met in demands.items())

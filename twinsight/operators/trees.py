@@ -7,8 +7,9 @@ contests is written by the task that reads it.
 A file lies at its ``out_path``, unless no file can: the name may be impossible, or be needed for a
 folder as well. The report's ``stored_path`` says where each file really is.
 
-Next to its tree, each job leaves the tables ``quarantine``, ``clashes``, ``leftovers`` (files of
-earlier runs that no source accounts for any more) and, last, ``report``.
+A batch job publishes its tree as a whole, so the tree holds exactly the files that the ``report``
+calls written, whatever earlier runs wrote and wherever this one stops. The tables ``quarantine``
+and ``clashes`` list the other sources.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,9 @@ from twinsight.operators.images import decode_files
 from twinsight.operators.joins import sparse_join
 from twinsight.session import checkpoint, run_together
 from twinsight.sources.batches import BatchTable
-from twinsight.sources.folders import read_listed, write_files
-from twinsight.sources.outputs import current_version, read_output, write_and_read, write_table
+from twinsight.sources.folders import list_folders, read_listed, share_files, write_files
+from twinsight.sources.generations import PublishedTree
+from twinsight.sources.outputs import write_and_read, write_table
 
 NORMALISED_TREE = "normalised"
 CLASS_TREES = "classes"
@@ -34,12 +36,14 @@ def convert_files(files: DataFrame, folder: str) -> DataFrame:
 
     The pixel figures in the report are taken from the files as read back.
     """
-    converted = _converted(files)
+    converted, tree = _converted(files), PublishedTree(folder, NORMALISED_TREE)
     claims = _make_way(_settle(converted.select(*_CLAIM, F.col("modified_at").alias("age"))))
-    written = decode_files(_write_winners(converted, claims, folder, NORMALISED_TREE))
-    digest = F.when(F.col("source_format") == "png", F.md5("pixels"))
-    figures = written.select("path", "length", "mean_level", digest.alias("pixel_md5"))
-    return _account(claims, figures, folder)
+    with tree.draft() as draft:
+        written = decode_files(_write_winners(converted, claims, draft, tree.name))
+        digest = F.when(F.col("source_format") == "png", F.md5("pixels"))
+        figures = written.select("path", "length", "mean_level", digest.alias("pixel_md5"))
+        tree.commit(f"{draft}/{tree.name}", _account(claims, figures, folder))
+    return read_report(files.sparkSession, folder, tree.name)
 
 
 class GrowingTree:
@@ -85,40 +89,105 @@ class GrowingTree:
 
 
 def route_files(files: DataFrame, folder: str, held_out: str = HELD_OUT_COLLECTION) -> DataFrame:
-    """Copy ``files`` unchanged to ``split/class/name``, and return one report row per source."""
-    routes = with_route(files, held_out).select("path", "class_key", "out_path", "reason")
-    claims = _settle(checkpoint(routes)).withColumn("stored_path", storable("out_path"))
-    addressed = files.withColumn("out_path", routed_path("path", held_out))
-    written = _write_winners(addressed, claims, folder, CLASS_TREES)
-    figures = written.select("path", "length", F.md5("content").alias("content_md5"))
-    return _account(claims, figures, folder)
+    """Copy ``files`` unchanged to ``split/class/name``, and return one report row per source.
+
+    Trees that are published already are compared with the sources by their bytes. Only what they
+    lack is written, what is stale is left behind, and if nothing differs they stay untouched.
+    """
+    tree = PublishedTree(folder, CLASS_TREES)
+    with tree.draft() as draft:
+        tree.commit(*_route(files, tree, draft, held_out))
+    return read_report(files.sparkSession, folder, tree.name)
+
+
+def sync_files(files: DataFrame, folder: str, held_out: str = HELD_OUT_COLLECTION) -> DataFrame:
+    """``route_files`` that stores and returns its ``changes``: a row per file, before or after.
+
+    A file is ``added``, ``removed``, ``kept`` with the same source and bytes, or ``replaced``.
+    """
+    spark, tree = files.sparkSession, PublishedTree(folder, CLASS_TREES)
+    with tree.draft() as draft:
+        location, report = _route(files, tree, draft, held_out)
+        after = spark.read.parquet(report)
+        before = spark.read.parquet(tree.report) if tree.report else after.limit(0)
+        changes = write_and_read(_changes(before, after), folder, "changes")
+        tree.commit(location, report)
+    return changes
 
 
 def with_route(files: DataFrame, held_out: str = HELD_OUT_COLLECTION) -> DataFrame:
-    """Replace ``content`` by ``class_key``, and an ``out_path`` or the ``reason`` for none."""
+    """Replace ``content`` by ``class_key``, and an ``out_path`` or the ``reason`` for none.
+
+    Routing only copies bytes, so no image is too large for it.
+    """
     fault = verdict(F.when(F.isnotnull("class_key"), F.col("content")))["fault"]
-    reason = F.when(F.isnull("class_key"), "no_class").otherwise(fault)
-    judged = files.withColumn("class_key", class_of("path")).withColumn("reason", reason)
-    judged = judged.drop("content")
+    judged = files.withColumn("class_key", class_of("path")).withColumn("reason", fault)
+    reason = F.expr("if(class_key IS NULL, 'no_class', nullif(reason, 'too_large'))")
+    judged = judged.drop("content").withColumn("reason", reason)
     return judged.withColumn("out_path", F.when(F.isnull("reason"), routed_path("path", held_out)))
 
 
-def is_finished(folder: str) -> bool:
-    """Whether ``convert_files`` or ``route_files`` has run to its end in this folder."""
-    return current_version(folder, "report") is not None
+def is_finished(folder: str, tree: str) -> bool:
+    """Whether a batch job has published that tree in this folder."""
+    return PublishedTree(folder, tree).location is not None
 
 
-def read_report(spark: SparkSession, folder: str) -> DataFrame:
-    return read_output(spark, folder, "report")
+def read_report(spark: SparkSession, folder: str, tree: str) -> DataFrame:
+    """The report on the tree as it is published."""
+    if not is_finished(folder, tree):
+        raise FileNotFoundError(f"{folder} holds no published tree {tree!r}")
+    return spark.read.parquet(PublishedTree(folder, tree).report)
 
 
 def read_tree(spark: SparkSession, folder: str, tree: str) -> DataFrame:
-    """The files of a finished tree, found through its report rather than by listing folders."""
-    written = read_report(spark, folder).where("status = 'written'")
+    """The files of a published tree, found through its report rather than by listing folders."""
+    written = read_report(spark, folder, tree).where("status = 'written'")
     listing = written.selectExpr("out_path AS path", "stored_path", "length")
     return read_listed(listing, f"{folder}/{tree}", "stored_path").drop("stored_path")
 
 
+def _route(files: DataFrame, tree: PublishedTree, draft: str, held_out: str) -> tuple[str, str]:
+    """Where the tree that the files call for lies, and where the report on it."""
+    routes = with_route(files.withColumn("source_md5", F.md5("content")), held_out)
+    routes = routes.select("path", "class_key", "out_path", "reason", "source_md5")
+    claims = _settle(checkpoint(routes)).withColumn("stored_path", storable("out_path"))
+    location, addressed = f"{draft}/{tree.name}", files.select("path", "content")
+    if tree.location is None:
+        addressed = addressed.withColumn("out_path", routed_path("path", held_out))
+        figures = _described(_write_winners(addressed, claims, draft, tree.name))
+        return location, _account(claims, figures, tree.folder)
+
+    listing = list_folders(files.sparkSession, tree.location)
+    held = _described(read_listed(listing, tree.location)).withColumnRenamed("path", "stored_path")
+    held = held.withColumn("source_md5", F.col("content_md5")).hint("merge")
+    winners = claims.where("status = 'written'").select("path", "stored_path", "source_md5")
+    winners = checkpoint(winners.join(held, ["stored_path", "source_md5"], "left"))
+    kept, lacking = winners.where("length IS NOT NULL"), winners.where("length IS NULL")
+    figures = kept.select("path", "length", "content_md5")
+    if lacking.isEmpty() and kept.count() == listing.count():
+        return tree.location, _account(claims, figures, tree.folder)
+    share_files(kept, tree.location, draft, tree.name)
+    placed = sparse_join(addressed, lacking.select("path", "stored_path"), "path")
+    figures = figures.union(_described(write_files(placed, draft, tree.name)))
+    return location, _account(claims, figures, tree.folder)
+
+
+def _described(files: DataFrame) -> DataFrame:
+    return files.selectExpr("path", "bigint(length(content)) AS length", "md5(content) content_md5")
+
+
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    old, new = (report.where("status = 'written'") for report in (before, after))
+    old = old.selectExpr("out_path", "path AS old_source", "content_md5 AS old_md5")
+    new = new.selectExpr("out_path", "path AS new_source", "content_md5")
+    outcome = """CASE WHEN old_source IS NULL THEN 'added'
+                      WHEN new_source IS NULL THEN 'removed'
+                      WHEN old_source = new_source AND old_md5 = content_md5 THEN 'kept'
+                      ELSE 'replaced' END AS outcome"""
+    both = old.join(new, "out_path", "full")
+    return both.selectExpr("out_path", "old_source", "new_source", outcome, "content_md5")
+
+
 def _converted(files: DataFrame) -> DataFrame:
     converted = files.select("path", "modified_at", normalised_png("content").alias("png"))
     return checkpoint(
@@ -177,16 +246,8 @@ def _write_winners(files: DataFrame, claims: DataFrame, folder: str, tree: str)
     return write_files(placed, folder, tree).withColumn("length", F.length("content").cast("long"))
 
 
-def _leftovers(claims: DataFrame, folder: str) -> DataFrame:
-    in_use = claims.where("status = 'written'").select("stored_path")
-    if not is_finished(folder):
-        return in_use.limit(0)
-    spark = claims.sparkSession
-    earlier = read_report(spark, folder).where("status = 'written'").select("stored_path")
-    return earlier.union(read_output(spark, folder, "leftovers")).subtract(in_use)
-
-
-def _account(claims: DataFrame, figures: DataFrame, folder: str) -> DataFrame:
+def _account(claims: DataFrame, figures: DataFrame, folder: str) -> str:
+    """Compute the written files' ``figures``, store all tables, and say where the report lies."""
     rejected = claims.where("reason IS NOT NULL").select("path", "reason")
     clashes = claims.where("status = 'overwritten'").select("path", "out_path")
     figures, *_ = run_together(
@@ -194,7 +255,6 @@ def _account(claims: DataFrame, figures: DataFrame, folder: str) -> DataFrame:
         lambda: checkpoint(figures),
         lambda: write_table(rejected, folder, "quarantine"),
         lambda: write_table(clashes, folder, "clashes"),
-        lambda: write_table(_leftovers(claims, folder), folder, "leftovers"),
     )
-    report = claims.drop("reason", "age").join(figures, "path", "left")
-    return write_and_read(report, folder, "report")
+    report = claims.drop("reason", "age", "source_md5").join(figures, "path", "left")
+    return write_table(report, folder, "report")

@@ -116,6 +116,22 @@ def write_class_tree(
     return report.select("path", "class_key", "status", "out_path", "content_md5")
 
 
+def sync_class_tree(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folders: Sequence[str] | None = None,
+    held_out: str = HELD_OUT_COLLECTION,
+) -> DataFrame:
+    """Bring the class trees in ``out_dir`` in line with the present sources, and list the changes.
+
+    Afterwards they equal a fresh ``write_class_tree``, with no stale file or empty class folder.
+    A run that stops leaves either the earlier trees or the new ones.
+    """
+    files = read_files(spark, data_dir, "raw_files", folders)
+    return trees.sync_files(files, job_folder(spark, out_dir, "sync_class_tree"), held_out)
+
+
 def class_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each announced file's class from the digits in its name."""
     arrivals = read_table(spark, data_dir, "file_arrivals").select("arrival_id", "path")

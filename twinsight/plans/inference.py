@@ -17,7 +17,6 @@ from twinsight.plans.models import (
     publish,
     stored_head,
     stored_model,
-    stored_network,
 )
 from twinsight.session import checkpoint, job_folder, run_together
 from twinsight.sources.folders import read_files
@@ -38,7 +37,7 @@ def embed_images(
     folder = job_folder(spark, out_dir, "embed_images")
     weights, sizes = stored_model(spark, model_dir or data_dir, run, epoch)
     encodings = inference.embed(read_spread(spark, data_dir, "images"), weights, sizes=sizes)
-    unfit = unfit_for_model(read_table(spark, data_dir, "images"), sizes.input_shape)
+    unfit = unfit_for_model(read_table(spark, data_dir, "images"), sizes)
     stored, _ = run_together(
         spark,
         lambda: write_and_read(encodings.select("image_id", "embedding"), folder, "encodings"),
@@ -100,10 +99,10 @@ def batch_norm_statistics(
 ) -> DataFrame:
     """Recompute a checkpoint's normalisation statistics over all train images, and save it anew."""
     images = read_spread(spark, data_dir, "images").where("split = 'train'")
-    stored = stored_network(spark, model_dir or data_dir, run, epoch)
-    weights, statistics = inference.recalibrate(images, stored)
+    stored = stored_model(spark, model_dir or data_dir, run, epoch)
+    weights, statistics = inference.recalibrate(images, *stored)
     folder = job_folder(spark, out_dir, "batch_norm_statistics")
-    publish(weights, folder, f"{run}-recalibrated", epoch)
+    publish(weights, folder, f"{run}-recalibrated", epoch, stored.architecture)
     return statistics
 
 
@@ -136,15 +135,15 @@ def identify_files(
     Real ``folders`` stand in for ``raw_files``, and a real ``tree_dir`` for ``tree_files``.
     """
     folder = job_folder(spark, out_dir, "identify_files")
-    weights = stored_network(spark, model_dir or data_dir, run, epoch)
+    weights, sizes = model = stored_model(spark, model_dir or data_dir, run, epoch)
     files = read_files(spark, data_dir, "raw_files", folders).select("path", "content")
     tree_folders = ["train"] if tree_dir else None
     tree_files = read_files(spark, tree_dir or data_dir, "tree_files", tree_folders)
-    encoded = inference.embed(decode_files(files, normalise=True), weights)
+    encoded = inference.embed(decode_files(files, sizes.input_shape), weights, sizes=sizes)
     encoded, examples = run_together(
         spark,
         partial(checkpoint, encoded.select("path", "embedding")),
-        partial(recognition.encode_class_examples, tree_files, weights),
+        partial(recognition.encode_class_examples, tree_files, model),
     )
     write_table(left_out(files, encoded), folder, "quarantine")
     queries = encoded.selectExpr("path AS id", "embedding AS vector")

@@ -1,15 +1,18 @@
 """The stored models that jobs use unless they are told another run or epoch."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from twinsight.kernels.architecture import STANDARD, Architecture
 from twinsight.kernels.network import Weights
-from twinsight.sources.tables import read_table, table_path
+from twinsight.operators.images import for_model
+from twinsight.session import checkpoint
+from twinsight.sources.tables import read_spread, read_table, table_path
 from twinsight.sources.weights import Model, load_head, load_model, save_weights
 
 REGULARIZED_RUN = "reg-base"
 PLAIN_RUN = "plain-base"
 HEAD_RUN = "vector-head"
+BASE_RUNS = {"regularized": REGULARIZED_RUN, "plain": PLAIN_RUN}
 BASE_EPOCH = 4
 
 
@@ -17,14 +20,17 @@ def stored_model(spark: SparkSession, data_dir: str, run: str, epoch: int) -> Mo
     return load_model(read_table(spark, data_dir, "model_weights"), run, epoch)
 
 
-def stored_network(spark: SparkSession, data_dir: str, run: str, epoch: int) -> Weights:
-    return stored_model(spark, data_dir, run, epoch).standard_weights()
-
-
 def stored_head(spark: SparkSession, data_dir: str, run: str) -> Weights:
     return load_head(read_table(spark, data_dir, "model_weights"), run)
 
 
+def model_images(spark: SparkSession, data_dir: str, architecture: Architecture) -> DataFrame:
+    """The table ``images`` for a model to learn from. Any change of shape is made only once."""
+    if architecture == STANDARD:
+        return read_table(spark, data_dir, "images")
+    return checkpoint(for_model(read_spread(spark, data_dir, "images"), architecture))
+
+
 def publish(
     weights: Weights, folder: str, run: str, epoch: int, architecture: Architecture = STANDARD
 ) -> None:

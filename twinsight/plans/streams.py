@@ -4,8 +4,8 @@ Given the same ``out_dir`` again, a job goes on where it stopped. To keep one ru
 source, call ``start`` on its class in ``twinsight.streaming``.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,20 +16,21 @@ from twinsight.plans.models import (
     BASE_EPOCH,
     HEAD_RUN,
     PLAIN_RUN,
+    model_images,
     publish,
     stored_head,
-    stored_network,
+    stored_model,
 )
 from twinsight.session import job_folder
-from twinsight.sources.folders import UnpackedTable, list_folders, read_files, with_content
+from twinsight.sources.buckets import BucketedCopy
+from twinsight.sources.folders import fetch_evenly, list_folders, with_content
 from twinsight.sources.tables import read_table
 from twinsight.streaming.files import ArrivalReport, FileDeliveries, ImageIngest, Router
 from twinsight.streaming.images import Embedder, PositivePairs
-from twinsight.streaming.learning import FineTuner
+from twinsight.streaming.learning import BATCH_PAIRS, FineTuner
 from twinsight.streaming.replay import DEFAULT_BATCHES, folder_stream, replay, table_stream
 from twinsight.streaming.scores import HourlyMetrics, LatestScores, PairScorer
 from twinsight.training.shards import LOCAL_PAIRS
-from twinsight.training.state import PLAIN
 
 
 def stream_files(
@@ -58,19 +59,17 @@ def stream_route(
 ) -> DataFrame:
     """Route a stream of file paths into train and test trees with one folder per class.
 
-    The paths come from ``file_arrivals``; ``raw_files`` is unpacked once, so a batch reads only
-    its own files. With ``folders``, each file in them is announced once, at its last change.
+    The paths come from ``file_arrivals``; ``raw_files`` is bucketed by path once, so a batch reads
+    only its own buckets. With ``folders``, each file in them is announced once, at its last change.
     """
     folder = job_folder(spark, out_dir, "stream_route")
     if folders is None:
-        files = UnpackedTable(folder)
-        files.update(read_files(spark, data_dir, "raw_files"))
-        job = Router(folder, files.fetch, held_out)
+        job = Router(folder, _by_path(read_table(spark, data_dir, "raw_files"), folder), held_out)
         return job.drain(table_stream(spark, data_dir, "file_arrivals", folder, n_batches))
     arrivals = list_folders(spark, data_dir, folders).select(
         F.xxhash64("path").alias("arrival_id"), "path", F.col("modified_at").alias("announced_at")
     )
-    job = Router(folder, lambda paths: with_content(paths, data_dir), held_out)
+    job = Router(folder, partial(fetch_evenly, root=data_dir), held_out)
     return job.drain(_in_buckets(arrivals, folder, n_batches - 1))
 
 
@@ -120,8 +119,8 @@ def stream_embed_images(
     n_batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Normalise and encode images of any size as they arrive, and keep a table of encodings."""
-    weights = stored_network(spark, model_dir or data_dir, run, epoch)
-    job = Embedder(job_folder(spark, out_dir, "stream_embed_images"), weights)
+    model = stored_model(spark, model_dir or data_dir, run, epoch)
+    job = Embedder(job_folder(spark, out_dir, "stream_embed_images"), model)
     return job.drain(table_stream(spark, data_dir, "images", job.folder, n_batches))
 
 
@@ -164,21 +163,30 @@ def stream_fine_tune(
     run: str = PLAIN_RUN,
     epoch: int = 1,
     seed: int = 0,
-    n_batches: int = DEFAULT_BATCHES,
+    batch_pairs: int = BATCH_PAIRS,
     local_pairs: int = LOCAL_PAIRS,
+    exchanges: int | None = None,
 ) -> DataFrame:
     """Improve a stored model from labelled pairs as they arrive, and compare before with after.
 
-    Each batch is learnt like an epoch of the other trainers, by local models of ``local_pairs``.
+    The pairs arrive by ascending id, ``batch_pairs`` at a time on any cluster; a wide one wants
+    many more. Each batch is learnt like an epoch of the other trainers.
     """
-    images = read_table(spark, data_dir, "images")
-    weights = stored_network(spark, model_dir or data_dir, run, epoch)
+    model = stored_model(spark, model_dir or data_dir, run, epoch)
     folder = job_folder(spark, out_dir, "stream_fine_tune")
-    job = FineTuner(folder, images, weights, replace(PLAIN, seed=seed), local_pairs)
-    stages = job.drain(table_stream(spark, data_dir, "image_pairs", folder, n_batches))
-    final = job.store.latest()
-    publish(final.weights, folder, job.store.name, final.epoch)
-    return stages
+    images = model_images(spark, data_dir, model.architecture)
+    job = FineTuner(folder, images, model, seed, local_pairs, exchanges)
+    final = job.replay(read_table(spark, data_dir, "image_pairs"), batch_pairs)
+    publish(final.weights, folder, job.store.name, final.epoch, model.architecture)
+    return job.result(spark)
+
+
+def _by_path(files: DataFrame, folder: str) -> Callable[[DataFrame], DataFrame]:
+    """Adds the content of a file table to paths. A file that could not be fetched is empty."""
+    files = files.withColumn("content", F.coalesce("content", F.lit(b"")))
+    version = ["modified_at", "length"]
+    stored = BucketedCopy(files, "path", f"{folder}/files_by_path", F.col("length"), version)
+    return lambda paths: stored.fetch(paths).drop(*version)
 
 
 def _in_buckets(rows: DataFrame, folder: str, n_bucket: int, key: str | None = None) -> DataFrame:

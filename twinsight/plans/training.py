@@ -1,15 +1,19 @@
 """Jobs that train the twin network.
 
 Given the same ``out_dir`` again, a job that trains by the epoch goes on from its last finished
-one. Each leaves its final weights in ``model_weights.parquet``. Test pairs never affect weights.
+one, and refuses to if its settings, pairs, labels or pixels have changed. Each leaves its final
+weights in ``model_weights.parquet``. Test pairs never affect weights.
 
-All of those jobs share one rule, at any size of data or cluster. The train pairs are dealt evenly
-to local models of up to about ``local_pairs`` pairs, which learn side by side and are averaged
-after each epoch. Larger values give more updates per epoch, and smaller ones more parallel work.
+Except for ``train_synchronous``, those jobs share one rule at any size of data or cluster. The
+train pairs are dealt evenly to local models of up to about ``local_pairs`` pairs. These learn side
+by side in ``exchanges`` rounds per epoch, and are averaged after each. More rounds give more
+updates, and fewer give more parallel work; by default both grow with the root of the pairs.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial, reduce
@@ -23,7 +27,9 @@ from twinsight.functions.images import MODEL_SHAPE
 from twinsight.functions.names import HELD_OUT_COLLECTION, SPLITS
 from twinsight.functions.scores import has_label
 from twinsight.kernels.architecture import STANDARD, Architecture, Layer
+from twinsight.kernels.network import Weights
 from twinsight.operators import evaluation, images, trees
+from twinsight.operators.digests import table_digest
 from twinsight.operators.inference import with_difference, with_vectors
 from twinsight.operators.samples import (
     checked_pair_sets,
@@ -32,23 +38,46 @@ from twinsight.operators.samples import (
     usable_samples,
 )
 from twinsight.operators.sampling import STANDARD_QUOTAS, Quotas
-from twinsight.plans.models import BASE_EPOCH, PLAIN_RUN, publish, stored_model, stored_network
+from twinsight.plans.models import (
+    BASE_EPOCH,
+    BASE_RUNS,
+    PLAIN_RUN,
+    model_images,
+    publish,
+    stored_model,
+)
 from twinsight.session import checkpoint, job_folder, run_together, small_frame
 from twinsight.sources.folders import read_files
 from twinsight.sources.outputs import write_table
 from twinsight.sources.pair_store import FILE_PAIRS, PairStore, stored_samples
 from twinsight.sources.run_log import RunLog
 from twinsight.sources.tables import SCHEMAS, read_spread, read_table
-from twinsight.training.passes import evaluate, head_gradient, network_gradient
+from twinsight.sources.weights import Model
+from twinsight.storage import Folder
+from twinsight.streaming.learning import BATCH_PAIRS, FineTuner
+from twinsight.training.passes import batch_statistics, evaluate, head_gradient, network_gradient
 from twinsight.training.score_log import logged_scores
-from twinsight.training.shards import LOCAL_PAIRS, Shards, sharded
-from twinsight.training.state import PLAIN, PRESETS, REGULARIZED, Settings, preset_with
+from twinsight.training.shards import LOCAL_PAIRS, Shards, pairs_of, sharded
+from twinsight.training.state import (
+    PLAIN,
+    PRESETS,
+    REGULARIZED,
+    Settings,
+    State,
+    preset_with,
+    settings_for,
+)
+from twinsight.training.synchronous import OrderedPairs, SynchronousTrainer
 from twinsight.training.trainer import Trainer, descend
 
 _TENSOR_ROW = (
     "name string, shape array<int>, data array<double>, train_pairs bigint, test_pairs bigint,"
     " test_loss double, test_accuracy double"
 )
+_STAGE_ROW = (
+    "stage string, pairs_seen bigint, test_pairs bigint, test_loss double, test_accuracy double"
+)
+_INPUTS = "inputs.json"
 
 
 def train_regularized(
@@ -63,6 +92,7 @@ def train_regularized(
     dropout_rate: float = REGULARIZED.dropout_rate,
     seed: int = 0,
     local_pairs: int = LOCAL_PAIRS,
+    exchanges: int | None = None,
 ) -> DataFrame:
     """Train with L2, batch normalisation and dropout, validating after every epoch.
 
@@ -77,7 +107,8 @@ def train_regularized(
         dropout_rate=dropout_rate,
         seed=seed,
     )
-    return _train(spark, data_dir, out_dir, stored_sets, "regularized", settings, local_pairs)
+    run = "regularized"
+    return _train(spark, data_dir, out_dir, stored_sets, run, settings, local_pairs, exchanges)
 
 
 def train_plain(
@@ -90,6 +121,7 @@ def train_plain(
     learning_rate: float = PLAIN.learning_rate,
     seed: int = 0,
     local_pairs: int = LOCAL_PAIRS,
+    exchanges: int | None = None,
 ) -> DataFrame:
     """Train without regularisation on the sparse loss, validating after every epoch.
 
@@ -98,7 +130,7 @@ def train_plain(
     settings = Settings(
         epochs=epochs, batch_size=batch_size, learning_rate=learning_rate, seed=seed
     )
-    return _train(spark, data_dir, out_dir, stored_sets, "plain", settings, local_pairs)
+    return _train(spark, data_dir, out_dir, stored_sets, "plain", settings, local_pairs, exchanges)
 
 
 def train_from_pair_sets(
@@ -114,6 +146,7 @@ def train_from_pair_sets(
     dropout_rate: float | None = None,
     seed: int = 0,
     local_pairs: int = LOCAL_PAIRS,
+    exchanges: int | None = None,
 ) -> DataFrame:
     """Train and validate each preset from pair sets alone, without any image table.
 
@@ -125,20 +158,60 @@ def train_from_pair_sets(
     changes = rates | {"dropout_rate": dropout_rate, "epochs": epochs, "batch_size": batch_size}
     runs = {preset: preset_with(preset, seed=seed, **changes) for preset in presets}
     folder = job_folder(spark, out_dir, "train_from_pair_sets")
-    if stored_sets:
-        shape = dict(zip(("height", "width", "channels"), map(F.lit, MODEL_SHAPE)))
-        records = stored_samples(spark, data_dir).withColumns(shape)
-    else:
-        records = read_table(spark, data_dir, "pair_sets").withColumnRenamed("record_id", "pair_id")
+    samples = checked_pair_sets(_pair_sets(spark, data_dir, stored_sets), folder)
 
     def learn(preset: str) -> DataFrame:
         curve = _fit(train, test, folder, preset, runs[preset], skip=not train.n_rows)
         return curve.select(F.lit(preset).alias("preset"), "*")
 
-    with sharded(checked_pair_sets(records, folder), SPLITS, local_pairs) as (train, test):
+    with sharded(samples, SPLITS, local_pairs, exchanges) as (train, test):
         return reduce(DataFrame.union, run_together(spark, *(partial(learn, run) for run in runs)))
 
 
+def train_synchronous(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stored_sets: bool = False,
+    preset: str = "regularized",
+    random_start: bool = False,
+    model_dir: str | None = None,
+    run: str | None = None,
+    epoch: int = 1,
+    epochs: int = 2,
+    batch_size: int | None = None,
+    learning_rate: float | None = None,
+    penalty_rate: float | None = None,
+    dropout_rate: float | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """Train one shared network with an update after every mini-batch, alike on any cluster.
+
+    It learns for ``epochs`` epochs from the pair sets of ``train_from_pair_sets``, in the order of
+    their ids. It begins with a ``random_start``, or at ``epoch`` of the stored ``run``, by default
+    the preset's base model. Only batches of over 512 pairs keep several cores busy. The result has
+    each step's mean loss before its update, and no row without train pairs.
+    """
+    rates = {"learning_rate": learning_rate, "penalty_rate": penalty_rate}
+    changes = rates | {"dropout_rate": dropout_rate, "epochs": epochs, "batch_size": batch_size}
+    settings, start, origin = preset_with(preset, seed=seed, **changes), None, preset
+    if not random_start:
+        origin = run or BASE_RUNS[preset]
+        weights, sizes = stored_model(spark, model_dir or data_dir, origin, epoch)
+        start = State.starting_from(weights, epoch)
+        settings = replace(settings, epochs=epoch + epochs, architecture=sizes)
+    folder, name = job_folder(spark, out_dir, "train_synchronous"), f"{origin}-synchronous"
+    records = _pair_sets(spark, data_dir, stored_sets)
+    samples = checked_pair_sets(records, folder, settings.architecture.input_shape)
+    with (
+        closing(OrderedPairs(pairs_of(samples, "train"), settings.batch_size)) as train,
+        sharded(samples, ["test"]) as (test,),
+    ):
+        trainer = SynchronousTrainer(train, test, folder, name, settings, start)
+        publish(trainer.fit().weights, folder, name, settings.epochs, settings.architecture)
+    return trainer.steps()
+
+
 def train_custom_network(
     spark: SparkSession,
     data_dir: str,
@@ -154,6 +227,7 @@ def train_custom_network(
     epochs: int | None = None,
     seed: int = 0,
     local_pairs: int = LOCAL_PAIRS,
+    exchanges: int | None = None,
 ) -> DataFrame:
     """Train a network of chosen layer sizes as the run ``custom``, then reload and validate it.
 
@@ -168,7 +242,7 @@ def train_custom_network(
     shape = images.common_shape(prepared)
     pairs = read_table(spark, data_dir, "image_pairs")
     samples = checked_samples(pairs, prepared, folder, shape or MODEL_SHAPE)
-    with sharded(samples, SPLITS, local_pairs) as (train, test):
+    with sharded(samples, SPLITS, local_pairs, exchanges) as (train, test):
         if not train.n_rows:
             return small_frame(spark, [], _TENSOR_ROW)
         layers = tuple(Layer(*own) for own in zip(filters, kernels, pools, strides, strict=True))
@@ -194,6 +268,7 @@ def train_with_score_log(
     dropout_rate: float | None = None,
     seed: int = 0,
     local_pairs: int = LOCAL_PAIRS,
+    exchanges: int | None = None,
 ) -> DataFrame:
     """Train a preset, and record its settings and every pair's scores for the run reports.
 
@@ -207,12 +282,12 @@ def train_with_score_log(
     folder = job_folder(spark, out_dir, "train_with_score_log")
     log, description = RunLog(spark, folder), _run_row(spark, run, preset, settings)
     samples = _samples(spark, data_dir, folder).where(F.col("split").isin(*SPLITS))
-    with sharded(samples, SPLITS, local_pairs) as (train, test):
+    with sharded(samples, SPLITS, local_pairs, exchanges) as (train, test):
         scores = log.read("pair_scores").limit(0)
         if train.n_rows:
             attempt = f"{folder}/attempts/{uuid.uuid4().hex}"
             sheets = f"{attempt}/scores"
-            weights = Trainer(train, test, attempt, run, settings, sheets).fit().weights
+            weights = Trainer(train, test, attempt, run, settings, sheets=sheets).fit().weights
             publish(weights, folder, run, settings.epochs)
             pairs = samples.drop("left_pixels", "right_pixels")
             scores = logged_scores(sheets, pairs, train, settings.batch_size, log.next_score_id())
@@ -239,24 +314,68 @@ def resume_training(
     stops: Sequence[int] = (6, 8),
     seed: int = 0,
     local_pairs: int = LOCAL_PAIRS,
+    exchanges: int | None = None,
 ) -> DataFrame:
-    """Continue a stored plain checkpoint with a fresh optimiser, up to each of ``stops`` in turn.
+    """Continue any stored checkpoint with a fresh optimiser, up to each of ``stops`` in turn.
 
     Nothing but the saved weights and optimiser state carries over from one stretch to the next.
     """
     if min(stops) < epoch:
         raise ValueError("stops must not lie before the checkpoint's epoch")
     folder, name = job_folder(spark, out_dir, "resume_training"), f"{run}-resumed"
-    weights = stored_network(spark, model_dir or data_dir, run, epoch)
-    with sharded(_samples(spark, data_dir, folder), SPLITS, local_pairs) as (train, test):
+    weights, sizes = stored_model(spark, model_dir or data_dir, run, epoch)
+    samples, start = _samples(spark, data_dir, folder, sizes), State.starting_from(weights, epoch)
+    with sharded(samples, SPLITS, local_pairs, exchanges) as (train, test):
         for stop in sorted(stops):
-            trainer = Trainer(train, test, folder, name, replace(PLAIN, epochs=stop, seed=seed))
-            trainer.start_from(weights, epoch)
+            settings = settings_for(weights, sizes, epochs=stop, seed=seed)
+            trainer = Trainer(train, test, folder, name, settings, start)
             state = trainer.fit()
-    publish(state.weights, folder, name, state.epoch)
+    publish(state.weights, folder, name, state.epoch, sizes)
     return trainer.history().drop("train_loss")
 
 
+def reuse_custom_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    run: str = "custom",
+    epoch: int = PLAIN.epochs,
+    epochs: int = 2,
+    seed: int = 0,
+    batch_pairs: int = BATCH_PAIRS,
+    local_pairs: int = LOCAL_PAIRS,
+    exchanges: int | None = None,
+) -> DataFrame:
+    """Validate a saved model of any sizes, train it ``epochs`` further, and tune it from a stream.
+
+    The stages are saved as the runs ``loaded``, ``resumed`` and ``streamed``, and each begins with
+    what the one before it saved. The result measures the three models as reloaded.
+    """
+    folder = job_folder(spark, out_dir, "reuse_custom_model")
+    weights, sizes = stored_model(spark, model_dir or data_dir, run, epoch)
+    pairs = read_table(spark, data_dir, "image_pairs")
+    prepared = model_images(spark, data_dir, sizes)
+    samples, rows = checked_samples(pairs, prepared, folder, sizes.input_shape), []
+
+    def saved(stage: str, weights: Weights, number: int, pairs_seen: int) -> Model:
+        publish(weights, folder, stage, number, sizes)
+        model = stored_model(spark, folder, stage, number)
+        rows.append((stage, pairs_seen, *evaluate(test, *model)))
+        return model
+
+    with sharded(samples, SPLITS, local_pairs, exchanges) as (train, test):
+        model = saved("loaded", weights, epoch, 0)
+        settings = settings_for(*model, epochs=epoch + epochs, seed=seed)
+        start = State.starting_from(model.weights, epoch)
+        resumed = Trainer(train, test, folder, "resumed", settings, start).fit()
+        model = saved("resumed", resumed.weights, resumed.epoch, resumed.pairs_seen)
+        tuner = FineTuner(folder, prepared, model, seed, local_pairs, exchanges)
+        tuned = tuner.replay(pairs, batch_pairs)
+        saved("streamed", tuned.weights, resumed.epoch + 1, resumed.pairs_seen + tuned.pairs_seen)
+    return small_frame(spark, rows, _STAGE_ROW)
+
+
 def sweep_settings(
     spark: SparkSession,
     data_dir: str,
@@ -266,6 +385,7 @@ def sweep_settings(
     epochs: int = 8,
     seed: int = 0,
     local_pairs: int = LOCAL_PAIRS,
+    exchanges: int | None = None,
 ) -> DataFrame:
     """Train the regularised network under every pair of rates, and keep the most accurate model.
 
@@ -277,7 +397,8 @@ def sweep_settings(
         f"rate-{rate}-dropout-{dropout}": replace(base, learning_rate=rate, dropout_rate=dropout)
         for rate, dropout in sorted(product(learning_rates, dropout_rates))
     }
-    with sharded(_samples(spark, data_dir, folder), SPLITS, local_pairs) as (train, test):
+    samples = _samples(spark, data_dir, folder)
+    with sharded(samples, SPLITS, local_pairs, exchanges) as (train, test):
         trainers = [Trainer(train, test, folder, run, settings) for run, settings in grid.items()]
         states = dict(zip(grid, run_together(spark, *(trainer.fit for trainer in trainers))))
     best = max(grid, key=lambda run: states[run].test.accuracy or 0)
@@ -303,19 +424,22 @@ def fine_tune_full_batch(
     steps: int = 5,
     learning_rate: float = PLAIN.learning_rate,
 ) -> DataFrame:
-    """Fine-tune a plain checkpoint on the exact gradient over all train pairs.
+    """Fine-tune any checkpoint on the exact gradient over all train pairs, without dropout.
 
-    The result is the loss after each number of steps, and is the same on any cluster.
+    The result is the loss after each number of steps, and is the same on any cluster. Batch
+    normalisation goes by all those pairs too, and the model is saved with their statistics.
     """
-    weights, losses = stored_network(spark, model_dir or data_dir, run, epoch), []
-    samples = usable_samples(_train_pairs(spark, data_dir), read_table(spark, data_dir, "images"))
-    with sharded(samples, ["train"]) as (train,):
+    (weights, sizes), losses = stored_model(spark, model_dir or data_dir, run, epoch), []
+    prepared = model_images(spark, data_dir, sizes)
+    samples = usable_samples(_train_pairs(spark, data_dir), prepared, sizes.input_shape)
+    with sharded(samples, ["train"], exchanges=1) as (train,):
         if train.n_rows:
-            gradient_of = partial(network_gradient, train)
+            gradient_of = partial(network_gradient, train, architecture=sizes)
             weights, losses = descend(gradient_of, weights, steps, learning_rate)
             losses.append(gradient_of(weights)[0])
+            weights |= batch_statistics(train, weights, sizes)
     folder = job_folder(spark, out_dir, "fine_tune_full_batch")
-    publish(weights, folder, f"{run}-fine-tuned", epoch + steps)
+    publish(weights, folder, f"{run}-fine-tuned", epoch + steps, sizes)
     rows = [(step, train.n_rows, loss) for step, loss in enumerate(losses)]
     return small_frame(spark, rows, "step int, n_pairs bigint, loss double")
 
@@ -336,7 +460,7 @@ def fit_head(
     differences = with_difference(with_vectors(_train_pairs(spark, data_dir), vectors))
     differences = differences.select("pair_id", "split", "label", "abs_diff")
     head = {name: np.zeros(shape) for name, shape in STANDARD.head_shapes().items()}
-    with sharded(differences, ["train"]) as (train,):
+    with sharded(differences, ["train"], exchanges=1) as (train,):
         if train.n_rows:
             gradient_of = partial(head_gradient, train)
             head, _ = descend(gradient_of, head, steps, learning_rate, penalty_rate)
@@ -356,17 +480,22 @@ def files_to_model(
     epochs: int = REGULARIZED.epochs,
     seed: int = 0,
     local_pairs: int = LOCAL_PAIRS,
+    exchanges: int | None = None,
 ) -> DataFrame:
     """Go from source files to a validated model: normalise, route, pair and learn.
 
     Each stage reads what the one before it wrote to ``out_dir``, and is not done again once it has
-    finished. The result describes each split's tree and pairs, and the final model's fit.
+    finished, so other sources are refused there. The result describes each split's tree and pairs,
+    and the final model's fit.
     """
     folder = job_folder(spark, out_dir, "files_to_model")
     converting, routing, pairing = (f"{folder}/{stage}" for stage in ("convert", "route", "pair"))
-    if not trees.is_finished(converting):
-        trees.convert_files(read_files(spark, data_dir, "raw_files", folders), converting)
-    if not trees.is_finished(routing):
+    sources = read_files(spark, data_dir, "raw_files", folders)
+    listed = table_digest(sources.drop("content"))
+    _tie_to(folder, json.dumps([listed, held_out, dict(quotas), seed], sort_keys=True))
+    if not trees.is_finished(converting, trees.NORMALISED_TREE):
+        trees.convert_files(sources, converting)
+    if not trees.is_finished(routing, trees.CLASS_TREES):
         files = trees.read_tree(spark, converting, trees.NORMALISED_TREE)
         trees.route_files(files, routing, held_out)
     store = PairStore(spark, pairing, FILE_PAIRS)
@@ -374,18 +503,19 @@ def files_to_model(
         store_tree_pairs(trees.read_tree(spark, routing, trees.CLASS_TREES), pairing, quotas, seed)
 
     settings = replace(REGULARIZED, epochs=epochs, seed=seed)
-    with sharded(stored_samples(spark, pairing), SPLITS, local_pairs) as shards:
+    with sharded(stored_samples(spark, pairing), SPLITS, local_pairs, exchanges) as shards:
         weights = Trainer(*shards, folder, "regularized", settings).fit().weights
         fits = [(split, *evaluate(pairs, weights)) for split, pairs in zip(SPLITS, shards)]
     publish(weights, folder, "regularized", epochs)
     fits = small_frame(spark, fits, "split string, n_pairs bigint, loss double, accuracy double")
-    return _describe_splits(trees.read_report(spark, routing), store.load(), fits)
+    routes = trees.read_report(spark, routing, trees.CLASS_TREES)
+    return _describe_splits(routes, store.load(), fits)
 
 
-def _train(spark, data_dir, out_dir, stored_sets, run, settings, local_pairs) -> DataFrame:
+def _train(spark, data_dir, out_dir, stored_sets, run, settings, *dealing) -> DataFrame:
     folder = job_folder(spark, out_dir, f"train_{run}")
     samples = stored_samples(spark, data_dir) if stored_sets else _samples(spark, data_dir, folder)
-    with sharded(samples, SPLITS, local_pairs) as (train, test):
+    with sharded(samples, SPLITS, *dealing) as (train, test):
         return _fit(train, test, folder, run, settings)
 
 
@@ -406,9 +536,25 @@ def _run_row(spark: SparkSession, run: str, preset: str, settings: Settings) ->
     return small_frame(spark, [row], SCHEMAS["training_runs"])
 
 
-def _samples(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+def _samples(spark: SparkSession, data_dir: str, folder: str, sizes=STANDARD) -> DataFrame:
     pairs = read_table(spark, data_dir, "image_pairs")
-    return checked_samples(pairs, read_table(spark, data_dir, "images"), folder)
+    return checked_samples(pairs, model_images(spark, data_dir, sizes), folder, sizes.input_shape)
+
+
+def _pair_sets(spark: SparkSession, data_dir: str, stored_sets: bool) -> DataFrame:
+    if not stored_sets:
+        return read_table(spark, data_dir, "pair_sets").withColumnRenamed("record_id", "pair_id")
+    shape = dict(zip(("height", "width", "channels"), map(F.lit, MODEL_SHAPE)))
+    return stored_samples(spark, data_dir).withColumns(shape)
+
+
+def _tie_to(folder: str, inputs: str) -> None:
+    """Record what a folder's finished stages are made from, and refuse anything else later."""
+    job = Folder(folder)
+    if not job.exists(_INPUTS):
+        job.write(_INPUTS, inputs.encode())
+    elif (recorded := job.read(_INPUTS).decode()) != inputs:
+        raise ValueError(f"this job began as {recorded}, not {inputs}; use another folder")
 
 
 def _train_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,13 @@ from functools import reduce
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileType
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from twinsight.arrow import Batches, batch_udf, map_batches
 from twinsight.functions import ColumnOrName
 from twinsight.functions.names import NAME_BYTES
-from twinsight.operators.joins import sparse_join
 from twinsight.session import checkpoint, parallelism, qualified, small_frame
-from twinsight.sources.batches import BatchTable
+from twinsight.sources.generations import published_location
 from twinsight.sources.tables import read_spread
 from twinsight.storage import Folder
 
@@ -44,7 +42,7 @@ def list_folders(
     Each level of the tree is one Spark job that lists its folders in parallel. On a mounted disk it
     reads only their names, and all tasks then share the work of asking for each file's details.
     """
-    root = qualified(spark, root)
+    root = _root(spark, root)
 
     def list_level(batches: Batches) -> Batches:
         tree = Folder(root)
@@ -81,13 +79,18 @@ def read_listed(listing: DataFrame, root: str, place: ColumnOrName = "path") ->
     return with_content(listing.repartition(tasks, "path"), root, place)
 
 
+def fetch_evenly(paths: DataFrame, root: str) -> DataFrame:
+    """``with_content`` on all cores. Paths are so short that Spark would leave them to few."""
+    return with_content(paths.repartition(parallelism(paths.sparkSession), "path"), root)
+
+
 def with_content(paths: DataFrame, root: str, place: ColumnOrName = "path") -> DataFrame:
     """Add the ``content`` of each ``path`` under ``root``, or null if there is no such file.
 
     ``place`` says where the files lie, if not at their paths. Filters and semi-joins on the result
     are applied before any file is opened.
     """
-    root = qualified(paths.sparkSession, root)
+    root = _root(paths.sparkSession, root)
 
     def read_content(names: pa.Array) -> pa.Array:
         tree = Folder(root)
@@ -115,33 +118,22 @@ def write_files(files: DataFrame, folder: str, name: str) -> DataFrame:
     return map_batches(files, write_batches, files.schema)
 
 
-class UnpackedTable:
-    """A file table laid out by path in a job's folder, so that any file can be fetched alone.
+def share_files(files: DataFrame, source: str, folder: str, name: str) -> None:
+    """``write_files`` for files that lie at the same ``stored_path`` of the tree at ``source``."""
+
+    def share_batches(batches: Batches) -> Batches:
+        tree, origin = Folder(f"{folder}/{name}", staging=f"{folder}/_staging"), Folder(source)
+        for batch in batches:
+            for path in batch["stored_path"].to_pylist():
+                tree.share(path, origin)
+            yield batch
+
+    paths = files.select("stored_path").repartition(parallelism(files.sparkSession), "stored_path")
+    map_batches(paths, share_batches, paths.schema).write.format("noop").mode("append").save()
 
-    Announced paths come in no order, so every batch of them would otherwise read the whole table.
-    """
 
-    def __init__(self, folder: str):
-        self._folder = folder
-        self._unpacked = BatchTable(folder, "unpacked", "path string, modified_at timestamp")
-
-    def update(self, files: DataFrame) -> None:
-        """Unpack the files that are new or have changed since the last call."""
-        update_no = self._unpacked.last_batch() + 1
-        if update_no:
-            version, known = ["path", "modified_at"], self._unpacked.read(files.sparkSession)
-            changed = files.select(version).join(known, version, "anti").select("path")
-            files = sparse_join(files, checkpoint(changed), "path", "semi")
-        content = F.coalesce("content", F.lit(b""))
-        placed = files.withColumns({"content": content, "stored_path": self._place()})
-        self._unpacked.write(write_files(placed, self._folder, "sources"), update_no)
-
-    def fetch(self, paths: DataFrame) -> DataFrame:
-        return with_content(paths, f"{self._folder}/sources", self._place())
-
-    @staticmethod
-    def _place() -> Column:
-        return F.overlay(F.sha2("path", 256), F.lit("/"), 3, 0)
+def _root(spark: SparkSession, root: str) -> str:
+    return published_location(qualified(spark, root))
 
 
 def _lies_in(folder: str, other: str) -> bool:

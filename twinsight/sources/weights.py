@@ -38,12 +38,6 @@ class Model(NamedTuple):
     weights: Weights
     architecture: Architecture
 
-    def standard_weights(self) -> Weights:
-        """The weights, for a job that works on standard images and encodings."""
-        if self.architecture != STANDARD:
-            raise ValueError(f"this job cannot use a checkpoint of {self.architecture}")
-        return self.weights
-
 
 def load_model(table: DataFrame, run: str, epoch: int) -> Model:
     """A whole network, with or without batch normalisation, after checking its tensors."""
@@ -51,8 +45,8 @@ def load_model(table: DataFrame, run: str, epoch: int) -> Model:
     return model_from_rows(rows, f"{run!r} epoch {epoch}")
 
 
-def network_groups(table: DataFrame, runs: Iterable[str]) -> Iterator[dict[tuple, Weights]]:
-    """Every checkpoint of the given runs, by run and epoch, ``GROUP_CHECKPOINTS`` at a time."""
+def network_groups(table: DataFrame, runs: Iterable[str]) -> Iterator[dict[tuple, Model]]:
+    """The checkpoints of some runs, by run and epoch, in bounded groups of one architecture."""
     key = F.struct("run", "epoch")
     chosen = table.where(F.col("run").isin(*runs))
     keys = chosen.select("run", "epoch").distinct().orderBy("run", "epoch").collect()
@@ -61,7 +55,11 @@ def network_groups(table: DataFrame, runs: Iterable[str]) -> Iterator[dict[tuple
         first, last = (F.struct(*map(F.lit, edge)) for edge in (group[0], group[-1]))
         for row in _tensor_rows(chosen.where((key >= first) & (key <= last))):
             rows[row["run"], row["epoch"]].append(row)
-        yield {own: model_from_rows(rows[own], str(own)).standard_weights() for own in sorted(rows)}
+        alike = defaultdict(dict)
+        for own in sorted(rows):
+            model = model_from_rows(rows[own], str(own))
+            alike[model.architecture][own] = model
+        yield from alike.values()
 
 
 def load_head(table: DataFrame, run: str) -> Weights:

@@ -3,6 +3,7 @@
 import os
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import cache, lru_cache
 from itertools import islice
 from urllib.parse import urlsplit
@@ -73,6 +74,29 @@ class Folder:
         self._put(draft, content)
         self.filesystem.move(draft, target)
 
+    def share(self, name: str, source: "Folder") -> None:
+        """Take over a file of the same store: as a hard link if possible, and else as a copy."""
+        origin, target = f"{source.root}/{name}", f"{self.root}/{name}"
+        if self.filesystem.type_name in OBJECT_STORES:
+            self.filesystem.copy_file(origin, target)
+            return
+        if self.is_mounted:
+            self._make_folder(target.rpartition("/")[0])
+            with suppress(OSError):
+                return os.link(origin, target)
+        self.write(name, source.read(name))
+
+    def is_link(self, name: str) -> bool:
+        return self.is_mounted and os.path.islink(f"{self.root}/{name}")
+
+    def link(self, name: str, target: str) -> None:
+        """Point the symbolic link ``name`` at ``target`` in one step, where there are links."""
+        path, draft = f"{self.root}/{name}", f"{self._staging}/{uuid.uuid4().hex}"
+        if self.is_mounted and not (self.is_link(name) and os.readlink(path) == target):
+            self._make_folder(self._staging)
+            os.symlink(target, draft)
+            os.replace(draft, path)
+
     def read_table(self, name: str) -> pa.Table:
         return pq.ParquetFile(pa.BufferReader(self.read(name))).read()
 
@@ -87,6 +111,19 @@ class Folder:
             stream.write(content)
 
 
+class NewFolder(Folder):
+    """A folder of a name never used before, made in ``parent``. No other kind can be removed."""
+
+    def __init__(self, parent: str, purpose: str):
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
+        self.location = f"{parent}/{self.name}"
+        super().__init__(self.location)
+        self.filesystem.create_dir(self.root)
+
+    def discard(self) -> None:
+        self.filesystem.delete_dir(self.root)
+
+
 def _resolve(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Split a location as Hadoop does: what follows the authority is a literal path."""
     scheme, authority, *_ = urlsplit(location)

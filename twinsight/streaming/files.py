@@ -5,12 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsight.functions.images import pixel_digest
+from twinsight.functions.images import MODEL_SHAPE, pixel_digest
 from twinsight.functions.names import HELD_OUT_COLLECTION, class_of, split_of, storable
 from twinsight.operators.images import decode_files
 from twinsight.operators.joins import is_small, lookup, sparse_join
 from twinsight.operators.trees import CLASS_TREES, with_route
-from twinsight.session import checkpoint, parallelism, run_together
+from twinsight.session import checkpoint, run_together
 from twinsight.sources.batches import BatchTable, KeyedTable, newest_per_key
 from twinsight.sources.folders import write_files
 from twinsight.streaming.job import StreamJob
@@ -71,8 +71,9 @@ class ArrivalReport(StreamJob):
 class Router(StreamJob):
     """Copies announced files into class folders; the latest announcement for a name wins.
 
-    ``fetch`` adds ``content`` to rows with a ``path``, without a shuffle. Files are fetched to be
-    judged and, if they win, again to be written, so only paths are ever shuffled or stored.
+    ``fetch`` adds ``content`` to rows with distinct paths, and may leave out those without a file.
+    Files are fetched to be judged and, if they win, again to be written, so only paths are ever
+    shuffled or stored.
 
     The table ``routes`` says which arrival each tree file holds. A batch is compared with the table
     as it stood before the batch, and enters it last, so a replay writes the same files again.
@@ -92,7 +93,7 @@ class Router(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         spark, named = batch.sparkSession, batch.where("path IS NOT NULL")
-        fetched = self._fetch_evenly(newest_per_key(named, ["path"], _ARRIVAL_ORDER))
+        fetched = self._fetch(newest_per_key(named, ["path"], _ARRIVAL_ORDER))
         fetched = fetched.withColumn("is_missing", F.isnull("content"))
         files = checkpoint(with_route(fetched, self._held_out))
         written, _ = run_together(
@@ -116,10 +117,6 @@ class Router(StreamJob):
             "content_md5",
         )
 
-    def _fetch_evenly(self, paths: DataFrame) -> DataFrame:
-        """Paths are so short that Spark would leave them, and so all the reading, to few tasks."""
-        return self._fetch(paths.repartition(parallelism(paths.sparkSession), "path"))
-
     def _write_newer(self, files: DataFrame, routes: DataFrame) -> DataFrame:
         """Write the files whose arrival is later than all others for their name, now and before."""
         claims = files.where("reason IS NULL").withColumn("is_stored", F.lit(False))
@@ -128,7 +125,7 @@ class Router(StreamJob):
         claims = claims.unionByName(holders, allowMissingColumns=True)
         winners = newest_per_key(claims, ["out_path"], [*_ARRIVAL_ORDER, "is_stored"])
         placed = winners.where("NOT is_stored").withColumn("stored_path", storable("out_path"))
-        written = write_files(self._fetch_evenly(placed), self.folder, CLASS_TREES)
+        written = write_files(self._fetch(placed), self.folder, CLASS_TREES)
         return checkpoint(written.withColumn("content_md5", F.md5("content")).drop("content"))
 
     @staticmethod
@@ -157,7 +154,7 @@ class ImageIngest(StreamJob):
             F.when(class_of("path").isNotNull(), F.col("content")).alias("content"),
         )
         reason = F.when(F.isnull("class_key"), "no_class").otherwise(F.col("fault"))
-        return decode_files(labelled, normalise=True).withColumn("reason", reason)
+        return decode_files(labelled, MODEL_SHAPE).withColumn("reason", reason)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         batch = checkpoint(batch)

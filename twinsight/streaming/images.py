@@ -7,10 +7,10 @@ from twinsight.functions.draws import random_pair
 from twinsight.functions.images import is_well_formed, normalised_pixels
 from twinsight.functions.names import SPLITS
 from twinsight.functions.vectors import encoding
-from twinsight.kernels.network import Weights
 from twinsight.operators.images import malformed
 from twinsight.session import run_together
 from twinsight.sources.batches import BatchTable, KeyedTable
+from twinsight.sources.weights import Model
 from twinsight.streaming.job import StreamJob
 
 _PAIR = "split string, class_key string, n_images bigint, left_id bigint, right_id bigint"
@@ -45,15 +45,15 @@ class PositivePairs(StreamJob):
 class Embedder(StreamJob):
     """Normalises and encodes arriving images into the table ``encodings``."""
 
-    def __init__(self, folder: str, weights: Weights):
+    def __init__(self, folder: str, model: Model):
         super().__init__(folder)
-        self._weights = weights
+        pixels = normalised_pixels(model.architecture.input_shape)
+        self._embedding = encoding(pixels, model.weights, sizes=model.architecture)
         self.encodings = KeyedTable(folder, "encodings", _ENCODING, keys=["image_id"])
         self.quarantine = BatchTable(folder, "quarantine", _MALFORMED)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        embedding = encoding(normalised_pixels(), self._weights)
-        encoded = batch.where(is_well_formed()).withColumn("embedding", embedding)
+        encoded = batch.where(is_well_formed()).withColumn("embedding", self._embedding)
         run_together(
             batch.sparkSession,
             lambda: self.encodings.upsert(encoded, batch_no),

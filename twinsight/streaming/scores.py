@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from twinsight.functions.scores import fails, has_scores, hit, is_valid, prediction
 from twinsight.functions.times import utc_hour
-from twinsight.kernels.network import Weights
+from twinsight.kernels.network import ENCODING_SIZE, Weights
 from twinsight.operators.inference import answer_requests
 from twinsight.operators.joins import is_small
 from twinsight.session import run_together
 from twinsight.sources.batches import BatchTable, KeyedTable, newest_per_key
+from twinsight.sources.buckets import BucketedCopy
 from twinsight.sources.tables import SCHEMAS
 from twinsight.streaming.job import StreamJob
 
+VECTOR_BYTES = 4 * ENCODING_SIZE
+
 _PAIR_OF_RUN = ["run", "left_id", "right_id"]
 _RECORD_ORDER = ["epoch", "logged_at", "score_id"]
 
@@ -30,15 +33,22 @@ _UNUSABLE = f"{SCHEMAS['pair_scores']}, reason string"
 
 
 class PairScorer(StreamJob):
-    """Appends an answer to every pair request, from vectors that stand still."""
+    """Appends an answer to every pair request, from vectors that stand still.
+
+    Vectors that are too many to broadcast are stored by id, so a batch reads only its own buckets.
+    """
 
     def __init__(self, folder: str, vectors: DataFrame, head: Weights):
         super().__init__(folder)
-        self._vectors, self._head, self._small = vectors, head, is_small(vectors)
+        self._vectors, self._head, self._by_id = vectors.select("image_id", "embedding"), head, None
+        if not is_small(self._vectors):
+            size = F.lit(VECTOR_BYTES)
+            self._by_id = BucketedCopy(self._vectors, "image_id", f"{folder}/vectors_by_id", size)
         self.answers = BatchTable(folder, "answers", _ANSWER)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        self.answers.write(answer_requests(batch, self._vectors, self._head, self._small), batch_no)
+        vectors = self._by_id.named_by(batch) if self._by_id else self._vectors
+        self.answers.write(answer_requests(batch, vectors, self._head, not self._by_id), batch_no)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.answers.read(spark).drop("batch_no")

@@ -1,36 +1,42 @@
-"""Training pairs cached in shards of a fixed size, and sums of per-shard results."""
+"""Training pairs cached in shards of a fixed size, which are visited in one or more rounds."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, closing, contextmanager
-from functools import partial
-from math import ceil
+from functools import cached_property, partial
+from math import ceil, isqrt
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
 
-from twinsight.arrow import Batches, by_key, map_batches
+from twinsight.arrow import Batches, by_key
 from twinsight.functions.names import SPLITS
+from twinsight.operators.digests import table_digest
 from twinsight.session import checkpoint, parallelism, run_together
+from twinsight.sources.parts import NumberedParts
+from twinsight.training.sums import Blocks, in_blocks, sum_tasks
 
 # Pairs that one local model learns from between two averagings: 24 updates of 32 pairs.
 LOCAL_PAIRS = 768
 
+# Unless told otherwise, an epoch has so many times fewer rounds than a round has shards.
+SHARDS_TO_ROUNDS = 16
+
 # Once every core has a task, a task takes on several shards, up to about this many rows.
 TASK_ROWS = 16_384
 
 # A task holds one block of a shard in memory at a time: 16 MB of standard pixels.
 BLOCK_ROWS = 2048
 
-# Per-task results that are added up in one place.
-FAN_IN = 128
 
-Blocks = Iterator[pa.Table]
+class Pairs(Protocol):
+    """Any ``n_rows`` pairs over which Spark can add up a function of blocks."""
+
+    n_rows: int
 
-_PARTIAL_SUM = StructType().add("task", LongType()).add("total", BinaryType())
+    def sum_blocks(self, work: Callable[[pa.Table], np.ndarray]) -> np.ndarray: ...
 
 
 def shard_count(n_rows: int, local_pairs: int = LOCAL_PAIRS) -> int:
@@ -40,6 +46,13 @@ def shard_count(n_rows: int, local_pairs: int = LOCAL_PAIRS) -> int:
     return max(1, ceil(n_rows / local_pairs))
 
 
+def round_count(n_shards: int, exchanges: int | None = None) -> int:
+    """``exchanges``, or else so many that updates and parallel work both grow with the pairs."""
+    if exchanges is not None and exchanges < 1:
+        raise ValueError("exchanges must be at least 1")
+    return exchanges or max(1, isqrt(n_shards // SHARDS_TO_ROUNDS))
+
+
 def task_count(n_rows: int, n_shards: int, cores: int) -> int:
     """How shards are packed into tasks affects the time taken, not what is learnt."""
     return min(n_shards, max(cores, ceil(n_rows / TASK_ROWS)))
@@ -48,100 +61,112 @@ def task_count(n_rows: int, n_shards: int, cores: int) -> int:
 class Shards:
     """``n_rows`` rows, dealt out and mixed by their unique ``pair_id``, cached until ``close``.
 
-    They are stored once, in shard order, so a cache that is lost with its executor is read back
-    without a shuffle.
+    Each of the ``n_rounds`` rounds has the same number of consecutive shards, and reads no others.
+    The rows are also stored in the shared folder, for a cache that is lost with its executor.
     """
 
-    def __init__(self, rows: DataFrame, n_rows: int, local_pairs: int = LOCAL_PAIRS):
-        self.spark, self.n_rows = rows.sparkSession, n_rows
-        self.n_shards = shard_count(n_rows, local_pairs)
-        self.n_tasks = task_count(n_rows, self.n_shards, parallelism(self.spark))
+    def __init__(
+        self,
+        rows: DataFrame,
+        n_rows: int,
+        local_pairs: int = LOCAL_PAIRS,
+        exchanges: int | None = None,
+    ):
+        self.spark, self.n_rows, self._cleanup = rows.sparkSession, n_rows, ExitStack()
+        self.n_rounds = round_count(shard_count(n_rows, local_pairs), exchanges)
+        round_rows = ceil(n_rows / self.n_rounds)
+        width = shard_count(round_rows, local_pairs)
+        self.n_shards = width * self.n_rounds
+        self.n_tasks = task_count(round_rows, width, parallelism(self.spark))
         rows = rows.withColumn("shard", F.pmod(F.xxhash64("pair_id"), self.n_shards))
-        dealt = rows.repartitionById(self.n_tasks, (F.col("shard") % self.n_tasks).cast("int"))
-        ordered = dealt.sortWithinPartitions("shard", F.xxhash64("pair_id"), "pair_id")
-        self._rows = checkpoint(ordered).persist()
+        if self.n_rounds == 1:
+            self._all = checkpoint(self._dealt(rows))
+            self._rounds = [self._all]
+        else:
+            rows = rows.withColumn("round", F.expr(f"shard div {width}"))
+            by_task = rows.repartition("round", F.col("shard") % self.n_tasks)
+            parts = self._cleanup.enter_context(closing(NumberedParts(by_task, F.col("round"))))
+            self._all = parts.read_all()
+            self._rounds = [self._dealt(parts.read(number)) for number in range(self.n_rounds)]
+        for own in self._rounds:
+            self._cleanup.callback(own.persist().unpersist)
+
+    @cached_property
+    def digest(self) -> str:
+        """Stands for the ids, labels and pixels of all pairs, however they are dealt."""
+        return table_digest(self._all.drop("shard", "round"))
+
+    @property
+    def schedule(self) -> str:
+        return f"{self.n_shards} local models in {self.n_rounds} rounds"
 
     def sizes(self) -> DataFrame:
         """The ``count`` of rows in each ``shard``."""
-        return self._rows.groupBy("shard").count()
+        return self._all.groupBy("shard").count()
 
     def sum_blocks(
-        self, work: Callable[[pa.Table], np.ndarray], finish: Callable[[], None] | None = None
+        self, work: Callable[[pa.Table], np.ndarray], finish: Callable[[int], None] | None = None
     ) -> np.ndarray:
         """The sum of ``work(block)`` over all blocks of all shards."""
-        return self.sum_shards(lambda _, blocks: sum(map(work, blocks)), finish=finish)
+        return sum(
+            self.sum_round(number, lambda _, blocks: sum(map(work, blocks)), finish=finish)
+            for number in range(self.n_rounds)
+        )
 
-    def sum_shards(
+    def sum_round(
         self,
+        number: int,
         work: Callable[[int, Blocks], np.ndarray],
         unit: int = 1,
-        finish: Callable[[], None] | None = None,
+        finish: Callable[[int], None] | None = None,
     ) -> np.ndarray:
-        """The sum of ``work(shard number, blocks)`` over all shards, added up as a tree.
+        """The sum of ``work(shard number, blocks)`` over a round's shards; 0 if they are empty.
 
-        Every block but a shard's last holds a multiple of ``unit`` rows. A task calls ``finish``
-        after its last shard.
+        Every block but a shard's last holds a multiple of ``unit`` rows. After its last shard, a
+        task calls ``finish`` with the round's number.
         """
         block_rows = ceil(BLOCK_ROWS / unit) * unit
 
-        def run_shards(batches: Batches) -> Batches:
+        def run_shards(batches: Batches) -> np.ndarray:
             shards = by_key(batches, "shard")
-            total = sum(work(shard, _blocks(rows, block_rows)) for shard, rows in shards)
+            total = sum(work(shard, in_blocks(rows, block_rows)) for shard, rows in shards)
             if finish:
-                finish()
-            if np.ndim(total):
-                yield _partial_sum(total)
+                finish(number)
+            return total
 
-        partials, count = map_batches(self._rows, run_shards, _PARTIAL_SUM), self.n_tasks
-        while count > FAN_IN:
-            count = ceil(count / FAN_IN)
-            partials = map_batches(partials.repartition(count, "task"), _add_up, _PARTIAL_SUM)
-        return sum(np.frombuffer(row["total"]) for row in partials.collect())
+        return sum_tasks(self._rounds[number], self.n_tasks, run_shards)
 
     def close(self) -> None:
-        self._rows.unpersist()
+        self._cleanup.close()
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        dealt = rows.repartitionById(self.n_tasks, (F.col("shard") % self.n_tasks).cast("int"))
+        return dealt.sortWithinPartitions("shard", F.xxhash64("pair_id"), "pair_id")
 
 
 @contextmanager
 def sharded(
-    samples: DataFrame, splits: Sequence[str] = SPLITS, local_pairs: int = LOCAL_PAIRS
+    samples: DataFrame,
+    splits: Sequence[str] = SPLITS,
+    local_pairs: int = LOCAL_PAIRS,
+    exchanges: int | None = None,
 ) -> Iterator[list[Shards]]:
     """The shards of each split of ``samples``, for the length of a ``with`` block.
 
     The rows are counted first, which moves no pixels through any join that ``samples`` has. Test
-    pairs feed no local model, so their shards are whole blocks, in which more images recur.
+    pairs feed no local model, so they form one round of whole blocks, in which more images recur.
     """
     counts = dict(samples.where(F.col("split").isin(*splits)).groupBy("split").count().collect())
 
     def shards_of(split: str) -> Shards:
-        rows = samples.where(F.col("split") == split).drop("split", "left_id", "right_id")
-        return Shards(rows, counts.get(split, 0), BLOCK_ROWS if split == "test" else local_pairs)
+        dealing = (BLOCK_ROWS, 1) if split == "test" else (local_pairs, exchanges)
+        return Shards(pairs_of(samples, split), counts.get(split, 0), *dealing)
 
     dealt = run_together(samples.sparkSession, *(partial(shards_of, split) for split in splits))
     with ExitStack() as stack:
         yield [stack.enter_context(closing(shards)) for shards in dealt]
 
 
-def _blocks(batches: Batches, size: int) -> Blocks:
-    """Cut rows at fixed positions, so that nothing depends on how Spark happens to batch them."""
-    pending, n_rows = [], 0
-    for batch in batches:
-        pending.append(batch)
-        n_rows += len(batch)
-        while n_rows >= size:
-            table = pa.Table.from_batches(pending)
-            yield table[:size]
-            pending, n_rows = table[size:].to_batches(), n_rows - size
-    if n_rows:
-        yield pa.Table.from_batches(pending)
-
-
-def _add_up(batches: Batches) -> Batches:
-    rows = sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist())
-    if rows:
-        yield _partial_sum(sum(np.frombuffer(total) for _, total in rows))
-
-
-def _partial_sum(values: np.ndarray) -> pa.RecordBatch:
-    total = np.asarray(values, np.float64).tobytes()
-    return pa.record_batch({"task": [TaskContext.get().partitionId()], "total": [total]})
+def pairs_of(samples: DataFrame, split: str) -> DataFrame:
+    """A split's samples, with only what is learnt from."""
+    return samples.where(F.col("split") == split).drop("split", "left_id", "right_id")
