@@ -23,7 +23,11 @@ def host_of(url: Column | str) -> Column:
 
 
 def drop_boilerplate_lines(
-    pages: DataFrame, site: Column | str = "source", max_ratio: float = 0.01, min_pages: int = 3
+    pages: DataFrame,
+    site: Column | str = "source",
+    max_ratio: float = 0.01,
+    min_pages: int = 3,
+    copies_once: bool = False,
 ) -> DataFrame:
     """``pages`` with the boilerplate taken out of ``text``, plus ``n_lines`` and ``n_dropped``.
 
@@ -31,33 +35,45 @@ def drop_boilerplate_lines(
     ``min_pages`` of them, which protects very small sites. Lines end at ``\\n`` and are compared
     without the white space around them; a page counts once however often it has the line.
 
+    Repeated rows are so many pages, which can make a much copied article boilerplate as a whole.
+    With ``copies_once``, the pages of a site that have the same set of lines count as one.
+
     No row is dropped, and a page of nothing but boilerplate becomes empty. Blank lines stay. A null
-    text stays null, and like an empty one is a page of no lines. Null sites form one site, and
-    repeated rows are so many pages.
+    text stays null, and like an empty one is a page of no lines; a very long one is cleaned whole.
+    Null sites form one site, and an empty table stays empty. Other columns pass through, unless
+    they have the name of a result.
     """
-    marked, cleaned, scratch = _clean(pages, site, max_ratio, min_pages)
+    marked, cleaned, scratch = _clean(pages, site, max_ratio, min_pages, copies_once)
     return with_fields(marked, cleaned).drop(scratch)
 
 
 def strip_boilerplate(
-    pages: DataFrame, site: Column | str = "source", max_ratio: float = 0.01, min_pages: int = 3
+    pages: DataFrame,
+    site: Column | str = "source",
+    max_ratio: float = 0.01,
+    min_pages: int = 3,
+    copies_once: bool = False,
 ) -> DataFrame:
     """``drop_boilerplate_lines`` that changes ``text`` and no other column."""
-    marked, cleaned, scratch = _clean(pages, site, max_ratio, min_pages)
+    marked, cleaned, scratch = _clean(pages, site, max_ratio, min_pages, copies_once)
     return marked.withColumn("text", cleaned["text"]).drop(scratch)
 
 
 def boilerplate_lines(
-    pages: DataFrame, site: Column | str, max_ratio: float, min_pages: int
+    pages: DataFrame, site: Column | str, max_ratio: float, min_pages: int, copies_once: bool
 ) -> DataFrame:
     """The hashed ``site`` and ``hash`` of each such line, its ``n_pages`` and their ``ratio``.
 
     Only hashes are shuffled, and every task counts its own first, so no site or line is too hot.
     """
-    totals = pages.groupBy(F.xxhash64(site).alias("site")).agg(F.count("*").alias("site_pages"))
+    site = F.xxhash64(site).alias("site")
     hashes = F.array_distinct(F.array_compact(F.transform(_lines(), _hash_of)))
+    if copies_once:
+        pages = stored(pages.select(site, F.sort_array(hashes).alias("hashes")).distinct())
+        site, hashes = pages.columns
+    totals = pages.groupBy(site).agg(F.count("*").alias("site_pages"))
     frequent = (
-        pages.select(F.xxhash64(site).alias("site"), F.explode(hashes).alias("hash"))
+        pages.select(site, F.explode(hashes).alias("hash"))
         .groupBy("site", "hash")
         .agg(F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= min_pages)
@@ -70,12 +86,12 @@ def boilerplate_lines(
 
 
 def _clean(
-    pages: DataFrame, site: Column | str, max_ratio: float, min_pages: int
+    pages: DataFrame, site: Column | str, max_ratio: float, min_pages: int, copies_once: bool
 ) -> tuple[DataFrame, Column, str]:
     """``pages`` with a scratch column, the result as a struct, and that column's name."""
     if max_ratio <= 0:
         raise ValueError("max_ratio must be positive, since it bounds a site's boilerplate")
-    boilerplate = boilerplate_lines(pages, site, max_ratio, min_pages).groupBy("site")
+    boilerplate = boilerplate_lines(pages, site, max_ratio, min_pages, copies_once).groupBy("site")
     by_site = stored(boilerplate.agg(F.sort_array(F.collect_list("hash")).alias("hashes")))
 
     keys = F.xxhash64(site).alias("site"), row_key().alias("key")
