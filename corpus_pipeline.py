@@ -12,6 +12,7 @@ from twinsight.__main__ import main
 from twinsight.llm.decontamination import decontaminate
 from twinsight.llm.line_dedup import strip_boilerplate
 from twinsight.llm.recipe import MIN_QUALITY, quality_model, source_mix
+from twinsight.llm.rows import spare_name
 from twinsight.llm.simhash import drop_near_duplicates
 from twinsight.llm.tables import read_corpus, read_text_table
 from twinsight.session import job_folder
@@ -25,8 +26,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's boilerplate lines out of its texts, and count the characters again."""
-    return strip_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Take each source's boilerplate lines out of its texts.
+
+    Copies of a page count once, so the next stage finds them whole and keeps one. Where ``n_chars``
+    held the length of a text, it holds the new length.
+    """
+    kind = dict(docs.dtypes).get("n_chars")
+    if kind not in ("int", "bigint"):
+        return strip_boilerplate(docs, copies_once=True)
+    is_count, length = spare_name(docs, "is_count"), F.length("text").cast(kind)
+    marked = docs.withColumn(is_count, F.col("n_chars") == length)
+    n_chars = F.when(F.col(is_count), length).otherwise(F.col("n_chars"))
+    return strip_boilerplate(marked, copies_once=True).withColumn("n_chars", n_chars).drop(is_count)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
