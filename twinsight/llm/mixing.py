@@ -5,6 +5,9 @@ time is the words its source has delivered by its end, divided by the source's w
 that time, every prefix of the stream follows the weights, and a source that runs out leaves its
 share to the others. The mix is the prefix that fills the budget.
 
+A long document that cannot finish before the cut would hold up its whole source. So from the first
+copy that overruns its source's target, the long copies wait behind the short ones.
+
 Only ids and sizes are sorted. Running totals are taken range by range, so a source may be of any
 size, and the sources stay a table, so there may be any number of them.
 """
@@ -23,6 +26,9 @@ from twinsight.operators.ordering import number_rows, totals_before, totals_in_r
 # Adds ``weight`` to a table with one row per ``source``, whose ``queue`` sorts by name, null last.
 Weighting = Callable[[DataFrame], DataFrame]
 
+# A copy is long if it is larger than one in so many parts of what its source then lacks.
+LONG_PARTS = 20
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -74,10 +80,13 @@ def plan_mix(
 ) -> Mix:
     """Take ``budget`` times the words of ``docs``, reading no source over ``max_epochs`` times.
 
-    Documents are taken whole, so a source misses its target by up to about one document; the last
-    one is taken if most of it fits. The order depends on the rows and ``seed`` alone, with ties in
-    time going by source. Null sources form one source. A null or empty text has size 0 and is never
-    taken. Rows that are equal in id, source and text are one document.
+    Documents are taken whole, so a source misses its target by about one short document; the last
+    one is taken if most of it fits, and a very long one only if its source has room. The order
+    depends on the rows and ``seed`` alone, with ties in time going by source.
+
+    Null sources form one source. A null or empty text has size 0 and is never taken, and an empty
+    table gives an empty mix. Rows that are equal in id, source and text are one document. Other
+    columns pass through ``Mix.rows``, unless they have the name of a result.
     """
     size = F.regexp_count(text_or_empty(), F.lit(SPACED_WORD)).cast("long")
     sizes = docs.select(_key().alias("key"), _queue().alias("queue"), size.alias("size"))
@@ -92,8 +101,9 @@ def plan_mix(
     copies = documents.where("size > 0 AND weight > 0").select("*", epochs)
     shuffle = draw_key(seed, "mix", "key", "epoch")
     queued = totals_in_random_order(copies, ["queue", "epoch"], shuffle, ["key"], {"sent": "size"})
-    finish = "(epoch * source_size + sent + size) / weight AS finish"
-    timed = queued.selectExpr("key", "queue", "epoch", "size", finish)
+    queued = queued.withColumn("sent", F.expr("epoch * source_size + sent"))
+    queued = _long_copies_last(stored(queued.drop("source", "source_size")))
+    timed = queued.selectExpr("key", "queue", "epoch", "size", "(sent + size) / weight AS finish")
     stream = totals_before(timed, [], ["finish", "queue"], {"word_offset": "size"})
     stream = stream.where(F.col("word_offset") + F.col("size") / 2 <= words)
     return Mix(
@@ -102,6 +112,17 @@ def plan_mix(
     )
 
 
+def _long_copies_last(queued: DataFrame) -> DataFrame:
+    """Requeue the copies that end beyond the target: short ones as they were, then all by size."""
+    overruns = F.col("sent") + F.col("size") > F.col("target")
+    late = queued.where(overruns)
+    late = look_up(late, stored(late.groupBy("queue").agg(F.min("sent").alias("start"))), "queue")
+    late = late.withColumn("bulk", F.expr(f"greatest(size, (target - start) / {LONG_PARTS})"))
+    late = totals_before(late, ["queue"], ["bulk", "sent"], {"ahead": "size"})
+    late = late.withColumn("sent", F.col("start") + F.col("ahead"))
+    return queued.where(~overruns).union(late.select(queued.columns))
+
+
 def _queue() -> Column:
     """The source as a key that is never null, and sorts the null source last."""
     return F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
