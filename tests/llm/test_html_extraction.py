@@ -5,37 +5,31 @@ import re
 from random import Random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import corpora
+from tests.llm.layouts import MENU, PAGES, RENAMINGS, STORY
 from twinsight.llm import queries
-from twinsight.llm.html_extraction import extract_main_text, main_texts, train_labeller
+from twinsight.llm.html_extraction import (
+    LAYOUTS,
+    STEPS,
+    extract_main_text,
+    main_texts,
+    train_labeller,
+)
 from twinsight.llm.kernels.block_features import block_features
 from twinsight.llm.kernels.html_blocks import leaf_blocks
 from twinsight.llm.kernels.lstm import Labeller
 from twinsight.llm.page_layouts import laid_out_page
 
-# A made-up article, and made-up pages around it.
-STORY = ["Harbour reopens", *(" ".join(corpora.prose(n, 60).split()) + "." for n in range(3))]
-MENU = "<ul>" + "<li><a href=/>Section</a>" * 5 + "</ul>"
-PAGES = [
-    """<header><h1>Daily</h1><nav>{menu}</nav></header><div id=cookieNotice>We use cookies.</div>
-    <main><article><h1>{0}</h1><p>{1}<div class="ad-slot">Buy now.</div><p>{2}<p>{3}</article>
-    <section id=comments><h3>Replies</h3><article><p>{2}</p></article></section></main>
-    <aside><p>About us and all that we do.</aside><footer>&copy; Daily</footer>""",
-    """<div class=topbar>{menu}</div><div class="content has-sidebar"><div class=post-body>
-    <h2>{0}</h2><div>{1}</div><div>{2}</div><div>{3}</div></div><form><p>Sign up today.</form>
-    <div class=comment-list><div><p>{1}</div></div></div><div class=site-footer>Contact us.""",
-    """<div>{menu}</div><table><tr><td>{menu}<td><h1>{0}</h1><p>{1}<p>{2}<p>{3}</table>
-    <div>Daily Ltd, 1 Quay Street</div>""",
-]
-
 
 @pytest.fixture(scope="module")
 def labeller():
-    return train_labeller([f"<p>{corpora.prose(9, 5000)}"], layouts=1500, steps=300, seed=0)
+    return train_labeller([f"<p>{corpora.prose(9, 5000)}"], LAYOUTS, STEPS, seed=0)
 
 
 @pytest.mark.parametrize(
@@ -78,9 +72,30 @@ def test_a_block_sees_its_whole_page_and_no_other():
     assert (before != after).tolist() == [False] * 2 + [True] * 5 + [False] * 2
 
 
-def test_hand_written_layouts(labeller):
-    pages = [page.format(*STORY, menu=MENU) for page in PAGES]
-    assert main_texts(pages, labeller) == ["\n".join(STORY)] * len(PAGES)
+def test_logits_equal_those_of_a_plain_loop():
+    rng, lengths = np.random.default_rng(1), [4, 0, 1, 7]
+    model = Labeller(*(w + rng.normal(0, 0.3, w.shape) for w in Labeller.random(5, 6, 3, rng)))
+    features, expected = rng.normal(size=(sum(lengths), 5)), []
+
+    def states(inputs, direction: int):
+        state = cell = np.zeros(3)
+        for x in inputs:
+            gates = x @ model.from_input[direction] + state @ model.from_state[direction]
+            *switches, candidate = np.split(gates + model.gate_bias[direction, 0], 4)
+            let_in, keep, let_out = 1 / (1 + np.exp(np.negative(switches)))
+            cell = keep * cell + let_in * np.tanh(candidate)
+            yield (state := let_out * np.tanh(cell))
+
+    for page in np.split(features, np.cumsum(lengths)[:-1]):
+        inputs = [np.maximum(x @ model.embedding + model.embedding_bias, 0) for x in page]
+        seen = zip(inputs, states(inputs, 0), list(states(inputs[::-1], 1))[::-1])
+        expected += [np.concatenate(parts) @ model.output + model.output_bias[0] for parts in seen]
+    assert model.logits(features, np.array(lengths)) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("name", PAGES)
+def test_hand_written_layouts(labeller, name):
+    assert main_texts([PAGES[name]], labeller) == ["\n".join(STORY)]
 
 
 def test_accuracy_on_unseen_layouts(labeller):
@@ -106,11 +121,27 @@ def test_odd_pages(spark, labeller):
     corpora.assert_passes_through(result)
 
 
+def article_of(page: str) -> str:
+    article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    blocks = (" ".join(html.unescape(block).split()) for block in re.split("<.*?>", article))
+    return "\n".join(filter(None, blocks))
+
+
 def test_report_gives_each_article(spark, data_root):
     folder, expected = str(data_root / "sf0.1"), []
     for page in corpora.table(folder, "pages"):
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<.*?>", article))
-        text = "\n".join(filter(None, blocks))
+        text = article_of(page["html"])
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert sorted(queries.main_text(spark, folder).collect()) == sorted(expected)
+
+
+def test_report_keeps_articles_under_misleading_names(spark, corpus_dir, tmp_path):
+    expected = dict.fromkeys(PAGES.values(), "\n".join(STORY))
+    for number, row in enumerate(corpora.table(corpus_dir, "pages")):
+        start, end = RENAMINGS[number % 3] if number < 75 else ("<article>", "</article>")
+        renamed = row["html"].replace("</article>", end).replace("<article>", start)
+        expected[renamed] = article_of(row["html"])
+    pages = [{"page_id": number, "url": "", "html": page} for number, page in enumerate(expected)]
+    pq.write_table(pa.Table.from_pylist(pages), tmp_path / "pages.parquet")
+    found = sorted(queries.main_text(spark, str(tmp_path)).collect())
+    assert [row["text"] for row in found] == list(expected.values())

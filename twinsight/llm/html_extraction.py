@@ -21,7 +21,7 @@ from twinsight.llm.columns import text_or_empty
 from twinsight.llm.kernels.arrays import offsets_of, portions
 from twinsight.llm.kernels.batches import byte_lengths
 from twinsight.llm.kernels.block_features import N_FEATURES, block_features
-from twinsight.llm.kernels.html_blocks import PATH_BITS, ZONE_WORDS, Block, leaf_blocks
+from twinsight.llm.kernels.html_blocks import SIDE_ZONES, TAG_BITS, ZONE_BITS, Block, leaf_blocks
 from twinsight.llm.kernels.lstm import Labeller, train
 from twinsight.llm.page_layouts import laid_out_page
 from twinsight.llm.stop_words import STOP_WORDS
@@ -30,18 +30,22 @@ from twinsight.session import apply_defaults
 EMBEDDING_WIDTH = 32
 HIDDEN_UNITS = 16
 
+# Generated pages to learn from, and updates of the weights.
+LAYOUTS = 2000
+STEPS = 600
+
 # Bytes of HTML that a task labels in one step.
 BLOCK_BYTES = 1 << 20
 
-_AROUND_THE_ARTICLE = sum(map(PATH_BITS.get, ZONE_WORDS.keys() - {"article", "main", "header"}))
+_AROUND_THE_ARTICLE = SIDE_ZONES - ZONE_BITS["header"]
 
 
 def fit_block_labeller(
     pages: DataFrame,
     sample_pages: int = 200,
     max_sample_bytes: int = 256 << 10,
-    layouts: int = 1500,
-    steps: int = 300,
+    layouts: int = LAYOUTS,
+    steps: int = STEPS,
     seed: int = 0,
 ) -> Labeller:
     """Train on at most ``sample_pages`` different pages of up to ``max_sample_bytes`` each.
@@ -67,7 +71,7 @@ def train_labeller(sample: Sequence[str], layouts: int, steps: int, seed: int) -
     words = [word for page in read for block in page for word in block.text.split()]
     words += STOP_WORDS * 4
     shuffler, rng = Random(seed), np.random.default_rng(seed)
-    labelled = [(page, labels) for page in read if any(labels := _labels_by_markup(page))]
+    labelled = [(page, labels) for page in read if 1 in (labels := _labels_by_markup(page))]
     labelled += [laid_out_page(words, shuffler) for _ in range(layouts)]
 
     pages, labels = zip(*(example for example in labelled if example[0]), strict=True)
@@ -83,7 +87,8 @@ def extract_main_text(pages: DataFrame, labeller: Labeller) -> DataFrame:
     Character references are decoded, and white space within a block becomes one space; ``<br>``
     ends a block. Scripts, styles, controls and hidden elements are never text. Pages are read
     whole, however long or broken. A null or empty page, or one without an article, gives an empty
-    text. Repeated rows get the same result.
+    text. Repeated rows get the same result, and an empty table stays empty. Other columns pass
+    through, except that ``text`` is replaced.
     """
     apply_defaults(pages.sparkSession)
 
@@ -103,11 +108,14 @@ def main_texts(html: Sequence[str], labeller: Labeller) -> list[str]:
     return ["\n".join([block.text for block in page if next(is_main)]) for page in pages]
 
 
-def _labels_by_markup(page: Sequence[Block]) -> list[bool]:
-    """The blocks that lie in the article, or else in the main part, and in no zone around it."""
-    for zone in ("article", "main"):
-        wanted = PATH_BITS[zone]
-        labels = [block.path & (wanted | _AROUND_THE_ARTICLE) == wanted for block in page]
-        if any(labels):
-            break
-    return labels
+def _labels_by_markup(page: Sequence[Block]) -> list[float]:
+    """1 for the blocks in the article, or else in the main part, and 0 for those outside.
+
+    A block inside that some name also puts beside the article may be either, and gets no label.
+    """
+    marks = (bits[zone] for zone in ("article", "main") for bits in (TAG_BITS, ZONE_BITS))
+    wanted = next((mark for mark in marks if any(block.path & mark for block in page)), 0)
+    return [
+        0 if not block.path & wanted else np.nan if block.path & _AROUND_THE_ARTICLE else 1
+        for block in page
+    ]

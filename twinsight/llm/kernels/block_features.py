@@ -3,17 +3,22 @@
 import zlib
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 
 from twinsight.llm.kernels.arrays import owners
-from twinsight.llm.kernels.html_blocks import PATH_BITS, ZONE_WORDS, Block
+from twinsight.llm.kernels.html_blocks import TAG_BITS, ZONE_BITS, Block, Region
 from twinsight.llm.kernels.words import BARE, split_words
 
 WORD_BUCKETS = 64
 N_SHAPES = 8
-N_FEATURES = len(PATH_BITS) + len(ZONE_WORDS) + WORD_BUCKETS + N_SHAPES + 1
+N_EXTENTS = 6
+N_FEATURES = len(TAG_BITS) + 3 * len(ZONE_BITS) + WORD_BUCKETS + N_SHAPES + N_EXTENTS + 1
+
+_HEADINGS = sum(TAG_BITS[f"h{level}"] for level in range(1, 7))
 
 
 def block_features(pages: Sequence[Sequence[Block]]) -> np.ndarray:
@@ -21,11 +26,14 @@ def block_features(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     blocks = [block for page in pages for block in page]
     words, counts = split_words(pa.array([block.text for block in blocks], pa.large_string()), BARE)
     shapes = np.array([shape for page in pages for shape in _shapes(page)]).reshape(-1, N_SHAPES)
+    extents = np.array([sizes for page in pages for sizes in _extents(page)]).reshape(-1, N_EXTENTS)
     columns = [
-        _bits([block.path for block in blocks], len(PATH_BITS)),
-        _bits([block.zone for block in blocks], len(ZONE_WORDS)),
+        _bits([block.path for block in blocks], len(ZONE_BITS) + len(TAG_BITS)),
+        _bits([block.zone for block in blocks], len(ZONE_BITS)),
+        _bits([block.side.zones if block.side else 0 for block in blocks], len(ZONE_BITS)),
         _hashed_words(words, counts),
         shapes,
+        extents,
         np.tanh(np.log1p(counts) / 4)[:, None],
     ]
     return np.hstack(columns, dtype=np.float32, casting="unsafe")
@@ -75,3 +83,31 @@ def _shapes(page: Sequence[Block]) -> list[tuple[float, ...]]:
         )
         depth_before = block.container.depth
     return shapes
+
+
+def _extents(page: Sequence[Block]) -> list[tuple[float, ...]]:
+    """How much each block's ``side`` element holds of the page, and of the story around it.
+
+    Whatever it is called, an element with the headline or all of the story in it is no sidebar.
+    """
+
+    def running(values) -> list[float]:
+        return [0, *accumulate(values)]
+
+    def within(totals: list[float], region: Region) -> float:
+        return totals[-1 if region.end is None else region.end] - totals[region.first]
+
+    prose = running(len(b.text) * (1 - b.link_share) * (not b.path & _HEADINGS) for b in page)
+    headlines = running(bool(block.path & TAG_BITS["h1"]) for block in page)
+    opening = next((n for n, block in enumerate(page) if block.path & ZONE_BITS["article"]), -1)
+
+    @cache
+    def extents(side: Region | None) -> tuple[float, ...]:
+        if side is None:
+            return (0,) * N_EXTENTS
+        own, story = within(prose, side), side.story and within(prose, side.story)
+        of_page, of_story = own / (prose[-1] + 1), own / story if story else 0
+        has_opening = opening in range(len(page))[side.first : side.end]
+        return 1, of_page, of_story, of_story > 0.98, within(headlines, side) > 0, has_opening
+
+    return [extents(block.side) for block in page]

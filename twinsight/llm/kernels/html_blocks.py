@@ -43,13 +43,18 @@ ZONE_WORDS = {
     "links": "popular recommended related share sharing social tags teaser trending",
     "byline": "author byline dateline meta",
 }
-PATH_TAGS = """a address blockquote dl div figure h1 h2 h3 h4 h5 h6 label li p pre section small
-    table time""".split()
+PATH_TAGS = """a address article aside blockquote dl div figure footer form h1 h2 h3 h4 h5 h6 header
+    label li main nav p pre section small table time""".split()
 
-# A tag path is a set of these features, held as the bits of an integer.
-PATH_BITS = {name: 1 << bit for bit, name in enumerate([*ZONE_WORDS, *PATH_TAGS])}
+# A tag path is a set of zones and tags, held as the bits of an integer. A tag thus says more than
+# a class word for the same zone, which sites also use for states, styles and layout.
+ZONE_BITS = {zone: 1 << bit for bit, zone in enumerate(ZONE_WORDS)}
+TAG_BITS = {tag: 1 << bit for bit, tag in enumerate(PATH_TAGS, len(ZONE_BITS))}
 
-_ZONE_OF = {word: PATH_BITS[zone] for zone, words in ZONE_WORDS.items() for word in words.split()}
+STORY_ZONES = ZONE_BITS["article"] | ZONE_BITS["main"]
+SIDE_ZONES = sum(ZONE_BITS.values()) - STORY_ZONES
+
+_ZONE_OF = {word: ZONE_BITS[zone] for zone, words in ZONE_WORDS.items() for word in words.split()}
 _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop", "aria-label"})
 _NOT_A_ZONE = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -67,10 +72,21 @@ class Container:
     end: int | None = None
 
 
+@dataclass(slots=True, eq=False)
+class Region:
+    """An element that announces ``zones``: its blocks, and the article or main part around it."""
+
+    zones: int
+    story: "Region | None"
+    first: int
+    end: int | None = None
+
+
 @dataclass(slots=True)
 class Block:
-    """``zone`` is the innermost one of ``path``. ``joint`` is the depth of the deepest container
-    that this block shares with the one before it."""
+    """``zone`` is the innermost one of ``path``, and ``side`` the innermost element that claims to
+    lie beside the article. ``joint`` is the depth of the deepest container that this block shares
+    with the one before it."""
 
     text: str
     path: int
@@ -78,6 +94,7 @@ class Block:
     link_share: float
     container: Container
     joint: int
+    side: Region | None
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -97,6 +114,10 @@ class _Open:
     unread: bool
     container: Container
     block_level: int
+    level: int = 0
+    region: Region | None = None
+    story: Region | None = None
+    side: Region | None = None
 
 
 class _BlockReader(HTMLParser):
@@ -106,6 +127,7 @@ class _BlockReader(HTMLParser):
         self._stack = [_Open("", 0, 0, False, Container(None, 0, 0), 0)]
         self._n_open = Counter()
         self._pieces, self._path, self._zone, self._linked, self._joint = [], -1, 0, 0, 0
+        self._outermost: _Open | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in BLOCK_TAGS
@@ -125,9 +147,12 @@ class _BlockReader(HTMLParser):
         if is_block:
             container = Container(container, container.depth + 1, len(self.blocks))
             level = len(self._stack)
-        path = outer.path | zone | PATH_BITS.get(tag, 0)
-        unread = unread or outer.unread
-        self._stack.append(_Open(tag, path, zone or outer.zone, unread, container, level))
+        path, unread = outer.path | zone | TAG_BITS.get(tag, 0), unread or outer.unread
+        element = _Open(tag, path, zone or outer.zone, unread, container, level, len(self._stack))
+        element.region = Region(zone, outer.story, len(self.blocks)) if zone else None
+        element.story = element.region if zone & STORY_ZONES else outer.story
+        element.side = element.region if zone & SIDE_ZONES else outer.side
+        self._stack.append(element)
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -145,7 +170,9 @@ class _BlockReader(HTMLParser):
         if not data.isspace():
             self._path &= inner.path
             self._zone |= inner.zone
-            if inner.path & PATH_BITS["a"]:
+            if self._outermost is None or inner.level < self._outermost.level:
+                self._outermost = inner
+            if inner.path & TAG_BITS["a"]:
                 self._linked += len(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -157,10 +184,10 @@ class _BlockReader(HTMLParser):
             return
         if text := " ".join("".join(self._pieces).split()):
             container, link_share = self._stack[-1].container, min(self._linked / len(text), 1.0)
-            zone = self._zone & self._path
-            self.blocks.append(Block(text, self._path, zone, link_share, container, self._joint))
+            path, zone, side = self._path, self._zone & self._path, self._outermost.side
+            self.blocks.append(Block(text, path, zone, link_share, container, self._joint, side))
             self._joint = container.depth
-        self._pieces, self._path, self._zone, self._linked = [], -1, 0, 0
+        self._pieces, self._path, self._zone, self._linked, self._outermost = [], -1, 0, 0, None
 
     def _end_implied(self, tag: str) -> None:
         ended = ENDED_BY.get(tag, ("p",))
@@ -177,6 +204,8 @@ class _BlockReader(HTMLParser):
                 self.end_block()
             element.container.end = len(self.blocks)
             self._joint = min(self._joint, element.container.depth - 1)
+        if element.region:
+            element.region.end = len(self.blocks) + (self._outermost is not None)
         self._n_open[self._stack.pop().tag] -= 1
         return element.tag
 

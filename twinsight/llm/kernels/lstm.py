@@ -50,10 +50,11 @@ class Labeller(NamedTuple):
     def loss_and_gradient(
         self, features: np.ndarray, lengths: np.ndarray, labels: np.ndarray
     ) -> tuple[float, "Labeller"]:
-        """Of the mean cross-entropy, by back-propagation through time."""
+        """Of the mean cross-entropy, by back-propagation through time. NaN labels cost nothing."""
         done = _Pass(self, features, lengths)
-        loss = np.mean(np.logaddexp(0, done.logits) - labels * done.logits)
-        return float(loss), done.backward((_sigmoid(done.logits) - labels) / len(labels))
+        loss = np.nansum(np.logaddexp(0, done.logits) - labels * done.logits) / len(labels)
+        errors = np.nan_to_num(_sigmoid(done.logits) - labels)
+        return float(loss), done.backward(errors / len(labels))
 
 
 def train(

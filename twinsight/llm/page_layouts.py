@@ -1,7 +1,8 @@
 """Data augmentation for the block labeller: a corpus's own words, set in many page layouts.
 
 A crawl's sample shows few layouts, and tells where the article is only where the markup says so.
-Here the article is known by construction, also on pages whose markup says little or nothing.
+Here the article is known by construction, also on pages whose markup says little or nothing, or
+misleads: sites put their articles into "widgets" and forms, and call their comments "content".
 """
 
 from collections.abc import Callable, Sequence
@@ -23,6 +24,9 @@ _ZONE_TAGS = {
     "form": "form",
 }
 
+_STORY_ZONES = ("article", "main")
+_SIDE_ZONES = tuple(zone for zone in ZONE_WORDS if zone not in _STORY_ZONES)
+
 
 def laid_out_page(words: Sequence[str], rng: Random) -> tuple[list[Block], list[bool]]:
     """The blocks of a random page filled with runs of ``words``, and which are the article."""
@@ -38,6 +42,7 @@ class _Layout:
         self.words, self.rng = words, rng
         self.named_share = rng.choice([0.0, 0.7, 1.0, 1.0, 1.0])
         self.semantic_share = rng.choice([0.0, 0.5, 1.0])
+        self.misleading_share = rng.choice([0.0, 0.3, 0.5]) * (self.named_share == 1)
         self.short_share = rng.choice([0.1, 0.2, 0.9])
         self.paragraph_tag = rng.choice(["p", "p", "p", "div", "br"])
 
@@ -50,7 +55,7 @@ class _Layout:
         body = (
             self.some(0.5, self.masthead, self.menu, self.notice, self.advert)
             + self.some(0.2, self.sidebar)
-            + column
+            + self.disguised(column)
             + self.some(0.25, self.sidebar, self.comments, self.form)
             + self.some(0.8, self.footer)
             + self.some(0.2, self.notice)
@@ -58,7 +63,7 @@ class _Layout:
         if self.chance(0.12):
             return self.rng.choice([story, self.passages(), self.paragraph(), self.kept(1, 60)])
         wrappers = ["{}"] * 6 + ["<div>{}</div>"] * 4 + ["<table><tr><td>{}</table>"]
-        return self.rng.choice(wrappers).format(body)
+        return self.disguised(self.rng.choice(wrappers).format(body))
 
     def article(self) -> str:
         title = f"<h1>{self.kept(2, 14)}</h1>" if self.chance(0.7) else ""
@@ -67,13 +72,16 @@ class _Layout:
         if self.chance(0.25):
             title = self.zone("header", title)
         passages = self.passages()
-        if self.named_share == 1:
+        if self.chance(self.misleading_share / 2):
+            passages = f'<div class="{self.words_for(_SIDE_ZONES)}">{passages}</div>'
+        elif self.named_share == 1:
             asides = self.advert, self.related, self.sidebar, self.form, self.notice, self.menu
             passages += self.some(0.1, *asides) + self.some(0.6, self.passages)
             passages += self.some(0.15, self.footer, self.comments, self.related)
         if self.chance(0.3):
             passages = self.zone(self.rng.choice(["main", "article"]), passages)
-        return self.zone(self.rng.choice(["article", "article", "main"]), title + passages)
+        story = self.disguised(title + passages)
+        return self.zone(self.rng.choice(["article", "article", "main"]), story)
 
     def passages(self) -> str:
         kinds = [self.paragraph] * 14 + [
@@ -139,10 +147,25 @@ class _Layout:
         """An element that says what it is by its tag, by its class, or not at all."""
         if not self.chance(self.named_share):
             return f"<div>{inner}</div>"
+        opposite = _SIDE_ZONES if name in _STORY_ZONES else _STORY_ZONES
+        classes = self.words_for(opposite) if self.chance(self.misleading_share) else ""
         if name in _ZONE_TAGS and self.chance(self.semantic_share):
-            return "<{0}>{1}</{0}>".format(_ZONE_TAGS[name], inner)
-        tag = self.rng.choice(["div", "div", "section"])
-        return f'<{tag} class="{ZONE_WORDS[name].split()[0]}">{inner}</{tag}>'
+            tag = _ZONE_TAGS[name]
+        else:
+            tag = self.rng.choice(["div", "div", "section"])
+            classes += f" {self.words_for([name])}"
+        return f'<{tag} class="{classes}">{inner}</{tag}>'
+
+    def disguised(self, inner: str) -> str:
+        """``inner``, perhaps in wrappers whose names would suit something beside the article."""
+        while self.chance(self.misleading_share):
+            wrapper = f'<div class="{self.words_for(_SIDE_ZONES)}">{{}}</div>'
+            inner = ("<form>{}</form>" if self.chance(0.2) else wrapper).format(inner)
+        return inner
+
+    def words_for(self, zones: Sequence[str]) -> str:
+        chosen = self.rng.choices(zones, k=self.rng.choice([1, 1, 2, 3]))
+        return " ".join(ZONE_WORDS[zone].split()[0] for zone in chosen)
 
     def item(self, inner: str) -> str:
         tags = ["div", "li", "article"] if self.named_share == 1 else ["div", "li"]
