@@ -1,20 +1,26 @@
 """The suffix-array search finds the same matches as comparing word by word."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm import corpora
-from twinsight.llm.decontamination import decontaminate, find_contamination
+from twinsight.llm.decontamination import decontaminate, find_contamination, find_matches
+from twinsight.llm.kernels import overlap
 from twinsight.llm.kernels.suffix_array import find_ranges, suffix_array
 from twinsight.session import temporary_defaults
 
 BENCHMARK = "item_id bigint, text string"
+TEXTS = st.lists(st.text("ab", max_size=25).map(" ".join), min_size=1, max_size=4)
 
 
-def matches_of(text, items):
+def matches_of(text, items, window=13):
     words, places = corpora.bare(text), defaultdict(list)
     for place, word in enumerate(words):
         places[word].append(place)
@@ -26,14 +32,21 @@ def matches_of(text, items):
                     continue
                 pairs = [a == b for a, b in zip(words[start : start + len(item)], item[offset:])]
                 length = [*pairs, False].index(False)
-                if length >= min(13, len(item)):
+                if length >= min(window, len(item)):
                     yield start, length, None if item_id is None else str(item_id), offset
 
 
-@pytest.mark.parametrize(("block_bytes", "broadcast"), [(1 << 20, True), (120, True), (120, False)])
-def test_matches_equal_brute_force(spark, request, block_bytes, broadcast):
-    if not broadcast:
-        request.getfixturevalue("nothing_is_small")
+def assert_summarises(row, matches):
+    hit = {start + step for start, length, *_ in matches for step in range(length)}
+    spans = [range(span["start"], span["end"]) for span in row["spans"]]
+    assert [place for span in spans for place in span] == sorted(hit)
+    assert (row["n_hit"], len(spans)) == (len(hit), sum(place - 1 not in hit for place in hit))
+    length, start = min(((-length, start) for start, length, *_ in matches), default=(0, None))
+    assert (row["longest_match"], row["longest_start"]) == (-length, start)
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 120])
+def test_matches_equal_brute_force(spark, block_bytes):
     # Made-up benchmark items.
     question = corpora.prose(77, 40).split()
     items = [
@@ -62,11 +75,44 @@ def test_matches_equal_brute_force(spark, request, block_bytes, broadcast):
     for row in found:
         matches, n_words = list(matches_of(row["text"], items)), len(corpora.bare(row["text"]))
         n_hit = len({start + step for start, length, *_ in matches for step in range(length)})
-        assert corpora.in_any_order(row["matches"]) == corpora.in_any_order(matches)
+        assert_summarises(row, matches)
         assert (row["n_words"], row["n_hit"]) == (n_words, n_hit)
         assert row["item_ids"] == sorted({match[2] for match in matches} - {None})
         assert row["contaminated"] == (n_hit > 0 and 20 * n_hit >= n_words)
-    corpora.assert_passes_through(result, ["n_words", "matches"])
+    corpora.assert_passes_through(result, ["n_words", "spans"])
+    located = find_matches(corpora.frame(spark, rows), benchmark, block_bytes=block_bytes).collect()
+    expected = [(doc_id, *match) for doc_id, text, _ in rows for match in matches_of(text, items)]
+    assert corpora.in_any_order(located) == corpora.in_any_order(expected)
+
+
+def block_of(items, window: int) -> overlap.Items:
+    columns = {"item_id": [str(key) for key, _ in items], "text": [text for _, text in items]}
+    return overlap.Items(pa.record_batch(columns), window)
+
+
+@settings(deadline=None, max_examples=300)
+@given(TEXTS, TEXTS, st.integers(1, 4))
+def test_summaries_of_repetitive_texts(texts, item_texts, window):
+    items = list(enumerate(item_texts))
+    blocks = [block_of(some, window) for some in (items[:2], items[2:]) if some]
+    rows = overlap.Shard(pa.array(texts), window).summary(blocks).to_pylist()
+    for text, row in zip(texts, rows, strict=True):
+        matches = list(matches_of(text, items, window))
+        assert_summarises(row, matches)
+        assert sorted(row["item_ids"]) == sorted({match[2] for match in matches})
+
+
+def test_a_prompt_of_many_items_repeated_in_a_page_takes_little_memory(monkeypatch):
+    prompt, sorts = " ".join(f"word{n}" for n in range(16)), []
+    items = [(n, f"{prompt} question {n}") for n in range(2000)]
+    blocks = [block_of(items[start::4], 13) for start in range(4)]
+    monkeypatch.setattr(overlap, "suffix_array", lambda *a: sorts.append(1) or suffix_array(*a))
+    tracemalloc.start()
+    (row,) = overlap.Shard(pa.array([f"{prompt} next " * 2000]), 13).summary(blocks).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (row["n_hit"], len(row["item_ids"]), row["longest_match"]) == (32_000, 2000, 16)
+    assert sorts == [1] and peak < 8 << 20
 
 
 def test_exactly_a_twentieth_is_too_much(spark):

@@ -4,40 +4,34 @@ Each task cuts its documents into shards and sorts the word suffixes of a shard.
 every benchmark item is then binary-searched in it, which gives all the places where the suffix's
 first words occur. Occurrences that continue each other are the longest verbatim matches.
 
-The corpus is never shuffled for the search. The benchmark goes to the tasks in blocks of bounded
-size, one pass over the corpus for each. Only documents that seem to have matches in a later block
-pass through a shuffle to meet them.
+The corpus is read once and never shuffled, and each shard is sorted once. The benchmark lies in the
+shared folder in blocks of bounded size, which pass by a shard one after another.
 """
 
-from collections.abc import Callable
-from functools import reduce
+import pickle
+from collections.abc import Iterator
+from functools import lru_cache
 from math import ceil
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsight.arrow import batch_udf
+from twinsight.arrow import Batches, batch_udf, map_batches
 from twinsight.llm.columns import bind, text_or_empty
-from twinsight.llm.kernels.arrays import expand, offsets_of, owners, portions
-from twinsight.llm.kernels.batches import byte_lengths
-from twinsight.llm.kernels.suffix_array import find_ranges, suffix_array
-from twinsight.llm.kernels.words import BARE, split_words
-from twinsight.llm.rows import attach, row_key, spare_name, stored, with_fields
-from twinsight.session import apply_defaults
+from twinsight.llm.kernels.arrays import portions
+from twinsight.llm.kernels.batches import by_size, byte_lengths
+from twinsight.llm.kernels.overlap import Items, Shard
+from twinsight.llm.rows import with_fields
+from twinsight.session import apply_defaults, shared_folder
+from twinsight.storage import Folder, NewFolder
 
 SHARD_BYTES = 4 << 20
 
-# Occurrences of benchmark suffixes that are looked at in one step.
-OCCURRENCE_BLOCK = 1 << 20
-
-_FOUND = """struct<n_words: long,
-    matches: array<struct<start: long, length: long, item_id: string, item_start: long>>>"""
-
-# Symbols that match nothing: the one around documents, and the one around or missing from items.
-_DOCUMENT_EDGE, _NO_WORD = 0, -1
+_SUMMARY = """struct<n_words: long, item_ids: array<string>, n_hit: long,
+    spans: array<struct<start: long, end: long>>, longest_match: long, longest_start: long>"""
+_MATCH = "start long, length long, item_id string, item_start long"
 
 
 def find_contamination(
@@ -49,20 +43,20 @@ def find_contamination(
 ) -> DataFrame:
     """``docs`` with what each shares with the ``item_id`` and ``text`` rows of ``benchmark``.
 
-    Words are compared without ASCII case and punctuation. A match takes ``window`` consecutive
-    words of an item, or all of a shorter one. The columns added are:
+    Words are compared without ASCII case and punctuation, and counted from 0. A match takes
+    ``window`` consecutive words of an item, or all of a shorter one. The columns added are:
 
-    - ``matches``: each longest verbatim match, with its ``start`` word from 0 and ``length``, and
-      the ``item_id`` (as text) and ``item_start`` that it comes from
-    - ``n_words``, and ``n_hit``, those inside any match
-    - ``item_ids``, distinct and sorted
+    - ``n_words``; ``n_hit``, those inside any match; and their ``spans``, from ``start`` to ``end``
+    - ``longest_match`` in words, and ``longest_start``, where the first such match begins
+    - ``item_ids``, as text, distinct and sorted
     - ``contaminated``: whether there are hits, and they make up at least ``min_share`` of the words
 
-    Null and empty texts have no words and match nothing, on either side. Repeated documents get the
-    same result, and repeated items count once. An item with a null id hits, but is not listed.
+    Null and empty texts have no words and match nothing, and very long ones are searched whole, on
+    either side. Repeated documents get the same result, and repeated items count once. An item with
+    a null id hits, but is not listed. An empty table stays empty, and an empty benchmark hits
+    nothing. Other columns pass through, unless they have the name of a result.
     """
-    docs, result, scratch = _search(docs, benchmark, window, min_share, block_bytes)
-    return with_fields(docs, result).drop(scratch)
+    return with_fields(docs, _verdict(_Benchmark(benchmark, window, block_bytes), min_share))
 
 
 def decontaminate(
@@ -73,130 +67,66 @@ def decontaminate(
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """The rows of ``docs`` that ``find_contamination`` does not call contaminated, unchanged."""
-    docs, result, scratch = _search(docs, benchmark, window, min_share, block_bytes)
-    return docs.where(~result["contaminated"]).drop(scratch)
-
-
-def _search(
-    docs: DataFrame, benchmark: DataFrame, window: int, min_share: float, block_bytes: int
-) -> tuple[DataFrame, Column, str]:
-    """``docs``, perhaps with a scratch column; the result as a struct; and that column's name."""
-    apply_defaults(docs.sparkSession)
-    items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
-    items = stored(items.distinct())
-    n_blocks = ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
-
-    def search(block: int) -> Column:
-        in_block = F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block
-        return _searcher(_Items(items.where(in_block).toArrow(), window))(text_or_empty())
-
-    # The first block is searched as the rows go by. The few matches of any others are joined in.
-    found, scratch = search(0), spare_name(docs, "more_matches")
-    if n_blocks > 1:
-        passes = (
-            stored(docs.select(row_key().alias("key"), F.explode(search(block)["matches"])))
-            for block in range(1, n_blocks)
-        )
-        others = reduce(DataFrame.union, passes).groupBy("key")
-        others = stored(others.agg(F.collect_set("col").alias("matches")))
-        docs = attach(docs, row_key(), others, scratch, "left", sparse=True)
-    more = F.coalesce(F.col(scratch)["matches"], F.array()) if n_blocks > 1 else F.array()
-
-    def judge(first: Column) -> Column:
-        matches = F.sort_array(F.concat(first["matches"], more))
-        return bind(matches, lambda ordered: _verdict(first["n_words"], ordered, min_share))
-
-    return docs, bind(found, judge), scratch
-
-
-def _verdict(n_words: Column, matches: Column, min_share: float) -> Column:
-    def cover(done: Column, match: Column) -> Column:
-        end = F.greatest(done["end"], match["start"] + match["length"])
-        words = done["words"] + end - F.greatest(done["end"], match["start"])
-        return F.struct(words.alias("words"), end.alias("end"))
-
-    nothing = F.expr("named_struct('words', 0L, 'end', 0L)")
-    n_hit = F.aggregate(matches, nothing, cover)["words"]
-    return F.struct(
-        n_words.alias("n_words"),
-        n_hit.alias("n_hit"),
-        matches.alias("matches"),
-        F.sort_array(F.array_distinct(F.array_compact(matches["item_id"]))).alias("item_ids"),
-        F.when(n_hit > 0, n_hit / n_words >= min_share).otherwise(False).alias("contaminated"),
-    )
-
-
-class _Items:
-    """A block of the benchmark as one sequence of words, and the suffixes to search for."""
-
-    def __init__(self, items: pa.Table, window: int):
-        words, counts = split_words(items["text"].combine_chunks(), BARE)
-        encoded = words.dictionary_encode()
-        self.ids, self.vocabulary = items["item_id"].combine_chunks(), encoded.dictionary
-        self.words, self.firsts = _with_edges(encoded.indices.to_numpy(), counts, _NO_WORD)
-        self.window = window
-
-        needed = np.minimum(counts, window)
-        self.item, self.starts = expand(self.firsts[:-1], (counts - needed + 1) * (counts > 0))
-        self.lengths = needed[self.item]
-
-    def spelled_in(self, vocabulary: pa.Array) -> np.ndarray:
-        """The words as the symbols of a shard with that vocabulary."""
-        known = pc.add(pc.index_in(self.vocabulary, value_set=vocabulary), 1)
-        return np.append(known.fill_null(_NO_WORD).to_numpy(), _NO_WORD)[self.words]
-
-
-def _searcher(items: _Items) -> Callable[[Column], Column]:
+    verdict = _verdict(_Benchmark(benchmark, window, block_bytes), min_share)
+    return docs.where(~verdict["contaminated"])
+
+
+def find_matches(
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, block_bytes: int = 8 << 20
+) -> DataFrame:
+    """A row for every longest verbatim match that lies behind ``find_contamination``.
+
+    It has the ``doc_id``, the ``start`` and ``length`` in words, and the ``item_id`` and
+    ``item_start`` that the match comes from.
+    """
+    blocks = _Benchmark(benchmark, window, block_bytes)
+
+    def match_shards(batches: Batches) -> Batches:
+        for batch in by_size(batches, "text", SHARD_BYTES):
+            shard = Shard(batch["text"], window)
+            for document, columns in (found for items in blocks for found in shard.matches(items)):
+                yield pa.record_batch({"doc_id": batch["doc_id"].take(document)} | columns)
+
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    return map_batches(texts, match_shards, f"doc_id {texts.dtypes[0][1]}, {_MATCH}")
+
+
+class _Benchmark:
+    """The distinct items, which executors prepare in blocks that any task can then go through."""
+
+    def __init__(self, benchmark: DataFrame, window: int, block_bytes: int):
+        apply_defaults(benchmark.sparkSession)
+        items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
+        n_tasks = ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
+        folder = NewFolder(shared_folder(benchmark.sparkSession), "benchmark").location
+
+        def prepare(batches: Batches) -> Batches:
+            for number, block in enumerate(by_size(batches, "text", block_bytes)):
+                name = f"{TaskContext.get().partitionId()}-{number}"
+                Folder(folder).write(name, pickle.dumps(Items(block, window)))
+                yield pa.record_batch({"name": [name]})
+
+        dealt = items.repartition(n_tasks, *items.columns).distinct()
+        self._names = [name for (name,) in map_batches(dealt, prepare, "name string").collect()]
+        self.window, self._folder = window, folder
+
+    def __iter__(self) -> Iterator[Items]:
+        return (_read_block(self._folder, name) for name in self._names)
+
+
+@lru_cache(maxsize=1)
+def _read_block(folder: str, name: str) -> Items:
+    return pickle.loads(Folder(folder).read(name))
+
+
+def _verdict(blocks: _Benchmark, min_share: float) -> Column:
     def search_shards(texts: pa.Array) -> pa.Array:
-        shards = portions(byte_lengths(texts), SHARD_BYTES)
-        return pa.concat_arrays([_search_shard(texts[rows], items) for rows in shards])
-
-    return batch_udf(search_shards, _FOUND)
-
-
-def _search_shard(texts: pa.Array, items: _Items) -> pa.StructArray:
-    words, counts = split_words(texts, BARE)
-    encoded = words.dictionary_encode()
-    symbols, firsts = _with_edges(encoded.indices.to_numpy() + 1, counts, _DOCUMENT_EDGE)
-    query = items.spelled_in(encoded.dictionary)
-    places, lengths, suffixes = _longest_matches(symbols, query, items)
-
-    document = owners(counts + 1)[places - 1]
-    item = items.item[suffixes]
-    fields = {
-        "start": places - firsts[document],
-        "length": lengths,
-        "item_id": items.ids.take(item),
-        "item_start": items.starts[suffixes] - items.firsts[item],
-    }
-    matches = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    lists = pa.ListArray.from_arrays(np.searchsorted(places, firsts).astype(np.int32), matches)
-    return pa.StructArray.from_arrays([counts, lists], ["n_words", "matches"])
-
-
-def _longest_matches(symbols: np.ndarray, query: np.ndarray, items: _Items) -> np.ndarray:
-    """Place in the shard, length and benchmark suffix of every maximal match, by place."""
-    order = suffix_array(symbols, items.window)
-    low, high = find_ranges(symbols, order, query, items.starts, items.lengths)
-
-    # Of a chain of occurrences that continue each other, only the first and the last are kept.
-    heads, tails = [np.empty((2, 0), np.int64)], [np.empty((2, 0), np.int64)]
-    for block in portions(high - low, OCCURRENCE_BLOCK):
-        suffix, row = expand(low[block], high[block] - low[block])
-        found = np.stack([order[row], suffix + block.start])
-        place, start, length = found[0], items.starts[found[1]], items.lengths[found[1]]
-        heads.append(found[:, symbols[place - 1] != query[start - 1]])
-        tails.append(found[:, symbols[place + length] != query[start + length]])
-
-    def by_chain(blocks: list[np.ndarray]) -> np.ndarray:
-        place, suffix = found = np.hstack(blocks)
-        return found[:, np.lexsort((place, place - items.starts[suffix]))]
-
-    (place, suffix), (last_place, _) = by_chain(heads), by_chain(tails)
-    matches = np.stack([place, last_place - place + items.lengths[suffix], suffix])
-    return matches[:, np.argsort(place, kind="stable")]
-
-
-def _with_edges(words: np.ndarray, counts: np.ndarray, edge: int) -> tuple[np.ndarray, np.ndarray]:
-    """Texts' words with ``edge`` before, between and after them, and where each text begins."""
-    return np.insert(words, offsets_of(counts), edge), offsets_of(counts + 1) + 1
+        shards = (texts[rows] for rows in portions(byte_lengths(texts), SHARD_BYTES))
+        return pa.concat_arrays([Shard(own, blocks.window).summary(blocks) for own in shards])
+
+    def judge(found: Column) -> Column:
+        ids = F.sort_array(F.array_distinct(F.array_compact(found["item_ids"])))
+        is_much = F.when(found["n_hit"] > 0, found["n_hit"] / found["n_words"] >= min_share)
+        return found.withField("item_ids", ids).withField("contaminated", is_much.otherwise(False))
+
+    return bind(batch_udf(search_shards, _SUMMARY)(text_or_empty()), judge)

@@ -126,7 +126,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        F.coalesce(F.array_max("matches.length"), F.lit(0)).alias("longest_match"),
+        "longest_match",
     )
 
 
