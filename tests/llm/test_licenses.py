@@ -1,5 +1,7 @@
 """Licence wordings are found wherever they stand, and only with their key phrases."""
 
+import math
+
 import pytest
 
 from tests.llm import corpora
@@ -53,6 +55,13 @@ def test_notices_survive_edits_but_not_a_lost_key_phrase(spark):
     assert [row["licenses"] for row in rows] == [["mit"], ["mit"], [], ["gpl-2"], []]
     assert rows[0]["score"] == 1 > rows[1]["score"] > 0.75
 
+    def weight(wording: str) -> float:
+        files = (sum(word in corpora.bare(t) for t in texts) for word in corpora.bare(wording))
+        return sum(1 + math.log((1 + len(texts)) / (1 + n)) for n in files)
+
+    for row, label, lost in [(1, "mit", "this software merge"), (3, "gpl-2", "this program")]:
+        assert rows[row]["score"] == pytest.approx(1 - weight(lost) / weight(notice[label]))
+
 
 def test_rare_words_weigh_more(spark):
     docs = corpora.frame(spark, corpora.numbered(["the the mit", "the", None]))

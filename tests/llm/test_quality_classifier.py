@@ -1,16 +1,18 @@
 """The discriminant is the textbook one, and tells junk from prose on documents it has not seen."""
 
+import math
+import re
 import zlib
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tests.llm import corpora
 from twinsight.llm import queries
-from twinsight.llm.kernels.text_statistics import text_statistics
 from twinsight.llm.quality_classifier import MIN_VARIANCE, fit_quality_model
 from twinsight.llm.recipe import quality_model
+from twinsight.llm.stop_words import STOP_WORDS
 
 LABELS = "doc_id bigint, quality int"
 
@@ -19,8 +21,23 @@ TEXTS = [corpora.prose(n, 80).replace(" ", " " if n % 4 else "!! ## ") for n in
 QUALITY = [(n, int(n % 4 > 0)) for n in range(80)]
 
 
+def counted_by_hand(text: str) -> list[float]:
+    words = corpora.spaced(corpora.lower(text))
+    pairs, n_words, n_bytes = list(pairwise(words)), len(words) + 20, len(text.encode()) + 120
+    counts = [
+        sum(word in STOP_WORDS for word in words) + 6,
+        sum(first == second for first, second in pairs),
+        len(words) - len(set(words)),
+        len(pairs) - len(set(pairs)),
+    ]
+    kinds = ["[A-Z]", "[0-9]", "[.,;:]", "[!?]", r"[#$%&*<>\\^`{|}~]"]
+    shares = [n / n_words for n in counts] + [len(re.findall(k, text)) / n_bytes for k in kinds]
+    sizes = [n_words, n_bytes / n_words, n_words / len(text.split("\n"))]
+    return [*map(math.log, sizes), *(math.asin(share**0.5) for share in shares)]
+
+
 def statistics_of(texts) -> np.ndarray:
-    return np.vstack([text_statistics(pa.array([text or ""])) for text in texts])
+    return np.array([counted_by_hand(text or "") for text in texts])
 
 
 def labels_frame(spark, labels):
@@ -67,6 +84,7 @@ def test_held_out_labels_are_not_learnt(spark):
 def test_report_is_accurate_on_held_out_documents(spark, corpus_dir):
     report = {row["doc_id"]: row for row in queries.quality_scores(spark, corpus_dir).collect()}
     assert all(row["predicted"] == (0.3 <= row["score"] <= 1) for row in report.values())
+    assert all(row["held_out"] == (zlib.crc32(b"%d" % key) % 5 == 0) for key, row in report.items())
     labels = corpora.table(corpus_dir, "labels")
     unseen = [row for row in labels if report[row["doc_id"]]["held_out"]]
     assert np.mean([report[row["doc_id"]]["predicted"] == row["quality"] for row in unseen]) > 0.97

@@ -46,7 +46,8 @@ def scan_licenses(
     ASCII punctuation are ignored, so comment marks and line breaks do no harm.
 
     Every occurrence is reported, in order of start and template. A null or empty text has no words,
-    no matches and score 0. Repeated rows get the same result.
+    no matches and score 0, and a very long one is scanned whole. Repeated rows get the same result,
+    and an empty table stays empty. Other columns pass through, unless a result has their name.
     """
     wordings = [_split(template.text) for template in templates]
     idf = word_idf(files, sorted({word for wording in wordings for word in wording}))

@@ -50,7 +50,10 @@ class QualityModel:
         return np.exp(-np.logaddexp(0, -(evidence + self.prior_log_odds)))
 
     def score(self, text: str = "text") -> Column:
-        """The probability of quality 1, from the text alone. A null text scores as an empty one."""
+        """The probability of quality 1, from the whole text and no other column, however long.
+
+        A null text scores as an empty one, and repeated rows get the same score.
+        """
 
         def quality_score(texts: pa.Array) -> pa.Array:
             return pa.array(self.probabilities(text_statistics(texts)))
@@ -65,8 +68,8 @@ def fit_quality_model(
 
     A class's covariance moves by ``pooling`` towards the pooled one, and then by ``shrinkage``
     towards the diagonal of the overall one. Null ids and other labels are ignored. Repeated labels
-    count once, and repeated documents each time. Without examples of both classes, every text gets
-    the smoothed share of good labels as its score.
+    count once, and repeated documents each time. Without examples of both classes, as with an empty
+    table, every text gets the smoothed share of good labels. Other columns are not read.
     """
     apply_defaults(docs.sparkSession)
     labels = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)")

@@ -70,7 +70,8 @@ def apply_quality_rules(
     - ``n_repeat_words``, inside any run of ``window`` words that the text has more than once
 
     Rows are judged one by one, so repeated rows get the same verdict. A null text is empty, with
-    all counts and ratios 0. A ratio that equals its threshold passes.
+    all counts and ratios 0, and a very long one is counted whole. A ratio that equals its threshold
+    passes. An empty table stays empty. Other columns pass through, unless a result has their name.
     """
     text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))

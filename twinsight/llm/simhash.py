@@ -67,6 +67,9 @@ def near_duplicate_groups(
     smallest id that its links reach. Null and empty texts have fingerprint 0, which links like any
     other. Repeated rows get the same result. A null id links too, but names a component only if
     that has no other. ``shard_size`` bounds a task's tree and does not change the result.
+
+    A very long text is fingerprinted whole. An empty table stays empty, and other columns, of any
+    name, are not read.
     """
     members = _members(docs, shingle, max_distance, shard_size)
     return members.select("key.doc_id", "fingerprint", "component_id")

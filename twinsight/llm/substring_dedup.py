@@ -51,6 +51,8 @@ def remove_repeated_passages(
 
     A null text is empty, and texts shorter than a window stay whole. Repeated rows are copies of
     each other like any others. ``segments_per_part`` bounds a merge and does not change the result.
+    A very long text is searched whole, and an empty table stays empty. Other columns pass through,
+    unless they have the name of a result.
     """
     data = text_or_empty().cast("binary")
     texts = docs.select(row_key().alias("key"), data.alias("data"))
