@@ -10,7 +10,8 @@ candidate. Instead a shard is mined by as many tasks as it needs, each on a slic
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import starmap
 from math import ceil
 
 import numpy as np
@@ -35,7 +36,10 @@ UNKNOWN_LANG = "und"
 BLOCK_BYTES = 8 << 20
 SLICE_TAGS = 4_000_000
 
-_TAGS = "block long, shard long, slice long, tags binary"
+# A language is ranked in heats, and the leaders of so many heats meet in the next.
+HEATS_PER_TASK = 16
+
+_TAGS = "slice long, tags binary, block long"
 _COUNTS = "lang string, phrase string, count long"
 
 
@@ -69,10 +73,11 @@ def frequent_phrases(
     pack = partial(_pack_blocks, n_shards=n_shards)
     blocks = stored(map_batches(texts, pack, "block long, shard long, n_words long, words binary"))
 
-    sizes = dict(blocks.groupBy("shard").sum("n_words").collect())
+    sizes = dict(blocks.groupBy("shard").sum("n_words").collect()) or {0: 1}
     supports = {shard: -(-min_count * size // sum(sizes.values())) for shard, size in sizes.items()}
-    n_slices = ceil(max(sizes.values(), default=1) * max_words / SLICE_TAGS)
-    mining = _Mining(max_words, n_slices, supports)
+    n_slices = ceil(max(sizes.values()) * max_words / SLICE_TAGS)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    mining = _Mining(max_words, max(n_slices, cores), supports)
     counts = _candidate_counts(blocks, _candidates(blocks, mining), mining)
     totals = counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     return stored(totals.where(F.col("count") >= min_count))
@@ -100,9 +105,12 @@ def rank_collocations(phrases: DataFrame, top: int = 2000, absorbed_percent: int
     weakest = F.min(F.expr(f"struct({score} AS score, k, l_count AS l, r_count AS r)"))
     scored = cuts.groupBy("lang", "phrase", "a").agg(weakest.alias("cut"))
     order = [F.desc("cut.score"), F.desc("a"), "phrase"]
-    salt = F.pmod(F.xxhash64("phrase"), parallelism(phrases.sparkSession))
-    leading = first_rows(scored, ["lang", salt], order, top, "rank")
-    ranked = first_rows(leading, ["lang"], order, top, "rank")
+    n_heats = parallelism(phrases.sparkSession)
+    while n_heats > 1:
+        heat = F.pmod(F.xxhash64("phrase"), n_heats)
+        scored = first_rows(scored, ["lang", heat], order, top, "rank")
+        n_heats = ceil(n_heats / HEATS_PER_TASK)
+    ranked = first_rows(scored, ["lang"], order, top, "rank")
     sizes = phrases.where("phrase = ''").selectExpr("lang", "count AS n")
     return look_up(ranked, sizes, "lang").selectExpr(
         "lang", "bigint(rank) AS rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"
@@ -123,11 +131,16 @@ def _unabsorbed(phrases: DataFrame, percent: int) -> DataFrame:
 
 def _candidates(blocks: DataFrame, mining: _Mining) -> DataFrame:
     """For each ``slice``, the ``tags`` that are frequent in some shard."""
-    tags = map_batches(blocks, partial(_tag_blocks, mining=mining), _TAGS).drop("block")
-    parts = tags.withColumn("part", F.col("shard") * mining.n_slices + F.col("slice"))
-    mine = partial(_mine_parts, supports=mining.supports)
-    local = map_batches(_dealt(parts, "part"), mine, "slice long, tags binary")
-    return stored(map_batches(_dealt(local, "slice"), _unite, local.schema))
+
+    def locally_frequent(shard: int, support: int) -> DataFrame:
+        tag = partial(_tag_blocks, mining=mining, most=support)
+        tags = map_batches(blocks.where(F.col("shard") == shard), tag, _TAGS).drop("block")
+        mine = partial(_mine_slices, support=support)
+        return stored(map_batches(_dealt(tags), mine, tags.schema))
+
+    # One shard after another, so that the tags of only one are ever on disk.
+    local = reduce(DataFrame.union, starmap(locally_frequent, mining.supports.items()))
+    return stored(map_batches(_dealt(local), partial(_mine_slices, support=1), local.schema))
 
 
 def _candidate_counts(blocks: DataFrame, candidates: DataFrame, mining: _Mining) -> DataFrame:
@@ -136,18 +149,18 @@ def _candidate_counts(blocks: DataFrame, candidates: DataFrame, mining: _Mining)
         columns = (column.combine_chunks() for column in candidates.toArrow().columns)
         shared = blocks.sparkSession.sparkContext.broadcast(np.sort(whole_tags(*columns)))
         return map_batches(blocks, partial(_count_blocks, mining=mining, shared=shared), _COUNTS)
-    questions = map_batches(blocks, partial(_tag_blocks, mining=mining, once=True), _TAGS)
-    met = candidates.unionByName(questions.drop("shard"), allowMissingColumns=True)
-    answers = map_batches(_dealt(met, "slice", "block"), _answer, met.schema)
+    questions = map_batches(blocks, partial(_tag_blocks, mining=mining, most=1), _TAGS)
+    met = candidates.unionByName(questions, allowMissingColumns=True)
+    answers = map_batches(_dealt(met, "block"), _answer, met.schema)
     answers = answers.groupBy("block").agg(F.collect_list(F.struct("slice", "tags")).alias("own"))
     told = blocks.join(stored(answers).hint("merge"), "block", "left")
     return map_batches(told, partial(_count_blocks, mining=mining), _COUNTS)
 
 
-def _dealt(rows: DataFrame, key: str, *order: str) -> DataFrame:
-    n_tasks = parallelism(rows.sparkSession)
-    dealt = rows.repartitionById(n_tasks, (F.col(key) % n_tasks).cast("int"))
-    return dealt.sortWithinPartitions(key, *order)
+def _dealt(tags: DataFrame, *order: str) -> DataFrame:
+    n_tasks = parallelism(tags.sparkSession)
+    dealt = tags.repartitionById(n_tasks, (F.col("slice") % n_tasks).cast("int"))
+    return dealt.sortWithinPartitions("slice", *order)
 
 
 def _pack_blocks(batches: Batches, n_shards: int) -> Batches:
@@ -159,22 +172,19 @@ def _pack_blocks(batches: Batches, n_shards: int) -> Batches:
             yield pa.RecordBatch.from_pylist([place | {"n_words": n_words, "words": words}])
 
 
-def _tag_blocks(batches: Batches, mining: _Mining, once: bool = False) -> Batches:
-    """However often a block has a phrase, its shard needs to hear of it only up to the support."""
+def _tag_blocks(batches: Batches, mining: _Mining, most: int) -> Batches:
+    """However often a block has a phrase, its shard needs to hear of it only ``most`` times."""
     for batch in batches:
-        for block, shard, words in zip(batch["block"], batch["shard"], batch["words"]):
-            most = 1 if once else mining.supports[shard.as_py()]
+        for block, words in zip(batch["block"], batch["words"]):
             found = Block(words.as_buffer()).tags(mining.max_words, mining.n_slices, most)
-            slices, tags = by_slice(found)
-            place = {"block": pa.repeat(block, len(tags)), "shard": pa.repeat(shard, len(tags))}
-            yield pa.record_batch(place | {"slice": slices, "tags": tags})
+            rows = _tag_rows(found)
+            yield rows.append_column("block", pa.repeat(block, len(rows)))
 
 
-def _mine_parts(batches: Batches, supports: dict[int, int]) -> Batches:
-    for _, rows in by_key(batches, "part"):
+def _mine_slices(batches: Batches, support: int) -> Batches:
+    for _, rows in by_key(batches, "slice"):
         held, fresh = [], 0
         for batch in rows:
-            support = supports[batch["shard"][0].as_py()]
             held.append(_tags_in(batch))
             fresh += len(held[-1])
             # A phrase that is in every block would otherwise make its slice grow without end.
@@ -184,11 +194,6 @@ def _mine_parts(batches: Batches, supports: dict[int, int]) -> Batches:
         yield _tag_rows(tags[counts >= support])
 
 
-def _unite(batches: Batches) -> Batches:
-    for _, rows in by_key(batches, "slice"):
-        yield _tag_rows(thinned(list(map(_tags_in, rows)), 1))
-
-
 def _answer(batches: Batches) -> Batches:
     """Each block's tags that are candidates. Those come first in their slice, without a block."""
     for _, rows in by_key(batches, "slice"):
