@@ -98,10 +98,12 @@ def test_joined_runs_and_full_filters_change_no_score(
     spark, corpus_dir, monkeypatch, frequency, filter_words
 ):
     monkeypatch.setattr(language_model, "MAX_FILTER_WORDS", filter_words)
+    monkeypatch.setattr(language_model, "LOOKUPS_PER_TASK", 30_000)
+    monkeypatch.setattr(language_model, "MAX_FREQUENT_RUNS", 40)
     texts = [doc["text"] for doc in corpora.table(corpus_dir, "documents")]
     rows = corpora.with_odd_rows(corpora.numbered(texts))
     model = fit_language_model(corpora.frame(spark, rows[100:]), broadcast_frequency=frequency)
-    assert len(model.frequent) <= 4 / frequency
+    assert (frequency < 1) <= len(model.frequent) <= min(40, 4 / frequency)
     slow = DictionaryTree([text for _, text, _ in rows[100:]])
     found = model.score(corpora.frame(spark, rows)).select("doc_id", "n_tokens", "score").collect()
     expected = ((doc_id, len(tokens_of(text)), slow.score(text, 3)) for doc_id, text, _ in rows)

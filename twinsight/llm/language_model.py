@@ -9,7 +9,8 @@ Counts cover the whole training corpus, one pass per context length, and the tre
 that grows with it. A state multiplies the probabilities of its suffix, so a text's log probability
 is a sum over its runs of tokens, each looked up by its 64-bit hash. The frequent runs go to the
 tasks and all others are joined, so the join has none that is hot in the corpus. Bloom filters of
-bounded size spare the shuffles runs that cannot matter; a full one costs time, never a run.
+bounded size spare the shuffles runs that cannot matter. A full one costs time, never a run: the
+runs are then counted in several sweeps, each of which frees its shuffle files.
 """
 
 import math
@@ -20,6 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ from twinsight.llm.kernels.suffix_tree import (
     token_keys,
 )
 from twinsight.llm.kernels.words import split_words
-from twinsight.llm.rows import key_field, row_key, stored
+from twinsight.llm.rows import key_field, look_up, row_key, stored
 from twinsight.operators.joins import KEYS_PER_WORD, MAX_FILTER_WORDS
 from twinsight.session import apply_defaults
 
@@ -49,6 +51,14 @@ BLOCK_BYTES = 4 << 20
 TOKENS_PER_PART = 2_000_000
 RUNS_PER_PART = 500_000
 
+# A part of the tree is copied to as many tasks as it takes for each to look up about so many runs.
+LOOKUPS_PER_TASK = 8_000_000
+
+# Every task holds at most so many of the most frequent runs, which is 24 MB.
+MAX_FREQUENT_RUNS = 1_000_000
+
+FULL_FILTER_SWEEPS = 3
+
 _PACKED = ("context", "suffix", "count")
 
 
@@ -73,29 +83,35 @@ class LanguageModel:
         """``doc_id``, ``n_tokens``, ``n_known``, ``root_score`` and ``score`` for every row.
 
         ``score`` is the log10 probability of the whole text, and ``root_score`` that without any
-        context. A null or empty text is a lone end. Repeated rows get the same result.
+        context. A null or empty text is a lone end, and a very long one is scored in full. Repeated
+        rows get the same result, and an empty table stays empty. Other columns are not read.
         """
         apply_defaults(docs.sparkSession)
         n_parts = _n_parts(docs, self.tree.count() / RUNS_PER_PART)
         texts = docs.select(row_key().alias("key"), text_or_empty().alias("text"))
         schema = f"""{key_field(texts)}, n_tokens long, n_known long, log_counts double,
-            gain double, rare array<struct<part: int, runs: array<long>>>"""
+            gain double, n_rare long, rare array<struct<part: int, runs: array<long>>>"""
         walk = partial(
             _walk_tree,
             depth=self.max_context,
-            frequent=self.frequent,
-            in_tree=self.in_tree,
+            held=docs.sparkSession.sparkContext.broadcast((self.frequent, self.in_tree)),
             n_parts=n_parts,
         )
         walked = stored(map_batches(texts, walk, schema))
 
         # A text's rare runs meet each part of the tree in one row, not in a row for each run.
         part = F.expr(f"int(shiftright((shiftright(run, 32) + {2**31}) * {n_parts}, 32))")
-        held = self.tree.drop("count").withColumns({"part": part, "side": F.lit(0)})
-        asked = walked.select("key", F.inline("rare"), F.lit(1).alias("side"))
-        met = held.unionByName(asked, allowMissingColumns=True).repartitionById(n_parts, "part")
+        (n_lookups,) = walked.agg(F.sum("n_rare")).first()
+        n_lanes = math.ceil((n_lookups or 1) / n_parts / LOOKUPS_PER_TASK)
+        lanes = F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)))
+        held = self.tree.drop("count").withColumns({"part": part, "side": F.lit(0), "lane": lanes})
+        asked = walked.withColumn("lane", F.spark_partition_id() % n_lanes)
+        asked = asked.select("key", "lane", F.inline("rare"), F.lit(1).alias("side"))
+        met = held.unionByName(asked, allowMissingColumns=True)
+        met = met.repartitionById(n_parts * n_lanes, F.col("part") * n_lanes + F.col("lane"))
         schema = f"{key_field(texts)}, log_count double, known double, rare_gain double"
-        rare = map_batches(met.sortWithinPartitions("side").drop("part"), _look_up_part, schema)
+        met = met.sortWithinPartitions("side").drop("part", "lane")
+        rare = map_batches(met, _look_up_part, schema)
 
         # Means are joined back, not sums, because repeated rows share a key.
         rare = rare.groupBy("key").agg(*(F.avg(name).alias(name) for name in rare.columns[1:]))
@@ -126,7 +142,7 @@ def fit_language_model(
     suffix. Without rows, every text scores 0.
 
     Runs that occur at ``broadcast_frequency`` of all places are sent to the tasks instead of being
-    joined: at most its inverse per level. It changes no score.
+    joined, up to ``MAX_FREQUENT_RUNS`` of them. It changes no score.
     """
     apply_defaults(docs.sparkSession)
     texts = docs.select(text_or_empty().alias("text"))
@@ -145,7 +161,7 @@ def fit_language_model(
             break
         states = _retained_contexts(runs, shorter, smoothing, penalty=math.log(n_tokens + 1))
         smoothed = (F.col("count") + smoothing * F.col("expected")) / (F.col("total") + smoothing)
-        runs = runs.join(states.hint("shuffle_hash"), "context", "left")
+        runs = look_up(runs, states, "context", "left")
         shorter = stored(
             runs.select(
                 "run",
@@ -160,7 +176,7 @@ def fit_language_model(
 
     totals = ("max(count) AS count", "max(root_count) AS root_count", "sum(gain) AS gain")
     tree = stored(reduce(DataFrame.union, terms).groupBy("run").agg(*map(F.expr, totals)))
-    frequent = tree.where(F.col("count") >= broadcast_frequency * n_tokens).drop("count").toArrow()
+    frequent = _most_frequent(tree.where(F.col("count") >= broadcast_frequency * n_tokens))
     return LanguageModel(
         tokens.drop("run"), n_tokens, n_distinct, max_context, tree, frequent, _filter_of(tree)
     )
@@ -170,19 +186,32 @@ def _n_parts(docs: DataFrame, needed: float) -> int:
     return max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(needed))
 
 
+def _most_frequent(runs: DataFrame) -> pa.Table:
+    """Runs by falling count, in whole steps of an eighth of a doubling, while they are few."""
+    step, lowest, n_runs = F.floor(8 * F.log2("count")), math.inf, 0
+    for number, size in sorted(runs.groupBy(step).count().collect(), reverse=True):
+        n_runs += size
+        lowest = number if n_runs <= MAX_FREQUENT_RUNS else lowest
+    return runs.where(step >= lowest).drop("count").toArrow()
+
+
 def _listed_runs(
     texts: DataFrame, shorter: DataFrame, level: int, min_count: int, n_parts: int
 ) -> DataFrame:
     """Each ``run`` of ``min_count``, with what its suffix ``expected`` of its last token."""
     count_runs = partial(_count_runs, level=level, shorter=_filter_of(shorter), n_parts=n_parts)
     packed = map_batches(texts, count_runs, "part int, context binary, suffix binary, count binary")
-    runs = map_batches(
-        packed.repartitionById(n_parts, "part"),
-        partial(_sum_part, min_count=min_count),
-        "run long, context long, suffix long, count long",
-    )
+    n_sweeps = FULL_FILTER_SWEEPS if shorter.count() > MAX_FILTER_WORDS * KEYS_PER_WORD else 1
+
+    def sweep(number: int) -> DataFrame:
+        own, task = packed.where(F.col("part") % n_sweeps == number), f"int(part div {n_sweeps})"
+        dealt = own.repartitionById(math.ceil(n_parts / n_sweeps), F.expr(task))
+        schema = "run long, context long, suffix long, count long"
+        return stored(map_batches(dealt, partial(_sum_part, min_count=min_count), schema))
+
+    runs = reduce(DataFrame.union, map(sweep, range(n_sweeps)))
     suffixes = shorter.selectExpr("run AS suffix", "probability AS expected")
-    return stored(runs.join(suffixes.hint("shuffle_hash"), "suffix").drop("suffix"))
+    return stored(look_up(runs, suffixes, "suffix").drop("suffix"))
 
 
 def _retained_contexts(
@@ -207,7 +236,7 @@ def _retained_contexts(
     factor = (F.expr("rest / rest_expected") + smoothing) / (F.col("total") + smoothing)
     rest_gain = F.log10(F.greatest(factor, F.lit(math.ulp(0))))
     return stored(
-        sums.join(totals.hint("shuffle_hash"), "context")
+        sums.join(totals.hint("merge"), "context")
         .withColumn("rest", F.expr("total - listed"))
         .where(divergence > penalty * F.col("n_listed"))
         .select("context", "total", rest_gain.alias("rest_gain"))
@@ -260,10 +289,9 @@ def _sum_part(batches: Batches, min_count: int) -> Batches:
         yield pa.record_batch(runs, ["run", *_PACKED]).filter(runs[-1] >= min_count)
 
 
-def _walk_tree(
-    batches: Batches, depth: int, frequent: pa.Table, in_tree: KeyFilter, n_parts: int
-) -> Batches:
+def _walk_tree(batches: Batches, depth: int, held: Broadcast, n_parts: int) -> Batches:
     """What the frequent runs add to a text's score, and the rare ones that may add more."""
+    frequent, in_tree = held.value
     index, gains = pd.Index(frequent["run"].to_numpy()), frequent["gain"].to_numpy()
     log_counts = np.log10(frequent["root_count"].to_numpy() + 1)
     for batch in by_size(batches, "text", BLOCK_BYTES):
@@ -282,6 +310,7 @@ def _walk_tree(
                 "n_known": per_text(log_counts[rows] > 0).astype(np.int64),
                 "log_counts": per_text(log_counts[rows]).astype(float),
                 "gain": per_text(gains[rows]).astype(float),
+                "n_rare": np.bincount(text[is_rare], minlength=n_texts),
                 "rare": _by_part(keys[is_rare], text[is_rare], n_texts, n_parts),
             }
         )
