@@ -1,5 +1,7 @@
 """Jobs give the same results on real folders as on the file tables."""
 
+import time
+
 import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
@@ -9,6 +11,10 @@ from tests.tables import START, assert_same_rows, files_under, rows_of, stored_r
 from twinsight import storage
 from twinsight.functions.names import storable
 from twinsight.plans import files, inference, pairs, streams, training
+from twinsight.session import small_frame
+from twinsight.sources.inventory import INVENTORY_SCHEMA
+from twinsight.streaming.files import FileDeliveries
+from twinsight.streaming.watch import watched_folders
 
 # Names that Spark's own file sources would skip or trip over.
 AWKWARD_PATHS = ["set-a/._5.png", "set-a/_6.png", "set-a/8 é+[b]%20*.png", "set-a/x.png/y/9.gz"]
@@ -73,6 +79,45 @@ def test_streamed_folders_lose_no_file(spark, on_disk, tmp_path):
     assert {"path": "set-a/10-empty.png", "reason": "undecodable"} in quarantined
 
 
+def test_a_running_stream_finds_new_files_by_itself(spark, on_disk, tmp_path):
+    picture, inbox = (on_disk / "raw_files/set-a/_8.png").read_bytes(), tmp_path / "inbox"
+    (inbox / "set-a").mkdir(parents=True)
+    job = FileDeliveries(f"file:{tmp_path}/job")
+
+    def delivered(wanted: int) -> list[str]:
+        deadline = time.monotonic() + 120
+        while job.deliveries.last_batch() < wanted - 1 and time.monotonic() < deadline:
+            time.sleep(0.2)
+        return sorted(row["path"] for row in job.result(spark).collect())
+
+    for count, name in enumerate([".9.png", "_8.png"], 1):
+        (inbox / name).write_bytes(picture)
+        with watched_folders(spark, str(inbox), ["set-a"], job.folder, "1 second") as stream:
+            query = job.start(stream, "1 second")
+            (inbox / "set-a" / name).hardlink_to(inbox / name)
+            found = delivered(count)
+            query.stop()
+        assert found == ["set-a/.9.png", "set-a/_8.png"][:count]
+
+
+def test_an_inventory_stands_in_for_listing(spark, on_disk, tmp_path, capsys):
+    root, inventory = on_disk / "raw_files", str(tmp_path / "inventory")
+    prefix, held = str(root).lstrip("/"), files_under(root)
+    rows = [(f"{prefix}/{path}", len(content), START, None, None) for path, content in held.items()]
+    rows += [(prefix + key, 0, START, True, False) for key in ("/set-a/", "2/set-a/1")]
+    rows += [(f"{prefix}/set-a/gone", 1, START, latest, latest) for latest in (True, False)]
+    small_frame(spark, rows, INVENTORY_SCHEMA).repartition(4).write.parquet(inventory)
+
+    folders = ["set-a", "set-a/x.png/", "plain"]
+    listed = files.list_files(spark, f"s3a://bucket/{prefix}", folders, inventory)
+    assert_same_rows(listed, rows_of(files.list_files(spark, str(root), folders)))
+    listed.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "StringStartsWith(key" in plan and "Exchange" not in plan
+    decoded = files.read_images(spark, str(root), folders=["."], inventory=inventory)
+    assert_same_rows(decoded, rows_of(files.read_images(spark, str(on_disk / "tables"))))
+
+
 @pytest.mark.parametrize("path", ["../x", "/etc/x", "a/../../x", "a/", "a/\0", "a/" + "é" * 200])
 def test_paths_from_data_cannot_leave_the_tree(spark, tmp_path, path):
     target = (tmp_path / spark.range(1).select(storable(F.lit(path))).first()[0]).resolve()

@@ -1,6 +1,7 @@
 """Jobs over source files: list, decode, normalise and route them.
 
 Each reads a file table of ``data_dir`` or, if ``folders`` is given, those real folders under it.
+For very large folders of an object store, name the bucket's ``inventory`` to list them from.
 """
 
 from collections.abc import Sequence
@@ -19,13 +20,16 @@ from twinsight.sources.tables import read_table
 
 
 def list_files(
-    spark: SparkSession, data_dir: str, folders: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folders: Sequence[str] | None = None,
+    inventory: str | None = None,
 ) -> DataFrame:
     """List the files that lie directly in the source folders, whatever their name or content."""
     if folders is None:
         files = read_table(spark, data_dir, "raw_files").where("size(split(path, '/')) = 2")
     else:
-        files = list_folders(spark, data_dir, folders, recursive=False)
+        files = list_folders(spark, data_dir, folders, recursive=False, inventory=inventory)
     return catalog.with_folder_and_name(files)
 
 
@@ -34,13 +38,14 @@ def read_images(
     data_dir: str,
     out_dir: str | None = None,
     folders: Sequence[str] | None = None,
+    inventory: str | None = None,
 ) -> DataFrame:
     """Decode PNG and JPEG files into the table ``images``, and describe every file.
 
     An undecodable file is listed in ``quarantine`` and described by its path alone.
     """
     folder = job_folder(spark, out_dir, "read_images")
-    files = read_files(spark, data_dir, "raw_files", folders)
+    files = read_files(spark, data_dir, "raw_files", folders, inventory)
     decoded = decode_files(files).where("fault IS NULL").drop("fault")
     images = write_and_read(decoded, folder, "images")
     quarantine = write_and_read(left_out(files, images), folder, "quarantine")
@@ -54,6 +59,7 @@ def read_class_tree(
     data_dir: str,
     out_dir: str | None = None,
     folders: Sequence[str] | None = None,
+    inventory: str | None = None,
 ) -> DataFrame:
     """Load ``split/class/name`` files as labelled images at their own size.
 
@@ -61,7 +67,7 @@ def read_class_tree(
     a real root folder whole, pass it as ``data_dir`` with ``folders=["."]``.
     """
     folder = job_folder(spark, out_dir, "read_class_tree")
-    files = read_files(spark, data_dir, "tree_files", folders)
+    files = read_files(spark, data_dir, "tree_files", folders, inventory)
     images = write_and_read(decode_class_tree(files), folder, "images")
     reason = F.when(has_depth("path", 3), F.col("reason")).otherwise("misplaced")
     write_table(left_out(files, images).withColumn("reason", reason), folder, "quarantine")
@@ -73,13 +79,14 @@ def convert_images(
     data_dir: str,
     out_dir: str | None = None,
     folders: Sequence[str] | None = None,
+    inventory: str | None = None,
 ) -> DataFrame:
     """Normalise every source file to a 32x32 RGBA PNG in a mirrored tree, and account for each.
 
     Of the sources that map to one name, such as ``3.jpg`` and ``3.png``, the greatest path is
     ``written`` and the others are ``overwritten``.
     """
-    files = read_files(spark, data_dir, "raw_files", folders)
+    files = read_files(spark, data_dir, "raw_files", folders, inventory)
     report = trees.convert_files(files, job_folder(spark, out_dir, "convert_images"))
     return report.select("path", "status", "out_path", "mean_level", "pixel_md5")
 
@@ -90,6 +97,7 @@ def convert_new_files(
     out_dir: str | None = None,
     folders: Sequence[str] | None = None,
     backfill_before: str | None = "2024-03-15T00:00:00Z",
+    inventory: str | None = None,
 ) -> DataFrame:
     """Bring a normalised tree up to date, converting only the files added since the last run.
 
@@ -97,7 +105,8 @@ def convert_new_files(
     given. Each tree file is reported as ``inserted``, ``replaced`` or ``kept`` by the update.
     """
     folder = job_folder(spark, out_dir, "convert_new_files")
-    files, tree = read_files(spark, data_dir, "raw_files", folders), trees.GrowingTree(folder)
+    files = read_files(spark, data_dir, "raw_files", folders, inventory)
+    tree = trees.GrowingTree(folder)
     if backfill_before and tree.is_new():
         tree.update(files.where(F.col("modified_at") < F.to_timestamp(F.lit(backfill_before))))
     return tree.update(files)
@@ -109,9 +118,10 @@ def write_class_tree(
     out_dir: str | None = None,
     folders: Sequence[str] | None = None,
     held_out: str = HELD_OUT_COLLECTION,
+    inventory: str | None = None,
 ) -> DataFrame:
     """Route all source files into train and test class folders, and report what became of each."""
-    files = read_files(spark, data_dir, "raw_files", folders)
+    files = read_files(spark, data_dir, "raw_files", folders, inventory)
     report = trees.route_files(files, job_folder(spark, out_dir, "write_class_tree"), held_out)
     return report.select("path", "class_key", "status", "out_path", "content_md5")
 
@@ -122,13 +132,14 @@ def sync_class_tree(
     out_dir: str | None = None,
     folders: Sequence[str] | None = None,
     held_out: str = HELD_OUT_COLLECTION,
+    inventory: str | None = None,
 ) -> DataFrame:
     """Bring the class trees in ``out_dir`` in line with the present sources, and list the changes.
 
     Afterwards they equal a fresh ``write_class_tree``, with no stale file or empty class folder.
     A run that stops leaves either the earlier trees or the new ones.
     """
-    files = read_files(spark, data_dir, "raw_files", folders)
+    files = read_files(spark, data_dir, "raw_files", folders, inventory)
     return trees.sync_files(files, job_folder(spark, out_dir, "sync_class_tree"), held_out)
 
 

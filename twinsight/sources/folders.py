@@ -16,6 +16,7 @@ from twinsight.functions import ColumnOrName
 from twinsight.functions.names import NAME_BYTES
 from twinsight.session import checkpoint, parallelism, qualified, small_frame
 from twinsight.sources.generations import published_location
+from twinsight.sources.inventory import list_inventory
 from twinsight.sources.tables import read_spread
 from twinsight.storage import Folder
 
@@ -26,23 +27,34 @@ _ENTRY_SCHEMA = "path string, modified_at timestamp, length bigint, is_folder bo
 
 
 def read_files(
-    spark: SparkSession, data_dir: str, table: str, folders: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    folders: Sequence[str] | None = None,
+    inventory: str | None = None,
 ) -> DataFrame:
     """Files with their content: all that lies in ``folders`` of ``data_dir``, or else ``table``."""
     if folders is None:
         return read_spread(spark, data_dir, table)
-    return read_listed(list_folders(spark, data_dir, folders), data_dir)
+    return read_listed(list_folders(spark, data_dir, folders, inventory=inventory), data_dir)
 
 
 def list_folders(
-    spark: SparkSession, root: str, folders: Sequence[str] = (".",), recursive: bool = True
+    spark: SparkSession,
+    root: str,
+    folders: Sequence[str] = (".",),
+    recursive: bool = True,
+    inventory: str | None = None,
 ) -> DataFrame:
     """``path`` (relative to ``root``), ``modified_at`` and ``length`` of the files in ``folders``.
 
     Each level of the tree is one Spark job that lists its folders in parallel. On a mounted disk it
     reads only their names, and all tasks then share the work of asking for each file's details.
+    On an object store one task holds each folder's listing, unless its ``inventory`` is given.
     """
     root = _root(spark, root)
+    if inventory:
+        return list_inventory(spark, inventory, root, folders, recursive)
 
     def list_level(batches: Batches) -> Batches:
         tree = Folder(root)

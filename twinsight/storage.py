@@ -124,10 +124,14 @@ class NewFolder(Folder):
         self.filesystem.delete_dir(self.root)
 
 
-def _resolve(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Split a location as Hadoop does: what follows the authority is a literal path."""
+def path_of(location: str) -> str:
+    """As for Hadoop, all that follows a location's authority is a literal path."""
     scheme, authority, *_ = urlsplit(location)
-    path = location[len(scheme) + 1 :].removeprefix(f"//{authority}") if scheme else location
+    return location[len(scheme) + 1 :].removeprefix(f"//{authority}") if scheme else location
+
+
+def _resolve(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    (scheme, authority, *_), path = urlsplit(location), path_of(location)
     if scheme in ("", "file"):
         return pyarrow.fs.LocalFileSystem(), path.rstrip("/")
     filesystem, base = _connect(ARROW_SCHEMES.get(scheme, scheme), authority or "default")
