@@ -40,7 +40,7 @@ class PublishedTree:
     @contextmanager
     def draft(self) -> Iterator[str]:
         """A new folder to write the tree into, removed again if the block does not commit it."""
-        if self._job.exists(self.name) and not self._job.is_link(self.name):
+        if self._job.exists(self.name) and not (self.location and self._job.is_link(self.name)):
             raise FileExistsError(f"{self.folder}/{self.name} is in the way of a published tree")
         draft = NewFolder(f"{self.folder}/{GENERATIONS}", self.name)
         try:
