@@ -1,6 +1,7 @@
 """The vector that the labeller reads for each block: tag path, hashed words and a few shapes."""
 
 import zlib
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import cache
@@ -15,7 +16,7 @@ from twinsight.llm.kernels.words import BARE, split_words
 
 WORD_BUCKETS = 64
 N_SHAPES = 8
-N_EXTENTS = 6
+N_EXTENTS = 7
 N_FEATURES = len(TAG_BITS) + 3 * len(ZONE_BITS) + WORD_BUCKETS + N_SHAPES + N_EXTENTS + 1
 
 _HEADINGS = sum(TAG_BITS[f"h{level}"] for level in range(1, 7))
@@ -89,6 +90,7 @@ def _extents(page: Sequence[Block]) -> list[tuple[float, ...]]:
     """How much each block's ``side`` element holds of the page, and of the story around it.
 
     Whatever it is called, an element with the headline or all of the story in it is no sidebar.
+    One in a story that also has plain prose of its own most likely is what it says.
     """
 
     def running(values) -> list[float]:
@@ -100,6 +102,13 @@ def _extents(page: Sequence[Block]) -> list[tuple[float, ...]]:
     prose = running(len(b.text) * (1 - b.link_share) * (not b.path & _HEADINGS) for b in page)
     headlines = running(bool(block.path & TAG_BITS["h1"]) for block in page)
     opening = next((n for n, block in enumerate(page) if block.path & ZONE_BITS["article"]), -1)
+    prose_blocks = defaultdict(list)
+    for number in np.flatnonzero(np.diff(prose)).tolist():
+        prose_blocks[page[number].side].append(number)
+
+    def is_beside_prose(side: Region) -> bool:
+        end, beside = side.story.end or len(page), prose_blocks[side.side]
+        return bisect_left(beside, side.story.first) < bisect_left(beside, end)
 
     @cache
     def extents(side: Region | None) -> tuple[float, ...]:
@@ -108,6 +117,7 @@ def _extents(page: Sequence[Block]) -> list[tuple[float, ...]]:
         own, story = within(prose, side), side.story and within(prose, side.story)
         of_page, of_story = own / (prose[-1] + 1), own / story if story else 0
         has_opening = opening in range(len(page))[side.first : side.end]
-        return 1, of_page, of_story, of_story > 0.98, within(headlines, side) > 0, has_opening
+        holds = of_page, of_story, of_story > 0.98, within(headlines, side) > 0, has_opening
+        return 1, *holds, bool(side.story) and is_beside_prose(side)
 
     return [extents(block.side) for block in page]

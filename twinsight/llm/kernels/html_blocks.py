@@ -74,10 +74,11 @@ class Container:
 
 @dataclass(slots=True, eq=False)
 class Region:
-    """An element that announces ``zones``: its blocks, and the article or main part around it."""
+    """An element that announces ``zones``: its blocks, and the story and the side around it."""
 
     zones: int
     story: "Region | None"
+    side: "Region | None"
     first: int
     end: int | None = None
 
@@ -149,7 +150,7 @@ class _BlockReader(HTMLParser):
             level = len(self._stack)
         path, unread = outer.path | zone | TAG_BITS.get(tag, 0), unread or outer.unread
         element = _Open(tag, path, zone or outer.zone, unread, container, level, len(self._stack))
-        element.region = Region(zone, outer.story, len(self.blocks)) if zone else None
+        element.region = Region(zone, outer.story, outer.side, len(self.blocks)) if zone else None
         element.story = element.region if zone & STORY_ZONES else outer.story
         element.side = element.region if zone & SIDE_ZONES else outer.side
         self._stack.append(element)

@@ -77,7 +77,7 @@ class _Layout:
         elif self.named_share == 1:
             asides = self.advert, self.related, self.sidebar, self.form, self.notice, self.menu
             passages += self.some(0.1, *asides) + self.some(0.6, self.passages)
-            passages += self.some(0.15, self.footer, self.comments, self.related)
+            passages += self.some(0.25, self.footer, self.comments, self.related)
         if self.chance(0.3):
             passages = self.zone(self.rng.choice(["main", "article"]), passages)
         story = self.disguised(title + passages)
