@@ -4,7 +4,7 @@ A store lists one folder in one sequence, which a single task has to hold. An in
 table of all objects that the store delivers on a schedule, so any number of tasks can share it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -28,15 +28,20 @@ def list_inventory(
     It is a scan without a shuffle, and the folders' prefixes are pushed down to it.
     """
     base = _as_prefix(path_of(root))
+    prefixes = [base + _as_prefix(folder) for folder in folders]
 
-    def lies_in(folder: str) -> Column:
-        prefix = base + _as_prefix(folder)
-        is_below, rest = F.col("key").startswith(prefix), F.substr("key", F.lit(len(prefix) + 1))
-        return is_below if recursive else is_below & ~rest.contains("/")
+    def for_any_folder(holds: Callable[[str], Column]) -> Column:
+        return reduce(or_, map(holds, prefixes), F.lit(False))
+
+    def lies_directly_in(prefix: str) -> Column:
+        rest = F.substr("key", F.lit(len(prefix) + 1))
+        return F.col("key").startswith(prefix) & ~rest.contains("/")
 
     objects = spark.read.schema(INVENTORY_SCHEMA).parquet(inventory)
-    present = objects.where("is_latest IS NOT FALSE AND is_delete_marker IS NOT TRUE")
-    files = present.where(reduce(or_, map(lies_in, folders), F.lit(False)))
+    files = objects.where("is_latest IS NOT FALSE AND is_delete_marker IS NOT TRUE")
+    files = files.where(for_any_folder(F.col("key").startswith))
+    if not recursive:
+        files = files.where(for_any_folder(lies_directly_in))
     return files.where("NOT endswith(key, '/')").selectExpr(
         f"substr(key, {len(base) + 1}) AS path",
         "last_modified_date AS modified_at",
