@@ -6,12 +6,14 @@ from collections import Counter, defaultdict
 from functools import cache
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import corpora
 from twinsight.llm import language_model, queries
-from twinsight.llm.kernels.suffix_tree import token_keys
+from twinsight.llm.kernels.suffix_tree import KeyFilter, token_keys
 from twinsight.llm.language_model import END, fit_language_model
 
 
@@ -108,6 +110,32 @@ def test_joined_runs_and_full_filters_change_no_score(
     assert corpora.in_any_order(found) == list(map(pytest.approx, corpora.in_any_order(expected)))
 
 
+def test_a_run_that_is_hot_only_in_the_scored_texts_is_shared_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_FREQUENT_RUNS", 4)
+    monkeypatch.setattr(language_model, "LOOKUPS_PER_TASK", 400)
+    training = ["a b " * 40, "a c d e f g"] * 6 + ["seldom"]
+    model = fit_language_model(corpora.frame(spark, corpora.numbered(training)), max_context=1)
+    assert 0 < len(model.frequent) <= 4
+
+    (key,) = token_keys(pa.array(["seldom"]))
+    asked = spark.range(4000).toDF("number").withColumn("rare", F.lit(key.tobytes()))
+    answers = model._look_up(asked).groupBy(F.spark_partition_id()).sum("n_known").collect()
+    per_task = [n_known for _, n_known in answers]
+    assert sum(per_task) == 4000 and len(per_task) == 10 and max(per_task) < 500
+
+    texts, slow = ["seldom a b seldom"] * 1000 + training, DictionaryTree(training, depth=1)
+    rows = sorted(model.score(corpora.frame(spark, corpora.numbered(texts))).collect())
+    assert [row["score"] for row in rows] == pytest.approx([slow.score(text, 1) for text in texts])
+    assert model.score(corpora.frame(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("bits", [0, 0xFFFF, 0xFFFF_FFFF_FFFF, -1])
+def test_a_filter_knows_how_many_other_keys_it_passes(bits):
+    keys = np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)
+    known = KeyFilter(np.array([bits, 0xFF00_FF00], np.int64))
+    assert known.false_rate() == pytest.approx(known.passes(keys).mean(), abs=0.01)
+
+
 def test_a_key_depends_on_all_of_its_token_and_nothing_else():
     tokens = [END, *("a" * length + last for length in range(40) for last in "ab\0é")]
     keys = token_keys(pa.array(tokens)).tolist()

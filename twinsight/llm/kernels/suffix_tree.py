@@ -39,6 +39,11 @@ class KeyFilter:
             found = found & (words >> (keys >> shift & 63))
         return found.astype(bool)
 
+    def false_rate(self) -> float:
+        """The share of other keys that pass."""
+        filled = np.bitwise_count(self.words.view(np.uint64)) / 64
+        return float(np.mean(filled ** len(BIT_SHIFTS)))
+
 
 class Stream:
     """Per token of some texts: its key, its ``text`` and its ``place`` there, counted from 1."""

@@ -8,8 +8,9 @@ the state of its longest retained suffix.
 Counts cover the whole training corpus, one pass per context length, and the tree stays a table
 that grows with it. A state multiplies the probabilities of its suffix, so a text's log probability
 is a sum over its runs of tokens, each looked up by its 64-bit hash. The frequent runs go to the
-tasks and all others are joined, so the join has none that is hot in the corpus. Bloom filters of
-bounded size spare the shuffles runs that cannot matter; a full one costs time, never a run.
+tasks. All others meet their part of the tree in a shuffle, and a part gets as many tasks as its
+lookups call for. Bloom filters of bounded size spare the shuffles runs that cannot matter. A full
+one costs time, never a run: a level is then counted in sweeps, each freeing its shuffle files.
 """
 
 import math
@@ -20,13 +21,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsight.arrow import Batches, by_key, map_batches
 from twinsight.llm.columns import text_or_empty
-from twinsight.llm.kernels.arrays import distinct, offsets_of, owners
-from twinsight.llm.kernels.batches import by_size, flat_bytes
+from twinsight.llm.kernels.arrays import changes, distinct, expand, offsets_of, owners
+from twinsight.llm.kernels.batches import by_size, byte_lengths, flat_bytes
 from twinsight.llm.kernels.suffix_tree import (
     BIT_SHIFTS,
     END,
@@ -39,8 +41,8 @@ from twinsight.llm.kernels.suffix_tree import (
     token_keys,
 )
 from twinsight.llm.kernels.words import split_words
-from twinsight.llm.rows import key_field, row_key, stored
-from twinsight.operators.joins import KEYS_PER_WORD, MAX_FILTER_WORDS
+from twinsight.llm.rows import stored
+from twinsight.operators.joins import KEYS_PER_WORD, MAX_FILTER_WORDS, lookup
 from twinsight.session import apply_defaults
 
 BLOCK_BYTES = 4 << 20
@@ -49,7 +51,16 @@ BLOCK_BYTES = 4 << 20
 TOKENS_PER_PART = 2_000_000
 RUNS_PER_PART = 500_000
 
+# A part of the tree is copied to one task for every so many lookups in it.
+LOOKUPS_PER_TASK = 2_000_000
+
+# No more of the frequent runs are sent to every task, at 24 bytes each.
+MAX_FREQUENT_RUNS = 1_000_000
+
+FULL_FILTER_SWEEPS = 3
+
 _PACKED = ("context", "suffix", "count")
+_SUMS = "number long, n_known long, log_counts double, gain double"
 
 
 @dataclass(frozen=True)
@@ -77,39 +88,44 @@ class LanguageModel:
         rows get the same result, and an empty table stays empty. Other columns are not read.
         """
         apply_defaults(docs.sparkSession)
-        n_parts = _n_parts(docs, self.tree.count() / RUNS_PER_PART)
-        texts = docs.select(row_key().alias("key"), text_or_empty().alias("text"))
-        schema = f"""{key_field(texts)}, n_tokens long, n_known long, log_counts double,
-            gain double, rare array<struct<part: int, runs: array<long>>>"""
-        walk = partial(
-            _walk_tree,
-            depth=self.max_context,
-            frequent=self.frequent,
-            in_tree=self.in_tree,
-            n_parts=n_parts,
-        )
-        walked = stored(map_batches(texts, walk, schema))
-
-        # A text's rare runs meet each part of the tree in one row, not in a row for each run.
-        part = F.expr(f"int(shiftright((shiftright(run, 32) + {2**31}) * {n_parts}, 32))")
-        held = self.tree.drop("count").withColumns({"part": part, "side": F.lit(0)})
-        asked = walked.select("key", F.inline("rare"), F.lit(1).alias("side"))
-        met = held.unionByName(asked, allowMissingColumns=True).repartitionById(n_parts, "part")
-        schema = f"{key_field(texts)}, log_count double, known double, rare_gain double"
-        rare = map_batches(met.sortWithinPartitions("side").drop("part"), _look_up_part, schema)
-
-        # Means are joined back, not sums, because repeated rows share a key.
-        rare = rare.groupBy("key").agg(*(F.avg(name).alias(name) for name in rare.columns[1:]))
-        scored = walked.withColumn("rare", F.size("rare")).join(rare, "key", "left")
-        log_counts = F.expr("log_counts + coalesce(rare * log_count, 0)")
-        root = log_counts - F.col("n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)
-        return scored.select(
-            "key.doc_id",
-            "n_tokens",
-            F.expr("n_known + bigint(round(coalesce(rare * known, 0))) AS n_known"),
-            root.alias("root_score"),
-            (root + F.expr("gain + coalesce(rare * rare_gain, 0)")).alias("score"),
+        numbered = docs.select(
+            "doc_id", text_or_empty().alias("text"), F.monotonically_increasing_id().alias("number")
         )
+        held = docs.sparkSession.sparkContext.broadcast((self.frequent, self.in_tree))
+        id_type = numbered.schema["doc_id"].dataType.simpleString()
+        schema = f"doc_id {id_type}, n_tokens long, {_SUMS}, rare binary"
+        walk = partial(_walk_tree, depth=self.max_context, held=held)
+        # Once stored, the texts keep their numbers whichever task is run again.
+        walked = stored(map_batches(numbered, walk, schema))
+
+        rare = self._look_up(walked.select("number", "rare"))
+        terms = walked.drop("rare").unionByName(rare, allowMissingColumns=True)
+        sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known", "log_counts", "gain"))
+        scored = terms.groupBy("number").agg(F.max("doc_id").alias("doc_id"), *sums)
+        divisor = math.log10(self.n_tokens + self.n_distinct + 1)
+        root = F.col("log_counts") - F.col("n_tokens") * divisor
+        score = (root + F.col("gain")).alias("score")
+        return scored.select("doc_id", "n_tokens", "n_known", root.alias("root_score"), score)
+
+    def _look_up(self, texts: DataFrame) -> DataFrame:
+        """What each part of the tree adds to a text for its ``rare`` runs.
+
+        Both sides travel packed, in one row per block and task.
+        """
+        lookups = np.zeros(_n_parts(texts, self.tree.count() / RUNS_PER_PART), np.int64)
+        measure = partial(_count_lookups, n_parts=len(lookups))
+        counts = map_batches(texts, measure, "part long, n long").groupBy("part").sum("n").toArrow()
+        lookups[counts[0].to_numpy()] = counts[1].to_numpy()
+        lanes = -(-lookups // LOOKUPS_PER_TASK)
+
+        schema = "task int, run binary, root_count binary, gain binary"
+        held = map_batches(self.tree.drop("count"), partial(_deal_tree, lanes=lanes), schema)
+        schema = "task int, run binary, number binary"
+        asked = map_batches(texts, partial(_deal_lookups, lanes=lanes), schema)
+        met = held.unionByName(asked, allowMissingColumns=True)
+        met = met.repartitionById(max(int(lanes.sum()), 1), "task")
+        met = met.withColumn("side", F.isnotnull("number").cast("int")).sortWithinPartitions("side")
+        return map_batches(met, _look_up_part, _SUMS)
 
 
 def fit_language_model(
@@ -127,7 +143,7 @@ def fit_language_model(
     suffix. Without rows, every text scores 0.
 
     Runs that occur at ``broadcast_frequency`` of all places are sent to the tasks instead of being
-    joined: at most its inverse per level. It changes no score.
+    joined, up to ``MAX_FREQUENT_RUNS`` of them. It changes no score.
     """
     apply_defaults(docs.sparkSession)
     texts = docs.select(text_or_empty().alias("text"))
@@ -146,7 +162,7 @@ def fit_language_model(
             break
         states = _retained_contexts(runs, shorter, smoothing, penalty=math.log(n_tokens + 1))
         smoothed = (F.col("count") + smoothing * F.col("expected")) / (F.col("total") + smoothing)
-        runs = runs.join(states.hint("shuffle_hash"), "context", "left")
+        runs = _salted_join(runs, states, "context", "left")
         shorter = stored(
             runs.select(
                 "run",
@@ -161,7 +177,7 @@ def fit_language_model(
 
     totals = ("max(count) AS count", "max(root_count) AS root_count", "sum(gain) AS gain")
     tree = stored(reduce(DataFrame.union, terms).groupBy("run").agg(*map(F.expr, totals)))
-    frequent = tree.where(F.col("count") >= broadcast_frequency * n_tokens).drop("count").toArrow()
+    frequent = _most_frequent(tree.where(F.col("count") >= broadcast_frequency * n_tokens))
     return LanguageModel(
         tokens.drop("run"), n_tokens, n_distinct, max_context, tree, frequent, _filter_of(tree)
     )
@@ -171,19 +187,48 @@ def _n_parts(docs: DataFrame, needed: float) -> int:
     return max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(needed))
 
 
+def _salted_join(runs: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a ``table`` that says of each ``key`` that at most ``n_listed`` runs have it."""
+    joined = lookup(runs, table, {key: ""}, key, how, counted="n_listed", scatter_by=["run"])
+    return joined.drop("n_listed")
+
+
+def _most_frequent(runs: DataFrame) -> pa.Table:
+    """Runs by falling count, in whole steps of an eighth of a doubling, while they are few."""
+    step, lowest, n_runs = F.floor(8 * F.log2("count")), math.inf, 0
+    for number, size in sorted(runs.groupBy(step).count().collect(), reverse=True):
+        n_runs += size
+        lowest = number if n_runs <= MAX_FREQUENT_RUNS else lowest
+    return runs.where(step >= lowest).drop("count").toArrow()
+
+
 def _listed_runs(
     texts: DataFrame, shorter: DataFrame, level: int, min_count: int, n_parts: int
 ) -> DataFrame:
     """Each ``run`` of ``min_count``, with what its suffix ``expected`` of its last token."""
-    count_runs = partial(_count_runs, level=level, shorter=_filter_of(shorter), n_parts=n_parts)
-    packed = map_batches(texts, count_runs, "part int, context binary, suffix binary, count binary")
-    runs = map_batches(
-        packed.repartitionById(n_parts, "part"),
-        partial(_sum_part, min_count=min_count),
-        "run long, context long, suffix long, count long",
+    known = _filter_of(shorter)
+    n_sweeps = 1 + round((FULL_FILTER_SWEEPS - 1) * known.false_rate())
+    n_tasks = _n_parts(texts, n_parts / n_sweeps)
+    held = texts.sparkSession.sparkContext.broadcast(known)
+    count_runs = partial(_count_runs, level=level, shorter=held, n_parts=n_sweeps * n_tasks)
+    suffixes = shorter.selectExpr(
+        "run AS suffix", "probability AS expected", f"count div {max(min_count, 1)} AS n_listed"
     )
-    suffixes = shorter.selectExpr("run AS suffix", "probability AS expected")
-    return stored(runs.join(suffixes.hint("shuffle_hash"), "suffix").drop("suffix"))
+
+    def sweep(number: int) -> DataFrame:
+        packed = map_batches(
+            texts,
+            partial(count_runs, own=range(number * n_tasks, (number + 1) * n_tasks)),
+            "task int, context binary, suffix binary, count binary",
+        )
+        runs = map_batches(
+            packed.repartitionById(n_tasks, F.col("task") % n_tasks),
+            partial(_sum_part, min_count=min_count),
+            "run long, context long, suffix long, count long",
+        )
+        return stored(_salted_join(runs, suffixes, "suffix").drop("suffix"))
+
+    return reduce(DataFrame.union, map(sweep, range(n_sweeps)))
 
 
 def _retained_contexts(
@@ -208,10 +253,10 @@ def _retained_contexts(
     factor = (F.expr("rest / rest_expected") + smoothing) / (F.col("total") + smoothing)
     rest_gain = F.log10(F.greatest(factor, F.lit(math.ulp(0))))
     return stored(
-        sums.join(totals.hint("shuffle_hash"), "context")
+        sums.join(totals.hint("merge"), "context")
         .withColumn("rest", F.expr("total - listed"))
         .where(divergence > penalty * F.col("n_listed"))
-        .select("context", "total", rest_gain.alias("rest_gain"))
+        .select("context", "total", "n_listed", rest_gain.alias("rest_gain"))
     )
 
 
@@ -236,35 +281,44 @@ def _key_tokens(batches: Batches) -> Batches:
         yield batch.append_column("run", pa.array(token_keys(batch["token"])))
 
 
-def _count_runs(batches: Batches, level: int, shorter: KeyFilter, n_parts: int) -> Batches:
-    """A block's run counts, packed into one row per range of keys, since most runs occur once."""
+def _pack(tasks: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per ``task``, with its eight-byte values of each column end to end and in order."""
+    order = np.argsort(tasks.astype(np.min_scalar_type(tasks.max(initial=0))), kind="stable")
+    firsts = np.flatnonzero(changes(tasks[order]))
+    offsets = pa.py_buffer((8 * np.append(firsts, len(tasks))).astype(np.int32))
+    buffers = ([None, offsets, pa.py_buffer(values[order])] for values in columns.values())
+    packed = [pa.Array.from_buffers(pa.binary(), len(firsts), own) for own in buffers]
+    return pa.record_batch([tasks[order[firsts]].astype(np.int32), *packed], ["task", *columns])
+
+
+def _unpack(batches: list[pa.RecordBatch], name: str, kind: type = np.int64) -> np.ndarray:
+    return np.concatenate([flat_bytes(batch[name])[0] for batch in batches]).view(kind)
+
+
+def _count_runs(
+    batches: Batches, level: int, shorter: Broadcast, n_parts: int, own: range
+) -> Batches:
+    """A block's counts of the runs in its ``own`` ranges of keys; packed, as most occur once."""
     for batch in by_size(batches, "text", BLOCK_BYTES):
         stream = Stream(batch["text"])
         *_, suffixes = stream.runs(level - 1)
         # A run is listed only if it still is without its first token, and without its last.
-        listed = shorter.passes(suffixes)
+        listed = shorter.value.passes(suffixes)
         places = np.flatnonzero(listed & preceding(listed) & (stream.place >= level))
         keys, *runs = sum_runs(preceding(suffixes)[places], suffixes[places], np.ones_like(places))
-        parts, sizes = distinct(parts_of(keys, n_parts))
-        offsets = pa.py_buffer((offsets_of(sizes) * keys.itemsize).astype(np.int32))
-        packed = [
-            pa.Array.from_buffers(pa.binary(), len(parts), [None, offsets, pa.py_buffer(values)])
-            for values in runs
-        ]
-        yield pa.record_batch([pa.array(parts, pa.int32()), *packed], ["part", *_PACKED])
+        packed = _pack(parts_of(keys, n_parts), **dict(zip(_PACKED, runs)))
+        yield packed[slice(*np.searchsorted(packed["task"], [own.start, own.stop]))]
 
 
 def _sum_part(batches: Batches, min_count: int) -> Batches:
     if batches := list(batches):
-        packed = (np.concatenate([flat_bytes(b[name])[0] for b in batches]) for name in _PACKED)
-        runs = sum_runs(*(values.view(np.int64) for values in packed))
+        runs = sum_runs(*(_unpack(batches, name) for name in _PACKED))
         yield pa.record_batch(runs, ["run", *_PACKED]).filter(runs[-1] >= min_count)
 
 
-def _walk_tree(
-    batches: Batches, depth: int, frequent: pa.Table, in_tree: KeyFilter, n_parts: int
-) -> Batches:
-    """What the frequent runs add to a text's score, and the rare ones that may add more."""
+def _walk_tree(batches: Batches, depth: int, held: Broadcast) -> Batches:
+    """What the frequent runs add to a text's score, and the ``rare`` ones that may add more."""
+    frequent, in_tree = held.value
     index, gains = pd.Index(frequent["run"].to_numpy()), frequent["gain"].to_numpy()
     log_counts = np.log10(frequent["root_count"].to_numpy() + 1)
     for batch in by_size(batches, "text", BLOCK_BYTES):
@@ -276,41 +330,61 @@ def _walk_tree(
         rows = index.get_indexer(keys)
         is_rare = rows < 0
         rows, per_text = rows[~is_rare], partial(np.bincount, text[~is_rare], minlength=n_texts)
+        offsets = keys.itemsize * offsets_of(np.bincount(text[is_rare], minlength=n_texts))
+        rare = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(keys[is_rare])]
         yield pa.record_batch(
             {
-                "key": batch["key"],
+                "doc_id": batch["doc_id"],
                 "n_tokens": stream.n_tokens,
+                "number": batch["number"],
                 "n_known": per_text(log_counts[rows] > 0).astype(np.int64),
                 "log_counts": per_text(log_counts[rows]).astype(float),
                 "gain": per_text(gains[rows]).astype(float),
-                "rare": _by_part(keys[is_rare], text[is_rare], n_texts, n_parts),
+                "rare": pa.Array.from_buffers(pa.binary(), n_texts, rare),
             }
         )
 
 
-def _by_part(keys: np.ndarray, text: np.ndarray, n_texts: int, n_parts: int) -> pa.Array:
-    """For each text, every ``part`` that it has keys in, with those keys as ``runs``."""
-    groups = text * n_parts + parts_of(keys, n_parts)
-    keys, (groups, sizes) = keys[np.argsort(groups)], distinct(groups)
-    runs = pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), keys)
-    parts = pa.StructArray.from_arrays([np.int32(groups % n_parts), runs], ["part", "runs"])
-    n_groups = np.bincount(groups // n_parts, minlength=n_texts)
-    return pa.ListArray.from_arrays(offsets_of(n_groups).astype(np.int32), parts)
+def _count_lookups(batches: Batches, n_parts: int) -> Batches:
+    for batch in by_size(batches, "rare", BLOCK_BYTES):
+        parts, counts = distinct(parts_of(_unpack([batch], "rare"), n_parts))
+        yield pa.record_batch({"part": parts, "n": counts})
+
+
+def _deal_tree(batches: Batches, lanes: np.ndarray) -> Batches:
+    """Each run goes to all the tasks of its part, of which there are ``lanes``."""
+    first_tasks = offsets_of(lanes)
+    for batch in batches:
+        parts = parts_of(batch["run"].to_numpy(), len(lanes))
+        rows, tasks = expand(first_tasks[parts], lanes[parts])
+        yield _pack(tasks, **{name: batch[name].to_numpy()[rows] for name in batch.column_names})
+
+
+def _deal_lookups(batches: Batches, lanes: np.ndarray) -> Batches:
+    """Each rare run goes to one task of its part, chosen by its text, so that no run is hot."""
+    first_tasks = offsets_of(lanes)
+    for batch in by_size(batches, "rare", BLOCK_BYTES):
+        runs, numbers = _unpack([batch], "rare"), batch["number"].to_numpy()
+        text = owners(byte_lengths(batch["rare"]) // runs.itemsize)
+        parts, draws = parts_of(runs, len(lanes)), pd.util.hash_array(numbers).view(np.int64)
+        yield _pack(first_tasks[parts] + draws[text] % lanes[parts], run=runs, number=numbers[text])
 
 
 def _look_up_part(batches: Batches) -> Batches:
-    """What each row's ``runs`` add to its text. The part of the tree comes first, as ``side`` 0."""
+    """What the runs asked for add to their texts. The tree's part comes first, as ``side`` 0."""
     index = None
     for side, rows in by_key(batches, "side"):
         if side == 0:
-            tree = pa.Table.from_batches(row.select(["run", "root_count", "gain"]) for row in rows)
-            runs, counts, gains = (column.to_numpy() for column in tree.columns)
+            tree = list(rows)
+            index = pd.Index(_unpack(tree, "run"))
             # The last entry is for runs that passed the filter without being in the tree.
-            index, counts, gains = pd.Index(runs), np.append(counts, 0), np.append(gains, 0)
-            terms = {"log_count": np.log10(counts + 1), "known": counts > 0, "rare_gain": gains}
+            counts = np.append(_unpack(tree, "root_count"), 0)
+            gains = np.append(_unpack(tree, "gain", np.float64), 0)
+            terms = {"n_known": np.sign(counts), "log_counts": np.log10(counts + 1), "gain": gains}
         elif index is not None:
             for batch in rows:
-                found = index.get_indexer(batch["runs"].flatten().to_numpy())
-                row = owners(batch["runs"].value_lengths().to_numpy())
-                sums = {name: np.bincount(row, values[found]) for name, values in terms.items()}
-                yield pa.record_batch({"key": batch["key"], **sums})
+                found = index.get_indexer(_unpack([batch], "run"))
+                numbers = _unpack([batch], "number")
+                firsts = np.flatnonzero(changes(numbers))
+                sums = {name: np.add.reduceat(term[found], firsts) for name, term in terms.items()}
+                yield pa.record_batch({"number": numbers[firsts], **sums})
