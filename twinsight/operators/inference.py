@@ -27,6 +27,7 @@ from twinsight.kernels.network import Network, Weights, has_batch_norm, head_sco
 from twinsight.operators.images import for_model
 from twinsight.operators.joins import is_small, lookup, narrowed_to_pairs
 from twinsight.session import checkpoint, small_frame
+from twinsight.sources.buckets import BucketedCopy
 from twinsight.sources.weights import Model
 
 _EMBEDDINGS = ("left_embedding", "right_embedding")
@@ -41,11 +42,13 @@ def embed(images: DataFrame, *networks: Weights, sizes: Architecture = STANDARD)
     return fitting.withColumn("embedding", encoding("pixels", *networks, sizes=sizes))
 
 
-def with_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+def with_vectors(pairs: DataFrame, vectors: DataFrame | BucketedCopy) -> DataFrame:
     """The pairs that have two usable vectors, with ``left_embedding`` and ``right_embedding``."""
+    if isinstance(vectors, BucketedCopy):
+        return vectors.attach(pairs, view=_usable_vectors)
     small = is_small(vectors)
     vectors = vectors if small else narrowed_to_pairs(vectors, pairs)
-    return lookup(pairs, vectors.where(is_usable()).select("image_id", "embedding"), small=small)
+    return lookup(pairs, _usable_vectors(vectors), small=small)
 
 
 def with_difference(pairs: DataFrame) -> DataFrame:
@@ -173,6 +176,10 @@ def recalibrate(
     return weights, small_frame(images.sparkSession, statistics, schema)
 
 
+def _usable_vectors(vectors: DataFrame) -> DataFrame:
+    return vectors.where(is_usable()).select("image_id", "embedding")
+
+
 def _fitting(images: DataFrame, sizes: Architecture) -> DataFrame:
     return for_model(images.where(fits_model()) if sizes == STANDARD else images, sizes)
 

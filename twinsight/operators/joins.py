@@ -132,6 +132,12 @@ def named_by_pairs(
     return sparse_join(table, wanted, key, "semi")
 
 
+def hottest(counts: DataFrame) -> DataFrame:
+    """Of each ``key`` with its ``count``, those that would overload a task: a few per task."""
+    hot = counts.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count"), "key")
+    return hot.limit(parallelism(counts.sparkSession) * SHARES_PER_TASK)
+
+
 def _hinted(rows: DataFrame, small: bool) -> DataFrame:
     """Left alone, Spark goes by compressed file size, which says little about pixels or vectors."""
     return F.broadcast(rows) if small else rows.hint("merge")
@@ -168,9 +174,8 @@ def _slots(kind: DataType) -> int:
 def _hot_keys(counts: DataFrame) -> DataFrame | None:
     """The hash ``_hot`` of each hot key and its number of ``_salts``; None if no key is hot."""
     tasks = parallelism(counts.sparkSession)
-    hot = counts.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count"), "key")
     salts = [
         (key, min(ceil(count / ROWS_PER_SALT), tasks) * SHARES_PER_TASK)
-        for key, count in hot.take(tasks * SHARES_PER_TASK)
+        for key, count in hottest(counts).collect()
     ]
     return small_frame(counts.sparkSession, salts, "_hot long, _salts int") if salts else None

@@ -23,6 +23,7 @@ from twinsight.operators.images import decode_files, judge_training_tree
 from twinsight.operators.joins import is_small, lookup, narrowed_to_pairs, sparse_join
 from twinsight.operators.sampling import PairSampler, Quotas, shuffle
 from twinsight.session import checkpoint, run_together
+from twinsight.sources.buckets import BucketedCopy
 from twinsight.sources.outputs import write_table
 from twinsight.sources.pair_store import FILE_PAIRS, PairStore
 
@@ -48,27 +49,37 @@ def with_verdict(pairs: DataFrame, images: DataFrame) -> DataFrame:
     return joined.select(*pairs.columns, verdict.alias("verdict"))
 
 
-def usable_samples(pairs: DataFrame, images: DataFrame, shape: Shape = MODEL_SHAPE) -> DataFrame:
+def usable_samples(
+    pairs: DataFrame, images: DataFrame | BucketedCopy, shape: Shape = MODEL_SHAPE
+) -> DataFrame:
     """The labelled pairs of two well-formed images of that shape, with both sides' pixels.
 
-    Other pairs and images are dropped before any shuffle.
+    Other pairs and images are dropped before any shuffle. A bucketed copy is joined where it lies.
     """
-    sides = images.where(fits_model(shape)).select("image_id", "pixels")
-    return lookup(pairs.where(has_label()), sides)
+
+    def sides(table: DataFrame) -> DataFrame:
+        return table.where(fits_model(shape)).select("image_id", "pixels")
+
+    if isinstance(images, BucketedCopy):
+        return images.attach(pairs.where(has_label()), view=sides)
+    return lookup(pairs.where(has_label()), sides(images))
 
 
 def checked_samples(
-    pairs: DataFrame, images: DataFrame, folder: str, shape: Shape = MODEL_SHAPE
+    pairs: DataFrame, images: DataFrame | BucketedCopy, folder: str, shape: Shape = MODEL_SHAPE
 ) -> DataFrame:
     """``usable_samples``, after listing all other pairs with a reason in ``rejected_pairs``.
 
     Pairs are judged on ids, and the images that no usable pair names stay out of the join.
     """
-    facts = checkpoint(images.select("image_id", fits_model(shape).alias("fits")))
+    table = images.rows if isinstance(images, BucketedCopy) else images
+    facts = checkpoint(table.select("image_id", fits_model(shape).alias("fits")))
     judged = lookup(pairs, facts, how="left", small=is_small(facts))
     judged = checkpoint(judged.selectExpr(*pairs.columns, f"CASE {_UNUSABLE} END AS reason"))
     write_table(judged.where("reason IS NOT NULL"), folder, "rejected_pairs")
     usable = judged.where("reason IS NULL").drop("reason")
+    if isinstance(images, BucketedCopy):
+        return usable_samples(usable, images, shape)
     return lookup(usable, narrowed_to_pairs(images.select("image_id", "pixels"), usable))
 
 

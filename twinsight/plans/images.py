@@ -1,12 +1,16 @@
 """Jobs over the table ``images``: its classes and shapes, and its pixels in other forms."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinsight.functions.images import IMAGE_COLUMNS
 from twinsight.kernels.network import IMAGE_SIZE, SAMPLE_DIVISOR
 from twinsight.operators import catalog
 from twinsight.operators.images import malformed, resize, with_grey, with_rgba, with_tensor
 from twinsight.session import job_folder
+from twinsight.sources.image_index import PAYLOAD_BYTES, open_index, payload_bytes
 from twinsight.sources.outputs import write_table
 from twinsight.sources.tables import read_spread, read_table
 
@@ -28,6 +32,26 @@ def shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.count_shapes(read_table(spark, data_dir, "images"))
 
 
+def index_images(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the images and their encodings by id, so that joins with pairs need not shuffle them.
+
+    ``out_dir`` then serves other jobs as their ``index_dir``. Another run stores only the rows that
+    were added, unless some have changed or gone. The result describes each table as read back.
+    """
+    folder = job_folder(spark, out_dir, "index_images")
+
+    def described(name: str) -> DataFrame:
+        return open_index(spark, data_dir, name, folder).rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("n_rows"),
+            F.coalesce(F.sum(payload_bytes(name)), F.lit(0)).alias("n_bytes"),
+            F.min("image_id").alias("first_id"),
+            F.max("image_id").alias("last_id"),
+        )
+
+    return reduce(DataFrame.union, map(described, PAYLOAD_BYTES))
+
+
 def resize_images(
     spark: SparkSession,
     data_dir: str,

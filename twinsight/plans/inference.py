@@ -1,4 +1,7 @@
-"""Jobs that apply a stored model or stored encodings: embed, verify, recognise, search, group."""
+"""Jobs that apply a stored model or stored encodings: embed, verify, recognise, search, group.
+
+A job that is given an ``index_dir`` (see ``index_images``) joins the encodings where they lie.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -19,7 +22,9 @@ from twinsight.plans.models import (
     stored_model,
 )
 from twinsight.session import checkpoint, job_folder, run_together
+from twinsight.sources.buckets import BucketedCopy
 from twinsight.sources.folders import read_files
+from twinsight.sources.image_index import read_by_id
 from twinsight.sources.outputs import write_and_read, write_table
 from twinsight.sources.tables import read_spread, read_table
 from twinsight.sources.weights import network_groups
@@ -46,18 +51,22 @@ def embed_images(
     return stored
 
 
-def pair_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_distance(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Give each pair the element-wise absolute difference of its two encodings, and its sum."""
-    pairs = inference.with_vectors(*_pairs_and_vectors(spark, data_dir))
+    pairs = inference.with_vectors(*_pairs_and_vectors(spark, data_dir, index_dir))
     measured = inference.with_distance(inference.with_difference(pairs))
     return measured.select("pair_id", "abs_diff", "l1")
 
 
 def score_pairs(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, run: str = HEAD_RUN
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    run: str = HEAD_RUN,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Score pairs from stored encodings, and predict whether each shows one class."""
-    scored = _scored_pairs(spark, data_dir, model_dir, run)
+    scored = _scored_pairs(spark, data_dir, model_dir, run, index_dir)
     return scored.select("pair_id", "label", "score_0", "score_1", "prediction")
 
 
@@ -191,12 +200,21 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return separation.distance_quantiles(*_pairs_and_vectors(spark, data_dir))
 
 
-def _pairs_and_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_spread(spark, data_dir, "image_pairs"), read_table(spark, data_dir, "image_vectors")
+def _pairs_and_vectors(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> tuple[DataFrame, DataFrame | BucketedCopy]:
+    vectors = read_by_id(spark, data_dir, "image_vectors", index_dir)
+    return read_spread(spark, data_dir, "image_pairs"), vectors
 
 
-def _scored_pairs(spark: SparkSession, data_dir: str, model_dir: str | None, run: str) -> DataFrame:
-    pairs = inference.with_vectors(*_pairs_and_vectors(spark, data_dir))
+def _scored_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None,
+    run: str,
+    index_dir: str | None = None,
+) -> DataFrame:
+    pairs = inference.with_vectors(*_pairs_and_vectors(spark, data_dir, index_dir))
     return inference.with_scores(pairs, stored_head(spark, model_dir or data_dir, run))
 
 

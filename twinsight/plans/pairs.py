@@ -1,6 +1,7 @@
 """Jobs that draw, check and store sets of same-class and different-class pairs.
 
-Every draw is fixed by its seed, whatever the order or partitioning of the input.
+Every draw is fixed by its seed, whatever the order or partitioning of the input. A job that is
+given an ``index_dir`` (see ``index_images``) joins the images where they lie in it.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,9 @@ from twinsight.operators import samples, sampling
 from twinsight.operators.inference import with_distance, with_vectors
 from twinsight.operators.sampling import STANDARD_QUOTAS, PairSampler, Quota, Quotas
 from twinsight.session import checkpoint, job_folder
+from twinsight.sources.buckets import BucketedCopy
 from twinsight.sources.folders import read_files
+from twinsight.sources.image_index import read_by_id
 from twinsight.sources.outputs import write_and_read, write_table
 from twinsight.sources.pair_store import PairStore
 from twinsight.sources.tables import read_table
@@ -128,14 +131,18 @@ def validate_pair_sets(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def build_samples(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, label_base: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    label_base: int = 1,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Write each usable pair with both tensors to ``samples``, and checksum what was written.
 
     Pairs that give no sample are listed in ``rejected_pairs``.
     """
     folder = job_folder(spark, out_dir, "build_samples")
-    usable = samples.checked_samples(*_pairs_and_images(spark, data_dir), folder)
+    usable = samples.checked_samples(*_pairs_and_images(spark, data_dir, index_dir), folder)
     tensors = samples.as_tensors(usable, label_base)
     return samples.with_checksums(write_and_read(tensors, folder, "samples", **_SHORT_ROW_GROUPS))
 
@@ -145,13 +152,14 @@ def pair_store(
     data_dir: str,
     out_dir: str | None = None,
     saves: Sequence[str] = ("train", "test", "test"),
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Keep the train and test pairs with their pixels, and describe them as loaded back.
 
     The sets named in ``saves`` are saved in turn, each in place of its earlier version: by default
     both, and then the test set once more. Name just one to leave the other as it is.
     """
-    pairs, images = _pairs_and_images(spark, data_dir)
+    pairs, images = _pairs_and_images(spark, data_dir, index_dir)
     usable = checkpoint(samples.usable_samples(pairs.where(F.col("split").isin(*SPLITS)), images))
     store = PairStore(spark, job_folder(spark, out_dir, "pair_store"))
     for split in saves:
@@ -164,5 +172,8 @@ def _sampler(spark: SparkSession, data_dir: str, quotas: Quotas, seed: int) -> P
     return PairSampler(read_table(spark, data_dir, "images"), seed, list(quotas))
 
 
-def _pairs_and_images(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "image_pairs"), read_table(spark, data_dir, "images")
+def _pairs_and_images(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> tuple[DataFrame, DataFrame | BucketedCopy]:
+    images = read_by_id(spark, data_dir, "images", index_dir)
+    return read_table(spark, data_dir, "image_pairs"), images

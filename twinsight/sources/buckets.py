@@ -1,4 +1,4 @@
-"""A wide table stored by the hash of its key, for a stream to look rows up in.
+"""A wide table stored by the hash of its key, for streams and batch jobs to look rows up in.
 
 Keys arrive in no order, so every batch would otherwise scan the whole table, and a large batch
 would shuffle it too. Here a small batch reads only the partitions that its keys hash to, and a
@@ -7,7 +7,7 @@ large one is shuffled to the buckets. The table's own rows are shuffled once, wh
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, reduce
 from math import ceil
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinsight.operators.digests import row_hash
-from twinsight.operators.joins import PAIR_SIDES, is_small, sparse_join
+from twinsight.operators.joins import PAIR_SIDES, hottest, is_small, lookup, sparse_join
 from twinsight.session import checkpoint, run_together
 from twinsight.storage import Folder
 
@@ -69,6 +69,11 @@ class BucketedCopy:
         self._layers[-1].write(rows)
         folder.write(_LAYERS, json.dumps(listed).encode())
 
+    @property
+    def rows(self) -> DataFrame:
+        """The whole table, as it is stored."""
+        return _union(layer.rows for layer in self._layers).drop("_stamp", "bucket")
+
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """The inner join with ``wanted``, whose rows are narrow and have no key twice."""
         wanted = checkpoint(wanted)
@@ -80,16 +85,61 @@ class BucketedCopy:
             parts, wanted = map(_Layer.only, self._layers, buckets), F.broadcast(wanted)
         else:
             parts, wanted = (layer.by_bucket for layer in self._layers), wanted.hint("merge")
-        found = (wanted.join(part.drop("_stamp"), self._key) for part in parts)
-        return reduce(DataFrame.unionByName, found)
+        return _union(wanted.join(part.drop("_stamp"), self._key) for part in parts)
 
     def named_by(self, pairs: DataFrame) -> DataFrame:
         """The rows that either side of some pair names."""
         return self.fetch(pairs.select(F.explode(F.array(*PAIR_SIDES)).alias(self._key)).distinct())
 
+    def attach(
+        self,
+        rows: DataFrame,
+        prefixes: Mapping[str, str] = PAIR_SIDES,
+        view: Callable[[DataFrame], DataFrame] = lambda table: table,
+    ) -> DataFrame:
+        """An inner ``lookup`` in a ``view`` of the table, which may filter it and choose columns.
+
+        For each pointing column, ``rows`` are shuffled once, to the buckets. Of the table, only the
+        layers that were added later are. Rows with a hot key are scattered over all buckets and get
+        their match by broadcast; if those matches are too heavy for that, ``lookup`` salts them.
+        """
+        key, kind = self._key, self.rows.schema[self._key].dataType
+        rows = rows.dropna(subset=list(prefixes))
+        pointers = F.explode(F.array(*(F.col(column).cast(kind) for column in prefixes)))
+        hot = hottest(rows.select(pointers.alias("key")).groupBy("key").count())
+        hot = checkpoint(hot.select(F.col("key").alias(key)))
+        payload = [name for name in view(self.rows).columns if name != key]
+
+        def packed(table: DataFrame) -> DataFrame:
+            return view(table).select(key, F.struct(*payload).alias("match"))
+
+        first, *later = (packed(layer.by_bucket.drop("_stamp")) for layer in self._layers)
+        stored = {"_first": first} | ({"_later": _union(later)} if later else {})
+        matches = first.limit(0) if hot.isEmpty() else packed(self.fetch(hot))
+        hot = checkpoint(hot.join(matches.hint("merge"), key, "left").toDF("_hot_key", "_hot"))
+        if not is_small(hot):
+            added = (prefix + name for prefix in prefixes.values() for name in payload)
+            return lookup(rows, view(self.rows), prefixes, key).select(*rows.columns, *added)
+
+        scatter, is_cold = F.xxhash64(*rows.columns) % 2**31, F.isnull("_hot_key")
+        for column, prefix in prefixes.items():
+            own = rows.columns
+            rows = rows.join(F.broadcast(hot), F.col(column) == F.col("_hot_key"), "left")
+            probe = F.when(is_cold, F.col(column).cast(kind)).otherwise(scatter.cast(kind))
+            rows = rows.select(*own, probe.alias("_probe"))
+            for name, part in stored.items():
+                part = part.toDF("_key", name).hint("merge")
+                rows = rows.join(part, F.col("_probe") == F.col("_key"), "left").drop("_key")
+            # A hot row is joined after the shuffle, which so does not carry it once for each pair.
+            rows = rows.join(F.broadcast(hot), F.col(column) == F.col("_hot_key"), "left")
+            match = F.when(is_cold, F.coalesce(*stored)).otherwise(F.col("_hot"))
+            fields = (match[name].alias(prefix + name) for name in payload)
+            rows = rows.where(match.isNotNull()).select(*own, *fields)
+        return rows
+
     def _changes(self, rows: DataFrame) -> DataFrame:
         """The keys whose rows are not stored as they are now, and whether each ``is_new``."""
-        stored = reduce(DataFrame.unionByName, (layer.rows for layer in self._layers))
+        stored = _union(layer.rows for layer in self._layers)
         stored = stored.select(self._key, F.col("_stamp").alias("_stored")).hint("merge")
         both = rows.select(self._key, "_stamp").join(stored, self._key, "full")
         changed = both.where("NOT _stamp <=> _stored")
@@ -141,6 +191,10 @@ class _Layer:
             self._spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _bucket_count(rows: DataFrame, row_bytes: Column) -> int:
     (size,) = rows.agg(F.sum(row_bytes.cast("double"))).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism
