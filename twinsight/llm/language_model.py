@@ -10,7 +10,7 @@ that grows with it. A state multiplies the probabilities of its suffix, so a tex
 is a sum over its runs of tokens, each looked up by its 64-bit hash. The frequent runs go to the
 tasks. All others meet their part of the tree in a shuffle, and a part gets as many tasks as its
 lookups call for. Bloom filters of bounded size spare the shuffles runs that cannot matter. A full
-one costs time, never a run: a level is then counted in sweeps, each freeing its shuffle files.
+one costs time, never a run: counting and scoring then go in sweeps, each of which frees its files.
 """
 
 import math
@@ -41,7 +41,7 @@ from twinsight.llm.kernels.suffix_tree import (
     token_keys,
 )
 from twinsight.llm.kernels.words import split_words
-from twinsight.llm.rows import stored
+from twinsight.llm.rows import scratch_table, stored
 from twinsight.operators.joins import KEYS_PER_WORD, MAX_FILTER_WORDS, lookup
 from twinsight.session import apply_defaults
 
@@ -57,7 +57,8 @@ LOOKUPS_PER_TASK = 2_000_000
 # No more of the frequent runs are sent to every task, at 24 bytes each.
 MAX_FREQUENT_RUNS = 1_000_000
 
-FULL_FILTER_SWEEPS = 3
+# Behind a full filter, each level takes about 16 bytes of disk per token; this cuts it to a third.
+SWEEPS_PER_LEVEL = 3
 
 _PACKED = ("context", "suffix", "count")
 _SUMS = "number long, n_known long, log_counts double, gain double"
@@ -88,25 +89,30 @@ class LanguageModel:
         rows get the same result, and an empty table stays empty. Other columns are not read.
         """
         apply_defaults(docs.sparkSession)
-        numbered = docs.select(
-            "doc_id", text_or_empty().alias("text"), F.monotonically_increasing_id().alias("number")
-        )
+        texts = docs.select("doc_id", text_or_empty().alias("text"))
         held = docs.sparkSession.sparkContext.broadcast((self.frequent, self.in_tree))
-        id_type = numbered.schema["doc_id"].dataType.simpleString()
-        schema = f"doc_id {id_type}, n_tokens long, {_SUMS}, rare binary"
-        walk = partial(_walk_tree, depth=self.max_context, held=held)
-        # Once stored, the texts keep their numbers whichever task is run again.
-        walked = stored(map_batches(numbered, walk, schema))
-
-        rare = self._look_up(walked.select("number", "rare"))
-        terms = walked.drop("rare").unionByName(rare, allowMissingColumns=True)
-        sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known", "log_counts", "gain"))
-        scored = terms.groupBy("number").agg(F.max("doc_id").alias("doc_id"), *sums)
+        n_sweeps = _n_sweeps(self.in_tree, n_levels=self.max_context)
+        sweep = F.pmod(F.xxhash64("doc_id"), n_sweeps)
+        sums = (self._sum_terms(texts.where(sweep == number), held) for number in range(n_sweeps))
+        scored = reduce(DataFrame.union, sums)
         divisor = math.log10(self.n_tokens + self.n_distinct + 1)
         root = F.col("log_counts") - F.col("n_tokens") * divisor
         score = (root + F.col("gain")).alias("score")
         return scored.select("doc_id", "n_tokens", "n_known", root.alias("root_score"), score)
 
+    def _sum_terms(self, texts: DataFrame, held: Broadcast) -> DataFrame:
+        """The terms of each text's score, stored. Nothing else stays on disk."""
+        id_type = texts.schema["doc_id"].dataType.simpleString()
+        schema = f"doc_id {id_type}, n_tokens long, {_SUMS}, rare binary"
+        walk = partial(_walk_tree, depth=self.max_context, held=held)
+        # Once written, the texts keep their numbers whichever task is run again.
+        numbered = texts.withColumn("number", F.monotonically_increasing_id())
+        sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known", "log_counts", "gain"))
+        with scratch_table(map_batches(numbered, walk, schema)) as walked:
+            rare = self._look_up(walked.select("number", "rare"))
+            terms = walked.drop("rare").unionByName(rare, allowMissingColumns=True)
+            return stored(terms.groupBy("number").agg(F.max("doc_id").alias("doc_id"), *sums))
+
     def _look_up(self, texts: DataFrame) -> DataFrame:
         """What each part of the tree adds to a text for its ``rare`` runs.
 
@@ -187,6 +193,11 @@ def _n_parts(docs: DataFrame, needed: float) -> int:
     return max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(needed))
 
 
+def _n_sweeps(known: KeyFilter, n_levels: int) -> int:
+    """One while the filter holds back the runs that cannot matter, and more the fuller it is."""
+    return 1 + round(max(SWEEPS_PER_LEVEL * n_levels - 1, 0) * known.false_rate())
+
+
 def _salted_join(runs: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a ``table`` that says of each ``key`` that at most ``n_listed`` runs have it."""
     joined = lookup(runs, table, {key: ""}, key, how, counted="n_listed", scatter_by=["run"])
@@ -207,7 +218,7 @@ def _listed_runs(
 ) -> DataFrame:
     """Each ``run`` of ``min_count``, with what its suffix ``expected`` of its last token."""
     known = _filter_of(shorter)
-    n_sweeps = 1 + round((FULL_FILTER_SWEEPS - 1) * known.false_rate())
+    n_sweeps = _n_sweeps(known, n_levels=1)
     n_tasks = _n_parts(texts, n_parts / n_sweeps)
     held = texts.sparkSession.sparkContext.broadcast(known)
     count_runs = partial(_count_runs, level=level, shorter=held, n_parts=n_sweeps * n_tasks)

@@ -1,5 +1,7 @@
 """Putting results beside documents, whatever their other columns are called."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 
 from twinsight.llm.columns import text_or_empty
 from twinsight.operators.joins import is_small, lookup, sparse_join
-from twinsight.session import checkpoint, temporary_defaults
+from twinsight.session import checkpoint, shared_folder, temporary_defaults
+from twinsight.storage import NewFolder
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
@@ -30,6 +33,17 @@ def stored(rows: DataFrame) -> DataFrame:
         return checkpoint(rows.select("*"))
 
 
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` as written to a new folder in the shared one, for the length of a ``with`` block."""
+    folder = NewFolder(shared_folder(rows.sparkSession), "scratch")
+    try:
+        rows.write.parquet(f"{folder.location}/rows")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.location}/rows")
+    finally:
+        folder.discard()
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a stored ``table`` with one row per ``key``: broadcast if few, else with salted keys."""
     return lookup(rows, table, {key: ""}, key=key, how=how, small=is_small(table))
