@@ -118,6 +118,21 @@ def test_an_inventory_stands_in_for_listing(spark, on_disk, tmp_path, capsys):
     assert_same_rows(decoded, rows_of(files.read_images(spark, str(on_disk / "tables"))))
 
 
+@pytest.mark.parametrize(
+    "job", [streams.stream_files, streams.stream_route, streams.stream_normalize_route]
+)
+def test_a_stream_follows_one_inventory_after_another(spark, on_disk, tmp_path, job):
+    root = on_disk / "raw_files"
+    keys = [str(root / "set-a" / name).lstrip("/") for name in ("_6.png", "_8.png")]
+    size = (root / "set-a/_6.png").stat().st_size
+    for day in (1, 2):
+        rows = [(key, size, START, None, None) for key in keys[:day]]
+        inventory = str(tmp_path / f"inventory-{day}")
+        small_frame(spark, rows, INVENTORY_SCHEMA).write.parquet(inventory)
+        found = job(spark, str(root), tmp_path / "job", ["set-a"], inventory=inventory)
+        assert found.count() == day
+
+
 @pytest.mark.parametrize("path", ["../x", "/etc/x", "a/../../x", "a/", "a/\0", "a/" + "é" * 200])
 def test_paths_from_data_cannot_leave_the_tree(spark, tmp_path, path):
     target = (tmp_path / spark.range(1).select(storable(F.lit(path))).first()[0]).resolve()

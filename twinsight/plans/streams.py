@@ -1,7 +1,8 @@
 """Jobs that read a table as a stream, run until it is drained, and return what they stored.
 
 Given the same ``out_dir`` again, a job goes on where it stopped. To keep one running on a live
-source, call ``start`` on its class in ``twinsight.streaming``.
+source, call ``start`` on its class in ``twinsight.streaming``. For very large ``folders`` of an
+object store, name the bucket's ``inventory`` to list them from.
 """
 
 from collections.abc import Callable, Sequence
@@ -39,13 +40,15 @@ def stream_files(
     out_dir: str | None = None,
     folders: Sequence[str] | None = None,
     n_bucket: int = 16,
+    inventory: str | None = None,
 ) -> DataFrame:
     """Replay the source files exactly once each, in batches of about ``1 / (n_bucket + 1)``."""
     job = FileDeliveries(job_folder(spark, out_dir, "stream_files"))
     if folders is None:
         files = read_table(spark, data_dir, "raw_files")
         return job.drain(_in_buckets(files, job.folder, n_bucket, key="path"))
-    listing = _in_buckets(list_folders(spark, data_dir, folders), job.folder, n_bucket, key="path")
+    listing = list_folders(spark, data_dir, folders, inventory=inventory)
+    listing = _in_buckets(listing, job.folder, n_bucket, key="path")
     return job.drain(with_content(listing, data_dir))
 
 
@@ -56,6 +59,7 @@ def stream_route(
     folders: Sequence[str] | None = None,
     held_out: str = HELD_OUT_COLLECTION,
     n_batches: int = DEFAULT_BATCHES,
+    inventory: str | None = None,
 ) -> DataFrame:
     """Route a stream of file paths into train and test trees with one folder per class.
 
@@ -66,7 +70,7 @@ def stream_route(
     if folders is None:
         job = Router(folder, _by_path(read_table(spark, data_dir, "raw_files"), folder), held_out)
         return job.drain(table_stream(spark, data_dir, "file_arrivals", folder, n_batches))
-    arrivals = list_folders(spark, data_dir, folders).select(
+    arrivals = list_folders(spark, data_dir, folders, inventory=inventory).select(
         F.xxhash64("path").alias("arrival_id"), "path", F.col("modified_at").alias("announced_at")
     )
     job = Router(folder, partial(fetch_evenly, root=data_dir), held_out)
@@ -88,12 +92,13 @@ def stream_normalize_route(
     folders: Sequence[str] | None = None,
     held_out: str = HELD_OUT_COLLECTION,
     n_batches: int = DEFAULT_BATCHES,
+    inventory: str | None = None,
 ) -> DataFrame:
     """Normalise files as they arrive, and upsert them into an image table with split and class."""
     job = ImageIngest(job_folder(spark, out_dir, "stream_normalize_route"), held_out)
     if folders is None:
         return job.drain(table_stream(spark, data_dir, "raw_files", job.folder, n_batches))
-    return job.drain(folder_stream(spark, data_dir, folders, job.folder, n_batches))
+    return job.drain(folder_stream(spark, data_dir, folders, job.folder, n_batches, inventory))
 
 
 def stream_positive_pairs(

@@ -481,6 +481,7 @@ def files_to_model(
     seed: int = 0,
     local_pairs: int = LOCAL_PAIRS,
     exchanges: int | None = None,
+    inventory: str | None = None,
 ) -> DataFrame:
     """Go from source files to a validated model: normalise, route, pair and learn.
 
@@ -490,7 +491,7 @@ def files_to_model(
     """
     folder = job_folder(spark, out_dir, "files_to_model")
     converting, routing, pairing = (f"{folder}/{stage}" for stage in ("convert", "route", "pair"))
-    sources = read_files(spark, data_dir, "raw_files", folders)
+    sources = read_files(spark, data_dir, "raw_files", folders, inventory)
     listed = table_digest(sources.drop("content"))
     _tie_to(folder, json.dumps([listed, held_out, dict(quotas), seed], sort_keys=True))
     if not trees.is_finished(converting, trees.NORMALISED_TREE):
