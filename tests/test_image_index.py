@@ -1,16 +1,21 @@
-"""Batch jobs give the same results from an index, whose images pass through no shuffle."""
+"""Jobs give the same results from an index, whose images pass through no shuffle."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.tables import assert_same_rows, files_under, quirky_dataset, rows_of
+from tests.tables import assert_same_rows, changed_dataset, files_under, quirky_dataset, rows_of
 from tests.test_buckets import copy_of
 from tests.test_plans import executed_nodes, shuffled_rows
 from twinsight.operators import joins
-from twinsight.plans import images, inference, pairs
+from twinsight.operators.images import resize, with_grey
+from twinsight.plans import images, inference, pairs, streams, training
 from twinsight.session import small_frame
+from twinsight.sources import buckets
+from twinsight.sources.image_index import open_shaped_index
+from twinsight.sources.tables import read_table
 
 # A third of the left sides are one image, and a third of the right ones an id that does not exist.
 PAIRS = [(n, 7 if n % 3 == 0 else n % 700, -1 if n % 3 == 1 else n * 7 % 650) for n in range(3000)]
@@ -58,10 +63,69 @@ def indexed(spark, small, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "job", [pairs.build_samples, pairs.pair_store, inference.pair_distance, inference.score_pairs]
+    "job",
+    [
+        pairs.build_samples,
+        pairs.pair_store,
+        inference.pair_distance,
+        inference.score_pairs,
+        inference.one_shot_recognition,
+        inference.match_groups,
+        inference.approx_distance_quantiles,
+        partial(training.fit_head, steps=2),
+        partial(training.fine_tune_full_batch, steps=1),
+        partial(streams.stream_score_pairs, n_batches=1),
+    ],
+    ids=lambda job: getattr(job, "func", job).__name__,
 )
 def test_a_job_reads_the_index_as_it_lies_and_gives_the_same_rows(spark, indexed, job):
     data, index_dir = indexed
     before, expected = files_under(index_dir), rows_of(job(spark, data.dir))
     assert_same_rows(job(spark, data.dir, index_dir=str(index_dir)), expected)
     assert expected and files_under(index_dir) == before
+
+
+def test_a_run_begun_without_the_index_goes_on_with_it(spark, indexed, tmp_path):
+    data, index_dir = indexed
+    begun = rows_of(training.resume_training(spark, data.dir, tmp_path, stops=[5]))
+    later = training.resume_training(spark, data.dir, tmp_path, stops=[6], index_dir=str(index_dir))
+    assert_same_rows(later.where("epoch < 6"), begun)
+    assert later.count() == len(begun) + 1
+
+
+def test_a_stream_learns_from_the_index_without_a_copy_of_its_own(spark, indexed, tmp_path):
+    data, index_dir = indexed
+    tuned = streams.stream_fine_tune(spark, data.dir, tmp_path, index_dir=str(index_dir))
+    assert_same_rows(tuned, rows_of(streams.stream_fine_tune(spark, data.dir)))
+    assert not list(tmp_path.glob("*_by_id"))
+
+
+def test_a_custom_network_learns_the_same_from_the_index(spark, indexed, tmp_path):
+    train = partial(training.train_custom_network, spark, indexed[0].dir, epochs=1)
+    assert_same_rows(train(index_dir=str(tmp_path)), rows_of(train()))
+    assert [path.name for path in tmp_path.iterdir()] == ["images-40x40x1"]
+
+
+def test_only_new_images_are_resized_for_the_index(spark, small, tmp_path, monkeypatch):
+    write, resized = buckets._Layer.write, []
+
+    def counting(layer, rows):
+        rows.collect()
+        (node,) = executed_nodes(rows, "ArrowEvalPythonExec")
+        resized.append(node.metrics().apply("pythonNumRowsReceived").value())
+        write(layer, rows)
+
+    monkeypatch.setattr(buckets._Layer, "write", counting)
+    early, sizes = changed_dataset(tmp_path / "early", small, images=small["images"][:100]), []
+    for data in (early, small, small):
+        stored = open_shaped_index(spark, data.dir, (9, 7, 1), str(tmp_path / "index")).rows
+        expected = with_grey(resize(read_table(spark, data.dir, "images"), 9, 7))
+        expected = rows_of(expected.drop("split", "class_key"))
+        assert_same_rows(stored, expected)
+        sizes.append(len(expected))
+    assert resized == [sizes[0], sizes[1] - sizes[0]]
+
+
+def test_stored_pair_sets_take_no_index(spark, small):
+    with pytest.raises(ValueError, match="no use for an index"):
+        training.train_plain(spark, small.dir, stored_sets=True, index_dir="index")

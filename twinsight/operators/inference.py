@@ -91,11 +91,17 @@ def answer_requests(pairs: DataFrame, vectors: DataFrame, head: Weights, small:
     return with_scores(joined.selectExpr(*pairs.columns, status, *_EMBEDDINGS), head)
 
 
-def run_trials(trials: DataFrame, vectors: DataFrame, head: Weights) -> DataFrame:
+def run_trials(trials: DataFrame, vectors: DataFrame | BucketedCopy, head: Weights) -> DataFrame:
     """For each trial's probe, choose the candidate with the highest "same" score."""
-    sides = vectors.where(is_usable()).select("image_id", "class_key", "embedding")
-    prefixes = {"probe_id": "left_", "candidate_id": "right_"}
-    offers = lookup(trials.distinct(), sides, prefixes, small=is_small(vectors), keys_like=trials)
+
+    def sides(table: DataFrame) -> DataFrame:
+        return table.where(is_usable()).select("image_id", "class_key", "embedding")
+
+    offers, prefixes = trials.distinct(), {"probe_id": "left_", "candidate_id": "right_"}
+    if isinstance(vectors, BucketedCopy):
+        offers = vectors.attach(offers, prefixes, sides)
+    else:
+        offers = lookup(offers, sides(vectors), prefixes, small=is_small(vectors), keys_like=trials)
     offers = offers.withColumn("score_1", head_score(*_EMBEDDINGS, head, 1))
     choice = "struct(-score_1 AS cost, candidate_id, left_class_key = right_class_key AS correct)"
     chosen = offers.groupBy("trial_id", "probe_id").agg(

@@ -23,7 +23,7 @@ from twinsight.operators.images import decode_files, judge_training_tree
 from twinsight.operators.joins import is_small, lookup, narrowed_to_pairs, sparse_join
 from twinsight.operators.sampling import PairSampler, Quotas, shuffle
 from twinsight.session import checkpoint, run_together
-from twinsight.sources.buckets import BucketedCopy
+from twinsight.sources.buckets import BucketedCopy, all_rows
 from twinsight.sources.outputs import write_table
 from twinsight.sources.pair_store import FILE_PAIRS, PairStore
 
@@ -72,8 +72,7 @@ def checked_samples(
 
     Pairs are judged on ids, and the images that no usable pair names stay out of the join.
     """
-    table = images.rows if isinstance(images, BucketedCopy) else images
-    facts = checkpoint(table.select("image_id", fits_model(shape).alias("fits")))
+    facts = checkpoint(all_rows(images).select("image_id", fits_model(shape).alias("fits")))
     judged = lookup(pairs, facts, how="left", small=is_small(facts))
     judged = checkpoint(judged.selectExpr(*pairs.columns, f"CASE {_UNUSABLE} END AS reason"))
     write_table(judged.where("reason IS NOT NULL"), folder, "rejected_pairs")

@@ -15,6 +15,7 @@ from twinsight.operators.inference import with_distance, with_scores, with_vecto
 from twinsight.operators.joins import is_small, lookup, narrowed_to_pairs
 from twinsight.operators.ordering import number_rows
 from twinsight.session import checkpoint
+from twinsight.sources.buckets import BucketedCopy
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -26,7 +27,7 @@ MISS_CHANCE = 1e-4
 
 
 def distance_quantiles(
-    pairs: DataFrame, vectors: DataFrame, percentiles: Sequence[int] = PERCENTILES
+    pairs: DataFrame, vectors: DataFrame | BucketedCopy, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Percentiles of the pairs' L1 distances per split and label, from a mergeable sketch."""
     labelled = pairs.where(F.col("split").isin(*SPLITS) & has_label())

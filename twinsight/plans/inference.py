@@ -22,7 +22,7 @@ from twinsight.plans.models import (
     stored_model,
 )
 from twinsight.session import checkpoint, job_folder, run_together
-from twinsight.sources.buckets import BucketedCopy
+from twinsight.sources.buckets import BucketedCopy, all_rows
 from twinsight.sources.folders import read_files
 from twinsight.sources.image_index import read_by_id
 from twinsight.sources.outputs import write_and_read, write_table
@@ -66,7 +66,8 @@ def score_pairs(
     index_dir: str | None = None,
 ) -> DataFrame:
     """Score pairs from stored encodings, and predict whether each shows one class."""
-    scored = _scored_pairs(spark, data_dir, model_dir, run, index_dir)
+    pairs = inference.with_vectors(*_pairs_and_vectors(spark, data_dir, index_dir))
+    scored = inference.with_scores(pairs, stored_head(spark, model_dir or data_dir, run))
     return scored.select("pair_id", "label", "score_0", "score_1", "prediction")
 
 
@@ -116,11 +117,15 @@ def batch_norm_statistics(
 
 
 def one_shot_recognition(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, run: str = HEAD_RUN
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    run: str = HEAD_RUN,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Run N-way one-shot trials: for each probe, choose the candidate most likely to match."""
     trials = read_table(spark, data_dir, "oneshot_trials")
-    vectors = read_table(spark, data_dir, "image_vectors")
+    vectors = read_by_id(spark, data_dir, "image_vectors", index_dir)
     return inference.run_trials(trials, vectors, stored_head(spark, model_dir or data_dir, run))
 
 
@@ -175,12 +180,18 @@ def approx_nearest_images(
 
 
 def match_groups(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, run: str = HEAD_RUN
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    run: str = HEAD_RUN,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Group images into likely classes by chaining the pairs that the head judges to match."""
-    images = read_table(spark, data_dir, "image_vectors").where(is_usable()).select("image_id")
-    matches = _scored_pairs(spark, data_dir, model_dir, run).where("prediction = 1")
-    return connected_groups(images, matches)
+    pairs, vectors = _pairs_and_vectors(spark, data_dir, index_dir)
+    head = stored_head(spark, model_dir or data_dir, run)
+    scored = inference.with_scores(inference.with_vectors(pairs, vectors), head)
+    images = all_rows(vectors).where(is_usable()).select("image_id")
+    return connected_groups(images, scored.where("prediction = 1"))
 
 
 def approx_all_pairs_rates(
@@ -197,29 +208,20 @@ def approx_all_pairs_rates(
     return separation.match_rates(vectors, head, tolerance, seed)
 
 
-def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distance_quantiles(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
     """Describe the distances of same-class and different-class pairs, to see how they overlap."""
-    return separation.distance_quantiles(*_pairs_and_vectors(spark, data_dir))
+    return separation.distance_quantiles(*_pairs_and_vectors(spark, data_dir, index_dir))
 
 
 def _pairs_and_vectors(
-    spark: SparkSession, data_dir: str, index_dir: str | None = None
+    spark: SparkSession, data_dir: str, index_dir: str | None
 ) -> tuple[DataFrame, DataFrame | BucketedCopy]:
     vectors = read_by_id(spark, data_dir, "image_vectors", index_dir)
     return read_spread(spark, data_dir, "image_pairs"), vectors
 
 
-def _scored_pairs(
-    spark: SparkSession,
-    data_dir: str,
-    model_dir: str | None,
-    run: str,
-    index_dir: str | None = None,
-) -> DataFrame:
-    pairs = inference.with_vectors(*_pairs_and_vectors(spark, data_dir, index_dir))
-    return inference.with_scores(pairs, stored_head(spark, model_dir or data_dir, run))
-
-
 def _test_and_train_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     vectors = read_table(spark, data_dir, "image_vectors")
     return recognition.vectors_of(vectors, "test"), recognition.vectors_of(vectors, "train")

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twinsight.functions.images import Shape
 from twinsight.kernels.architecture import STANDARD, Architecture
 from twinsight.kernels.network import Weights
-from twinsight.operators.images import for_model
+from twinsight.operators.images import normalise
 from twinsight.session import checkpoint
+from twinsight.sources.buckets import BucketedCopy
+from twinsight.sources.image_index import open_shaped_index, read_by_id
 from twinsight.sources.tables import read_spread, read_table, table_path
 from twinsight.sources.weights import Model, load_head, load_model, save_weights
 
@@ -24,11 +27,22 @@ def stored_head(spark: SparkSession, data_dir: str, run: str) -> Weights:
     return load_head(read_table(spark, data_dir, "model_weights"), run)
 
 
-def model_images(spark: SparkSession, data_dir: str, architecture: Architecture) -> DataFrame:
-    """The table ``images`` for a model to learn from. Any change of shape is made only once."""
+def model_images(
+    spark: SparkSession, data_dir: str, architecture: Architecture, index_dir: str | None = None
+) -> DataFrame | BucketedCopy:
+    """The table ``images`` as ``for_model`` gives it, from the index if one is named."""
     if architecture == STANDARD:
-        return read_table(spark, data_dir, "images")
-    return checkpoint(for_model(read_spread(spark, data_dir, "images"), architecture))
+        return read_by_id(spark, data_dir, "images", index_dir)
+    return shaped_images(spark, data_dir, architecture.input_shape, index_dir)
+
+
+def shaped_images(
+    spark: SparkSession, data_dir: str, shape: Shape, index_dir: str | None = None
+) -> DataFrame | BucketedCopy:
+    """All well-formed images in one shape, made once for this job or for all that use the index."""
+    if index_dir is None:
+        return checkpoint(normalise(read_spread(spark, data_dir, "images"), shape))
+    return open_shaped_index(spark, data_dir, shape, index_dir)
 
 
 def publish(

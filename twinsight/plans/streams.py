@@ -2,7 +2,8 @@
 
 Given the same ``out_dir`` again, a job goes on where it stopped. To keep one running on a live
 source, call ``start`` on its class in ``twinsight.streaming``. For very large ``folders`` of an
-object store, name the bucket's ``inventory`` to list them from.
+object store, name the bucket's ``inventory`` to list them from. A job that looks up images or
+encodings needs no copy of its own if it is given an ``index_dir`` (see ``index_images``).
 """
 
 from collections.abc import Callable, Sequence
@@ -25,6 +26,7 @@ from twinsight.plans.models import (
 from twinsight.session import job_folder
 from twinsight.sources.buckets import BucketedCopy
 from twinsight.sources.folders import fetch_evenly, list_folders, with_content
+from twinsight.sources.image_index import read_by_id
 from twinsight.sources.tables import read_table
 from twinsight.streaming.files import ArrivalReport, FileDeliveries, ImageIngest, Router
 from twinsight.streaming.images import Embedder, PositivePairs
@@ -136,9 +138,10 @@ def stream_score_pairs(
     model_dir: str | None = None,
     run: str = HEAD_RUN,
     n_batches: int = DEFAULT_BATCHES,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Answer a stream of pair requests from stored encodings, saying why a pair has no score."""
-    vectors = read_table(spark, data_dir, "image_vectors")
+    vectors = read_by_id(spark, data_dir, "image_vectors", index_dir)
     head = stored_head(spark, model_dir or data_dir, run)
     job = PairScorer(job_folder(spark, out_dir, "stream_score_pairs"), vectors, head)
     return job.drain(table_stream(spark, data_dir, "image_pairs", job.folder, n_batches))
@@ -171,6 +174,7 @@ def stream_fine_tune(
     batch_pairs: int = BATCH_PAIRS,
     local_pairs: int = LOCAL_PAIRS,
     exchanges: int | None = None,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Improve a stored model from labelled pairs as they arrive, and compare before with after.
 
@@ -179,7 +183,7 @@ def stream_fine_tune(
     """
     model = stored_model(spark, model_dir or data_dir, run, epoch)
     folder = job_folder(spark, out_dir, "stream_fine_tune")
-    images = model_images(spark, data_dir, model.architecture)
+    images = model_images(spark, data_dir, model.architecture, index_dir)
     job = FineTuner(folder, images, model, seed, local_pairs, exchanges)
     final = job.replay(read_table(spark, data_dir, "image_pairs"), batch_pairs)
     publish(final.weights, folder, job.store.name, final.epoch, model.architecture)

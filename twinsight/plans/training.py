@@ -8,6 +8,9 @@ Except for ``train_synchronous``, those jobs share one rule at any size of data
 train pairs are dealt evenly to local models of up to about ``local_pairs`` pairs. These learn side
 by side in ``exchanges`` rounds per epoch, and are averaged after each. More rounds give more
 updates, and fewer give more parallel work; by default both grow with the root of the pairs.
+
+A job that is given an ``index_dir`` (see ``index_images``) joins the images where they lie in it.
+It learns exactly the same, so a run may begin without an index and go on with one.
 """
 
 import json
@@ -23,7 +26,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsight.functions.images import MODEL_SHAPE
+from twinsight.functions.images import MODEL_SHAPE, Shape
 from twinsight.functions.names import HELD_OUT_COLLECTION, SPLITS
 from twinsight.functions.scores import has_label
 from twinsight.kernels.architecture import STANDARD, Architecture, Layer
@@ -44,14 +47,16 @@ from twinsight.plans.models import (
     PLAIN_RUN,
     model_images,
     publish,
+    shaped_images,
     stored_model,
 )
 from twinsight.session import checkpoint, job_folder, run_together, small_frame
 from twinsight.sources.folders import read_files
+from twinsight.sources.image_index import read_by_id
 from twinsight.sources.outputs import write_table
 from twinsight.sources.pair_store import FILE_PAIRS, PairStore, stored_samples
 from twinsight.sources.run_log import RunLog
-from twinsight.sources.tables import SCHEMAS, read_spread, read_table
+from twinsight.sources.tables import SCHEMAS, read_table
 from twinsight.sources.weights import Model
 from twinsight.storage import Folder
 from twinsight.streaming.learning import BATCH_PAIRS, FineTuner
@@ -93,6 +98,7 @@ def train_regularized(
     seed: int = 0,
     local_pairs: int = LOCAL_PAIRS,
     exchanges: int | None = None,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Train with L2, batch normalisation and dropout, validating after every epoch.
 
@@ -107,8 +113,10 @@ def train_regularized(
         dropout_rate=dropout_rate,
         seed=seed,
     )
-    run = "regularized"
-    return _train(spark, data_dir, out_dir, stored_sets, run, settings, local_pairs, exchanges)
+    folder = job_folder(spark, out_dir, "train_regularized")
+    samples = _any_samples(spark, data_dir, folder, stored_sets, index_dir)
+    with sharded(samples, SPLITS, local_pairs, exchanges) as (train, test):
+        return _fit(train, test, folder, "regularized", settings)
 
 
 def train_plain(
@@ -122,6 +130,7 @@ def train_plain(
     seed: int = 0,
     local_pairs: int = LOCAL_PAIRS,
     exchanges: int | None = None,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Train without regularisation on the sparse loss, validating after every epoch.
 
@@ -130,7 +139,10 @@ def train_plain(
     settings = Settings(
         epochs=epochs, batch_size=batch_size, learning_rate=learning_rate, seed=seed
     )
-    return _train(spark, data_dir, out_dir, stored_sets, "plain", settings, local_pairs, exchanges)
+    folder = job_folder(spark, out_dir, "train_plain")
+    samples = _any_samples(spark, data_dir, folder, stored_sets, index_dir)
+    with sharded(samples, SPLITS, local_pairs, exchanges) as (train, test):
+        return _fit(train, test, folder, "plain", settings)
 
 
 def train_from_pair_sets(
@@ -228,6 +240,7 @@ def train_custom_network(
     seed: int = 0,
     local_pairs: int = LOCAL_PAIRS,
     exchanges: int | None = None,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Train a network of chosen layer sizes as the run ``custom``, then reload and validate it.
 
@@ -236,12 +249,9 @@ def train_custom_network(
     from them. The result has a row per tensor of the reloaded model, and none without train pairs.
     """
     folder = job_folder(spark, out_dir, "train_custom_network")
-    prepared = read_spread(spark, data_dir, "images").drop("split", "class_key")
-    prepared = images.resize(prepared, *size) if size else prepared
-    prepared = checkpoint(images.with_rgba(prepared) if colour else images.with_grey(prepared))
-    shape = images.common_shape(prepared)
-    pairs = read_table(spark, data_dir, "image_pairs")
-    samples = checked_samples(pairs, prepared, folder, shape or MODEL_SHAPE)
+    shape = _input_shape(read_table(spark, data_dir, "images"), size, colour)
+    prepared = shaped_images(spark, data_dir, shape, index_dir)
+    samples = checked_samples(read_table(spark, data_dir, "image_pairs"), prepared, folder, shape)
     with sharded(samples, SPLITS, local_pairs, exchanges) as (train, test):
         if not train.n_rows:
             return small_frame(spark, [], _TENSOR_ROW)
@@ -269,6 +279,7 @@ def train_with_score_log(
     seed: int = 0,
     local_pairs: int = LOCAL_PAIRS,
     exchanges: int | None = None,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Train a preset, and record its settings and every pair's scores for the run reports.
 
@@ -281,7 +292,7 @@ def train_with_score_log(
     settings = preset_with(preset, seed=seed, **changes)
     folder = job_folder(spark, out_dir, "train_with_score_log")
     log, description = RunLog(spark, folder), _run_row(spark, run, preset, settings)
-    samples = _samples(spark, data_dir, folder).where(F.col("split").isin(*SPLITS))
+    samples = _samples(spark, data_dir, folder, index_dir).where(F.col("split").isin(*SPLITS))
     with sharded(samples, SPLITS, local_pairs, exchanges) as (train, test):
         scores = log.read("pair_scores").limit(0)
         if train.n_rows:
@@ -315,6 +326,7 @@ def resume_training(
     seed: int = 0,
     local_pairs: int = LOCAL_PAIRS,
     exchanges: int | None = None,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Continue any stored checkpoint with a fresh optimiser, up to each of ``stops`` in turn.
 
@@ -324,7 +336,8 @@ def resume_training(
         raise ValueError("stops must not lie before the checkpoint's epoch")
     folder, name = job_folder(spark, out_dir, "resume_training"), f"{run}-resumed"
     weights, sizes = stored_model(spark, model_dir or data_dir, run, epoch)
-    samples, start = _samples(spark, data_dir, folder, sizes), State.starting_from(weights, epoch)
+    samples = _samples(spark, data_dir, folder, index_dir, sizes)
+    start = State.starting_from(weights, epoch)
     with sharded(samples, SPLITS, local_pairs, exchanges) as (train, test):
         for stop in sorted(stops):
             settings = settings_for(weights, sizes, epochs=stop, seed=seed)
@@ -346,6 +359,7 @@ def reuse_custom_model(
     batch_pairs: int = BATCH_PAIRS,
     local_pairs: int = LOCAL_PAIRS,
     exchanges: int | None = None,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Validate a saved model of any sizes, train it ``epochs`` further, and tune it from a stream.
 
@@ -355,7 +369,7 @@ def reuse_custom_model(
     folder = job_folder(spark, out_dir, "reuse_custom_model")
     weights, sizes = stored_model(spark, model_dir or data_dir, run, epoch)
     pairs = read_table(spark, data_dir, "image_pairs")
-    prepared = model_images(spark, data_dir, sizes)
+    prepared = model_images(spark, data_dir, sizes, index_dir)
     samples, rows = checked_samples(pairs, prepared, folder, sizes.input_shape), []
 
     def saved(stage: str, weights: Weights, number: int, pairs_seen: int) -> Model:
@@ -386,6 +400,7 @@ def sweep_settings(
     seed: int = 0,
     local_pairs: int = LOCAL_PAIRS,
     exchanges: int | None = None,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Train the regularised network under every pair of rates, and keep the most accurate model.
 
@@ -397,7 +412,7 @@ def sweep_settings(
         f"rate-{rate}-dropout-{dropout}": replace(base, learning_rate=rate, dropout_rate=dropout)
         for rate, dropout in sorted(product(learning_rates, dropout_rates))
     }
-    samples = _samples(spark, data_dir, folder)
+    samples = _samples(spark, data_dir, folder, index_dir)
     with sharded(samples, SPLITS, local_pairs, exchanges) as (train, test):
         trainers = [Trainer(train, test, folder, run, settings) for run, settings in grid.items()]
         states = dict(zip(grid, run_together(spark, *(trainer.fit for trainer in trainers))))
@@ -423,6 +438,7 @@ def fine_tune_full_batch(
     epoch: int = 1,
     steps: int = 5,
     learning_rate: float = PLAIN.learning_rate,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Fine-tune any checkpoint on the exact gradient over all train pairs, without dropout.
 
@@ -430,7 +446,7 @@ def fine_tune_full_batch(
     normalisation goes by all those pairs too, and the model is saved with their statistics.
     """
     (weights, sizes), losses = stored_model(spark, model_dir or data_dir, run, epoch), []
-    prepared = model_images(spark, data_dir, sizes)
+    prepared = model_images(spark, data_dir, sizes, index_dir)
     samples = usable_samples(_train_pairs(spark, data_dir), prepared, sizes.input_shape)
     with sharded(samples, ["train"], exchanges=1) as (train,):
         if train.n_rows:
@@ -451,12 +467,13 @@ def fit_head(
     steps: int = 64,
     learning_rate: float = 0.05,
     penalty_rate: float = REGULARIZED.penalty_rate,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Refit the head from zero on stored encodings, by the exact gradient over all train pairs.
 
     The result has one row per parameter; an output's bias follows its 64 weights.
     """
-    vectors = read_table(spark, data_dir, "image_vectors")
+    vectors = read_by_id(spark, data_dir, "image_vectors", index_dir)
     differences = with_difference(with_vectors(_train_pairs(spark, data_dir), vectors))
     differences = differences.select("pair_id", "split", "label", "abs_diff")
     head = {name: np.zeros(shape) for name, shape in STANDARD.head_shapes().items()}
@@ -513,13 +530,6 @@ def files_to_model(
     return _describe_splits(routes, store.load(), fits)
 
 
-def _train(spark, data_dir, out_dir, stored_sets, run, settings, *dealing) -> DataFrame:
-    folder = job_folder(spark, out_dir, f"train_{run}")
-    samples = stored_samples(spark, data_dir) if stored_sets else _samples(spark, data_dir, folder)
-    with sharded(samples, SPLITS, *dealing) as (train, test):
-        return _fit(train, test, folder, run, settings)
-
-
 def _fit(
     train: Shards, test: Shards, folder: str, run: str, settings: Settings, skip: bool = False
 ) -> DataFrame:
@@ -537,9 +547,29 @@ def _run_row(spark: SparkSession, run: str, preset: str, settings: Settings) ->
     return small_frame(spark, [row], SCHEMAS["training_runs"])
 
 
-def _samples(spark: SparkSession, data_dir: str, folder: str, sizes=STANDARD) -> DataFrame:
+def _samples(
+    spark: SparkSession, data_dir: str, folder: str, index_dir: str | None, sizes=STANDARD
+) -> DataFrame:
     pairs = read_table(spark, data_dir, "image_pairs")
-    return checked_samples(pairs, model_images(spark, data_dir, sizes), folder, sizes.input_shape)
+    prepared = model_images(spark, data_dir, sizes, index_dir)
+    return checked_samples(pairs, prepared, folder, sizes.input_shape)
+
+
+def _any_samples(
+    spark: SparkSession, data_dir: str, folder: str, stored_sets: bool, index_dir: str | None
+) -> DataFrame:
+    if not stored_sets:
+        return _samples(spark, data_dir, folder, index_dir)
+    if index_dir is not None:
+        raise ValueError("stored pair sets carry their own pixels, and have no use for an index")
+    return stored_samples(spark, data_dir)
+
+
+def _input_shape(table: DataFrame, size: Sequence[int], colour: bool) -> Shape:
+    """The shape that the images will have. Finding it changes no pixels."""
+    sized = images.resize(table, *size) if size else table
+    shaped = images.with_rgba(sized) if colour else images.with_grey(sized)
+    return images.common_shape(shaped) or MODEL_SHAPE
 
 
 def _pair_sets(spark: SparkSession, data_dir: str, stored_sets: bool) -> DataFrame:

@@ -37,6 +37,7 @@ class BucketedCopy:
 
     A copy that lies there already is brought up to date: added rows are stored next to it, and it
     is made anew if any row is gone or differs in the ``stamp`` columns, which by default are all.
+    ``prepare`` changes values, and sees only the rows that are about to be stored.
     """
 
     def __init__(
@@ -46,6 +47,7 @@ class BucketedCopy:
         location: str,
         row_bytes: Column,
         stamp: Sequence[str] = (),
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._key, folder = key, Folder(location)
         rows = table.withColumn("_stamp", row_hash(stamp or table.columns))
@@ -66,7 +68,7 @@ class BucketedCopy:
         name = f"layer-{uuid.uuid4().hex}"
         listed[name] = _bucket_count(rows, row_bytes)
         self._layers.append(layer(name, listed[name]))
-        self._layers[-1].write(rows)
+        self._layers[-1].write(prepare(rows))
         folder.write(_LAYERS, json.dumps(listed).encode())
 
     @property
@@ -146,6 +148,11 @@ class BucketedCopy:
         return checkpoint(changed.select(self._key, F.isnull("_stored").alias("is_new")))
 
 
+def all_rows(table: DataFrame | BucketedCopy) -> DataFrame:
+    """A table for a scan, whether or not it is kept in buckets."""
+    return table.rows if isinstance(table, BucketedCopy) else table
+
+
 class _Layer:
     """Parquet files that are both Spark buckets and, one by one, partitions."""
 

@@ -1,12 +1,18 @@
 """The image tables of a data folder, kept by id for the jobs that join pairs to them.
 
 Pair sets change much more often than the collection does. With an index, the collection is shuffled
-once, when it is stored, and from then on only the pairs move.
+once, when it is stored, and from then on only the pairs move. For models of other sizes the index
+also keeps the images in their shapes, so that no image is resized twice.
 """
 
+from functools import partial
+from math import prod
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsight.functions.images import IMAGE_COLUMNS, Shape, is_well_formed
+from twinsight.operators.images import normalise
 from twinsight.session import qualified
 from twinsight.sources.buckets import BucketedCopy
 from twinsight.sources.tables import read_table
@@ -32,6 +38,19 @@ def open_index(spark: SparkSession, data_dir: str, name: str, index_dir: str) ->
     return BucketedCopy(table, "image_id", location, payload_bytes(name) + _NARROW_BYTES)
 
 
+def open_shaped_index(
+    spark: SparkSession, data_dir: str, shape: Shape, index_dir: str
+) -> BucketedCopy:
+    """``open_index`` for all well-formed images, brought to one height, width and channel count.
+
+    A stored image has the hash of its source, so finding what is new takes no resizing.
+    """
+    sources = read_table(spark, data_dir, "images").select("image_id", *IMAGE_COLUMNS)
+    location = f"{qualified(spark, index_dir)}/images-{'x'.join(map(str, shape))}"
+    size, reshape = F.lit(prod(shape) + _NARROW_BYTES), partial(normalise, shape=shape)
+    return BucketedCopy(sources.where(is_well_formed()), "image_id", location, size, (), reshape)
+
+
 def read_by_id(
     spark: SparkSession, data_dir: str, name: str, index_dir: str | None
 ) -> DataFrame | BucketedCopy:

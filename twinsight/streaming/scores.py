@@ -35,20 +35,23 @@ _UNUSABLE = f"{SCHEMAS['pair_scores']}, reason string"
 class PairScorer(StreamJob):
     """Appends an answer to every pair request, from vectors that stand still.
 
-    Vectors that are too many to broadcast are stored by id, so a batch reads only its own buckets.
+    Vectors that are too many to broadcast are stored by id, unless they are so already, and a batch
+    reads only its own buckets.
     """
 
-    def __init__(self, folder: str, vectors: DataFrame, head: Weights):
+    def __init__(self, folder: str, vectors: DataFrame | BucketedCopy, head: Weights):
         super().__init__(folder)
-        self._vectors, self._head, self._by_id = vectors.select("image_id", "embedding"), head, None
-        if not is_small(self._vectors):
-            size = F.lit(VECTOR_BYTES)
-            self._by_id = BucketedCopy(self._vectors, "image_id", f"{folder}/vectors_by_id", size)
+        if not isinstance(vectors, BucketedCopy):
+            vectors, size = vectors.select("image_id", "embedding"), F.lit(VECTOR_BYTES)
+            if not is_small(vectors):
+                vectors = BucketedCopy(vectors, "image_id", f"{folder}/vectors_by_id", size)
+        self._vectors, self._head = vectors, head
         self.answers = BatchTable(folder, "answers", _ANSWER)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        vectors = self._by_id.named_by(batch) if self._by_id else self._vectors
-        self.answers.write(answer_requests(batch, vectors, self._head, not self._by_id), batch_no)
+        small = not isinstance(self._vectors, BucketedCopy)
+        vectors = self._vectors if small else self._vectors.named_by(batch)
+        self.answers.write(answer_requests(batch, vectors, self._head, small), batch_no)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.answers.read(spark).drop("batch_no")
