@@ -40,6 +40,13 @@ def is_small(rows: DataFrame) -> bool:
     return sum(filter(None, totals)) <= MAX_BROADCAST_BYTES
 
 
+def fits_broadcast(rows: DataFrame) -> Column:
+    """``is_small`` as an aggregate over narrow ``rows``, for a job that reads them anyway."""
+    sizes = _variable_bytes(F.struct("*"), rows.schema)
+    weight = sum((F.coalesce(F.sum(size), F.lit(0)) for size in sizes), F.lit(0))
+    return (F.count("*") <= MAX_BROADCAST_ROWS) & (weight <= MAX_BROADCAST_BYTES)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows`` for a broadcast join if they are few, and for a shuffle join if not."""
     return _hinted(rows, is_small(rows))

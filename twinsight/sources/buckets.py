@@ -17,8 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinsight.operators.digests import row_hash
-from twinsight.operators.joins import PAIR_SIDES, hottest, is_small, lookup, sparse_join
-from twinsight.session import checkpoint, run_together
+from twinsight.operators.joins import (
+    PAIR_SIDES,
+    fits_broadcast,
+    hottest,
+    is_small,
+    lookup,
+    sparse_join,
+)
+from twinsight.session import checkpoint
 from twinsight.storage import Folder
 
 BUCKET_BYTES = 32 * 2**20
@@ -80,9 +87,7 @@ class BucketedCopy:
         """The inner join with ``wanted``, whose rows are narrow and have no key twice."""
         wanted = checkpoint(wanted)
         numbers = (F.collect_set(layer.bucket) for layer in self._layers)
-        small, buckets = run_together(
-            wanted.sparkSession, lambda: is_small(wanted), wanted.agg(*numbers).first
-        )
+        small, *buckets = wanted.agg(fits_broadcast(wanted), *numbers).first()
         if small:
             parts, wanted = map(_Layer.only, self._layers, buckets), F.broadcast(wanted)
         else:
