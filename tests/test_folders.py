@@ -100,7 +100,8 @@ def test_a_running_stream_finds_new_files_by_itself(spark, on_disk, tmp_path):
         assert found == ["set-a/.9.png", "set-a/_8.png"][:count]
 
 
-def test_an_inventory_stands_in_for_listing(spark, on_disk, tmp_path, capsys):
+def test_an_inventory_stands_in_for_listing(spark, on_disk, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(storage, "_connect", lambda *_: (LocalFileSystem(), ""))
     root, inventory = on_disk / "raw_files", str(tmp_path / "inventory")
     prefix, held = str(root).lstrip("/"), files_under(root)
     rows = [(f"{prefix}/{path}", len(content), START, None, None) for path, content in held.items()]

@@ -144,17 +144,18 @@ def identify_files(
     run: str = REGULARIZED_RUN,
     epoch: int = BASE_EPOCH,
     inventory: str | None = None,
+    tree_inventory: str | None = None,
 ) -> DataFrame:
     """Recognise source files by their pixels alone, against one picture per train class folder.
 
-    Real ``folders`` stand in for ``raw_files``, and a real ``tree_dir`` for ``tree_files``. The
-    former can be listed from their bucket's ``inventory``.
+    Real ``folders`` stand in for ``raw_files``, and a real ``tree_dir`` for ``tree_files``. They
+    can be listed from their buckets' ``inventory`` and ``tree_inventory``.
     """
     folder = job_folder(spark, out_dir, "identify_files")
     weights, sizes = model = stored_model(spark, model_dir or data_dir, run, epoch)
     files = read_files(spark, data_dir, "raw_files", folders, inventory).select("path", "content")
     tree_folders = ["train"] if tree_dir else None
-    tree_files = read_files(spark, tree_dir or data_dir, "tree_files", tree_folders)
+    tree_files = read_files(spark, tree_dir or data_dir, "tree_files", tree_folders, tree_inventory)
     encoded = inference.embed(decode_files(files, sizes.input_shape), weights, sizes=sizes)
     encoded, examples = run_together(
         spark,

@@ -86,12 +86,14 @@ def build_pair_sets(
     folders: Sequence[str] | None = None,
     quotas: Quotas = STANDARD_QUOTAS,
     seed: int = 0,
+    inventory: str | None = None,
 ) -> DataFrame:
     """Draw shuffled train and test pair sets from class trees, and store them with their pixels.
 
-    The trees are the table ``tree_files``, or ``folders`` such as ``["train", "test"]``.
+    The trees are the table ``tree_files``, or ``folders`` such as ``["train", "test"]``, which can
+    be listed from their bucket's ``inventory``.
     """
-    files = read_files(spark, data_dir, "tree_files", folders)
+    files = read_files(spark, data_dir, "tree_files", folders, inventory)
     folder = job_folder(spark, out_dir, "build_pair_sets")
     stored = samples.store_tree_pairs(files, folder, quotas, seed).load()
     sides = ["left_path", "right_path", "left_class", "right_class"]

@@ -52,9 +52,9 @@ def list_folders(
     reads only their names, and all tasks then share the work of asking for each file's details.
     On an object store one task holds each folder's listing, unless its ``inventory`` is given.
     """
-    if inventory:
-        return list_inventory(spark, inventory, qualified(spark, root), folders, recursive)
     root = _root(spark, root)
+    if inventory:
+        return list_inventory(spark, inventory, root, folders, recursive)
 
     def list_level(batches: Batches) -> Batches:
         tree = Folder(root)

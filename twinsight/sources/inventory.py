@@ -2,16 +2,24 @@
 
 A store lists one folder in one sequence, which a single task has to hold. An inventory is a Parquet
 table of all objects that the store delivers on a schedule, so any number of tasks can share it.
+
+The files of all deliveries lie in one folder, and only a delivery's manifest says which are its own.
+So an inventory is named by the folder of the dated manifests, or else is a plain Parquet table.
 """
 
+import json
+import re
 from collections.abc import Callable, Sequence
 from functools import reduce
+from hashlib import md5
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsight.storage import path_of
+from twinsight.session import qualified
+from twinsight.storage import Folder, path_of
 
 # The columns of an S3 inventory. The last two are there only for a bucket that keeps versions.
 INVENTORY_SCHEMA = (
@@ -19,11 +27,38 @@ INVENTORY_SCHEMA = (
     " is_delete_marker boolean"
 )
 
+# How S3 names a delivery's folder, its list of files, and the digest of that list, which comes last.
+_DELIVERY = re.compile(r"\d{4}-\d\d-\d\dT\d\d-\d\dZ")
+_MANIFEST = "manifest.json"
+_CHECKSUM = "manifest.checksum"
+
+
+class Delivery(NamedTuple):
+    name: str
+    files: list[str]
+
+
+def latest_delivery(spark: SparkSession, inventory: str) -> Delivery | None:
+    """The newest delivery that has arrived whole; None if ``inventory`` is a plain table."""
+    location = qualified(spark, inventory)
+    if location.endswith(".parquet"):
+        return None
+    folder, bucket = Folder(location), location.removesuffix(path_of(location))
+    names = sorted(filter(_DELIVERY.fullmatch, folder.names()), reverse=True)
+    for name in names:
+        if manifest := _finished_manifest(folder, name):
+            if manifest["fileFormat"] != "Parquet":
+                raise ValueError(f"{inventory} must be in Parquet, not {manifest['fileFormat']}")
+            return Delivery(name, [f"{bucket}/{file['key']}" for file in manifest["files"]])
+    if names:
+        raise FileNotFoundError(f"no delivery in {inventory} has arrived whole")
+    return None
+
 
 def list_inventory(
     spark: SparkSession, inventory: str, root: str, folders: Sequence[str], recursive: bool = True
 ) -> DataFrame:
-    """What ``list_folders`` gave when the ``inventory`` of the bucket of ``root`` was taken.
+    """What ``list_folders`` gave when the ``inventory`` of the bucket of ``root`` was last taken.
 
     It is a scan without a shuffle, and the folders' prefixes are pushed down to it.
     """
@@ -37,7 +72,9 @@ def list_inventory(
         rest = F.substr("key", F.lit(len(prefix) + 1))
         return F.col("key").startswith(prefix) & ~rest.contains("/")
 
-    objects = spark.read.schema(INVENTORY_SCHEMA).parquet(inventory)
+    delivery = latest_delivery(spark, inventory)
+    parts = delivery.files if delivery else [inventory]
+    objects = spark.read.schema(INVENTORY_SCHEMA).parquet(*parts)
     files = objects.where("is_latest IS NOT FALSE AND is_delete_marker IS NOT TRUE")
     files = files.where(for_any_folder(F.col("key").startswith))
     if not recursive:
@@ -49,5 +86,13 @@ def list_inventory(
     )
 
 
+def _finished_manifest(folder: Folder, name: str) -> dict | None:
+    if not folder.exists(f"{name}/{_CHECKSUM}"):
+        return None
+    manifest, checksum = (folder.read(f"{name}/{file}") for file in (_MANIFEST, _CHECKSUM))
+    is_whole = md5(manifest, usedforsecurity=False).hexdigest().encode() == checksum.strip()
+    return json.loads(manifest) if is_whole else None
+
+
 def _as_prefix(folder: str) -> str:
     return "" if folder.strip("/") in ("", ".") else f"{folder.strip('/')}/"

@@ -3,6 +3,7 @@
 Spark's file source passes over empty files and names that start with ``.`` or ``_``, and lists in
 one process. Here a clock has the executors list the folders, and what the log of earlier listings
 lacks is added to that log. The stream's offsets point into the log, so a restart repeats nothing.
+Folders too large to list are followed through the deliveries of their bucket's inventory.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinsight.session import job_folder
 from twinsight.sources.folders import list_folders, with_content
+from twinsight.sources.inventory import latest_delivery
 from twinsight.streaming.replay import replay
 
 
@@ -24,21 +26,30 @@ def watched_folders(
     folder: str,
     interval: str = "1 minute",
     max_batch_files: int = 100_000,
+    inventory: str | None = None,
 ) -> Iterator[DataFrame]:
     """``folder_stream`` that, in a ``with`` block, finds new and changed files every ``interval``.
 
-    Leaving the block lets a listing finish, and raises whatever has stopped the search.
+    An ``inventory`` is read again only once a newer delivery has arrived whole. Leaving the block
+    lets a listing finish, and raises whatever has stopped the search.
     """
     listing, closed = Lock(), Event()
 
     def extend_log() -> DataFrame:
-        return replay(list_folders(spark, root, folders), folder, max_batch_files)
+        found = list_folders(spark, root, folders, inventory=inventory)
+        return replay(found, folder, max_batch_files)
 
     def on_tick(*_) -> None:
+        nonlocal logged
         with listing:
-            if not closed.is_set():
+            if closed.is_set():
+                return
+            newest = inventory and latest_delivery(spark, inventory)
+            if not newest or newest != logged:
                 extend_log()
+                logged = newest
 
+    logged = inventory and latest_delivery(spark, inventory)
     files = with_content(extend_log(), root)
     clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     ticks = clock.writeStream.foreachBatch(on_tick).trigger(processingTime=interval)
