@@ -2,6 +2,7 @@
 
 import base64
 import os
+import tracemalloc
 from functools import cache
 from pathlib import Path
 from random import Random
@@ -60,10 +61,23 @@ def whole_count(name: str):
 @given(
     st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=5),
     st.sampled_from([1, 2, 5, 1000]),
+    st.sampled_from([1, 3, 20]),
 )
-def test_cuts_and_batches_change_no_count(name, texts, segment_chars):
-    found = token_lengths(pa.array(texts, "string"), encoder_of(file_of(name)), 16, segment_chars)
-    assert found.tolist() == list(map(whole_count(name), texts))
+def test_cuts_and_batches_change_no_count(name, texts, segment_chars, stretch_bytes):
+    given_texts, encoder = pa.array(texts, "string"), encoder_of(file_of(name))
+    for stretch in (stretch_bytes, token_counts.STRETCH_BYTES):
+        found = token_lengths(given_texts, encoder, 16, segment_chars, stretch)
+        assert found.tolist() == list(map(whole_count(name), texts))
+
+
+def test_a_very_long_text_takes_less_working_memory_than_its_size():
+    text, encoder = corpora.prose(0, 300_000), encoder_of(file_of(NAMES[0]))
+    texts = pa.array([text])
+    tracemalloc.start()
+    found = token_lengths(texts, encoder, 8000, 500, stretch_bytes=32 << 10)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.tolist() == [whole_count(NAMES[0])(text)] and peak < len(text) / 2
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -1,11 +1,13 @@
 """Counting tokens with a public tokenizer, in an Arrow function that returns lengths only.
 
 Texts are cut wherever no token can span the cut: between words, and within a very long word too.
-Each distinct segment is encoded once, in batches of even bytes, so neither a long text nor a
-run of long ones decides how much memory a task needs. Nothing is shuffled, and no id leaves a task.
+Each distinct segment is encoded once, in batches of even bytes. A very long text is
+taken stretch by stretch, so a task holds little besides it. Nothing is shuffled, and no id leaves a
+task.
 """
 
 import os
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from twinsight.arrow import batch_udf
 from twinsight.llm.columns import text_or_empty
-from twinsight.llm.kernels.arrays import offsets_of, portions
+from twinsight.llm.kernels.arrays import portions
 from twinsight.llm.kernels.batches import byte_lengths, flat_bytes
 from twinsight.llm.kernels.encoders import LEAD, LIBRARIES, Encoder, TokenizerFile, encoder_of
 from twinsight.session import apply_defaults, qualified
@@ -26,6 +28,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # The vocabulary file is sent to every executor.
 MAX_FILE_BYTES = 64 << 20
 
+# So much text is split into words at a time, which takes several times its size.
+STRETCH_BYTES = 4 << 20
+
 # How byte-level BPE usually splits a text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -75,24 +80,40 @@ def count_tokens(
 
 
 def token_lengths(
-    texts: pa.Array, encoder: Encoder, batch_bytes: int, segment_chars: int
+    texts: pa.Array,
+    encoder: Encoder,
+    batch_bytes: int,
+    segment_chars: int,
+    stretch_bytes: int = STRETCH_BYTES,
 ) -> np.ndarray:
     """``count_tokens`` for non-null texts that are at hand."""
-    data, offsets = flat_bytes(texts)
-    is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[encoder.word_cuts(data)] = is_edge[offsets] = True
-    edges = np.flatnonzero(is_edge)
-    words = pa.LargeStringArray.from_buffers(len(edges) - 1, *map(pa.py_buffer, (edges, data)))
-    firsts = np.searchsorted(edges, offsets)
-    is_first = np.bincount(firsts)[:-1] > 0
-
+    (data, offsets), totals = flat_bytes(texts), np.zeros(len(texts), np.int64)
     measure = partial(_encoded_lengths, encoder, batch_bytes, segment_chars)
-    lengths = np.zeros(len(words), np.int64)
-    for lead, chosen in (("", is_first), (LEAD, ~is_first)):
-        encoded = words.filter(chosen).dictionary_encode()
-        found = measure([lead, *(lead + word for word in encoded.dictionary.to_pylist())])
-        lengths[chosen] = (found[1:] - found[0])[encoded.indices.to_numpy()]
-    return np.diff(offsets_of(lengths)[firsts])
+    for edges in _word_edges(data, offsets, encoder, stretch_bytes):
+        words = pa.LargeStringArray.from_buffers(len(edges) - 1, *map(pa.py_buffer, (edges, data)))
+        text_no = np.searchsorted(offsets, edges[:-1], "right") - 1
+        is_first = offsets[text_no] == edges[:-1]
+        for lead, chosen in (("", is_first), (LEAD, ~is_first)):
+            encoded = words.filter(chosen).dictionary_encode()
+            found = measure([lead, *(lead + word for word in encoded.dictionary.to_pylist())])
+            np.add.at(totals, text_no[chosen], (found[1:] - found[0])[encoded.indices.to_numpy()])
+    return totals
+
+
+def _word_edges(
+    data: np.ndarray, offsets: np.ndarray, encoder: Encoder, stretch_bytes: int
+) -> Iterator[np.ndarray]:
+    """For each stretch of ``data``, the safe cuts around the words that end in it."""
+    start = 0
+    for first in range(0, len(data), stretch_bytes):
+        end = min(first + stretch_bytes, len(data))
+        is_edge = np.zeros(end - first + 1, bool)
+        is_edge[encoder.word_cuts(data[first : end + 1])] = True
+        is_edge[offsets[(first < offsets) & (offsets <= end)] - first] = True
+        edges = np.concatenate([[start], first + np.flatnonzero(is_edge)])
+        if len(edges) > 1:
+            yield edges
+        start = edges[-1]
 
 
 def _encoded_lengths(
