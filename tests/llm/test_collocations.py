@@ -3,12 +3,16 @@
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm import corpora
 from tests.test_lost_work import lose_first_attempts
 from twinsight.llm import collocations
 from twinsight.llm.collocations import frequent_phrases, rank_collocations
+from twinsight.llm.kernels.phrases import Block, pack_block, stretches
 from twinsight.session import small_frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string"
@@ -71,6 +75,40 @@ def test_a_phrase_spread_thinly_over_uneven_shards_is_found(spark):
     assert found["just enough"] == 30
 
 
+@settings(deadline=None, max_examples=200)
+@given(
+    st.lists(st.sampled_from([*"a  \t.\n\v", " B", " é😀", " c d"]), max_size=40).map("".join),
+    st.integers(1, 20),
+)
+def test_cutting_a_text_loses_and_repeats_no_phrase(text, size):
+    found, n_tags = Counter(), 0
+    for part, n_borrowed in stretches(pa.py_buffer(text.encode()), size, 4):
+        packed, n_words = pack_block(pa.array(["en"]), pa.array([part]), n_borrowed)
+        if n_words:
+            tags = Block(packed).tags(4, 3, most=1000)
+            n_tags += len(tags)
+            for counts in Block(packed).count(tags, 4, 3):
+                for row in pa.record_batch(counts).to_pylist():
+                    found["en", tuple(row["phrase"].split())] += row["count"]
+    assert found == all_counts([(0, text, "en")])
+    assert n_tags == found.total() - found["en", ()]
+
+
+def test_a_text_of_several_blocks_is_mined_in_several_shards(spark, monkeypatch):
+    nominate, shards, n = collocations._candidates, [], 4 * collocations.BLOCK_BYTES // 40
+
+    def recording(blocks, mining):
+        shards.extend(mining.supports)
+        return nominate(blocks, mining)
+
+    monkeypatch.setattr(collocations, "_candidates", recording)
+    a, b = "a" * 12, "b" * 11
+    docs = spark.range(1).selectExpr(f"repeat('{a} {b} ', int(id) + {n}) AS text", "'en' AS lang")
+    found = dict(frequent_phrases(docs, max_words=2).select("phrase", "count").collect())
+    assert found == {"": 2 * n, a: n, b: n, f"{a} {b}": n, f"{b} {a}": n - 1}
+    assert len(shards) == 3
+
+
 def test_rare_phrases_are_no_candidates(spark, corpus_dir, monkeypatch):
     count, sizes = collocations._candidate_counts, []
 

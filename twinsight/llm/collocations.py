@@ -9,6 +9,7 @@ The number of shards is fixed, since with more than ``min_count`` of them every
 candidate. Instead a shard is mined by as many tasks as it needs, each on a slice of the hashes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import starmap
@@ -24,7 +25,15 @@ from twinsight.arrow import Batches, by_key, map_batches
 from twinsight.llm.columns import text_or_empty
 from twinsight.llm.kernels.arrays import distinct, owners
 from twinsight.llm.kernels.batches import by_size, byte_lengths
-from twinsight.llm.kernels.phrases import Block, by_slice, is_among, pack_block, thinned, whole_tags
+from twinsight.llm.kernels.phrases import (
+    Block,
+    by_slice,
+    is_among,
+    pack_block,
+    stretches,
+    thinned,
+    whole_tags,
+)
 from twinsight.llm.rows import look_up, stored
 from twinsight.operators.joins import is_small, lookup
 from twinsight.operators.ordering import first_rows
@@ -61,16 +70,16 @@ def frequent_phrases(
     phrase is 1 to ``max_words`` words of a piece, joined by spaces, and overlaps count. The empty
     phrase has the count of all words of its language. ``n_shards`` changes no result.
 
-    A null language is ``und``. Null and empty texts have no words, very long ones are read whole,
-    and repeated rows count each time. An empty table gives no rows. Only ``lang`` and ``text``
-    are read, so other columns may have any name.
+    A null language is ``und``. Null and empty texts have no words, and repeated rows count each
+    time. A very long text is shared among blocks, and loses no phrase at the cuts. An empty table
+    gives no rows. Only ``lang`` and ``text`` are read, so other columns may have any name.
     """
     if min(min_count, max_words, n_shards) < 1:
         raise ValueError("min_count, max_words and n_shards must be at least 1")
     apply_defaults(docs.sparkSession)
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANG))
     texts = docs.select(lang.alias("lang"), text_or_empty().alias("text"))
-    pack = partial(_pack_blocks, n_shards=n_shards)
+    pack = partial(_pack_blocks, n_shards=n_shards, max_words=max_words)
     blocks = stored(map_batches(texts, pack, "block long, shard long, n_words long, words binary"))
 
     sizes = dict(blocks.groupBy("shard").sum("n_words").collect()) or {0: 1}
@@ -163,15 +172,26 @@ def _dealt(tags: DataFrame, *order: str) -> DataFrame:
     return dealt.sortWithinPartitions("slice", *order)
 
 
-def _pack_blocks(batches: Batches, n_shards: int) -> Batches:
+def _pack_blocks(batches: Batches, n_shards: int, max_words: int) -> Batches:
     task = TaskContext.get().partitionId()
-    for number, batch in enumerate(by_size(batches, "text", BLOCK_BYTES)):
-        words, n_words = pack_block(batch["lang"], batch["text"])
+    for number, (words, n_words) in enumerate(_packed(batches, max_words)):
         if n_words:
             place = {"block": task << 32 | number, "shard": (task + number) % n_shards}
             yield pa.RecordBatch.from_pylist([place | {"n_words": n_words, "words": words}])
 
 
+def _packed(batches: Batches, max_words: int) -> Iterator[tuple[bytes, int]]:
+    """Short texts share a block, and one that is longer than a block is cut into several."""
+    for batch in by_size(batches, "text", BLOCK_BYTES):
+        is_short = byte_lengths(batch["text"]) <= BLOCK_BYTES
+        if is_short.any():
+            yield pack_block(batch["lang"].filter(is_short), batch["text"].filter(is_short))
+        for row in np.flatnonzero(~is_short):
+            lang, text = batch["lang"][row : row + 1], batch["text"][row].as_buffer()
+            for part, n_borrowed in stretches(text, BLOCK_BYTES, max_words):
+                yield pack_block(lang, pa.array([part]), n_borrowed)
+
+
 def _tag_blocks(batches: Batches, mining: _Mining, most: int) -> Batches:
     """However often a block has a phrase, its shard needs to hear of it only ``most`` times."""
     for batch in batches:

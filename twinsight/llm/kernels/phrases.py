@@ -4,6 +4,7 @@ A tag is a phrase's slice of the hash space in its upper half, and 32 more bits
 lower half. Phrases that share a tag can only make each other look more frequent.
 """
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,34 +21,56 @@ from twinsight.llm.kernels.words import split_words
 BREAKS = b".,;:!?\n\v\f\r"
 
 _BREAKS_AS_NEWLINES = bytes.maketrans(BREAKS, b"\n" * len(BREAKS))
+_BETWEEN_WORDS = re.escape(b" \t" + BREAKS)
 
 
-def pack_block(langs: pa.Array, texts: pa.Array) -> tuple[bytes, int]:
-    """Non-null texts as a compressed table of their pieces' word codes, and the number of words."""
+def stretches(text: pa.Buffer, size: int, max_words: int) -> Iterator[tuple[bytes, int]]:
+    """A text cut between words about every ``size`` bytes, with the words that each part borrows.
+
+    Those are the first of the next part, as far as a phrase that begins in this one can reach.
+    """
+    gap = re.compile(rb"[%s]|\Z" % _BETWEEN_WORDS)
+    reach = re.compile(rb"(?:[ \t]++[^%s]+){0,%d}" % (_BETWEEN_WORDS, max_words - 1))
+    view, start = memoryview(text), 0
+    while start < len(view):
+        cut = gap.search(view, start + size).start()
+        borrowed = reach.match(view, cut)[0].split()
+        yield b" ".join([view[start:cut], *borrowed]), len(borrowed)
+        start = cut
+
+
+def pack_block(langs: pa.Array, texts: pa.Array, n_borrowed: int = 0) -> tuple[bytes, int]:
+    """Non-null texts as a compressed table of their pieces' word codes, and the number of words.
+
+    The last ``n_borrowed`` words count in another block. Here they end phrases, but begin none.
+    """
     data, offsets = flat_bytes(texts)
     buffers = map(pa.py_buffer, (offsets, data.tobytes().translate(_BREAKS_AS_NEWLINES)))
     pieces = pc.split_pattern(pa.LargeStringArray.from_buffers(len(texts), *buffers), "\n")
     words, counts = split_words(pieces.flatten())
     lang = langs.dictionary_encode().take(pieces.value_parent_indices())
     coded = pa.LargeListArray.from_arrays(offsets_of(counts), words.dictionary_encode())
-    table, sink = pa.record_batch({"lang": lang, "words": coded}), pa.BufferOutputStream()
+    table = pa.record_batch({"lang": lang, "words": coded}, metadata={"borrowed": str(n_borrowed)})
+    sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
         writer.write(table)
-    return sink.getvalue().to_pybytes(), len(words)
+    return sink.getvalue().to_pybytes(), len(words) - n_borrowed
 
 
 class Block:
-    """Per word of a packed block: its code, its language, and the ``room`` left in its piece."""
+    """Per word of a packed block: its code, its language, and the ``room`` for a phrase."""
 
     def __init__(self, packed: pa.Buffer):
         options = pa.ipc.IpcReadOptions(use_threads=False)
-        lang, pieces = pa.ipc.open_stream(packed, options=options).read_next_batch().columns
+        table = pa.ipc.open_stream(packed, options=options).read_next_batch()
+        (lang, pieces), n_borrowed = table.columns, int(table.schema.metadata[b"borrowed"])
         ends, words = pieces.offsets.to_numpy(), pieces.flatten()
         piece = owners(np.diff(ends))
         self.langs, self.lang = lang.dictionary, lang.indices.to_numpy()[piece]
         self.vocabulary, self.codes = words.dictionary, words.indices.to_numpy()
         self.room = ends[piece + 1] - np.arange(len(piece))
+        self.room[len(piece) - n_borrowed :] = 0
 
     def tags(self, max_words: int, n_slices: int, most: int) -> np.ndarray:
         """The sorted tags of all phrases of up to ``max_words``, each at most ``most`` times."""
@@ -64,10 +87,11 @@ class Block:
         Phrases are told apart by their words, and only a candidate is extended by another word.
         The empty phrase comes first, and stands before every word.
         """
-        sizes = np.bincount(self.lang, minlength=len(self.langs))
+        places = np.flatnonzero(self.room)
+        numbers = self.lang[places].astype(np.int64)
+        sizes = np.bincount(numbers, minlength=len(self.langs))
         yield {"lang": self.langs, "phrase": [""] * len(sizes), "count": sizes}
         word_keys, keys = token_keys(self.vocabulary), token_keys(self.langs)
-        places, numbers = np.arange(len(self.codes)), self.lang.astype(np.int64)
         langs, spelled, space = self.langs, None, pa.scalar(" ", self.vocabulary.type)
         for length in range(1, max_words + 1):
             extended = numbers * len(word_keys) + self.codes[places + length - 1]
