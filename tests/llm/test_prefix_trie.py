@@ -12,6 +12,7 @@ from twinsight.llm import prefix_trie as tries
 from twinsight.llm import queries, turn_monoid
 from twinsight.llm.prefix_trie import BRANCHES, prefix_trie
 from twinsight.llm.turn_monoid import TurnMonoid
+from twinsight.operators import ordering
 from twinsight.session import small_frame
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -61,6 +62,20 @@ def test_a_long_conversation_meets_its_shifted_copy(spark):
     assert len(found) == 9001
 
 
+def test_a_large_group_of_copies_is_split_and_not_paired(spark, monkeypatch):
+    accumulate, largest = ordering._accumulate, []
+
+    def measuring(ranged, *arguments):
+        sizes = ranged.groupBy("conv_id", "_range").count()
+        largest.append(sizes.selectExpr("coalesce(max(count), 0)").first()[0])
+        return accumulate(ranged, *arguments)
+
+    monkeypatch.setattr(ordering, "_accumulate", measuring)
+    rows = [(conv_id, None, "user", "again") for conv_id in (1, 2)] * 40_000
+    assert described(spark, rows) == trie_rows(rebuilt(rows))
+    assert max(largest) < 20_000
+
+
 def test_conversations_can_be_read_back_from_the_nodes(spark):
     rows, branches = chats(3, range(40)), [(n, n % 3, n % 5) for n in range(30)]
     turns = lose_first_attempts(small_frame(spark, rows, TURNS))

@@ -24,7 +24,7 @@ from twinsight.llm.columns import text_or_empty
 from twinsight.llm.rows import look_up, stored
 from twinsight.llm.turn_monoid import PART_BITS, TurnMonoid
 from twinsight.operators.joins import is_small, lookup, sparse_join
-from twinsight.operators.ordering import totals_by_ranges
+from twinsight.operators.ordering import totals_before, totals_by_ranges
 from twinsight.session import apply_defaults, small_frame
 
 log = logging.getLogger(__name__)
@@ -113,9 +113,14 @@ def _numbered(rows: DataFrame, tied: DataFrame, monoid: TurnMonoid) -> DataFrame
         F.col("stored_turn.digest"),
         monoid.of_turn("role", "text").alias("factor"),
     )
-    part = F.shiftright("turn", PART_BITS)
-    numbered = totals_by_ranges(hashed, ["conv_id"], part, ["turn", "tie"], {"position": "1"})
-    return stored(numbered.drop("turn", "tie")).withColumn("n_chars", F.col("factor.chars"))
+    if tied.isEmpty():
+        part = F.shiftright("turn", PART_BITS)
+        numbered = totals_by_ranges(hashed, ["conv_id"], part, ["turn"], {"position": "1"})
+    else:
+        # Any number of rows may share a turn, so the ranges are measured and can part even copies.
+        hashed = stored(hashed.withColumn("copy", F.monotonically_increasing_id()))
+        numbered = totals_before(hashed, ["conv_id"], ["turn", "tie", "copy"], {"position": "1"})
+    return stored(numbered.drop("turn", "tie", "copy")).withColumn("n_chars", F.col("factor.chars"))
 
 
 def _steps(turns: DataFrame, branches: DataFrame, monoid: TurnMonoid) -> DataFrame:
@@ -159,11 +164,16 @@ def _with_owners(steps: DataFrame) -> DataFrame:
 
 
 def _last_turns_agree(placed: DataFrame, rows: DataFrame) -> bool:
-    """Whether all stored turns that end one node are equal. Only disputed ones are fetched."""
+    """Whether all stored turns that end one node are equal. Only disputed ones are fetched.
+
+    Copies of a row share one reference and are fetched once, or each would meet the steps of all.
+    """
     disputed = stored(placed.where("is_disputed").select("stored_turn", "prefix").distinct())
     if disputed.isEmpty():
         return True
-    texts = sparse_join(rows, disputed, "stored_turn").select("prefix", "role", "text")
+    wanted = stored(disputed.select("stored_turn").distinct())
+    turns = sparse_join(rows.select("stored_turn", "role", "text"), wanted, "stored_turn", "semi")
+    texts = look_up(disputed, stored(turns.distinct()), "stored_turn").drop("stored_turn")
     return texts.distinct().groupBy("prefix").count().where("count > 1").isEmpty()
 
 
