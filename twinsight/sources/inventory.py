@@ -3,7 +3,7 @@
 A store lists one folder in one sequence, which a single task has to hold. An inventory is a Parquet
 table of all objects that the store delivers on a schedule, so any number of tasks can share it.
 
-The files of all deliveries lie in one folder, and only a delivery's manifest says which are its own.
+The files of all deliveries lie in one folder, and only its manifest says which belong to each.
 So an inventory is named by the folder of the dated manifests, or else is a plain Parquet table.
 """
 
@@ -27,7 +27,7 @@ INVENTORY_SCHEMA = (
     " is_delete_marker boolean"
 )
 
-# How S3 names a delivery's folder, its list of files, and the digest of that list, which comes last.
+# How S3 names a delivery's folder, its list of files, and that list's digest, which comes last.
 _DELIVERY = re.compile(r"\d{4}-\d\d-\d\dT\d\d-\d\dZ")
 _MANIFEST = "manifest.json"
 _CHECKSUM = "manifest.checksum"
