@@ -61,3 +61,7 @@ def test_the_gradient_of_many_blocks_is_the_sum_over_their_pairs(sizes):
 
 def test_large_filters_hold_no_unpooled_maps_of_a_whole_batch():
     assert peak_megabytes(STANDARD) < 40
+
+
+def test_small_filters_hold_no_unpooled_maps_of_a_whole_batch():
+    assert peak_megabytes(GREY) < 40
