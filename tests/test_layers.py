@@ -65,3 +65,7 @@ def test_large_filters_hold_no_unpooled_maps_of_a_whole_batch():
 
 def test_small_filters_hold_no_unpooled_maps_of_a_whole_batch():
     assert peak_megabytes(GREY) < 40
+
+
+def test_normalisation_copies_no_maps():
+    assert peak_megabytes(STANDARD, batch_norm=True) < peak_megabytes(STANDARD) + 1
