@@ -4,11 +4,12 @@ A distance is the sum of absolute differences, each counted with its dimension's
 signs +1 that is the L1 distance; a trained head may also reward a difference, which gives -1.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 LEAF_ROWS = 256
+LEAF_ITERATIONS = 4
 BLOCK_VALUES = 2**17
 
 # More than single precision can be off by in a sum over 64 values scaled to [-1, 1].
@@ -45,53 +46,117 @@ def euclidean_nearest(vectors: np.ndarray, others: np.ndarray, count: int) -> np
     return nearest
 
 
-def nearest_in_block(queries, points, count: int, bounds, signs) -> tuple[np.ndarray, ...]:
+class Nearest:
+    """The ``count`` nearest points of each query so far; ties go to the smaller id."""
+
+    def __init__(self, queries: np.ndarray, count: int, signs: np.ndarray):
+        self._queries, self._count, self._signs = queries, count, signs
+        self.bounds, self._found, self._n_new = np.full(len(queries), np.inf), [], 0
+
+    def search(self, chosen: np.ndarray, point_blocks: Iterable[tuple]) -> None:
+        """Show the ``chosen`` queries some blocks of ascending ids, points and leaf numbers."""
+        for ids, points, leaves in point_blocks if len(chosen) else ():
+            queries, bounds = self._queries[chosen], self.bounds[chosen]
+            found = nearest_in_block(queries, points, self._count, bounds, self._signs, leaves)
+            self._found.append((chosen[found[0]], ids[found[1]], found[2]))
+            self._n_new += len(found[0])
+            if self._n_new >= len(self.bounds) or np.isinf(bounds).any():
+                self.result()
+
+    def result(self) -> tuple[np.ndarray, ...]:
+        """Query index, point id, distance and rank from 1. This also tightens the ``bounds``."""
+        query, point, measured, rank = _best(self._found, self._count)
+        self._found, self._n_new = [(query, point, measured)], 0
+        self.bounds[query[rank == self._count]] = measured[rank == self._count]
+        return query, point, measured, rank
+
+
+def nearest_in_block(
+    queries, points, count: int, bounds, signs, leaves=None
+) -> tuple[np.ndarray, ...]:
     """Each query's ``count`` nearest points within its bound; ties go to the earlier point.
 
-    The result is exact, as query index, point index and distance.
+    The result is exact, as query index, point index and distance. ``leaves`` numbers small groups
+    of close points, and affects only the time taken.
     """
+    leaves = leaf_numbers(points) if leaves is None else leaves
     if len(points) > count and np.isinf(bounds).any():
         guesses = euclidean_nearest(queries, points, count).T
         reach = np.max([distance(queries, points[guess], signs) for guess in guesses], axis=0)
         bounds = np.minimum(bounds, reach)
-    bounds, found = with_slack(bounds), []
-    for query, point in _candidates(queries, points, bounds, signs):
+    bounds, found = with_slack(bounds), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for query, point in _candidates(queries, points, bounds, signs, leaves):
         measured = distance(queries.take(query, axis=0), points.take(point, axis=0), signs)
         within = measured <= bounds[query]
         found.append((query[within], point[within], measured[within]))
+    return _best(found, count)[:3]
+
+
+def leaf_numbers(points: np.ndarray) -> np.ndarray:
+    """Group the points by k-means into leaves of about ``LEAF_ROWS``."""
+    points = np.float32(points / max(np.abs(points).max(), 1e-30))
+    centres = points[::LEAF_ROWS]
+    for _ in range(LEAF_ITERATIONS):
+        leaves = euclidean_nearest(points, centres, 1)[:, 0]
+        centres = np.array([points[leaf].mean(axis=0) for leaf in _members(leaves)])
+    return leaves
+
+
+def _best(found: list[tuple], count: int) -> tuple[np.ndarray, ...]:
+    """Of parts of query, point and distance, each query's first ``count``, with their rank."""
     query, point, measured = map(np.concatenate, zip(*found))
     order = np.lexsort((point, measured, query))
-    best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < count]
-    return query[best], point[best], measured[best]
+    rank = np.arange(1, len(order) + 1) - np.searchsorted(query[order], query[order])
+    best = order[rank <= count]
+    return query[best], point[best], measured[best], rank[rank <= count]
 
 
-def _candidates(queries, points, bounds, signs) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Query and point indexes of the pairs that may lie within the query's bound.
+def _candidates(queries, points, bounds, signs, leaves) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Query and point indexes of the pairs that single precision puts within the query's bound.
 
-    ``|q - x| >= s(q - x)`` holds for any sign ``s``. Taking ``s`` from the centre of a small leaf
-    of points makes that a tight lower bound, for the price of one single-precision matrix product.
+    A leaf's radius rules out most queries. For the others, ``|q - x| >= s(q - x)`` holds for any
+    sign ``s``. Taking ``s`` from the leaf's centre makes that a tight lower bound, for the price of
+    one matrix product.
     """
-    unit = max(np.abs(queries).max(), np.abs(points).max(), 1e-30)
+    unit = max(queries.max(), -queries.min(), points.max(), -points.min(), 1e-30)
     queries, points = (np.float32(side / unit) for side in (queries, points))
     limits, signs = np.float32((bounds / unit).clip(-1e30, 1e30) + FILTER_SLACK), np.float32(signs)
-    rewarded = np.flatnonzero(signs < 0)
-    for leaf in _leaves(points, np.arange(len(points))):
-        centre = points[leaf].mean(axis=0)
-        offsets = np.ascontiguousarray((points[leaf] - centre).T)
+    rewarded, members = np.flatnonzero(signs < 0), list(_members(leaves))
+    centres = np.array([points[leaf].mean(axis=0) for leaf in members])
+    for leaf, centre, away in zip(members, centres, _all_distances(centres, queries, signs)):
+        own, needed = points[leaf], away - limits
+        offsets = np.ascontiguousarray((own - centre).T)
         offsets[rewarded] = np.abs(offsets[rewarded])
-        for block in blocks(len(queries), LEAF_ROWS):
-            gaps = queries[block] - centre
-            slopes = np.float32(gaps > 0) * 2 - 1
+        near = np.flatnonzero(needed <= np.abs(offsets).sum(axis=0).max())
+        # The signs are halved, and so is what they have to make up for.
+        needed = needed[near] / 2
+        for block in blocks(len(near), len(leaf) + len(centre)):
+            visitors = queries.take(near[block], axis=0)
+            slopes = np.float32(visitors > centre)
             slopes[:, rewarded] = 1
-            needed = np.abs(gaps, out=gaps) @ signs - limits[block]
-            query, point = np.divmod(np.flatnonzero(slopes @ offsets >= needed[:, None]), len(leaf))
-            yield block.start + query, leaf[point]
-
-
-def _leaves(points: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
-    if len(members) <= LEAF_ROWS:
-        yield members
-        return
-    widest = points[members].var(axis=0).argmax()
-    for half in np.array_split(members[points[members, widest].argsort()], 2):
-        yield from _leaves(points, half)
+            slopes -= 0.5
+            passed = np.flatnonzero(slopes @ offsets >= needed[block, None])
+            for some in blocks(len(passed), 2 * len(centre)):
+                query, point = np.divmod(passed[some], len(leaf))
+                rough = distance(visitors.take(query, axis=0), own.take(point, axis=0), signs)
+                query = near[block][query]
+                if (within := rough <= limits[query]).any():
+                    yield query[within], leaf[point[within]]
+
+
+def _all_distances(centres: np.ndarray, queries: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """``[centre, query]`` distances, in one pass for each: ``|a - b| = 2 max(a, b) - a - b``."""
+    larger = np.empty((len(centres), len(queries)), queries.dtype)
+    for block in blocks(len(queries), 2 * len(signs)):
+        room = np.empty_like(queries[block])
+        for row, centre in zip(larger, centres):
+            room[...] = centre
+            row[block] = np.maximum(queries[block], room, out=room) @ signs
+    return 2 * larger - queries @ signs - (centres @ signs)[:, None]
+
+
+def _members(leaves: np.ndarray) -> Iterator[np.ndarray]:
+    """The indexes of each leaf's points. One that has grown large is cut up."""
+    order = leaves.argsort(kind="stable")
+    for leaf in np.split(order, np.flatnonzero(np.diff(leaves[order])) + 1):
+        yield from np.array_split(leaf, 1 + len(leaf) // (4 * LEAF_ROWS))

@@ -1,15 +1,19 @@
 """Nearest-neighbour joins between two tables of vectors, exact or approximate.
 
-The points are partitioned into cells around k-means centres (Lu et al., 2012). A query is sent only
-to some cells, where it meets the cell's points in a cogroup and leaves with at most k of them, so
-pairs of rows are never formed. Large cells are cut into blocks and popular ones into lanes of
-queries, which bounds every group whatever the data looks like.
+The points are partitioned into cells around k-means centres (Lu et al., 2012). Large cells are cut
+into blocks and the queries into lanes, which bounds what a task holds whatever the data looks like.
+Pairs of rows are never formed.
+
+An approximate search sends a query to a few cells, where it meets their points in a cogroup and
+leaves with at most k of them. An exact one may need most cells, so there each query is shuffled
+once, and its lane reads the cells one after another from the shared folder.
 
 The index has two levels, both fitted on the executors: the cells, whose number grows with the root
 of the number of points, and the small leaves into which a task splits each block.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import closing
 from functools import cached_property, partial
 from math import ceil, isqrt
 
@@ -19,18 +23,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from twinsight.arrow import Batches, batch_udf, map_batches, vector_matrix
+from twinsight.arrow import Batches, batch_udf, by_key, map_batches, vector_matrix
 from twinsight.functions.draws import draw_key
 from twinsight.kernels.distances import (
-    blocks,
+    Nearest,
     distance,
     euclidean_nearest,
+    leaf_numbers,
     nearest_in_block,
     with_slack,
 )
 from twinsight.kernels.network import ENCODING_SIZE
 from twinsight.operators.ordering import first_rows
 from twinsight.session import checkpoint, parallelism, small_frame
+from twinsight.sources.parts import NumberedParts, part_files
+from twinsight.storage import Folder
+from twinsight.training.sums import in_blocks
 
 # Cells hold this many times the root of the number of points, so ten billion points need 25,000
 # centres, which come to 13 MB on every executor.
@@ -48,6 +56,12 @@ BLOCK_POINTS = 32_768
 LANE_QUERIES = 16_384
 NARROW_LANE_QUERIES = 2048
 
+# Tasks are cut by a sample, so they aim at less than a lane: a second one reads all cells again.
+LANE_FILL = 0.8
+
+# Blocks of points that one task stores.
+TASK_BLOCKS = 4
+
 # Calibration takes so many queries that it can expect to see this many misses at every rank.
 CALIBRATION_MISSES = 8
 
@@ -67,14 +81,9 @@ def nearest(
     index = _CellIndex(points, k, EXACT_CELL_POINTS, weights)
     if index.is_empty:
         return _no_neighbors(queries, points)
-    at_home = index.search_nearest_cells(queries, 1)
     if index.n_cells == 1:
-        return at_home
-    at_home = checkpoint(at_home)
-    bounds = at_home.where(F.col("neighbor_rank") == k).selectExpr("id", "distance AS bound")
-    found = at_home.union(index.search_within_bound(queries.join(bounds, "id")))
-    once = found.repartition("id").dropDuplicates(["id", "neighbor_id"])
-    return first_rows(once, ["id"], ["distance", "neighbor_id"], k, "neighbor_rank")
+        return index.search_nearest_cells(queries, 1)
+    return index.search_all_cells(queries)
 
 
 def approximately_nearest(
@@ -120,7 +129,7 @@ class _CellIndex:
         """Search each query's ``n_cells`` closest cells, and more if they hold under k points."""
         centres, scale, sizes, k = self._centres, self._scale, self._cells["size"], self._k
 
-        def closest_cells(vectors: pa.Array, _: pa.Array) -> pa.Array:
+        def closest_cells(vectors: pa.Array) -> pa.Array:
             vectors = vector_matrix(vectors) * scale
             chosen = euclidean_nearest(vectors, centres.value, n_cells)
             too_few, cells = sizes[chosen].sum(axis=1) < k, list(chosen)
@@ -129,26 +138,38 @@ class _CellIndex:
                 cells[query] = order[: sizes[order].cumsum().searchsorted(k) + 1].astype(np.int32)
             return pa.array(cells, pa.list_(pa.int32()))
 
-        return self._search(queries.withColumn("bound", F.lit(float("inf"))), closest_cells)
+        return self._search(queries, closest_cells)
 
-    def search_within_bound(self, queries: DataFrame) -> DataFrame:
-        """Search every cell but a query's closest that may hold a point within its ``bound``."""
-        centres, radii = self._centres, self._cells["radius"]
+    def search_all_cells(self, queries: DataFrame) -> DataFrame:
+        """Search each query's closest cell, and then all that may hold a point near enough."""
+        centres, radii, k = self._centres, self._cells["radius"], self._k
         scale, signs = self._scale, self._signs
-
-        def reachable_cells(vectors: pa.Array, bounds: pa.Array) -> pa.Array:
-            vectors, bounds, cells = vector_matrix(vectors) * scale, bounds.to_numpy(), []
-            for block in blocks(len(vectors), centres.value.size):
-                away = distance(vectors[block, None], centres.value, signs)
-                reachable = away <= with_slack(bounds[block, None] + radii)
-                # Where two centres are equally close, either may have been searched.
-                spans = np.square(vectors[block, None] - centres.value).sum(axis=2)
-                closest = spans <= with_slack(spans.min(axis=1, keepdims=True))
-                reachable &= ~closest | (closest.sum(axis=1, keepdims=True) > 1)
-                cells += [np.flatnonzero(row).astype(np.int32) for row in reachable]
-            return pa.array(cells, pa.list_(pa.int32()))
-
-        return self._search(queries, reachable_cells)
+        schema = _no_neighbors(queries, self._points).schema
+        queries = checkpoint(self._assign(queries).drop("radius"))
+
+        def stored_blocks(cell: int) -> Iterator[tuple]:
+            for name in part_files(location, cell):
+                block = Folder(location).read_table(name).sort_by("id")
+                points = vector_matrix(block["vector"]) * scale
+                yield block["id"].to_numpy(), points, block["leaf"].to_numpy()
+
+        def search_lanes(batches: Batches) -> Batches:
+            for lane in in_blocks(batches, LANE_QUERIES):
+                vectors, homes = vector_matrix(lane["vector"]) * scale, lane["cell"].to_numpy()
+                best = Nearest(vectors, k, signs)
+                for cell in np.unique(homes):
+                    best.search(np.flatnonzero(homes == cell), stored_blocks(cell))
+                for cell, centre in enumerate(centres.value):
+                    near = distance(vectors, centre, signs) <= with_slack(best.bounds + radii[cell])
+                    best.search(np.flatnonzero(near & (homes != cell)), stored_blocks(cell))
+                query, *found = best.result()
+                table = pa.table([lane["id"].take(query), *found], names=schema.names)
+                yield from table.cast(to_arrow_schema(schema)).to_batches()
+
+        with closing(self._stored_by_cell()) as cells:
+            location = cells.location
+            lanes = self._in_order(queries, queries.count(), LANE_FILL * LANE_QUERIES)
+            return checkpoint(map_batches(lanes, search_lanes, schema))
 
     def cells_for_recall(self, queries: DataFrame, recall: float) -> int:
         """How many closest cells hold that share of the true neighbours of some sample queries."""
@@ -181,6 +202,26 @@ class _CellIndex:
             cells[cell] = size, radius
         return cells
 
+    def _in_order(self, rows: DataFrame, n_rows: int, task_rows: float) -> DataFrame:
+        """Rows sorted by cell, in whole waves of even tasks of at most about ``task_rows``."""
+        cores = self._spark.sparkContext.defaultParallelism
+        n_tasks = cores * max(1, ceil(n_rows / task_rows / cores))
+        return rows.repartitionByRange(n_tasks, "cell", "id").sortWithinPartitions("cell")
+
+    def _stored_by_cell(self) -> NumberedParts:
+        """The points with their ``leaf``, in files of at most a block."""
+        points, scale = self._points.drop("radius"), self._scale
+
+        def add_leaves(batches: Batches) -> Batches:
+            for _, own in by_key(batches, "cell"):
+                for block in in_blocks(own, BLOCK_POINTS):
+                    leaves = leaf_numbers(vector_matrix(block["vector"]) * scale)
+                    yield from block.append_column("leaf", pa.array(leaves)).to_batches()
+
+        ordered = self._in_order(points, int(self._cells["size"].sum()), TASK_BLOCKS * BLOCK_POINTS)
+        leafed = map_batches(ordered, add_leaves, points.withColumn("leaf", F.lit(0)).schema)
+        return NumberedParts(leafed, F.col("cell"), maxRecordsPerFile=BLOCK_POINTS)
+
     def _sample(self, rows: DataFrame, n_rows: int, size: int) -> np.ndarray:
         """At most ``size`` scaled vectors. The tasks thin the rows out before any are gathered."""
         sample = _thinned(rows, n_rows, 2 * size + 32).orderBy(_draw()).limit(size)
@@ -210,9 +251,9 @@ class _CellIndex:
         return points.withColumn("placed", placed).select("id", "vector", "placed.*")
 
     def _search(self, queries: DataFrame, choose_cells: Callable[..., pa.Array]) -> DataFrame:
-        cells = batch_udf(choose_cells, "array<int>")("vector", "bound")
-        planned = checkpoint(queries.select("id", "vector", "bound", cells.alias("cells")))
-        visits = planned.select("id", "vector", "bound", F.explode("cells").alias("cell"))
+        cells = batch_udf(choose_cells, "array<int>")("vector")
+        planned = checkpoint(queries.select("id", "vector", cells.alias("cells")))
+        visits = planned.select("id", "vector", F.explode("cells").alias("cell"))
         demand = dict(visits.groupBy("cell").count().collect())
         even_lane = ceil(sum(demand.values()) / parallelism(self._spark))
         lane = min(LANE_QUERIES, max(NARROW_LANE_QUERIES, even_lane))
@@ -234,7 +275,7 @@ class _CellIndex:
             query = point = measured = np.empty(0, int)
             if len(visiting) and len(resident):
                 vectors = (vector_matrix(side["vector"]) * scale for side in (visiting, resident))
-                bounds = visiting["bound"].to_numpy()
+                bounds = np.full(len(visiting), np.inf)
                 query, point, measured = nearest_in_block(*vectors, k, bounds, signs)
             ids = {"id": visiting["id"].take(query), "neighbor_id": resident["id"].take(point)}
             return pa.table({**ids, "distance": measured}).cast(to_arrow_schema(schema))
