@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from twinsight.kernels.network import random_weights
+from twinsight.kernels.network import Network, flatten, random_weights
 from twinsight.plans import training
 from twinsight.plans.models import publish
 from twinsight.session import small_frame
@@ -37,3 +37,16 @@ def test_a_sweep_draws_its_start_once_and_not_again_after_a_stop(
     for _ in range(2):
         assert training.sweep_settings(spark, data_dir, tmp_path, epochs=1).count() == 4
         assert draw.call_count == 1
+
+
+def test_a_full_batch_of_shared_images_takes_one_gradient_a_step(spark, data_dir, monkeypatch):
+    def side_by_side(weights):
+        step = Network(weights).gradients(PIXELS[LEFT], PIXELS[RIGHT], LABELS)
+        return step.loss / len(LABELS), flatten(step.gradients, weights) / len(LABELS)
+
+    gradient = Mock(wraps=training.network_gradient)
+    monkeypatch.setattr(training, "network_gradient", gradient)
+    rows = training.fine_tune_full_batch(spark, data_dir, steps=2).collect()
+    _, losses = trainer.descend(side_by_side, WEIGHTS, 3, 0.001)
+    assert [row["loss"] for row in rows] == pytest.approx(losses, abs=1e-10)
+    assert gradient.call_count == 2
