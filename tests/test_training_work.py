@@ -5,12 +5,13 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
+from twinsight.kernels.architecture import Architecture, Layer
 from twinsight.kernels.network import Network, flatten, random_weights
 from twinsight.plans import training
 from twinsight.plans.models import publish
 from twinsight.session import small_frame
 from twinsight.sources.tables import SCHEMAS
-from twinsight.training import trainer
+from twinsight.training import synchronous, trainer
 
 PIXELS = np.random.default_rng(0).integers(0, 256, (9, 4096), np.uint8)
 LEFT, RIGHT, LABELS = np.arange(150) % [[4], [9], [2]]
@@ -50,3 +51,17 @@ def test_a_full_batch_of_shared_images_takes_one_gradient_a_step(spark, data_dir
     _, losses = trainer.descend(side_by_side, WEIGHTS, 3, 0.001)
     assert [row["loss"] for row in rows] == pytest.approx(losses, abs=1e-10)
     assert gradient.call_count == 2
+
+
+def test_small_synchronous_steps_share_a_job(spark, tmp_path, monkeypatch):
+    sizes = Architecture(4, 4, 1, (Layer(2, 2),), 3)
+    weights = random_weights(np.random.default_rng(0), True, sizes)
+    publish(weights, str(tmp_path), "reg-base", 1, sizes)
+    fields = "id record_id", "'train' split", "int(id % 2) label", "4 height", "4 width"
+    sides = (f"unhex(md5(id || '{side}')) AS {side}_pixels" for side in ("left", "right"))
+    pairs = spark.range(9000).selectExpr(*fields, "1 channels", *sides)
+    pairs.write.parquet(f"{tmp_path}/pair_sets.parquet")
+    monkeypatch.setattr(synchronous, "sum_tasks", jobs := Mock(wraps=synchronous.sum_tasks))
+    steps = training.train_synchronous(spark, str(tmp_path), epochs=1).orderBy("step").collect()
+    assert [row["n_pairs"] for row in steps] == [32] * 281 + [8]
+    assert jobs.call_count == 2
