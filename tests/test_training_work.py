@@ -5,13 +5,15 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
+from tests.tables import assert_same_rows, rows_of
 from twinsight.kernels.architecture import Architecture, Layer
 from twinsight.kernels.network import Network, flatten, random_weights
 from twinsight.plans import training
 from twinsight.plans.models import publish
-from twinsight.session import small_frame
+from twinsight.session import SHUFFLE_PARTITIONS_SETTING, small_frame, task_slots
 from twinsight.sources.tables import SCHEMAS
 from twinsight.training import synchronous, trainer
+from twinsight.training.shards import tasks_in_waves
 
 PIXELS = np.random.default_rng(0).integers(0, 256, (9, 4096), np.uint8)
 LEFT, RIGHT, LABELS = np.arange(150) % [[4], [9], [2]]
@@ -65,3 +67,31 @@ def test_small_synchronous_steps_share_a_job(spark, tmp_path, monkeypatch):
     steps = training.train_synchronous(spark, str(tmp_path), epochs=1).orderBy("step").collect()
     assert [row["n_pairs"] for row in steps] == [32] * 281 + [8]
     assert jobs.call_count == 2
+
+
+def test_a_wide_shuffle_adds_no_tasks_or_score_sheets_to_a_round(spark, data_dir, tmp_path):
+    def logged(name):
+        dealing = {"epochs": 1, "local_pairs": 1, "exchanges": 2}
+        return rows_of(training.train_with_score_log(spark, data_dir, tmp_path / name, **dealing))
+
+    cores, usual = spark.sparkContext.defaultParallelism, spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
+    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, 4 * cores)
+    try:
+        rows = logged("wide")
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, usual)
+    assert 2 <= len(list(tmp_path.glob("wide/attempts/*/scores/train-*"))) <= 2 * cores
+    assert len(rows) == len(LABELS)
+    assert_same_rows(rows, logged("usual"))
+
+
+def test_the_tasks_of_a_round_fill_whole_waves():
+    rounds = [(1200, 2), (128_000, 167), (300_000, 391), (10**6, 1303)]
+    assert [tasks_in_waves(*sizes, cores=12) for sizes in rounds] == [2, 12, 24, 72]
+
+
+@pytest.mark.parametrize(("grows", "slots"), [("false", 12), ("true", 200)])
+def test_only_a_cluster_that_grows_on_demand_counts_on_more_cores(grows, slots):
+    settings = {"spark.dynamicAllocation.enabled": grows, SHUFFLE_PARTITIONS_SETTING: "200"}
+    context = Mock(master="yarn", defaultParallelism=12)
+    assert task_slots(Mock(conf=settings, sparkContext=context)) == slots
