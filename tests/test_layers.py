@@ -2,6 +2,7 @@
 
 import tracemalloc
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from twinsight.kernels.network import Network, flatten, random_weights
 GREY = Architecture(40, 40, 1, (Layer(6, 5, 3, 3), Layer(4, 4, 3, 2)), 48)
 ODD = Architecture(25, 31, 3, (Layer(5, 7, 3, 2), Layer(2, 3, 2, 1)), 9)
 FLAT = Architecture(6, 6, 4, (Layer(1, 6, 1, 1),), 3)
+HALVED = Architecture(11, 7, 3, (Layer(3, 6),), 5)
 
 
 def batch_of(sizes: Architecture, n_pairs: int, batch_norm: bool = False) -> tuple:
@@ -59,6 +61,32 @@ def test_the_gradient_of_many_blocks_is_the_sum_over_their_pairs(sizes):
     assert np.allclose(flatten(network.gradients(*batch).gradients, weights), expected, 0, 1e-12)
 
 
+@pytest.mark.parametrize("batch_norm", [False, True])
+@pytest.mark.parametrize("sizes", [STANDARD, HALVED, ODD])
+def test_large_filters_get_the_gradients_that_a_band_matrix_gives(sizes, batch_norm, monkeypatch):
+    def gradient(n_pairs):
+        weights, *batch = batch_of(sizes, n_pairs, batch_norm)
+        gradients = Network(weights, architecture=sizes).gradients(*batch).gradients
+        return flatten(gradients, gradients)
+
+    # A new thread has no work arrays yet, so the second batch outgrows those of the first.
+    counts = [2, 21, 2]
+    with ThreadPoolExecutor(1) as thread:
+        found = list(thread.map(gradient, counts))
+    monkeypatch.setattr("twinsight.kernels.network.MIN_FOURIER_WEIGHTS", np.inf)
+    assert np.allclose(found, list(map(gradient, counts)), rtol=0, atol=1e-11)
+
+
+def test_scaling_and_halving_take_no_matrix_products(monkeypatch):
+    sizes = Architecture(layers=STANDARD.layers[:1])
+    weights, pixels, *_ = batch_of(sizes, 32)
+    monkeypatch.setattr(np, "matmul", matmul := Mock(wraps=np.matmul))
+    Network(weights, np.float32, sizes).pooled(1, pixels)
+    terms = sum(call.args[0].shape[-1] * call.kwargs["out"].size for call in matmul.call_args_list)
+    to_waves, filtering, from_waves = 32 * 32 * 128, 16 * 24 * 16 * 72, 24 * 32 * 192
+    assert 0 < terms <= len(pixels) * (to_waves + filtering + from_waves)
+
+
 def test_large_filters_hold_no_unpooled_maps_of_a_whole_batch():
     assert peak_megabytes(STANDARD) < 40
 

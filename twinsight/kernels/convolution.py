@@ -2,7 +2,7 @@
 
 Feature maps are laid out as ``[row, column, channel, image]``. A layer takes a few images at a time
 from input to pooled output, so that its large intermediate maps stay in the processor's cache.
-Windows are views of overlapping memory, so no patch matrix is built.
+Windows are views of overlapping memory, of which at most one wave's are copied out at a time.
 """
 
 import threading
@@ -46,6 +46,13 @@ class Buffers(threading.local):
             self._views[name, shape, dtype] = rows.view(dtype).reshape(shape)
         return self._views[name, shape, dtype]
 
+    def windows(self, name: str, values: np.ndarray, *sliding: int) -> np.ndarray:
+        """``_windows``, made only once, of ``values`` that begin where the array ``name`` does."""
+        key = name, values.shape, values.strides, values.dtype, sliding
+        if key not in self._views:
+            self._views[key] = _windows(values, *sliding)
+        return self._views[key]
+
     def matmul(self, name: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """``left`` times each matrix of ``right``."""
         product = self.empty(name, (len(right), len(left), right.shape[2]), right.dtype)
@@ -70,13 +77,13 @@ def fires(activations: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
 def input_maps(pixels: np.ndarray, shape: tuple, divisor: float, dtype) -> np.ndarray:
     """A block of ``[image, sample]`` bytes as the maps for a layer's next ``forward``.
 
-    A product with a diagonal matrix scales and transposes faster than a copy only transposes.
+    They are transposed while they are still bytes, which moves the least memory.
     """
-    samples = _BUFFERS.empty("even", (len(pixels), shape[0], prod(shape[1:])), dtype)
-    samples[...] = pixels.reshape(samples.shape)
-    maps = _BUFFERS.empty("odd", (*samples.shape[1:], len(pixels)), dtype)
-    np.matmul(samples.transpose(1, 2, 0), np.eye(len(pixels), dtype=dtype) / divisor, out=maps)
-    return maps.reshape(*shape, -1)
+    samples = _BUFFERS.empty("even", (1, *pixels.T.shape), pixels.dtype)
+    samples[0] = pixels.T
+    maps = _BUFFERS.empty("odd", (*shape, len(pixels)), dtype)
+    scale = np.ones((), dtype) / divisor
+    return np.multiply(samples.reshape(maps.shape), scale, out=maps, dtype=dtype)
 
 
 class Convolution(ABC):
@@ -104,21 +111,13 @@ class Convolution(ABC):
         is_active = name and fires(outputs, _BUFFERS.empty(f"active {name}", outputs.shape, bool))
         # NumPy compares with an array of zeros much faster than with a single one.
         np.maximum(outputs, np.zeros(outputs.shape[1:], self._dtype), out=outputs)
-        tiles = _BUFFERS.mix_rows("even", self._down, outputs)
-        tiles = tiles.reshape(len(tiles), self._tile, self._outputs, self._n_tiles, -1)
-        rows = tiles.transpose(0, 2, 3, 1, 4).reshape(len(tiles), self._outputs, self._columns, -1)
-        np.matmul(self._across, rows, out=pooled.swapaxes(1, 2))
+        self._pool(outputs, pooled)
         return inputs, is_active
 
     def backward(self, kept: tuple, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From a block's pooled slopes, its term for ``gradients`` and its outputs' slopes."""
-        (inputs, is_active), n_rows = kept, len(slopes)
-        tiles = _BUFFERS.empty("even", (n_rows, *is_active.shape[1:]), self._dtype)
-        across = self._across.T.reshape(self._n_tiles, self._tile, 1, -1).transpose(1, 2, 0, 3)
-        by_tile = tiles.reshape(n_rows, self._tile, self._outputs, self._n_tiles, -1)
-        np.matmul(np.ascontiguousarray(across), slopes.swapaxes(1, 2)[:, None], out=by_tile)
-        slopes = _BUFFERS.mix_rows("odd", self._down.T, tiles)
-        slopes *= is_active.view(np.uint8)
+        inputs, is_active = kept
+        slopes = self._output_slopes(slopes, is_active.view(np.uint8))
         return self._products(inputs, slopes), slopes
 
     @abstractmethod
@@ -133,9 +132,27 @@ class Convolution(ABC):
     def _products(self, inputs: np.ndarray, slopes: np.ndarray) -> np.ndarray:
         """Windows times the slopes of their outputs, summed over a block."""
 
+    def _pool(self, outputs: np.ndarray, pooled: np.ndarray) -> None:
+        tiles = _BUFFERS.mix_rows("even", self._down, outputs)
+        tiles = tiles.reshape(len(tiles), self._tile, self._outputs, self._n_tiles, -1)
+        rows = tiles.transpose(0, 2, 3, 1, 4).reshape(len(tiles), self._outputs, self._columns, -1)
+        np.matmul(self._across, rows, out=pooled.swapaxes(1, 2))
+
+    def _output_slopes(self, slopes: np.ndarray, is_active: np.ndarray) -> np.ndarray:
+        tiles = _BUFFERS.empty("even", (len(slopes), *is_active.shape[1:]), self._dtype)
+        across = self._across.T.reshape(self._n_tiles, self._tile, 1, -1).transpose(1, 2, 0, 3)
+        by_tile = tiles.reshape(len(slopes), self._tile, self._outputs, self._n_tiles, -1)
+        np.matmul(np.ascontiguousarray(across), slopes.swapaxes(1, 2)[:, None], out=by_tile)
+        slopes = _BUFFERS.mix_rows("odd", self._down.T, tiles)
+        slopes *= is_active
+        return slopes
+
 
 class FourierConvolution(Convolution):
-    """For large filters: a Fourier transform down the rows, and a sliding window across them."""
+    """For large filters: a Fourier transform down the rows, and a sliding window across them.
+
+    Pools that just halve the maps are added up directly, as their matrices are nearly all zeros.
+    """
 
     def __init__(self, filters: np.ndarray, bias: np.ndarray, layer: Layer, size: tuple[int, int]):
         super().__init__(filters, layer, size, 1)
@@ -145,6 +162,7 @@ class FourierConvolution(Convolution):
         mixing = mixing.reshape(len(self._basis), 2, -1, self._inputs).swapaxes(1, 2)
         self._mixing = mixing.reshape(self._n_waves, 1, 2 * self._outputs, -1)
         self._constant = bias[:, None] * self._root
+        self._halves = layer.pool == layer.stride == 2 and self._rows % 2 == self._columns % 2 == 0
 
     def gradients(self, total):
         products, bias = total[: -self._outputs], total[-self._outputs :]
@@ -159,23 +177,52 @@ class FourierConvolution(Convolution):
         by_part = self._basis.reshape(waves, 2, n_rows).swapaxes(0, 1)
         by_column = maps.reshape(n_rows, columns, 1, -1).transpose(1, 2, 0, 3)
         np.matmul(by_part, by_column, out=inputs.transpose(1, 2, 0, 3))
-        windows = _windows(inputs.reshape(waves, -1, images), 1, self._kernel * values, values)
+        by_wave = inputs.reshape(waves, -1, images)
+        windows = _BUFFERS.windows(name, by_wave, 1, self._kernel * values, values)
         spectrum = self._spectrum(images)
         by_column = spectrum.reshape(waves, -1, self._columns, images).swapaxes(1, 2)
         np.matmul(self._mixing, windows, out=by_column)
         spectrum[0] += self._constant
         outputs = _BUFFERS.mix_rows("odd", self._basis[:, : self._rows].T, spectrum)
-        return inputs.reshape(waves, columns, values, images), outputs
+        return windows, outputs
 
     def _products(self, inputs, slopes):
+        """Copying a wave's windows costs less than a narrow product for each filter column."""
         waves, columns, values, images = inputs.shape
         spectrum = self._spectrum(images)
         np.matmul(self._basis[:, : self._rows], slopes.swapaxes(0, 1), out=spectrum.swapaxes(0, 1))
-        by_value = _BUFFERS.empty("odd", (waves * values, columns * images), self._dtype)
-        _copy(inputs.swapaxes(1, 2), by_value.reshape(waves, values, columns, images))
-        windows = _windows(by_value.reshape(waves, values, -1), 2, self._columns * images, images)
-        by_wave = spectrum.reshape(waves, 1, 2 * self._outputs, -1).swapaxes(2, 3)
-        return np.append(windows.swapaxes(1, 2) @ by_wave, self._root * spectrum[0].sum(axis=1))
+        patches = _BUFFERS.empty("odd", (values, columns * images), self._dtype)
+        room, products = _items(patches.reshape(values, columns, images).swapaxes(0, 1)), []
+        for windows, wave in zip(_items(inputs), spectrum.reshape(waves, 2 * self._outputs, -1)):
+            room[...] = windows
+            products.append(patches @ wave.T)
+        return np.concatenate([*products, self._root * spectrum[0].sum(axis=1)], axis=None)
+
+    def _pool(self, outputs, pooled):
+        if not self._halves:
+            return super()._pool(outputs, pooled)
+        rows = _BUFFERS.empty("even", (len(pooled), *outputs.shape[1:]), self._dtype)
+        np.add(outputs[::2], outputs[1::2], out=rows)
+        left, right = sides = _BUFFERS.empty("odd", (2, *pooled.shape), self._dtype)
+        _copy(self._sides(rows), sides)
+        left += right
+        left *= 0.25
+        _copy(left, pooled)
+
+    def _output_slopes(self, slopes, is_active):
+        if not self._halves:
+            return super()._output_slopes(slopes, is_active)
+        rows = _BUFFERS.empty("even", (len(slopes), 1, *is_active.shape[1:]), self._dtype)
+        _copy(np.ascontiguousarray(slopes, self._dtype) * 0.25, self._sides(rows))
+        outputs = _BUFFERS.empty("odd", is_active.shape, self._dtype)
+        in_twos = len(rows), 2, *is_active.shape[1:]
+        np.multiply(is_active.reshape(in_twos), rows, out=outputs.reshape(in_twos))
+        return outputs
+
+    def _sides(self, rows: np.ndarray) -> np.ndarray:
+        """The even and the odd columns of pooled rows, each laid out like the pooled maps."""
+        columns = rows.reshape(len(rows), self._outputs, self._columns // 2, 2, -1)
+        return columns.transpose(3, 0, 2, 1, 4)
 
     def _spectrum(self, images: int) -> np.ndarray:
         shape = len(self._basis) * self._outputs, self._columns * images
@@ -210,7 +257,7 @@ class BandedConvolution(Convolution):
         padded[...] = 0
         padded.reshape(-1, values, width)[margin : margin + self._rows] = slopes
         mirrored = self._band[:, :, ::-1, :-1].transpose(2, 0, 1, 3).reshape(-1, self._values - 1)
-        windows = _windows(padded, 0, self._kernel * values, values)
+        windows = _BUFFERS.windows("even", padded, 0, self._kernel * values, values)
         tiles = _BUFFERS.matmul("odd", mirrored.T, windows)
         tiles = tiles.reshape(len(tiles), self._span, self._inputs, self._n_tiles, -1)
         target[:, : self._span], target[:, self._span :] = tiles[:, :, :, 0], 0
@@ -224,7 +271,7 @@ class BandedConvolution(Convolution):
         tiles = rows[:, :-1].reshape(n_rows, self._span, channels, self._n_tiles, images)
         _copy(_windows(maps, 1, self._span, self._tile).transpose(0, 2, 3, 1, 4), tiles)
         rows[:, -1] = 1
-        windows = _windows(inputs, 0, self._kernel * self._values, self._values)
+        windows = _BUFFERS.windows(name, inputs, 0, self._kernel * self._values, self._values)
         band = self._band.reshape(self._tile * self._outputs, -1)
         return windows, _BUFFERS.matmul("odd", band, windows)
 
@@ -239,9 +286,12 @@ class BandedConvolution(Convolution):
 
 
 def _copy(source: np.ndarray, target: np.ndarray) -> None:
-    """Move the short, contiguous last axis as one item, which spares NumPy a loop for each."""
-    item = f"V{source.shape[-1] * source.itemsize}"
-    target.view(item)[...] = source.view(item)
+    _items(target)[...] = _items(source)
+
+
+def _items(values: np.ndarray) -> np.ndarray:
+    """The short, contiguous last axis as one item, which spares NumPy a loop for each."""
+    return values.view(f"V{values.shape[-1] * values.itemsize}")
 
 
 def _windows(values: np.ndarray, axis: int, length: int, step: int) -> np.ndarray:
